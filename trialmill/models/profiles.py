@@ -1,0 +1,112 @@
+"""Groups of subjects with like speed and omissions across tasks."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
+
+from trialmill.functions.sql import assign, literal, literals, named
+from trialmill.functions.trials import OMITTED
+from trialmill.operators.cohort import Cohort
+from trialmill.operators.outliers import z_scores
+from trialmill.scale.staging import checkpoint
+from trialmill.tasks import BEHAVIOR_TASKS, PAIR
+
+MEASURES = {"mean_rt": "avg(rt)", "omission_share": "avg(omitted)"}
+DIMENSIONS = [(task, measure) for task in BEHAVIOR_TASKS for measure in MEASURES]
+
+# The share of subjects who may be nearer to another cluster's mean than to their own.
+MAX_MISPLACED_SHARE = 0.01
+# Profiles are compared to this many decimals, so that floating-point noise parts no equal ones.
+_DECIMALS = 11
+
+Point = list[float]
+
+
+@dataclass(frozen=True)
+class Clustering:
+    """Each subject's ``cluster`` and ``distance``, and the clusters' means as a long table."""
+
+    members: DataFrame
+    centres: DataFrame
+
+
+def subject_profiles(cohort: Cohort) -> DataFrame:
+    """Each subject's z-scores on all ``DIMENSIONS`` as ``profile``; 0 where there is none."""
+    measured = (
+        cohort.values(rt="response_time", omitted=f"int({OMITTED})")
+        .groupBy(*PAIR)
+        .agg(*named(**MEASURES))
+        .unpivot(PAIR, list(MEASURES), "metric", "value")
+    )
+    entries = "map_from_entries(collect_list(struct(concat(task, ' ', metric), z)))"
+    coordinates = ", ".join(
+        f"bround(coalesce(try_element_at(scores, {literal(' '.join(each))}), 0), {_DECIMALS})"
+        for each in DIMENSIONS
+    )
+    return (
+        z_scores(checkpoint(measured))
+        .groupBy("worker_id")
+        .agg(*named(n_tasks=f"int(count(*) div {len(MEASURES)})", scores=entries))
+        .selectExpr("worker_id", "n_tasks", f"array({coordinates}) AS profile")
+    )
+
+
+def _squared_distances(centres: list[Point]) -> str:
+    points = ", ".join(f"array({literals(centre)})" for centre in centres)
+    return f"""transform(CAST(array({points}) AS array<array<double>>), centre ->
+                   aggregate(zip_with(profile, centre, (x, c) -> (x - c) * (x - c)),
+                             0D, (total, square) -> total + square))"""
+
+
+def _assign_nearest(subjects: DataFrame, centres: list[Point]) -> DataFrame:
+    subjects = assign(subjects, squares=_squared_distances(centres))
+    return assign(subjects, cluster="int(array_position(squares, array_min(squares))) - 1")
+
+
+def _means(members: DataFrame) -> list[Point]:
+    mean = ", ".join(f"avg(profile[{n}])" for n in range(len(DIMENSIONS)))
+    clusters = members.groupBy("cluster").agg(*named(mean=f"array({mean})"))
+    return [mean for _, mean in sorted(clusters.collect())]
+
+
+def _settle(subjects: DataFrame, centres: list[Point], k: int) -> tuple[DataFrame, list[Point]]:
+    """Go on with Lloyd's steps until no cluster is empty and hardly anyone would still move."""
+    while True:
+        members = _assign_nearest(subjects, centres)
+        centres = _means(members)
+        members = assign(members, squares=_squared_distances(centres))
+        misplaced, widest, farthest = members.selectExpr(
+            "avg(int(squares[cluster] > array_min(squares)))",
+            "max(array_min(squares))",
+            "max(struct(array_min(squares), profile)).profile",
+        ).first()
+        if len(centres) < k and widest > 10.0 ** (-2 * _DECIMALS + 2):
+            centres.append(farthest)
+        elif misplaced <= MAX_MISPLACED_SHARE:
+            return members, centres
+
+
+def cluster_subjects(cohort: Cohort, k: int = 4, seed: int = 0) -> Clustering:
+    """Cluster subjects' profiles by k-means, using all ``k`` clusters if enough profiles differ."""
+    subjects = checkpoint(subject_profiles(cohort))
+    if subjects.isEmpty():
+        members, centres = _assign_nearest(subjects, []), []
+    else:
+        vectors = subjects.select(array_to_vector("profile").alias("features"))
+        model = KMeans(k=k, seed=seed, maxIter=50, tol=0.01).fit(vectors)
+        members, centres = _settle(subjects, [each.tolist() for each in model.clusterCenters()], k)
+    table = [
+        (cluster, task, measure, value)
+        for cluster, centre in enumerate(centres)
+        for (task, measure), value in zip(DIMENSIONS, centre)
+    ]
+    return Clustering(
+        members.selectExpr("worker_id", "n_tasks", "cluster", "sqrt(squares[cluster]) AS distance"),
+        subjects.sparkSession.createDataFrame(
+            table, "cluster int, task string, measure string, z double"
+        ).coalesce(1),
+    )
