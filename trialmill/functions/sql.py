@@ -3,19 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 Value = str | bool | int | float | None
 
+# Without its escape, ``${name}`` would be replaced by a setting or an environment variable.
+_ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "$": r"\u0024"})
+
 
 def literal(value: Value) -> str:
     """Spell a Python value as a SQL literal. Floats become doubles, not decimals."""
     if value is None:
         return "NULL"
     if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        return f"'{value.translate(_ESCAPES)}'"
     if isinstance(value, float):
         return f"double('{value}')"
     return str(value)
@@ -40,15 +44,20 @@ def is_one_of(sql: str, values: Iterable[Value]) -> str:
 
 def switch(sql: str, cases: Mapping[Value, str], default: str = "NULL") -> str:
     """Pick the expression that ``cases`` lists for the value of ``sql``."""
-    if not cases:
-        return default
-    branches = " ".join(f"WHEN {literal(key)} THEN {case}" for key, case in cases.items())
-    return f"CASE {sql} {branches} ELSE {default} END"
+    keys_of: dict[str, list[Value]] = {}
+    for key, case in cases.items():
+        if case != default:
+            keys_of.setdefault(case, []).append(key)
+    branches = (f"WHEN {sql} IN ({literals(keys)}) THEN {case}" for case, keys in keys_of.items())
+    return f"CASE {' '.join(branches)} ELSE {default} END" if keys_of else default
 
 
 def translate(sql: str, mapping: Mapping[Value, Value], default: str = "NULL") -> str:
     """Look a value up in a small mapping."""
-    return switch(sql, {key: literal(value) for key, value in mapping.items()}, default)
+    if not mapping:
+        return default
+    found = f"map({literals(chain.from_iterable(mapping.items()))})[{sql}]"
+    return found if default == "NULL" else f"coalesce({found}, {default})"
 
 
 def record(**fields: str) -> str:
@@ -65,6 +74,15 @@ def assign(rows: DataFrame, /, **columns: str) -> DataFrame:
     return rows.withColumns({name: F.expr(sql) for name, sql in columns.items()})
 
 
+def assign_once(rows: DataFrame, /, **columns: str) -> DataFrame:
+    """Add costly columns, and have each computed once per row.
+
+    Spark copies the expression of an ordinary column into every filter that mentions it, even into
+    a lambda that runs per array element. It leaves the columns of a generator where they are.
+    """
+    return rows.selectExpr("*", f"inline(array({record(**columns)}))")
+
+
 def assign_by_task(rows: DataFrame, columns: Mapping[str, Mapping[str, str]]) -> DataFrame:
     """Set ``columns[task]`` on each task's rows. Other rows keep their value, or get a null."""
     cases: dict[str, dict[Value, str]] = {}

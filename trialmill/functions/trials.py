@@ -30,3 +30,8 @@ RESPONSE_DUE = switch("task", {STOP: "trial_type <=> 'go'"}, f"NOT {STOP_TRIAL}"
 def swap_keys(key: str, first: str, second: str) -> str:
     """Let two key codes trade places; every other code stays."""
     return f"CASE {key} WHEN {first} THEN {second} WHEN {second} THEN {first} ELSE {key} END"
+
+
+def expected_value(gain: str = "gain_probability", loss: str = "loss_probability") -> str:
+    """What drawing a card is worth, given the odds of a gain and of a loss."""
+    return f"(gain_amount * {gain} + loss_amount * {loss})"

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
 from trialmill.functions.sql import assign, is_one_of, literal, translate
 from trialmill.operators import runs
-from trialmill.operators.columns import any_value, drop_columns, payload_columns
-from trialmill.operators.features import derive_features
+from trialmill.operators.columns import any_value, bundle, drop_columns, payload_columns, unbundle
+from trialmill.operators.features import TaskFeatures
 from trialmill.scale.groups import per_run
 from trialmill.scale.lookups import broadcast_if_small
 from trialmill.scale.windows import Windows
@@ -74,6 +74,10 @@ class EtlRules:
         tables = (study[name] for name in ("run_repairs", "drop_rules", "survey_codebook"))
         return cls(study.catalog, *tables, options)
 
+    @cached_property
+    def features(self) -> TaskFeatures:
+        return TaskFeatures(self.options)
+
     @cached_property
     def dropped_screens(self) -> DataFrame:
         return _screen_lookup(self.drop_rules)
@@ -87,8 +91,9 @@ class EtlRules:
         labels = (entry.label for entry in self.catalog if entry.task in self.options.tasks)
         return logs.where(" OR ".join(f"contains(run_id, {literal(x)})" for x in labels) or "false")
 
-    def in_scope(self, verdicts: DataFrame) -> DataFrame:
-        """Leave out the accepted runs of tasks that are not to be processed."""
+    def verdicts(self, rows: DataFrame, windows: Windows) -> DataFrame:
+        """The step of ``validate_runs``, less the accepted runs of tasks that are not processed."""
+        verdicts = runs.run_verdicts(rows, windows, self.repairs, self.catalog)
         return verdicts.where(f"status != 'ok' OR {is_one_of('task', self.options.tasks)}")
 
 
@@ -100,32 +105,44 @@ def _drop_screens(rows: DataFrame, screens: DataFrame) -> DataFrame:
     return rows.join(screens, ["experiment_exp_id", "trial_id"], "left_anti")
 
 
-def prepare(rows: DataFrame, windows: Windows, rules: EtlRules) -> DataFrame:
-    """The step behind ``task_features``."""
-    rows = runs.attach_repairs(runs.find_landmarks(rows, windows), rules.repairs)
-    rows = runs.validate(rows, windows, rules.catalog)
-    rows = runs.repair_keys(runs.repair_clock(rows, windows))
+def _accepted_screens(rows: DataFrame, windows: Windows, rules: EtlRules) -> DataFrame:
+    rows = runs.repair_keys(runs.attach_repairs(rows, rules.repairs))
+    in_use = ("run_id", "row_idx", "trial_id", "time_elapsed", "_repair", *BOOKKEEPING_COLUMNS)
+    rows = bundle(rows, in_use)
+    rows = runs.examine(rows, windows, rules.features.context, rules.features.later_context)
+    rows = runs.repair_clock(runs.validate(rows, rules.catalog))
     rows = rows.where(f"status = 'ok' AND {is_one_of('task', rules.options.tasks)}")
     scanner_id = translate("experiment_exp_id", SCANNER_EXP_IDS, "experiment_exp_id")
     rows = assign(rows, experiment_exp_id=scanner_id).drop("status", *runs.WORKING_COLUMNS)
-    return derive_features(rows, windows, rules.options)
+    return rules.features.pair_cues(rows)
 
 
-def clean(rows: DataFrame, windows: Windows, rules: EtlRules) -> DataFrame:
-    """The step behind ``clean_logs``."""
-    rows = drop_columns(prepare(rows, windows, rules), BOOKKEEPING_COLUMNS)
+def pick_trials(rows: DataFrame, windows: Windows, rules: EtlRules) -> DataFrame:
+    """The part of cleaning that needs whole runs. ``finish_columns`` completes its rows."""
+    rows = _accepted_screens(rows, windows, rules)
     rows = rows.where(f"NOT trial_type <=> 'text' AND NOT {is_one_of('trial_id', SCANNER_SCREENS)}")
     return _drop_screens(rows, rules.dropped_screens)
 
 
+def finish_columns(rows: DataFrame, rules: EtlRules) -> DataFrame:
+    """The part of cleaning that needs one row. It comes last, to keep windows narrow."""
+    return drop_columns(rules.features.derive(unbundle(rows)), BOOKKEEPING_COLUMNS)
+
+
+def clean(rows: DataFrame, windows: Windows, rules: EtlRules) -> DataFrame:
+    """The step behind ``clean_logs``."""
+    return finish_columns(pick_trials(rows, windows, rules), rules)
+
+
 def task_features(logs: DataFrame, rules: EtlRules) -> DataFrame:
     """Every screen of the accepted runs, repaired and with its task's derived columns."""
-    return per_run(rules.candidates(logs), lambda rows, windows: prepare(rows, windows, rules))
+    screens = per_run(rules.candidates(logs), partial(_accepted_screens, rules=rules))
+    return finish_columns(screens, rules)
 
 
 def clean_logs(logs: DataFrame, rules: EtlRules) -> DataFrame:
-    """``task_features`` without bookkeeping columns and without screens that are not trials."""
-    return per_run(rules.candidates(logs), lambda rows, windows: clean(rows, windows, rules))
+    """``task_features`` without the screens that are not trials."""
+    return per_run(rules.candidates(logs), partial(clean, rules=rules))
 
 
 def clean_any_logs(
@@ -135,12 +152,7 @@ def clean_any_logs(
 
     Removes the task's listed screens, then ``columns``, then rows with nothing left in them.
     """
-
-    def steps(rows: DataFrame, windows: Windows) -> DataFrame:
-        rows = runs.read_exp_id(runs.find_landmarks(rows, windows), windows)
-        return rows.drop(*runs.WORKING_COLUMNS)
-
     # Decided before the shuffle, so that only the columns that a caller reads go through it.
     marked = assign(logs, _filled=any_value(payload_columns(drop_columns(logs, columns))))
-    rows = per_run(marked, steps).where("_filled").drop("_filled")
+    rows = per_run(marked, runs.read_exp_id).where("_filled").drop("_filled")
     return drop_columns(_drop_screens(rows, _screen_lookup(drop_rules)), columns)

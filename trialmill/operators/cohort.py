@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from trialmill.functions.sql import literals, named
+from trialmill.functions.bits import ALL_ROWS
+from trialmill.functions.sql import assign, literals, named
 from trialmill.scale.groups import Groups, Steps
 from trialmill.scale.repeats import distinct_rows, tally
+from trialmill.scale.windows import Windows
 from trialmill.tasks import PAIR
 
 
@@ -58,10 +61,34 @@ class Cohort:
         """Run window ``steps`` on the ``marks`` of every pair's distinct events."""
         return self.pairs.in_order(self._marked(marks), steps)
 
+    def in_stretches(
+        self, steps: Steps, marks: Mapping[str, str], sets: Mapping[str, str] | None = None
+    ) -> DataFrame:
+        """Run window ``steps`` on every pair's stretches, each of which stands for up to 64 events.
+
+        A stretch has the bit set of the rows that are ``present``, a bit set for each condition of
+        ``sets``, and its tally of ``marks`` as ``entries``.
+        """
+        conditions = {"present": "true", **(sets or {})}
+        summary = {name: f"bit_or(IF({sql}, rows, 0))" for name, sql in conditions.items()}
+        summary["entries"] = f"collect_list(struct({', '.join(marks)}, rows))"
+
+        def gathered(counted: DataFrame, windows: Windows) -> DataFrame:
+            stretches = counted.groupBy(*PAIR, "run_id", "stretch").agg(*named(**summary))
+            return steps(stretches, windows.ordered_by("run_id", "stretch"))
+
+        return self.pairs.with_windows(self.tally(**marks), gathered)
+
     def _marked(self, marks: dict[str, str]) -> DataFrame:
         return self.events.select(*PAIR, "run_id", "row_idx", *named(**marks))
 
 
+def entries_of(stretches: DataFrame, kept: str = ALL_ROWS) -> DataFrame:
+    """Unfold stretches into a tally again, counting only the rows in the bit set ``kept``."""
+    entries = stretches.selectExpr("*", "inline_outer(entries)").drop("entries")
+    return assign(entries, n=f"bigint(bit_count(rows & {kept}))").where("n > 0")
+
+
 def replace_runs(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """Let the delivered runs take the place of stored ones or join them. Columns unite by name."""
     untouched = stored.join(delivered.select("run_id").distinct(), "run_id", "left_anti")

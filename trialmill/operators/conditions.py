@@ -7,14 +7,16 @@ having no trials of a level is itself a finding.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from trialmill import tasks
-from trialmill.functions.sql import is_one_of, literals, named, record, switch, text_array
+from trialmill.functions.sql import assign, is_one_of, literals, named, record, switch, text_array
 from trialmill.functions.trials import KEY_IS_CORRECT
 from trialmill.operators.cohort import Cohort
+from trialmill.operators.scores import Score
 from trialmill.scale.lookups import broadcast_if_small
-from trialmill.scale.repeats import count_where
 from trialmill.scale.staging import checkpoint
 from trialmill.tasks import PAIR
 
@@ -46,82 +48,84 @@ LEVEL = switch(
     "task", {**CONDITION_COLUMNS, tasks.ATTENTION: f"concat({_CUE}, '_', flanker_type)"}
 )
 
-ACCURACY_MARKS = {
-    "level": f"IF(task IN ({literals(ACCURACY_TASKS)}), {LEVEL}, NULL)",
-    "scored": f"task != '{tasks.EXPECTANCY}' OR trial_id <=> 'probe'",
-    "correct": f"IF(task IN ({literals(tasks.STOP_TASKS)}), {KEY_IS_CORRECT}, correct)",
-}
+# A level without trials scores 0, but has no score in the attention task.
+UNTRIED_ACCURACY = f"IF(task = '{tasks.ATTENTION}', NULL, 0D)"
+
+# Summed by level. One trial of unknown outcome leaves the level's accuracy unknown.
+LEVEL_ACCURACY = Score(
+    ACCURACY_TASKS,
+    marks={
+        "level": LEVEL,
+        "scored": f"task != '{tasks.EXPECTANCY}' OR trial_id <=> 'probe'",
+        "correct": f"IF(task IN ({literals(tasks.STOP_TASKS)}), {KEY_IS_CORRECT}, correct)",
+    },
+    amounts={
+        "n_trials": "IF(scored, n, 0)",
+        "n_unknown": "IF(scored AND correct IS NULL, n, 0)",
+        "n_correct": "IF(scored, n * correct, 0)",
+    },
+    measures={
+        "n_trials": "n_trials",
+        "accuracy": f"""CASE WHEN n_trials = 0 THEN {UNTRIED_ACCURACY}
+                             WHEN n_unknown = 0 THEN n_correct / n_trials END""",
+    },
+)
 
 
-def _gather_levels(rows: DataFrame, **measures: str) -> DataFrame:
-    """One row per pair, whose map ``levels`` holds ``measures`` for each level that it has."""
-    entry = "IF(level IS NULL, NULL, struct(level, measures))"
-    return (
-        rows.groupBy(*PAIR, "level")
-        .agg(*named(measures=record(**measures)))
-        .groupBy(*PAIR)
-        .agg(*named(levels=f"map_from_entries(collect_list({entry}))"))
-    )
+def level_map(value: str) -> str:
+    """Aggregate over a pair's rows per level: a map from each ``level`` to a value."""
+    return f"map_from_entries(collect_list(IF(level IS NULL, NULL, struct(level, {value}))))"
+
 
+def task_levels(pairs: DataFrame, seen: str, among: Sequence[str], **also: str) -> DataFrame:
+    """One row per task with ``task_levels``, from the map of levels ``seen`` in each pair.
 
-def _task_levels(per_pair: DataFrame) -> DataFrame:
-    crossed = ", ".join(f"concat('{cue}_', split(seen, '_', 2)[1])" for cue in ATTENTION_CUES)
+    Tasks that are not ``among`` the given ones have none. ``also`` adds other aggregates.
+    """
+    crossed = ", ".join(f"concat('{cue}_', split(own, '_', 2)[1])" for cue in ATTENTION_CUES)
     levels = {task: text_array(fixed) for task, fixed in FIXED_LEVELS.items()}
-    levels[tasks.ATTENTION] = f"flatten(transform(map_keys(levels), seen -> array({crossed})))"
-    each = f"explode({switch('task', levels, 'map_keys(levels)')}) AS level"
-    return per_pair.selectExpr("task", each).distinct()
+    levels[tasks.ATTENTION] = f"flatten(transform(map_keys({seen}), own -> array({crossed})))"
+    listed = switch("task", {task: levels.get(task, f"map_keys({seen})") for task in among})
+    each = assign(pairs, level=f"explode_outer({listed})")
+    return each.groupBy("task").agg(*named(task_levels="collect_set(level)", **also))
 
 
-def _spread_levels(per_pair: DataFrame) -> DataFrame:
-    """One row per pair and level of its task, with the pair's ``measures`` or a null."""
-    grid = per_pair.join(broadcast_if_small(_task_levels(per_pair)), "task")
-    return grid.selectExpr(*PAIR, "level", "try_element_at(levels, level) AS measures")
+def _spread_levels(per_level: DataFrame, value: str, among: Sequence[str]) -> DataFrame:
+    """One row per pair and level of its task, with the ``value`` that is ``found`` or a null."""
+    pairs = checkpoint(per_level.groupBy(*PAIR).agg(*named(levels=level_map(value))))
+    grid = pairs.join(broadcast_if_small(task_levels(pairs, "levels", among)), "task")
+    grid = assign(grid, level="explode(task_levels)")
+    return grid.selectExpr(*PAIR, "level", "levels[level] AS found")
 
 
 def condition_levels(cohort: Cohort) -> DataFrame:
     """The levels of every task that the cohort has."""
-    seen = cohort.of_tasks(*RT_TASKS).events.select("task", *named(level=LEVEL)).distinct()
-    return _task_levels(seen.selectExpr("task", "IF(level IS NULL, NULL, map(level, 0)) AS levels"))
+    seen = cohort.of_tasks(*RT_TASKS).events.select("task", *named(seen=LEVEL)).distinct()
+    levels = task_levels(seen, "IF(seen IS NULL, NULL, map(seen, 0))", RT_TASKS)
+    return levels.selectExpr("task", "explode(task_levels) AS level")
 
 
 def mean_rt(cohort: Cohort) -> DataFrame:
     """Mean response time per pair and level, errors included. The tower counts planning only."""
     timed = f"IF(task != '{tasks.TOWER}' OR planning = 1, response_time, NULL)"
-    rows = cohort.of_tasks(*RT_TASKS).values(level=LEVEL, rt=timed)
-    per_pair = checkpoint(_gather_levels(rows, n="count(rt)", mean="avg(rt)"))
-    return _spread_levels(per_pair).select(
-        *PAIR, "level", *named(n_responses="coalesce(measures.n, 0)", mean_rt="measures.mean")
+    per_level = (
+        cohort.of_tasks(*RT_TASKS)
+        .values(level=LEVEL, rt=timed)
+        .groupBy(*PAIR, "level")
+        .agg(*named(n="count(rt)", mean="avg(rt)"))
     )
-
-
-def gather_accuracy(marks: DataFrame) -> DataFrame:
-    """Each pair's accuracy by level, from a tally of ``ACCURACY_MARKS``.
-
-    One trial of unknown outcome leaves the level's accuracy unknown.
-    """
-    n_trials = count_where("scored")
-    mean = f"try_divide(sum(IF(scored, n * correct, 0)), {n_trials})"
-    known = f"{count_where('scored AND correct IS NULL')} = 0"
-    return _gather_levels(marks, n=n_trials, mean=f"IF({known}, {mean}, NULL)")
-
-
-def spread_accuracy(per_pair: DataFrame) -> DataFrame:
-    """From ``gather_accuracy`` to one row per level.
-
-    A level without trials scores 0, but has no score in the attention task.
-    """
-    untried = f"IF(task = '{tasks.ATTENTION}', NULL, 0)"
-    return _spread_levels(per_pair.where(f"task IN ({literals(ACCURACY_TASKS)})")).select(
-        *PAIR,
-        "level",
-        *named(
-            n_trials="coalesce(measures.n, 0)",
-            accuracy=f"IF(measures.n > 0, measures.mean, {untried})",
-        ),
+    return _spread_levels(per_level, "struct(n, mean)", RT_TASKS).selectExpr(
+        *PAIR, "level", "coalesce(found.n, 0) AS n_responses", "found.mean AS mean_rt"
     )
 
 
 def condition_accuracy(cohort: Cohort) -> DataFrame:
     """Accuracy per pair and level. The expectancy task counts probes only."""
-    marks = cohort.of_tasks(*ACCURACY_TASKS).tally(**ACCURACY_MARKS)
-    return spread_accuracy(checkpoint(gather_accuracy(marks)))
+    marks = cohort.of_tasks(*ACCURACY_TASKS).tally(**LEVEL_ACCURACY.marks)
+    per_level = marks.groupBy(*PAIR, "level").agg(*LEVEL_ACCURACY.sums())
+    return _spread_levels(per_level, record(**LEVEL_ACCURACY.measures), ACCURACY_TASKS).selectExpr(
+        *PAIR,
+        "level",
+        "coalesce(found.n_trials, 0) AS n_trials",
+        f"IF(found IS NULL, {UNTRIED_ACCURACY}, found.accuracy) AS accuracy",
+    )

@@ -8,25 +8,26 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from trialmill import tasks
 from trialmill.functions.sql import assign, assign_by_task, is_one_of, literal, switch, translate
 from trialmill.functions.timing import DURING_SCAN, RESPONSE_TIME, TRIAL_START, seconds
-from trialmill.operators.cleaning import EtlRules, clean
-from trialmill.operators.columns import drop_columns, in_all_text, order_columns
+from trialmill.operators.cleaning import EtlRules, finish_columns, pick_trials
+from trialmill.operators.columns import in_all_text
 from trialmill.scale.groups import per_run
 from trialmill.scale.windows import Measure, Previous, RunningSum, Total, Windows
 from trialmill.settings import EtlOptions
 from trialmill.sources.schemas import EXTRA_COLUMNS
-from trialmill.tasks import Catalog, CatalogEntry
+from trialmill.tasks import Catalog
 
 LEADING_COLUMNS = ("onset", "duration")
 QUESTION_ID = "IF(item_position IS NULL, NULL, format_string('Q%02d', item_position))"
 
 # Misspellings in the logs, and what they stand for.
-COLOUR_NAMES = {"#1F45FC": "blue"}
+COLOUR_NAMES = {"#1F45FC": literal("blue")}
 CONDITION_TYPO = ("intermeidate", "intermediate")
 
 
@@ -37,12 +38,14 @@ class EventRule:
     context: what a trial needs to know of its run.
     keep: which trials count.
     split: which trials give two events, told apart by ``part``.
+    second_part_after: how many ms after the first of them the second begins.
     columns: the event's columns, where they differ from the common ones.
     """
 
     context: Mapping[str, Measure] = field(default_factory=dict)
     keep: str = DURING_SCAN
     split: str = "false"
+    second_part_after: str = "NULL"
     columns: Mapping[str, str] = field(default_factory=dict)
 
 
@@ -58,8 +61,8 @@ def _cards(options: EtlOptions) -> EventRule:
                         ELSE {_until_response(options)} END"""
     return EventRule(
         split=pause,
+        second_part_after="stim_duration",
         columns={
-            "onset": seconds(f"IF(part = 1, {TRIAL_START} + stim_duration, {TRIAL_START})"),
             "duration": seconds(duration),
             "trial_id": f"IF({pause} AND part = 0, 'feedback', trial_id)",
         },
@@ -107,7 +110,6 @@ def _tower(options: EtlOptions) -> EventRule:
     feedback = "trial_id = 'feedback'"
     first_move = "(trial_id = 'to_hand' AND num_moves_made = 1)"
     staged = is_one_of("exp_stage", ("practice", "test"))
-    pause_start = f"{TRIAL_START} + {literal(options.tower_feedback_ms)}"
     duration = f"""CASE WHEN part = 1 THEN block_duration - stim_duration
                         WHEN {feedback} THEN stim_duration
                         WHEN {first_move} OR {staged} THEN {_until_response(options)}
@@ -116,8 +118,8 @@ def _tower(options: EtlOptions) -> EventRule:
         context={"_first_feedback": Total(f"min(IF({feedback}, row_idx, NULL))")},
         keep="true",
         split=feedback if options.corrected else f"{feedback} AND row_idx > _first_feedback",
+        second_part_after=literal(options.tower_feedback_ms),
         columns={
-            "onset": seconds(f"IF(part = 1, {pause_start}, {TRIAL_START})"),
             "duration": seconds(duration),
             "trial_id": "IF(part = 1, 'ITI', trial_id)",
             "planning": f"IF({first_move} AND {staged}, 1, 0)",
@@ -143,29 +145,41 @@ def event_rules(options: EtlOptions) -> dict[str, EventRule]:
     return {task: rules[task] for task in options.tasks}
 
 
-def make_events(trials: DataFrame, windows: Windows, rules: EtlRules) -> DataFrame:
-    """The step from cleaned logs to events; see ``build_events``."""
-    by_task = event_rules(rules.options)
+def _lay_out(trials: DataFrame, windows: Windows, options: EtlOptions) -> DataFrame:
+    """The part that needs whole runs: which events there are, their ``onset`` and their number."""
+    by_task = event_rules(options)
     context = {name: each for rule in by_task.values() for name, each in rule.context.items()}
     keep = switch("task", {task: rule.keep for task, rule in by_task.items()}, "false")
     split = switch("task", {task: rule.split for task, rule in by_task.items()}, "false")
-    fixed = rules.options.fixed_duration_ms
+    delay = switch("task", {task: rule.second_part_after for task, rule in by_task.items()})
+
+    events = windows.annotate(trials, **context).where(keep)
+    events = assign(events, part=f"explode(IF({split}, array(0, 1), array(0)))")
+    events = assign(events, onset=seconds(f"IF(part = 1, {TRIAL_START} + {delay}, {TRIAL_START})"))
+    # Tower events go by onset, untimed ones last. All others keep the order of the log.
+    tower = f"task = '{tasks.TOWER}'"
+    events = assign(events, _when=f"IF({tower}, coalesce(onset, double('Infinity')), 0)")
+    numbered = windows.ordered_by("_when", "row_idx", "part").annotate(events, _nth=RunningSum("1"))
+    return assign(numbered, event_idx="_nth - 1").drop("_when", "_nth")
+
 
+def _describe(events: DataFrame, rules: EtlRules) -> DataFrame:
+    """The part that needs one row: all other columns."""
+    by_task = event_rules(rules.options)
+    fixed = rules.options.fixed_duration_ms
     events = assign(
-        windows.annotate(trials, **context).where(keep),
-        onset=seconds(TRIAL_START),
+        events,
         duration=seconds("stim_duration" if fixed is None else literal(float(fixed))),
         response_time=seconds(RESPONSE_TIME),
-        part=f"explode(IF({split}, array(0, 1), array(0)))",
     )
     if tasks.QUESTIONNAIRE in by_task:
         events = events.join(rules.questions, "item_text", "left")
     events = assign_by_task(events, {task: rule.columns for task, rule in by_task.items()})
-    events = events.drop("rt", "item_position", *context)
+    events = events.drop("rt", "item_position", *(x for r in by_task.values() for x in r.context))
     if tasks.SWITCHING in by_task:
-        colours = in_all_text(events, lambda cell: translate(cell, COLOUR_NAMES, cell))
+        colours = in_all_text(events, lambda cell: switch(cell, COLOUR_NAMES, cell))
         events = assign_by_task(events, {tasks.SWITCHING: colours})
-    return _number(_blank_left_out(events, rules.catalog), windows)
+    return _blank_left_out(events, rules.catalog)
 
 
 def _blank_left_out(events: DataFrame, catalog: Catalog) -> DataFrame:
@@ -180,18 +194,15 @@ def _blank_left_out(events: DataFrame, catalog: Catalog) -> DataFrame:
     return assign_by_task(events, blanks)
 
 
-def _number(events: DataFrame, windows: Windows) -> DataFrame:
-    """Tower events go by onset, untimed ones last. All others keep the order of the log."""
-    tower = f"task = '{tasks.TOWER}'"
-    events = assign(events, _untimed=f"{tower} AND onset IS NULL", _when=f"IF({tower}, onset, 0)")
-    in_time = windows.ordered_by("_untimed", "_when", "row_idx", "part")
-    events = in_time.annotate(events, event_idx=RunningSum("1"))
-    return assign(events, event_idx="event_idx - 1").drop("_untimed", "_when")
+def make_events(trials: DataFrame, windows: Windows, rules: EtlRules) -> DataFrame:
+    """The step from cleaned logs to events; see ``build_events``."""
+    return _describe(_lay_out(trials, windows, rules.options), rules)
 
 
 def raw_to_events(rows: DataFrame, windows: Windows, rules: EtlRules) -> DataFrame:
-    """Both passes as one step."""
-    return make_events(clean(rows, windows, rules), windows, rules)
+    """Both passes as one step, with all windows before all derived columns."""
+    events = _lay_out(pick_trials(rows, windows, rules), windows, rules.options)
+    return _describe(finish_columns(events, rules), rules)
 
 
 def build_events(logs: DataFrame, rules: EtlRules) -> DataFrame:
@@ -199,14 +210,7 @@ def build_events(logs: DataFrame, rules: EtlRules) -> DataFrame:
 
     ``event_idx`` numbers a run's events from 0. ``row_idx`` and ``part`` lead back to the log.
     """
-    logs = rules.candidates(logs)
-    return per_run(logs, lambda rows, windows: raw_to_events(rows, windows, rules))
-
-
-def task_event_table(events: DataFrame, entry: CatalogEntry) -> DataFrame:
-    """One task's events as they are released."""
-    own = events.where(f"task = {literal(entry.task)}")
-    return order_columns(drop_columns(own, entry.event_drop_columns), LEADING_COLUMNS)
+    return per_run(rules.candidates(logs), partial(raw_to_events, rules=rules))
 
 
 def runs_without_events(verdicts: DataFrame, events: DataFrame) -> DataFrame:

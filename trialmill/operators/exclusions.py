@@ -11,8 +11,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from trialmill import tasks
-from trialmill.functions.sql import assign, is_one_of, literal, named, text_array
-from trialmill.scale.staging import checkpoint
+from trialmill.functions.sql import assign, is_one_of, literal, named, record, text_array
+from trialmill.operators.profiles import OMISSION_RATE, metric
 from trialmill.settings import QcRules
 from trialmill.sources.review_sheet import SCAN_FAILED
 from trialmill.tasks import PAIR
@@ -63,8 +63,8 @@ def _flags(pairs: DataFrame, *reasons: str) -> DataFrame:
 
 
 def stop_task_flags(profiles: DataFrame, rules: QcRules = QcRules()) -> DataFrame:
-    stop_pairs = profiles.where(is_one_of("task", tasks.STOP_TASKS))
-    return _flags(stop_pairs, stop_rate_reason(rules), signal_omission_reason(rules))
+    rates = {name: metric(name) for name in ("stop_success_rate", "noncrit_signal_omission")}
+    return _flags(assign(profiles, **rates), stop_rate_reason(rules), signal_omission_reason(rules))
 
 
 def triage_flags(triaged: DataFrame, rules: QcRules = QcRules()) -> DataFrame:
@@ -73,77 +73,76 @@ def triage_flags(triaged: DataFrame, rules: QcRules = QcRules()) -> DataFrame:
     too_short = f"truncation > {literal(rules.max_truncation)} AND truncation < 1 AND NOT {exempt}"
     return _flags(
         triaged,
-        f"IF(decision = 'unusable', '{NONRESPONSE}', NULL)",
+        f"IF(outcome = 'unusable', '{NONRESPONSE}', NULL)",
         f"IF({too_short}, '{TRUNCATED}', NULL)",
     )
 
 
-def missing_data_flags(
-    subjects: DataFrame, scores: DataFrame, all_tasks: Sequence[str]
-) -> DataFrame:
+def missing_data_flags(scored: DataFrame, all_tasks: Sequence[str]) -> DataFrame:
     """Flags for tasks that a subject lacks (``task_absent``) or that have ``null_metrics``.
 
-    Every scored pair has an omission rate. It alone may be null.
+    ``scored`` has each pair's ``scores``, which are null if none of its rows is left. Only the
+    omission rate may be null without a flag.
     """
-    unscored = "IF(metric != 'omission_rate', metric, NULL)"
-    expected = subjects.selectExpr("worker_id", f"explode({text_array(all_tasks)}) AS task")
-    found = scores.where(
-        f"{is_one_of('task', all_tasks)} AND (metric = 'omission_rate' OR value IS NULL)"
-    )
+    unscored = f"filter(scores, each -> each.value IS NULL AND each.metric != '{OMISSION_RATE}')"
+    gaps = f"map_from_entries(collect_list(struct(task, sort_array({unscored}.metric))))"
     return (
-        expected.unionByName(found.select(*PAIR, "metric"), allowMissingColumns=True)
-        .groupBy(*PAIR)
-        .agg(
+        scored.groupBy("worker_id")
+        .agg(*named(gaps=gaps))
+        .selectExpr("*", f"explode({text_array(all_tasks)}) AS task")
+        .select(
+            *PAIR,
             *named(
                 reason=literal(MISSING_DATA),
-                task_absent="count(metric) = 0",
-                null_metrics=f"sort_array(collect_list({unscored}))",
-            )
+                task_absent="gaps[task] IS NULL",
+                null_metrics="coalesce(gaps[task], array())",
+            ),
         )
         .where("task_absent OR size(null_metrics) > 0")
     )
 
 
+def _cascade(stages: Sequence[DataFrame], all_tasks: Sequence[str], rules: QcRules) -> DataFrame:
+    """Distinct flags with the ``turn`` that first gives them, cascades included.
+
+    One shuffle gathers each subject's distinct tasks and reasons, which stay few however often
+    they are repeated.
+    """
+    numbered = (assign(flags.select(*FLAG), turn=str(n)) for n, flags in enumerate(stages))
+    subjects = (
+        reduce(DataFrame.unionByName, numbered)
+        .groupBy("worker_id")
+        .agg(*named(flags="collect_set(struct(task, reason, turn))"))
+    )
+    n_tasks = "size(array_distinct(filter(flags, flag -> flag.turn <= turn).task))"
+    turns = f"filter(sequence(0, {len(stages) - 1}), turn -> {n_tasks} >= {rules.cascade_tasks})"
+    dropped = record(task="task", reason=literal(MOST_TASKS_MISSING), turn="turn")
+    cascades = f"transform({turns}, turn -> transform({text_array(all_tasks)}, task -> {dropped}))"
+    return (
+        assign(subjects, n_flagged_tasks="bigint(size(array_distinct(flags.task)))")
+        .selectExpr("worker_id", "n_flagged_tasks", f"inline(flags || flatten({cascades}))")
+        .groupBy(*FLAG, "n_flagged_tasks")
+        .agg(*named(turn="min(turn)"))
+    )
+
+
 def build_ledger(
     stages: Mapping[str, DataFrame], all_tasks: Sequence[str], rules: QcRules = QcRules()
 ) -> DataFrame:
     """Unite the flags of successive stages; ``stage`` is where a flag first appears.
 
     After each stage comes the cascade: a subject who is by then flagged on too many tasks, of any
-    name, is flagged on ``all_tasks``. The cascades of all stages are found in one aggregation.
+    name, is flagged on ``all_tasks``.
     """
-    numbered = (assign(each.select(*FLAG), turn=str(n)) for n, each in enumerate(stages.values()))
-    flags = checkpoint(_earliest(reduce(DataFrame.unionByName, numbered), FLAG))
-    reached = " ".join(
-        f"WHEN count_if(turn <= {n}) >= {rules.cascade_tasks} THEN {n}" for n in range(len(stages))
-    )
-    cascade = (
-        _earliest(flags, PAIR)
-        .groupBy("worker_id")
-        .agg(*named(turn=f"CASE {reached} END", reason=literal(MOST_TASKS_MISSING)))
-        .where("turn IS NOT NULL")
-        .selectExpr("*", f"explode({text_array(all_tasks)}) AS task")
-    )
-    ledger = _earliest(flags.unionByName(cascade), FLAG)
+    ledger = _cascade(list(stages.values()), all_tasks, rules)
     return ledger.selectExpr(*FLAG, f"{text_array(stages)}[turn] AS stage")
 
 
-def _earliest(flags: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return flags.groupBy(*keys).agg(*named(turn="min(turn)"))
-
-
 def cascade_exclusions(
     flags: DataFrame, all_tasks: Sequence[str], rules: QcRules = QcRules()
 ) -> DataFrame:
     """Distinct flags after one cascade, each with the subject's ``n_flagged_tasks`` before it."""
-    flags = flags.select(*FLAG).distinct()
-    counts = flags.groupBy("worker_id").agg(*named(n_flagged_tasks="count(DISTINCT task)"))
-    cascade = counts.where(f"n_flagged_tasks >= {rules.cascade_tasks}").selectExpr(
-        "worker_id",
-        f"explode({text_array(all_tasks)}) AS task",
-        f"{literal(MOST_TASKS_MISSING)} AS reason",
-    )
-    return flags.unionByName(cascade).distinct().join(counts, "worker_id", "left")
+    return _cascade([flags], all_tasks, rules).drop("turn")
 
 
 def as_of_each_stage(ledger: DataFrame) -> DataFrame:

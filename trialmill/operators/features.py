@@ -1,123 +1,132 @@
 """Columns that each task derives from its raw screens.
 
-Some look at neighbouring screens, so they are added before any screen is removed. Every step
-changes the rows of its own task only, which lets all tasks go through one pass.
+Some depend on neighbouring screens or on the whole run, so their context is gathered before any
+screen is removed. The columns themselves are one projection, in which every task changes only its
+own rows. That lets all tasks go through the same few windows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
+from trialmill import tasks
 from trialmill.functions.sql import assign, assign_by_task, is_one_of, translate
-from trialmill.functions.trials import KEY_IS_CORRECT, OMITTED
-from trialmill.scale.windows import Following, Previous, RunningSum, Total, Windows
+from trialmill.functions.trials import KEY_IS_CORRECT, OMITTED, expected_value
+from trialmill.scale.windows import Following, Measure, Previous, RunningSum, Total
 from trialmill.settings import EtlOptions
-from trialmill.tasks import CARDS, EXPECTANCY, MOTOR_STOP, STOP, STOP_TASKS, SWITCHING, TOWER
 
 # What the two keys of the card game do.
-CARD_ACTIONS = {89: "draw_card", 71: "end_round"}
-EXPECTED_VALUE = "(gain_amount * gain_probability + loss_amount * loss_probability)"
+DRAW_KEY, END_KEY = 89, 71
+CARD_ACTIONS = {DRAW_KEY: "draw_card", END_KEY: "end_round"}
 
+# Marks the fixation screens on which a response was possible.
 FIXATION = "IF(trial_id = 'fixation' AND NOT possible_responses <=> 'none', 'none', NULL)"
 
 # Tower conditions that only occur in the test stage, whatever the log says.
 TOWER_TEST_CONDITIONS = ("PA_with_intermediate", "PA_without_intermediate")
 
 
-def card_features(rows: DataFrame, windows: Windows, options: EtlOptions) -> DataFrame:
-    """The action, its odds, and the expected value and risk, both centred on the run's mean."""
-
-    def on_cards(rows: DataFrame, **columns: str) -> DataFrame:
-        return assign_by_task(rows, {CARDS: columns})
+@dataclass(frozen=True)
+class Features:
+    """A task's derived ``columns``, in SQL over the logged ones and what they need of the run.
 
-    action = translate("key_press", CARD_ACTIONS, "string(key_press)")
-    rows = assign(
-        rows, clicked_on_loss_card="double(clicked_on_loss_card)", _drawn="num_click_in_round"
-    )
-    # Ending is a decision about the next card, which the log has not counted yet.
-    ends = f"int({action} <=> 'end_round')"
-    rows = on_cards(
-        rows,
-        action=action,
-        num_click_in_round=f"try_add(_drawn, {ends})",
-        cards_left=f"bigint(num_cards) - _drawn - {ends} + 1",
-    )
-    odds = "try_divide(num_loss_cards, cards_left)"
-    rows = on_cards(rows, loss_probability=odds, gain_probability=f"1 - {odds}")
-    rows = windows.annotate(
-        rows, _next_screen=Following("trial_id"), _mean_value=Total(f"avg({EXPECTED_VALUE})")
-    )
-    ev = f"({EXPECTED_VALUE} - _mean_value)"
-    centre = EXPECTED_VALUE if options.corrected else ev
-    variance = f"""gain_probability * pow(gain_amount - {centre}, 2)
-                   + loss_probability * pow(loss_amount - {centre}, 2)"""
-    rows = on_cards(
-        rows,
-        total_cards="IF(_next_screen = 'ITI', double(_drawn), NULL)",
-        ev=ev,
-        risk=f"IF({variance} >= 0, sqrt({variance}), NULL)",
-    )
-    rows = assign(windows.annotate(rows, _mean_risk=Total("avg(risk)")), risk="risk - _mean_risk")
-    return rows.drop("_drawn", "_next_screen", "_mean_value", "_mean_risk")
+    ``later_context`` may build on ``context``.
+    """
 
+    columns: Mapping[str, str]
+    context: Mapping[str, Measure] = field(default_factory=dict)
+    later_context: Mapping[str, Measure] = field(default_factory=dict)
 
-def fixation_flag(rows: DataFrame, windows: Windows, options: EtlOptions) -> DataFrame:
-    """Mark the fixation screens on which a response was possible."""
-    return assign_by_task(rows, {EXPECTANCY: {"fixation": FIXATION}})
 
+def _cards(options: EtlOptions) -> Features:
+    """The action, its odds, and the expected value and risk, both centred on the run's mean."""
+    # Ending is a decision about the next card, which the log has not counted yet.
+    ends = f"int(key_press <=> {END_KEY})"
+    cards_left = f"(bigint(num_cards) - num_click_in_round - {ends} + 1)"
+    loss = f"try_divide(num_loss_cards, {cards_left})"
+    gain = f"(1 - {loss})"
+    worth = expected_value(gain, loss)
+    ev = f"({worth} - _mean_worth)"
+    centre = worth if options.corrected else ev
+    variance = f"{gain} * pow(gain_amount - {centre}, 2) + {loss} * pow(loss_amount - {centre}, 2)"
+    # Clicks beyond the deck give odds outside 0 to 1, and with them a negative variance.
+    spread = f"nanvl(sqrt({variance}), NULL)"
+    return Features(
+        context={"_next_screen": Following("trial_id"), "_mean_worth": Total(f"avg({worth})")},
+        later_context={"_mean_spread": Total(f"avg({spread})")},
+        columns={
+            "action": translate("key_press", CARD_ACTIONS, "string(key_press)"),
+            "total_cards": "IF(_next_screen = 'ITI', double(num_click_in_round), NULL)",
+            "num_click_in_round": f"try_add(num_click_in_round, {ends})",
+            "cards_left": cards_left,
+            "loss_probability": loss,
+            "gain_probability": gain,
+            "ev": ev,
+            "risk": f"{spread} - _mean_spread",
+        },
+    )
 
-def stop_flags(rows: DataFrame, windows: Windows, options: EtlOptions) -> DataFrame:
-    """Whether the subject held back, and whether the key was the right one."""
-    flags = {"stopped": OMITTED, "correct": KEY_IS_CORRECT}
-    return assign_by_task(rows, dict.fromkeys(STOP_TASKS, flags))
 
+_STOP = Features({"stopped": OMITTED, "correct": KEY_IS_CORRECT})
 
-def tower_features(rows: DataFrame, windows: Windows, options: EtlOptions) -> DataFrame:
-    """Correct the stage, and give a feedback screen the puzzle of the screen just before it."""
-    rows = windows.annotate(rows, _problem=Previous("problem_id"), _condition=Previous("condition"))
-    columns = {
+# A feedback screen belongs to the puzzle of the screen just before it.
+_TOWER = Features(
+    context={"_problem": Previous("problem_id"), "_condition": Previous("condition")},
+    columns={
         "exp_stage": f"IF({is_one_of('condition', TOWER_TEST_CONDITIONS)}, 'test', exp_stage)",
         "problem_id": "IF(trial_id = 'feedback', _problem, problem_id)",
         "condition": "IF(trial_id = 'feedback', _condition, condition)",
-    }
-    return assign_by_task(rows, {TOWER: columns}).drop("_problem", "_condition")
-
-
-def switching_features(rows: DataFrame, windows: Windows, options: EtlOptions) -> DataFrame:
-    """The kind of switch, and on the k-th stimulus the duration of the k-th cue as ``cti``."""
-    rows = windows.annotate(
-        rows,
-        _n_cues=RunningSum("int(trial_id = 'cue')"),
-        _n_stims=RunningSum("int(trial_id = 'stim')"),
-    )
-    # Other screens get a number of their own, so that this window never holds more than two rows.
-    trial = "CASE trial_id WHEN 'cue' THEN _n_cues WHEN 'stim' THEN _n_stims ELSE -1 - row_idx END"
-    cue = f"max(IF(trial_id = 'cue', block_duration, NULL)) OVER (PARTITION BY run_id, {trial})"
-    columns = {
+    },
+)
+
+_SWITCHING = Features(
+    context={
+        "_n_cues": RunningSum("int(trial_id = 'cue')"),
+        "_n_stims": RunningSum("int(trial_id = 'stim')"),
+    },
+    columns={
         "cti": "IF(trial_id = 'stim', _cue_duration, NULL)",
         "switch_type": """IF(task_switch = 'stay', concat('cue_', coalesce(cue_switch, 'nan')),
                              concat('task_', coalesce(task_switch, 'nan')))""",
         "cue_switch": "IF(task_switch = 'stay', cue_switch, NULL)",
-    }
-    rows = assign_by_task(assign(rows, _cue_duration=cue), {SWITCHING: columns})
-    return rows.drop("_n_cues", "_n_stims", "_cue_duration")
-
-
-# Switching comes last because it sorts the rows in another order.
-_STEPS: dict[str, Callable[[DataFrame, Windows, EtlOptions], DataFrame]] = {
-    CARDS: card_features,
-    EXPECTANCY: fixation_flag,
-    STOP: stop_flags,
-    MOTOR_STOP: stop_flags,
-    TOWER: tower_features,
-    SWITCHING: switching_features,
-}
-
-
-def derive_features(rows: DataFrame, windows: Windows, options: EtlOptions) -> DataFrame:
-    """Add the derived columns of every task in ``options``."""
-    for step in dict.fromkeys(step for task, step in _STEPS.items() if task in options.tasks):
-        rows = step(rows, windows, options)
-    return rows
+    },
+)
+
+
+class TaskFeatures:
+    """The features of all tasks in ``options``, with their contexts merged."""
+
+    def __init__(self, options: EtlOptions):
+        known = {
+            tasks.CARDS: _cards(options),
+            tasks.EXPECTANCY: Features({"fixation": FIXATION}),
+            tasks.STOP: _STOP,
+            tasks.MOTOR_STOP: _STOP,
+            tasks.TOWER: _TOWER,
+            tasks.SWITCHING: _SWITCHING,
+        }
+        self._columns: dict[str, Mapping[str, str]] = {}
+        self.context: dict[str, Measure] = {}
+        self.later_context: dict[str, Measure] = {}
+        for task in filter(known.__contains__, options.tasks):
+            self._columns[task] = known[task].columns
+            self.context.update(known[task].context)
+            self.later_context.update(known[task].later_context)
+
+    def pair_cues(self, rows: DataFrame) -> DataFrame:
+        """Pair a run's k-th stimulus with its k-th cue, which need not be the latest one."""
+        if tasks.SWITCHING not in self._columns:
+            return rows
+        # Other screens get a number of their own, so the window never holds more than two rows.
+        k = "CASE trial_id WHEN 'cue' THEN _n_cues WHEN 'stim' THEN _n_stims ELSE -1 - row_idx END"
+        cue = f"max(IF(trial_id = 'cue', block_duration, NULL)) OVER (PARTITION BY run_id, {k})"
+        return assign(rows, _cue_duration=cue)
+
+    def derive(self, rows: DataFrame) -> DataFrame:
+        """Replace the gathered context by the derived columns."""
+        rows = assign(rows, clicked_on_loss_card="double(clicked_on_loss_card)")
+        rows = assign_by_task(rows, self._columns)
+        return rows.drop(*self.context, *self.later_context, "_cue_duration")

@@ -85,7 +85,8 @@ def movement_times(logs: DataFrame) -> DataFrame:
     """When each screen began and its key was pressed, in ms from the unrepaired scan start."""
 
     def steps(rows: DataFrame, windows: Windows) -> DataFrame:
-        rows = runs.find_landmarks(rows, windows).where("_n_triggers > 0 AND rt IS NOT NULL")
+        rows = windows.annotate(rows, _scan_start=runs.SCAN_START, _n_triggers=runs.N_TRIGGERS)
+        rows = rows.where("_n_triggers > 0 AND rt IS NOT NULL")
         return assign(rows, time_elapsed="time_elapsed - _scan_start").select(
             "run_id",
             "row_idx",
@@ -106,13 +107,8 @@ def normalise_synonyms(logs: DataFrame, columns: Sequence[str], loose: bool = Fa
 
 def normalise_rest_runs(logs: DataFrame) -> DataFrame:
     """The rows of rest runs, with their scanner wait renamed to the trigger of other runs."""
-
-    def steps(rows: DataFrame, windows: Windows) -> DataFrame:
-        rows = runs.read_exp_id(runs.find_landmarks(rows, windows), windows)
-        rest = rows.where(f"coalesce(experiment_exp_id, {paths.log_label('run_id')}) = '{REST}'")
-        return rest.drop("experiment_exp_id", *runs.WORKING_COLUMNS)
-
-    rest = per_run(logs, steps)
+    is_rest = f"coalesce(experiment_exp_id, {paths.log_label('run_id')}) = '{REST}'"
+    rest = per_run(logs, runs.read_exp_id).where(is_rest).drop("experiment_exp_id")
     renamed = in_all_text(rest, lambda cell: f"replace({cell}, 'scanner_wait', '{runs.TRIGGER}')")
     return assign(rest, **renamed)
 

@@ -18,11 +18,11 @@ def cohort_summary(scores: DataFrame) -> DataFrame:
     )
 
 
-def z_scores(scores: DataFrame, with_summary_rows: bool = False) -> DataFrame:
-    """Add ``z``, the distance from the metric's mean in population standard deviations.
+def score_pools(scores: DataFrame, with_summary_rows: bool = False) -> DataFrame:
+    """Each metric's ``pool``: the mean and population standard deviation to compare with.
 
-    It is null for a null value and for a metric without spread. The released exclusions were
-    found on a sheet whose two summary rows counted like subjects; ``with_summary_rows`` does that.
+    The released exclusions were found on a sheet whose two summary rows counted like subjects.
+    ``with_summary_rows`` does the same.
     """
     pools = scores.groupBy(*METRIC).agg(
         *named(n="count(value)", mean="avg(value)", sd=population_sd("value"), s=sample_sd("value"))
@@ -31,11 +31,20 @@ def z_scores(scores: DataFrame, with_summary_rows: bool = False) -> DataFrame:
         # The added mean moves nothing. The added deviation is one more step of Welford's update.
         squares = "n * pow(sd, 2) + pow(s - mean, 2) * (n + 1) / (n + 2)"
         pools = assign(pools, mean="mean + (s - mean) / (n + 2)", sd=f"sqrt(({squares}) / (n + 2))")
-    pools = broadcast_if_small(pools.selectExpr(*METRIC, "mean AS _mean", "sd AS _sd"))
-    compared = assign(scores.join(pools, METRIC), z="try_divide(value - _mean, _sd)")
-    return compared.select(*scores.columns, "z")
+    return pools.selectExpr(*METRIC, "struct(mean, sd) AS pool")
+
+
+def z_score(value: str = "value", pool: str = "pool") -> str:
+    """SQL for a value's signed distance from its pool; null if the pool has no spread."""
+    return f"try_divide({value} - {pool}.mean, {pool}.sd)"
+
+
+def z_scores(scores: DataFrame, with_summary_rows: bool = False) -> DataFrame:
+    """Add each score's ``z``. A window would send all of a metric's scores to one task."""
+    pools = broadcast_if_small(score_pools(scores, with_summary_rows))
+    return scores.join(pools, METRIC).selectExpr(*scores.columns, f"{z_score()} AS z")
 
 
-def is_outlier(limit: float | str) -> str:
+def is_outlier(limit: float | str, z: str = "z") -> str:
     """SQL that tells whether ``z`` lies beyond a number, or beyond the column of that name."""
-    return f"abs(z) > {strict_limit(limit if isinstance(limit, str) else literal(float(limit)))}"
+    return f"abs({z}) > {strict_limit(limit if isinstance(limit, str) else literal(float(limit)))}"

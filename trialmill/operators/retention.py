@@ -16,7 +16,7 @@ from trialmill.tasks import BEHAVIOR_TASKS, PAIR
 
 def pair_verdicts(profiles: DataFrame, ledger: DataFrame, all_tasks: Sequence[str]) -> DataFrame:
     """For each subject and task: the number of events, the reasons against it, and ``kept``."""
-    counts = "map_from_entries(collect_list(struct(task, n_rows)))"
+    counts = "map_from_entries(collect_list(struct(task, profile.n_rows)))"
     grid = (
         profiles.groupBy("worker_id")
         .agg(*named(counts=counts))

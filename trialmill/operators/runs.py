@@ -6,61 +6,88 @@ a single shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from trialmill.functions import paths
-from trialmill.functions.sql import assign, literal, translate
+from trialmill.functions.sql import assign, assign_once, literal, translate
 from trialmill.functions.text import to_score
 from trialmill.functions.trials import KEY_IS_CORRECT, swap_keys
 from trialmill.scale.groups import per_run
-from trialmill.scale.windows import Previous, RunningSum, Total, Windows
+from trialmill.scale.windows import Measure, Previous, RunningSum, Total, Windows
 from trialmill.tasks import REST, SWITCHING, Catalog
 
 TRIGGER = "fmri_trigger_wait"
 CLOCK_FAULT = "rt < -1"
 
 _IS_TRIGGER = f"trial_id = {literal(TRIGGER)}"
+N_TRIGGERS = Total(f"count_if({_IS_TRIGGER})")
 # The scanner sends triggers while it calibrates; the last one starts the scan.
 SCAN_START = Total(f"max_by(time_elapsed, IF({_IS_TRIGGER}, row_idx, NULL))")
 
-_LANDMARKS = {
+
+def _from_scan_start(time: str) -> str:
+    return f"({time} - _scan_start - coalesce(_repair.offset_ms, 0))"
+
+
+_REBUILT = "_repair.rebuild_clock AND row_idx >= _first_fault"
+_TICK = f"IF(row_idx = _first_fault, {_from_scan_start('_previous_time')}, 0) + block_duration"
+
+# What a row needs to know of its run, and what follows from that. Spark skips what goes unused.
+_CONTEXT = {
     "_scan_start": SCAN_START,
-    "_n_triggers": Total(f"count_if({_IS_TRIGGER})"),
+    "_n_triggers": N_TRIGGERS,
     "_first_row": Total("min(row_idx)"),
     "_first_fault": Total(f"min(IF({CLOCK_FAULT}, row_idx, NULL))"),
     "_spare_cues": Total("sum(CASE trial_id WHEN 'cue' THEN 1 WHEN 'stim' THEN -1 ELSE 0 END)"),
     "_n_rows": Total("count(*)"),
     "_previous_time": Previous("time_elapsed"),
-    "_previous_exp_id": Previous("exp_id"),
+    "_previous_id": Previous("exp_id"),
 }
-WORKING_COLUMNS = (*_LANDMARKS, "_repair")
-
-
-def find_landmarks(rows: DataFrame, windows: Windows) -> DataFrame:
-    """Note on each row what later steps need of its run. Spark skips whatever they do not use."""
-    return windows.annotate(rows, **_LANDMARKS)
+_LATER_CONTEXT = {
+    # The second-to-last row names the task; the last may be the session's own.
+    "_logged_id": Total("max_by(_previous_id, row_idx)"),
+    "_clock": RunningSum(f"IF({_REBUILT}, {_TICK}, NULL)"),
+    "_lost_ticks": RunningSum(f"IF({_REBUILT} AND {_TICK} IS NULL, 1, 0)"),
+}
+_LOGGED_ID = "replace(_logged_id, '__fmri')"
+WORKING_COLUMNS = (*_CONTEXT, *_LATER_CONTEXT, "_repair")
 
 
 def attach_repairs(rows: DataFrame, repairs: DataFrame) -> DataFrame:
     """The repair list grows with the study, so it is joined on the key that rows already have."""
-    listed = repairs.dropDuplicates(["run_id"]).selectExpr(
+    listed = repairs.selectExpr(
         "run_id", "struct(offset_ms, rebuild_clock, key_a, key_b) AS _repair"
     )
-    return rows.join(listed, "run_id", "left")
+    return rows.join(listed.distinct(), "run_id", "left")
+
+
+def examine(
+    rows: DataFrame,
+    windows: Windows,
+    context: Mapping[str, Measure] | None = None,
+    later_context: Mapping[str, Measure] | None = None,
+) -> DataFrame:
+    """Gather what ``validate`` and ``repair_clock`` need, for rows with their repairs attached.
+
+    A caller's own measures ride along in the same two windows.
+    """
+    rows = windows.annotate(rows, **_CONTEXT, **(context or {}))
+    return windows.annotate(rows, **_LATER_CONTEXT, **(later_context or {}))
 
 
 def read_exp_id(rows: DataFrame, windows: Windows) -> DataFrame:
-    """Add ``experiment_exp_id`` from the second-to-last row; the last is the session's own."""
-    rows = windows.annotate(rows, experiment_exp_id=Total("max_by(_previous_exp_id, row_idx)"))
-    return assign(rows, experiment_exp_id="replace(experiment_exp_id, '__fmri')")
+    """Add ``experiment_exp_id`` as the log gives it, without any check."""
+    rows = windows.annotate(rows, _previous_id=_CONTEXT["_previous_id"])
+    rows = windows.annotate(rows, _logged_id=_LATER_CONTEXT["_logged_id"])
+    return assign(rows, experiment_exp_id=_LOGGED_ID).drop("_previous_id", "_logged_id")
 
 
-def validate(rows: DataFrame, windows: Windows, catalog: Catalog) -> DataFrame:
+def validate(rows: DataFrame, catalog: Catalog) -> DataFrame:
     """Add the run's ``experiment_exp_id``, ``task`` and ``status``; see ``validate_runs``."""
-    by_name = translate("_label", {entry.label: entry.exp_id for entry in catalog})
-    rows = read_exp_id(rows, windows)
-    rows = assign(rows, _label=f"IF(experiment_exp_id IS NULL, {paths.log_label('run_id')}, NULL)")
-    rows = assign(rows, experiment_exp_id=f"coalesce(experiment_exp_id, {by_name})")
+    by_name = translate(paths.log_label("run_id"), {e.label: e.exp_id for e in catalog})
+    rows = assign_once(rows, experiment_exp_id=f"coalesce({_LOGGED_ID}, {by_name})")
     rows = assign(rows, task=translate("experiment_exp_id", {e.exp_id: e.task for e in catalog}))
     label = translate("task", {entry.task: entry.label for entry in catalog})
     status = f"""CASE WHEN task IS NULL THEN 'unknown_task'
@@ -70,37 +97,26 @@ def validate(rows: DataFrame, windows: Windows, catalog: Catalog) -> DataFrame:
                       WHEN NOT contains(run_id, {label}) THEN 'name_mismatch'
                       WHEN task = '{SWITCHING}' AND _spare_cues != 0 THEN 'unpaired_cues'
                       ELSE 'ok' END"""
-    return assign(rows, status=status).drop("_label")
+    return assign_once(rows, status=status)
 
 
 def run_verdicts(
     rows: DataFrame, windows: Windows, repairs: DataFrame, catalog: Catalog
 ) -> DataFrame:
     """The step behind ``validate_runs``."""
-    rows = validate(attach_repairs(find_landmarks(rows, windows), repairs), windows, catalog)
-    return rows.where("row_idx = _first_row").selectExpr(
+    firsts = examine(attach_repairs(rows, repairs), windows).where("row_idx = _first_row")
+    return validate(firsts, catalog).selectExpr(
         "run_id", "experiment_exp_id AS exp_id", "task", "status", "_n_rows AS n_rows"
     )
 
 
-def repair_clock(rows: DataFrame, windows: Windows) -> DataFrame:
+def repair_clock(rows: DataFrame) -> DataFrame:
     """Count time from the scan start, and rebuild a listed clock from its first fault on.
 
     A rebuilt time is the time before plus the screen's duration, so one null loses all later ones.
     """
-
-    def aligned(time: str) -> str:
-        return f"({time} - _scan_start - coalesce(_repair.offset_ms, 0))"
-
-    rebuilt = "_repair.rebuild_clock AND row_idx >= _first_fault"
-    tick = f"IF(row_idx = _first_fault, {aligned('_previous_time')}, 0) + block_duration"
-    rows = windows.annotate(
-        rows,
-        _clock=RunningSum(f"IF({rebuilt}, {tick}, NULL)"),
-        _lost_ticks=RunningSum(f"IF({rebuilt} AND {tick} IS NULL, 1, 0)"),
-    )
-    time = f"IF({rebuilt}, IF(_lost_ticks = 0, _clock, NULL), {aligned('time_elapsed')})"
-    return assign(rows, time_elapsed=time).drop("_clock", "_lost_ticks")
+    rebuilt = "IF(_lost_ticks = 0, _clock, NULL)"
+    return assign(rows, time_elapsed=f"IF({_REBUILT}, {rebuilt}, {_from_scan_start('time_elapsed')})")
 
 
 def repair_keys(rows: DataFrame) -> DataFrame:
@@ -131,7 +147,7 @@ def repair_runs(logs: DataFrame, repairs: DataFrame) -> DataFrame:
     """The rows of all runs that have a trigger, with clocks aligned and listed faults repaired."""
 
     def steps(rows: DataFrame, windows: Windows) -> DataFrame:
-        rows = attach_repairs(find_landmarks(rows, windows).where("_n_triggers > 0"), repairs)
-        return repair_keys(repair_clock(rows, windows)).drop(*WORKING_COLUMNS)
+        rows = examine(repair_keys(attach_repairs(rows, repairs)), windows)
+        return repair_clock(rows.where("_n_triggers > 0")).drop(*WORKING_COLUMNS)
 
     return per_run(logs, steps)

@@ -1,8 +1,7 @@
 """How well each subject did each task.
 
-Most scores are ratios of counts. They are stated once, as a ``Score``, and can be measured alone
-or all together from a single tally. Only the stop-signal reaction time and the tower's extra moves
-need a pair's rows in order, and they read just their own tasks.
+Each score is stated once, as a ``Score``. It can be measured alone, reading only its own tasks and
+columns, or with all others in the single pass of ``trialmill.operators.profiles``.
 """
 
 from __future__ import annotations
@@ -10,24 +9,13 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from trialmill import tasks
-from trialmill.functions import trials
-from trialmill.functions.sql import (
-    assign,
-    is_one_of,
-    literal,
-    literals,
-    named,
-    record,
-    switch,
-    translate,
-)
-from trialmill.operators.cohort import Cohort
-from trialmill.operators.conditions import ACCURACY_MARKS, gather_accuracy, spread_accuracy
-from trialmill.operators.features import EXPECTED_VALUE
-from trialmill.scale.repeats import count_where, mean_of, share_where
+from trialmill.functions import bits, trials
+from trialmill.functions.sql import assign, is_one_of, literal, named, switch, translate
+from trialmill.operators.cohort import Cohort, entries_of
+from trialmill.scale.repeats import STRETCH_ROWS, count_earlier
 from trialmill.scale.staging import checkpoint
 from trialmill.scale.windows import RunningSum, Total, Windows
 from trialmill.settings import QcRules
@@ -42,16 +30,35 @@ OPTIONS = range(1, 6)
 
 @dataclass(frozen=True)
 class Score:
-    """``marks`` says what to note of each event of ``tasks``; ``measures`` sum up their tally."""
+    """Three layers of SQL expressions, each over the names of the one before.
+
+    marks: what to note of each event of ``tasks``.
+    amounts: what ``n`` events with the same marks add to the pair's sums.
+    measures: the results, from those sums.
+    """
 
     tasks: Sequence[str]
     marks: Mapping[str, str]
+    amounts: Mapping[str, str]
     measures: Mapping[str, str]
 
+    def sums(self) -> list[Column]:
+        return named(**{name: f"sum({amount})" for name, amount in self.amounts.items()})
+
+    def from_tally(self, counted: DataFrame) -> DataFrame:
+        return counted.groupBy(*PAIR).agg(*self.sums()).select(*PAIR, *named(**self.measures))
+
     def measure(self, cohort: Cohort) -> DataFrame:
-        """One row per pair of the score's tasks."""
-        marks = cohort.of_tasks(*self.tasks).tally(**self.marks)
-        return marks.groupBy(*PAIR).agg(*named(**self.measures))
+        """One row per pair of the score's tasks, for a score that does not depend on row order."""
+        return self.from_tally(cohort.of_tasks(*self.tasks).tally(**self.marks))
+
+
+def _count(condition: str) -> str:
+    return f"IF({condition}, n, 0)"
+
+
+def _as_summed(*names: str) -> dict[str, str]:
+    return {name: name for name in names}
 
 
 def omissions(rules: QcRules = QcRules()) -> Score:
@@ -71,156 +78,184 @@ def omissions(rules: QcRules = QcRules()) -> Score:
             "eligible": switch("task", eligible, trials.RESPONSE_DUE),
             "missed": switch("task", missed, trials.OMITTED),
         },
+        amounts={"n_eligible": _count("eligible"), "n_omitted": _count("eligible AND missed")},
         measures={
-            "n_eligible": count_where("eligible"),
-            "n_omitted": count_where("eligible AND missed"),
-            "omission_rate": share_where("missed", among="eligible"),
+            **_as_summed("n_eligible", "n_omitted"),
+            "omission_rate": "try_divide(n_omitted, n_eligible)",
         },
     )
 
 
 def stop_success(rules: QcRules = QcRules()) -> Score:
     """The share of successful stops; 0 unless exactly the expected keys occur."""
-    bits = {key: 2 << place for place, key in enumerate(dict.fromkeys(rules.stop_keys))}
-    rate = share_where("stop_won", among="stop_won IS NOT NULL")
+    keys = {f"n_key_{n}": _count(f"key = {key}") for n, key in enumerate(rules.stop_keys)}
+    sound = " AND ".join(["n_stray_keys = 0", *(f"{name} > 0" for name in keys)])
     return Score(
         tasks.STOP_TASKS,
         marks={
-            "key_bit": translate("key_press", bits, "1"),
-            "stop_won": f"IF({trials.STOP_TRIAL}, endswith(trial_type, '_success'), NULL)",
+            "key": "key_press",
+            "stop_trial": trials.STOP_TRIAL,
+            "success": "endswith(trial_type, '_success')",
         },
-        measures={"stop_success_rate": f"IF(bit_or(key_bit) = {sum(bits.values())}, {rate}, 0)"},
+        amounts={
+            **keys,
+            "n_stray_keys": _count(f"NOT {is_one_of('key', rules.stop_keys)}"),
+            "n_stop_trials": _count("stop_trial"),
+            "n_successes": _count("stop_trial AND success"),
+        },
+        measures={"stop_success_rate": f"IF({sound}, try_divide(n_successes, n_stop_trials), 0)"},
     )
 
 
+_DELAY_MARKS = {"stop_trial": trials.STOP_TRIAL, "delay": "ss_delay"}
+_DELAY_AMOUNTS = {
+    "n_delays": _count("stop_trial AND delay IS NOT NULL"),
+    "delay_sum": "IF(stop_trial, n * delay, NULL)",
+}
+_MEAN_DELAY = "try_divide(delay_sum, n_delays)"
+
 # A delay that keeps hitting a limit means that it could not adapt to the subject.
 STOP_DELAYS = Score(
     tasks.STOP_TASKS,
-    marks={"stop_trial": trials.STOP_TRIAL, "delay": f"IF({trials.STOP_TRIAL}, ss_delay, NULL)"},
+    marks=_DELAY_MARKS,
+    amounts={
+        **_DELAY_AMOUNTS,
+        "n_stop_trials": _count("stop_trial"),
+        "max_ssd_count": _count(f"stop_trial AND delay = {MAX_SSD}"),
+        "min_ssd_count": _count(f"stop_trial AND delay = {MIN_SSD}"),
+    },
     measures={
-        "n_stop_trials": count_where("stop_trial"),
-        "max_ssd_count": count_where(f"delay = {MAX_SSD}"),
-        "min_ssd_count": count_where(f"delay = {MIN_SSD}"),
-        "mean_ssd": f"IF(any(stop_trial AND delay IS NULL), NULL, {mean_of('delay')})",
+        **_as_summed("n_stop_trials", "max_ssd_count", "min_ssd_count"),
+        "mean_ssd": f"IF(n_delays = n_stop_trials, {_MEAN_DELAY}, NULL)",
     },
 )
 
 # Omissions after a signal for the non-critical key show that the subject stops for both keys.
 MOTOR_OMISSIONS = Score(
     (tasks.MOTOR_STOP,),
-    marks={"motor_type": "trial_type", "held": trials.OMITTED},
+    marks={"motor_type": "trial_type", "is_omitted": trials.OMITTED},
+    amounts={
+        f"n_{kind}{suffix}": _count(f"motor_type = '{kind}' AND {counts}")
+        for kind in trials.MOTOR_RESPONSE_TYPES
+        for suffix, counts in (("", "true"), ("_omitted", "is_omitted"))
+    },
     measures={
-        f"{kind}_omission": share_where("held", among=f"motor_type = '{kind}'")
+        f"{kind}_omission": f"try_divide(n_{kind}_omitted, n_{kind})"
         for kind in trials.MOTOR_RESPONSE_TYPES
     },
 )
 
+_DRAWS = translate("action", {"draw_card": True, "end_round": False})
 # A decision is right if it draws at an expected value of 0 or more, or ends below that.
 CARD_CHOICES = Score(
     (tasks.CARDS,),
-    marks={
-        "wise": switch(
-            "action", {"draw_card": f"{EXPECTED_VALUE} >= 0", "end_round": f"{EXPECTED_VALUE} < 0"}
-        )
-    },
-    measures={"n_decisions": count_where("wise IS NOT NULL"), "score": mean_of("int(wise)")},
+    marks={"wise": f"{_DRAWS} = ({trials.expected_value()} >= 0)"},
+    amounts={"n_decisions": _count("wise IS NOT NULL"), "n_wise": _count("wise")},
+    measures={**_as_summed("n_decisions"), "score": "try_divide(n_wise, n_decisions)"},
 )
 
 LATER_CHOICES = Score(
     (tasks.DISCOUNT,),
-    marks={"later": translate("choice", {"larger_later": 1, "smaller_sooner": 0})},
-    measures={"n_choices": count_where("later IS NOT NULL"), "later_choice_rate": mean_of("later")},
+    marks={"later": translate("choice", {"larger_later": True, "smaller_sooner": False})},
+    amounts={"n_choices": _count("later IS NOT NULL"), "n_later": _count("later")},
+    measures={**_as_summed("n_choices"), "later_choice_rate": "try_divide(n_later, n_choices)"},
 )
 
 ANSWER_SHARES = Score(
     (tasks.QUESTIONNAIRE,),
     marks={"answer": "coded_response"},
+    amounts={"n_items": "n", **{f"n_option_{k}": _count(f"answer = {k}") for k in OPTIONS}},
     measures={
-        "n_items": "sum(n)",
-        **{f"option_{option}_rate": share_where(f"answer = {option}") for option in OPTIONS},
+        **_as_summed("n_items"),
+        **{f"option_{k}_rate": f"n_option_{k} / n_items" for k in OPTIONS},
     },
 )
 
 
-def ssrt(cohort: Cohort, rules: QcRules = QcRules()) -> DataFrame:
-    """The stop-signal reaction time of each pair of the stop tasks, by the integration method.
+def stop_latency(rules: QcRules = QcRules()) -> Score:
+    """The stop-signal reaction time by the integration method. It needs ``rank_go_times``.
 
     It is the go response time at the quantile of failed stops, less the mean stop-signal delay.
-    In ``ssrt`` omitted go trials rank last and have no time; in ``ssrt_replaced`` they take the
-    time of the rules.
+    Between two ranks their midpoint counts. In ``ssrt`` omitted go trials rank last and have no
+    time; in ``ssrt_replaced`` they take the time of the rules.
     """
-
-    def at_quantile(weight: str, rank: str) -> str:
-        covers = f"{weight} > 0 AND {rank} > floor(target) AND {rank} - {weight} <= ceil(target)"
-        return f"avg(IF({covers}, rt, NULL)) - try_divide(sum(delay_sum), sum(n_delays))"
-
-    def steps(rows: DataFrame, windows: Windows) -> DataFrame:
-        by_time = rows.groupBy(*PAIR, "rt").agg(
-            *named(
-                n_go="count(rt)",
-                n_timed="count_if(timed)",
-                n_stopped="count_if(stopped)",
-                n_stops="count(stopped)",
-                delay_sum="sum(delay)",
-                n_delays="count(delay)",
-            )
-        )
-        ranked = windows.ordered_by("rt").annotate(
-            by_time,
-            go_rank=RunningSum("n_go"),
-            timed_rank=RunningSum("n_timed"),
-            all_go=Total("sum(n_go)"),
-            all_stopped=Total("sum(n_stopped)"),
-            all_stops=Total("sum(n_stops)"),
-        )
-        ranked = assign(ranked, target="(1 - try_divide(all_stopped, all_stops)) * (all_go - 1)")
-        return ranked.groupBy(*PAIR).agg(
-            *named(
-                ssrt=at_quantile("n_timed", "timed_rank"),
-                ssrt_replaced=at_quantile("n_go", "go_rank"),
-            )
-        )
-
-    return cohort.of_tasks(*tasks.STOP_TASKS).in_order(
-        steps,
-        rt=f"IF({trials.GO_TRIAL}, coalesce(response_time, {literal(rules.omitted_go_rt)}), NULL)",
-        timed=f"{trials.GO_TRIAL} AND response_time IS NOT NULL",
-        stopped=f"IF({trials.STOP_TRIAL}, stopped, NULL)",
-        delay=f"IF({trials.STOP_TRIAL}, ss_delay, NULL)",
+    target = "(1 - try_divide(all_stopped, all_stops)) * (all_go - 1)"
+    variants = {"ssrt": ("timed", "timed_rank"), "ssrt_replaced": ("true", "go_rank")}
+    amounts, measures = dict(_DELAY_AMOUNTS), {}
+    for name, (counts, rank) in variants.items():
+        covers = f"{rank} > floor({target}) AND {rank} - n <= ceil({target})"
+        amounts[f"{name}_sum"] = f"IF(rt IS NOT NULL AND {counts} AND {covers}, rt, 0)"
+        amounts[f"{name}_count"] = f"IF(rt IS NOT NULL AND {counts} AND {covers}, 1, 0)"
+        measures[name] = f"try_divide({name}_sum, {name}_count) - {_MEAN_DELAY}"
+    go_time = f"coalesce(response_time, {literal(rules.omitted_go_rt)})"
+    marks = {
+        **_DELAY_MARKS,
+        "rt": f"IF({trials.GO_TRIAL}, {go_time}, NULL)",
+        "timed": "response_time IS NOT NULL",
+        "stopped": "stopped",
+    }
+    return Score(tasks.STOP_TASKS, marks, amounts, measures)
+
+
+def rank_go_times(counted: DataFrame, windows: Windows) -> DataFrame:
+    """Add to a tally the rank of each row's last go time, and the pair's numbers of trials."""
+    # Ties may go in any order, but need some order for a large pair to be sliced among them.
+    spread = assign(counted, tie_break="hash(run_id, stretch)")
+    return windows.ordered_by("rt", "tie_break").annotate(
+        spread,
+        go_rank=RunningSum(_count("rt IS NOT NULL")),
+        timed_rank=RunningSum(_count("rt IS NOT NULL AND timed")),
+        all_go=Total(f"sum({_count('rt IS NOT NULL')})"),
+        all_stopped=Total(f"sum({_count('stop_trial AND stopped')})"),
+        all_stops=Total(f"sum({_count('stop_trial AND stopped IS NOT NULL')})"),
     )
 
 
-def tower_moves(cohort: Cohort) -> DataFrame:
-    """Each subject's mean number of needless moves; null unless plans and feedback pair up.
+def ssrt(cohort: Cohort, rules: QcRules = QcRules()) -> DataFrame:
+    """The ``stop_latency`` of each pair of the stop tasks."""
+    score = stop_latency(rules)
+    return cohort.pairs.with_windows(
+        cohort.of_tasks(*score.tasks).tally(**score.marks),
+        lambda counted, windows: score.from_tally(rank_go_times(counted, windows)),
+    )
 
-    A move takes two rows, so a puzzle's moves are half the distance from its planning row to its
-    feedback. The mean distance is the distance of the mean places, which saves pairing them.
-    """
 
-    def steps(rows: DataFrame, windows: Windows) -> DataFrame:
-        distance = "sum(CAST(place * (int(feedback) - int(plan)) AS decimal(28, 0)))"
-        return (
-            windows.annotate(rows, place=RunningSum("1"))
-            .groupBy(*PAIR)
-            .agg(*named(n_planning="count_if(plan)", n_feedback="count_if(feedback)", gap=distance))
-        )
+_PLAN, _FEEDBACK = "planning <=> 1", "trial_id <=> 'feedback'"
+_PLACE = f"(present_before + {bits.rank('turning_point', among='present')})"
+# A move takes two rows, so a puzzle's moves are half the distance from its planning row to its
+# feedback. The mean distance is the distance of the mean places, which saves pairing the rows.
+TOWER_MOVES = Score(
+    (tasks.TOWER,),
+    marks={
+        "plan": _PLAN,
+        "feedback": _FEEDBACK,
+        "turning_point": f"IF({_PLAN} OR {_FEEDBACK}, int(row_idx % {STRETCH_ROWS}), NULL)",
+    },
+    amounts={
+        "n_planning": _count("plan"),
+        "n_feedback": _count("feedback"),
+        "gap_sum": f"CAST({_PLACE} * (int(feedback) - int(plan)) AS decimal(20, 0))",
+    },
+    measures={
+        **_as_summed("n_planning", "n_feedback"),
+        "extra_moves": f"""IF(n_planning = n_feedback,
+                              try_divide(double(gap_sum), n_planning) / 2 - {NEEDED_MOVES}, NULL)""",
+    },
+)
 
-    totals = cohort.of_tasks(tasks.TOWER).in_order(
-        steps, plan="planning <=> 1", feedback="trial_id <=> 'feedback'"
-    )
-    extra = f"try_divide(double(gap), n_planning) / 2 - {NEEDED_MOVES}"
-    return assign(totals, extra_moves=f"IF(n_planning = n_feedback, {extra}, NULL)").drop("gap")
 
+def extra_moves(cohort: Cohort) -> DataFrame:
+    """Each subject's mean number of needless moves; null unless plans and feedback pair up.
 
-def _reverse_moves(per_pair: DataFrame) -> DataFrame:
-    """Count extra moves down from the cohort's worst, so that more is better as elsewhere."""
-    worst = per_pair.selectExpr("max(extra_moves)").first()[0]
-    return assign(per_pair, reversed_score=f"{literal(worst)} - extra_moves")
+    ``reversed_score`` counts them down from the cohort's worst, so that more is better.
+    """
 
+    def steps(stretches: DataFrame, windows: Windows) -> DataFrame:
+        return TOWER_MOVES.from_tally(entries_of(count_earlier(stretches, windows, "present")))
 
-def extra_moves(cohort: Cohort) -> DataFrame:
-    """``tower_moves`` with their ``reversed_score``."""
-    return _reverse_moves(checkpoint(tower_moves(cohort)))
+    moves = checkpoint(cohort.of_tasks(tasks.TOWER).in_stretches(steps, TOWER_MOVES.marks))
+    worst = moves.selectExpr("max(extra_moves)").first()[0]
+    return assign(moves, reversed_score=f"{literal(worst)} - extra_moves")
 
 
 def unpaired_plans(moves: DataFrame) -> DataFrame:
@@ -229,65 +264,16 @@ def unpaired_plans(moves: DataFrame) -> DataFrame:
     return unpaired.select("worker_id", "n_planning", "n_feedback")
 
 
-def pair_profiles(cohort: Cohort, rules: QcRules = QcRules()) -> DataFrame:
-    """One row per pair with all that can be scored without looking at other subjects.
-
-    Pairs are independent here, so after a truncation only those that were cut need a new profile.
-    """
-    scores = (
+def all_scores(rules: QcRules = QcRules()) -> tuple[Score, ...]:
+    """The scores of the accuracy sheet. Equal names mean the same in all of them."""
+    return (
         omissions(rules),
         stop_success(rules),
+        stop_latency(rules),
         STOP_DELAYS,
         MOTOR_OMISSIONS,
         CARD_CHOICES,
         LATER_CHOICES,
         ANSWER_SHARES,
+        TOWER_MOVES,
     )
-    marks, measures = dict(ACCURACY_MARKS), {"n_rows": "sum(n)"}
-    for score in scores:
-        own = f"task IN ({literals(score.tasks)})"
-        marks.update({name: f"IF({own}, {sql}, NULL)" for name, sql in score.marks.items()})
-        measures.update(score.measures)
-    counted = cohort.tally(**marks)
-    return (
-        counted.groupBy(*PAIR)
-        .agg(*named(**measures))
-        .join(gather_accuracy(counted), PAIR, "left")
-        .join(ssrt(cohort, rules), PAIR, "left")
-        .join(tower_moves(cohort), PAIR, "left")
-    )
-
-
-def task_metrics(rules: QcRules = QcRules()) -> dict[str, dict[str, str]]:
-    """Each task's metrics besides its levels' accuracy, and the profile column behind each."""
-    stop = {
-        "max_SSD_count": "max_ssd_count",
-        "min_SSD_count": "min_ssd_count",
-        "mean_SSD": "mean_ssd",
-        "SSRT": "ssrt_replaced" if rules.corrected else "ssrt",
-        "stop_success_rate": "stop_success_rate",
-    }
-    own = {
-        tasks.STOP: stop,
-        tasks.MOTOR_STOP: {**stop, **{name: name for name in MOTOR_OMISSIONS.measures}},
-        tasks.DISCOUNT: {"largerlaterpercentage": "later_choice_rate"},
-        tasks.CARDS: {"proportionRewardedTrials": "score"},
-        tasks.TOWER: {"extraMoves": "reversed_score"},
-        tasks.QUESTIONNAIRE: {f"{n}_option_rate": f"option_{n}_rate" for n in OPTIONS},
-    }
-    common = {"omission_rate": "omission_rate"}
-    return {task: common | own.get(task, {}) for task in tasks.BEHAVIOR_TASKS}
-
-
-def profile_scores(profiles: DataFrame, rules: QcRules = QcRules()) -> DataFrame:
-    """One row per pair and ``metric`` of its task. Reads ``profiles`` often, so store it first."""
-
-    def listed(metrics: Mapping[str, str]) -> str:
-        entries = (record(metric=literal(k), value=f"double({v})") for k, v in metrics.items())
-        return f"array({', '.join(entries)})"
-
-    by_task = switch("task", {task: listed(own) for task, own in task_metrics(rules).items()})
-    accuracies = spread_accuracy(profiles).selectExpr(
-        *PAIR, "concat(level, '_acc') AS metric", "accuracy AS value"
-    )
-    return _reverse_moves(profiles).selectExpr(*PAIR, f"inline({by_task})").unionByName(accuracies)

@@ -2,22 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from trialmill import tasks
-from trialmill.functions.sql import assign, identifier, named, text_array, translate
+from trialmill.functions.sql import literal, named, text_array, translate
 from trialmill.operators import exclusions
 from trialmill.operators.cohort import Cohort
 from trialmill.operators.conditions import mean_rt
-from trialmill.operators.outliers import METRIC, cohort_summary, is_outlier, z_scores
-from trialmill.operators.scores import Score
+from trialmill.operators.outliers import cohort_summary, is_outlier, score_pools, z_score
 from trialmill.scale.groups import number_rows
 from trialmill.scale.lookups import broadcast_if_small
 from trialmill.scale.repeats import mean_of
+from trialmill.scale.staging import checkpoint
 from trialmill.settings import QcRules
 from trialmill.tasks import PAIR
 
@@ -35,37 +34,38 @@ def short_heading(heading: str) -> str:
 
 @dataclass(frozen=True)
 class Sheet:
-    """A wide table, and under which name each of its data-dependent ``headings`` is a column."""
+    """Lines with ``keys`` and a map ``cells``, which only become wide when they are shown."""
 
-    table: DataFrame
+    lines: DataFrame
     keys: Sequence[str]
-    headings: Mapping[str, str]
-
-    def with_columns(self, wanted: Mapping[str, str], absent: str = "double(NULL)") -> DataFrame:
-        """A fixed layout for programs: each ``wanted`` heading under the name given for it."""
-        present = {heading: identifier(name) for heading, name in self.headings.items()}
-        columns = {name: present.get(heading, absent) for heading, name in wanted.items()}
-        return self.table.select(*self.keys, *named(**columns))
-
-
-def _pivot(cells: DataFrame, by: Sequence[str], taken: Iterable[str] = ()) -> Sheet:
-    """Turn each ``heading`` of a long table into a column of its ``value``s."""
-    seen = cells.where("heading IS NOT NULL").select("heading").distinct()
-    headings = sorted(row.heading for row in seen.take(MAX_SHEET_COLUMNS + 1))
-    if len(headings) > MAX_SHEET_COLUMNS:
-        raise ValueError(f"a sheet has at most {MAX_SHEET_COLUMNS} columns; use the long table")
-    # Spark takes names that differ only in case for the same, so later ones get a suffix.
-    names, used = {}, {name.lower() for name in (*by, *taken)}
-    for heading in headings:
-        name = short_heading(heading)
-        while not name or name.lower() in used:
-            name += "_"
-        used.add(name.lower())
-        names[heading] = name
-    if not headings:
-        return Sheet(cells.select(*by).distinct(), by, names)
-    wide = cells.groupBy(*by).pivot("heading", headings).agg(F.max("value"))
-    return Sheet(wide.toDF(*by, *names.values()), by, names)
+    empty_cell: str = "NULL"
+
+    def with_columns(self, names: Mapping[str, str]) -> DataFrame:
+        """A fixed layout: a column for each of the given headings, under the name given for it."""
+        cells = (f"coalesce(cells[{literal(heading)}], {self.empty_cell})" for heading in names)
+        return self.lines.selectExpr(*self.keys, *cells).toDF(*self.keys, *names.values())
+
+    def with_all_columns(self) -> DataFrame:
+        """A column for every heading that occurs."""
+        seen = self.lines.selectExpr("explode(map_keys(cells))").distinct()
+        headings = sorted(heading for (heading,) in seen.take(MAX_SHEET_COLUMNS + 1))
+        if len(headings) > MAX_SHEET_COLUMNS:
+            raise ValueError(f"a sheet has at most {MAX_SHEET_COLUMNS} columns; use the long table")
+        # Spark takes names that differ only in case for the same, so later ones get a suffix.
+        names, used = {}, {key.lower() for key in self.keys}
+        for heading in headings:
+            name = short_heading(heading)
+            while not name or name.lower() in used:
+                name += "_"
+            used.add(name.lower())
+            names[heading] = name
+        return self.with_columns(names)
+
+
+def _gather(cells: DataFrame, *by: str) -> DataFrame:
+    """One row per line of the sheet, whose map ``cells`` has each ``heading``'s ``value``."""
+    entry = "IF(heading IS NULL, NULL, struct(heading, value))"
+    return cells.groupBy(*by).agg(*named(cells=f"map_from_entries(collect_list({entry}))"))
 
 
 def metric_sheet(scores: DataFrame) -> Sheet:
@@ -79,11 +79,8 @@ def metric_sheet(scores: DataFrame) -> Sheet:
     cells = scores.selectExpr(
         heading, f"{len(SUMMARY_ROWS)} AS rank", "worker_id AS row_label", "value"
     ).unionByName(summary.selectExpr(heading, stacked))
-    wide = _pivot(cells, ["rank", "row_label"], taken=["row_order"])
-    keys = ["row_order", "row_label"]
-    numbered = number_rows(wide.table, wide.keys, "row_order")
-    table = numbered.selectExpr(*keys, *map(identifier, wide.headings.values()))
-    return Sheet(table, keys, wide.headings)
+    order = ["rank", "row_label"]
+    return Sheet(number_rows(_gather(cells, *order), order, "row_order"), ["row_order", "row_label"])
 
 
 def rt_scores(cohort: Cohort) -> DataFrame:
@@ -94,8 +91,9 @@ def rt_scores(cohort: Cohort) -> DataFrame:
 def rt_sheet_scores(cohort: Cohort, rules: QcRules = QcRules()) -> DataFrame:
     """``rt_scores`` and the mean stop-signal delay, which was only released for one stop task."""
     with_delay = tasks.STOP_TASKS if rules.corrected else (tasks.MOTOR_STOP,)
-    delay = Score(with_delay, {"delay": "ss_delay"}, {"value": mean_of("delay")})
-    return rt_scores(cohort).unionByName(assign(delay.measure(cohort), metric="'mean_SSD'"))
+    delays = cohort.of_tasks(*with_delay).tally(delay="ss_delay").groupBy(*PAIR)
+    delays = checkpoint(delays.agg(*named(metric="'mean_SSD'", value=mean_of("delay"))))
+    return rt_scores(cohort).unionByName(delays)
 
 
 def cell_status(
@@ -112,10 +110,11 @@ def cell_status(
     cells = (
         subjects.selectExpr("worker_id", f"explode({text_array(tasks.BEHAVIOR_TASKS)}) AS task")
         .join(flagged, PAIR, "left")
-        .join(broadcast_if_small(scores.select(*METRIC).distinct()), "task")
-        .join(z_scores(scores), [*PAIR, "metric"], "left")
+        .join(broadcast_if_small(score_pools(scores)), "task")
+        .join(scores, [*PAIR, "metric"], "left")
     )
-    status = f"coalesce({statuses}[rank], IF({is_outlier(rules.outlier_z)}, 'outlier', 'none'))"
+    outlying = is_outlier(rules.outlier_z, z_score())
+    status = f"coalesce({statuses}[rank], IF({outlying}, 'outlier', 'none'))"
     return cells.selectExpr(*PAIR, "metric", "value", f"{status} AS status")
 
 
@@ -128,6 +127,5 @@ def exclusion_matrix(ledger: DataFrame) -> Sheet:
         "reason AS heading",
         "1 AS value",
     )
-    wide = _pivot(cells, ["stage", *PAIR, "subject_task"])
-    filled = {name: f"coalesce({identifier(name)}, 0)" for name in wide.headings.values()}
-    return Sheet(wide.table.select(*wide.keys, *named(**filled)), wide.keys, wide.headings)
+    keys = ["stage", *PAIR, "subject_task"]
+    return Sheet(_gather(cells, *keys), keys, empty_cell="0")

@@ -2,7 +2,7 @@
 
 The first streak of omissions decides. If most of what follows it is omitted too, the subject gave
 up and the tail is cut. If instead the task opens with the streak, they started late and the head
-is trimmed. A decision names the rows at which to cut, so that applying it needs no ordering.
+is trimmed. A plan names the row at which to cut, so that applying it needs no ordering.
 """
 
 from __future__ import annotations
@@ -12,138 +12,148 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from trialmill import tasks
-from trialmill.functions.sql import assign, is_one_of, literal, named, switch
+from trialmill.functions.bits import NO_ROWS, from_member, members
+from trialmill.functions.sql import assign, assign_once, is_one_of, literal, literals, switch
 from trialmill.functions.trials import OMITTED, RESPONSE_DUE
 from trialmill.operators.cohort import Cohort
-from trialmill.scale.windows import EarlierMax, RunningSum, Total, Windows
+from trialmill.scale.repeats import STRETCH_ROWS, count_earlier
+from trialmill.scale.windows import EarlierMax, Total, Windows
 from trialmill.settings import QcRules
 from trialmill.tasks import PAIR
 
 # Self-paced puzzles and the questionnaire are never truncated in triage.
 UNTRUNCATED_TASKS = (tasks.TOWER, tasks.QUESTIONNAIRE)
 
-_PLACE = "struct(run_id, row_idx)"
+# What ``mark_cuts`` needs of each event and of each stretch, and the plan that it adds.
+RESPONSE_MARKS = {"is_due": RESPONSE_DUE, "is_omitted": OMITTED}
+RESPONSE_SETS = {"due": "is_due", "omitted": "is_omitted", "due_omitted": "is_due AND is_omitted"}
+PLAN = ("decision", "streak_start", "n_rows", "n_kept", "truncation", "edge")
+SHORTENED = "n_kept < n_rows"
 
+_PLACE = "struct(run_id, row_idx)"
 
-def _find_streaks(rows: DataFrame, windows: Windows, lengths: Sequence[int]) -> DataFrame:
-    """Repeat each row per ``streak_length``, with its pair's ``streak_start``.
 
-    The start is counted from 0 among the rows on which a response is due.
-    """
-    rows = windows.annotate(
-        rows,
-        n_seen=RunningSum("1"),
-        n_omitted=RunningSum("int(omitted)"),
-        n_due=RunningSum("int(due)"),
-        n_missed=RunningSum("int(due AND omitted)"),
+def _find_streak(stretches: DataFrame, windows: Windows, length: str) -> DataFrame:
+    """Add ``streak_start``, by searching each stretch's responses as text, x for an omission."""
+    letters = f"transform({members('due')}, bit -> IF(getbit(omitted, bit) = 1, 'x', 'r'))"
+    stretches = assign_once(stretches, responses=f"array_join({letters}, '')")
+    answered_to = "due_before + length(trim(TRAILING 'x' FROM responses))"
+    stretches = windows.annotate(
+        stretches, answered_before=EarlierMax(f"IF(contains(responses, 'r'), {answered_to}, 0)")
     )
-    rows = windows.annotate(rows, missed_before=EarlierMax("IF(due AND NOT omitted, n_missed, 0)"))
-    streak = "IF(due AND omitted, n_missed - coalesce(missed_before, 0), 0)"
-    starts = {f"start_{k}": Total(f"min(IF({streak} = {k}, n_due - {k}, NULL))") for k in lengths}
-    options = ", ".join(f"struct({k} AS streak_length, start_{k} AS streak_start)" for k in lengths)
-    return windows.annotate(rows, **starts).selectExpr("*", f"inline(array({options}))")
+    # A streak may have begun in earlier stretches.
+    begun = f"int(least(due_before - coalesce(answered_before, 0), {length} - 1))"
+    found = f"nullif(instr(repeat('x', {begun}) || responses, repeat('x', {length})), 0)"
+    return windows.annotate(stretches, streak_start=Total(f"min(due_before - {begun} + {found} - 1)"))
 
 
-def plan_cuts(
-    cohort: Cohort, rules: QcRules = QcRules(), streak_lengths: Sequence[int] | None = None
+def mark_cuts(
+    stretches: DataFrame, windows: Windows, rules: QcRules, length: str | None = None
 ) -> DataFrame:
-    """Decide each pair's truncation, for the rules' streak length or for several at once.
+    """The step that adds the pair's ``PLAN`` to each stretch, and its set of ``removed`` rows.
 
-    ``decision`` is ``no_streak``, ``cut_tail``, ``trim_head`` or ``unchanged``, and ``truncation``
-    is the share lost. ``cut_from`` and ``trim_to`` are the first row of a cut tail and the last of
-    a trimmed head.
+    ``length`` names a column that takes the place of the rules' streak length.
 
     Stop trials neither extend nor end a streak. The released results count the streak's place
     without them but then cut at that place among all rows, which is too early. Corrected rules
     cut at the streak itself and measure every share on the rows that call for a response.
     """
-    if rules.corrected:
-        weighed = "due"
-        tail = "due AND n_due > streak_start"
-        cut = "n_due > streak_start"
-        head = "n_missed = n_due"
-    else:
-        weighed = "true"
-        tail = f"IF(task = '{tasks.STOP}', due AND n_due > streak_start, n_seen > streak_start)"
-        cut = "n_seen > streak_start"
-        head = "n_omitted = n_seen"
-
-    def steps(rows: DataFrame, windows: Windows) -> DataFrame:
-        rows = _find_streaks(rows, windows, sorted(set(streak_lengths or [rules.streak_length])))
-        return rows.groupBy(*PAIR, "streak_length", "streak_start").agg(
-            *named(
-                n_rows="count(*)",
-                due_rows="count_if(due)",
-                weighed_rows=f"count_if({weighed})",
-                tail_rows=f"count_if({tail})",
-                tail_omissions=f"count_if({tail} AND omitted)",
-                cut_rows=f"count_if({cut})",
-                cut_from=f"min(IF({cut}, {_PLACE}, NULL))",
-                head_rows=f"count_if({head})",
-                weighed_head_rows=f"count_if({head} AND {weighed})",
-                trim_to=f"max(IF({head}, {_PLACE}, NULL))",
-            )
-        )
-
-    gave_up = f"try_divide(tail_omissions, tail_rows) > {literal(rules.tail_omission_share)}"
-    decided = assign(
-        cohort.in_order(steps, due=RESPONSE_DUE, omitted=OMITTED),
-        decision=f"""CASE WHEN streak_start IS NULL THEN 'no_streak'
-                          WHEN {gave_up} THEN 'cut_tail'
-                          WHEN tail_rows = due_rows THEN 'trim_head'
-                          ELSE 'unchanged' END""",
+    weighed, silent = ("due", "due_omitted") if rules.corrected else ("present", "omitted")
+
+    def from_streak(rows: str) -> str:
+        return from_member(rows, f"(streak_start - {rows}_before)")
+
+    def by_decision(cut_tail: str, trim_head: str) -> str:
+        return switch("decision", {"cut_tail": cut_tail, "trim_head": trim_head}, NO_ROWS)
+
+    stretches = count_earlier(stretches, windows, "present", *RESPONSE_SETS)
+    stretches = _find_streak(stretches, windows, length or str(rules.streak_length))
+    answered = from_member(f"{weighed} & ~omitted", "0")
+    stretches = assign_once(
+        stretches,
+        cut=from_streak(weighed),
+        due_tail=f"due & {from_streak('due')}",
+        head=f"IF({weighed}_before = {silent}_before, ~{answered}, {NO_ROWS})",
+    )
+    tail = f"IF(task = '{tasks.STOP}', due_tail, {weighed} & cut)"
+    stretches = windows.annotate(
+        stretches,
+        n_rows=Total("sum(bit_count(present))"),
+        n_due=Total("sum(bit_count(due))"),
+        n_weighed=Total(f"sum(bit_count({weighed}))"),
+        n_tail=Total(f"sum(bit_count({tail}))"),
+        n_tail_omitted=Total(f"sum(bit_count({tail} & omitted))"),
+        n_cut=Total("sum(bit_count(present & cut))"),
+        n_head=Total("sum(bit_count(present & head))"),
+        n_weighed_head=Total(f"sum(bit_count({weighed} & head))"),
+        first_cut=Total(_first_row("present & cut")),
+        first_after_head=Total(_first_row("present & ~head")),
     )
-    removed = switch("decision", {"cut_tail": "cut_rows", "trim_head": "head_rows"}, "0")
-    lost = switch("decision", {"cut_tail": "tail_rows", "trim_head": "weighed_head_rows"}, "0")
-    return decided.select(
-        *PAIR,
-        "streak_length",
-        "decision",
-        "streak_start",
-        "n_rows",
-        *named(
-            n_kept=f"n_rows - {removed}",
-            truncation=f"{lost} / greatest(weighed_rows, 1)",
-            cut_from="IF(decision = 'cut_tail', cut_from, NULL)",
-            trim_to="IF(decision = 'trim_head', trim_to, NULL)",
-        ),
+    gave_up = f"try_divide(n_tail_omitted, n_tail) > {literal(rules.tail_omission_share)}"
+    decision = f"""CASE WHEN streak_start IS NULL THEN 'no_streak'
+                        WHEN {gave_up} THEN 'cut_tail'
+                        WHEN n_tail = n_due THEN 'trim_head'
+                        ELSE 'unchanged' END"""
+    return assign(
+        assign(stretches, decision=decision),
+        removed=by_decision("cut", "head"),
+        n_kept=f"n_rows - {by_decision('n_cut', 'n_head')}",
+        truncation=f"{by_decision('n_tail', 'n_weighed_head')} / greatest(n_weighed, 1)",
+        edge=switch("decision", {"cut_tail": "first_cut", "trim_head": "first_after_head"}),
     )
 
 
-def shortened(cuts: DataFrame) -> DataFrame:
-    """The decisions that remove at least one row."""
-    return cuts.where("n_kept < n_rows")
+def _first_row(rows: str) -> str:
+    row_idx = f"stretch * {STRETCH_ROWS} + get({members(rows)}, 0)"
+    return f"min(IF(({rows}) = 0, NULL, struct(run_id, {row_idx} AS row_idx)))"
+
+
+def plan_cuts(
+    cohort: Cohort, rules: QcRules = QcRules(), streak_lengths: Sequence[int] = ()
+) -> DataFrame:
+    """Plan each pair's truncation, for the rules' ``streak_length`` or for several at once.
+
+    ``decision`` is ``no_streak``, ``cut_tail``, ``trim_head`` or ``unchanged``, and ``truncation``
+    is the share lost. ``streak_start`` counts from 0 among the rows that call for a response.
+    ``edge`` is the first row of a cut tail, or the first row after a trimmed head.
+    """
+    lengths = literals(streak_lengths or [rules.streak_length])
+
+    def steps(stretches: DataFrame, windows: Windows) -> DataFrame:
+        each = assign(stretches, streak_length=f"explode(array({lengths}))")
+        marked = mark_cuts(each, windows.split_by("streak_length"), rules, "streak_length")
+        return marked.where("present_before = 0").select(*PAIR, "streak_length", *PLAN)
+
+    return cohort.in_stretches(steps, RESPONSE_MARKS, RESPONSE_SETS)
 
 
-def apply_cuts(cohort: Cohort, cuts: DataFrame, only_cut_pairs: bool = False) -> Cohort:
+def apply_cuts(cohort: Cohort, plans: DataFrame) -> Cohort:
     """The cohort without the rows that ``plan_cuts`` or ``triage`` removes."""
-    bounds = shortened(cuts).select(*PAIR, "cut_from", "trim_to")
-    bounded = cohort.pairs.join(cohort.events, bounds, "inner" if only_cut_pairs else "left")
-    kept = f"(cut_from IS NULL OR {_PLACE} < cut_from) AND (trim_to IS NULL OR {_PLACE} > trim_to)"
-    return cohort.with_events(bounded.where(kept).drop("cut_from", "trim_to"))
+    edges = plans.where(SHORTENED).selectExpr(*PAIR, "edge", "decision = 'cut_tail' AS _from_edge")
+    kept = f"_from_edge IS NULL OR IF(_from_edge, {_PLACE} < edge, {_PLACE} >= edge)"
+    events = cohort.pairs.join(cohort.events, edges, "left").where(kept)
+    return cohort.with_events(events.drop("edge", "_from_edge"))
 
 
 def worth_checking(rules: QcRules) -> str:
-    """SQL over a profile: whether an outlying pair might be saved by truncation."""
+    """SQL that tells from its ``omission_rate`` whether truncation might save an outlying pair."""
     responsive = f"omission_rate < {literal(rules.max_omission_rate)}"
     return f"({responsive} AND NOT {is_one_of('task', UNTRUNCATED_TASKS)})"
 
 
-def triage(suspects: DataFrame, cuts: DataFrame, rules: QcRules = QcRules()) -> DataFrame:
-    """Decide what becomes of each outlying pair.
+def triage(suspects: DataFrame, rules: QcRules = QcRules()) -> DataFrame:
+    """Give outlying pairs an ``outcome``, and void the plans of those that are not to be cut.
 
-    ``suspects`` has their ``omission_rate`` and ``n_rows``, and ``cuts`` the plans for those that
-    are ``worth_checking``. A pair is ``unusable`` if it is mostly omissions or all of it is cut,
-    ``checked`` if it has a plan, and else ``skipped``.
+    ``suspects`` has each pair's ``omission_rate`` and plan. The outcome is ``unusable`` if the
+    pair is mostly omissions or all of it is cut, ``checked`` if its plan applies, or ``skipped``.
     """
-    keys = [*PAIR, "streak_length"] if "streak_length" in suspects.columns else PAIR
-    plans = cuts.select(*keys, "n_kept", "truncation", "cut_from", "trim_to")
     unresponsive = f"omission_rate > {literal(rules.max_omission_rate)}"
+    applies = worth_checking(rules)
     return assign(
-        suspects.join(plans, keys, "left"),
-        decision=f"""CASE WHEN {unresponsive} OR truncation = 1 THEN 'unusable'
-                          WHEN truncation IS NOT NULL THEN 'checked'
-                          ELSE 'skipped' END""",
-        truncation=f"IF({unresponsive}, 0, truncation)",
-        n_kept="coalesce(n_kept, n_rows)",
+        suspects,
+        outcome=f"""CASE WHEN {unresponsive} OR {applies} AND truncation = 1 THEN 'unusable'
+                         WHEN {applies} THEN 'checked'
+                         ELSE 'skipped' END""",
+        truncation=f"CASE WHEN {unresponsive} THEN 0 WHEN {applies} THEN truncation END",
+        n_kept=f"IF({applies}, n_kept, n_rows)",
     )

@@ -43,8 +43,7 @@ class QualityControl:
         return cls(Screening(cohort, rules), study["manual_flags"], study["scan_reviews"], tasks)
 
     def missing_data(self) -> DataFrame:
-        subjects, scores = self.screening.subjects, self.screening.final_scores
-        return exclusions.missing_data_flags(subjects, scores, self.tasks)
+        return exclusions.missing_data_flags(self.screening.final, self.tasks)
 
     @cached_property
     def ledger(self) -> DataFrame:
@@ -53,7 +52,7 @@ class QualityControl:
         behavior = (
             self.manual_flags,
             self.missing_data(),
-            exclusions.stop_task_flags(self.screening.final_profiles, rules),
+            exclusions.stop_task_flags(self.screening.final, rules),
             exclusions.triage_flags(self.screening.triage, rules),
         )
         stages = {
@@ -86,15 +85,15 @@ class QualityControl:
 
 def write_sheet(version: Version, name: str, scores: DataFrame) -> sheets.Sheet:
     """Write long scores as a CSV sheet with a column for every metric."""
-    sheet = sheets.metric_sheet(checkpoint(scores))
-    version.write_report(name, sheet.table, order=["row_order"])
+    sheet = sheets.metric_sheet(scores)
+    version.write_report(name, sheet.with_all_columns().sortWithinPartitions("row_order"))
     return sheet
 
 
 def write_exclusion_matrix(version: Version, ledger: DataFrame) -> sheets.Sheet:
     """Write the final matrix as CSV, and return the matrices of both stages."""
     matrix = sheets.exclusion_matrix(ledger)
-    final = matrix.table.where(f"stage = '{SCAN_REVIEW}'").drop("stage")
+    final = matrix.with_all_columns().where(f"stage = '{SCAN_REVIEW}'").drop("stage")
     version.write_report("exclusion_matrix", final, order=PAIR)
     return matrix
 
@@ -141,7 +140,7 @@ def run_behavior_qc(study: Study, output: Output, rules: QcRules = QcRules()) ->
             findings = {
                 "final_accuracy_sheet_cells": control.final_cells(),
                 "truncation_audit": screening.truncation_audit(),
-                "unpaired_plans": unpaired_plans(screening.profiles),
+                "unpaired_plans": unpaired_plans(screening.profiles.select(*PAIR, "profile.*")),
                 "unidentified_reviews": unidentified_failures(control.scan_reviews),
                 "unreadable_files": unreadable(parsed).distinct(),
             }

@@ -6,6 +6,7 @@ its reason and does not stop the job.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from trialmill.functions.sql import identifier, literal
 from trialmill.operators import cleaning, events, runs
 from trialmill.operators.cleaning import EtlRules
 from trialmill.operators.columns import filled_columns_by_task
-from trialmill.scale.groups import per_parsed_file
+from trialmill.scale.groups import per_parsed_file, run_groups
 from trialmill.scale.staging import checkpoint, concurrently, stage
 from trialmill.sinks.outputs import Output, Version
 from trialmill.sinks.run_files import FileLayout, read_run_files, render_run_files, write_run_files
@@ -23,6 +24,7 @@ from trialmill.sources.delimited import Dialect
 from trialmill.sources.deliveries import unreadable
 from trialmill.sources.raw_logs import RAW_CSV, log_rows, parse_raw_files
 from trialmill.sources.schemas import EVENT_FILE, Columns
+from trialmill.sources.study import without_rows
 
 CLEANED_FILES = FileLayout(RAW_CSV, ".csv", paths.CLEANED_SUFFIX)
 EVENT_FILES = FileLayout(
@@ -38,12 +40,13 @@ EXPORTED_FILES = FileLayout(
     leading=tuple(EVENT_FILE),
 )
 
+_EVENT_TABLE = {"run_id": "string", "event_idx": "bigint", "task": "string", **EVENT_FILE}
+
 
 def _unite(spark: SparkSession, tables: list[DataFrame], expected: Columns) -> DataFrame:
     """Per-task tables as one, with all their columns and the ``expected`` ones."""
-    blank = (f"CAST(NULL AS {kind}) AS {identifier(name)}" for name, kind in expected.items())
     union = partial(DataFrame.unionByName, allowMissingColumns=True)
-    return reduce(union, tables, spark.range(0).selectExpr(*blank).limit(0))
+    return reduce(union, tables, without_rows(spark, expected))
 
 
 def report_runs(version: Version, verdicts: DataFrame, with_events: DataFrame) -> None:
@@ -53,32 +56,44 @@ def report_runs(version: Version, verdicts: DataFrame, with_events: DataFrame) -
     version.write_table("rejected_runs", events.quarantined_runs(silent))
 
 
+def _write_by_task(
+    version: Version, name: str, rows: DataFrame, leading: Sequence[str] = ()
+) -> list[DataFrame]:
+    """Write ``<name>/<task>`` with the ``leading`` columns and those in which it has any value."""
+
+    def write(task: str, filled: list[str]) -> DataFrame:
+        own = rows.where(f"task = {literal(task)}")
+        columns = map(identifier, dict.fromkeys([*leading, *filled]))
+        return version.write_table(f"{name}/{task}", own.selectExpr(*columns))
+
+    writes = (partial(write, *each) for each in filled_columns_by_task(rows).items())
+    return concurrently(version.spark, *writes)
+
+
 def write_cleaned_tables(logs: DataFrame, rules: EtlRules, output: Output) -> DataFrame:
     """Write ``cleaned/<task>`` and ``rejected_runs``, and return the stored rows of all tasks.
 
     A task's table has the columns in which it has any value, in name order.
     """
     spark = logs.sparkSession
+    runs_of_logs = run_groups(logs)
+    cleaned = runs_of_logs.in_order(rules.candidates(logs), partial(cleaning.clean, rules=rules))
+    rejected = runs.rejected_runs(runs_of_logs.in_order(logs, rules.verdicts))
     with output.publish() as version:
-
-        def quarantine() -> None:
-            verdicts = runs.validate_runs(logs, rules.repairs, rules.catalog)
-            version.write_table("rejected_runs", runs.rejected_runs(verdicts))
-
-        def write(task: str, columns: list[str]) -> DataFrame:
-            own = cleaned.where(f"task = {literal(task)}").selectExpr(*map(identifier, columns))
-            return version.write_table(f"cleaned/{task}", own)
-
-        cleaned, _ = concurrently(
-            spark, lambda: stage(cleaning.clean_logs(logs, rules), "task"), quarantine
+        tables, _ = concurrently(
+            spark,
+            lambda: _write_by_task(version, "cleaned", stage(cleaned, "task")),
+            lambda: version.write_table("rejected_runs", rejected),
         )
-        filled = filled_columns_by_task(cleaned)
-        tables = concurrently(spark, *(partial(write, *each) for each in filled.items()))
     return _unite(spark, tables, dict(cleaned.dtypes))
 
 
 def write_event_tables(logs: DataFrame, rules: EtlRules, output: Output) -> DataFrame:
-    """Write ``events/<task>`` and the run reports, and return the stored events of all tasks."""
+    """Write ``events/<task>`` and the run reports, and return the stored events of all tasks.
+
+    A task's table starts with onset and duration. It lacks the catalog's ``event_drop_columns``
+    and any other column that is null throughout.
+    """
     with output.publish() as version:
         return store_event_tables(version, logs, rules)
 
@@ -86,34 +101,25 @@ def write_event_tables(logs: DataFrame, rules: EtlRules, output: Output) -> Data
 def store_event_tables(version: Version, logs: DataFrame, rules: EtlRules) -> DataFrame:
     """``write_event_tables`` into a version that is open already."""
     spark = logs.sparkSession
+    runs_of_logs = run_groups(logs)
+    steps = partial(events.raw_to_events, rules=rules)
     built, verdicts = concurrently(
         spark,
-        lambda: stage(events.build_events(logs, rules), "task"),
-        lambda: checkpoint(rules.in_scope(runs.validate_runs(logs, rules.repairs, rules.catalog))),
+        lambda: stage(runs_of_logs.in_order(rules.candidates(logs), steps), "task"),
+        partial(checkpoint, runs_of_logs.in_order(logs, rules.verdicts)),
     )
-
-    def write(task: str) -> DataFrame:
-        table = events.task_event_table(built, rules.catalog[task])
-        return version.write_table(f"events/{task}", table)
-
-    _, *tables = concurrently(
+    tables, _ = concurrently(
         spark,
+        lambda: _write_by_task(version, "events", built, events.LEADING_COLUMNS),
         lambda: report_runs(version, verdicts, built),
-        *(partial(write, task) for task in rules.options.tasks),
     )
-    return _unite(spark, tables, EVENT_FILE)
+    return _unite(spark, tables, _EVENT_TABLE)
 
 
 def read_event_tables(version: Version) -> DataFrame:
     """The events of all tasks that ``write_event_tables`` stored."""
     tables = [version.table(f"events/{task}") for task in (version.folder / "events").names()]
-    return _unite(version.spark, tables, EVENT_FILE)
-
-
-def file_verdicts(logs: DataFrame, rules: EtlRules) -> DataFrame:
-    """``validate_runs`` for rows that were parsed from files."""
-    steps = partial(runs.run_verdicts, repairs=rules.repairs, catalog=rules.catalog)
-    return rules.in_scope(per_parsed_file(logs, steps))
+    return _unite(version.spark, tables, _EVENT_TABLE)
 
 
 def run_event_etl(raw_files: DataFrame, rules: EtlRules, output: Output) -> DataFrame:
@@ -141,7 +147,7 @@ def run_event_etl(raw_files: DataFrame, rules: EtlRules, output: Output) -> Data
         cleaned, verdicts, _ = concurrently(
             spark,
             lambda: stage(per_parsed_file(logs, partial(cleaning.clean, rules=rules))),
-            lambda: checkpoint(file_verdicts(logs, rules)),
+            lambda: checkpoint(per_parsed_file(logs, rules.verdicts)),
             lambda: version.write_table("unreadable_files", unreadable(parsed)),
         )
         concurrently(spark, write_events, write_cleaned)

@@ -1,7 +1,7 @@
 """Scoring, outlier search, truncation and rescoring of a cohort.
 
-All events are read for the first profiles only. From then on the work is on one row per pair,
-and events are read again just for the pairs that stand out.
+Events are read once, into a stored row per pair. Every later step is a projection of that table,
+joined to a few figures per task.
 """
 
 from __future__ import annotations
@@ -12,17 +12,46 @@ from itertools import count
 
 from pyspark.sql import DataFrame
 
-from trialmill.functions.sql import assign, is_one_of, literals, named
+from trialmill.functions.sql import assign, assign_once, is_one_of, literals, named
 from trialmill.operators import truncation
 from trialmill.operators.cohort import Cohort
 from trialmill.operators.exclusions import UNREPORTED_TRUNCATION
-from trialmill.operators.outliers import is_outlier, z_scores
-from trialmill.operators.scores import pair_profiles, profile_scores
+from trialmill.operators.outliers import is_outlier, score_pools, z_score, z_scores
+from trialmill.operators.profiles import (
+    OMISSION_RATE,
+    metric,
+    pair_profiles,
+    score_rows,
+    with_scores,
+)
+from trialmill.operators.truncation import SHORTENED
+from trialmill.scale.lookups import broadcast_if_small
 from trialmill.scale.staging import checkpoint, stage
 from trialmill.settings import QcRules
 from trialmill.tasks import PAIR
 
 
+def score_tasks(cohort: Cohort, rules: QcRules = QcRules()) -> DataFrame:
+    """One row per pair and accuracy metric, before any truncation."""
+    return score_rows(with_scores(checkpoint(pair_profiles(cohort, rules))))
+
+
+def find_outliers(cohort: Cohort, rules: QcRules = QcRules()) -> DataFrame:
+    """The rows of ``score_tasks`` that lie too far from the cohort, with their ``z``."""
+    compared = z_scores(score_tasks(cohort, rules), with_summary_rows=not rules.corrected)
+    return compared.where(is_outlier(rules.outlier_z))
+
+
+def _assess(scored: DataFrame, rules: QcRules) -> DataFrame:
+    """Add each pair's ``omission_rate``, and as ``z`` that of its most distant score."""
+    pools = score_pools(score_rows(scored), with_summary_rows=not rules.corrected)
+    by_metric = named(pools="map_from_entries(collect_list(struct(metric, pool)))")
+    compared = scored.join(broadcast_if_small(pools.groupBy("task").agg(*by_metric)), "task")
+    distance = f"abs({z_score('each.value', 'pools[each.metric]')})"
+    farthest = f"array_max(transform(scores, each -> {distance}))"
+    return assign_once(compared, z=farthest, omission_rate=metric(OMISSION_RATE)).drop("pools")
+
+
 class Screening:
     """The steps from events to final scores. Each is computed when first asked for, and once."""
 
@@ -36,63 +65,54 @@ class Screening:
 
     @cached_property
     def profiles(self) -> DataFrame:
-        return checkpoint(pair_profiles(self.cohort, self.rules))
+        return checkpoint(pair_profiles(self.cohort, self.rules, with_cuts=True))
 
-    @cached_property
+    @property
     def subjects(self) -> DataFrame:
         return self.profiles.select("worker_id").distinct()
 
     @cached_property
+    def _assessed(self) -> DataFrame:
+        outlying = is_outlier(self.rules.outlier_z)
+        is_cut = f"({outlying} AND {truncation.worth_checking(self.rules)} AND {SHORTENED})"
+        return assign(_assess(with_scores(self.profiles), self.rules), was_cut=f"{is_cut} <=> true")
+
+    @property
     def scores(self) -> DataFrame:
         """Every pair's metrics before truncation."""
-        return profile_scores(self.profiles, self.rules)
-
-    @cached_property
-    def z_scores(self) -> DataFrame:
-        return z_scores(self.scores, with_summary_rows=not self.rules.corrected)
+        return score_rows(self._assessed)
 
     @cached_property
-    def outliers(self) -> DataFrame:
-        return self.z_scores.where(is_outlier(self.rules.outlier_z))
-
-    def _suspects(self, limit: float) -> DataFrame:
-        """The pairs that have a score beyond ``limit``, with their greatest absolute ``z``."""
-        worst = self.z_scores.where(is_outlier(limit)).groupBy(*PAIR).agg(*named(z="max(abs(z))"))
-        rates = self.profiles.select(*PAIR, "omission_rate", "n_rows")
-        return checkpoint(rates.join(worst, PAIR))
+    def final(self) -> DataFrame:
+        """Every pair with its ``profile`` and ``scores`` after truncation; null if none is left."""
+        after = assign(
+            self._assessed.withColumnRenamed("scores", "scores_before"),
+            profile="IF(was_cut, cut_profile, profile)",
+        )
+        return with_scores(checkpoint(after.drop("cut_profile")))
 
-    def _plan_cuts(self, suspects: DataFrame, streak_lengths: Sequence[int]) -> DataFrame:
-        checked = self.cohort.of_pairs(suspects.where(truncation.worth_checking(self.rules)))
-        return truncation.plan_cuts(checked, self.rules, streak_lengths)
+    @property
+    def final_scores(self) -> DataFrame:
+        return score_rows(self.final.where("profile IS NOT NULL"))
 
-    @cached_property
+    @property
     def triage(self) -> DataFrame:
         """What becomes of each pair with an outlier. No other pair is ever cut."""
-        suspects = self._suspects(self.rules.outlier_z)
-        cuts = self._plan_cuts(suspects, [self.rules.streak_length])
-        return checkpoint(truncation.triage(suspects, cuts, self.rules))
+        suspects = self._assessed.where(is_outlier(self.rules.outlier_z))
+        return truncation.triage(suspects.select(*PAIR, "omission_rate", *truncation.PLAN), self.rules)
 
     @cached_property
     def truncated(self) -> Cohort:
         return truncation.apply_cuts(self.cohort, self.triage)
 
-    @cached_property
-    def final_profiles(self) -> DataFrame:
-        """The profiles after truncation. A pair that is left without rows has none."""
-        uncut = self.profiles.join(truncation.shortened(self.triage), PAIR, "left_anti")
-        cut = truncation.apply_cuts(self.cohort, self.triage, only_cut_pairs=True)
-        return checkpoint(uncut.unionByName(pair_profiles(cut, self.rules)))
-
-    @cached_property
-    def final_scores(self) -> DataFrame:
-        return profile_scores(self.final_profiles, self.rules)
-
     def score_changes(self) -> DataFrame:
         """The final scores, with ``value_before`` and whether the pair ``was_cut``."""
-        before = self.scores.withColumnRenamed("value", "value_before")
-        cut = truncation.shortened(self.triage).selectExpr(*PAIR, "true AS was_cut")
-        changes = self.final_scores.join(before, [*PAIR, "metric"], "left").join(cut, PAIR, "left")
-        return changes.fillna({"was_cut": False})
+        return (
+            self.final.where("profile IS NOT NULL")
+            .selectExpr("*", "map_from_entries(scores_before) AS before")
+            .selectExpr(*PAIR, "inline_outer(scores)", "before", "was_cut")
+            .selectExpr(*PAIR, "metric", "value", "before[metric] AS value_before", "was_cut")
+        )
 
     def truncation_audit(self) -> DataFrame:
         """Each pair's omission rate before and after truncation, and what the sheet shows of it.
@@ -101,78 +121,79 @@ class Screening:
         outlier, it shows ``overall_omission_rate`` only for the pairs that triage looked into.
         Corrected rules show both for every pair.
         """
-        after = self.final_profiles.selectExpr(*PAIR, "omission_rate", "n_rows AS n_kept")
-        pairs = (
-            self.profiles.selectExpr(*PAIR, "omission_rate AS rate_before", "n_rows")
-            .join(after, PAIR, "left")
-            .join(self.triage.select(*PAIR, "truncation"), PAIR, "left")
+        outlying = is_outlier(self.rules.outlier_z)
+        pairs = assign(
+            truncation.triage(self.final, self.rules),
+            rate_before="omission_rate",
+            omission_rate=metric(OMISSION_RATE),
+            rows_removed="n_rows - coalesce(profile.n_rows, 0)",
+            truncation=f"IF({outlying}, truncation, NULL)",
         )
         overall, shown = "rate_before", "coalesce(truncation, 0)"
         if not self.rules.corrected:
-            triaged_tasks = [row.task for row in self.triage.select("task").distinct().collect()]
-            hidden = f"n_kept IS NULL OR {is_one_of('task', UNREPORTED_TRUNCATION)}"
-            passed_over = f"truncation IS NULL AND {is_one_of('task', triaged_tasks)}"
+            triaged = self.final.where(outlying).selectExpr("collect_set(task)").first()[0]
+            hidden = f"profile IS NULL OR {is_one_of('task', UNREPORTED_TRUNCATION)}"
+            passed_over = f"truncation IS NULL AND {is_one_of('task', triaged)}"
             overall = f"IF({hidden}, omission_rate, IF({passed_over}, NULL, rate_before))"
             shown = f"IF({hidden}, NULL, truncation)"
-        return pairs.select(
-            *PAIR,
-            "rate_before",
-            "omission_rate",
-            *named(
-                rows_removed="n_rows - coalesce(n_kept, 0)",
-                overall_omission_rate=overall,
-                truncation=shown,
-            ),
-        )
+        sheet = named(overall_omission_rate=overall, truncation=shown)
+        return pairs.select(*PAIR, "rate_before", "omission_rate", "rows_removed", *sheet)
 
-    def threshold_sweep(
-        self, outlier_limits: Sequence[float], streak_lengths: Sequence[int]
-    ) -> DataFrame:
-        """Per task, what triage would do under every combination of the two thresholds.
 
-        One pass over the pairs that the lowest limit picks serves all combinations.
-        """
-        each_limit = f"explode(array({literals(outlier_limits)})) AS outlier_threshold"
-        each_length = f"explode(array({literals(streak_lengths)})) AS streak_length"
-        suspects = self._suspects(min(outlier_limits))
-        cuts = self._plan_cuts(suspects, streak_lengths)
-        outcomes = (
-            truncation.triage(suspects.selectExpr("*", each_length), cuts, self.rules)
-            .selectExpr("*", each_limit)
-            .where(is_outlier("outlier_threshold"))
-        )
-        grid = self.profiles.select("task").distinct().selectExpr("task", each_limit)
-        return (
-            outcomes.unionByName(grid.selectExpr("*", each_length), allowMissingColumns=True)
-            .groupBy("outlier_threshold", "streak_length", "task")
-            .agg(
-                *named(
-                    n_outlier_pairs="count(worker_id)",
-                    n_unusable="count_if(decision = 'unusable')",
-                    n_cut="count_if(n_kept < n_rows)",
-                    rows_removed="coalesce(sum(n_rows - n_kept), 0)",
-                )
+def threshold_sweep(
+    cohort: Cohort,
+    outlier_limits: Sequence[float],
+    streak_lengths: Sequence[int],
+    rules: QcRules = QcRules(),
+) -> DataFrame:
+    """Per task, what triage would do under every combination of the two thresholds.
+
+    One pass over the pairs that the lowest limit picks serves all combinations.
+    """
+    each_limit = f"explode(array({literals(outlier_limits)})) AS outlier_threshold"
+    each_length = f"explode(array({literals(streak_lengths)})) AS streak_length"
+    profiles = checkpoint(pair_profiles(cohort, rules))
+    suspects = _assess(with_scores(profiles), rules).where(is_outlier(min(outlier_limits)))
+    suspects = stage(suspects.select(*PAIR, "z", "omission_rate"))
+    plans = truncation.plan_cuts(cohort.of_pairs(suspects), rules, streak_lengths)
+    outcomes = (
+        truncation.triage(plans.join(suspects, PAIR, "left"), rules)
+        .selectExpr("*", each_limit)
+        .where(is_outlier("outlier_threshold"))
+    )
+    grid = profiles.select("task").distinct().selectExpr("task", each_limit)
+    return (
+        outcomes.unionByName(grid.selectExpr("*", each_length), allowMissingColumns=True)
+        .groupBy("outlier_threshold", "streak_length", "task")
+        .agg(
+            *named(
+                n_outlier_pairs="count(worker_id)",
+                n_unusable="count_if(outcome = 'unusable')",
+                n_cut=f"count_if({SHORTENED})",
+                rows_removed="coalesce(sum(n_rows - n_kept), 0)",
             )
         )
+    )
 
 
 def screen_until_stable(cohort: Cohort, rules: QcRules = QcRules()) -> DataFrame:
     """Screen again and again until nothing more is cut, since large outliers hide smaller ones.
 
-    Returns the pairs that lost rows, with the first and the last pass that shortened them. Whether
-    a pair can be cut depends on its own rows alone, so only those pairs' events enter the loop.
+    Returns the pairs that lost rows, with the first and the last pass that shortened them. Only
+    the events of pairs that have a cut planned enter the loop, and a pass profiles just those
+    pairs anew that it cuts.
     """
-    profiles = checkpoint(pair_profiles(cohort, rules))
-    checked = cohort.where(f"NOT {is_one_of('task', truncation.UNTRUNCATED_TASKS)}")
-    cuttable = cohort.of_pairs(checkpoint(truncation.shortened(truncation.plan_cuts(checked, rules))))
+    profiles = Screening(cohort, rules).profiles
+    cuttable = cohort.of_pairs(profiles.where(SHORTENED))
     history = []
     for turn in count(1):
-        screening = Screening(cuttable.with_events(stage(cuttable.events)), rules, profiles)
-        cut = truncation.shortened(screening.triage)
+        cut = checkpoint(Screening(cuttable, rules, profiles).triage.where(SHORTENED))
         history.append(assign(cut, turn=str(turn)))
         if cut.isEmpty():
             break
-        cuttable, profiles = screening.truncated, screening.final_profiles
+        cuttable = cuttable.with_events(stage(truncation.apply_cuts(cuttable, cut).events))
+        renewed = pair_profiles(cuttable.of_pairs(cut), rules, with_cuts=True)
+        profiles = checkpoint(profiles.join(cut, PAIR, "left_anti").unionByName(renewed))
     return (
         reduce(DataFrame.unionByName, history)
         .groupBy(*PAIR)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trialmill.models import classifiers
 from trialmill.models.discounting import fit_choice_models
-from trialmill.models.profiles import cluster_subjects
+from trialmill.models.clusters import cluster_subjects
 from trialmill.operators import behavior, estimates
 from trialmill.plans.training import train_and_score
 from trialmill.queries.common import cohort_in, output_at

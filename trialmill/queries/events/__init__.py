@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trialmill import tasks
-from trialmill.operators import events, runs
+from trialmill.operators import events
 from trialmill.operators.cleaning import EtlRules
 from trialmill.plans import event_etl
 from trialmill.plans.stores import CohortStore, EventStore
 from trialmill.queries.common import folder_for, logs_in, output_at
+from trialmill.scale.groups import per_run
 from trialmill.sources.deliveries import unreadable
 from trialmill.sources.event_files import event_rows, parse_event_files
 from trialmill.sources.study import Study
@@ -80,10 +81,10 @@ def events_motor_stop(spark: SparkSession, folder: str, output: str | None = Non
     Writes them and the run reports, which list the runs whose keys cannot be told.
     """
     logs, rules = logs_in(spark, folder, tasks=(tasks.MOTOR_STOP,))
-    verdicts = runs.validate_runs(rules.candidates(logs), rules.repairs, rules.catalog)
+    verdicts = per_run(rules.candidates(logs), rules.verdicts)
     with output_at(spark, output).publish() as version:
         built = version.write_table("events", events.build_events(logs, rules).select(*_STOP_TRIAL))
-        event_etl.report_runs(version, rules.in_scope(verdicts), built)
+        event_etl.report_runs(version, verdicts, built)
     return built
 
 

@@ -103,7 +103,7 @@ def exclusion_matrix(spark: SparkSession, folder: str, output: str | None = None
     """The 0/1 table of reasons before and after the scan review. Writes the final one as CSV."""
     with output_at(spark, output).publish() as version:
         matrix = behavior_qc.write_exclusion_matrix(version, _control(spark, folder).ledger)
-    return matrix.with_columns({name: name.lower() for name in exclusions.REASONS}, absent="0")
+    return matrix.with_columns({name: name.lower() for name in exclusions.REASONS})
 
 
 def retained_tasks(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trialmill import tasks
 from trialmill.functions.sql import assign
-from trialmill.operators import conditions, exclusions, outliers, scores, sheets
+from trialmill.operators import conditions, exclusions, outliers, profiles, scores, sheets
+from trialmill.plans import screening
 from trialmill.plans.behavior_qc import write_sheet
-from trialmill.plans.screening import Screening
 from trialmill.queries.common import cohort_in, output_at
 from trialmill.scale.staging import concurrently
 
@@ -97,7 +97,7 @@ def response_distribution(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_tasks(spark: SparkSession, folder: str) -> DataFrame:
     """All accuracy metrics of all ten tasks, before truncation."""
-    return Screening(cohort_in(spark, folder)).scores
+    return screening.score_tasks(cohort_in(spark, folder))
 
 
 def _fixed_columns(metrics: Mapping[str, Iterable[str]]) -> dict[str, str]:
@@ -119,7 +119,7 @@ def accuracy_matrix(spark: SparkSession, folder: str, output: str | None = None)
     with output_at(spark, output).publish() as version:
         sheet = write_sheet(version, "accuracy_sheet", score_tasks(spark, folder))
     metrics = {}
-    for task, others in scores.task_metrics().items():
+    for task, others in profiles.task_metrics().items():
         levels = DESIGN_LEVELS[task] if task in conditions.ACCURACY_TASKS else ()
         metrics[task] = [*(f"{level}_acc" for level in levels), *others]
     return sheet.with_columns(_fixed_columns(metrics))
@@ -129,7 +129,7 @@ def cohort_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The cohort's mean and spread of every metric of both sheets."""
     cohort = cohort_in(spark, folder)
     accuracy, rt = concurrently(
-        spark, lambda: Screening(cohort).scores, lambda: sheets.rt_scores(cohort)
+        spark, lambda: screening.score_tasks(cohort), lambda: sheets.rt_scores(cohort)
     )
     accuracy = outliers.cohort_summary(accuracy).selectExpr("'accuracy' AS sheet", "*")
     return accuracy.unionByName(outliers.cohort_summary(rt).selectExpr("'rt' AS sheet", "*"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trialmill.operators import truncation
-from trialmill.plans.screening import Screening, screen_until_stable
+from trialmill.plans.screening import Screening, find_outliers, screen_until_stable, threshold_sweep
 from trialmill.queries.common import cohort_in, output_at
 from trialmill.scale.repeats import distinct_rows
 from trialmill.settings import QcRules
@@ -14,7 +14,7 @@ from trialmill.tasks import PAIR
 
 def zscore_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Accuracy metrics that lie more than three standard deviations from the cohort."""
-    return Screening(cohort_in(spark, folder)).outliers
+    return find_outliers(cohort_in(spark, folder))
 
 
 def _truncate(spark: SparkSession, folder: str, output: str | None, rules: QcRules) -> DataFrame:
@@ -45,7 +45,9 @@ def truncate_runs_corrected(
 def triage_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each outlying subject and task is truncated, given up or left alone."""
     triaged = Screening(cohort_in(spark, folder)).triage
-    return triaged.select(*PAIR, "omission_rate", "decision", "truncation", "n_rows", "n_kept")
+    return triaged.selectExpr(
+        *PAIR, "omission_rate", "outcome AS decision", "truncation", "n_rows", "n_kept"
+    )
 
 
 def rescore_after_truncation(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,8 +62,8 @@ def truncation_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def triage_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """How much data is cut or given up under stricter and laxer thresholds."""
-    screening = Screening(cohort_in(spark, folder))
-    return screening.threshold_sweep(outlier_limits=(2, 3, 4), streak_lengths=(2, 3, 5))
+    cohort = cohort_in(spark, folder)
+    return threshold_sweep(cohort, outlier_limits=(2, 3, 4), streak_lengths=(2, 3, 5))
 
 
 def qc_until_stable(spark: SparkSession, folder: str) -> DataFrame:

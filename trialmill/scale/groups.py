@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from trialmill.functions.sql import assign, literals
 from trialmill.scale.lookups import fetch_if_small
-from trialmill.scale.staging import checkpoint
+from trialmill.scale.staging import checkpoint, stage
 from trialmill.scale.windows import SlicedGroups, WholeGroups, Windows
 
 MAX_GROUP_ROWS = "spark.trialmill.maxGroupRows"
@@ -70,20 +70,29 @@ class Groups:
         usual = ordinary(rows.join(self._large.keys, self.keys, "left_anti"))
         return usual.unionByName(large(rows.join(self._large.keys, self.keys, "left_semi")))
 
-    def in_order(self, rows: DataFrame, steps: Steps) -> DataFrame:
-        """Run ``steps`` on the distinct rows, giving them the windows that fit each group."""
-
-        def run(part: DataFrame, windows: Windows) -> DataFrame:
-            return steps(windows.distinct(part), windows)
+    def with_windows(self, rows: DataFrame, steps: Steps) -> DataFrame:
+        """Run ``steps`` with the windows that fit each group.
 
+        Ordinary groups are brought together first, so that all windows and all aggregations within
+        a group share one shuffle.
+        """
         return self.route(
             rows,
-            lambda part: run(part, WholeGroups(self.keys, self.order)),
-            lambda part: run(part, SlicedGroups(self.keys, self.order, self._large.n_slices)),
+            lambda part: steps(part.repartition(*self.keys), WholeGroups(self.keys, self.order)),
+            lambda part: steps(part, SlicedGroups(self.keys, self.order, self._large.n_slices)),
         )
 
+    def in_order(self, rows: DataFrame, steps: Steps) -> DataFrame:
+        """``with_windows`` for rows that may be repeated; ``steps`` gets each of them once."""
+        return self.with_windows(rows, lambda part, windows: steps(windows.distinct(part), windows))
+
     def join(self, rows: DataFrame, per_group: DataFrame, how: str) -> DataFrame:
-        """Join a table with at most one row per group. Rows of large groups stay where they are."""
+        """Left-join, in any form, a table with at most one row per group.
+
+        The table is stored first, so that Spark picks the kind of join by its true size. The rows
+        of large groups stay where they are in any case.
+        """
+        per_group = stage(per_group)
 
         def ordinary(part: DataFrame) -> DataFrame:
             return part.join(per_group, self.keys, how)
@@ -97,9 +106,13 @@ class Groups:
         return self.route(rows, ordinary, large)
 
 
+def run_groups(rows: DataFrame) -> Groups:
+    return Groups(rows, ["run_id"], ["row_idx"])
+
+
 def per_run(rows: DataFrame, steps: Steps) -> DataFrame:
     """Run ``steps`` on the distinct rows of every run, in the order of ``row_idx``."""
-    return Groups(rows, ["run_id"], ["row_idx"]).in_order(rows, steps)
+    return run_groups(rows).in_order(rows, steps)
 
 
 def per_parsed_file(rows: DataFrame, steps: Steps) -> DataFrame:

@@ -12,8 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialmill.functions.sql import identifier, named
+from trialmill.functions.sql import assign, identifier, named
+from trialmill.scale.windows import RunningSum, Windows
 
+STRETCH_ROWS = 64
 _ROWS_PER_BUNDLE = 1024
 _USUALLY_CONSTANT = ("run_id", "worker_id", "task")
 
@@ -35,20 +37,27 @@ def distinct_rows(rows: DataFrame, columns: Sequence[str] | None = None) -> Data
 def tally(rows: DataFrame, /, *columns: str, **marks: str) -> DataFrame:
     """Count distinct rows by ``columns`` and by the SQL expressions ``marks``.
 
-    A result row stands for ``n`` rows of one run, the earliest being ``first_row_idx``. The same
-    values can come up in several result rows, so sum ``n`` afterwards. Only a 64-bit set of row
-    places is shuffled, which is far cheaper than ``distinct_rows`` when marks have few values.
+    A run is cut into stretches of 64 places. A result row stands for the ``n`` rows of one
+    ``stretch`` that have the same values, so sum ``n`` afterwards. ``rows`` has a bit for each of
+    them, and ``first_row_idx`` is the earliest. Shuffling bits is far cheaper than
+    ``distinct_rows`` when the marks have few values.
     """
-    places = "bit_or(shiftleft(1L, int(row_idx & 63)))"
+    places = f"bit_or(shiftleft(1L, int(row_idx % {STRETCH_ROWS})))"
     keys = list(dict.fromkeys(["run_id", *columns]))
     return (
-        rows.select(*keys, "row_idx", *named(word="shiftright(row_idx, 6)", **marks))
-        .groupBy(*keys, "word", *marks)
-        .agg(*named(n=f"bigint(bit_count({places}))", first_row_idx="min(row_idx)"))
-        .drop("word")
+        rows.select(*keys, "row_idx", *named(stretch=f"row_idx div {STRETCH_ROWS}", **marks))
+        .groupBy(*keys, "stretch", *marks)
+        .agg(*named(rows=places, n=f"bigint(bit_count({places}))", first_row_idx="min(row_idx)"))
     )
 
 
+def count_earlier(stretches: DataFrame, windows: Windows, *sets: str) -> DataFrame:
+    """For each bit set add ``<set>_before``, its number of rows in the group's earlier stretches."""
+    sums = {f"{name}_before": RunningSum(f"bit_count({name})") for name in sets}
+    own = {name: f"{name} - {each.sql}" for name, each in sums.items()}
+    return assign(windows.annotate(stretches, **sums), **own)
+
+
 def count_where(condition: str) -> str:
     """Aggregate over a tally: the number of rows that meet a condition."""
     return f"sum(IF({condition}, n, 0))"

@@ -126,6 +126,10 @@ class Windows:
     def ordered_by(self, *order: str) -> Windows:
         return replace(self, order=order)
 
+    def split_by(self, *keys: str) -> Windows:
+        """The windows of finer groups. Rows with a null key get no meaningful values."""
+        return replace(self, keys=[*self.keys, *keys])
+
     def distinct(self, rows: DataFrame) -> DataFrame:
         """Keep one of the rows that share a group and a place in its order."""
         raise NotImplementedError

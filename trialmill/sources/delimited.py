@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from trialmill.functions.sql import assign, is_one_of, literal, named
+from trialmill.functions.sql import assign, assign_once, is_one_of, literal, named
 from trialmill.functions.text import to_type
 from trialmill.sources.schemas import EXTRA_COLUMNS, Columns
 
@@ -58,12 +58,12 @@ def split_files(files: DataFrame, dialect: Dialect) -> DataFrame:
     """
     text = f"IF(startswith(content, {_BYTE_ORDER_MARK}), substring(content, 2), content)"
     n_quotes = """octet_length(content) - octet_length(replace(content, '"'))"""
-    split = assign(
+    split = assign_once(
         files,
         lines=f"transform({dialect.lines(text)}, line -> {dialect.fields('line')})",
         open_quote=f"({n_quotes}) % 2 = 1" if dialect.quoted else "false",
     )
-    return assign(
+    return assign_once(
         split,
         status="""CASE WHEN open_quote THEN 'open_quote'
                        WHEN get(lines, 0) IS NULL THEN 'empty'

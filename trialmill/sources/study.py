@@ -8,7 +8,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from trialmill.folders import escape_glob
-from trialmill.sources.schemas import TABLES, ddl
+from trialmill.functions.sql import named
+from trialmill.sources.schemas import TABLES, Columns, ddl
 from trialmill.tasks import Catalog
 
 DEFAULT_BATCH_BYTES = 8 << 30
@@ -44,3 +45,13 @@ class Study:
     @cached_property
     def catalog(self) -> Catalog:
         return Catalog.from_table(self["task_catalog"])
+
+
+def empty_table(spark: SparkSession, name: str) -> DataFrame:
+    """Stands in for a table that a study does not have, such as a list of repairs."""
+    return without_rows(spark, TABLES[name])
+
+
+def without_rows(spark: SparkSession, columns: Columns) -> DataFrame:
+    nulls = {name: f"CAST(NULL AS {kind})" for name, kind in columns.items()}
+    return spark.range(0).select(*named(**nulls)).limit(0)

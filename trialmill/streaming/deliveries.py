@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from trialmill.operators.cleaning import EtlRules
 from trialmill.operators.events import quarantined_runs, raw_to_events, runs_without_events
 from trialmill.operators.scan_quality import motion_summary
-from trialmill.plans.event_etl import file_verdicts
 from trialmill.scale.groups import per_parsed_file
 from trialmill.settings import ScanRules
 from trialmill.sinks.keyed import KeyedTable
@@ -41,7 +40,7 @@ class EventEtlStream(StreamJob):
             built = per_parsed_file(logs, partial(raw_to_events, rules=self._rules))
             stored = self.events.replace(built, touched=versions)
 
-            silent = runs_without_events(file_verdicts(logs, self._rules), stored)
+            silent = runs_without_events(per_parsed_file(logs, self._rules.verdicts), stored)
             rejected = quarantined_runs(silent).select("run_id", "reason").join(versions, "run_id")
             faulty = unreadable(files).withColumnRenamed("path", "run_id").unionByName(rejected)
             self.quarantine.replace(faulty, touched=versions)
