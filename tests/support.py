@@ -95,7 +95,8 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
         assert list(actual[0]) == list(expected[0])
         inexact = {k for row in actual + expected for k, v in row.items() if isinstance(v, float)}
         exact = [name for name in actual[0] if name not in inexact]
-        actual, expected = (sorted(x, key=lambda r: _sort_key(r, exact)) for x in (actual, expected))
+        actual = sorted(actual, key=lambda row: _sort_key(row, exact))
+        expected = sorted(expected, key=lambda row: _sort_key(row, exact))
     for got, wanted in zip(actual, expected):
         differing = [name for name in got if not _same(got[name], wanted[name], tolerance)]
         assert not differing, f"{differing} differ:\n     got {got}\nexpected {wanted}"
@@ -111,4 +112,7 @@ def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
         yield
     finally:
         for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -3,6 +3,7 @@
 import json
 from collections import defaultdict
 from fractions import Fraction
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -48,7 +49,7 @@ def trimmed_exactly(worker_id, task, times):
         kept, n_passes = inside, n_passes + 1
 
 
-def test_trimming_matches_exact_arithmetic_for_small_and_large_pairs(spark, odd_folder, small_tasks):
+def test_trimming_is_exact_for_small_and_large_pairs(spark, odd_folder, small_tasks):
     times = defaultdict(list)
     for event in sql_rows(odd_folder, "cohort_events"):
         if event["response_time"] is not None:
@@ -136,7 +137,7 @@ def test_cohort_counts_are_close(spark, odd_folder):
     seen = defaultdict(list)
     for event in sql_rows(odd_folder, "cohort_events"):
         month = pd.Timestamp(event["recorded_at"]).tz_convert("UTC").strftime("%Y-%m")
-        for cell in [(event["task"], month), (event["task"], "all"), ("all", month), ("all", "all")]:
+        for cell in product((event["task"], "all"), (month, "all")):
             seen[cell].append(event)
     counts = analyses.approx_cohort_counts(spark, odd_folder).collect()
     assert sorted(row[:2] for row in counts) == sorted(seen)
@@ -160,7 +161,8 @@ def test_bootstrap_agrees_with_plain_resampling(spark, sample_folder, sample_eve
 
 def test_bootstrap_does_not_depend_on_partitioning(spark, odd_folder):
     usual = rows_of(analyses.bootstrap_rt_intervals(spark, odd_folder))
-    with settings(spark, {"spark.sql.shuffle.partitions": "7", "spark.sql.adaptive.enabled": "false"}):
+    otherwise = {"spark.sql.shuffle.partitions": "7", "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, otherwise):
         assert_same_rows(analyses.bootstrap_rt_intervals(spark, odd_folder), usual, tolerance=0)
 
 

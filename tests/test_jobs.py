@@ -156,7 +156,7 @@ def test_the_event_store_falls_back_when_late_rows_spoil_the_latest_run(spark, o
     assert load("first again", first) == run_ids[:1]
 
 
-def test_merging_the_same_files_again_leaves_the_same_events(spark, odd_study, odd_folder, tmp_path):
+def test_merging_files_again_leaves_the_same_events(spark, odd_study, odd_folder, tmp_path):
     store = CohortStore(spark, tmp_path)
     store.start(odd_study["task_events"])
     for _ in range(2):
@@ -176,7 +176,9 @@ def test_any_query_runs_from_the_command_line(spark, odd_folder, tmp_path, capsy
     assert Output(spark, tmp_path / "files").current().table("unidentified_reviews").count() > 0
 
 
-@pytest.mark.parametrize("name", ["build_events", "dataset_report", "rt_matrix", "scan_quality_job"])
+@pytest.mark.parametrize(
+    "name", ["build_events", "dataset_report", "rt_matrix", "scan_quality_job"]
+)
 def test_a_study_without_data(spark, odd_folder, tmp_path, name):
     copy_rule_tables(odd_folder, tmp_path)
     for table in TABLES:

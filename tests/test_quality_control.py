@@ -5,7 +5,7 @@ import random
 import pytest
 
 from tests.support import assert_same_rows, column, database, rows_of, table
-from trialmill.functions.sql import assign
+from trialmill.functions.sql import assign, literals
 from trialmill.operators import exclusions, scan_quality, scores, truncation
 from trialmill.operators.cohort import Cohort
 from trialmill.operators.conditions import condition_accuracy
@@ -140,11 +140,12 @@ def test_streaks_are_found_across_stretches_and_runs(spark, rules, run_length):
     whole = cohort(spark, "stopSignal", subjects, run_length)
     kept = truncation.apply_cuts(whole, truncation.plan_cuts(whole, rules)).events
     found = {(int(r["worker_id"]), r["onset"]) for r in rows_of(kept.select("worker_id", "onset"))}
-    assert found == {(n, k) for n, letters in patterns.items() for k in kept_by_hand(letters, rules)}
+    assert found == {(n, k) for n, text in patterns.items() for k in kept_by_hand(text, rules)}
 
 
 def one_metric(spark, values):
-    return spark.sql(f"SELECT 't' task, 'm' metric, explode(array{tuple(values)}::array<double>) value")
+    each = f"explode(array({literals(map(float, values))}))"
+    return spark.sql(f"SELECT 't' AS task, 'm' AS metric, {each} AS value")
 
 
 def test_summary_rows_in_the_pool_can_hide_an_outlier(spark):

@@ -63,7 +63,7 @@ def test_an_older_version_never_wins_even_after_compaction(spark, tmp_path):
 
 
 def test_exported_files_have_their_run_names_and_stay_inside_the_folder(spark, tmp_path):
-    run_ids = ["sub-s1/func/a_events.tsv", "../../escape.tsv", "/abs.tsv", "", "x" * 300, "a//b.tsv"]
+    run_ids = ["sub-s1/func/a_events.tsv", "../../up.tsv", "/abs.tsv", "", "x" * 300, "a//b.tsv"]
     events = table(spark, "task_events", [{"run_id": r, "row_idx": 3, "onset": 1} for r in run_ids])
     output = Output(spark, tmp_path / "my out%20put")
     assert column(export_event_files(events, output), "run_id", "run_id") == sorted(run_ids)
@@ -80,5 +80,6 @@ def test_a_very_long_run_continues_in_further_files(spark, tmp_path, monkeypatch
     rows = [{"run_id": "a.tsv", "row_idx": n, "onset": n} for n in (0, 4, 4, 12, 45, 46)]
     output = Output(spark, tmp_path)
     exported = export_event_files(table(spark, "task_events", rows), output)
-    assert dict(exported.select("event_idx", "onset").collect()) == dict(enumerate([0, 4, 12, 45, 46]))
+    onsets = dict(exported.select("event_idx", "onset").collect())
+    assert onsets == dict(enumerate([0, 4, 12, 45, 46]))
     assert (output.current().folder / "events").names() == ["a.tsv", "a.tsv.1", "a.tsv.4"]

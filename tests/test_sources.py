@@ -73,12 +73,12 @@ def test_unreadable_files_are_listed_with_a_reason(spark):
 
 def test_a_lost_latest_version_hides_the_earlier_one(spark):
     versions = [
-        {"path": "raw/nolabel", "received_at": day(1), "content": "rt\n1"},
-        *[{"path": "raw/nolabel", "received_at": day(2), "content": None}] * 2,
+        {"path": "raw/plain", "received_at": day(1), "content": "rt\n1"},
+        *[{"path": "raw/plain", "received_at": day(2), "content": None}] * 2,
     ]
     entry = file_manifest(table(spark, "raw_files", versions)).first()
     assert (entry.n_versions, entry.status, entry.n_records) == (2, "empty", None)
-    assert (entry.worker_id, entry.label, entry.events_name) == ("nolabel", None, "nolabel_events.tsv")
+    assert (entry.worker_id, entry.label, entry.events_name) == ("plain", None, "plain_events.tsv")
 
 
 @pytest.mark.parametrize(
@@ -98,7 +98,8 @@ def test_cells_that_do_not_fit_their_type_are_null(spark, kind, expected):
 def test_only_event_files_in_their_place_are_read(spark, catalog):
     text = "worker_id\tkey_press\tcorrect_response\nn/a\t1\t1\ns1\t71.0\t71\ns1\tn/a\tn/a"
     name = "x_stopSignal_events.tsv"
-    paths = [f"sub-s1/ses-1/{place}" for place in (f"func/{name}", f"beh/{name}", f"func/{name}.bak")]
+    places = (f"func/{name}", f"beh/{name}", f"func/{name}.bak")
+    paths = [f"sub-s1/ses-1/{place}" for place in places]
     rows = event_rows(parse_event_files(files(spark, dict.fromkeys(paths, text)), catalog))
     assert rows.select("run_id", "row_idx", "correct").orderBy("row_idx").collect() == [
         (paths[0], 1, 1.0),

@@ -154,4 +154,5 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, query in all_queries().items():
             print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
     else:
-        args.run(SparkSession.getActiveSession() or start_session(f"trialmill {args.command}"), args)
+        spark = SparkSession.getActiveSession() or start_session(f"trialmill {args.command}")
+        args.run(spark, args)

@@ -93,8 +93,10 @@ def _settle(subjects: DataFrame, centres: list[Point], k: int) -> tuple[DataFram
 def cluster_subjects(cohort: Cohort, k: int = 4, seed: int = 0) -> Clustering:
     """Cluster subjects' profiles by k-means, using all ``k`` clusters if enough profiles differ."""
     subjects = checkpoint(subject_profiles(cohort))
-    if subjects.isEmpty():
-        members, centres = _assign_nearest(subjects, []), []
+    least, greatest = subjects.selectExpr("min(profile)", "max(profile)").first()
+    if least == greatest:
+        centres = [least] if least else []
+        members = _assign_nearest(subjects, centres)
     else:
         vectors = subjects.select(array_to_vector("profile").alias("features"))
         model = KMeans(k=k, seed=seed, maxIter=50, tol=0.01).fit(vectors)

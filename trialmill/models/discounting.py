@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 
 from trialmill.functions.sql import named, record
 from trialmill.operators.cohort import Cohort
-from trialmill.scale.iteration import Recurrence, settle
-from trialmill.tasks import DISCOUNT
+from trialmill.scale.iteration import Recurrence, iteration_groups, settle
+from trialmill.tasks import DISCOUNT, PAIR
 
 PREDICTORS = {
     "intercept": "1D",
@@ -97,6 +97,6 @@ def fit_choice_models(cohort: Cohort) -> DataFrame:
     predictors = {f"x{i}": sql for i, sql in enumerate(PREDICTORS.values())}
     choices = usable.values(item=record(**predictors, y="double(choice = 'larger_later')"))
     weights = {name: f"state.w{i}" for i, name in enumerate(PREDICTORS)}
-    return settle(choices, cohort.pairs, _ridge_logistic()).select(
+    return settle(choices, iteration_groups(usable.events, PAIR), _ridge_logistic()).select(
         "worker_id", *named(n_choices="n_items", **weights, objective="state.objective")
     )

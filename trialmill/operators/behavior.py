@@ -13,7 +13,7 @@ from trialmill.operators.cohort import Cohort
 from trialmill.operators.events import QUESTION_ID
 from trialmill.operators.scores import OPTIONS
 from trialmill.scale.groups import per_run
-from trialmill.scale.iteration import Recurrence, settle
+from trialmill.scale.iteration import Recurrence, iteration_groups, settle
 from trialmill.scale.lookups import broadcast_if_small
 from trialmill.scale.repeats import count_where, mean_of, tally
 from trialmill.scale.windows import EarlierMax, RunningSum, Windows
@@ -180,8 +180,9 @@ def _trimming(limit: float) -> Recurrence:
 
 def trim_response_times(cohort: Cohort, limit: float = 3.0) -> DataFrame:
     """Remove a pair's response times beyond ``limit`` standard deviations until none is left."""
-    times = cohort.where("response_time IS NOT NULL").values(item="response_time")
-    return settle(times, cohort.pairs, _trimming(float(limit))).select(
+    timed = cohort.where("response_time IS NOT NULL")
+    pairs = iteration_groups(timed.events, PAIR)
+    return settle(timed.values(item="response_time"), pairs, _trimming(float(limit))).select(
         *PAIR,
         *named(
             n_values="n_items",

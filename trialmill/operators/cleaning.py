@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from trialmill.functions.sql import assign, is_one_of, literal, translate
 from trialmill.operators import runs
-from trialmill.operators.columns import any_value, bundle, drop_columns, payload_columns, unbundle
+from trialmill.operators.columns import any_value, drop_columns, payload_columns
 from trialmill.operators.features import TaskFeatures
 from trialmill.scale.groups import per_run
 from trialmill.scale.lookups import broadcast_if_small
@@ -107,8 +107,6 @@ def _drop_screens(rows: DataFrame, screens: DataFrame) -> DataFrame:
 
 def _accepted_screens(rows: DataFrame, windows: Windows, rules: EtlRules) -> DataFrame:
     rows = runs.repair_keys(runs.attach_repairs(rows, rules.repairs))
-    in_use = ("run_id", "row_idx", "trial_id", "time_elapsed", "_repair", *BOOKKEEPING_COLUMNS)
-    rows = bundle(rows, in_use)
     rows = runs.examine(rows, windows, rules.features.context, rules.features.later_context)
     rows = runs.repair_clock(runs.validate(rows, rules.catalog))
     rows = rows.where(f"status = 'ok' AND {is_one_of('task', rules.options.tasks)}")
@@ -126,7 +124,7 @@ def pick_trials(rows: DataFrame, windows: Windows, rules: EtlRules) -> DataFrame
 
 def finish_columns(rows: DataFrame, rules: EtlRules) -> DataFrame:
     """The part of cleaning that needs one row. It comes last, to keep windows narrow."""
-    return drop_columns(rules.features.derive(unbundle(rows)), BOOKKEEPING_COLUMNS)
+    return drop_columns(rules.features.derive(rows), BOOKKEEPING_COLUMNS)
 
 
 def clean(rows: DataFrame, windows: Windows, rules: EtlRules) -> DataFrame:

@@ -30,20 +30,6 @@ def drop_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     return rows.drop(*names)
 
 
-def bundle(rows: DataFrame, but: Sequence[str]) -> DataFrame:
-    """Put a copy of all columns ``but`` some aside, until ``unbundle`` restores them.
-
-    Every window and sort rebuilds a row field by field, but moves a struct as one block. The
-    columns can still be read meanwhile, and Spark drops each after its last use.
-    """
-    names = (identifier(name) for name in rows.columns if name not in but)
-    return assign(rows, _bundle=f"struct({', '.join(names)})")
-
-
-def unbundle(rows: DataFrame) -> DataFrame:
-    return rows.drop(*rows.select("_bundle.*").columns).select("*", "_bundle.*").drop("_bundle")
-
-
 def in_all_text(rows: DataFrame, rewrite: Callable[[str], str]) -> dict[str, str]:
     """Assignments that apply a SQL rewrite to every text cell of the payload."""
     kinds = dict(rows.dtypes)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from trialmill.functions.sql import literals, named
 from trialmill.functions.timing import utc_month
 from trialmill.operators.cohort import Cohort
+from trialmill.scale.groups import spread
 from trialmill.scale.lookups import broadcast_if_small
 from trialmill.scale.staging import checkpoint
 from trialmill.tasks import PAIR
@@ -96,10 +97,9 @@ def bootstrap_rt_intervals(
         )
     )
     per_task = broadcast_if_small(per_task)
-    # Each row is about to become thousands, so its present size must not set the parallelism.
-    n_tasks = int(subjects.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     draws = (
-        subjects.join(per_task, "task")
+        spread(subjects, *PAIR)
+        .join(per_task, "task")
         .select(
             "task",
             *named(
@@ -107,7 +107,6 @@ def bootstrap_rt_intervals(
                 offset="coalesce(bigint(rint(try_divide(value - overall_mean, unit))), 0)",
             ),
         )
-        .repartition(n_tasks, "token")
         .selectExpr("*", f"explode(sequence(1, {n_resamples})) AS resample")
         .selectExpr("*", "shiftright(xxhash64(token, resample), 32) AS uniform")
         .selectExpr("task", "resample", "offset", f"{_poisson_weight('uniform')} AS weight")

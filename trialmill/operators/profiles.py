@@ -15,6 +15,7 @@ from trialmill.functions.bits import ALL_ROWS
 from trialmill.functions.sql import assign, literal, literals, named, record, switch
 from trialmill.operators import conditions, scores, truncation
 from trialmill.operators.cohort import Cohort, entries_of
+from trialmill.operators.conditions import ACCURACY_TASKS
 from trialmill.scale.lookups import broadcast_if_small
 from trialmill.scale.repeats import count_earlier
 from trialmill.scale.windows import Windows
@@ -130,9 +131,8 @@ def with_scores(profiles: DataFrame) -> DataFrame:
     This is where other subjects come in: they decide which levels a task has, and what the worst
     number of extra moves is. It reads ``profiles`` twice, so store them first.
     """
-    norms = conditions.task_levels(
-        profiles, "profile.levels", conditions.ACCURACY_TASKS, worst=f"max({metric(REVERSED_METRIC)})"
-    )
+    worst = f"max({metric(REVERSED_METRIC)})"
+    norms = conditions.task_levels(profiles, "profile.levels", ACCURACY_TASKS, worst=worst)
     own = record(
         metric="own.key", value=f"IF(own.key = '{REVERSED_METRIC}', worst - own.value, own.value)"
     )

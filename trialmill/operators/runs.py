@@ -115,8 +115,8 @@ def repair_clock(rows: DataFrame) -> DataFrame:
 
     A rebuilt time is the time before plus the screen's duration, so one null loses all later ones.
     """
-    rebuilt = "IF(_lost_ticks = 0, _clock, NULL)"
-    return assign(rows, time_elapsed=f"IF({_REBUILT}, {rebuilt}, {_from_scan_start('time_elapsed')})")
+    rebuilt, logged = "IF(_lost_ticks = 0, _clock, NULL)", _from_scan_start("time_elapsed")
+    return assign(rows, time_elapsed=f"IF({_REBUILT}, {rebuilt}, {logged})")
 
 
 def repair_keys(rows: DataFrame) -> DataFrame:

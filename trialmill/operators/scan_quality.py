@@ -116,7 +116,8 @@ def moving_scans(scans: DataFrame, catalog: Catalog, rules: ScanRules = ScanRule
 def with_label_counts(labelled: DataFrame) -> DataFrame:
     """Add ``n_in_label`` by a join; a window would send all of a label's scans to one task."""
     counts = labelled.groupBy("label").agg(*named(n_in_label="count(*)"))
-    return labelled.join(broadcast_if_small(counts), "label").select(*labelled.columns, "n_in_label")
+    counted = labelled.join(broadcast_if_small(counts), "label")
+    return counted.select(*labelled.columns, "n_in_label")
 
 
 def with_task(labelled: DataFrame, catalog: Catalog) -> DataFrame:

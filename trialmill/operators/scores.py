@@ -222,6 +222,7 @@ def ssrt(cohort: Cohort, rules: QcRules = QcRules()) -> DataFrame:
 
 _PLAN, _FEEDBACK = "planning <=> 1", "trial_id <=> 'feedback'"
 _PLACE = f"(present_before + {bits.rank('turning_point', among='present')})"
+_MEAN_GAP = "try_divide(double(gap_sum), n_planning)"
 # A move takes two rows, so a puzzle's moves are half the distance from its planning row to its
 # feedback. The mean distance is the distance of the mean places, which saves pairing the rows.
 TOWER_MOVES = Score(
@@ -238,8 +239,7 @@ TOWER_MOVES = Score(
     },
     measures={
         **_as_summed("n_planning", "n_feedback"),
-        "extra_moves": f"""IF(n_planning = n_feedback,
-                              try_divide(double(gap_sum), n_planning) / 2 - {NEEDED_MOVES}, NULL)""",
+        "extra_moves": f"IF(n_planning = n_feedback, {_MEAN_GAP} / 2 - {NEEDED_MOVES}, NULL)",
     },
 )
 

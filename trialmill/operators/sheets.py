@@ -80,7 +80,8 @@ def metric_sheet(scores: DataFrame) -> Sheet:
         heading, f"{len(SUMMARY_ROWS)} AS rank", "worker_id AS row_label", "value"
     ).unionByName(summary.selectExpr(heading, stacked))
     order = ["rank", "row_label"]
-    return Sheet(number_rows(_gather(cells, *order), order, "row_order"), ["row_order", "row_label"])
+    lines = number_rows(_gather(cells, *order), order, "row_order")
+    return Sheet(lines, ["row_order", "row_label"])
 
 
 def rt_scores(cohort: Cohort) -> DataFrame:
@@ -97,13 +98,19 @@ def rt_sheet_scores(cohort: Cohort, rules: QcRules = QcRules()) -> DataFrame:
 
 
 def cell_status(
-    subjects: DataFrame, scores: DataFrame, flags: DataFrame, rules: QcRules = QcRules()
+    scores: DataFrame,
+    flags: DataFrame,
+    rules: QcRules = QcRules(),
+    subjects: DataFrame | None = None,
 ) -> DataFrame:
     """The value and review ``status`` of every cell of a sheet, empty cells included.
 
     The status is the first that applies of ``missing``, ``most_tasks_missing``, ``excluded`` for
-    any other reason, ``outlier`` among the subjects, and ``none``.
+    any other reason, ``outlier`` among the subjects, and ``none``. The sheet has a line for each
+    of the ``subjects``, by default those who have a score.
     """
+    if subjects is None:
+        subjects = scores.select("worker_id").distinct()
     ranks = {exclusions.MISSING_DATA: 0, exclusions.MOST_TASKS_MISSING: 1}
     statuses = text_array(("missing", "most_tasks_missing", "excluded"))
     flagged = flags.groupBy(*PAIR).agg(*named(rank=f"min({translate('reason', ranks, '2')})"))

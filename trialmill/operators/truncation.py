@@ -44,7 +44,8 @@ def _find_streak(stretches: DataFrame, windows: Windows, length: str) -> DataFra
     # A streak may have begun in earlier stretches.
     begun = f"int(least(due_before - coalesce(answered_before, 0), {length} - 1))"
     found = f"nullif(instr(repeat('x', {begun}) || responses, repeat('x', {length})), 0)"
-    return windows.annotate(stretches, streak_start=Total(f"min(due_before - {begun} + {found} - 1)"))
+    start = Total(f"min(due_before - {begun} + {found} - 1)")
+    return windows.annotate(stretches, streak_start=start)
 
 
 def mark_cuts(

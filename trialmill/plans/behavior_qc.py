@@ -65,7 +65,7 @@ class QualityControl:
         """The cells of the accuracy sheet after truncation, with their status."""
         flags = self.ledger.where(f"stage = '{BEHAVIOR}'")
         done = self.screening
-        return sheets.cell_status(done.subjects, done.final_scores, flags, done.rules)
+        return sheets.cell_status(done.final_scores, flags, done.rules, done.subjects)
 
     def verdicts(self) -> DataFrame:
         return retention.pair_verdicts(self.screening.profiles, self.ledger, self.tasks)
@@ -122,15 +122,15 @@ def run_behavior_qc(study: Study, output: Output, rules: QcRules = QcRules()) ->
     read or scored. Returns a verdict for each subject and task.
     """
     parsed = stage(parse_event_files(study["event_files"], study.catalog))
-    control = QualityControl.of(study, rules, replace_runs(study["task_events"], event_rows(parsed)))
+    events = replace_runs(study["task_events"], event_rows(parsed))
+    control = QualityControl.of(study, rules, events)
     screening = control.screening
 
     with output.publish() as version:
 
         def write_first_sheet(name: str, scores: DataFrame) -> None:
             write_sheet(version, name, scores)
-            subjects = scores.select("worker_id").distinct()
-            cells = sheets.cell_status(subjects, scores, control.manual_flags, rules)
+            cells = sheets.cell_status(scores, control.manual_flags, rules)
             version.write_table(f"{name}_cells", cells)
 
         def write_rt_sheet() -> None:

@@ -75,21 +75,22 @@ class Screening:
     def _assessed(self) -> DataFrame:
         outlying = is_outlier(self.rules.outlier_z)
         is_cut = f"({outlying} AND {truncation.worth_checking(self.rules)} AND {SHORTENED})"
-        return assign(_assess(with_scores(self.profiles), self.rules), was_cut=f"{is_cut} <=> true")
+        assessed = assign(
+            _assess(with_scores(self.profiles), self.rules),
+            was_cut=f"{is_cut} <=> true",
+            profile=f"IF({is_cut}, cut_profile, profile)",
+        )
+        return checkpoint(assessed.drop("cut_profile").withColumnRenamed("scores", "scores_before"))
 
     @property
     def scores(self) -> DataFrame:
         """Every pair's metrics before truncation."""
-        return score_rows(self._assessed)
+        return score_rows(self._assessed.withColumnRenamed("scores_before", "scores"))
 
     @cached_property
     def final(self) -> DataFrame:
         """Every pair with its ``profile`` and ``scores`` after truncation; null if none is left."""
-        after = assign(
-            self._assessed.withColumnRenamed("scores", "scores_before"),
-            profile="IF(was_cut, cut_profile, profile)",
-        )
-        return with_scores(checkpoint(after.drop("cut_profile")))
+        return with_scores(self._assessed)
 
     @property
     def final_scores(self) -> DataFrame:
@@ -99,7 +100,8 @@ class Screening:
     def triage(self) -> DataFrame:
         """What becomes of each pair with an outlier. No other pair is ever cut."""
         suspects = self._assessed.where(is_outlier(self.rules.outlier_z))
-        return truncation.triage(suspects.select(*PAIR, "omission_rate", *truncation.PLAN), self.rules)
+        suspects = suspects.select(*PAIR, "omission_rate", *truncation.PLAN)
+        return truncation.triage(suspects, self.rules)
 
     @cached_property
     def truncated(self) -> Cohort:
@@ -187,7 +189,7 @@ def screen_until_stable(cohort: Cohort, rules: QcRules = QcRules()) -> DataFrame
     cuttable = cohort.of_pairs(profiles.where(SHORTENED))
     history = []
     for turn in count(1):
-        cut = checkpoint(Screening(cuttable, rules, profiles).triage.where(SHORTENED))
+        cut = Screening(cuttable, rules, profiles).triage.where(SHORTENED)
         history.append(assign(cut, turn=str(turn)))
         if cut.isEmpty():
             break

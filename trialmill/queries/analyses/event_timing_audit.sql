@@ -1,7 +1,8 @@
 WITH events AS (SELECT DISTINCT run_id, row_idx, onset, duration FROM task_events), timed AS (
     SELECT *, lag(onset) OVER (PARTITION BY run_id ORDER BY row_idx) AS onset_before,
            max(onset + duration) OVER (PARTITION BY run_id ORDER BY row_idx
-                                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS end_before
+                                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+               AS end_before
     FROM events WHERE onset IS NOT NULL AND duration IS NOT NULL
 )
 SELECT run_id, count(*) AS n_events, count(*) - count(t.onset) AS n_untimed,

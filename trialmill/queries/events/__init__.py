@@ -43,6 +43,13 @@ def build_events_corrected(spark: SparkSession, folder: str) -> DataFrame:
     return built.select(*COMMON_COLUMNS, "risk")
 
 
+def runs_without_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Every run that gives no events, and why."""
+    logs, rules = logs_in(spark, folder)
+    built = events.build_events(logs, rules)
+    return events.runs_without_events(per_run(logs, rules.verdicts), built)
+
+
 def _events_of(spark: SparkSession, folder: str, task: str) -> DataFrame:
     return events.build_events(*logs_in(spark, folder, tasks=(task,)))
 

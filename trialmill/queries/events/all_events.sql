@@ -11,4 +11,5 @@ WITH logged AS (
     FROM logged
     UNION ALL BY NAME FROM events_tower
 )
-FROM numbered JOIN (SELECT DISTINCT run_id, task, experiment_exp_id FROM cleaned_rows) USING (run_id)
+FROM numbered
+JOIN (SELECT DISTINCT run_id, task, experiment_exp_id FROM cleaned_rows) USING (run_id)

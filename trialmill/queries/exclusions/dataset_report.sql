@@ -1,5 +1,6 @@
 -- uses: dataset_completeness, task_retention
-SELECT unnest(['completed datasets', 'fully dropped datasets', 'partial datasets', 'total']) AS name,
+SELECT unnest(['completed datasets', 'fully dropped datasets', 'partial datasets', 'total'])
+           AS name,
        unnest([0, 1, 2, 3]) AS row_order,
        unnest([n_complete, n_empty, n_partial, n_subjects])::DOUBLE AS value
 FROM dataset_completeness

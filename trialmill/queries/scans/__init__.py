@@ -45,6 +45,11 @@ def quality_stats(spark: SparkSession, folder: str) -> DataFrame:
     return quality.quality_stats(quality.quality_values(*_scans(spark, folder)))
 
 
+def quality_task_means(spark: SparkSession, folder: str) -> DataFrame:
+    """Each task's mean of the six functional metrics, without writing anything."""
+    return quality.task_summary(*_scans(spark, folder)).drop("n_scans", "n_motion_excluded")
+
+
 def quality_across_tasks(spark: SparkSession, folder: str) -> DataFrame:
     """How the tasks' means of each metric compare."""
     return quality.across_tasks(quality.quality_stats(quality.task_values(*_scans(spark, folder))))

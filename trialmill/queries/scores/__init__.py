@@ -13,6 +13,7 @@ from trialmill.plans import screening
 from trialmill.plans.behavior_qc import write_sheet
 from trialmill.queries.common import cohort_in, output_at
 from trialmill.scale.staging import concurrently
+from trialmill.sources.study import Study
 
 # The levels that the study was designed with, which make the sheets' fixed columns.
 DESIGN_LEVELS = {
@@ -114,6 +115,12 @@ def rt_matrix(spark: SparkSession, folder: str, output: str | None = None) -> Da
     return sheet.with_columns(_fixed_columns(metrics) | _fixed_columns(delay))
 
 
+def rt_cell_status(spark: SparkSession, folder: str) -> DataFrame:
+    """The status of every cell of the response-time sheet, by raters' flags and outliers."""
+    times = sheets.rt_sheet_scores(cohort_in(spark, folder))
+    return sheets.cell_status(times, Study(spark, folder)["manual_flags"])
+
+
 def accuracy_matrix(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The accuracy sheet. The written ``accuracy_sheet`` also has any unplanned levels."""
     with output_at(spark, output).publish() as version:

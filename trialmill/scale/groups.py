@@ -17,7 +17,7 @@ from trialmill.scale.staging import checkpoint, stage
 from trialmill.scale.windows import SlicedGroups, WholeGroups, Windows
 
 MAX_GROUP_ROWS = "spark.trialmill.maxGroupRows"
-DEFAULT_MAX_GROUP_ROWS = 500_000
+DEFAULT_MAX_GROUP_ROWS = 1_000_000
 
 Steps = Callable[[DataFrame, Windows], DataFrame]
 
@@ -35,11 +35,14 @@ class Groups:
 
     Sizes are counted once, on first use, from the key columns alone. They include repeated rows,
     so a flood of copies makes a group large too. The methods take the table itself or any rows
-    derived from it.
+    derived from it. A ``cost`` above 1 lowers the limit for work that is heavier than a window.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str], order: Sequence[str] = ()):
+    def __init__(
+        self, table: DataFrame, keys: Sequence[str], order: Sequence[str] = (), cost: int = 1
+    ):
         self._table = table
+        self._cost = cost
         self.keys = list(keys)
         self.order = list(order)
 
@@ -47,6 +50,7 @@ class Groups:
     def _large(self) -> _Large | None:
         spark = self._table.sparkSession
         limit = int(spark.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))
+        limit = math.ceil(limit / self._cost)
         sizes = self._table.groupBy(*self.keys).count().where(f"count > {limit}")
         found = fetch_if_small(sizes)
         if found is None:
@@ -120,6 +124,11 @@ def per_parsed_file(rows: DataFrame, steps: Steps) -> DataFrame:
     return steps(rows, WholeGroups(["run_id"], ["row_idx"]))
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows that are small but lead to much work. Spark would merge them by size."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number a whole table from 0 without gaps, by a range sort and an offset per partition."""
     placed = rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id())

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from trialmill.functions.sql import assign, named, record
-from trialmill.scale.groups import Groups
+from trialmill.scale.groups import Groups, spread
 from trialmill.scale.lookups import broadcast_if_small
 from trialmill.scale.staging import checkpoint
 
@@ -44,6 +44,11 @@ class Recurrence:
     max_steps: str
 
 
+def iteration_groups(table: DataFrame, keys: Sequence[str]) -> Groups:
+    """The groups of the table that items come from, sized for several passes over each."""
+    return Groups(table, keys, cost=4)
+
+
 def settle(items: DataFrame, groups: Groups, recurrence: Recurrence) -> DataFrame:
     """From the groups' keys and a column ``item``, give each group's ``n_items`` and ``state``."""
     return groups.route(
@@ -64,7 +69,8 @@ def _within_rows(items: DataFrame, keys: Sequence[str], rule: Recurrence) -> Dat
     last = f"""aggregate(sequence(1, int({rule.max_steps})), {rule.start},
                          (state, turn) -> IF(state.done, state, {step}),
                          state -> IF(state.done, state, {_UNSETTLED}))"""
-    gathered = items.groupBy(*keys).agg(*named(n_items="count(*)", items="collect_list(item)"))
+    groups = spread(items, *keys).groupBy(*keys)
+    gathered = groups.agg(*named(n_items="count(*)", items="collect_list(item)"))
     return assign(gathered, state=last).drop("items")
 
 

@@ -52,7 +52,7 @@ def tally(rows: DataFrame, /, *columns: str, **marks: str) -> DataFrame:
 
 
 def count_earlier(stretches: DataFrame, windows: Windows, *sets: str) -> DataFrame:
-    """For each bit set add ``<set>_before``, its number of rows in the group's earlier stretches."""
+    """For each bit set add ``<set>_before``, its number of rows in all earlier stretches."""
     sums = {f"{name}_before": RunningSum(f"bit_count({name})") for name in sets}
     own = {name: f"{name} - {each.sql}" for name, each in sums.items()}
     return assign(windows.annotate(stretches, **sums), **own)

@@ -15,6 +15,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from trialmill.functions.sql import identifier, named
 from trialmill.scale.staging import checkpoint
 
 _FIRST, _LAST = Window.unboundedPreceding, Window.unboundedFollowing
@@ -131,7 +132,7 @@ class Windows:
         return replace(self, keys=[*self.keys, *keys])
 
     def distinct(self, rows: DataFrame) -> DataFrame:
-        """Keep one of the rows that share a group and a place in its order."""
+        """Keep one of the rows that share a group and a place in its order. They must be copies."""
         raise NotImplementedError
 
     def annotate(self, rows: DataFrame, /, **measures: Measure) -> DataFrame:
@@ -160,7 +161,9 @@ class SlicedGroups(Windows):
     n_slices: int
 
     def distinct(self, rows: DataFrame) -> DataFrame:
-        return rows.dropDuplicates([*self.keys, *self.order])
+        # Grouping by all columns hashes them, where keeping the first of each would sort.
+        copies = rows.groupBy(*map(identifier, rows.columns)).agg(*named(_copies="count(*)"))
+        return copies.drop("_copies")
 
     def annotate(self, rows: DataFrame, /, **measures: Measure) -> DataFrame:
         if not measures:

@@ -18,7 +18,18 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructField, StructType
 
-from trialmill.functions.sql import assign, identifier, literal, named, text_array
+from trialmill.functions.sql import (
+    assign,
+    assign_once,
+    identifier,
+    is_one_of,
+    literal,
+    literals,
+    named,
+    record,
+    text_array,
+)
+from trialmill.scale.groups import spread
 from trialmill.sinks.outputs import Version
 from trialmill.sources.delimited import Dialect, read_records
 from trialmill.sources.schemas import EXTRA_COLUMNS, Columns
@@ -54,9 +65,15 @@ class FileLayout:
                           IF(piece = 0, '', concat('.', string(piece))))"""
 
     def quoted(self, text: str) -> str:
-        special = literal(f'[{self.dialect.separator}"\r\n]')
-        enclosed = f"""concat('"', replace({text}, '"', '""'), '"')"""
-        return f"IF({text} RLIKE {special}, {enclosed}, {text})"
+        special = " OR ".join(f"contains({text}, {literal(c)})" for c in self.separator + '"\r\n')
+        return f"""IF({special}, concat('"', replace({text}, '"', '""'), '"'), {text})"""
+
+    def joined(self, cells: str) -> str:
+        return f"array_join({cells}, {literals([self.separator, self.dialect.null_texts[0]])})"
+
+    @property
+    def separator(self) -> str:
+        return self.dialect.separator
 
 
 def render_run_files(
@@ -68,47 +85,44 @@ def render_run_files(
     the file, undeclared ones included.
     """
     kinds = dict(rows.dtypes)
-    others = sorted(set(kinds) - {*keys, position, EXTRA_COLUMNS, *layout.leading})
-    columns = [*layout.leading, *others]
-    texts = ", ".join(
-        layout.quoted(identifier(name)) if kinds[name] == "string" else f"string({identifier(name)})"
-        for name in columns
-    )
-    cells, extra_names = f"array({texts})", text_array([])
+    optional = sorted(set(kinds) - {*keys, position, EXTRA_COLUMNS, *layout.leading})
+
+    def texts(columns: Sequence[str]) -> str:
+        cells = (
+            layout.quoted(identifier(name)) if kinds[name] == "string" else identifier(name)
+            for name in columns
+        )
+        return "CAST(array({}) AS array<string>)".format(", ".join(map("string({})".format, cells)))
+
+    cells, extra_names = texts(optional), text_array([])
     if EXTRA_COLUMNS in kinds:
-        unclaimed = f"(name, cell) -> NOT array_contains({text_array(columns)}, name)"
+        unclaimed = f"(name, cell) -> NOT {is_one_of('name', [*layout.leading, *optional])}"
         rows = assign(rows, **{EXTRA_COLUMNS: f"map_filter({EXTRA_COLUMNS}, {unclaimed})"})
         cells += f" || transform(map_values({EXTRA_COLUMNS}), cell -> {layout.quoted('cell')})"
         extra_names = f"map_keys({EXTRA_COLUMNS})"
+    line = record(position=position, start=layout.joined(texts(layout.leading)), cells=cells)
+    piece = f"{position} div {ROWS_PER_FILE}"
     tables = (
-        rows.select(
-            *keys,
-            *named(
-                piece=f"{position} div {ROWS_PER_FILE}",
-                extra_names=extra_names,
-                line=f"struct({position}, {cells} AS cells)",
-            ),
-        )
+        rows.select(*keys, *named(piece=piece, extra_names=extra_names, line=line))
         .groupBy(*keys, "piece", "extra_names")
-        .agg(*named(lines="sort_array(collect_set(line)).cells"))
+        .agg(*named(lines="sort_array(collect_set(line))"))
     )
-    return _with_content(tables, layout, columns).select(
+    return _with_content(tables, layout, optional).select(
         *keys, "piece", *named(path=layout.path(), n_rows="bigint(size(lines))"), "content"
     )
 
 
-def _with_content(tables: DataFrame, layout: FileLayout, columns: Sequence[str]) -> DataFrame:
-    """Choose and order each table's columns, and join its header and ``lines`` into text."""
-    n_leading = len(layout.leading)
+def _with_content(tables: DataFrame, layout: FileLayout, optional: Sequence[str]) -> DataFrame:
+    """Choose and order each table's optional columns, and join its header and ``lines``."""
     shown = f"""sort_array(filter(
-        transform({text_array(columns)} || extra_names,
-                  (name, place) -> struct(least(place, {n_leading}) AS rank, name, place)),
-        each -> each.place < {n_leading} OR exists(lines, line -> line[each.place] IS NOT NULL)))"""
-    separator, null_text = literal(layout.dialect.separator), literal(layout.dialect.null_texts[0])
-    header = f"array_join(transform(shown, each -> {layout.quoted('each.name')}), {separator})"
-    line = f"array_join(transform(places, place -> line[place]), {separator}, {null_text})"
+        transform({text_array(optional)} || extra_names, (name, place) -> struct(name, place)),
+        each -> exists(lines, line -> line.cells[each.place] IS NOT NULL)))"""
+    names = f"{text_array(layout.leading)} || shown.name"
+    header = layout.joined(f"transform({names}, name -> {layout.quoted('name')})")
+    cells = "transform(shown, each -> line.cells[each.place])"
+    line = layout.joined(f"array(line.start) || {cells}" if layout.leading else cells)
     content = f"concat({header}, '\\n', array_join(transform(lines, line -> {line}), '\\n'), '\\n')"
-    return assign(assign(assign(tables, shown=shown), places="shown.place"), content=content)
+    return assign(assign_once(tables, shown=shown), content=content)
 
 
 def write_run_files(version: Version, name: str, files: DataFrame) -> DataFrame:
@@ -155,14 +169,13 @@ def read_run_files(
 
     manifest = version.table(f"{name}_manifest")
     keys = [column for column in manifest.columns if column not in ("piece", "path", "n_rows")]
-    # The manifest is far smaller than the files, so its own size must not set the parallelism.
-    n_tasks = int(version.spark.conf.get("spark.sql.shuffle.partitions"))
     manifest = assign(
-        manifest.repartition(n_tasks, *keys),
+        manifest,
         n_before=f"sum(n_rows) OVER (PARTITION BY {', '.join(keys)} ORDER BY piece) - n_rows",
     )
     schema = StructType([*manifest.schema, StructField("content", StringType())])
-    rows = read_records(manifest.mapInArrow(load, schema), dialect, columns, [*keys, "n_before"])
+    files = spread(manifest, "path").mapInArrow(load, schema)
+    rows = read_records(files, dialect, columns, [*keys, "n_before"])
     place = "coalesce(n_before + row_idx, raise_error(concat('damaged file of run ', run_id)))"
     return rows.selectExpr(*keys, f"{place} AS {position}", *columns)
 

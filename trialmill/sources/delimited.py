@@ -75,17 +75,14 @@ def split_files(files: DataFrame, dialect: Dialect) -> DataFrame:
 
 
 def read_records(
-    files: DataFrame,
-    dialect: Dialect,
-    columns: Columns,
-    carry: Sequence[str],
-    keep_extra: bool = False,
+    files: DataFrame, dialect: Dialect, columns: Columns, carry: Sequence[str]
 ) -> DataFrame:
     """Parse files into typed rows with ``status``, ``row_idx`` and the files' ``carry`` columns.
 
     Columns bind by lower-cased name. Absent columns, the end of a short record and cells that do
-    not fit their type are null. A file that gives no records leaves one row with a null
-    ``row_idx``, so that a single pass yields both the data and the quarantine list.
+    not fit their type are null. Undeclared columns come along as a map. A file that gives no
+    records leaves one row with a null ``row_idx``, so that a single pass yields both the data and
+    the quarantine list.
     """
     split = assign(split_files(files, dialect), header="transform(header, name -> lower(name))")
     places = ", ".join(f"int(array_position(header, {literal(name)})) - 1" for name in columns)
@@ -104,7 +101,6 @@ def read_records(
     for n, (name, kind) in enumerate(columns.items()):
         cell = f"get(cells, get(places, {n}))"
         values[name] = dialect.text(cell) if kind == "string" else to_type(cell, kind)
-    if keep_extra:
-        entry = f"struct(each.name, {dialect.text('get(cells, each.place)')})"
-        values[EXTRA_COLUMNS] = f"map_from_entries(transform(extra, each -> {entry}))"
+    entry = f"struct(each.name, {dialect.text('get(cells, each.place)')})"
+    values[EXTRA_COLUMNS] = f"map_from_entries(transform(extra, each -> {entry}))"
     return rows.select(*carry, "status", *named(**values))

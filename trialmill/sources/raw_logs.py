@@ -29,7 +29,7 @@ ESSENTIAL_COLUMNS = (
 def parse_raw_files(deliveries: DataFrame) -> DataFrame:
     """Parse the current version of each log. Feed the result to ``log_rows`` and ``unreadable``."""
     files = current_versions(deliveries)
-    return read_records(files, RAW_CSV, LOG_PAYLOAD, ["path", "received_at"], keep_extra=True)
+    return read_records(files, RAW_CSV, LOG_PAYLOAD, ["path", "received_at"])
 
 
 def log_rows(parsed: DataFrame) -> DataFrame:
@@ -46,18 +46,15 @@ def log_rows(parsed: DataFrame) -> DataFrame:
 
 def file_manifest(deliveries: DataFrame) -> DataFrame:
     """Describe each delivered log before the ETL runs: versions, output names and soundness."""
-    versions = (
-        deliveries.groupBy("path")
-        .agg(*named(n_versions="count(DISTINCT received_at)"))
-    )
+    versions = deliveries.groupBy("path").agg(*named(n_versions="count(DISTINCT received_at)"))
     header = "transform(header, name -> lower(name))"
+    missing = f"array_except({text_array(ESSENTIAL_COLUMNS)}, {header})"
     files = split_files(current_versions(deliveries), RAW_CSV).select(
         "path",
         "status",
         *named(
             n_records="IF(status = 'ok', bigint(size(records)), NULL)",
-            missing_columns=f"""IF(status = 'ok',
-                                   array_except({text_array(ESSENTIAL_COLUMNS)}, {header}), NULL)""",
+            missing_columns=f"IF(status = 'ok', {missing}, NULL)",
         ),
     )
     return files.join(versions, "path", "left").select(

@@ -121,9 +121,9 @@ class OmissionStreakStream(StreamJob):
             .agg(*named(first="min(row_idx)", last="max(row_idx)", n="count(row_idx)"))
         )
         matters = f"n >= {self._streak_length} OR responses_before IN (0, n_responses)"
-        piece = "struct(responses_before, first, last, n)"
+        piece = f"IF({matters}, struct(responses_before, first, last, n), NULL)"
         blocks = pieces.groupBy("run_id", "block", "n_responses")
-        self.streaks.replace(blocks.agg(*named(pieces=f"collect_list(IF({matters}, {piece}, NULL))")))
+        self.streaks.replace(blocks.agg(*named(pieces=f"collect_list({piece})")))
 
     def result(self) -> DataFrame:
         earlier = "sum(n_responses) OVER (PARTITION BY run_id ORDER BY block) - n_responses"

@@ -62,7 +62,10 @@ class Catalog:
         rows = table.take(MAX_CATALOG_ENTRIES + 1)
         if len(rows) > MAX_CATALOG_ENTRIES:
             raise ValueError(f"a task catalog has at most {MAX_CATALOG_ENTRIES} entries")
-        entries = (CatalogEntry(r.exp_id, r.label, r.task, tuple(r.event_drop_columns)) for r in rows)
+        entries = (
+            CatalogEntry(row.exp_id, row.label, row.task, tuple(row.event_drop_columns))
+            for row in rows
+        )
         return cls(tuple(sorted(entries, key=lambda entry: entry.task)))
 
     def __iter__(self) -> Iterator[CatalogEntry]:
