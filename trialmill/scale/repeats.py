@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from trialmill.functions.sql import assign, identifier, named
 from trialmill.scale.windows import RunningSum, Windows
@@ -27,8 +26,9 @@ def distinct_rows(rows: DataFrame, columns: Sequence[str] | None = None) -> Data
     shared = [name for name in wanted if name in _USUALLY_CONSTANT]
     own = ", ".join(identifier(name) for name in wanted if name not in shared)
     return (
-        rows.groupBy(*shared, F.expr(f"row_idx div {_ROWS_PER_BUNDLE}"))
-        .agg(*named(bundle=f"collect_set(struct({own}))"))
+        rows.select(*shared, *named(span=f"row_idx div {_ROWS_PER_BUNDLE}", row=f"struct({own})"))
+        .groupBy(*shared, "span")
+        .agg(*named(bundle="collect_set(row)"))
         .selectExpr(*shared, "inline(bundle)")
         .selectExpr(*map(identifier, wanted))
     )

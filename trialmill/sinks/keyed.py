@@ -51,9 +51,12 @@ class KeyedTable:
             entries = entries.unionByName(claims, allowMissingColumns=True)
         return _rows(self._append(entries, snapshot=False))
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later changes do not affect the returned rows."""
-        return _rows(self._entries())
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """The table as it is now. Later changes do not affect the returned rows.
+
+        ``among`` has some of the key columns and picks rows before any are ranked or shuffled.
+        """
+        return _rows(self._entries(among))
 
     def compact(self) -> None:
         """Fold all changes into one snapshot, after which no earlier version is read again."""
@@ -73,9 +76,12 @@ class KeyedTable:
                 break
         return versions or [self._output.current()]
 
-    def _entries(self) -> DataFrame:
+    def _entries(self, among: DataFrame | None = None) -> DataFrame:
         versions = self._live_versions()
         entries = self._spark.read.parquet(*(escape_glob(each.path("rows")) for each in versions))
+        if among is not None:
+            wanted = entries.join(among, among.columns, "left_semi")
+            entries = wanted.select(*entries.columns)
         if len(versions) == 1:
             return entries
         # Where the later change wins, the oldest and usually largest one need not compete.

@@ -1,87 +1,106 @@
-"""Streams of log rows and events. State holds what was seen, so a batch rereads nothing."""
+"""Streams of log rows and events.
+
+A repeat may come at any time, so the state has to remember every row. It does so as one set per
+block of a run's rows and not as one key per row. That makes it far smaller, lets copies collapse
+before the shuffle, and keeps even the longest run from growing one entry without limit.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from trialmill.functions.sql import assign, named
 from trialmill.functions.timing import utc_day
 from trialmill.functions.trials import OMITTED, RESPONSE_DUE
-from trialmill.operators.runs import SCAN_START
+from trialmill.operators.runs import TRIGGER
 from trialmill.settings import QcRules
 from trialmill.sinks.keyed import KeyedTable
 from trialmill.streaming.base import StreamJob
 
-_ROW = ["run_id", "row_idx"]
+BLOCK_ROWS = 4096
 
 
-class RunAssemblyStream(StreamJob):
-    """Tracks uploads of log rows. A run is ``complete`` once it has ended and has no gaps."""
+class _BlockTotals(StreamJob):
+    """Stores a summary of each block, and sums up anew the ``keys`` whose blocks have changed."""
+
+    keys: Sequence[str]
+    per_block: Mapping[str, str]
+    per_key: Mapping[str, str]
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.runs = KeyedTable(spark, f"{folder}/runs", ["run_id"])
+        self._block = list(dict.fromkeys([*self.keys, "run_id", "block"]))
+        self.blocks = KeyedTable(spark, f"{folder}/blocks", self._block)
+        self.totals = KeyedTable(spark, f"{folder}/totals", self.keys)
 
     def updates(self, stream: DataFrame) -> DataFrame:
-        n_missing = "max(row_idx) + 1 - count(*)"
-        ended = "max_by(trial_id <=> 'end', row_idx)"
-        rows = stream.select(*_ROW, "trial_id", "time_elapsed", "received_at").dropDuplicates(_ROW)
-        return rows.groupBy("run_id").agg(
-            *named(
-                n_rows="count(*)",
-                n_missing=n_missing,
-                trigger_time=SCAN_START.sql,
-                ended=ended,
-                complete=f"{ended} AND {n_missing} = 0",
-                first_received="min(received_at)",
-                last_received="max(received_at)",
-            )
-        )
+        rows = assign(stream, block=f"row_idx div {BLOCK_ROWS}")
+        return rows.groupBy(*self._block).agg(*named(**self.per_block))
 
     def store(self, batch: DataFrame) -> None:
-        self.runs.replace(batch)
+        changed = self.blocks.replace(batch).select(*self.keys).distinct()
+        blocks = self.blocks.read(among=changed)
+        self.totals.replace(blocks.groupBy(*self.keys).agg(*named(**self.per_key)))
 
     def result(self) -> DataFrame:
-        return self.runs.read()
+        return self.totals.read()
+
 
+class RunAssemblyStream(_BlockTotals):
+    """Tracks uploads of log rows. A run is ``complete`` once it has ended and has no gaps."""
 
-class OmissionMonitorStream(StreamJob):
+    keys = ("run_id",)
+    per_block = {
+        "n": "size(collect_set(row_idx))",
+        "last_row": "max(struct(row_idx, trial_id <=> 'end' AS is_end))",
+        "last_trigger": f"max(IF(trial_id = '{TRIGGER}', struct(row_idx, time_elapsed), NULL))",
+        "earliest": "min(received_at)",
+        "latest": "max(received_at)",
+    }
+    per_key = {
+        "n_rows": "sum(n)",
+        "n_missing": "max(last_row).row_idx + 1 - sum(n)",
+        "trigger_time": "max(last_trigger).time_elapsed",
+        "ended": "max(last_row).is_end",
+        "complete": "max(last_row).is_end AND max(last_row).row_idx + 1 = sum(n)",
+        "first_received": "min(earliest)",
+        "last_received": "max(latest)",
+    }
+
+
+class OmissionMonitorStream(_BlockTotals):
     """Omissions and response times per recording day and task. Late rows update their day."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.days = KeyedTable(spark, f"{folder}/days", ["recording_day", "task"])
+    keys = ("recording_day", "task")
+    per_block = {
+        "n": "size(collect_set(event))",
+        "n_omitted": "size(filter(collect_set(event), each -> each.omitted))",
+        "n_timed": "size(array_compact(collect_set(event).rt))",
+        "rt_sum": "aggregate(collect_set(event).rt, 0D, (total, rt) -> total + coalesce(rt, 0))",
+    }
+    per_key = {
+        "n_events": "sum(n)",
+        "n_omissions": "sum(n_omitted)",
+        "omission_share": "sum(n_omitted) / sum(n)",
+        "mean_rt": "try_divide(sum(rt_sum), sum(n_timed))",
+    }
 
     def updates(self, stream: DataFrame) -> DataFrame:
-        day = named(recording_day=utc_day("recorded_at"))
-        return (
-            stream.where("worker_id IS NOT NULL")
-            .select(*_ROW, *day, "task", "key_press", "response_time")
-            .dropDuplicates(_ROW)
-            .groupBy("recording_day", "task")
-            .agg(
-                *named(
-                    n_events="count(*)",
-                    n_omissions=f"count_if({OMITTED})",
-                    omission_share=f"count_if({OMITTED}) / count(*)",
-                    mean_rt="avg(response_time)",
-                )
-            )
+        events = assign(
+            stream.where("worker_id IS NOT NULL"),
+            recording_day=utc_day("recorded_at"),
+            event=f"struct(row_idx, {OMITTED} AS omitted, response_time AS rt)",
         )
-
-    def store(self, batch: DataFrame) -> None:
-        self.days.replace(batch)
-
-    def result(self) -> DataFrame:
-        return self.days.read()
+        return super().updates(events)
 
 
 class OmissionStreakStream(StreamJob):
     """Alerts for streaks of omissions. A late row can lengthen, split or withdraw one.
 
-    State is kept per block of a run's rows, so that none grows without limit. A batch stores the
-    streaks of the blocks that it changes. A short streak at the edge of a block is stored too,
-    since it may go on in the next, and ``result`` joins such pieces.
+    A batch stores the streaks of the blocks that it changes. A short streak at the edge of a block
+    is stored too, since it may go on in the next, and ``result`` joins such pieces.
     """
 
     def __init__(
@@ -89,7 +108,7 @@ class OmissionStreakStream(StreamJob):
         spark: SparkSession,
         folder: str,
         streak_length: int = QcRules.streak_length,
-        block_rows: int = 4096,
+        block_rows: int = BLOCK_ROWS,
     ):
         super().__init__(spark, folder)
         self._streak_length = streak_length

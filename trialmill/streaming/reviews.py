@@ -48,7 +48,7 @@ class ReviewLedgerStream(StreamJob):
 
     def store(self, batch: DataFrame) -> None:
         with cached(batch.distinct()) as new:
-            known = self.ledger.read().join(new, "worker_id", "left_semi")
+            known = self.ledger.read(among=new.select("worker_id").distinct())
             flags = known.selectExpr(*PAIR, "explode(reasons) AS reason").unionByName(new)
             self.ledger.replace(self._entries(flags))
 
