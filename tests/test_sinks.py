@@ -6,7 +6,7 @@ import pytest
 
 from tests.support import column, table
 from trialmill.plans.event_etl import export_event_files
-from trialmill.sinks import run_files
+from trialmill.sinks import keyed, run_files
 from trialmill.sinks.keyed import KeyedTable
 from trialmill.sinks.outputs import Output
 
@@ -53,6 +53,15 @@ def test_a_change_replaces_whole_keys(spark, tmp_path):
     assert len({Path(file).parent for file in stored.read().inputFiles()}) == 1
 
 
+def test_a_long_series_of_changes_is_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "COMPACT_EVERY", 3)
+    stored = KeyedTable(spark, tmp_path, ["key"])
+    for number, key in enumerate("abca"):
+        stored.replace(values(spark, (key, number, "x")))
+    assert sorted(stored.read().collect()) == [("a", 3, "x"), ("b", 1, "x"), ("c", 2, "x")]
+    assert len({Path(file).parent for file in stored.read().inputFiles()}) == 2
+
+
 def test_an_older_version_never_wins_even_after_compaction(spark, tmp_path):
     stored = KeyedTable(spark, tmp_path, ["key"], newest_by="version")
     stored.replace(values(spark, ("a", 5, "new")), touched=values(spark, ("b", 5, "")))
@@ -75,6 +84,17 @@ def test_exported_files_have_their_run_names_and_stay_inside_the_folder(spark, t
     assert line.split("\t")[:2] == ["1.0", "n/a"]
 
 
+def test_files_also_go_to_a_store_that_only_spark_reaches(spark, tmp_path):
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop.set("fs.viewfs.mounttable.lab.link./share", tmp_path.as_uri())
+    texts = {"a/b.tsv": "two\nlines", "c.tsv": "plain"}
+    rows = [{"run_id": run_id, "row_idx": 0, "trial_id": text} for run_id, text in texts.items()]
+    output = Output(spark, "viewfs://lab/share/out")
+    exported = export_event_files(table(spark, "task_events", rows), output)
+    assert dict(exported.select("run_id", "trial_id").collect()) == texts
+    assert (output.current().folder / "events" / "path=c.tsv").exists()
+
+
 def test_a_very_long_run_continues_in_further_files(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(run_files, "ROWS_PER_FILE", 10)
     rows = [{"run_id": "a.tsv", "row_idx": n, "onset": n} for n in (0, 4, 4, 12, 45, 46)]

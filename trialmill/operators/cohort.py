@@ -71,10 +71,11 @@ class Cohort:
         """
         conditions = {"present": "true", **(sets or {})}
         summary = {name: f"bit_or(IF({sql}, rows, 0))" for name, sql in conditions.items()}
-        summary["entries"] = f"collect_list(struct({', '.join(marks)}, rows))"
+        summary["entries"] = "collect_list(entry)"
 
         def gathered(counted: DataFrame, windows: Windows) -> DataFrame:
-            stretches = counted.groupBy(*PAIR, "run_id", "stretch").agg(*named(**summary))
+            entries = assign(counted, entry=f"struct({', '.join(marks)}, rows)")
+            stretches = entries.groupBy(*PAIR, "run_id", "stretch").agg(*named(**summary))
             return steps(stretches, windows.ordered_by("run_id", "stretch"))
 
         return self.pairs.with_windows(self.tally(**marks), gathered)

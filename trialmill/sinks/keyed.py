@@ -15,6 +15,9 @@ from trialmill.folders import escape_glob
 from trialmill.functions.sql import assign, named
 from trialmill.sinks.outputs import Output, Version
 
+# A table is compacted after this many versions, so that reading never opens more of them.
+COMPACT_EVERY = 100
+
 _SNAPSHOT = "_SNAPSHOT"
 
 
@@ -49,7 +52,10 @@ class KeyedTable:
         if touched is not None:
             claims = assign(touched.select(*self._keys, *self._newest_by), _is_row="false")
             entries = entries.unionByName(claims, allowMissingColumns=True)
-        return _rows(self._append(entries, snapshot=False))
+        stored = self._append(entries, snapshot=False)
+        if self._output.current().number % COMPACT_EVERY == 0:
+            self.compact()
+        return _rows(stored)
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
         """The table as it is now. Later changes do not affect the returned rows.

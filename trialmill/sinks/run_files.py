@@ -7,16 +7,10 @@ lists the files, so that reading them back needs no listing of the tree.
 
 from __future__ import annotations
 
-import posixpath
-import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from urllib.parse import quote
 
-import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StringType, StructField, StructType
 
 from trialmill.functions.sql import (
     assign,
@@ -29,16 +23,14 @@ from trialmill.functions.sql import (
     record,
     text_array,
 )
-from trialmill.scale.groups import spread
 from trialmill.sinks.outputs import Version
+from trialmill.sinks.text_trees import text_tree
 from trialmill.sources.delimited import Dialect, read_records
 from trialmill.sources.schemas import EXTRA_COLUMNS, Columns
 
 # A longer run goes on in ``<name>.1``, ``<name>.2`` and so on, which bounds the work per file.
 ROWS_PER_FILE = 100_000
 
-# Hadoop's names for the stores that Arrow knows by another.
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _PLAIN_PATH = r"\A(?:[A-Za-z0-9][\w-]{0,99}/){0,8}[A-Za-z0-9][\w.-]{0,199}\z"
 
 
@@ -126,60 +118,18 @@ def _with_content(tables: DataFrame, layout: FileLayout, optional: Sequence[str]
 
 
 def write_run_files(version: Version, name: str, files: DataFrame) -> DataFrame:
-    """Store rendered files below ``name``, and return their stored manifest.
-
-    A file is written under a name of its own and then moved into place, so that a task that is
-    lost, retried or run twice leaves no partial file.
-    """
-    root = _arrow_uri(version, name)
-
-    def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = FileSystem.from_uri(root)
-        draft_name = f".{uuid.uuid4().hex}.draft"
-        for batch in batches:
-            for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-                folder = posixpath.dirname(f"{base}/{path}")
-                system.create_dir(folder)
-                with system.open_output_stream(f"{folder}/{draft_name}", compression=None) as out:
-                    out.write(content.as_buffer())
-                system.move(f"{folder}/{draft_name}", f"{base}/{path}")
-            yield batch.drop_columns(["content"])
-
-    manifest = files.mapInArrow(store, files.drop("content").schema)
-    return version.write_table(f"{name}_manifest", manifest)
+    """Store rendered files below ``name``, and return their stored manifest."""
+    return version.write_table(f"{name}_manifest", text_tree(version.folder, name).store(files))
 
 
 def read_run_files(
     version: Version, name: str, dialect: Dialect, columns: Columns, position: str
 ) -> DataFrame:
     """Read stored files back: the run's keys, each line's ``position`` in it, and ``columns``."""
-    root = _arrow_uri(version, name)
-
-    def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = FileSystem.from_uri(root)
-
-        def text(path: str) -> bytes:
-            with system.open_input_stream(f"{base}/{path}", compression=None) as stream:
-                return stream.read()
-
-        for batch in batches:
-            for few in pa.Table.from_batches([batch]).to_batches(max_chunksize=32):
-                texts = [text(path) for path in few["path"].to_pylist()]
-                yield few.append_column("content", pa.array(texts, few["path"].type))
-
     manifest = version.table(f"{name}_manifest")
     keys = [column for column in manifest.columns if column not in ("piece", "path", "n_rows")]
-    manifest = assign(
-        manifest,
-        n_before=f"sum(n_rows) OVER (PARTITION BY {', '.join(keys)} ORDER BY piece) - n_rows",
-    )
-    schema = StructType([*manifest.schema, StructField("content", StringType())])
-    files = spread(manifest, "path").mapInArrow(load, schema)
+    earlier = f"sum(n_rows) OVER (PARTITION BY {', '.join(keys)} ORDER BY piece) - n_rows"
+    files = text_tree(version.folder, name).load(assign(manifest, n_before=earlier))
     rows = read_records(files, dialect, columns, [*keys, "n_before"])
     place = "coalesce(n_before + row_idx, raise_error(concat('damaged file of run ', run_id)))"
     return rows.selectExpr(*keys, f"{place} AS {position}", *columns)
-
-
-def _arrow_uri(version: Version, name: str) -> str:
-    scheme, _, rest = (version.folder / name).qualified().partition(":")
-    return f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}"
