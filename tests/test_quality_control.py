@@ -10,6 +10,7 @@ from trialmill.operators import exclusions, scan_quality, scores, truncation
 from trialmill.operators.cohort import Cohort
 from trialmill.operators.conditions import condition_accuracy
 from trialmill.operators.outliers import is_outlier, z_scores
+from trialmill.plans.screening import screen_until_stable
 from trialmill.queries.index import statement
 from trialmill.queries.screening import qc_until_stable
 from trialmill.settings import QcRules
@@ -189,6 +190,13 @@ def test_repeated_screening_matches_repeating_the_statement(spark, sample_folder
     assert_same_rows(qc_until_stable(spark, sample_folder), list(history.values()))
 
 
+def test_a_late_starter_who_also_gives_up_is_cut_in_two_passes(spark):
+    subjects = {f"s{n}": trials("R" * 30) for n in range(40)}
+    subjects["late"] = trials("xxx" + "R" * 22 + "xxxxx")
+    found = screen_until_stable(cohort(spark, "stroop", subjects)).collect()
+    assert found == [("late", "stroop", 30, 22, 1, 2)]
+
+
 def test_motion_on_the_limits_passes(spark):
     scans = spark.sql(
         "FROM VALUES (0.5D, 1.2D), (0.51D, NULL), (NULL, 1.3D), (NULL, NULL) t(fd_mean, dvars_std)"

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
@@ -42,6 +42,10 @@ class QualityControl:
         tasks = study.catalog.behavior_tasks
         return cls(Screening(cohort, rules), study["manual_flags"], study["scan_reviews"], tasks)
 
+    def under(self, rules: QcRules) -> QualityControl:
+        """The same cohort and ratings under other rules."""
+        return replace(self, screening=Screening(self.screening.cohort, rules))
+
     def missing_data(self) -> DataFrame:
         return exclusions.missing_data_flags(self.screening.final, self.tasks)
 

@@ -7,6 +7,7 @@ joined to a few figures per task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import cached_property, reduce
 from itertools import count
 
@@ -24,12 +25,14 @@ from trialmill.operators.profiles import (
     score_rows,
     with_scores,
 )
-from trialmill.operators.truncation import SHORTENED
+from trialmill.operators.truncation import SHORTENED, worth_checking
 from trialmill.scale.lookups import broadcast_if_small
 from trialmill.scale.staging import checkpoint, stage
 from trialmill.settings import QcRules
 from trialmill.tasks import PAIR
 
+_TRIMS = "decision = 'trim_head'"
+
 
 def score_tasks(cohort: Cohort, rules: QcRules = QcRules()) -> DataFrame:
     """One row per pair and accuracy metric, before any truncation."""
@@ -52,16 +55,22 @@ def _assess(scored: DataFrame, rules: QcRules) -> DataFrame:
     return assign_once(compared, z=farthest, omission_rate=metric(OMISSION_RATE)).drop("pools")
 
 
+def _decide(profiles: DataFrame, rules: QcRules) -> DataFrame:
+    """Add ``was_cut``, and give each pair that is cut the ``profile`` of what is left."""
+    is_cut = f"({is_outlier(rules.outlier_z)} AND {worth_checking(rules)} AND {SHORTENED})"
+    return assign(
+        _assess(with_scores(profiles), rules).withColumnRenamed("scores", "scores_before"),
+        was_cut=f"{is_cut} <=> true",
+        profile=f"IF({is_cut}, cut_profile, profile)",
+    )
+
+
+@dataclass(frozen=True)
 class Screening:
     """The steps from events to final scores. Each is computed when first asked for, and once."""
 
-    def __init__(
-        self, cohort: Cohort, rules: QcRules = QcRules(), profiles: DataFrame | None = None
-    ):
-        self.cohort = cohort
-        self.rules = rules
-        if profiles is not None:
-            self.profiles = profiles
+    cohort: Cohort
+    rules: QcRules = QcRules()
 
     @cached_property
     def profiles(self) -> DataFrame:
@@ -72,25 +81,18 @@ class Screening:
         return self.profiles.select("worker_id").distinct()
 
     @cached_property
-    def _assessed(self) -> DataFrame:
-        outlying = is_outlier(self.rules.outlier_z)
-        is_cut = f"({outlying} AND {truncation.worth_checking(self.rules)} AND {SHORTENED})"
-        assessed = assign(
-            _assess(with_scores(self.profiles), self.rules),
-            was_cut=f"{is_cut} <=> true",
-            profile=f"IF({is_cut}, cut_profile, profile)",
-        )
-        return checkpoint(assessed.drop("cut_profile").withColumnRenamed("scores", "scores_before"))
+    def _decided(self) -> DataFrame:
+        return checkpoint(_decide(self.profiles, self.rules))
 
     @property
     def scores(self) -> DataFrame:
         """Every pair's metrics before truncation."""
-        return score_rows(self._assessed.withColumnRenamed("scores_before", "scores"))
+        return score_rows(self._decided.withColumnRenamed("scores_before", "scores"))
 
     @cached_property
     def final(self) -> DataFrame:
         """Every pair with its ``profile`` and ``scores`` after truncation; null if none is left."""
-        return with_scores(self._assessed)
+        return with_scores(self._decided)
 
     @property
     def final_scores(self) -> DataFrame:
@@ -99,7 +101,7 @@ class Screening:
     @property
     def triage(self) -> DataFrame:
         """What becomes of each pair with an outlier. No other pair is ever cut."""
-        suspects = self._assessed.where(is_outlier(self.rules.outlier_z))
+        suspects = self._decided.where(is_outlier(self.rules.outlier_z))
         suspects = suspects.select(*PAIR, "omission_rate", *truncation.PLAN)
         return truncation.triage(suspects, self.rules)
 
@@ -178,24 +180,38 @@ def threshold_sweep(
     )
 
 
+def _profiles_after_trims(cohort: Cohort, profiles: DataFrame, rules: QcRules) -> DataFrame:
+    """The profiles and plans that pairs would have after each trim of their head.
+
+    A cut tail takes the first streak with it, so only a trimmed pair can ever be cut again.
+    """
+    later = profiles.where("false")
+    while not (trims := profiles.where(f"{_TRIMS} AND {SHORTENED}")).isEmpty():
+        cohort = truncation.apply_cuts(cohort.of_pairs(trims), trims)
+        profiles = checkpoint(pair_profiles(cohort, rules, with_cuts=True))
+        later = later.unionByName(profiles)
+    return later
+
+
 def screen_until_stable(cohort: Cohort, rules: QcRules = QcRules()) -> DataFrame:
     """Screen again and again until nothing more is cut, since large outliers hide smaller ones.
 
-    Returns the pairs that lost rows, with the first and the last pass that shortened them. Only
-    the events of pairs that have a cut planned enter the loop, and a pass profiles just those
-    pairs anew that it cuts.
+    Returns the pairs that lost rows, with the first and the last pass that shortened them. The
+    cohort only decides when a pair is cut and not where, so the passes need no events.
     """
-    profiles = Screening(cohort, rules).profiles
-    cuttable = cohort.of_pairs(profiles.where(SHORTENED))
+    profiles = checkpoint(pair_profiles(cohort, rules, with_cuts=True))
+    after_trims = _profiles_after_trims(cohort, profiles, rules)
     history = []
     for turn in count(1):
-        cut = Screening(cuttable, rules, profiles).triage.where(SHORTENED)
+        pairs = checkpoint(_decide(profiles, rules).select(*profiles.columns, "was_cut"))
+        cut = pairs.where("was_cut")
         history.append(assign(cut, turn=str(turn)))
         if cut.isEmpty():
             break
-        cuttable = cuttable.with_events(stage(truncation.apply_cuts(cuttable, cut).events))
-        renewed = pair_profiles(cuttable.of_pairs(cut), rules, with_cuts=True)
-        profiles = checkpoint(profiles.join(cut, PAIR, "left_anti").unionByName(renewed))
+        pairs = assign(pairs, n_rows="IF(was_cut, n_kept, n_rows)")
+        trimmed = f"was_cut AND {_TRIMS}"
+        renewed = after_trims.join(pairs.where(trimmed), [*PAIR, "n_rows"], "left_semi")
+        profiles = checkpoint(pairs.where(f"NOT ({trimmed})").drop("was_cut").unionByName(renewed))
     return (
         reduce(DataFrame.unionByName, history)
         .groupBy(*PAIR)

@@ -71,11 +71,9 @@ def exclusion_ledger(
 
 def exclusion_ledger_corrected(spark: SparkSession, folder: str) -> DataFrame:
     """The ledger with the known slips put right, compared with the released one."""
-    corrected, original = concurrently(
-        spark,
-        lambda: _control(spark, folder, QcRules(corrected=True)).ledger,
-        lambda: _control(spark, folder).ledger,
-    )
+    released = _control(spark, folder)
+    revised = released.under(QcRules(corrected=True))
+    corrected, original = concurrently(spark, lambda: revised.ledger, lambda: released.ledger)
     return exclusions.by_source(exclusions.FLAG, in_corrected=corrected, in_original=original)
 
 
