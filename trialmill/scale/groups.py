@@ -27,7 +27,6 @@ class _Large:
     """The large groups. Without ``keys`` they are too many to list, and all count as large."""
 
     keys: DataFrame | None
-    n_slices: int
 
 
 class Groups:
@@ -51,14 +50,13 @@ class Groups:
         spark = self._table.sparkSession
         limit = int(spark.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))
         limit = math.ceil(limit / self._cost)
-        sizes = self._table.groupBy(*self.keys).count().where(f"count > {limit}")
-        found = fetch_if_small(sizes)
+        keys = self._table.groupBy(*self.keys).count().where(f"count > {limit}").drop("count")
+        found = fetch_if_small(keys)
         if found is None:
-            return _Large(None, math.ceil(2 * self._table.count() / limit))
+            return _Large(None)
         if found.num_rows == 0:
             return None
-        keys = F.broadcast(spark.createDataFrame(found, sizes.schema).drop("count"))
-        return _Large(keys, math.ceil(2 * sum(found["count"].to_pylist()) / limit))
+        return _Large(F.broadcast(spark.createDataFrame(found, keys.schema)))
 
     def route(
         self,
@@ -83,7 +81,7 @@ class Groups:
         return self.route(
             rows,
             lambda part: steps(part.repartition(*self.keys), WholeGroups(self.keys, self.order)),
-            lambda part: steps(part, SlicedGroups(self.keys, self.order, self._large.n_slices)),
+            lambda part: steps(part, SlicedGroups(self.keys, self.order, 2 * _n_tasks(rows))),
         )
 
     def in_order(self, rows: DataFrame, steps: Steps) -> DataFrame:
@@ -110,6 +108,10 @@ class Groups:
         return self.route(rows, ordinary, large)
 
 
+def _n_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def run_groups(rows: DataFrame) -> Groups:
     return Groups(rows, ["run_id"], ["row_idx"])
 
@@ -126,7 +128,7 @@ def per_parsed_file(rows: DataFrame, steps: Steps) -> DataFrame:
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition rows that are small but lead to much work. Spark would merge them by size."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(_n_tasks(rows), *keys)
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:

@@ -9,6 +9,7 @@ rows. ``trialmill.scale.groups`` sends each group the way that fits its size.
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -118,7 +119,7 @@ Measure = Total | RunningSum | EarlierMax | Previous | Following
 
 
 @dataclass(frozen=True)
-class Windows:
+class Windows(ABC):
     """Groups of rows by the non-null columns ``keys``, each ascending by the columns ``order``."""
 
     keys: Sequence[str]
@@ -131,13 +132,13 @@ class Windows:
         """The windows of finer groups. Rows with a null key get no meaningful values."""
         return replace(self, keys=[*self.keys, *keys])
 
+    @abstractmethod
     def distinct(self, rows: DataFrame) -> DataFrame:
         """Keep one of the rows that share a group and a place in its order. They must be copies."""
-        raise NotImplementedError
 
+    @abstractmethod
     def annotate(self, rows: DataFrame, /, **measures: Measure) -> DataFrame:
         """Add a column for each measure."""
-        raise NotImplementedError
 
 
 @dataclass(frozen=True)
