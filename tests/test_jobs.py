@@ -87,7 +87,9 @@ def test_behavior_qc_writes_its_sheets_under_the_given_thresholds(spark, odd_fol
     assert list(sheet.WATT_PA_with_rt) == pytest.approx(list(expected.watt_pa_with_rt), nan_ok=True)
     assert {"stroop_Congruent_rt", "stroop_congruent_rt_", "stroop_a.b `c`_rt"} <= set(sheet)
 
-    for name in ("rt_sheet", "accuracy_sheet", "final_accuracy_sheet"):
+    final = read_report(version, "final_accuracy_sheet")
+    assert {"stroop_omission_rate", "stroop_overall_omission_rate", "DPX_truncation"} <= set(final)
+    for name in ("rt_sheet", "accuracy_sheet"):
         n_lines, n_columns = read_report(version, name).shape
         assert version.table(f"{name}_cells").count() == (n_lines - 2) * (n_columns - 2)
     cascade = "missing_more_than_half_the_tasks"

@@ -12,7 +12,7 @@ from trialmill.functions.sql import assign, is_one_of, literal, translate
 from trialmill.operators import runs
 from trialmill.operators.columns import any_value, drop_columns, payload_columns
 from trialmill.operators.features import TaskFeatures
-from trialmill.scale.groups import per_run
+from trialmill.scale.groups import Groups, per_run, run_groups
 from trialmill.scale.lookups import broadcast_if_small
 from trialmill.scale.windows import Windows
 from trialmill.settings import EtlOptions
@@ -96,6 +96,11 @@ class EtlRules:
         verdicts = runs.run_verdicts(rows, windows, self.repairs, self.catalog)
         return verdicts.where(f"status != 'ok' OR {is_one_of('task', self.options.tasks)}")
 
+    def verdicts_of(self, logs: DataFrame, groups: Groups | None = None) -> DataFrame:
+        """``verdicts`` for stored logs. Passing their ``run_groups`` saves counting them again."""
+        examined = logs.select(*runs.EXAMINED_COLUMNS)
+        return (groups or run_groups(logs)).in_order(examined, self.verdicts)
+
 
 def _screen_lookup(drop_rules: DataFrame) -> DataFrame:
     return broadcast_if_small(drop_rules.selectExpr("exp_id AS experiment_exp_id", "trial_id"))

@@ -93,7 +93,8 @@ def movement_times(logs: DataFrame) -> DataFrame:
             *named(trial_start=TRIAL_START, movement_time=MOVEMENT_TIME, responded="rt >= 0"),
         )
 
-    return per_run(logs.where(f"rt IS NOT NULL OR trial_id = '{runs.TRIGGER}'"), steps)
+    timed = logs.where(f"rt IS NOT NULL OR trial_id = '{runs.TRIGGER}'")
+    return per_run(timed.select(*runs.EXAMINED_COLUMNS), steps)
 
 
 def normalise_synonyms(logs: DataFrame, columns: Sequence[str], loose: bool = False) -> DataFrame:

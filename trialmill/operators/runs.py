@@ -7,6 +7,7 @@ a single shuffle.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -52,6 +53,7 @@ _LATER_CONTEXT = {
     "_lost_ticks": RunningSum(f"IF({_REBUILT} AND {_TICK} IS NULL, 1, 0)"),
 }
 _LOGGED_ID = "replace(_logged_id, '__fmri')"
+EXAMINED_COLUMNS = "run_id row_idx exp_id trial_id time_elapsed block_duration rt".split()
 WORKING_COLUMNS = (*_CONTEXT, *_LATER_CONTEXT, "_repair")
 
 
@@ -135,7 +137,8 @@ def validate_runs(logs: DataFrame, repairs: DataFrame, catalog: Catalog) -> Data
     be rebuilt from the very first row; ``name_mismatch``, a path without the task's label;
     ``unpaired_cues`` in task switching; ``ok``.
     """
-    return per_run(logs, lambda rows, windows: run_verdicts(rows, windows, repairs, catalog))
+    steps = partial(run_verdicts, repairs=repairs, catalog=catalog)
+    return per_run(logs.select(*EXAMINED_COLUMNS), steps)
 
 
 def rejected_runs(verdicts: DataFrame) -> DataFrame:

@@ -121,7 +121,7 @@ def write_decisions(version: Version, control: QualityControl) -> DataFrame:
 def run_behavior_qc(study: Study, output: Output, rules: QcRules = QcRules()) -> DataFrame:
     """The whole of quality control, on the stored events as updated by delivered event files.
 
-    Besides ``write_decisions`` it writes three sheets, each with the status of its cells in
+    Besides ``write_decisions`` it writes three sheets, each with the status of its scores in
     ``<sheet>_cells``, the exclusion matrix, the dataset report, and the lists of what could not be
     read or scored. Returns a verdict for each subject and task.
     """
@@ -140,10 +140,14 @@ def run_behavior_qc(study: Study, output: Output, rules: QcRules = QcRules()) ->
         def write_rt_sheet() -> None:
             write_first_sheet("rt_sheet", sheets.rt_sheet_scores(screening.cohort, rules))
 
+        def write_final_sheet() -> None:
+            audit = version.write_table("truncation_audit", screening.truncation_audit())
+            shown = audit.unpivot(PAIR, ["overall_omission_rate", "truncation"], "metric", "value")
+            write_sheet(version, "final_accuracy_sheet", screening.final_scores.unionByName(shown))
+
         def write_findings() -> None:
             findings = {
                 "final_accuracy_sheet_cells": control.final_cells(),
-                "truncation_audit": screening.truncation_audit(),
                 "unpaired_plans": unpaired_plans(screening.profiles.select(*PAIR, "profile.*")),
                 "unidentified_reviews": unidentified_failures(control.scan_reviews),
                 "unreadable_files": unreadable(parsed).distinct(),
@@ -155,7 +159,7 @@ def run_behavior_qc(study: Study, output: Output, rules: QcRules = QcRules()) ->
             study.spark,
             lambda: write_decisions(version, control),
             lambda: write_first_sheet("accuracy_sheet", screening.scores),
-            lambda: write_sheet(version, "final_accuracy_sheet", screening.final_scores),
+            write_final_sheet,
             lambda: write_exclusion_matrix(version, ledger),
             lambda: write_dataset_report(version, control.retained_tasks()),
             write_findings,

@@ -78,7 +78,7 @@ def write_cleaned_tables(logs: DataFrame, rules: EtlRules, output: Output) -> Da
     spark = logs.sparkSession
     runs_of_logs = run_groups(logs)
     cleaned = runs_of_logs.in_order(rules.candidates(logs), partial(cleaning.clean, rules=rules))
-    rejected = runs.rejected_runs(runs_of_logs.in_order(logs, rules.verdicts))
+    rejected = runs.rejected_runs(rules.verdicts_of(logs, runs_of_logs))
     with output.publish() as version:
         tables, _ = concurrently(
             spark,
@@ -106,7 +106,7 @@ def store_event_tables(version: Version, logs: DataFrame, rules: EtlRules) -> Da
     built, verdicts = concurrently(
         spark,
         lambda: stage(runs_of_logs.in_order(rules.candidates(logs), steps), "task"),
-        partial(checkpoint, runs_of_logs.in_order(logs, rules.verdicts)),
+        partial(checkpoint, rules.verdicts_of(logs, runs_of_logs)),
     )
     tables, _ = concurrently(
         spark,

@@ -10,7 +10,6 @@ from trialmill.operators.cleaning import EtlRules
 from trialmill.plans import event_etl
 from trialmill.plans.stores import CohortStore, EventStore
 from trialmill.queries.common import folder_for, logs_in, output_at
-from trialmill.scale.groups import per_run
 from trialmill.sources.deliveries import unreadable
 from trialmill.sources.event_files import event_rows, parse_event_files
 from trialmill.sources.study import Study
@@ -47,7 +46,7 @@ def runs_without_events(spark: SparkSession, folder: str) -> DataFrame:
     """Every run that gives no events, and why."""
     logs, rules = logs_in(spark, folder)
     built = events.build_events(logs, rules)
-    return events.runs_without_events(per_run(logs, rules.verdicts), built)
+    return events.runs_without_events(rules.verdicts_of(logs), built)
 
 
 def _events_of(spark: SparkSession, folder: str, task: str) -> DataFrame:
@@ -88,7 +87,7 @@ def events_motor_stop(spark: SparkSession, folder: str, output: str | None = Non
     Writes them and the run reports, which list the runs whose keys cannot be told.
     """
     logs, rules = logs_in(spark, folder, tasks=(tasks.MOTOR_STOP,))
-    verdicts = per_run(rules.candidates(logs), rules.verdicts)
+    verdicts = rules.verdicts_of(rules.candidates(logs))
     with output_at(spark, output).publish() as version:
         built = version.write_table("events", events.build_events(logs, rules).select(*_STOP_TRIAL))
         event_etl.report_runs(version, verdicts, built)

@@ -76,7 +76,8 @@ class Groups:
         """Run ``steps`` with the windows that fit each group.
 
         Ordinary groups are brought together first, so that all windows and all aggregations within
-        a group share one shuffle.
+        a group share one shuffle. Slices are stored with all their columns, so leave out those
+        that ``steps`` does not need.
         """
         return self.route(
             rows,

@@ -23,26 +23,32 @@ BLOCK_ROWS = 4096
 
 
 class _BlockTotals(StreamJob):
-    """Stores a summary of each block, and sums up anew the ``keys`` whose blocks have changed."""
+    """Stores a summary of each block, and sums up anew the ``keys`` whose blocks have changed.
+
+    ``per_block`` are the streaming aggregates, and ``per_key`` those over the stored summaries.
+    """
 
     keys: Sequence[str]
     per_block: Mapping[str, str]
     per_key: Mapping[str, str]
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, block_rows: int = BLOCK_ROWS):
         super().__init__(spark, folder)
+        self._block_rows = block_rows
         self._block = list(dict.fromkeys([*self.keys, "run_id", "block"]))
         self.blocks = KeyedTable(spark, f"{folder}/blocks", self._block)
         self.totals = KeyedTable(spark, f"{folder}/totals", self.keys)
 
     def updates(self, stream: DataFrame) -> DataFrame:
-        rows = assign(stream, block=f"row_idx div {BLOCK_ROWS}")
+        rows = assign(stream, block=f"row_idx div {self._block_rows}")
         return rows.groupBy(*self._block).agg(*named(**self.per_block))
 
+    def sum_up(self, blocks: DataFrame) -> DataFrame:
+        return blocks.groupBy(*self.keys).agg(*named(**self.per_key))
+
     def store(self, batch: DataFrame) -> None:
         changed = self.blocks.replace(batch).select(*self.keys).distinct()
-        blocks = self.blocks.read(among=changed)
-        self.totals.replace(blocks.groupBy(*self.keys).agg(*named(**self.per_key)))
+        self.totals.replace(self.sum_up(self.blocks.read(among=changed)), touched=changed)
 
     def result(self) -> DataFrame:
         return self.totals.read()
@@ -96,43 +102,38 @@ class OmissionMonitorStream(_BlockTotals):
         return super().updates(events)
 
 
-class OmissionStreakStream(StreamJob):
+class OmissionStreakStream(_BlockTotals):
     """Alerts for streaks of omissions. A late row can lengthen, split or withdraw one.
 
-    A batch stores the streaks of the blocks that it changes. A short streak at the edge of a block
-    is stored too, since it may go on in the next, and ``result`` joins such pieces.
+    Omissions belong to the same streak if equally many responses of their run precede them.
     """
 
+    keys = ("run_id",)
+    per_block = {
+        "trials": "sort_array(collect_set(row_idx))",
+        "omissions": f"sort_array(collect_set(IF({OMITTED}, row_idx, NULL)))",
+    }
+    per_key = {"first_row_idx": "min(first)", "last_row_idx": "max(last)", "n_omissions": "sum(n)"}
+
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
-        streak_length: int = QcRules.streak_length,
         block_rows: int = BLOCK_ROWS,
+        streak_length: int = QcRules.streak_length,
     ):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, block_rows)
         self._streak_length = streak_length
-        self._block_rows = block_rows
-        self.streaks = KeyedTable(spark, f"{folder}/streaks", ["run_id", "block"])
 
     def updates(self, stream: DataFrame) -> DataFrame:
-        return (
-            stream.where(f"worker_id IS NOT NULL AND {RESPONSE_DUE}")
-            .groupBy("run_id", *named(block=f"row_idx div {self._block_rows}"))
-            .agg(
-                *named(
-                    trials="sort_array(collect_set(row_idx))",
-                    omissions=f"collect_set(IF({OMITTED}, row_idx, NULL))",
-                )
-            )
-        )
+        return super().updates(stream.where(f"worker_id IS NOT NULL AND {RESPONSE_DUE}"))
 
     def store(self, batch: DataFrame) -> None:
-        # Omissions belong to the same streak if equally many responses precede them.
+        """Store each block's streaks, and short ones at its edges, which may go on in the next."""
         omissions = batch.selectExpr(
             "*",
             "size(trials) - size(omissions) AS n_responses",
-            "posexplode_outer(sort_array(omissions)) AS (n_earlier, row_idx)",
+            "posexplode_outer(omissions) AS (n_earlier, row_idx)",
         )
         pieces = (
             assign(omissions, responses_before="array_position(trials, row_idx) - 1 - n_earlier")
@@ -142,15 +143,15 @@ class OmissionStreakStream(StreamJob):
         matters = f"n >= {self._streak_length} OR responses_before IN (0, n_responses)"
         piece = f"IF({matters}, struct(responses_before, first, last, n), NULL)"
         blocks = pieces.groupBy("run_id", "block", "n_responses")
-        self.streaks.replace(blocks.agg(*named(pieces=f"collect_list({piece})")))
+        super().store(blocks.agg(*named(pieces=f"collect_list({piece})")))
 
-    def result(self) -> DataFrame:
+    def sum_up(self, blocks: DataFrame) -> DataFrame:
         earlier = "sum(n_responses) OVER (PARTITION BY run_id ORDER BY block) - n_responses"
         return (
-            assign(self.streaks.read(), earlier_responses=earlier)
+            assign(blocks, earlier_responses=earlier)
             .selectExpr("run_id", "earlier_responses", "inline(pieces)")
             .groupBy("run_id", *named(streak="earlier_responses + responses_before"))
-            .agg(*named(first_row_idx="min(first)", last_row_idx="max(last)", n_omissions="sum(n)"))
+            .agg(*named(**self.per_key))
             .where(f"n_omissions >= {self._streak_length}")
             .drop("streak")
         )
