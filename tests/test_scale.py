@@ -15,7 +15,7 @@ from trialmill.queries import events, scores
 from trialmill.scale import lookups
 from trialmill.scale.groups import Groups, number_rows
 from trialmill.scale.repeats import distinct_rows, tally
-from trialmill.scale.staging import SHARED_FOLDER, scratch_folder, shared_folder
+from trialmill.scale.staging import SHARED_FOLDER, checkpoint, scratch_folder, shared_folder
 from trialmill.scale.windows import (
     EarlierMax,
     Following,
@@ -127,8 +127,12 @@ def test_a_large_lookup_is_not_broadcast(skewed, monkeypatch):
     assert lookups.broadcast_if_small(skewed) is skewed
 
 
-def test_scratch_folders_lie_in_the_shared_folder(spark):
-    assert scratch_folder(spark).startswith(spark.conf.get(SHARED_FOLDER))
+def test_intermediate_results_lie_in_the_shared_folder(spark):
+    shared = spark.conf.get(SHARED_FOLDER)
+    assert scratch_folder(spark).startswith(shared)
+    before = spark.sparkContext.getCheckpointDir()
+    assert checkpoint(spark.range(3)).count() == 3
+    assert shared in before and spark.sparkContext.getCheckpointDir() == before
 
 
 def test_a_cluster_must_name_its_shared_folder():

@@ -149,4 +149,5 @@ def with_scores(profiles: DataFrame) -> DataFrame:
 
 def score_rows(scored: DataFrame) -> DataFrame:
     """From ``with_scores`` to one row per pair and metric."""
+    # No array is empty, but for the inner form Spark would build each one again to check that.
     return scored.selectExpr(*PAIR, "inline_outer(scores)")

@@ -128,9 +128,15 @@ def plan_cuts(
     return cohort.in_stretches(steps, RESPONSE_MARKS, RESPONSE_SETS)
 
 
-def apply_cuts(cohort: Cohort, plans: DataFrame) -> Cohort:
-    """The cohort without the rows that ``plan_cuts`` or ``triage`` removes."""
+def apply_cuts(cohort: Cohort, plans: DataFrame, dropped: DataFrame | None = None) -> Cohort:
+    """The cohort without the rows that ``plan_cuts`` or ``triage`` removes.
+
+    The same join removes all rows of the ``dropped`` pairs: no row lies before a null edge.
+    """
     edges = plans.where(SHORTENED).selectExpr(*PAIR, "edge", "decision = 'cut_tail' AS _from_edge")
+    if dropped is not None:
+        whole = assign(dropped.select(*PAIR).distinct(), _from_edge="true")
+        edges = edges.join(whole, PAIR, "left_anti").unionByName(whole, allowMissingColumns=True)
     kept = f"_from_edge IS NULL OR IF(_from_edge, {_PLACE} < edge, {_PLACE} >= edge)"
     events = cohort.pairs.join(cohort.events, edges, "left").where(kept)
     return cohort.with_events(events.drop("edge", "_from_edge"))

@@ -12,6 +12,7 @@ from trialmill.operators import exclusions, retention, sheets
 from trialmill.operators.cohort import Cohort, replace_runs
 from trialmill.operators.exclusions import BEHAVIOR, FLAG, SCAN_REVIEW
 from trialmill.operators.scores import unpaired_plans
+from trialmill.operators.truncation import apply_cuts
 from trialmill.plans.screening import Screening
 from trialmill.scale.repeats import distinct_rows
 from trialmill.scale.staging import checkpoint, concurrently, stage
@@ -82,9 +83,8 @@ class QualityControl:
 
     def retained_events(self) -> DataFrame:
         """The distinct events that are ready for analysis: truncated, and not excluded."""
-        cohort = self.screening.truncated
-        excluded = self.ledger.select(*PAIR).distinct()
-        return distinct_rows(cohort.pairs.join(cohort.events, excluded, "left_anti"))
+        kept = apply_cuts(self.screening.cohort, self.screening.triage, dropped=self.ledger)
+        return distinct_rows(kept.events)
 
 
 def write_sheet(version: Version, name: str, scores: DataFrame) -> sheets.Sheet:

@@ -105,10 +105,6 @@ class Screening:
         suspects = suspects.select(*PAIR, "omission_rate", *truncation.PLAN)
         return truncation.triage(suspects, self.rules)
 
-    @cached_property
-    def truncated(self) -> Cohort:
-        return truncation.apply_cuts(self.cohort, self.triage)
-
     def score_changes(self) -> DataFrame:
         """The final scores, with ``value_before`` and whether the pair ``was_cut``."""
         return (

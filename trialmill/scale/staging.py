@@ -32,7 +32,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER} to a folder that every executor can reach")
         folder = _new_folder(spark, Path(tempfile.gettempdir()).as_uri())
-    if not in_use:
+    if not (in_use and in_use.startswith(Location(spark, folder).qualified())):
         context.setCheckpointDir(folder)
     return folder
 
