@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
-# State that is never dropped belongs on disk, and is best saved as changes.
+# State that is never dropped belongs on disk, and is best saved as changes. All stores of an
+# executor share one memory budget, however many partitions it has.
 _STATE_SETTINGS = {
     f"{_STATE_STORE}.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.boundedMemoryUsage": "true",
 }
 
 
