@@ -12,7 +12,7 @@ import random
 from pathlib import Path
 
 from tests.support import append_file, day, stored_rows
-from trialmill.sources.schemas import EVENT_FILE, LOG_PAYLOAD
+from trialmill.sources.schemas import EVENT_FILE, LOG_PAYLOAD, TABLES
 
 AWKWARD_TEXTS = [
     "",
@@ -285,6 +285,11 @@ class OddStudy:
             reason = self.pick(["poor_performance_subjective_rating"] * 5 + ["Task", "fell.ill"], 0)
             flag = {"worker_id": worker_id, "task": self.pick(self.tasks, 0)["task"]}
             tables["manual_flags"].append({**flag, "reason": reason})
+        tables["run_sessions"] = [
+            {"run_id": run_id, "entered_at": day(n), "session": self.pick([0, 1, 1, 7], 0.1)}
+            for run_id in sorted({row["run_id"] for row in tables["trial_logs"]})
+            for n in range(self.random.choice([0, *[1] * 8, 2]))
+        ] * 2
         return tables
 
     def add_task(self, tables: dict[str, list[dict]], worker_id: str, entry: dict) -> None:
@@ -315,3 +320,21 @@ def write_odd_study(folder: Path, rule_tables: Path, seed: int = 1) -> None:
         study.random.shuffle(rows)
         append_file(folder, name, rows[::2])
         append_file(folder, name, rows[1::2])
+
+
+def write_study(folder: Path, rule_tables: Path | str, **tables: list[dict]) -> Path:
+    """Write a study with the given rows. Its other tables are empty, but for the rule tables."""
+    copy_rule_tables(rule_tables, folder)
+    for name in TABLES:
+        append_file(folder, name, tables.get(name, []))
+    return folder
+
+
+def run_rows(worker_id: str | None, task: str, rows: list[dict], run: str = "1") -> list[dict]:
+    """The events of one run."""
+    run = {"worker_id": worker_id, "task": task, "run_id": f"{worker_id}/{task}/{run}"}
+    return [{**run, "row_idx": n, **row} for n, row in enumerate(rows)]
+
+
+def lines(columns: str, *values: tuple) -> list[dict]:
+    return [dict(zip(columns.split(), line, strict=True)) for line in values]

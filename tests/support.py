@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
@@ -13,7 +14,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from trialmill.queries.index import statement
+from trialmill.queries.index import all_queries, statement
 from trialmill.sources.schemas import TABLES
 
 START = datetime(2024, 1, 1, tzinfo=timezone.utc)
@@ -116,3 +117,27 @@ def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def worked_out(spark: SparkSession, folder: Path, names: str) -> Callable[..., list]:
+    """Run the named queries side by side, and return a way to look into their results.
+
+    ``look(name, "a b", c=1)`` gives the sorted ``(a, b)`` of the rows whose ``c`` is 1, with doubles
+    rounded to six places.
+    """
+
+    def run(name: str) -> list[dict]:
+        return rows_of(all_queries()[name](spark, str(folder)))
+
+    with ThreadPoolExecutor(6) as pool:
+        results = {name: pool.submit(run, name) for name in names.split()}
+
+    def look(name: str, columns: str, /, **wanted) -> list:
+        found = [
+            tuple(round(row[c], 6) if isinstance(row[c], float) else row[c] for c in columns.split())
+            for row in results[name].result()
+            if wanted.items() <= row.items()
+        ]
+        return sorted(found, key=lambda cells: [(cell is None, cell) for cell in cells])
+
+    return look

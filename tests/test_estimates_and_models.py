@@ -10,8 +10,8 @@ import pandas as pd
 import pytest
 from pyspark.ml.classification import LogisticRegressionModel
 
-from tests.support import assert_same_rows, rows_of, settings, sql_rows, stored_rows, table
-from trialmill.models import classifiers
+from tests.support import assert_same_rows, column, rows_of, settings, sql_rows, stored_rows, table
+from trialmill.models import classifiers, clusters
 from trialmill.models.clusters import cluster_subjects
 from trialmill.models.motion_effects import fit_motion_effects
 from trialmill.operators.behavior import trim_response_times
@@ -238,3 +238,13 @@ def test_clusters_follow_the_distinct_profiles_when_there_are_few(spark, times):
     members = cluster_subjects(cohort_of(spark, subjects)).members.collect()
     assert len({(row.worker_id.split()[0], row.cluster) for row in members}) == len(times)
     assert {row.cluster for row in members} == set(range(len(times)))
+
+
+def test_an_empty_cluster_between_others_is_filled_again(spark):
+    def point(x):
+        return [float(x)] * len(clusters.DIMENSIONS)
+
+    subjects = spark.createDataFrame([(x, point(x)) for x in (0, 1, 10, 30)], "x int, profile array<double>")
+    members, centres = clusters._settle(subjects.coalesce(1), [point(0), point(999), point(15)], 3)
+    assert sorted(centre[0] for centre in centres) == [0.5, 10, 30]
+    assert [centres[cluster][0] for cluster in column(members, "cluster", "x")] == [0.5, 0.5, 10, 30]

@@ -2,20 +2,22 @@
 
 import random
 import re
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, column, rows_of, settings
+from tests.support import assert_same_rows, column, rows_of, settings, stored_rows
 from trialmill.functions.sql import literal, named
 from trialmill.operators.cohort import Cohort
 from trialmill.operators.profiles import pair_profiles
 from trialmill.queries import events, scores
+from trialmill.queries.index import all_queries
 from trialmill.scale import lookups
 from trialmill.scale.groups import Groups, number_rows
 from trialmill.scale.repeats import distinct_rows, tally
-from trialmill.scale.staging import SHARED_FOLDER, checkpoint, scratch_folder, shared_folder
+from trialmill.scale.staging import SHARED_FOLDER, checkpoint, scratch_folder, shared_folder, stage
 from trialmill.scale.windows import (
     EarlierMax,
     Following,
@@ -24,6 +26,7 @@ from trialmill.scale.windows import (
     SlicedGroups,
     Total,
     WholeGroups,
+    without_slices,
 )
 
 MEASURES = {
@@ -78,7 +81,25 @@ def annotate(rows, windows):
 def test_windows_match_a_loop(skewed, n_slices):
     place = (["run_id"], ["row_idx"])
     windows = SlicedGroups(*place, n_slices) if n_slices else WholeGroups(*place)
-    assert_same_rows(annotate(skewed, windows), measured_by_hand(rows_of(skewed)))
+    assert_same_rows(without_slices(annotate(skewed, windows)), measured_by_hand(rows_of(skewed)))
+
+
+def test_slices_are_sized_by_the_rows_cut_once_and_spread_a_join(spark, skewed, small_tasks, monkeypatch):
+    notes = spark.sql("FROM VALUES ('hot', 1) AS notes(run_id, note)")
+    stored = []
+
+    def steps(rows, windows):
+        rows = annotate(annotate(windows.attach(rows, notes), windows), windows)
+        return rows.select("note", F.spark_partition_id().alias("task"), "so_far")
+
+    monkeypatch.setattr("trialmill.scale.windows.stage", lambda rows: stored.append(rows) or stage(rows))
+    monkeypatch.setattr("trialmill.scale.windows.broadcast_if_small", lambda rows: rows)
+    unaided = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, unaided):
+        rows = Groups(skewed, ["run_id"], ["row_idx"]).with_windows(skewed, steps).collect()
+        assert [each.rdd.getNumPartitions() for each in stored] == [7]
+    tasks = Counter(row.task for row in rows if row.note)
+    assert tasks.total() == 400 and max(tasks.values()) < 250
 
 
 def test_only_large_groups_are_sliced(skewed, small_tasks):
@@ -127,6 +148,14 @@ def test_a_large_lookup_is_not_broadcast(skewed, monkeypatch):
     assert lookups.broadcast_if_small(skewed) is skewed
 
 
+def test_a_lookup_is_measured_before_it_is_fetched(spark, monkeypatch):
+    wide = spark.range(3).selectExpr("id", "array(repeat('x', 20000000 + int(id))) AS texts")
+    fetched, to_arrow = [], type(wide).toArrow
+    monkeypatch.setattr(type(wide), "toArrow", lambda rows: fetched.append(to_arrow(rows)) or fetched[-1])
+    assert lookups.fetch_if_small(wide) is None
+    assert sum(each.nbytes for each in fetched) < 1000
+
+
 def test_intermediate_results_lie_in_the_shared_folder(spark):
     shared = spark.conf.get(SHARED_FOLDER)
     assert scratch_folder(spark).startswith(shared)
@@ -159,6 +188,21 @@ def test_all_events_take_one_scan_and_one_shuffle_of_the_logs(spark, sample_fold
     assert not re.search("Python|SinglePartition|NestedLoop|Cartesian|view_history", plan)
 
 
+@pytest.mark.parametrize("name", ["build_events", "clean_logs", "runs_without_events", "event_etl_job"])
+def test_a_job_shuffles_and_writes_its_rows_at_most_once(spark, sample_folder, name):
+    spark.sparkContext.setJobGroup(name, name)
+    n_results = all_queries()[name](spark, sample_folder).toArrow().num_rows
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    context.listenerBus().waitUntilEmpty()
+    numbers = {n for job in tracker.getJobIdsForGroup(name) for n in tracker.getJobInfo(job).stageIds}
+    stages = [context.statusStore().lastStageAttempt(n) for n in numbers if tracker.getStageInfo(n)]
+    n_logged = n_results if name == "event_etl_job" else len(stored_rows(sample_folder, "trial_logs"))
+    assert 0 < sum(each.shuffleWriteRecords() for each in stages) < 1.15 * n_logged
+    assert sum(each.outputRecords() for each in stages) < 1.15 * n_results
+
+
 def test_one_task_reads_only_its_runs_and_columns(spark, sample_folder, capsys):
     plan = plan_of(events.events_attention(spark, sample_folder), capsys)
     assert "StringContains(run_id,ANT)" in plan

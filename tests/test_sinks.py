@@ -5,10 +5,14 @@ from pathlib import Path
 import pytest
 
 from tests.support import column, table
-from trialmill.plans.event_etl import export_event_files
-from trialmill.sinks import keyed, run_files
+from trialmill.folders import Location
+from trialmill.plans.event_etl import CLEANED_FILES, export_event_files
+from trialmill.plans.stores import CohortStore
+from trialmill.sinks import keyed, run_files, text_trees
 from trialmill.sinks.keyed import KeyedTable
 from trialmill.sinks.outputs import Output
+from trialmill.sources.deliveries import read_file_tree
+from trialmill.sources.event_files import event_rows, parse_event_files
 
 
 def values(spark, *rows):
@@ -72,13 +76,17 @@ def test_an_older_version_never_wins_even_after_compaction(spark, tmp_path):
 
 
 def test_exported_files_have_their_run_names_and_stay_inside_the_folder(spark, tmp_path):
-    run_ids = ["sub-s1/func/a_events.tsv", "../../up.tsv", "/abs.tsv", "", "x" * 300, "a//b.tsv"]
+    kept = ["sub-s1/func/a_events.tsv", "a/" * 12 + "é " * 80 + ".tsv", "a.tsv"]
+    run_ids = [*kept, "../../up.tsv", "/abs.tsv", "", "x" * 300, "a//b.tsv", "a", "a.tsv/b.tsv"]
     events = table(spark, "task_events", [{"run_id": r, "row_idx": 3, "onset": 1} for r in run_ids])
     output = Output(spark, tmp_path / "my out%20put")
     assert column(export_event_files(events, output), "run_id", "run_id") == sorted(run_ids)
 
     tree = Path(output.current().path("events"))
     assert sorted(tree.rglob("*.tsv")) == sorted(tmp_path.rglob("*.tsv"))
+    manifest = output.current().table("events_manifest")
+    assert column(manifest.where("NOT renamed"), "path", "path") == sorted(kept)
+    assert list(tree.glob("renamed.runs/*/up.tsv"))
     header, line = (tree / run_ids[0]).read_text().splitlines()
     assert header.split("\t")[:2] == ["onset", "duration"]
     assert line.split("\t")[:2] == ["1.0", "n/a"]
@@ -95,11 +103,64 @@ def test_files_also_go_to_a_store_that_only_spark_reaches(spark, tmp_path):
     assert (output.current().folder / "events" / "path=c.tsv").exists()
 
 
-def test_a_very_long_run_continues_in_further_files(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(run_files, "ROWS_PER_FILE", 10)
-    rows = [{"run_id": "a.tsv", "row_idx": n, "onset": n} for n in (0, 4, 4, 12, 45, 46)]
+def test_a_run_of_any_length_is_one_file_that_loses_nothing(spark, catalog, tmp_path):
+    long, sparse = (f"sub-s1/ses-2024.01.05 é/func/{name}_ANT_events.tsv" for name in "ab")
+    places = spark.range(250_002).selectExpr(
+        f"IF(id < 250000, '{long}', '{sparse}') AS run_id",
+        "IF(id < 250000, id, id % 2 * 100000) AS row_idx",
+        "double(id) AS onset",
+        "'s1' AS worker_id",
+    )
+    events = table(spark, "task_events").unionByName(places, allowMissingColumns=True)
+    output = Output(spark, tmp_path / "export")
+    exported = export_event_files(events, output).where("event_idx = onset % 250000")
+    assert exported.count() == 250_002
+
+    files = read_file_tree(spark, output.current().path("events"))
+    store = CohortStore(spark, tmp_path / "store")
+    store.start(events.limit(0))
+    store.merge(files, catalog)
+    assert files.count() == 2
+    assert dict(store.summary().select("run_id", "n_events").collect()) == {long: 250_000, sparse: 2}
+
+
+def test_a_column_that_is_filled_in_a_later_piece_is_in_the_header(spark, tmp_path):
+    rows = spark.sql("FROM VALUES ('a.csv', 0, 1, NULL), ('a.csv', 99999, NULL, 2) t(run_id, n, x, y)")
+    with Output(spark, tmp_path).publish() as version:
+        pieces = run_files.render_run_files(rows, CLEANED_FILES, ["run_id"], "n")
+        run_files.write_run_files(version, "logs", pieces)
+    assert Path(version.path("logs/a_cleaned.csv")).read_text() == "x,y\n1,\n,2\n"
+
+
+def test_quotes_within_a_cell_read_the_same_with_and_without_quoting(spark, catalog, tmp_path):
+    plain, awkward = ['say "red"', 'an odd "', 'ends"'], ['"lead', '"a"', "a\tb", '"\r\n"\t']
+    rows = [
+        {"run_id": f"sub-s1/ses-{n}/func/ANT_events.tsv", "row_idx": k, "worker_id": "s1", "trial_id": text}
+        for n, texts in enumerate((plain, awkward))
+        for k, text in enumerate(texts)
+    ]
     output = Output(spark, tmp_path)
     exported = export_event_files(table(spark, "task_events", rows), output)
-    onsets = dict(exported.select("event_idx", "onset").collect())
-    assert onsets == dict(enumerate([0, 4, 12, 45, 46]))
-    assert (output.current().folder / "events").names() == ["a.tsv", "a.tsv.1", "a.tsv.4"]
+    assert column(exported, "trial_id", ["run_id", "event_idx"]) == plain + awkward
+    files = read_file_tree(spark, output.current().path("events")).where("contains(path, 'ses-0')")
+    assert column(event_rows(parse_event_files(files, catalog)), "trial_id") == plain
+
+
+def test_a_store_that_fails_for_a_moment_does_not_change_the_layout(spark, tmp_path, monkeypatch):
+    class Unreachable:
+        def from_uri(uri):
+            raise OSError("timed out")
+
+    monkeypatch.setattr(text_trees, "FileSystem", Unreachable)
+    with pytest.raises(OSError, match="timed out"):
+        text_trees.new_tree(Location(spark, str(tmp_path)), "events")
+
+
+def test_finding_one_key_opens_one_bucket_of_each_version(spark, tmp_path):
+    stored = KeyedTable(spark, tmp_path, ["key"], found_by=["key"])
+    stored.reset(values(spark, ("a", 0, "x")).limit(0))
+    for number in (1, 2):
+        stored.replace(values(spark, *((f"k{n}", number, "x") for n in range(50))))
+    found = stored.read(among=values(spark, ("k7", 0, "")).select("key"))
+    assert found.collect() == [("k7", 2, "x")]
+    assert (len(found.inputFiles()), len(stored.read().inputFiles())) == (1 + 2, 1 + 2 * 4)

@@ -114,6 +114,10 @@ def test_only_finite_top_level_numbers_are_metrics(spark):
         '{"snr": true, "x": {"tsnr": 1}}': ("ok", None, None),
         '{"snr": 2, "tsnr": 4': ("broken", None, None),
         '{"snr": 2} and more': ("broken", None, None),
+        '{"snr": 2},"x":1': ("broken", None, None),
+        '{"snr": 2},{"snr": 3}': ("broken", None, None),
+        '{"snr": 2}]': ("broken", None, None),
+        "null": ("broken", None, None),
         '[{"snr": 2}]': ("broken", None, None),
         "": ("empty", None, None),
     }

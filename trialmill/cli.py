@@ -11,8 +11,12 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 
 from trialmill.operators.cleaning import EtlRules
+from trialmill.operators.design import REPETITION_TIME
 from trialmill.plans.behavior_qc import run_behavior_qc
+from trialmill.plans.design import write_design_matrices
 from trialmill.plans.event_etl import run_event_etl
+from trialmill.plans.ledger_store import LedgerStore
+from trialmill.plans.release import release_events
 from trialmill.plans.scan_quality import run_scan_quality
 from trialmill.plans.whole_study import run_study
 from trialmill.queries.index import all_queries
@@ -47,6 +51,26 @@ def event_etl(study: Study, args: argparse.Namespace) -> None:
     run_event_etl(study["raw_files"], rules, Output(study.spark, args.output))
 
 
+def release(study: Study, args: argparse.Namespace) -> None:
+    """Turn delivered CSV logs into the tree of event files that quality control reads."""
+    rules = EtlRules.of(study, _settings(EtlOptions, args))
+    release_events(study["raw_files"], study["run_sessions"], rules, Output(study.spark, args.output))
+
+
+def design_matrices(study: Study, args: argparse.Namespace) -> None:
+    """Turn events into the regressors of brain models."""
+    output = Output(study.spark, args.output)
+    write_design_matrices(study["task_events"], study["scan_reports"], output, args.repetition_time)
+
+
+def refresh_ledger(study: Study, args: argparse.Namespace) -> None:
+    """Load a delivery of events into a store of exclusions, and list what has changed."""
+    store = LedgerStore(study, args.output, _settings(QcRules, args))
+    store.load(Study(study.spark, args.delivery or args.study)["task_events"])
+    if args.freeze:
+        store.freeze()
+
+
 def behavior_qc(study: Study, args: argparse.Namespace) -> None:
     """Score, truncate and exclude, and write the sheets and retention reports."""
     run_behavior_qc(study, Output(study.spark, args.output), _settings(QcRules, args))
@@ -135,7 +159,13 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="trialmill", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     _add_job(commands, event_etl, EtlOptions)
+    _add_job(commands, release, EtlOptions)
     _add_job(commands, behavior_qc, QcRules)
+    ledger = _add_job(commands, refresh_ledger, QcRules)
+    ledger.add_argument("--delivery", help="folder with the new task_events; default: the study")
+    ledger.add_argument("--freeze", action="store_true", help="compare later ledgers with this one")
+    design = _add_job(commands, design_matrices)
+    design.add_argument("--repetition-time", type=float, default=REPETITION_TIME, help="in seconds")
     _add_job(commands, scan_quality, ScanRules)
     both = _add_job(commands, whole_study, EtlOptions, QcRules)
     both.add_argument("--run-key", help="a restart with the same key reuses the finished events")

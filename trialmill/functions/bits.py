@@ -21,3 +21,8 @@ def from_member(rows: str, n: str) -> str:
 def rank(bit: str, among: str) -> str:
     """How many members of a set lie below a bit."""
     return f"bit_count({among} & ~shiftleft({ALL_ROWS}, {bit}))"
+
+
+def highest(rows: str) -> str:
+    """The highest member of a set that has any."""
+    return f"(length(bin({rows})) - 1)"

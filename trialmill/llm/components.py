@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from trialmill.functions.sql import named
-from trialmill.llm.skew import lookup
+from trialmill.functions.sql import assign, named
 from trialmill.scale.staging import stage
 
 
@@ -19,17 +18,23 @@ def connected_components(links: DataFrame) -> DataFrame:
     left (Liu and Tarjan, "Simple concurrent labeling algorithms for connected components", 2019).
     Chains halve in each round, and every round is stored in the shared folder.
     """
-    edges = stage(_oriented(links.toDF("a", "b")))
-    while True:
-        parents = edges.groupBy("high").agg(*named(parent="min(low)"))
-        moves = edges.join(stage(parents), "high")
-        moves = stage(lookup(moves, parents.toDF("low", "above"), ["low"], "high", "left"))
-        if moves.where("low != parent OR above IS NOT NULL").isEmpty():
-            return edges.toDF("node", "component")
-        moved = moves.selectExpr("if(low = parent, high, parent) AS a", "coalesce(above, low) AS b")
-        edges = stage(_oriented(moved))
-
-
-def _oriented(links: DataFrame) -> DataFrame:
+    edges = _with_parents(assign(links.toDF("a", "b"), moved="true"))
+    while edges.where("moved").count():
+        parents = edges.where("low = parent").selectExpr("high AS low", "parent AS above")
+        # Both sides come straight from stored rows, so Spark can split the links of a popular root.
+        moves = edges.join(parents, "low", "left").selectExpr(
+            "if(low = parent, high, parent) AS a",
+            "coalesce(above, low) AS b",
+            "low != parent OR above IS NOT NULL AS moved",
+        )
+        edges = _with_parents(moves)
+    return edges.selectExpr("high AS node", "low AS component")
+
+
+def _with_parents(links: DataFrame) -> DataFrame:
+    """Store the distinct links from ``high`` to ``low``, with the ``parent`` of their higher end."""
     ends = named(high="greatest(a, b)", low="least(a, b)")
-    return links.where("a != b").select(*ends).distinct()
+    edges = links.where("a != b").groupBy(*ends).agg(*named(moved="any(moved)"))
+    # This frame streams, so a node's links are never held in memory together.
+    least = "min(low) OVER (PARTITION BY high ORDER BY low ROWS UNBOUNDED PRECEDING)"
+    return stage(assign(edges, parent=least))

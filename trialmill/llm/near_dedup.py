@@ -3,12 +3,12 @@
 Documents that share a band lie in one *bucket*. Listing the pairs of a bucket would take the square
 of its size, so groups are found in steps that never do that and still lose no link of a bucket:
 
-1. Documents with the same shingle set are *twins*. Only the first of them goes on.
-2. Each member of a bucket is compared with the bucket's first. That settles most buckets, however
-   large: all their members are then connected.
-3. Of the other buckets, a member can only have a further link if enough of its shingles occur in
+1. Each member of a bucket is compared with the bucket's first. That settles most buckets, however
+   large: all their members are then in one group.
+2. In the other buckets, a member can only have a further link if enough of its shingles occur in
    other groups at all. This exact bound clears documents that merely share a passage.
-4. The few that are left are compared in tiles of bounded size, which return spanning trees.
+3. The few that are left, one per distinct shingle set, are compared in tiles of bounded size, which
+   return spanning trees.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from trialmill.functions import bits
 from trialmill.functions.sql import assign, identifier, named
 from trialmill.llm.batches import map_columns, map_rows
 from trialmill.llm.components import connected_components
@@ -32,6 +33,7 @@ TILE_SHINGLES = 200_000
 _DOCUMENT_COST = 200
 
 _LINKS = "doc_id bigint, other_id bigint"
+_SALT = "int(xxhash64(doc_id) & 63)"
 
 
 def near_duplicates(
@@ -54,17 +56,17 @@ def near_duplicates(
             "sketch array<bigint>",
         )
     )
-    linkable = described.where("doc_id IS NOT NULL AND n_shingles > 0")
-    twins = stage(_with_first(linkable, "digest").where("doc_id != first_id").drop("digest"))
-    distinct = linkable.join(twins, "doc_id", "left_anti")
-    members = stage(_with_first(distinct.selectExpr("doc_id", "explode(bands) AS bucket"), "bucket"))
-    candidates = sift(texts, members, ["doc_id"]).join(distinct.drop("digest", "bands"), "doc_id")
-    candidates = stage(candidates.dropDuplicates(["doc_id"]))
-
-    groups = connected_components(_links_to_first(members, candidates, similarity).union(twins))
-    members, suspects = _unsettled(members, groups, candidates, hasher, similarity)
+    buckets = described.where("doc_id IS NOT NULL").selectExpr("doc_id", "explode(bands) AS bucket")
+    shared = stage(_shared_keys(buckets, "bucket", "doc_id"))
+    members = stage(_having(sift(buckets, shared, ["bucket"]), shared, "bucket"))
+    candidates = stage(sift(texts, members, ["doc_id"]).distinct())
+
+    groups = connected_components(_links_to_first(members, described, candidates, similarity))
+    grouped = stage(_labelled(members.drop("first_id"), groups, "group_id"))
+    unsettled = stage(_having(grouped, _shared_keys(grouped, "bucket", "group_id"), "bucket"))
+    suspects = stage(_suspects(unsettled, described, candidates, hasher, similarity))
     if not suspects.isEmpty():
-        further = stage(_links_in_tiles(members, suspects, similarity, tile_shingles))
+        further = stage(_links_in_tiles(unsettled, suspects, similarity, tile_shingles))
         if not further.isEmpty():
             groups = connected_components(groups.union(further))
     labelled = _labelled(described.select("doc_id", "n_shingles"), groups, "component_id")
@@ -81,12 +83,22 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     return numbered.where("copy = 1 OR doc_id IS NULL").select("whole.*")
 
 
-def _with_first(rows: DataFrame, key: str) -> DataFrame:
-    """The documents that share ``key`` with another, each with the ``first_id`` of that key."""
-    rows = rows.select(key, "doc_id")
-    ends = rows.groupBy(key).agg(*named(first_id="min(doc_id)", last_id="max(doc_id)"))
-    shared = stage(ends.where("first_id < last_id").drop("last_id"))
-    return lookup(stage(sift(rows, shared, [key])), shared, [key], "doc_id")
+def _shared_keys(rows: DataFrame, key: str, owner: str) -> DataFrame:
+    """The keys that have several owners, with the ``first_id`` of these.
+
+    The documents of a key are dealt out by a ``salt``, and the key has a row for each that occurs.
+    """
+    found = rows.groupBy(key).agg(
+        *named(
+            first_id=f"min({owner})", last_id=f"max({owner})", salts=f"bit_or(shiftleft(1L, {_SALT}))"
+        )
+    )
+    salts = f"explode_outer({bits.members('salts')}) AS salt"
+    return found.where("first_id < last_id").selectExpr(key, "first_id", salts)
+
+
+def _having(rows: DataFrame, shared: DataFrame, key: str) -> DataFrame:
+    return assign(rows, salt=_SALT).join(shared, [key, "salt"]).drop("salt")
 
 
 def _labelled(rows: DataFrame, components: DataFrame, name: str) -> DataFrame:
@@ -94,65 +106,61 @@ def _labelled(rows: DataFrame, components: DataFrame, name: str) -> DataFrame:
     return assign(joined, **{name: f"coalesce({name}, doc_id)"})
 
 
-def _links_to_first(members: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """The confirmed links from the members of each bucket to its first."""
-    firsts = candidates.selectExpr(
-        "doc_id AS first_id", "n_shingles AS n_first", "sketch AS first_sketch", "text AS first_text"
-    )
+def _links_to_first(
+    members: DataFrame, described: DataFrame, texts: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """The confirmed links from the members of each bucket to its first.
+
+    Sizes and sketches sort out hopeless pairs before both their texts are brought together.
+    """
+    sketches = described.select("doc_id", "n_shingles", "sketch").distinct()
+    firsts = sketches.join(texts, "doc_id").toDF("first_id", "n_first", "first_sketch", "first_text")
     pairs = members.where("doc_id != first_id").select("doc_id", "first_id").distinct()
+    smaller, larger = "least(n_shingles, n_first)", "greatest(n_shingles, n_first)"
     differing = """aggregate(
         zip_with(sketch, first_sketch, (a, b) -> bit_count(a ^ b)), 0, (total, n) -> total + n)"""
-    plausible = stage(
-        lookup(pairs, firsts.drop("first_text"), ["first_id"], "doc_id")
-        .join(candidates.drop("text"), "doc_id")
-        .where(
-            f"""100 * least(n_shingles, n_first) >= {similarity.percent} * greatest(n_shingles, n_first)
-            AND {differing} <= {similarity.max_differing_bits()}"""
-        )
-        .select("doc_id", "first_id")
+    plausible = (
+        lookup(stage(pairs.join(sketches, "doc_id")), firsts, ["first_id"], "doc_id")
+        .where(f"100 * {smaller} >= {similarity.percent} * {larger}")
+        .where(f"{differing} <= {similarity.max_differing_bits()}")
     )
-    with_texts = lookup(plausible, firsts.select("first_id", "first_text"), ["first_id"], "doc_id")
-    with_texts = spread(with_texts, "doc_id").join(candidates, "doc_id")
+    both = spread(plausible, "doc_id").join(texts, "doc_id")
 
-    def confirm(*columns: list):
-        def linked(text: bytes, first_text: bytes) -> bool:
-            own, first = (shingle_set(each, similarity.width) for each in (text, first_text))
-            return similarity.linked(len(own & first), len(own), len(first))
+    def linked(text: bytes, first_text: bytes) -> bool:
+        own, first = (shingle_set(each, similarity.width) for each in (text, first_text))
+        return similarity.linked(len(own & first), len(own), len(first))
 
-        return zip(*(pair[:2] for pair in zip(*columns) if linked(*pair[2:])))
+    def confirm(*columns: list) -> zip:
+        return zip(*((a, b) for a, b, x, y in zip(*columns) if x == y or linked(x, y)))
 
-    return map_columns(with_texts.select("doc_id", "first_id", "text", "first_text"), confirm, _LINKS)
+    return map_columns(both.select("doc_id", "first_id", "text", "first_text"), confirm, _LINKS)
 
 
-def _unsettled(
-    members: DataFrame,
-    groups: DataFrame,
-    candidates: DataFrame,
+def _suspects(
+    unsettled: DataFrame,
+    described: DataFrame,
+    texts: DataFrame,
     hasher: MinMaxHasher,
     similarity: Similarity,
-) -> tuple[DataFrame, DataFrame]:
-    """The members of buckets that hold several groups, and the documents that may link them."""
-    grouped = stage(_labelled(members.drop("first_id"), groups, "group_id"))
-    mixed = _in_several_groups(grouped, "bucket")
-    unsettled = stage(lookup(grouped, mixed, ["bucket"], "doc_id"))
-    texts = candidates.join(unsettled.select("doc_id", "group_id").distinct(), "doc_id")
+) -> DataFrame:
+    """Of the members of buckets with several groups, those that may link two of them."""
+    distinct = (
+        unsettled.groupBy("doc_id")
+        .agg(*named(group_id="min(group_id)"))
+        .join(described, "doc_id")
+        .groupBy("group_id", "digest")
+        .agg(*named(doc_id="min(doc_id)"))
+    )
     hashed = map_rows(
-        texts.select("doc_id", "group_id", "text"),
-        lambda doc_id, group_id, text: (doc_id, group_id, hasher.hashes(text).view(np.int64)),
-        "doc_id bigint, group_id bigint, hashes array<bigint>",
+        distinct.join(texts, "doc_id").select("doc_id", "group_id", "text"),
+        lambda *cells: (*cells, hasher.hashes(cells[-1]).view(np.int64)),
+        "doc_id bigint, group_id bigint, text binary, hashes array<bigint>",
     )
-    shingles = stage(hashed).selectExpr("doc_id", "group_id", "explode(hashes) AS shingle")
-    shared = stage(_in_several_groups(shingles, "shingle"))
-    counts = lookup(sift(shingles, shared, ["shingle"]), shared, ["shingle"], "doc_id")
-    counts = counts.groupBy("doc_id", "group_id").agg(*named(n_shared="count(*)"))
-    suspects = candidates.join(counts, "doc_id")
-    suspects = suspects.where(f"100 * n_shared >= {similarity.percent} * n_shingles")
-    return unsettled, stage(suspects.select("doc_id", "group_id", "n_shingles", "text"))
-
-
-def _in_several_groups(rows: DataFrame, key: str) -> DataFrame:
-    spans = rows.groupBy(key).agg(*named(several="min(group_id) < max(group_id)"))
-    return spans.where("several").drop("several")
+    hashed = stage(assign(hashed, n_shingles="bigint(size(hashes))"))
+    shingles = hashed.selectExpr("doc_id", "group_id", "explode(hashes) AS shingle")
+    shared = _having(shingles, _shared_keys(shingles, "shingle", "group_id"), "shingle")
+    counted = hashed.join(shared.groupBy("doc_id").agg(*named(n_shared="count(*)")), "doc_id")
+    return counted.where(f"100 * n_shared >= {similarity.percent} * n_shingles").drop("hashes")
 
 
 def _links_in_tiles(
@@ -163,7 +171,8 @@ def _links_in_tiles(
     The suspects of an area are cut into blocks, and a tile is a pair of blocks. The area's largest
     group gets blocks of its own, which need no tiles with each other.
     """
-    neighbours = _with_first(members.join(suspects, "doc_id", "left_semi"), "bucket")
+    members = stage(members.select("bucket", "doc_id").join(suspects, "doc_id", "left_semi"))
+    neighbours = _having(members, _shared_keys(members, "bucket", "doc_id"), "bucket")
     areas = connected_components(neighbours.select("doc_id", "first_id"))
     placed = stage(_labelled(suspects, areas, "area"))
     costs = placed.groupBy("area", "group_id").agg(
@@ -177,7 +186,7 @@ def _links_in_tiles(
         )
     )
     blocked = assign(
-        lookup(placed, stage(layouts.where("n_small > 0")), ["area"], "doc_id"),
+        lookup(placed, layouts.where("n_small > 0"), ["area"], "doc_id"),
         block="""if(group_id = largest,
             n_small + pmod(xxhash64(doc_id), n_large), pmod(xxhash64(doc_id), n_small))""",
     )

@@ -8,7 +8,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 
-from trialmill.functions.sql import assign, literal, literals, named
+from trialmill.functions.sql import assign, literal, literals, named, translate
 from trialmill.functions.trials import OMITTED
 from trialmill.operators.cohort import Cohort
 from trialmill.operators.outliers import z_scores
@@ -67,18 +67,21 @@ def _assign_nearest(subjects: DataFrame, centres: list[Point]) -> DataFrame:
     return assign(subjects, cluster="int(array_position(squares, array_min(squares))) - 1")
 
 
-def _means(members: DataFrame) -> list[Point]:
+def _means(members: DataFrame) -> dict[int, Point]:
     mean = ", ".join(f"avg(profile[{n}])" for n in range(len(DIMENSIONS)))
     clusters = members.groupBy("cluster").agg(*named(mean=f"array({mean})"))
-    return [mean for _, mean in sorted(clusters.collect())]
+    return dict(sorted(clusters.collect()))
 
 
 def _settle(subjects: DataFrame, centres: list[Point], k: int) -> tuple[DataFrame, list[Point]]:
     """Go on with Lloyd's steps until no cluster is empty and hardly anyone would still move."""
     while True:
         members = _assign_nearest(subjects, centres)
-        centres = _means(members)
-        members = assign(members, squares=_squared_distances(centres))
+        means = _means(members)
+        centres = list(means.values())
+        # A cluster without members has no mean, so the later ones move up.
+        renumbered = translate("cluster", {old: new for new, old in enumerate(means)})
+        members = assign(members, cluster=renumbered, squares=_squared_distances(centres))
         misplaced, widest, farthest = members.selectExpr(
             "avg(int(squares[cluster] > array_min(squares)))",
             "max(array_min(squares))",

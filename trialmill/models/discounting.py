@@ -40,7 +40,10 @@ def _newton_step() -> list[str]:
 
 
 def _ridge_logistic() -> Recurrence:
-    """Newton's method. If weights ``w`` do worse than the last accepted ``a``, halve the step."""
+    """Newton's method. If weights ``w`` do worse than the last accepted ``a``, halve the step.
+
+    It ends when the step is tiny or an accepted step has gained nothing.
+    """
     margin = "({})".format(" + ".join(f"state.w{i} * item.x{i}" for i in _AXES))
     penalty = " + ".join(f"pow(state.w{i}, 2)" for i in _AXES)
     objective = f"(totals.loss + ({penalty}) / 2)"
@@ -52,13 +55,13 @@ def _ridge_logistic() -> Recurrence:
         **{f"w{i}": f"state.w{i} - {step[i]}" for i in _AXES},
         **{f"a{i}": f"state.w{i}" for i in _AXES},
         objective=objective,
-        done=tiny,
+        done=f"{tiny} OR {objective} >= state.objective",
     )
     back = record(
         **{f"w{i}": f"(state.w{i} + state.a{i}) / 2" for i in _AXES},
         **{f"a{i}": f"state.a{i}" for i in _AXES},
         objective="state.objective",
-        done="false",
+        done=f"isnan({objective})",
     )
     return Recurrence(
         start=record(**origin, objective="double('Infinity')", done="false"),
@@ -80,7 +83,6 @@ def _ridge_logistic() -> Recurrence:
             },
         },
         advance=f"IF({accepted}, {forward}, {back})",
-        max_steps="500",
     )
 
 

@@ -173,8 +173,6 @@ def _trimming(limit: float) -> Recurrence:
             n_passes=f"state.n_passes + int({trims})",
             done=f"{accurate} AND NOT {trims}",
         ),
-        # A pass removes a value or more, and moving the centre gains a dozen digits each time.
-        max_steps="2 * n_items + 64",
     )
 
 

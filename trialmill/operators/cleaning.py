@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
+from trialmill import tasks
 from trialmill.functions.sql import assign, is_one_of, literal, translate
+from trialmill.functions.text import to_score
 from trialmill.operators import runs
 from trialmill.operators.columns import any_value, drop_columns, payload_columns
 from trialmill.operators.features import TaskFeatures
-from trialmill.scale.groups import Groups, per_run, run_groups
+from trialmill.scale.groups import per_run
 from trialmill.scale.lookups import broadcast_if_small
 from trialmill.scale.windows import Windows
 from trialmill.settings import EtlOptions
@@ -32,6 +34,16 @@ SCANNER_SCREENS = (
 
 # The card game logs the id of its desktop version.
 SCANNER_EXP_IDS = {"columbia_card_task_hot": "columbia_card_task_fmri"}
+_SCANNER_ID = translate("experiment_exp_id", SCANNER_EXP_IDS, "experiment_exp_id")
+
+# The tasks whose derived columns need no catalog, by their ids in the scanner.
+DERIVING_TASKS = {
+    "columbia_card_task_fmri": tasks.CARDS,
+    "motor_selective_stop_signal": tasks.MOTOR_STOP,
+    "stop_signal": tasks.STOP,
+    "twobytwo": tasks.SWITCHING,
+    "ward_and_allport": tasks.TOWER,
+}
 
 # Bookkeeping columns that cleaned logs leave out.
 BOOKKEEPING_COLUMNS = (
@@ -91,16 +103,13 @@ class EtlRules:
         labels = (entry.label for entry in self.catalog if entry.task in self.options.tasks)
         return logs.where(" OR ".join(f"contains(run_id, {literal(x)})" for x in labels) or "false")
 
-    def verdicts(self, rows: DataFrame, windows: Windows) -> DataFrame:
-        """The step of ``validate_runs``, less the accepted runs of tasks that are not processed."""
-        verdicts = runs.run_verdicts(rows, windows, self.repairs, self.catalog)
+    def verdicts_of(
+        self, logs: DataFrame, apply: Callable[..., DataFrame] | None = None
+    ) -> DataFrame:
+        """``validate_runs``, less the accepted runs of tasks that are not processed."""
+        verdicts = runs.validate_runs(logs, self.repairs, self.catalog, apply)
         return verdicts.where(f"status != 'ok' OR {is_one_of('task', self.options.tasks)}")
 
-    def verdicts_of(self, logs: DataFrame, groups: Groups | None = None) -> DataFrame:
-        """``verdicts`` for stored logs. Passing their ``run_groups`` saves counting them again."""
-        examined = logs.select(*runs.EXAMINED_COLUMNS)
-        return (groups or run_groups(logs)).in_order(examined, self.verdicts)
-
 
 def _screen_lookup(drop_rules: DataFrame) -> DataFrame:
     return broadcast_if_small(drop_rules.selectExpr("exp_id AS experiment_exp_id", "trial_id"))
@@ -111,12 +120,11 @@ def _drop_screens(rows: DataFrame, screens: DataFrame) -> DataFrame:
 
 
 def _accepted_screens(rows: DataFrame, windows: Windows, rules: EtlRules) -> DataFrame:
-    rows = runs.repair_keys(runs.attach_repairs(rows, rules.repairs))
+    rows = runs.repair_keys(runs.attach_repairs(rows, windows, rules.repairs))
     rows = runs.examine(rows, windows, rules.features.context, rules.features.later_context)
     rows = runs.repair_clock(runs.validate(rows, rules.catalog))
     rows = rows.where(f"status = 'ok' AND {is_one_of('task', rules.options.tasks)}")
-    scanner_id = translate("experiment_exp_id", SCANNER_EXP_IDS, "experiment_exp_id")
-    rows = assign(rows, experiment_exp_id=scanner_id).drop("status", *runs.WORKING_COLUMNS)
+    rows = assign(rows, experiment_exp_id=_SCANNER_ID).drop("status", *runs.WORKING_COLUMNS)
     return rules.features.pair_cues(rows)
 
 
@@ -149,13 +157,29 @@ def clean_logs(logs: DataFrame, rules: EtlRules) -> DataFrame:
 
 
 def clean_any_logs(
-    logs: DataFrame, drop_rules: DataFrame, columns: Sequence[str] = GENERIC_DROP_COLUMNS
+    logs: DataFrame,
+    drop_rules: DataFrame,
+    columns: Sequence[str] = GENERIC_DROP_COLUMNS,
+    derive: bool = False,
 ) -> DataFrame:
-    """Clean logs of any task, also one without events: no validation, repairs or derivations.
+    """Clean logs of any task, also one without events. No run is validated or repaired.
 
-    Removes the task's listed screens, then ``columns``, then rows with nothing left in them.
+    Removes the task's listed screens, then ``columns``, then rows with nothing left in them. With
+    ``derive``, ``correct`` first becomes a number and the known tasks get their derived columns.
     """
+    features = TaskFeatures(EtlOptions(tasks=tuple(DERIVING_TASKS.values())))
+    derived = {"correct", *features.names} if derive else set()
+
+    def steps(rows: DataFrame, windows: Windows) -> DataFrame:
+        if not derive:
+            return runs.read_exp_id(rows, windows)
+        rows = runs.read_exp_id(rows, windows, features.context, features.later_context)
+        rows = assign(rows, experiment_exp_id=_SCANNER_ID, correct=to_score("correct"))
+        rows = assign(features.pair_cues(rows), task=translate("experiment_exp_id", DERIVING_TASKS))
+        return features.derive(rows).drop("task")
+
     # Decided before the shuffle, so that only the columns that a caller reads go through it.
-    marked = assign(logs, _filled=any_value(payload_columns(drop_columns(logs, columns))))
-    rows = per_run(marked, runs.read_exp_id).where("_filled").drop("_filled")
+    untouched = payload_columns(drop_columns(logs, [*columns, *derived]))
+    rows = per_run(assign(logs, _filled=any_value(untouched)), steps)
+    rows = rows.where(f"_filled OR {any_value(sorted(derived - set(columns)))}").drop("_filled")
     return drop_columns(_drop_screens(rows, _screen_lookup(drop_rules)), columns)

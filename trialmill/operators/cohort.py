@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame
 from trialmill.functions.bits import ALL_ROWS
 from trialmill.functions.sql import assign, literals, named
 from trialmill.scale.groups import Groups, Steps
+from trialmill.scale.lookups import broadcast_if_small
 from trialmill.scale.repeats import distinct_rows, tally
+from trialmill.scale.staging import stage
 from trialmill.scale.windows import Windows
 from trialmill.tasks import PAIR
 
@@ -91,6 +93,12 @@ def entries_of(stretches: DataFrame, kept: str = ALL_ROWS) -> DataFrame:
 
 
 def replace_runs(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Let the delivered runs take the place of stored ones or join them. Columns unite by name."""
-    untouched = stored.join(delivered.select("run_id").distinct(), "run_id", "left_anti")
-    return untouched.unionByName(delivered, allowMissingColumns=True)
+    """Let the delivered runs take the place of stored ones or join them. Columns unite by name.
+
+    If they are too many to broadcast, the result is stored, so that only one reader shuffles it.
+    """
+    runs = delivered.select("run_id").distinct()
+    lookup = broadcast_if_small(runs)
+    merged = stored.join(lookup, "run_id", "left_anti")
+    merged = merged.unionByName(delivered, allowMissingColumns=True)
+    return stage(merged) if lookup is runs else merged

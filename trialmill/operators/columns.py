@@ -25,8 +25,8 @@ def any_value(columns: Iterable[str]) -> str:
 def drop_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Drop columns, declared or not. Names that the table lacks are ignored."""
     if EXTRA_COLUMNS in rows.columns:
-        others = f"map_filter({EXTRA_COLUMNS}, (name, cell) -> NOT {is_one_of('name', names)})"
-        rows = assign(rows, **{EXTRA_COLUMNS: others})
+        others = f"(name, cell) -> NOT {is_one_of('lower(name)', map(str.lower, names))}"
+        rows = assign(rows, **{EXTRA_COLUMNS: f"map_filter({EXTRA_COLUMNS}, {others})"})
     return rows.drop(*names)
 
 

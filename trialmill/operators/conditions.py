@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from trialmill import tasks
-from trialmill.functions.sql import assign, is_one_of, literals, named, record, switch, text_array
+from trialmill.functions.sql import is_one_of, literals, named, switch, text_array
 from trialmill.functions.trials import KEY_IS_CORRECT
 from trialmill.operators.cohort import Cohort
 from trialmill.operators.scores import Score
@@ -77,55 +77,64 @@ def level_map(value: str) -> str:
     return f"map_from_entries(collect_list(IF(level IS NULL, NULL, struct(level, {value}))))"
 
 
-def task_levels(pairs: DataFrame, seen: str, among: Sequence[str], **also: str) -> DataFrame:
-    """One row per task with ``task_levels``, from the map of levels ``seen`` in each pair.
+def implied_levels(seen: str, among: Sequence[str]) -> str:
+    """SQL for the levels that a row shows its task to have, given the array of those it has ``seen``.
 
-    Tasks that are not ``among`` the given ones have none. ``also`` adds other aggregates.
+    Tasks that are not ``among`` the given ones have none.
     """
     crossed = ", ".join(f"concat('{cue}_', split(own, '_', 2)[1])" for cue in ATTENTION_CUES)
     levels = {task: text_array(fixed) for task, fixed in FIXED_LEVELS.items()}
-    levels[tasks.ATTENTION] = f"flatten(transform(map_keys({seen}), own -> array({crossed})))"
-    listed = switch("task", {task: levels.get(task, f"map_keys({seen})") for task in among})
-    each = assign(pairs, level=f"explode_outer({listed})")
-    return each.groupBy("task").agg(*named(task_levels="collect_set(level)", **also))
+    levels[tasks.ATTENTION] = f"flatten(transform({seen}, own -> array({crossed})))"
+    return switch("task", {task: levels.get(task, seen) for task in among}, text_array([]))
 
 
-def _spread_levels(per_level: DataFrame, value: str, among: Sequence[str]) -> DataFrame:
-    """One row per pair and level of its task, with the ``value`` that is ``found`` or a null."""
-    pairs = checkpoint(per_level.groupBy(*PAIR).agg(*named(levels=level_map(value))))
-    grid = pairs.join(broadcast_if_small(task_levels(pairs, "levels", among)), "task")
-    grid = assign(grid, level="explode(task_levels)")
-    return grid.selectExpr(*PAIR, "level", "levels[level] AS found")
+def _task_levels(seen: DataFrame, among: Sequence[str]) -> DataFrame:
+    """One row per task and level, from rows with a ``level`` that was seen, or a null."""
+    levels = implied_levels("array_compact(array(level))", among)
+    return seen.selectExpr("task", f"explode({levels}) AS level").distinct()
+
+
+def spread_levels(per_level: DataFrame, among: Sequence[str]) -> DataFrame:
+    """Complete a stored table by pair and seen level with null rows for the task's other levels."""
+    levels = broadcast_if_small(_task_levels(per_level, among))
+    grid = per_level.select(*PAIR).distinct().join(levels, "task")
+    return grid.join(per_level, [*PAIR, "level"], "left")
 
 
 def condition_levels(cohort: Cohort) -> DataFrame:
     """The levels of every task that the cohort has."""
-    seen = cohort.of_tasks(*RT_TASKS).events.select("task", *named(seen=LEVEL)).distinct()
-    levels = task_levels(seen, "IF(seen IS NULL, NULL, map(seen, 0))", RT_TASKS)
-    return levels.selectExpr("task", "explode(task_levels) AS level")
+    seen = cohort.of_tasks(*RT_TASKS).events.select("task", *named(level=LEVEL)).distinct()
+    return _task_levels(seen, RT_TASKS)
 
 
-def mean_rt(cohort: Cohort) -> DataFrame:
-    """Mean response time per pair and level, errors included. The tower counts planning only."""
+def times_by_level(cohort: Cohort) -> DataFrame:
+    """Per pair and seen level: ``n_responses``, ``mean_rt``, ``n_delays`` and their ``delay_sum``.
+
+    Errors count too. In the tower, only planning does.
+    """
     timed = f"IF(task != '{tasks.TOWER}' OR planning = 1, response_time, NULL)"
-    per_level = (
-        cohort.of_tasks(*RT_TASKS)
-        .values(level=LEVEL, rt=timed)
-        .groupBy(*PAIR, "level")
-        .agg(*named(n="count(rt)", mean="avg(rt)"))
+    figures = named(
+        n_responses="count(rt)", mean_rt="avg(rt)", n_delays="count(delay)", delay_sum="sum(delay)"
     )
-    return _spread_levels(per_level, "struct(n, mean)", RT_TASKS).selectExpr(
-        *PAIR, "level", "coalesce(found.n, 0) AS n_responses", "found.mean AS mean_rt"
+    times = cohort.of_tasks(*RT_TASKS).values(level=LEVEL, rt=timed, delay="ss_delay")
+    return checkpoint(times.groupBy(*PAIR, "level").agg(*figures))
+
+
+def mean_rt(cohort: Cohort) -> DataFrame:
+    """Mean response time per pair and level of its task."""
+    return spread_levels(times_by_level(cohort), RT_TASKS).selectExpr(
+        *PAIR, "level", "coalesce(n_responses, 0) AS n_responses", "mean_rt"
     )
 
 
 def condition_accuracy(cohort: Cohort) -> DataFrame:
     """Accuracy per pair and level. The expectancy task counts probes only."""
     marks = cohort.of_tasks(*ACCURACY_TASKS).tally(**LEVEL_ACCURACY.marks)
-    per_level = marks.groupBy(*PAIR, "level").agg(*LEVEL_ACCURACY.sums())
-    return _spread_levels(per_level, record(**LEVEL_ACCURACY.measures), ACCURACY_TASKS).selectExpr(
+    sums = marks.groupBy(*PAIR, "level").agg(*LEVEL_ACCURACY.sums())
+    per_level = checkpoint(sums.select(*PAIR, "level", *named(**LEVEL_ACCURACY.measures)))
+    return spread_levels(per_level, ACCURACY_TASKS).selectExpr(
         *PAIR,
         "level",
-        "coalesce(found.n_trials, 0) AS n_trials",
-        f"IF(found IS NULL, {UNTRIED_ACCURACY}, found.accuracy) AS accuracy",
+        "coalesce(n_trials, 0) AS n_trials",
+        f"IF(n_trials IS NULL, {UNTRIED_ACCURACY}, accuracy) AS accuracy",
     )

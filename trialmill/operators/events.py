@@ -189,7 +189,7 @@ def _blank_left_out(events: DataFrame, catalog: Catalog) -> DataFrame:
     for entry in catalog:
         blanks[entry.task] = {name: "NULL" for name in entry.event_drop_columns if name in present}
         if EXTRA_COLUMNS in present:
-            wanted = f"(name, cell) -> NOT {is_one_of('name', entry.event_drop_columns)}"
+            wanted = f"(name, cell) -> NOT {is_one_of('lower(name)', entry.event_drop_columns)}"
             blanks[entry.task][EXTRA_COLUMNS] = f"map_filter({EXTRA_COLUMNS}, {wanted})"
     return assign_by_task(events, blanks)
 

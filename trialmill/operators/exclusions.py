@@ -78,25 +78,23 @@ def triage_flags(triaged: DataFrame, rules: QcRules = QcRules()) -> DataFrame:
     )
 
 
-def missing_data_flags(scored: DataFrame, all_tasks: Sequence[str]) -> DataFrame:
-    """Flags for tasks that a subject lacks (``task_absent``) or that have ``null_metrics``.
+def missing_data_flags(scores: DataFrame, subjects: DataFrame, all_tasks: Sequence[str]) -> DataFrame:
+    """Flags for tasks in which a subject has no scores (``task_absent``) or has ``null_metrics``.
 
-    ``scored`` has each pair's ``scores``, which are null if none of its rows is left. Only the
-    omission rate may be null without a flag.
+    Only the omission rate may be null without a flag.
     """
-    unscored = f"filter(scores, each -> each.value IS NULL AND each.metric != '{OMISSION_RATE}')"
-    gaps = f"map_from_entries(collect_list(struct(task, sort_array({unscored}.metric))))"
+    expected = subjects.selectExpr("worker_id", f"explode({text_array(all_tasks)}) AS task")
+    unscored = f"IF(value IS NULL AND metric != '{OMISSION_RATE}', metric, NULL)"
     return (
-        scored.groupBy("worker_id")
-        .agg(*named(gaps=gaps))
-        .selectExpr("*", f"explode({text_array(all_tasks)}) AS task")
-        .select(
-            *PAIR,
+        scores.where(is_one_of("task", all_tasks))
+        .unionByName(expected, allowMissingColumns=True)
+        .groupBy(*PAIR)
+        .agg(
             *named(
                 reason=literal(MISSING_DATA),
-                task_absent="gaps[task] IS NULL",
-                null_metrics="coalesce(gaps[task], array())",
-            ),
+                task_absent="count(metric) = 0",
+                null_metrics=f"sort_array(collect_list({unscored}))",
+            )
         )
         .where("task_absent OR size(null_metrics) > 0")
     )

@@ -116,6 +116,11 @@ class TaskFeatures:
             self.context.update(known[task].context)
             self.later_context.update(known[task].later_context)
 
+    @property
+    def names(self) -> set[str]:
+        """The columns that any of the tasks sets."""
+        return {name for own in self._columns.values() for name in own}
+
     def pair_cues(self, rows: DataFrame) -> DataFrame:
         """Pair a run's k-th stimulus with its k-th cue, which need not be the latest one."""
         if tasks.SWITCHING not in self._columns:

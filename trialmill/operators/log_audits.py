@@ -14,7 +14,7 @@ from trialmill.functions.trials import OMITTED, swap_keys
 from trialmill.operators import runs
 from trialmill.operators.columns import in_all_text
 from trialmill.operators.features import FIXATION
-from trialmill.scale.groups import per_run
+from trialmill.scale.groups import per_run, run_groups
 from trialmill.scale.repeats import count_where, distinct_rows, share_where, tally
 from trialmill.scale.windows import Windows
 from trialmill.tasks import EXPECTANCY, REST, STROOP
@@ -57,7 +57,7 @@ def repair_candidates(
     )
     listed = """IF(finding = 'clock_fault', _repair.rebuild_clock <=> true,
                    _repair.key_a IS NOT NULL AND _repair.key_b IS NOT NULL)"""
-    findings = runs.attach_repairs(findings, repairs)
+    findings = findings.join(runs.repair_list(repairs), "run_id", "left")
     return assign(findings, listed=listed).drop("n_against", "_repair")
 
 
@@ -109,7 +109,9 @@ def normalise_synonyms(logs: DataFrame, columns: Sequence[str], loose: bool = Fa
 def normalise_rest_runs(logs: DataFrame) -> DataFrame:
     """The rows of rest runs, with their scanner wait renamed to the trigger of other runs."""
     is_rest = f"coalesce(experiment_exp_id, {paths.log_label('run_id')}) = '{REST}'"
-    rest = per_run(logs, runs.read_exp_id).where(is_rest).drop("experiment_exp_id")
+    groups = run_groups(logs)
+    resting = runs.summarise_runs(logs, groups.with_windows).where(is_rest).select("run_id")
+    rest = groups.in_order(groups.join(logs, resting, "left_semi"), lambda rows, _: rows)
     renamed = in_all_text(rest, lambda cell: f"replace({cell}, 'scanner_wait', '{runs.TRIGGER}')")
     return assign(rest, **renamed)
 

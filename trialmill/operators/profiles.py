@@ -125,29 +125,27 @@ def pair_profiles(cohort: Cohort, rules: QcRules = QcRules(), with_cuts: bool =
     return cohort.in_stretches(steps, _combined(rules).marks, truncation.RESPONSE_SETS)
 
 
-def with_scores(profiles: DataFrame) -> DataFrame:
-    """Add ``scores``, an array of ``metric`` and ``value`` that completes each pair's profile.
+def score_rows(profiles: DataFrame, *carry: str) -> DataFrame:
+    """One row per pair that has a profile and ``metric`` of its task, with its ``value``.
 
     This is where other subjects come in: they decide which levels a task has, and what the worst
     number of extra moves is. It reads ``profiles`` twice, so store them first.
     """
-    worst = f"max({metric(REVERSED_METRIC)})"
-    norms = conditions.task_levels(profiles, "profile.levels", ACCURACY_TASKS, worst=worst)
-    own = record(
-        metric="own.key", value=f"IF(own.key = '{REVERSED_METRIC}', worst - own.value, own.value)"
+    profiles = profiles.where("profile IS NOT NULL")
+    levels = conditions.implied_levels("map_keys(profile.levels)", ACCURACY_TASKS)
+    own = record(metric="name", level="string(NULL)")
+    accuracy = record(metric="concat(level, '_acc')", level="level")
+    listed = f"""transform(map_keys(profile.metrics), name -> {own})
+                 || transform({levels}, level -> {accuracy})"""
+    metrics = (
+        # No array is empty, but for the inner form Spark would build each one again to check that.
+        profiles.selectExpr("task", f"{metric(REVERSED_METRIC)} AS moves", f"inline_outer({listed})")
+        .groupBy("task", "metric", "level")
+        .agg(*named(worst="max(moves)"))
     )
-    accuracy = record(
-        metric="concat(level, '_acc')",
-        value=f"""IF(map_contains_key(profile.levels, level), profile.levels[level],
-                     {conditions.UNTRIED_ACCURACY})""",
-    )
-    listed = f"""transform(map_entries(profile.metrics), own -> {own})
-                 || transform(task_levels, level -> {accuracy})"""
-    scored = assign(profiles.join(broadcast_if_small(norms), "task"), scores=listed)
-    return scored.drop("task_levels", "worst")
-
-
-def score_rows(scored: DataFrame) -> DataFrame:
-    """From ``with_scores`` to one row per pair and metric."""
-    # No array is empty, but for the inner form Spark would build each one again to check that.
-    return scored.selectExpr(*PAIR, "inline_outer(scores)")
+    value = f"""CASE WHEN metric = '{REVERSED_METRIC}' THEN worst - profile.metrics[metric]
+                     WHEN level IS NULL THEN profile.metrics[metric]
+                     WHEN map_contains_key(profile.levels, level) THEN profile.levels[level]
+                     ELSE {conditions.UNTRIED_ACCURACY} END"""
+    scored = profiles.join(broadcast_if_small(metrics), "task")
+    return scored.select(*PAIR, "metric", *named(value=value), *carry)

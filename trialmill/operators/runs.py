@@ -6,16 +6,16 @@ a single shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from functools import partial
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
-from trialmill.functions import paths
-from trialmill.functions.sql import assign, assign_once, literal, translate
+from trialmill.functions import bits, paths
+from trialmill.functions.sql import assign, assign_once, literal, named, translate
 from trialmill.functions.text import to_score
 from trialmill.functions.trials import KEY_IS_CORRECT, swap_keys
-from trialmill.scale.groups import per_run
+from trialmill.scale.groups import per_run, run_groups
+from trialmill.scale.repeats import STRETCH_ROWS, count_where, tally
 from trialmill.scale.windows import Measure, Previous, RunningSum, Total, Windows
 from trialmill.tasks import REST, SWITCHING, Catalog
 
@@ -42,7 +42,6 @@ _CONTEXT = {
     "_first_row": Total("min(row_idx)"),
     "_first_fault": Total(f"min(IF({CLOCK_FAULT}, row_idx, NULL))"),
     "_spare_cues": Total("sum(CASE trial_id WHEN 'cue' THEN 1 WHEN 'stim' THEN -1 ELSE 0 END)"),
-    "_n_rows": Total("count(*)"),
     "_previous_time": Previous("time_elapsed"),
     "_previous_id": Previous("exp_id"),
 }
@@ -57,12 +56,15 @@ EXAMINED_COLUMNS = "run_id row_idx exp_id trial_id time_elapsed block_duration r
 WORKING_COLUMNS = (*_CONTEXT, *_LATER_CONTEXT, "_repair")
 
 
-def attach_repairs(rows: DataFrame, repairs: DataFrame) -> DataFrame:
-    """The repair list grows with the study, so it is joined on the key that rows already have."""
-    listed = repairs.selectExpr(
-        "run_id", "struct(offset_ms, rebuild_clock, key_a, key_b) AS _repair"
-    )
-    return rows.join(listed.distinct(), "run_id", "left")
+def repair_list(repairs: DataFrame) -> DataFrame:
+    """Each listed run's ``_repair``."""
+    listed = "struct(offset_ms, rebuild_clock, key_a, key_b) AS _repair"
+    return repairs.selectExpr("run_id", listed).distinct()
+
+
+def attach_repairs(rows: DataFrame, windows: Windows, repairs: DataFrame) -> DataFrame:
+    """The repair list grows with the study, so it is joined to the rows as they are grouped."""
+    return rows if "_repair" in rows.columns else windows.attach(rows, repair_list(repairs))
 
 
 def examine(
@@ -79,10 +81,15 @@ def examine(
     return windows.annotate(rows, **_LATER_CONTEXT, **(later_context or {}))
 
 
-def read_exp_id(rows: DataFrame, windows: Windows) -> DataFrame:
-    """Add ``experiment_exp_id`` as the log gives it, without any check."""
-    rows = windows.annotate(rows, _previous_id=_CONTEXT["_previous_id"])
-    rows = windows.annotate(rows, _logged_id=_LATER_CONTEXT["_logged_id"])
+def read_exp_id(
+    rows: DataFrame,
+    windows: Windows,
+    context: Mapping[str, Measure] | None = None,
+    later_context: Mapping[str, Measure] | None = None,
+) -> DataFrame:
+    """Add ``experiment_exp_id`` as the log gives it, unchecked, and a caller's own measures."""
+    rows = windows.annotate(rows, _previous_id=_CONTEXT["_previous_id"], **(context or {}))
+    rows = windows.annotate(rows, _logged_id=_LATER_CONTEXT["_logged_id"], **(later_context or {}))
     return assign(rows, experiment_exp_id=_LOGGED_ID).drop("_previous_id", "_logged_id")
 
 
@@ -102,15 +109,39 @@ def validate(rows: DataFrame, catalog: Catalog) -> DataFrame:
     return assign_once(rows, status=status)
 
 
-def run_verdicts(
-    rows: DataFrame, windows: Windows, repairs: DataFrame, catalog: Catalog
-) -> DataFrame:
-    """The step behind ``validate_runs``."""
-    firsts = examine(attach_repairs(rows, repairs), windows).where("row_idx = _first_row")
-    return validate(firsts, catalog).selectExpr(
-        "run_id", "experiment_exp_id AS exp_id", "task", "status", "_n_rows AS n_rows"
+def summarise_runs(logs: DataFrame, apply: Callable[..., DataFrame] | None = None) -> DataFrame:
+    """One row per run, with what ``validate`` needs to know and its logged ``experiment_exp_id``.
+
+    Rows shrink to bit sets before the shuffle. ``apply`` runs window steps on them, by default
+    those of the logs' ``run_groups``.
+    """
+    counted = tally(
+        logs,
+        "exp_id",
+        screen=f"IF(trial_id IN ('cue', 'stim', '{TRIGGER}'), trial_id, NULL)",
+        fault=CLOCK_FAULT,
     )
 
+    def last_of(rows: str) -> str:
+        return f"IF({rows} = 0, NULL, stretch * {STRETCH_ROWS} + {bits.highest(rows)})"
+
+    def steps(rows: DataFrame, windows: Windows) -> DataFrame:
+        rows = windows.ordered_by("stretch").annotate(rows, _last=Total(f"max({last_of('rows')})"))
+        last_bit = f"shiftleft(1L, {bits.highest('rows')})"
+        rows = assign(rows, earlier=f"IF({last_of('rows')} = _last, rows ^ {last_bit}, rows)")
+        facts = named(
+            _n_rows="sum(n)",
+            _n_triggers=count_where(f"screen = '{TRIGGER}'"),
+            _spare_cues="sum(CASE screen WHEN 'cue' THEN n WHEN 'stim' THEN -n ELSE 0 END)",
+            _first_row="min(first_row_idx)",
+            _first_fault="min(IF(fault, first_row_idx, NULL))",
+            _logged_id=f"max_by(exp_id, {last_of('earlier')})",
+        )
+        return rows.groupBy("run_id").agg(*facts)
+
+    summaries = (apply or run_groups(logs).with_windows)(counted, steps)
+    return assign(summaries, experiment_exp_id=_LOGGED_ID)
+
 
 def repair_clock(rows: DataFrame) -> DataFrame:
     """Count time from the scan start, and rebuild a listed clock from its first fault on.
@@ -129,16 +160,23 @@ def repair_keys(rows: DataFrame) -> DataFrame:
     return assign(rows, correct=f"IF({listed}, {KEY_IS_CORRECT}, {to_score('correct')})")
 
 
-def validate_runs(logs: DataFrame, repairs: DataFrame, catalog: Catalog) -> DataFrame:
+def validate_runs(
+    logs: DataFrame,
+    repairs: DataFrame,
+    catalog: Catalog,
+    apply: Callable[..., DataFrame] | None = None,
+) -> DataFrame:
     """One row per run with its task and ``status``, so that one bad run need not stop a job.
 
     The task comes from the log, or from the file name if the log does not say. The status is the
     first that applies of: ``unknown_task``; ``rest``; ``no_trigger``; ``bad_clock``, a clock to
     be rebuilt from the very first row; ``name_mismatch``, a path without the task's label;
-    ``unpaired_cues`` in task switching; ``ok``.
+    ``unpaired_cues`` in task switching; ``ok``. For ``apply`` see ``summarise_runs``.
     """
-    steps = partial(run_verdicts, repairs=repairs, catalog=catalog)
-    return per_run(logs.select(*EXAMINED_COLUMNS), steps)
+    summaries = summarise_runs(logs, apply).join(repair_list(repairs), "run_id", "left")
+    return validate(summaries.drop("experiment_exp_id"), catalog).selectExpr(
+        "run_id", "experiment_exp_id AS exp_id", "task", "status", "_n_rows AS n_rows"
+    )
 
 
 def rejected_runs(verdicts: DataFrame) -> DataFrame:
@@ -150,7 +188,7 @@ def repair_runs(logs: DataFrame, repairs: DataFrame) -> DataFrame:
     """The rows of all runs that have a trigger, with clocks aligned and listed faults repaired."""
 
     def steps(rows: DataFrame, windows: Windows) -> DataFrame:
-        rows = examine(repair_keys(attach_repairs(rows, repairs)), windows)
+        rows = examine(repair_keys(attach_repairs(rows, windows, repairs)), windows)
         return repair_clock(rows.where("_n_triggers > 0")).drop(*WORKING_COLUMNS)
 
     return per_run(logs, steps)

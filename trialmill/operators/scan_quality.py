@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from trialmill.functions import paths
-from trialmill.functions.sql import assign, literal, named, switch, text_array, translate
+from trialmill.functions.sql import assign, is_one_of, literal, named, switch, text_array, translate
 from trialmill.functions.stats import pearson, population_sd
 from trialmill.functions.trials import OMITTED
 from trialmill.operators.cohort import Cohort
@@ -101,6 +101,36 @@ def quality_histogram(values: DataFrame, n_bins: int = ScanRules.n_bins) -> Data
     )
 
 
+def metric_profile(
+    scans: DataFrame,
+    scan_types: Sequence[str],
+    metrics: Sequence[str] | None = None,
+    n_bins: int = ScanRules.n_bins,
+) -> DataFrame:
+    """Statistics and ``bin_counts`` of the given metrics, by default all, for each type of scan.
+
+    ``scans`` is the result of ``read_all_metrics``. A scan has each type that its file name
+    contains, and ``n_missing`` counts those of the type without the metric.
+    """
+    labelled = label_scans(scans, list(dict.fromkeys(scan_types)))
+    values = labelled.selectExpr("label", "explode(metrics) AS (metric, value)")
+    if metrics is not None:
+        values = values.where(is_one_of("metric", metrics))
+    in_order = "sort_array(collect_list(struct(bin, n_scans))).n_scans"
+    bins = quality_histogram(values, n_bins).groupBy(*_SERIES).agg(*named(bin_counts=in_order))
+    sizes = labelled.groupBy("label").agg(*named(n_of_type="count(*)"))
+    return (
+        quality_stats(values)
+        .join(bins, _SERIES)
+        .join(broadcast_if_small(sizes), "label")
+        .selectExpr(
+            *("label AS scan_type", "metric", "n_scans AS n_values"),
+            "n_of_type - n_scans AS n_missing",
+            *("mean_value", "sd_value", "min_value", "max_value", "bin_counts"),
+        )
+    )
+
+
 def high_motion(rules: ScanRules = ScanRules()) -> str:
     """SQL that tells whether a scan has too much head motion. A missing value exceeds nothing."""
     fd, dvars = literal(rules.max_fd_mean), literal(rules.max_dvars_std)

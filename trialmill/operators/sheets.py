@@ -8,19 +8,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from trialmill import tasks
-from trialmill.functions.sql import literal, named, text_array, translate
+from trialmill.functions.sql import is_one_of, literal, named, text_array, translate
 from trialmill.operators import exclusions
 from trialmill.operators.cohort import Cohort
-from trialmill.operators.conditions import mean_rt
+from trialmill.operators.conditions import RT_TASKS, spread_levels, times_by_level
 from trialmill.operators.outliers import cohort_summary, is_outlier, score_pools, z_score
 from trialmill.scale.groups import number_rows
 from trialmill.scale.lookups import broadcast_if_small
-from trialmill.scale.repeats import mean_of
 from trialmill.scale.staging import checkpoint
 from trialmill.settings import QcRules
 from trialmill.tasks import PAIR
 
-MAX_SHEET_COLUMNS = 10_000
 SUMMARY_ROWS = ("overall_mean", "overall_std")
 
 # The response-time sheet's short names for the tower's levels.
@@ -48,9 +46,7 @@ class Sheet:
     def with_all_columns(self) -> DataFrame:
         """A column for every heading that occurs."""
         seen = self.lines.selectExpr("explode(map_keys(cells))").distinct()
-        headings = sorted(heading for (heading,) in seen.take(MAX_SHEET_COLUMNS + 1))
-        if len(headings) > MAX_SHEET_COLUMNS:
-            raise ValueError(f"a sheet has at most {MAX_SHEET_COLUMNS} columns; use the long table")
+        headings = sorted(heading for (heading,) in seen.collect())
         # Spark takes names that differ only in case for the same, so later ones get a suffix.
         names, used = {}, {key.lower() for key in self.keys}
         for heading in headings:
@@ -84,17 +80,23 @@ def metric_sheet(scores: DataFrame) -> Sheet:
     return Sheet(lines, ["row_order", "row_label"])
 
 
+def _as_rt_scores(times: DataFrame) -> DataFrame:
+    scores = named(metric="concat(level, '_rt')", value="mean_rt")
+    return spread_levels(times, RT_TASKS).select(*PAIR, *scores)
+
+
 def rt_scores(cohort: Cohort) -> DataFrame:
     """``mean_rt`` as scores with the metrics ``<level>_rt``."""
-    return mean_rt(cohort).selectExpr(*PAIR, "concat(level, '_rt') AS metric", "mean_rt AS value")
+    return _as_rt_scores(times_by_level(cohort))
 
 
 def rt_sheet_scores(cohort: Cohort, rules: QcRules = QcRules()) -> DataFrame:
     """``rt_scores`` and the mean stop-signal delay, which was only released for one stop task."""
-    with_delay = tasks.STOP_TASKS if rules.corrected else (tasks.MOTOR_STOP,)
-    delays = cohort.of_tasks(*with_delay).tally(delay="ss_delay").groupBy(*PAIR)
-    delays = checkpoint(delays.agg(*named(metric="'mean_SSD'", value=mean_of("delay"))))
-    return rt_scores(cohort).unionByName(delays)
+    times = times_by_level(cohort)
+    with_delay = is_one_of("task", tasks.STOP_TASKS if rules.corrected else (tasks.MOTOR_STOP,))
+    mean = named(metric="'mean_SSD'", value="try_divide(sum(delay_sum), sum(n_delays))")
+    delays = times.where(with_delay).groupBy(*PAIR).agg(*mean)
+    return checkpoint(_as_rt_scores(times).unionByName(delays))
 
 
 def cell_status(

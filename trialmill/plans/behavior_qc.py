@@ -19,7 +19,7 @@ from trialmill.scale.staging import checkpoint, concurrently, stage
 from trialmill.settings import QcRules
 from trialmill.sinks.outputs import Output, Version
 from trialmill.sources.deliveries import unreadable
-from trialmill.sources.event_files import event_rows, parse_event_files
+from trialmill.sources.event_files import event_rows, parse_event_files, passed_over
 from trialmill.sources.review_sheet import failed_scan_flags, unidentified_failures
 from trialmill.sources.study import Study
 from trialmill.tasks import PAIR
@@ -48,7 +48,8 @@ class QualityControl:
         return replace(self, screening=Screening(self.screening.cohort, rules))
 
     def missing_data(self) -> DataFrame:
-        return exclusions.missing_data_flags(self.screening.final, self.tasks)
+        done = self.screening
+        return exclusions.missing_data_flags(done.final_scores, done.subjects, self.tasks)
 
     @cached_property
     def ledger(self) -> DataFrame:
@@ -122,8 +123,8 @@ def run_behavior_qc(study: Study, output: Output, rules: QcRules = QcRules()) ->
     """The whole of quality control, on the stored events as updated by delivered event files.
 
     Besides ``write_decisions`` it writes three sheets, each with the status of its scores in
-    ``<sheet>_cells``, the exclusion matrix, the dataset report, and the lists of what could not be
-    read or scored. Returns a verdict for each subject and task.
+    ``<sheet>_cells``, the exclusion matrix, the dataset report, and the lists of what was passed
+    over or could not be read or scored. Returns a verdict for each subject and task.
     """
     parsed = stage(parse_event_files(study["event_files"], study.catalog))
     events = replace_runs(study["task_events"], event_rows(parsed))
@@ -151,6 +152,7 @@ def run_behavior_qc(study: Study, output: Output, rules: QcRules = QcRules()) ->
                 "unpaired_plans": unpaired_plans(screening.profiles.select(*PAIR, "profile.*")),
                 "unidentified_reviews": unidentified_failures(control.scan_reviews),
                 "unreadable_files": unreadable(parsed).distinct(),
+                "passed_over_files": passed_over(study["event_files"], study.catalog),
             }
             version.write_tables(findings)
 

@@ -6,7 +6,9 @@ its reason and does not stop the job.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,28 +19,24 @@ from trialmill.operators import cleaning, events, runs
 from trialmill.operators.cleaning import EtlRules
 from trialmill.operators.columns import filled_columns_by_task
 from trialmill.scale.groups import per_parsed_file, run_groups
-from trialmill.scale.staging import checkpoint, concurrently, stage
+from trialmill.scale.staging import cached, checkpoint, concurrently
 from trialmill.sinks.outputs import Output, Version
 from trialmill.sinks.run_files import FileLayout, read_run_files, render_run_files, write_run_files
-from trialmill.sources.delimited import Dialect
+from trialmill.sources.delimited import Dialect, Quoting
 from trialmill.sources.deliveries import unreadable
 from trialmill.sources.raw_logs import RAW_CSV, log_rows, parse_raw_files
 from trialmill.sources.schemas import EVENT_FILE, Columns
 from trialmill.sources.study import without_rows
 
+# Only a cell with a tab, a line break or a leading quote is quoted. All others read the same
+# whether or not a reader knows quotes.
+_TSV = Dialect("\t", Quoting.AT_FIELD_START, null_texts=("n/a", ""))
+
 CLEANED_FILES = FileLayout(RAW_CSV, ".csv", paths.CLEANED_SUFFIX)
 EVENT_FILES = FileLayout(
-    Dialect("\t", quoted=True, null_texts=("n/a",)),
-    run_suffix=".csv",
-    file_suffix=paths.EVENTS_SUFFIX,
-    leading=events.LEADING_COLUMNS,
-)
-EXPORTED_FILES = FileLayout(
-    Dialect("\t", quoted=True, null_texts=("n/a", "")),
-    run_suffix=".tsv",
-    file_suffix=".tsv",
-    leading=tuple(EVENT_FILE),
+    replace(_TSV, null_texts=("n/a",)), ".csv", paths.EVENTS_SUFFIX, leading=events.LEADING_COLUMNS
 )
+EXPORTED_FILES = FileLayout(_TSV, ".tsv", ".tsv", leading=tuple(EVENT_FILE))
 
 _EVENT_TABLE = {"run_id": "string", "event_idx": "bigint", "task": "string", **EVENT_FILE}
 
@@ -59,15 +57,19 @@ def report_runs(version: Version, verdicts: DataFrame, with_events: DataFrame) -
 def _write_by_task(
     version: Version, name: str, rows: DataFrame, leading: Sequence[str] = ()
 ) -> list[DataFrame]:
-    """Write ``<name>/<task>`` with the ``leading`` columns and those in which it has any value."""
+    """Write ``<name>/<task>`` with the ``leading`` columns and those in which it has any value.
+
+    Tasks differ in their columns, so each needs a write of its own. All take cached rows.
+    """
 
     def write(task: str, filled: list[str]) -> DataFrame:
         own = rows.where(f"task = {literal(task)}")
         columns = map(identifier, dict.fromkeys([*leading, *filled]))
         return version.write_table(f"{name}/{task}", own.selectExpr(*columns))
 
-    writes = (partial(write, *each) for each in filled_columns_by_task(rows).items())
-    return concurrently(version.spark, *writes)
+    with cached(rows):
+        writes = (partial(write, *each) for each in filled_columns_by_task(rows).items())
+        return concurrently(version.spark, *writes)
 
 
 def write_cleaned_tables(logs: DataFrame, rules: EtlRules, output: Output) -> DataFrame:
@@ -78,11 +80,11 @@ def write_cleaned_tables(logs: DataFrame, rules: EtlRules, output: Output) -> Da
     spark = logs.sparkSession
     runs_of_logs = run_groups(logs)
     cleaned = runs_of_logs.in_order(rules.candidates(logs), partial(cleaning.clean, rules=rules))
-    rejected = runs.rejected_runs(rules.verdicts_of(logs, runs_of_logs))
+    rejected = runs.rejected_runs(rules.verdicts_of(logs, runs_of_logs.with_windows))
     with output.publish() as version:
         tables, _ = concurrently(
             spark,
-            lambda: _write_by_task(version, "cleaned", stage(cleaned, "task")),
+            lambda: _write_by_task(version, "cleaned", cleaned),
             lambda: version.write_table("rejected_runs", rejected),
         )
     return _unite(spark, tables, dict(cleaned.dtypes))
@@ -102,18 +104,15 @@ def store_event_tables(version: Version, logs: DataFrame, rules: EtlRules) -> Da
     """``write_event_tables`` into a version that is open already."""
     spark = logs.sparkSession
     runs_of_logs = run_groups(logs)
-    steps = partial(events.raw_to_events, rules=rules)
-    built, verdicts = concurrently(
-        spark,
-        lambda: stage(runs_of_logs.in_order(rules.candidates(logs), steps), "task"),
-        partial(checkpoint, rules.verdicts_of(logs, runs_of_logs)),
-    )
-    tables, _ = concurrently(
+    built = runs_of_logs.in_order(rules.candidates(logs), partial(events.raw_to_events, rules=rules))
+    tables, verdicts = concurrently(
         spark,
         lambda: _write_by_task(version, "events", built, events.LEADING_COLUMNS),
-        lambda: report_runs(version, verdicts, built),
+        lambda: checkpoint(rules.verdicts_of(logs, runs_of_logs.with_windows)),
     )
-    return _unite(spark, tables, _EVENT_TABLE)
+    stored = _unite(spark, tables, _EVENT_TABLE)
+    report_runs(version, verdicts, stored)
+    return stored
 
 
 def read_event_tables(version: Version) -> DataFrame:
@@ -122,45 +121,54 @@ def read_event_tables(version: Version) -> DataFrame:
     return _unite(version.spark, tables, _EVENT_TABLE)
 
 
-def run_event_etl(raw_files: DataFrame, rules: EtlRules, output: Output) -> DataFrame:
-    """From delivered CSV logs to a cleaned CSV and an event TSV for each run.
+@contextmanager
+def parsed_logs(version: Version, raw_files: DataFrame, rules: EtlRules) -> Iterator[DataFrame]:
+    """Write ``unreadable_files``, and hold the rows of all other logs for the steps of a job.
 
-    Files go below ``cleaned`` and ``events``, in the folders that their logs came in. The job also
-    writes ``unreadable_files`` and the run reports, and returns what the event files hold.
+    Files are shuffled once, as one row each. Their rows then stay where they were parsed.
     """
-    spark = raw_files.sparkSession
-    parsed = stage(parse_raw_files(raw_files))
-    logs = log_rows(parsed).drop("received_at")
+    repairs = runs.repair_list(rules.repairs).withColumnRenamed("run_id", "path")
+    with cached(parse_raw_files(raw_files, repairs)) as parsed:
+        version.write_table("unreadable_files", unreadable(parsed))
+        yield log_rows(parsed).drop("received_at")
 
-    with output.publish() as version:
-
-        def write_cleaned() -> None:
-            files = render_run_files(cleaned, CLEANED_FILES, ["run_id", "task"], "row_idx")
-            write_run_files(version, "cleaned", files)
 
-        def write_events() -> None:
-            built = per_parsed_file(cleaned, partial(events.make_events, rules=rules))
-            built = built.drop("row_idx", "part")
-            files = render_run_files(built, EVENT_FILES, ["run_id", "task"], "event_idx")
-            report_runs(version, verdicts, write_run_files(version, "events", files))
+def run_event_etl(raw_files: DataFrame, rules: EtlRules, output: Output) -> DataFrame:
+    """From delivered CSV logs to a cleaned CSV and an event TSV for each run.
 
-        cleaned, verdicts, _ = concurrently(
-            spark,
-            lambda: stage(per_parsed_file(logs, partial(cleaning.clean, rules=rules))),
-            lambda: checkpoint(per_parsed_file(logs, rules.verdicts)),
-            lambda: version.write_table("unreadable_files", unreadable(parsed)),
+    Files go below ``cleaned`` and ``events``, in the folders that their logs came in; ``release``
+    lays them out for quality control. The job also writes ``unreadable_files`` and the run reports,
+    and returns what the event files hold.
+    """
+    with output.publish() as version, parsed_logs(version, raw_files, rules) as logs:
+
+        def write(name: str, rows: DataFrame, layout: FileLayout, position: str) -> DataFrame:
+            layout = replace(layout, spelt_for_analysis=rules.options.analysis_spelling)
+            pieces = render_run_files(rows, layout, ["run_id", "task"], position)
+            return write_run_files(version, name, pieces)
+
+        def write_events() -> DataFrame:
+            built = per_parsed_file(logs, partial(events.raw_to_events, rules=rules))
+            return write("events", built.drop("row_idx", "part"), EVENT_FILES, "event_idx")
+
+        def write_cleaned() -> DataFrame:
+            cleaned = per_parsed_file(logs, partial(cleaning.clean, rules=rules))
+            return write("cleaned", cleaned, CLEANED_FILES, "row_idx")
+
+        written, _, verdicts = concurrently(
+            version.spark,
+            write_events,
+            write_cleaned,
+            lambda: checkpoint(rules.verdicts_of(logs, per_parsed_file)),
         )
-        concurrently(spark, write_events, write_cleaned)
+        report_runs(version, verdicts, written)
     return read_run_files(version, "events", EVENT_FILES.dialect, EVENT_FILE, "event_idx")
 
 
 def export_event_files(stored: DataFrame, output: Output) -> DataFrame:
-    """Publish stored events as one TSV file per run below ``events``, and read them back.
-
-    A cell is only quoted if it holds a tab, a line break or a quote.
-    """
+    """Publish stored events as one TSV file per run below ``events``, and read them back."""
     rows = stored.select("run_id", "row_idx", *EVENT_FILE)
     with output.publish() as version:
-        files = render_run_files(rows, EXPORTED_FILES, ["run_id"], "row_idx")
-        write_run_files(version, "events", files)
+        pieces = render_run_files(rows, EXPORTED_FILES, ["run_id"], "row_idx")
+        write_run_files(version, "events", pieces)
     return read_run_files(version, "events", EXPORTED_FILES.dialect, EVENT_FILE, "event_idx")

@@ -13,20 +13,13 @@ from itertools import count
 
 from pyspark.sql import DataFrame
 
-from trialmill.functions.sql import assign, assign_once, is_one_of, literals, named
+from trialmill.functions.sql import assign, is_one_of, literals, named
 from trialmill.operators import truncation
 from trialmill.operators.cohort import Cohort
 from trialmill.operators.exclusions import UNREPORTED_TRUNCATION
-from trialmill.operators.outliers import is_outlier, score_pools, z_score, z_scores
-from trialmill.operators.profiles import (
-    OMISSION_RATE,
-    metric,
-    pair_profiles,
-    score_rows,
-    with_scores,
-)
+from trialmill.operators.outliers import is_outlier, z_scores
+from trialmill.operators.profiles import OMISSION_RATE, metric, pair_profiles, score_rows
 from trialmill.operators.truncation import SHORTENED, worth_checking
-from trialmill.scale.lookups import broadcast_if_small
 from trialmill.scale.staging import checkpoint, stage
 from trialmill.settings import QcRules
 from trialmill.tasks import PAIR
@@ -36,7 +29,7 @@ _TRIMS = "decision = 'trim_head'"
 
 def score_tasks(cohort: Cohort, rules: QcRules = QcRules()) -> DataFrame:
     """One row per pair and accuracy metric, before any truncation."""
-    return score_rows(with_scores(checkpoint(pair_profiles(cohort, rules))))
+    return score_rows(checkpoint(pair_profiles(cohort, rules)))
 
 
 def find_outliers(cohort: Cohort, rules: QcRules = QcRules()) -> DataFrame:
@@ -45,21 +38,18 @@ def find_outliers(cohort: Cohort, rules: QcRules = QcRules()) -> DataFrame:
     return compared.where(is_outlier(rules.outlier_z))
 
 
-def _assess(scored: DataFrame, rules: QcRules) -> DataFrame:
+def _assess(profiles: DataFrame, scores: DataFrame, rules: QcRules) -> DataFrame:
     """Add each pair's ``omission_rate``, and as ``z`` that of its most distant score."""
-    pools = score_pools(score_rows(scored), with_summary_rows=not rules.corrected)
-    by_metric = named(pools="map_from_entries(collect_list(struct(metric, pool)))")
-    compared = scored.join(broadcast_if_small(pools.groupBy("task").agg(*by_metric)), "task")
-    distance = f"abs({z_score('each.value', 'pools[each.metric]')})"
-    farthest = f"array_max(transform(scores, each -> {distance}))"
-    return assign_once(compared, z=farthest, omission_rate=metric(OMISSION_RATE)).drop("pools")
+    compared = z_scores(scores, with_summary_rows=not rules.corrected)
+    farthest = compared.groupBy(*PAIR).agg(*named(z="max(abs(z))"))
+    return assign(profiles.join(farthest, PAIR, "left"), omission_rate=metric(OMISSION_RATE))
 
 
-def _decide(profiles: DataFrame, rules: QcRules) -> DataFrame:
+def _decide(profiles: DataFrame, scores: DataFrame, rules: QcRules) -> DataFrame:
     """Add ``was_cut``, and give each pair that is cut the ``profile`` of what is left."""
     is_cut = f"({is_outlier(rules.outlier_z)} AND {worth_checking(rules)} AND {SHORTENED})"
     return assign(
-        _assess(with_scores(profiles), rules).withColumnRenamed("scores", "scores_before"),
+        _assess(profiles, scores, rules),
         was_cut=f"{is_cut} <=> true",
         profile=f"IF({is_cut}, cut_profile, profile)",
     )
@@ -67,13 +57,19 @@ def _decide(profiles: DataFrame, rules: QcRules) -> DataFrame:
 
 @dataclass(frozen=True)
 class Screening:
-    """The steps from events to final scores. Each is computed when first asked for, and once."""
+    """The steps from events to final scores. Each is computed when first asked for, and once.
+
+    ``stored_profiles`` stand in for the pass over the events. They must be under the same rules.
+    """
 
     cohort: Cohort
     rules: QcRules = QcRules()
+    stored_profiles: DataFrame | None = None
 
     @cached_property
     def profiles(self) -> DataFrame:
+        if self.stored_profiles is not None:
+            return self.stored_profiles
         return checkpoint(pair_profiles(self.cohort, self.rules, with_cuts=True))
 
     @property
@@ -81,38 +77,35 @@ class Screening:
         return self.profiles.select("worker_id").distinct()
 
     @cached_property
-    def _decided(self) -> DataFrame:
-        return checkpoint(_decide(self.profiles, self.rules))
-
-    @property
     def scores(self) -> DataFrame:
         """Every pair's metrics before truncation."""
-        return score_rows(self._decided.withColumnRenamed("scores_before", "scores"))
+        return score_rows(self.profiles)
 
     @cached_property
     def final(self) -> DataFrame:
-        """Every pair with its ``profile`` and ``scores`` after truncation; null if none is left."""
-        return with_scores(self._decided)
+        """Every pair with its ``profile`` after truncation; null if none of its rows is left."""
+        return checkpoint(_decide(self.profiles, self.scores, self.rules))
+
+    @cached_property
+    def _rescored(self) -> DataFrame:
+        return score_rows(self.final, "was_cut")
 
     @property
     def final_scores(self) -> DataFrame:
-        return score_rows(self.final.where("profile IS NOT NULL"))
+        return self._rescored.drop("was_cut")
 
     @property
     def triage(self) -> DataFrame:
         """What becomes of each pair with an outlier. No other pair is ever cut."""
-        suspects = self._decided.where(is_outlier(self.rules.outlier_z))
+        suspects = self.final.where(is_outlier(self.rules.outlier_z))
         suspects = suspects.select(*PAIR, "omission_rate", *truncation.PLAN)
         return truncation.triage(suspects, self.rules)
 
     def score_changes(self) -> DataFrame:
         """The final scores, with ``value_before`` and whether the pair ``was_cut``."""
-        return (
-            self.final.where("profile IS NOT NULL")
-            .selectExpr("*", "map_from_entries(scores_before) AS before")
-            .selectExpr(*PAIR, "inline_outer(scores)", "before", "was_cut")
-            .selectExpr(*PAIR, "metric", "value", "before[metric] AS value_before", "was_cut")
-        )
+        before = self.scores.withColumnRenamed("value", "value_before")
+        both = self._rescored.join(before, [*PAIR, "metric"], "left")
+        return both.select(*PAIR, "metric", "value", "value_before", "was_cut")
 
     def truncation_audit(self) -> DataFrame:
         """Each pair's omission rate before and after truncation, and what the sheet shows of it.
@@ -153,7 +146,7 @@ def threshold_sweep(
     each_limit = f"explode(array({literals(outlier_limits)})) AS outlier_threshold"
     each_length = f"explode(array({literals(streak_lengths)})) AS streak_length"
     profiles = checkpoint(pair_profiles(cohort, rules))
-    suspects = _assess(with_scores(profiles), rules).where(is_outlier(min(outlier_limits)))
+    suspects = _assess(profiles, score_rows(profiles), rules).where(is_outlier(min(outlier_limits)))
     suspects = stage(suspects.select(*PAIR, "z", "omission_rate"))
     plans = truncation.plan_cuts(cohort.of_pairs(suspects), rules, streak_lengths)
     outcomes = (
@@ -199,7 +192,8 @@ def screen_until_stable(cohort: Cohort, rules: QcRules = QcRules()) -> DataFrame
     after_trims = _profiles_after_trims(cohort, profiles, rules)
     history = []
     for turn in count(1):
-        pairs = checkpoint(_decide(profiles, rules).select(*profiles.columns, "was_cut"))
+        decided = _decide(profiles, score_rows(profiles), rules)
+        pairs = stage(decided.select(*profiles.columns, "was_cut"))
         cut = pairs.where("was_cut")
         history.append(assign(cut, turn=str(turn)))
         if cut.isEmpty():

@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trialmill.folders import escape_glob
 from trialmill.functions import paths
 from trialmill.functions.sql import assign, named
 from trialmill.functions.trials import OMITTED
 from trialmill.operators.cleaning import BOOKKEEPING_COLUMNS, EtlRules
 from trialmill.operators.events import build_events
+from trialmill.scale.groups import Groups
 from trialmill.scale.repeats import distinct_rows
-from trialmill.scale.staging import checkpoint, concurrently, stage
+from trialmill.scale.staging import concurrently, stage
+from trialmill.sinks.buckets import Archive
 from trialmill.sinks.keyed import KeyedTable
-from trialmill.sinks.outputs import Output
 from trialmill.sources.deliveries import unreadable
 from trialmill.sources.event_files import event_rows, parse_event_files
 from trialmill.tasks import Catalog
@@ -28,31 +28,21 @@ class EventStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
-        self._archive = Output(spark, f"{folder}/logs")
+        self.logs = Archive(spark, f"{folder}/logs", ["file_name"])
         self.events = KeyedTable(spark, f"{folder}/events", ["file_name"])
 
     def load(self, delivery: DataFrame, rules: EtlRules) -> None:
         """Rebuild the file names that a delivery of log rows touches. It is safe to repeat."""
         unused = set(BOOKKEEPING_COLUMNS) - {"exp_id"}
-        runs = assign(delivery.select("run_id").distinct(), file_name=paths.file_name("run_id"))
-        with self._archive.publish() as version:
-            _, runs = concurrently(
-                self._spark,
-                lambda: version.write_table("rows", delivery.drop(*unused)),
-                lambda: version.write_table("runs", runs),
-            )
-        touched = runs.select("file_name").distinct()
-        namesakes = self._archived("runs").join(touched, "file_name", "left_semi")
-        logs = self._archived("rows").join(checkpoint(namesakes), "run_id", "left_semi")
-        built = stage(assign(build_events(logs, rules), file_name=paths.file_name("run_id")))
+        file_name = paths.file_name("run_id")
+        added = self.logs.add(assign(delivery.drop(*unused), file_name=file_name))
+        touched = stage(added.select("file_name").distinct())
+        nearby = self.logs.read(among=touched)
+        logs = Groups(nearby, ["file_name"]).join(nearby, touched, "left_semi").drop("file_name")
+        built = stage(assign(build_events(logs, rules), file_name=file_name))
         latest = built.groupBy("file_name").agg(*named(run_id="max(run_id)"))
         self.events.replace(built.join(latest.select("run_id"), "run_id", "left_semi"), touched)
 
-    def _archived(self, name: str) -> DataFrame:
-        folders = (escape_glob(version.path(name)) for version in self._archive.history())
-        return self._spark.read.parquet(*folders)
-
     def summary(self) -> DataFrame:
         """One row per file name, with the run behind it and the extent of its events."""
         extent = named(n_events="count(*)", first_onset="min(onset)", last_onset="max(onset)")

@@ -10,8 +10,9 @@ from trialmill.operators.cleaning import EtlRules
 from trialmill.plans import event_etl
 from trialmill.plans.stores import CohortStore, EventStore
 from trialmill.queries.common import folder_for, logs_in, output_at
+from trialmill.scale.staging import stage
 from trialmill.sources.deliveries import unreadable
-from trialmill.sources.event_files import event_rows, parse_event_files
+from trialmill.sources.event_files import audit_event_files, event_rows, parse_event_files
 from trialmill.sources.study import Study
 
 _TIMES = ("onset", "duration", "response_time")
@@ -151,7 +152,7 @@ def merge_event_files(spark: SparkSession, folder: str, output: str | None = Non
 def scan_event_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The delivered event files of all tasks as one table. Writes ``unreadable_files``."""
     study = Study(spark, folder)
-    parsed = parse_event_files(study["event_files"], study.catalog)
+    parsed = stage(parse_event_files(study["event_files"], study.catalog))
     with output_at(spark, output).publish() as version:
         version.write_table("unreadable_files", unreadable(parsed).distinct())
     return event_rows(parsed).select(
@@ -160,6 +161,16 @@ def scan_event_files(spark: SparkSession, folder: str, output: str | None = None
     )
 
 
+def event_file_audit(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Whether each delivered event file is loaded, and why not. Writes ``files_not_loaded``."""
+    study = Study(spark, folder)
+    with output_at(spark, output).publish() as version:
+        audit = version.write_table("files", audit_event_files(study["event_files"], study.catalog))
+        others = audit.where("status != 'loaded'").selectExpr("path", "status AS reason")
+        version.write_table("files_not_loaded", others)
+    return audit
+
+
 def export_event_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Publish the stored events as one TSV file per run, and return what the files hold."""
     stored = Study(spark, folder)["task_events"]

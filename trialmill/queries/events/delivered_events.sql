@@ -1,14 +1,9 @@
-WITH current AS (
-    SELECT path, [string_split(line, chr(9))
-                  FOR line IN regexp_split_to_array(regexp_replace(content, '^\x{FEFF}', ''),
-                                                    '\r?\n|\r$')
-                  IF line <> ''] AS lines
-    FROM event_files QUALIFY row_number() OVER (PARTITION BY path ORDER BY received_at DESC) = 1
-), cells AS (
+-- uses: event_file_lines
+WITH cells AS (
     SELECT path, row_idx, lower(unnest(header)) AS name, unnest(record) AS cell
     FROM (SELECT path, lines[1] AS header, unnest(lines[2:]) AS record,
                  generate_subscripts(lines[2:], 1) - 1 AS row_idx
-          FROM current WHERE list_max([len(line) FOR line IN lines]) = len(lines[1]))
+          FROM event_file_lines WHERE list_max([len(line) FOR line IN lines]) = len(lines[1]))
 ), typed AS (
     SELECT *, CASE WHEN regexp_full_match(cell, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
                         AND isfinite(TRY_CAST(cell AS DOUBLE))
@@ -20,7 +15,7 @@ WITH current AS (
            map_from_entries(list((name, TRY_CAST(number AS INT))) FILTER (number % 1 = 0)) AS i
     FROM typed GROUP BY ALL
 ), matches AS (
-    SELECT path, task FROM current JOIN task_catalog
+    SELECT path, task FROM event_file_lines JOIN task_catalog
     ON task <> 'rest' AND regexp_full_match(
         path, 'sub-s[^/]*/ses-[^/]*/func/[^/]*' || task || '[^/]*_events\.tsv')
 )

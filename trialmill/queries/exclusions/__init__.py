@@ -8,6 +8,7 @@ from trialmill.functions.sql import assign, named
 from trialmill.operators import exclusions, retention, scan_quality
 from trialmill.plans import behavior_qc
 from trialmill.plans.behavior_qc import QualityControl
+from trialmill.plans.ledger_store import LedgerStore, compare
 from trialmill.plans.whole_study import run_study
 from trialmill.queries.common import folder_for, output_at
 from trialmill.scale.staging import concurrently
@@ -69,6 +70,20 @@ def exclusion_ledger(
         return version.write_table("ledger", _control(spark, folder, rules).ledger)
 
 
+def refresh_exclusion_ledger(
+    spark: SparkSession, folder: str, output: str | None = None, freeze_at: str = "2024-03-01"
+) -> DataFrame:
+    """Store the ledger as of a UTC date, load the later events, and tell which flags changed."""
+    study = Study(spark, folder)
+    store = LedgerStore(study, folder_for(spark, output))
+    early = f"received_at < TIMESTAMP_LTZ '{freeze_at} 00:00:00Z'"
+    if not store.frozen():
+        store.load(study["task_events"].where(early))
+        store.freeze()
+    store.load(study["task_events"].where(f"NOT {early}"))
+    return compare(store.frozen(), store.decisions.current())
+
+
 def exclusion_ledger_corrected(spark: SparkSession, folder: str) -> DataFrame:
     """The ledger with the known slips put right, compared with the released one."""
     released = _control(spark, folder)

@@ -10,9 +10,19 @@ from importlib.resources import files
 
 from pyspark.sql import DataFrame
 
-from trialmill.queries import analyses, events, exclusions, logs, scans, scores, screening, streams
-
-_TOPICS = (logs, events, scores, screening, exclusions, scans, analyses, streams)
+from trialmill.queries import (
+    analyses,
+    events,
+    exclusions,
+    logs,
+    releases,
+    scans,
+    scores,
+    screening,
+    streams,
+)
+
+_TOPICS = (logs, events, releases, scores, screening, exclusions, scans, analyses, streams)
 _DIRECTIVE = re.compile(r"^-- (uses|variant): (.*)\n", re.MULTILINE)
 _SUBQUERY = re.compile(r"\{([a-z_]+)(?: over (\w+) = (\w+))?\}")
 

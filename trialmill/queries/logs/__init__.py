@@ -8,6 +8,7 @@ from trialmill import tasks
 from trialmill.operators import cleaning, columns, log_audits, runs
 from trialmill.plans.event_etl import write_cleaned_tables
 from trialmill.queries.common import logs_in, output_at
+from trialmill.scale.staging import stage
 from trialmill.sources import raw_logs
 from trialmill.sources.deliveries import unreadable
 from trialmill.sources.study import Study
@@ -17,16 +18,17 @@ _ROW = ("run_id", "row_idx")
 
 def scan_raw_logs(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Typed, ordered rows of the delivered CSV logs. Writes ``unreadable_files``."""
-    parsed = raw_logs.parse_raw_files(Study(spark, folder)["raw_files"])
-    with output_at(spark, output).publish() as version:
-        version.write_table("unreadable_files", unreadable(parsed))
-    return raw_logs.log_rows(parsed).select(
-        *_ROW,
-        *("worker_id", "exp_id", "trial_id", "trial_type", "exp_stage"),
+    shown = (
+        *("exp_id", "trial_id", "trial_type", "exp_stage"),
         *("time_elapsed", "block_duration", "stim_duration", "rt"),
         *("key_press", "correct_response", "correct", "condition", "ss_delay"),
         *("item_text", "response", "text"),
     )
+    parsed = raw_logs.parse_raw_files(Study(spark, folder)["raw_files"])
+    parsed = stage(parsed.select("path", "received_at", "status", "row_idx", *shown))
+    with output_at(spark, output).publish() as version:
+        version.write_table("unreadable_files", unreadable(parsed))
+    return raw_logs.log_rows(parsed).select(*_ROW, "worker_id", *shown)
 
 
 def raw_file_manifest(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,6 +81,16 @@ def clean_logs_generic(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def derive_task_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Logs of any task, cleaned and with their derived columns, but not validated or repaired."""
+    study = Study(spark, folder)
+    return cleaning.clean_any_logs(study["trial_logs"], study["drop_rules"], derive=True).select(
+        *(*_ROW, "experiment_exp_id", "trial_id", "time_elapsed", "key_press", "correct", "stopped"),
+        *("action", "total_cards", "num_click_in_round", "loss_probability", "gain_probability"),
+        *("ev", "risk", "cti", "switch_type", "cue_switch", "exp_stage", "problem_id", "condition"),
+    )
+
+
 def null_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """The columns that each run's cleaned file would lose and keep."""
     return columns.null_column_profile(Study(spark, folder)["trial_logs"])

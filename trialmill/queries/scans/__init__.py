@@ -11,9 +11,9 @@ from trialmill.operators import scan_quality as quality
 from trialmill.operators.estimates import approx_percentiles
 from trialmill.plans.scan_quality import run_scan_quality
 from trialmill.queries.common import cohort_in, output_at
-from trialmill.scale.staging import checkpoint
+from trialmill.scale.staging import checkpoint, stage
 from trialmill.sources.deliveries import unreadable
-from trialmill.sources.scan_reports import ALL_METRICS, MOTION_METRICS, read_scans
+from trialmill.sources.scan_reports import ALL_METRICS, MOTION_METRICS, read_all_metrics, read_scans
 from trialmill.sources.study import Study
 from trialmill.tasks import Catalog
 
@@ -67,6 +67,20 @@ def approx_quality_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     return approx_percentiles(values, ["label", "metric"], (5, 50, 95))
 
 
+def scan_metric_profile(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    scan_types: Sequence[str] = ("T1w", "T2w", "bold"),
+    metrics: Sequence[str] | None = None,
+) -> DataFrame:
+    """Statistics and histograms of any scan types and metrics. Writes ``unreadable_reports``."""
+    scans = stage(read_all_metrics(Study(spark, folder)["scan_reports"]))
+    with output_at(spark, output).publish() as version:
+        version.write_table("unreadable_reports", unreadable(scans))
+    return quality.metric_profile(scans, scan_types, metrics)
+
+
 def motion_exclusions(spark: SparkSession, folder: str) -> DataFrame:
     """The functional scans with too much head motion."""
     moving = quality.moving_scans(*_scans(spark, folder, MOTION_METRICS))

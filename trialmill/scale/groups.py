@@ -8,13 +8,13 @@ from dataclasses import dataclass
 from functools import cached_property
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialmill.functions.sql import assign, literals
 from trialmill.scale.lookups import fetch_if_small
 from trialmill.scale.staging import checkpoint, stage
-from trialmill.scale.windows import SlicedGroups, WholeGroups, Windows
+from trialmill.scale.windows import SlicedGroups, WholeGroups, Windows, without_slices
 
 MAX_GROUP_ROWS = "spark.trialmill.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 1_000_000
@@ -27,6 +27,7 @@ class _Large:
     """The large groups. Without ``keys`` they are too many to list, and all count as large."""
 
     keys: DataFrame | None
+    n_slices: int
 
 
 class Groups:
@@ -50,13 +51,16 @@ class Groups:
         spark = self._table.sparkSession
         limit = int(spark.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))
         limit = math.ceil(limit / self._cost)
-        keys = self._table.groupBy(*self.keys).count().where(f"count > {limit}").drop("count")
-        found = fetch_if_small(keys)
+        sizes = self._table.groupBy(*self.keys).count().where(f"count > {limit}")
+        found = fetch_if_small(sizes)
         if found is None:
-            return _Large(None)
-        if found.num_rows == 0:
+            keys, n_rows = None, self._table.count()
+        elif found.num_rows == 0:
             return None
-        return _Large(F.broadcast(spark.createDataFrame(found, keys.schema)))
+        else:
+            keys = F.broadcast(spark.createDataFrame(found, sizes.schema).drop("count"))
+            n_rows = sum(found["count"].to_pylist())
+        return _Large(keys, max(math.ceil(n_rows / limit), n_tasks(spark)))
 
     def route(
         self,
@@ -79,11 +83,15 @@ class Groups:
         a group share one shuffle. Slices are stored with all their columns, so leave out those
         that ``steps`` does not need.
         """
-        return self.route(
-            rows,
-            lambda part: steps(part.repartition(*self.keys), WholeGroups(self.keys, self.order)),
-            lambda part: steps(part, SlicedGroups(self.keys, self.order, 2 * _n_tasks(rows))),
-        )
+
+        def whole(part: DataFrame) -> DataFrame:
+            return steps(part.repartition(*self.keys), WholeGroups(self.keys, self.order))
+
+        def sliced(part: DataFrame) -> DataFrame:
+            windows = SlicedGroups(self.keys, self.order, self._large.n_slices)
+            return without_slices(steps(part, windows))
+
+        return self.route(rows, whole, sliced)
 
     def in_order(self, rows: DataFrame, steps: Steps) -> DataFrame:
         """``with_windows`` for rows that may be repeated; ``steps`` gets each of them once."""
@@ -109,8 +117,8 @@ class Groups:
         return self.route(rows, ordinary, large)
 
 
-def _n_tasks(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def n_tasks(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def run_groups(rows: DataFrame) -> Groups:
@@ -129,7 +137,7 @@ def per_parsed_file(rows: DataFrame, steps: Steps) -> DataFrame:
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition rows that are small but lead to much work. Spark would merge them by size."""
-    return rows.repartition(_n_tasks(rows), *keys)
+    return rows.repartition(n_tasks(rows.sparkSession), *keys)
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:

@@ -23,7 +23,9 @@ _FOLDS = {
     "min": "least({0}, {1})",
     "max": "greatest({0}, {1})",
 }
-_UNSETTLED = "raise_error('a recurrence did not settle within its proven number of steps')"
+# SQL has no open-ended loop. Folds within folds, each of which skips a finished state, come to the
+# same: they allow 16 ** 8 steps at the cost of 128 checks.
+_LOOP_TURNS, _LOOP_DEPTH = 16, 8
 
 
 @dataclass(frozen=True)
@@ -34,14 +36,12 @@ class Recurrence:
     view: what an ``item`` looks like under the ``state``.
     totals: by name, ``sum``, ``min`` or ``max`` and a double computed from the ``view``.
     advance: the next state, from ``state`` and the struct ``totals``.
-    max_steps: a number of steps, given ``n_items``, beyond which the job fails.
     """
 
     start: str
     view: str
     totals: Mapping[str, tuple[str, str]]
     advance: str
-    max_steps: str
 
 
 def iteration_groups(table: DataFrame, keys: Sequence[str]) -> Groups:
@@ -66,9 +66,10 @@ def _within_rows(items: DataFrame, keys: Sequence[str], rule: Recurrence) -> Dat
     )
     step = f"""aggregate(transform(items, item -> {rule.view}), {nothing},
                          (seen, view) -> {one_more}, totals -> {rule.advance})"""
-    last = f"""aggregate(sequence(1, int({rule.max_steps})), {rule.start},
-                         (state, turn) -> IF(state.done, state, {step}),
-                         state -> IF(state.done, state, {_UNSETTLED}))"""
+    for _ in range(_LOOP_DEPTH):
+        step = f"""aggregate(sequence(1, {_LOOP_TURNS}), state,
+                             (state, turn) -> IF(state.done, state, {step}))"""
+    last = f"transform(array({rule.start}), state -> {step})[0]"
     groups = spread(items, *keys).groupBy(*keys)
     gathered = groups.agg(*named(n_items="count(*)", items="collect_list(item)"))
     return assign(gathered, state=last).drop("items")
@@ -79,7 +80,7 @@ def _across_tasks(items: DataFrame, keys: Sequence[str], rule: Recurrence) -> Da
     items = checkpoint(items.select(*keys, "item"))
     totals = record(**{name: f"{how}({sql})" for name, (how, sql) in rule.totals.items()})
     sizes = items.groupBy(*keys).agg(*named(n_items="count(*)"))
-    states = checkpoint(assign(sizes, state=rule.start, turn="0"))
+    states = checkpoint(assign(sizes, state=rule.start))
     while not (unsettled := states.where("NOT state.done")).isEmpty():
         found = (
             assign(items.join(broadcast_if_small(unsettled), keys), view=rule.view)
@@ -87,11 +88,7 @@ def _across_tasks(items: DataFrame, keys: Sequence[str], rule: Recurrence) -> Da
             .agg(*named(totals=totals))
         )
         advanced = assign(
-            states.join(found, keys, "left"),
-            state=f"""CASE WHEN state.done THEN state
-                           WHEN turn < {rule.max_steps} THEN {rule.advance}
-                           ELSE {_UNSETTLED} END""",
-            turn="turn + 1",
+            states.join(found, keys, "left"), state=f"IF(state.done, state, {rule.advance})"
         )
         states = checkpoint(advanced.drop("totals"))
-    return states.drop("turn")
+    return states

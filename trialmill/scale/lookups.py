@@ -5,16 +5,34 @@ from __future__ import annotations
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, NumericType, StructType
+
+from trialmill.functions.sql import identifier, named
 
 MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_BYTES = 32 << 20
 
 
+def _size_of(sql: str, kind: DataType) -> str:
+    """About how many bytes a value takes."""
+    if isinstance(kind, StructType):
+        return " + ".join(_size_of(f"{sql}.{identifier(f.name)}", f.dataType) for f in kind)
+    return "8L" if isinstance(kind, NumericType) else f"8L + coalesce(octet_length(string({sql})), 0)"
+
+
 def fetch_if_small(table: DataFrame) -> pa.Table | None:
-    """All rows of a table that is within the broadcast limits; otherwise nothing."""
-    rows = table.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    fits = rows.num_rows <= MAX_BROADCAST_ROWS and rows.nbytes <= MAX_BROADCAST_BYTES
-    return rows if fits else None
+    """All rows of a table that is within the broadcast limits; otherwise nothing.
+
+    An executor measures the rows, and sends nulls in their place if they are too many or too large.
+    """
+    row = f"struct({', '.join(map(identifier, table.columns))})"
+    rows = table.limit(MAX_BROADCAST_ROWS + 1).select(*named(row=row, task="spark_partition_id()"))
+    fits = f"""count(*) OVER (PARTITION BY task) <= {MAX_BROADCAST_ROWS}
+        AND sum({_size_of("row", table.schema)}) OVER (PARTITION BY task) <= {MAX_BROADCAST_BYTES}"""
+    (sent,) = rows.selectExpr(f"IF({fits}, row, NULL) AS row").toArrow().columns
+    if sent.null_count or len(sent) > MAX_BROADCAST_ROWS:
+        return None
+    return pa.table(sent.flatten(), table.columns)
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:

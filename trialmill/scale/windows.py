@@ -17,10 +17,11 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from trialmill.functions.sql import identifier, named
-from trialmill.scale.staging import checkpoint
+from trialmill.scale.lookups import broadcast_if_small
+from trialmill.scale.staging import stage
 
 _FIRST, _LAST = Window.unboundedPreceding, Window.unboundedFollowing
-_SLICE = "_slice"
+_SLICE = "_slice_by_"
 
 
 @dataclass(frozen=True)
@@ -140,6 +141,10 @@ class Windows(ABC):
     def annotate(self, rows: DataFrame, /, **measures: Measure) -> DataFrame:
         """Add a column for each measure."""
 
+    @abstractmethod
+    def attach(self, rows: DataFrame, per_group: DataFrame) -> DataFrame:
+        """Left-join a table with at most one row per group."""
+
 
 @dataclass(frozen=True)
 class WholeGroups(Windows):
@@ -154,10 +159,17 @@ class WholeGroups(Windows):
         window = Window.partitionBy(*self.keys).orderBy(*self.order)
         return rows.withColumns({name: each.within(window) for name, each in measures.items()})
 
+    def attach(self, rows: DataFrame, per_group: DataFrame) -> DataFrame:
+        return rows.join(per_group, list(self.keys), "left")
+
 
 @dataclass(frozen=True)
 class SlicedGroups(Windows):
-    """Windows over consecutive slices of each group, joined up through one row per slice."""
+    """Windows over consecutive slices of each group, joined up through one row per slice.
+
+    Rows are sliced once per order and keep their slice in a column, so that all later calls with
+    that order share one shuffle. ``without_slices`` drops these columns at the end.
+    """
 
     n_slices: int
 
@@ -169,32 +181,53 @@ class SlicedGroups(Windows):
     def annotate(self, rows: DataFrame, /, **measures: Measure) -> DataFrame:
         if not measures:
             return rows
-        # Range bounds come from a sample, so every reader must see the same stored slices.
-        ranged = rows.repartitionByRange(self.n_slices, *self.keys, *self.order)
-        sliced = checkpoint(ranged.withColumn(_SLICE, F.spark_partition_id()))
-        window = Window.partitionBy(*self.keys, _SLICE).orderBy(*self.order)
+        sliced, key = self._sliced(rows), [*self.keys, self._slice]
+        window = Window.partitionBy(*key).orderBy(*self.order)
 
         def value(name: str, measure: Measure) -> Column:
             carried = F.col(f"_carried.{name}")
             return carried if isinstance(measure, Total) else measure.resume(window, carried)
 
         return (
-            sliced.join(self._carried(sliced, measures), [*self.keys, _SLICE], "left")
+            sliced.join(broadcast_if_small(self._carried(sliced, measures)), key, "left")
             .withColumns({name: value(name, each) for name, each in measures.items()})
-            .drop(_SLICE, "_carried")
+            .drop("_carried")
         )
 
+    def attach(self, rows: DataFrame, per_group: DataFrame) -> DataFrame:
+        sliced, key = self._sliced(rows), [*self.keys, self._slice]
+        per_slice = sliced.select(*key).distinct().join(per_group, list(self.keys))
+        return sliced.join(broadcast_if_small(per_slice), key, "left")
+
+    @property
+    def _slice(self) -> str:
+        return _SLICE + "_".join(self.order)
+
+    def _sliced(self, rows: DataFrame) -> DataFrame:
+        if self._slice in rows.columns:
+            return rows
+        # Range bounds come from a sample, so every reader must see the same stored slices.
+        ranged = rows.repartitionByRange(self.n_slices, *self.keys, *self.order)
+        return stage(ranged.withColumn(self._slice, F.spark_partition_id()))
+
     def _carried(self, sliced: DataFrame, measures: dict[str, Measure]) -> DataFrame:
         """One row per slice of a group, with what the rest of the group contributes to it."""
         totals = {name: each for name, each in measures.items() if isinstance(each, Total)}
         ordered = {name: each for name, each in measures.items() if name not in totals}
-        place = f"struct({', '.join(self.order)})"
-        slices = sliced.groupBy(*self.keys, _SLICE).agg(
-            F.count("*"), *(each.summary(place).alias(name) for name, each in ordered.items())
+        place, key = f"struct({', '.join(self.order)})", [*self.keys, self._slice]
+        # The totals are those of the row without a slice, which sorts before the group's others.
+        notes = sliced.groupingSets([key, list(self.keys)] if totals else [key], *key).agg(
+            *(F.expr(each.sql).alias(name) for name, each in totals.items()),
+            *(each.summary(place).alias(name) for name, each in ordered.items()),
+        )
+        in_turn = Window.partitionBy(*self.keys).orderBy(self._slice)
+        carried = F.struct(
+            *(F.first(name).over(in_turn).alias(name) for name in totals),
+            *(each.carry(name, in_turn).alias(name) for name, each in ordered.items()),
         )
-        if totals:
-            overall = (F.expr(each.sql).alias(name) for name, each in totals.items())
-            slices = slices.join(sliced.groupBy(*self.keys).agg(*overall), list(self.keys))
-        in_turn = Window.partitionBy(*self.keys).orderBy(_SLICE)
-        carries = (each.carry(name, in_turn).alias(name) for name, each in ordered.items())
-        return slices.select(*self.keys, _SLICE, F.struct(*totals, *carries).alias("_carried"))
+        of_slices = {name: F.when(F.col(self._slice).isNotNull(), F.col(name)) for name in ordered}
+        return notes.withColumns(of_slices).select(*key, carried.alias("_carried"))
+
+
+def without_slices(rows: DataFrame) -> DataFrame:
+    return rows.drop(*(name for name in rows.columns if name.startswith(_SLICE)))

@@ -18,12 +18,15 @@ class EtlOptions:
     corrected: put three known slips right. An omission has no duration instead of -1 ms, a tower
         run's first feedback gets its pause too, and risk is measured around the uncentred
         expected value.
+    analysis_spelling: head the columns of written files as analysis scripts expect them
+        (SS_delay, EV, CTI, and unknown columns as logged), and not in lower case.
     """
 
     tasks: tuple[str, ...] = BEHAVIOR_TASKS
     fixed_duration_ms: float | None = None
     tower_feedback_ms: float = 1000.0
     corrected: bool = False
+    analysis_spelling: bool = False
 
 
 @dataclass(frozen=True)

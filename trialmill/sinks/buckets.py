@@ -1,0 +1,78 @@
+"""Tables that are stored in buckets of a key, so that finding a few keys opens a few files."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from trialmill.folders import escape_glob
+from trialmill.functions.sql import assign
+from trialmill.scale.groups import n_tasks
+from trialmill.sinks.outputs import Output, Version
+
+MAX_BUCKETS = 4096
+
+
+@dataclass(frozen=True)
+class Buckets:
+    """The rows of a series of versions, by a hash of the SQL expressions ``key``.
+
+    A version has as many buckets as its writer had shuffle partitions, rounded down to a power of
+    two. Their folders are named like ``3_of_8``, so versions need not agree on the number.
+    """
+
+    key: Sequence[str]
+
+    def _place(self, n_buckets: int) -> str:
+        return f"pmod(xxhash64({', '.join(self.key)}), {n_buckets})"
+
+    def write(self, version: Version, rows: DataFrame) -> DataFrame:
+        """Store the rows and return them as stored."""
+        n_buckets = min(1 << n_tasks(version.spark).bit_length() - 1, MAX_BUCKETS)
+        placed = assign(rows, bucket=f"concat({self._place(n_buckets)}, '_of_{n_buckets}')")
+        stored = version.write_table("rows", placed.hint("rebalance", "bucket"), "bucket")
+        if not _folders([version]):
+            # Without rows Spark writes no file, and readers would find no schema.
+            version.write_table("rows/bucket=0_of_1", rows.limit(0))
+        return stored.drop("bucket")
+
+    def read(self, versions: Sequence[Version], among: DataFrame | None = None) -> DataFrame:
+        """All rows of the versions, or those of the buckets that have a key of ``among``."""
+        folders = _folders(versions)
+        chosen = list(folders)
+        if among is not None:
+            wanted = [row[0] for row in among.selectExpr(self._place(MAX_BUCKETS)).distinct().collect()]
+            sizes = {n_buckets for _, n_buckets in folders.values()}
+            touched = {(place % n_buckets, n_buckets) for place in wanted for n_buckets in sizes}
+            chosen = [path for path, bucket in folders.items() if bucket in touched]
+        rows = versions[0].spark.read.parquet(*map(escape_glob, chosen or list(folders)[:1]))
+        return rows if chosen else rows.limit(0)
+
+
+def _folders(versions: Iterable[Version]) -> dict[str, tuple[int, ...]]:
+    """Each bucket's path, with its number and the number of buckets in its version."""
+    return {
+        version.path(f"rows/{name}"): tuple(map(int, name.removeprefix("bucket=").split("_of_")))
+        for version in versions
+        for name in (version.folder / "rows").names()
+        if name.startswith("bucket=")
+    }
+
+
+class Archive:
+    """Every row that was ever delivered, to be found again by the columns ``key``."""
+
+    def __init__(self, spark: SparkSession, folder: str, key: Sequence[str]):
+        self._output = Output(spark, folder)
+        self._buckets = Buckets(key)
+
+    def add(self, rows: DataFrame) -> DataFrame:
+        """Store a delivery and return it as stored. A repeated one is stored again."""
+        with self._output.publish() as version:
+            return self._buckets.write(version, rows)
+
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """The rows of all deliveries that share a bucket with a key of ``among``; by default all."""
+        return self._buckets.read(list(self._output.history()), among)

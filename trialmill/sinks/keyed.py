@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trialmill.folders import escape_glob
 from trialmill.functions.sql import assign, named
+from trialmill.sinks.buckets import Buckets
 from trialmill.sinks.outputs import Output, Version
 
 # A table is compacted after this many versions, so that reading never opens more of them.
@@ -25,16 +26,23 @@ class KeyedTable:
     """A table in ``folder`` whose rows are replaced by the non-null columns ``keys``.
 
     The later change wins, unless ``newest_by`` names a column: then the change with its greatest
-    value wins, whenever it came.
+    value wins, whenever it came. ``found_by`` names the key columns by which ``read`` picks rows.
+    The table is then stored in buckets of them.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, keys: Sequence[str], newest_by: str | None = None
+        self,
+        spark: SparkSession,
+        folder: str,
+        keys: Sequence[str],
+        newest_by: str | None = None,
+        found_by: Sequence[str] = (),
     ):
         self._spark = spark
         self._output = Output(spark, folder)
         self._keys = list(keys)
         self._newest_by = [newest_by] if newest_by else []
+        self._buckets = Buckets(found_by) if found_by else None
 
     def exists(self) -> bool:
         return self._output.exists()
@@ -72,7 +80,10 @@ class KeyedTable:
         with self._output.publish() as version:
             if snapshot:
                 version.mark(_SNAPSHOT)
-            return version.write_table("rows", assign(entries, _change=f"bigint({version.number})"))
+            entries = assign(entries, _change=f"bigint({version.number})")
+            if self._buckets:
+                return self._buckets.write(version, entries)
+            return version.write_table("rows", entries)
 
     def _live_versions(self) -> list[Version]:
         versions = []
@@ -84,7 +95,10 @@ class KeyedTable:
 
     def _entries(self, among: DataFrame | None = None) -> DataFrame:
         versions = self._live_versions()
-        entries = self._spark.read.parquet(*(escape_glob(each.path("rows")) for each in versions))
+        if self._buckets:
+            entries = self._buckets.read(versions, among)
+        else:
+            entries = self._spark.read.parquet(*(escape_glob(v.path("rows")) for v in versions))
         if among is not None:
             wanted = entries.join(among, among.columns, "left_semi")
             entries = wanted.select(*entries.columns)

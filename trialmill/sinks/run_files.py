@@ -1,22 +1,24 @@
 """One named text file per run, as imaging tools expect them.
 
 Spark's own writers name their files themselves and give all of them the same header. Here Spark
-groups, orders and renders each run's table, and the tasks only store the finished text. A manifest
-lists the files, so that reading them back needs no listing of the tree.
+orders and renders each run's table in pieces of bounded size, and a task streams the pieces into
+the run's file. A manifest lists where each piece lies, so that a file of any length is read back by
+many tasks and the tree never needs listing.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from trialmill.functions import paths
 from trialmill.functions.sql import (
     assign,
     assign_once,
     identifier,
-    is_one_of,
     literal,
     literals,
     named,
@@ -24,14 +26,15 @@ from trialmill.functions.sql import (
     text_array,
 )
 from trialmill.sinks.outputs import Version
-from trialmill.sinks.text_trees import text_tree
+from trialmill.sinks.text_trees import new_tree, stored_tree
 from trialmill.sources.delimited import Dialect, read_records
-from trialmill.sources.schemas import EXTRA_COLUMNS, Columns
+from trialmill.sources.schemas import EXTRA_COLUMNS, Columns, analysis_spelling
 
-# A longer run goes on in ``<name>.1``, ``<name>.2`` and so on, which bounds the work per file.
-ROWS_PER_FILE = 100_000
+PIECE_ROWS = 4096
 
-_PLAIN_PATH = r"\A(?:[A-Za-z0-9][\w-]{0,99}/){0,8}[A-Za-z0-9][\w.-]{0,199}\z"
+# What file systems hold, in bytes. The second leaves room for the output folder's own path.
+_MAX_NAME_BYTES, _MAX_PATH_BYTES = 255, 3072
+_PLACE_COLUMNS = ("renamed", "first_row", "n_rows", "offset", "n_bytes", "header_bytes")
 
 
 @dataclass(frozen=True)
@@ -40,96 +43,129 @@ class FileLayout:
 
     A run whose id ends in ``run_suffix`` is stored under its id with ``file_suffix`` in its place.
     The ``leading`` columns come first in every file. The others follow in name order and are left
-    out of a file in which they are null throughout.
+    out of a file in which they are null throughout. Headers are in lower case, unless they are
+    ``spelt_for_analysis``.
     """
 
     dialect: Dialect
     run_suffix: str
     file_suffix: str
     leading: Sequence[str] = ()
-
-    def path(self) -> str:
-        """Ids come from the data, so any that is not a plain relative path is hashed."""
-        plain = f"run_id RLIKE {literal(_PLAIN_PATH)} AND endswith(run_id, '{self.run_suffix}')"
-        return f"""concat(IF({plain}, left(run_id, length(run_id) - {len(self.run_suffix)}),
-                             concat('renamed.runs/', sha2(run_id, 256))),
-                          {literal(self.file_suffix)},
-                          IF(piece = 0, '', concat('.', string(piece))))"""
-
-    def quoted(self, text: str) -> str:
-        special = " OR ".join(f"contains({text}, {literal(c)})" for c in self.separator + '"\r\n')
-        return f"""IF({special}, concat('"', replace({text}, '"', '""'), '"'), {text})"""
+    spelt_for_analysis: bool = False
+
+    def naming(self) -> dict[str, str]:
+        """SQL for the ``path`` of a run's file, and for whether it had to be ``renamed``.
+
+        An id without the run suffix gets a checksum, lest it take the name of another. One that
+        would leave the folder or cannot be stored goes to ``renamed.runs``, under its last name.
+        """
+        suffix, usual = literal(self.file_suffix), f"endswith(run_id, {literal(self.run_suffix)})"
+        stem = f"""IF({usual}, left(run_id, length(run_id) - {len(self.run_suffix)}),
+                      concat(run_id, '.', left(sha2(run_id, 256), 16)))"""
+        own = f"concat({stem}, {suffix})"
+        unsafe = rf"(?:\A|/)\.{{0,2}}/|\x00|\Arenamed\.runs/|{re.escape(self.file_suffix)}/"
+        storable = f"""NOT {own} RLIKE {literal(unsafe)} AND octet_length({own}) <= {_MAX_PATH_BYTES}
+            AND forall(split({own}, '/'), name -> octet_length(name) <= {_MAX_NAME_BYTES})"""
+        last_name = f"left(replace({paths.file_name(stem)}, char(0)), 60)"
+        moved = f"concat('renamed.runs/', sha2(run_id, 256), '/', {last_name}, {suffix})"
+        return {"path": f"IF({storable}, {own}, {moved})", "renamed": f"NOT ({usual} AND {storable})"}
 
     def joined(self, cells: str) -> str:
-        return f"array_join({cells}, {literals([self.separator, self.dialect.null_texts[0]])})"
-
-    @property
-    def separator(self) -> str:
-        return self.dialect.separator
+        return f"array_join({cells}, {literals([self.dialect.separator, self.dialect.null_texts[0]])})"
 
 
 def render_run_files(
     rows: DataFrame, layout: FileLayout, keys: Sequence[str], position: str
 ) -> DataFrame:
-    """One row per file, with the run's ``keys``, ``piece``, ``path``, ``n_rows`` and ``content``.
+    """The pieces of each run's file (see ``text_trees``), with the run's ``keys``.
 
     Lines follow ``position``, and repeated rows are written once. Every other column goes into
-    the file, undeclared ones included.
+    the file, undeclared ones included. Rows that are partitioned by run are not shuffled.
     """
-    kinds = dict(rows.dtypes)
+    kinds, field = dict(rows.dtypes), layout.dialect.field
     optional = sorted(set(kinds) - {*keys, position, EXTRA_COLUMNS, *layout.leading})
 
     def texts(columns: Sequence[str]) -> str:
-        cells = (
-            layout.quoted(identifier(name)) if kinds[name] == "string" else identifier(name)
-            for name in columns
-        )
+        cells = (field(identifier(n)) if kinds[n] == "string" else identifier(n) for n in columns)
         return "CAST(array({}) AS array<string>)".format(", ".join(map("string({})".format, cells)))
 
     cells, extra_names = texts(optional), text_array([])
     if EXTRA_COLUMNS in kinds:
-        unclaimed = f"(name, cell) -> NOT {is_one_of('name', [*layout.leading, *optional])}"
-        rows = assign(rows, **{EXTRA_COLUMNS: f"map_filter({EXTRA_COLUMNS}, {unclaimed})"})
-        cells += f" || transform(map_values({EXTRA_COLUMNS}), cell -> {layout.quoted('cell')})"
+        cells += f" || transform(map_values({EXTRA_COLUMNS}), cell -> {field('cell')})"
         extra_names = f"map_keys({EXTRA_COLUMNS})"
     line = record(position=position, start=layout.joined(texts(layout.leading)), cells=cells)
-    piece = f"{position} div {ROWS_PER_FILE}"
+    piece = f"{position} div {PIECE_ROWS}"
     tables = (
         rows.select(*keys, *named(piece=piece, extra_names=extra_names, line=line))
         .groupBy(*keys, "piece", "extra_names")
         .agg(*named(lines="sort_array(collect_set(line))"))
     )
-    return _with_content(tables, layout, optional).select(
-        *keys, "piece", *named(path=layout.path(), n_rows="bigint(size(lines))"), "content"
+    of_run = f"PARTITION BY {', '.join(keys)} ORDER BY piece"
+    pieces = assign(
+        _with_text(tables, layout, optional, of_run),
+        first_row=f"sum(n_rows) OVER ({of_run}) - n_rows",
+        earlier=f"sum(octet_length(body)) OVER ({of_run}) - octet_length(body)",
     )
+    return assign(pieces, content="IF(first_row = 0, header || body, body)").select(
+        *keys,
+        *named(
+            **layout.naming(),
+            offset="earlier + IF(first_row = 0, 0, octet_length(header))",
+            n_bytes="octet_length(content)",
+            header_bytes="octet_length(header)",
+        ),
+        "first_row",
+        "n_rows",
+        "content",
+    )
+
 
+def _with_text(
+    tables: DataFrame, layout: FileLayout, optional: Sequence[str], of_run: str
+) -> DataFrame:
+    """Choose and order each run's optional columns, and add each piece's ``header`` and ``body``.
 
-def _with_content(tables: DataFrame, layout: FileLayout, optional: Sequence[str]) -> DataFrame:
-    """Choose and order each table's optional columns, and join its header and ``lines``."""
-    shown = f"""sort_array(filter(
-        transform({text_array(optional)} || extra_names, (name, place) -> struct(name, place)),
-        each -> exists(lines, line -> line.cells[each.place] IS NOT NULL)))"""
-    names = f"{text_array(layout.leading)} || shown.name"
-    header = layout.joined(f"transform({names}, name -> {layout.quoted('name')})")
+    Of two filled columns whose names differ only in case, the declared one is written.
+    """
+    declared = map(analysis_spelling, optional) if layout.spelt_for_analysis else optional
+    extra = layout.dialect.field("name" if layout.spelt_for_analysis else "lower(name)")
+    names = f"{text_array(declared)} || transform(extra_names, name -> {extra})"
+    filled = f"""filter(transform({names}, (name, place) -> struct(name, place)),
+                        each -> exists(lines, line -> line.cells[each.place] IS NOT NULL))"""
+    tables = assign(tables, filled=filled)
+    if optional:
+        whole_run = f"{of_run} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+        tables = assign(tables, filled=f"array_distinct(flatten(collect_set(filled) OVER ({whole_run})))")
+    shown = f"""sort_array(filter(filled, each ->
+        NOT array_contains({text_array(layout.leading)}, lower(each.name))
+        AND (each.place < {len(optional)} OR NOT exists(filled, other ->
+            other.place < each.place AND lower(other.name) = lower(each.name)))))"""
     cells = "transform(shown, each -> line.cells[each.place])"
     line = layout.joined(f"array(line.start) || {cells}" if layout.leading else cells)
-    content = f"concat({header}, '\\n', array_join(transform(lines, line -> {line}), '\\n'), '\\n')"
-    return assign(assign_once(tables, shown=shown), content=content)
+    return assign_once(
+        assign_once(tables, shown=shown),
+        n_rows="bigint(size(lines))",
+        header=layout.joined(f"{text_array(layout.leading)} || shown.name") + r" || '\n'",
+        body=rf"array_join(transform(lines, line -> {line}), '\n') || '\n'",
+    )
 
 
-def write_run_files(version: Version, name: str, files: DataFrame) -> DataFrame:
+def write_run_files(version: Version, name: str, pieces: DataFrame) -> DataFrame:
     """Store rendered files below ``name``, and return their stored manifest."""
-    return version.write_table(f"{name}_manifest", text_tree(version.folder, name).store(files))
+    return version.write_table(f"{name}_manifest", new_tree(version.folder, name).store(pieces))
+
+
+def load_pieces(version: Version, name: str) -> DataFrame:
+    """The manifest of stored files, with each piece's ``content`` as a table of its own."""
+    return stored_tree(version.folder, name).load(version.table(f"{name}_manifest"))
 
 
 def read_run_files(
     version: Version, name: str, dialect: Dialect, columns: Columns, position: str
 ) -> DataFrame:
-    """Read stored files back: the run's keys, each line's ``position`` in it, and ``columns``."""
-    manifest = version.table(f"{name}_manifest")
-    keys = [column for column in manifest.columns if column not in ("piece", "path", "n_rows")]
-    earlier = f"sum(n_rows) OVER (PARTITION BY {', '.join(keys)} ORDER BY piece) - n_rows"
-    files = text_tree(version.folder, name).load(assign(manifest, n_before=earlier))
-    rows = read_records(files, dialect, columns, [*keys, "n_before"])
-    place = "coalesce(n_before + row_idx, raise_error(concat('damaged file of run ', run_id)))"
+    """Read stored files back: the run's keys, ``path``, each line's ``position`` and ``columns``."""
+    pieces = load_pieces(version, name)
+    keys = pieces.drop("content", *_PLACE_COLUMNS).columns
+    rows = read_records(pieces, dialect, columns, [*keys, "first_row"])
+    place = "coalesce(first_row + row_idx, raise_error(concat('damaged file: ', path)))"
     return rows.selectExpr(*keys, f"{place} AS {position}", *columns)

@@ -1,4 +1,8 @@
-"""Storing rows of ``path`` and ``content`` as a tree of text files, and fetching them again."""
+"""Storing pieces of text as a tree of files, and fetching them again.
+
+A *piece* is a row with the ``path`` of its file, its ``content``, and the ``offset`` and ``n_bytes``
+of that content in the file. The first ``header_bytes`` of a file are its header.
+"""
 
 from __future__ import annotations
 
@@ -6,6 +10,7 @@ import posixpath
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -14,12 +19,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructField, StructType
 
 from trialmill.folders import Location, escape_glob
+from trialmill.functions.sql import assign
 from trialmill.scale.groups import spread
 from trialmill.scale.staging import stage
 
 # Hadoop's names for the stores that Arrow knows by another.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
-_FILES_PER_BATCH = 32
+# Arrow reaches these through a native library that a machine may lack.
+_HADOOP_SCHEMES = ("hdfs:", "viewfs:")
+_PIECES_PER_BATCH = 32
 
 
 @dataclass(frozen=True)
@@ -28,47 +36,56 @@ class NamedFiles:
 
     root: str
 
-    def store(self, files: DataFrame) -> DataFrame:
-        """The rows without their ``content``. Computing them writes the files.
+    def store(self, pieces: DataFrame) -> DataFrame:
+        """The pieces without their ``content``. Computing them writes the files.
 
-        A file is written under a name of its own and then moved into place, so that a task that
-        is lost, retried or run twice leaves no partial file.
+        All pieces of a file must be in one partition. They are streamed into a file of another
+        name, which is then moved into place, so that a task that is lost, retried or run twice
+        leaves no partial file.
         """
         root = self.root
 
         def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             system, base = FileSystem.from_uri(root)
-            draft_name = f".{uuid.uuid4().hex}.draft"
-            for batch in batches:
-                for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-                    folder = posixpath.dirname(f"{base}/{path}")
-                    draft = f"{folder}/{draft_name}"
-                    system.create_dir(folder)
-                    with system.open_output_stream(draft, compression=None) as stream:
+            draft_name, listed = f".{uuid.uuid4().hex}.draft", []
+
+            def contents() -> Iterator[tuple[str, pa.StringScalar]]:
+                for batch in batches:
+                    # A copy, since a view would keep the whole batch in memory.
+                    listed.append(batch.drop_columns(["content"]).take(list(range(len(batch)))))
+                    yield from zip(batch["path"].to_pylist(), batch["content"])
+
+            for path, own in groupby(contents(), key=lambda piece: piece[0]):
+                folder = posixpath.dirname(f"{base}/{path}")
+                system.create_dir(folder)
+                with system.open_output_stream(f"{folder}/{draft_name}", compression=None) as stream:
+                    for _, content in own:
                         stream.write(content.as_buffer())
-                    system.move(draft, f"{base}/{path}")
-                yield batch.drop_columns(["content"])
+                system.move(f"{folder}/{draft_name}", f"{base}/{path}")
+            yield from listed
 
-        return files.mapInArrow(write, files.drop("content").schema)
+        ordered = pieces.sortWithinPartitions("path", "offset")
+        return ordered.mapInArrow(write, pieces.drop("content").schema)
 
     def load(self, listed: DataFrame) -> DataFrame:
-        """Add each listed file's ``content``."""
+        """Add the ``content`` of each listed piece, with the header of its file before it."""
         root = self.root
 
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             system, base = FileSystem.from_uri(root)
 
-            def text(path: str) -> bytes:
-                with system.open_input_stream(f"{base}/{path}", compression=None) as stream:
-                    return stream.read()
+            def text(piece: dict) -> bytes:
+                with system.open_input_file(f"{base}/{piece['path']}") as file:
+                    header = file.read_at(piece["header_bytes"], 0) if piece["offset"] else b""
+                    return header + file.read_at(piece["n_bytes"], piece["offset"])
 
             for batch in batches:
-                for few in pa.Table.from_batches([batch]).to_batches(_FILES_PER_BATCH):
-                    texts = [text(path) for path in few["path"].to_pylist()]
+                for few in pa.Table.from_batches([batch]).to_batches(_PIECES_PER_BATCH):
+                    texts = list(map(text, few.to_pylist()))
                     yield few.append_column("content", pa.array(texts, few["path"].type))
 
         schema = StructType([*listed.schema, StructField("content", StringType())])
-        return spread(listed, "path").mapInArrow(read, schema)
+        return spread(listed, "path", "offset").mapInArrow(read, schema)
 
 
 @dataclass(frozen=True)
@@ -77,25 +94,49 @@ class PartFiles:
 
     root: str
 
-    def store(self, files: DataFrame) -> DataFrame:
-        files = stage(files)
+    def store(self, pieces: DataFrame) -> DataFrame:
+        pieces = stage(pieces)
+        ordered = pieces.repartition("path").sortWithinPartitions("path", "offset")
         # The writer ends each text with a line break of its own.
-        texts = files.selectExpr("path", "left(content, length(content) - 1)")
+        texts = ordered.selectExpr("path", "left(content, length(content) - 1)")
         texts.write.partitionBy("path").text(self.root)
-        return files.drop("content")
+        return pieces.drop("content")
 
     def load(self, listed: DataFrame) -> DataFrame:
         reader = listed.sparkSession.read.schema("content string, path string")
-        return reader.text(escape_glob(self.root), wholetext=True).join(listed, "path", "full")
+        files = reader.text(escape_glob(self.root), wholetext=True)
+        piece = """substr(binary(content), 1, IF(offset = 0, 0, header_bytes))
+                   || substr(binary(content), int(offset) + 1, n_bytes)"""
+        return assign(files.join(listed, "path", "full"), content=f"string({piece})")
+
+
+def _arrow_uri(folder: Location) -> str:
+    scheme, _, rest = folder.qualified().partition(":")
+    return f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}"
 
 
-def text_tree(parent: Location, name: str) -> NamedFiles | PartFiles:
-    """The tree ``name`` in an existing folder: named files if Arrow can see that folder."""
-    scheme, _, rest = parent.qualified().partition(":")
-    uri = f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}"
+def _arrow_sees(folder: Location) -> bool:
+    """Whether Arrow has a way to the folder. A store that fails to answer is an error."""
+    uri = _arrow_uri(folder)
     try:
         system, path = FileSystem.from_uri(uri)
-        visible = system.get_file_info(path).type == FileType.Directory
-    except (OSError, pa.ArrowException):
-        visible = False
-    return NamedFiles(f"{uri}/{name}") if visible else PartFiles((parent / name).uri)
+    except (pa.ArrowInvalid, pa.ArrowNotImplementedError):
+        return False
+    except OSError:
+        if uri.startswith(_HADOOP_SCHEMES):
+            return False
+        raise
+    return system.get_file_info(path).type == FileType.Directory
+
+
+def new_tree(parent: Location, name: str) -> NamedFiles | PartFiles:
+    """Begin the tree ``name`` in an existing folder. A marker records if it is one of parts."""
+    if not _arrow_sees(parent):
+        (parent / f"_{name}_IN_PARTS").touch()
+    return stored_tree(parent, name)
+
+
+def stored_tree(parent: Location, name: str) -> NamedFiles | PartFiles:
+    if (parent / f"_{name}_IN_PARTS").exists():
+        return PartFiles((parent / name).uri)
+    return NamedFiles(_arrow_uri(parent / name))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from enum import Enum, auto
 
 from pyspark.sql import DataFrame
 
@@ -20,32 +21,55 @@ from trialmill.sources.schemas import EXTRA_COLUMNS, Columns
 _BYTE_ORDER_MARK = literal("\N{BYTE ORDER MARK}")
 
 
+class Quoting(Enum):
+    """Where a double quote begins a quoted stretch."""
+
+    NOWHERE = auto()
+    ANYWHERE = auto()
+    AT_FIELD_START = auto()
+
+
 @dataclass(frozen=True)
 class Dialect:
     """How a file separates fields and spells nulls. Writers use the first spelling."""
 
     separator: str
-    quoted: bool
+    quoting: Quoting
     null_texts: tuple[str, ...]
 
     def lines(self, text: str) -> str:
         """The non-empty records of a text. A carriage return inside a line is plain text."""
-        piece = r'[^"\r\n]++|"[^"]*+"' if self.quoted else r"[^\r\n]++"
+        piece = {
+            Quoting.NOWHERE: r"[^\r\n]++",
+            Quoting.ANYWHERE: r'[^"\r\n]++|"[^"]*+"',
+            Quoting.AT_FIELD_START: rf'"[^"]*+"|[^{self.separator}\r\n]++|{self.separator}',
+        }[self.quoting]
         pattern = rf"(?:{piece}|\r(?!\n|\z))++"
         return f"regexp_extract_all({text}, {literal(pattern)}, 0)"
 
     def fields(self, line: str) -> str:
         separator = literal(self.separator)
         plain = f"split({line}, {separator}, -1)"
-        if not self.quoted:
+        if self.quoting is Quoting.NOWHERE:
             return plain
-        field = literal(f'{self.separator}((?:[^"{self.separator}]++|"[^"]*+")*+)')
+        stops = self.separator + ('"' if self.quoting is Quoting.ANYWHERE else "")
+        field = literal(f'{self.separator}((?:"[^"]*+"|[^{stops}]++)*+)')
         inner = """replace(substring(field, 2, length(field) - 2), '""', '"')"""
         return f"""IF(contains({line}, '"'),
                       transform(regexp_extract_all(concat({separator}, {line}), {field}, 1),
                                 field -> IF(field LIKE '"%"', {inner}, field)),
                       {plain})"""
 
+    def field(self, text: str) -> str:
+        """A text as it is written. Without quoting, separators and line breaks become spaces."""
+        breaks = self.separator + "\r\n"
+        special = " OR ".join(f"contains({text}, {literal(c)})" for c in breaks)
+        if self.quoting is Quoting.NOWHERE:
+            return f"IF({special}, translate({text}, {literal(breaks)}, '   '), {text})"
+        quote = "contains" if self.quoting is Quoting.ANYWHERE else "startswith"
+        return f"""IF({special} OR {quote}({text}, '"'),
+                      concat('"', replace({text}, '"', '""'), '"'), {text})"""
+
     def text(self, cell: str) -> str:
         return f"IF({is_one_of(cell, self.null_texts)}, NULL, {cell})"
 
@@ -61,7 +85,7 @@ def split_files(files: DataFrame, dialect: Dialect) -> DataFrame:
     split = assign_once(
         files,
         lines=f"transform({dialect.lines(text)}, line -> {dialect.fields('line')})",
-        open_quote=f"({n_quotes}) % 2 = 1" if dialect.quoted else "false",
+        open_quote=f"({n_quotes}) % 2 = 1" if dialect.quoting is Quoting.ANYWHERE else "false",
     )
     return assign_once(
         split,
@@ -80,15 +104,15 @@ def read_records(
     """Parse files into typed rows with ``status``, ``row_idx`` and the files' ``carry`` columns.
 
     Columns bind by lower-cased name. Absent columns, the end of a short record and cells that do
-    not fit their type are null. Undeclared columns come along as a map. A file that gives no
-    records leaves one row with a null ``row_idx``, so that a single pass yields both the data and
-    the quarantine list.
+    not fit their type are null. Undeclared columns come along as a map, spelt as in the header. A
+    file that gives no records leaves one row with a null ``row_idx``, so that a single pass yields
+    both the data and the quarantine list.
     """
-    split = assign(split_files(files, dialect), header="transform(header, name -> lower(name))")
-    places = ", ".join(f"int(array_position(header, {literal(name)})) - 1" for name in columns)
+    split = assign(split_files(files, dialect), names="transform(header, name -> lower(name))")
+    places = ", ".join(f"int(array_position(names, {literal(name)})) - 1" for name in columns)
     extra = f"""filter(transform(header, (name, place) -> struct(name, place)),
-                       extra -> NOT {is_one_of("extra.name", columns)}
-                                AND array_position(header, extra.name) = extra.place + 1)"""
+                       (extra, place) -> NOT {is_one_of("names[place]", columns)}
+                                         AND array_position(names, names[place]) = place + 1)"""
     located = assign(split, places=f"array({places})", extra=extra)
     rows = located.selectExpr(
         *carry,

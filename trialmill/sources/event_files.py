@@ -4,36 +4,77 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from trialmill.functions.sql import assign_by_task, literal, text_array
+from trialmill.functions import paths
+from trialmill.functions.sql import assign_by_task, assign_once, literal, named, text_array
 from trialmill.functions.trials import KEY_IS_CORRECT
-from trialmill.sources.delimited import Dialect, read_records
+from trialmill.sources.delimited import Dialect, Quoting, read_records, split_files
 from trialmill.sources.deliveries import current_versions
 from trialmill.sources.schemas import EVENT_FILE, EVENT_PAYLOAD
 from trialmill.tasks import ATTENTION, STOP_TASKS, Catalog
 
-EVENT_TSV = Dialect("\t", quoted=False, null_texts=("n/a", ""))
+EVENT_TSV = Dialect("\t", Quoting.NOWHERE, null_texts=("n/a", ""))
 
-_EVENT_PATH = literal(r"\Asub-s[^/]*/ses-[^/]*/func/([^/]*)_events\.tsv\z")
+_EVENT_FOLDER = literal(r"\Asub-s[^/]*/ses-[^/]*/func/[^/]*\z")
+
+
+def _named_tasks(catalog: Catalog) -> str:
+    name = paths.file_name("path")
+    return f"filter({text_array(catalog.behavior_tasks)}, task -> contains({name}, task))"
+
+
+def _why_passed_over(catalog: Catalog) -> str:
+    return f"""CASE WHEN NOT endswith(path, '{paths.EVENTS_SUFFIX}') THEN 'other_file'
+                    WHEN NOT path RLIKE {_EVENT_FOLDER} THEN 'wrong_folder'
+                    WHEN size({_named_tasks(catalog)}) = 0 THEN 'no_task' END"""
 
 
 def parse_event_files(deliveries: DataFrame, catalog: Catalog) -> DataFrame:
     """Parse the current version of each event file, once for every task that its name contains.
 
-    Backup copies, rest files and files in other folders are passed over. Feed the result to
-    ``event_rows`` and ``unreadable``.
+    Other files are ``passed_over``. Feed the result to ``event_rows`` and ``unreadable``.
     """
-    tasks = f"""filter({text_array(catalog.behavior_tasks)},
-                       task -> contains(regexp_extract(path, {_EVENT_PATH}, 1), task))"""
-    files = current_versions(deliveries.where(f"path RLIKE {_EVENT_PATH}"))
-    files = files.selectExpr("*", f"explode({tasks}) AS task")
+    files = current_versions(deliveries.where(f"{_why_passed_over(catalog)} IS NULL"))
+    files = files.selectExpr("*", f"explode({_named_tasks(catalog)}) AS task")
     return read_records(files, EVENT_TSV, EVENT_FILE, ["path", "received_at", "task"])
 
 
+def passed_over(deliveries: DataFrame, catalog: Catalog) -> DataFrame:
+    """The paths that are not read at all, such as backup copies and rest files, with the reason."""
+    judged = deliveries.select("path", *named(reason=_why_passed_over(catalog)))
+    return judged.where("reason IS NOT NULL").distinct()
+
+
+def audit_event_files(deliveries: DataFrame, catalog: Catalog) -> DataFrame:
+    """The ``status`` of every delivered path, its ``n_records``, and ``n_owned`` with a subject.
+
+    The status is the first that applies of ``other_file``, ``wrong_folder``, ``no_task``,
+    ``empty``, ``ragged``, ``no_rows`` with a subject, and ``loaded``.
+    """
+    files = assign_once(
+        split_files(current_versions(deliveries), EVENT_TSV),
+        owner="int(array_position(transform(header, name -> lower(name)), 'worker_id')) - 1",
+    )
+    owned = f"filter(records, cells -> {EVENT_TSV.text('get(cells, owner)')} IS NOT NULL)"
+    counted = assign_once(
+        files,
+        n_records="IF(status = 'ok', bigint(size(records)), NULL)",
+        n_owned=f"IF(status = 'ok', bigint(size({owned})), NULL)",
+    )
+    outcome = "IF(n_owned = 0, 'no_rows', 'loaded')"
+    status = named(status=f"coalesce({_why_passed_over(catalog)}, nullif(status, 'ok'), {outcome})")
+    return counted.select("path", *status, "n_records", "n_owned")
+
+
 def event_rows(parsed: DataFrame) -> DataFrame:
-    """The events that name a subject, with the columns restored that event files leave out."""
+    """The events that name a subject, with ``restore_columns``."""
     rows = parsed.where("worker_id IS NOT NULL").selectExpr(
         "path AS run_id", "row_idx", "worker_id", "task", "received_at", *EVENT_PAYLOAD
     )
+    return restore_columns(rows)
+
+
+def restore_columns(rows: DataFrame) -> DataFrame:
+    """Work out again what event files leave out: stop tasks' outcome, and attention conditions."""
     restored = {task: {"correct": KEY_IS_CORRECT} for task in STOP_TASKS}
     restored[ATTENTION] = {"trial_type": "concat(cue, '_', flanker_type)"}
     return assign_by_task(rows, restored)

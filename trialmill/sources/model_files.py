@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from trialmill.functions.sql import assign, translate
-from trialmill.sources.delimited import Dialect, split_files
+from trialmill.sources.delimited import Dialect, Quoting, split_files
 from trialmill.tasks import CARDS, QUESTIONNAIRE, REST, TOWER, Catalog
 
-MODEL_CSV = Dialect(",", quoted=True, null_texts=("",))
+MODEL_CSV = Dialect(",", Quoting.ANYWHERE, null_texts=("",))
 
 # The model variant that counts for each task. Self-paced tasks have no response-time term.
 DEFAULT_VARIANT = "rt_centered"

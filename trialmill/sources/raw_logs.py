@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 
 from trialmill.functions import paths
 from trialmill.functions.sql import named, text_array
-from trialmill.sources.delimited import Dialect, read_records, split_files
+from trialmill.sources.delimited import Dialect, Quoting, read_records, split_files
 from trialmill.sources.deliveries import current_versions
-from trialmill.sources.schemas import EXTRA_COLUMNS, LOG_PAYLOAD
+from trialmill.sources.schemas import DELIVERY, LOG_PAYLOAD
 
 RAW_CSV = Dialect(
-    ",", quoted=True, null_texts=("", "NA", "N/A", "n/a", "null", "NULL", "nan", "NaN")
+    ",", Quoting.ANYWHERE, null_texts=("", "NA", "N/A", "n/a", "null", "NULL", "nan", "NaN")
 )
 
 # Columns that the ETL needs of every log.
@@ -26,10 +26,15 @@ ESSENTIAL_COLUMNS = (
 )
 
 
-def parse_raw_files(deliveries: DataFrame) -> DataFrame:
-    """Parse the current version of each log. Feed the result to ``log_rows`` and ``unreadable``."""
-    files = current_versions(deliveries)
-    return read_records(files, RAW_CSV, LOG_PAYLOAD, ["path", "received_at"])
+def parse_raw_files(deliveries: DataFrame, notes: DataFrame | None = None) -> DataFrame:
+    """Parse the current version of each log. Feed the result to ``log_rows`` and ``unreadable``.
+
+    ``notes`` has further columns by ``path``. They are joined while a file is still one row.
+    """
+    files = current_versions(deliveries.select(*DELIVERY))
+    if notes is not None:
+        files = files.join(notes, "path", "left")
+    return read_records(files, RAW_CSV, LOG_PAYLOAD, files.drop("content").columns)
 
 
 def log_rows(parsed: DataFrame) -> DataFrame:
@@ -38,9 +43,7 @@ def log_rows(parsed: DataFrame) -> DataFrame:
         "path AS run_id",
         "row_idx",
         f"{paths.subject_part(paths.file_name('path'))} AS worker_id",
-        "received_at",
-        *LOG_PAYLOAD,
-        EXTRA_COLUMNS,
+        "* EXCEPT (path, row_idx, status)",
     )
 
 

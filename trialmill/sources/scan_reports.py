@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from trialmill.functions.sql import assign, named, translate
+from trialmill.functions.sql import assign, assign_once, identifier, literal, named, translate
 from trialmill.functions.text import finite
 from trialmill.sources.deliveries import current_versions
 
@@ -16,24 +16,41 @@ FUNCTIONAL_METRICS = ("gsr_y", "dvars_vstd", "fd_mean", "fber", "tsnr", "snr")
 MOTION_METRICS = ("fd_mean", "dvars_std")
 ALL_METRICS = tuple(dict.fromkeys(ANATOMICAL_METRICS + FUNCTIONAL_METRICS + MOTION_METRICS))
 
+_SEAL = "_seal"
+
 
 def read_scans(reports: DataFrame, metrics: Sequence[str] = ALL_METRICS) -> DataFrame:
     """One row per scan with ``status`` and a column per metric, from its latest report.
 
     A metric is a finite number at the top level of the object; anything else is null. The status
-    is ``empty`` or ``broken`` if there is no JSON object, and else ``ok``. Reports are parsed
-    before versions are compared, so that numbers are shuffled and not text.
+    is ``empty`` or ``broken`` unless the report is exactly one JSON object, and else ``ok``. Reports
+    are parsed before versions are compared, so that numbers are shuffled and not text.
     """
-    # Spark reports a mistyped value and broken syntax alike. A field placed after the report
-    # tells them apart: it is only reached if the syntax is sound.
-    fields = ", ".join(f"{name}: double" for name in metrics)
-    parsed = f"""from_json(concat('{{"report":', content, ',"whole":true}}'),
-                           'report struct<{fields}>, whole boolean',
-                           map('allowSingleQuotes', 'false'))"""
-    readable = """CASE WHEN parsed.whole AND parsed.report IS NOT NULL THEN true
-                       WHEN content != '' THEN false END"""
-    values = {name: finite(f"IF(parsed.whole, parsed.report.{name}, NULL)") for name in metrics}
-    versions = assign(reports, parsed=parsed).select(
+    fields = ", ".join(f"{identifier(name)}: variant" for name in (*metrics, _SEAL))
+    values = {name: _number(f"report.{identifier(name)}") for name in metrics}
+    return _latest(reports, f"struct<{fields}>", **values)
+
+
+def read_all_metrics(reports: DataFrame) -> DataFrame:
+    """``read_scans`` for metrics that are not known beforehand: all are in the map ``metrics``."""
+    numbers = f"transform_values(report, (key, found) -> {_number('found')})"
+    metrics = f"map_filter({numbers}, (key, number) -> number IS NOT NULL)"
+    return _latest(reports, "map<string, variant>", metrics=metrics)
+
+
+def _number(variant: str) -> str:
+    is_number = f"schema_of_variant({variant}) RLIKE '^(BIGINT|DECIMAL|DOUBLE)'"
+    return f"IF({is_number}, {finite(f'try_cast({variant} AS double)')}, NULL)"
+
+
+def _latest(reports: DataFrame, kind: str, /, **values: str) -> DataFrame:
+    # Spark ignores whatever follows the first object. So the report goes into an array, before a
+    # seal that it cannot imitate. The seal comes second only if the report is one whole object.
+    sealed = f"""concat('[', content, ',{{"{_SEAL}":"', md5(content), '"}}]')"""
+    parsed = f"from_json({sealed}, {literal(f'array<{kind}>')}, map('allowSingleQuotes', 'false'))"
+    report = f"IF(string(get(parsed, 1)['{_SEAL}']) = md5(content), parsed[0], NULL)"
+    readable = "CASE WHEN report IS NOT NULL THEN true WHEN content != '' THEN false END"
+    versions = assign_once(assign_once(reports, parsed=parsed), report=report).select(
         "path", "received_at", *named(readable=readable, **values)
     )
     status = translate("readable", {True: "ok", False: "broken"}, "'empty'")

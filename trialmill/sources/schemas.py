@@ -15,6 +15,13 @@ def ddl(columns: Columns) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in columns.items())
 
 
+def analysis_spelling(name: str) -> str:
+    """A declared column as analysis scripts spell it: ``SS_delay``, ``EV``, ``CTI``."""
+    if name in ("ev", "cti"):
+        return name.upper()
+    return "SS_" + name.removeprefix("ss_") if name.startswith("ss_") else name
+
+
 # Holds the cells of a parsed file's undeclared columns, as name -> text.
 EXTRA_COLUMNS = "extra_columns"
 
@@ -70,6 +77,7 @@ TABLES: Mapping[str, Columns] = {
     "run_repairs": _columns(
         "run_id string, offset_ms double, rebuild_clock boolean, key_a int, key_b int"
     ),
+    "run_sessions": _columns("run_id string, entered_at timestamp, session bigint"),
     "scan_reviews": _columns(
         "subject bigint, session bigint, task string, good_on_final_check string, notes string"
     ),

@@ -18,6 +18,8 @@ _STATE_SETTINGS = {
     ),
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
     f"{_STATE_STORE}.rocksdb.boundedMemoryUsage": "true",
+    # Otherwise every store reserves 4 MB of disk before it holds a single key.
+    f"{_STATE_STORE}.rocksdb.allowFAllocate": "false",
 }
 
 
@@ -70,12 +72,3 @@ def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     finally:
         for name in unset:
             spark.conf.unset(name)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch's rows for several writes. Rows of a lost executor are computed again."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()

@@ -14,12 +14,13 @@ from trialmill.operators.cleaning import EtlRules
 from trialmill.operators.events import quarantined_runs, raw_to_events, runs_without_events
 from trialmill.operators.scan_quality import motion_summary
 from trialmill.scale.groups import per_parsed_file
+from trialmill.scale.staging import cached
 from trialmill.settings import ScanRules
 from trialmill.sinks.keyed import KeyedTable
 from trialmill.sources.deliveries import unreadable
 from trialmill.sources.raw_logs import log_rows, parse_raw_files
 from trialmill.sources.scan_reports import read_scans
-from trialmill.streaming.base import StreamJob, cached
+from trialmill.streaming.base import StreamJob
 from trialmill.tasks import Catalog
 
 
@@ -40,7 +41,7 @@ class EventEtlStream(StreamJob):
             built = per_parsed_file(logs, partial(raw_to_events, rules=self._rules))
             stored = self.events.replace(built, touched=versions)
 
-            silent = runs_without_events(per_parsed_file(logs, self._rules.verdicts), stored)
+            silent = runs_without_events(self._rules.verdicts_of(logs, per_parsed_file), stored)
             rejected = quarantined_runs(silent).select("run_id", "reason").join(versions, "run_id")
             faulty = unreadable(files).withColumnRenamed("path", "run_id").unionByName(rejected)
             self.quarantine.replace(faulty, touched=versions)

@@ -1,8 +1,8 @@
 """Streams of log rows and events.
 
-A repeat may come at any time, so the state has to remember every row. It does so as one set per
-block of a run's rows and not as one key per row. That makes it far smaller, lets copies collapse
-before the shuffle, and keeps even the longest run from growing one entry without limit.
+A repeat may come at any time, so the state has to remember every row. It does so per block of a
+run's rows, as one bit per row, or as a set where it needs the rows' values. Copies thus collapse
+before the shuffle, and even the longest run grows no entry without limit.
 """
 
 from __future__ import annotations
@@ -11,7 +11,8 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trialmill.functions.sql import assign, named
+from trialmill.functions import bits
+from trialmill.functions.sql import assign, assign_once, named, record
 from trialmill.functions.timing import utc_day
 from trialmill.functions.trials import OMITTED, RESPONSE_DUE
 from trialmill.operators.runs import TRIGGER
@@ -19,7 +20,7 @@ from trialmill.settings import QcRules
 from trialmill.sinks.keyed import KeyedTable
 from trialmill.streaming.base import StreamJob
 
-BLOCK_ROWS = 4096
+BLOCK_ROWS = 64
 
 
 class _BlockTotals(StreamJob):
@@ -34,13 +35,19 @@ class _BlockTotals(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, block_rows: int = BLOCK_ROWS):
         super().__init__(spark, folder)
+        if block_rows > BLOCK_ROWS:
+            raise ValueError(f"a block has at most {BLOCK_ROWS} rows")
         self._block_rows = block_rows
         self._block = list(dict.fromkeys([*self.keys, "run_id", "block"]))
-        self.blocks = KeyedTable(spark, f"{folder}/blocks", self._block)
+        self.blocks = KeyedTable(spark, f"{folder}/blocks", self._block, found_by=self.keys)
         self.totals = KeyedTable(spark, f"{folder}/totals", self.keys)
 
     def updates(self, stream: DataFrame) -> DataFrame:
-        rows = assign(stream, block=f"row_idx div {self._block_rows}")
+        rows = assign(
+            stream,
+            block=f"row_idx div {self._block_rows}",
+            bit=f"shiftleft(1L, int(row_idx % {self._block_rows}))",
+        )
         return rows.groupBy(*self._block).agg(*named(**self.per_block))
 
     def sum_up(self, blocks: DataFrame) -> DataFrame:
@@ -59,7 +66,7 @@ class RunAssemblyStream(_BlockTotals):
 
     keys = ("run_id",)
     per_block = {
-        "n": "size(collect_set(row_idx))",
+        "n": "bit_count(bit_or(bit))",
         "last_row": "max(struct(row_idx, trial_id <=> 'end' AS is_end))",
         "last_trigger": f"max(IF(trial_id = '{TRIGGER}', struct(row_idx, time_elapsed), NULL))",
         "earliest": "min(received_at)",
@@ -110,8 +117,8 @@ class OmissionStreakStream(_BlockTotals):
 
     keys = ("run_id",)
     per_block = {
-        "trials": "sort_array(collect_set(row_idx))",
-        "omissions": f"sort_array(collect_set(IF({OMITTED}, row_idx, NULL)))",
+        "responses": f"bit_or(IF({OMITTED}, 0, bit))",
+        "omissions": f"bit_or(IF({OMITTED}, bit, 0))",
     }
     per_key = {"first_row_idx": "min(first)", "last_row_idx": "max(last)", "n_omissions": "sum(n)"}
 
@@ -130,20 +137,26 @@ class OmissionStreakStream(_BlockTotals):
 
     def store(self, batch: DataFrame) -> None:
         """Store each block's streaks, and short ones at its edges, which may go on in the next."""
-        omissions = batch.selectExpr(
-            "*",
-            "size(trials) - size(omissions) AS n_responses",
-            "posexplode_outer(omissions) AS (n_earlier, row_idx)",
+        omission = record(
+            responses_before=bits.rank("bit", among="responses"),
+            row_idx=f"block * {self._block_rows} + bit",
+        )
+        blocks = assign_once(
+            batch,
+            n_responses="bit_count(responses)",
+            missed=f"transform({bits.members('omissions')}, bit -> {omission})",
         )
-        pieces = (
-            assign(omissions, responses_before="array_position(trials, row_idx) - 1 - n_earlier")
-            .groupBy("run_id", "block", "n_responses", "responses_before")
-            .agg(*named(first="min(row_idx)", last="max(row_idx)", n="count(row_idx)"))
+        streaks = """transform(array_distinct(missed.responses_before),
+                               n -> filter(missed, each -> each.responses_before = n))"""
+        piece = record(
+            responses_before="streak[0].responses_before",
+            first="array_min(streak.row_idx)",
+            last="array_max(streak.row_idx)",
+            n="size(streak)",
         )
-        matters = f"n >= {self._streak_length} OR responses_before IN (0, n_responses)"
-        piece = f"IF({matters}, struct(responses_before, first, last, n), NULL)"
-        blocks = pieces.groupBy("run_id", "block", "n_responses")
-        super().store(blocks.agg(*named(pieces=f"collect_list({piece})")))
+        matters = f"own.n >= {self._streak_length} OR own.responses_before IN (0, n_responses)"
+        pieces = f"filter(transform({streaks}, streak -> {piece}), own -> {matters})"
+        super().store(blocks.select("run_id", "block", "n_responses", *named(pieces=pieces)))
 
     def sum_up(self, blocks: DataFrame) -> DataFrame:
         earlier = "sum(n_responses) OVER (PARTITION BY run_id ORDER BY block) - n_responses"

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from trialmill.operators.exclusions import cascade_exclusions, reasons_per_pair
+from trialmill.scale.staging import cached
 from trialmill.settings import QcRules
 from trialmill.sinks.keyed import KeyedTable
 from trialmill.sources.review_sheet import failed_scan_flags
-from trialmill.streaming.base import StreamJob, cached
+from trialmill.streaming.base import StreamJob
 from trialmill.tasks import PAIR
 
 
@@ -33,7 +34,7 @@ class ReviewLedgerStream(StreamJob):
         self._manual_flags = manual_flags
         self._tasks = tasks
         self._rules = rules
-        self.ledger = KeyedTable(spark, f"{folder}/ledger", ["worker_id"])
+        self.ledger = KeyedTable(spark, f"{folder}/ledger", ["worker_id"], found_by=["worker_id"])
 
     def _entries(self, flags: DataFrame) -> DataFrame:
         return reasons_per_pair(cascade_exclusions(flags, self._tasks, self._rules))

@@ -38,8 +38,6 @@ BEHAVIOR_TASKS = (
 # Quality control assesses a subject's work on a task as a whole, however many runs it took.
 PAIR = ["worker_id", "task"]
 
-MAX_CATALOG_ENTRIES = 1000
-
 
 @dataclass(frozen=True)
 class CatalogEntry:
@@ -59,12 +57,9 @@ class Catalog:
 
     @classmethod
     def from_table(cls, table: DataFrame) -> Catalog:
-        rows = table.take(MAX_CATALOG_ENTRIES + 1)
-        if len(rows) > MAX_CATALOG_ENTRIES:
-            raise ValueError(f"a task catalog has at most {MAX_CATALOG_ENTRIES} entries")
         entries = (
             CatalogEntry(row.exp_id, row.label, row.task, tuple(row.event_drop_columns))
-            for row in rows
+            for row in table.collect()
         )
         return cls(tuple(sorted(entries, key=lambda entry: entry.task)))
 
