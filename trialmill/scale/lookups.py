@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StructType
@@ -26,13 +27,15 @@ def fetch_if_small(table: DataFrame) -> pa.Table | None:
     An executor measures the rows, and sends nulls in their place if they are too many or too large.
     """
     row = f"struct({', '.join(map(identifier, table.columns))})"
-    rows = table.limit(MAX_BROADCAST_ROWS + 1).select(*named(row=row, task="spark_partition_id()"))
+    # Spark leaves out a limit that cannot be reached, so the rows need not be in one task already.
+    first = table.limit(MAX_BROADCAST_ROWS + 1).coalesce(1)
+    rows = first.select(*named(row=row, task="spark_partition_id()"))
     fits = f"""count(*) OVER (PARTITION BY task) <= {MAX_BROADCAST_ROWS}
         AND sum({_size_of("row", table.schema)}) OVER (PARTITION BY task) <= {MAX_BROADCAST_BYTES}"""
-    (sent,) = rows.selectExpr(f"IF({fits}, row, NULL) AS row").toArrow().columns
+    (sent,) = rows.selectExpr(f"IF({fits}, array(row), NULL) AS row").toArrow().columns
     if sent.null_count or len(sent) > MAX_BROADCAST_ROWS:
         return None
-    return pa.table(sent.flatten(), table.columns)
+    return pa.table(pc.list_flatten(sent).flatten(), table.columns)
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
