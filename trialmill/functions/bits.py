@@ -26,3 +26,8 @@ def rank(bit: str, among: str) -> str:
 def highest(rows: str) -> str:
     """The highest member of a set that has any."""
     return f"(length(bin({rows})) - 1)"
+
+
+def lowest(rows: str) -> str:
+    """The lowest member of a set that has any."""
+    return f"(instr(reverse(bin({rows})), '1') - 1)"

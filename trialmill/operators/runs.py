@@ -15,7 +15,7 @@ from trialmill.functions.sql import assign, assign_once, literal, named, transla
 from trialmill.functions.text import to_score
 from trialmill.functions.trials import KEY_IS_CORRECT, swap_keys
 from trialmill.scale.groups import per_run, run_groups
-from trialmill.scale.repeats import STRETCH_ROWS, count_where, tally
+from trialmill.scale.repeats import STRETCH_ROWS, mark_rows
 from trialmill.scale.windows import Measure, Previous, RunningSum, Total, Windows
 from trialmill.tasks import REST, SWITCHING, Catalog
 
@@ -115,26 +115,31 @@ def summarise_runs(logs: DataFrame, apply: Callable[..., DataFrame] | None = Non
     Rows shrink to bit sets before the shuffle. ``apply`` runs window steps on them, by default
     those of the logs' ``run_groups``.
     """
-    counted = tally(
+    counted = mark_rows(
         logs,
         "exp_id",
-        screen=f"IF(trial_id IN ('cue', 'stim', '{TRIGGER}'), trial_id, NULL)",
-        fault=CLOCK_FAULT,
+        triggers=_IS_TRIGGER,
+        cues="trial_id = 'cue'",
+        stims="trial_id = 'stim'",
+        faults=CLOCK_FAULT,
     )
 
     def last_of(rows: str) -> str:
         return f"IF({rows} = 0, NULL, stretch * {STRETCH_ROWS} + {bits.highest(rows)})"
 
+    def first_of(rows: str) -> str:
+        return f"IF({rows} = 0, NULL, stretch * {STRETCH_ROWS} + {bits.lowest(rows)})"
+
     def steps(rows: DataFrame, windows: Windows) -> DataFrame:
         rows = windows.ordered_by("stretch").annotate(rows, _last=Total(f"max({last_of('rows')})"))
         last_bit = f"shiftleft(1L, {bits.highest('rows')})"
         rows = assign(rows, earlier=f"IF({last_of('rows')} = _last, rows ^ {last_bit}, rows)")
         facts = named(
-            _n_rows="sum(n)",
-            _n_triggers=count_where(f"screen = '{TRIGGER}'"),
-            _spare_cues="sum(CASE screen WHEN 'cue' THEN n WHEN 'stim' THEN -n ELSE 0 END)",
-            _first_row="min(first_row_idx)",
-            _first_fault="min(IF(fault, first_row_idx, NULL))",
+            _n_rows="sum(bit_count(rows))",
+            _n_triggers="sum(bit_count(triggers))",
+            _spare_cues="sum(bit_count(cues) - bit_count(stims))",
+            _first_row=f"min({first_of('rows')})",
+            _first_fault=f"min({first_of('faults')})",
             _logged_id=f"max_by(exp_id, {last_of('earlier')})",
         )
         return rows.groupBy("run_id").agg(*facts)

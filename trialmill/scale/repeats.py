@@ -1,6 +1,6 @@
 """Counting each delivered row once.
 
-Rows that are equal in ``run_id`` and ``row_idx`` are copies. Both helpers group by a run and a
+Rows that are equal in ``run_id`` and ``row_idx`` are copies. The helpers group by a run and a
 fixed range of ``row_idx``. Copies therefore collapse before the shuffle, the long run id travels
 once per range and not once per row, and no group can outgrow its range.
 """
@@ -15,6 +15,8 @@ from trialmill.functions.sql import assign, identifier, named
 from trialmill.scale.windows import RunningSum, Windows
 
 STRETCH_ROWS = 64
+_STRETCH = f"row_idx div {STRETCH_ROWS}"
+_BIT = f"shiftleft(1L, int(row_idx % {STRETCH_ROWS}))"
 _ROWS_PER_BUNDLE = 1024
 _USUALLY_CONSTANT = ("run_id", "worker_id", "task")
 
@@ -42,15 +44,22 @@ def tally(rows: DataFrame, /, *columns: str, **marks: str) -> DataFrame:
     them, and ``first_row_idx`` is the earliest. Shuffling bits is far cheaper than
     ``distinct_rows`` when the marks have few values.
     """
-    places = f"bit_or(shiftleft(1L, int(row_idx % {STRETCH_ROWS})))"
+    places = f"bit_or({_BIT})"
     keys = list(dict.fromkeys(["run_id", *columns]))
     return (
-        rows.select(*keys, "row_idx", *named(stretch=f"row_idx div {STRETCH_ROWS}", **marks))
+        rows.select(*keys, "row_idx", *named(stretch=_STRETCH, **marks))
         .groupBy(*keys, "stretch", *marks)
         .agg(*named(rows=places, n=f"bigint(bit_count({places}))", first_row_idx="min(row_idx)"))
     )
 
 
+def mark_rows(rows: DataFrame, /, *columns: str, **conditions: str) -> DataFrame:
+    """Per stretch and value of ``columns``, the bit set of all ``rows`` and one per condition."""
+    sets = {name: f"bit_or(IF({sql}, {_BIT}, 0L))" for name, sql in conditions.items()}
+    stretches = rows.groupBy("run_id", *columns, *named(stretch=_STRETCH))
+    return stretches.agg(*named(rows=f"bit_or({_BIT})", **sets))
+
+
 def count_earlier(stretches: DataFrame, windows: Windows, *sets: str) -> DataFrame:
     """For each bit set add ``<set>_before``, its number of rows in all earlier stretches."""
     sums = {f"{name}_before": RunningSum(f"bit_count({name})") for name in sets}
