@@ -97,7 +97,7 @@ def test_slices_are_sized_by_the_rows_cut_once_and_spread_a_join(spark, skewed,
     unaided = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
     with settings(spark, unaided):
         rows = Groups(skewed, ["run_id"], ["row_idx"]).with_windows(skewed, steps).collect()
-        assert [each.rdd.getNumPartitions() for each in stored] == [7]
+        assert [each.rdd.getNumPartitions() for each in stored] == [4 * 7]
     tasks = Counter(row.task for row in rows if row.note)
     assert tasks.total() == 400 and max(tasks.values()) < 250
 

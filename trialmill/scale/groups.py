@@ -18,6 +18,8 @@ from trialmill.scale.windows import SlicedGroups, WholeGroups, Windows, without_
 
 MAX_GROUP_ROWS = "spark.trialmill.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 1_000_000
+# Slices reach tasks by a hash. With only one each on average, some tasks would get several.
+_SLICES_PER_TASK = 4
 
 Steps = Callable[[DataFrame, Windows], DataFrame]
 
@@ -60,7 +62,7 @@ class Groups:
         else:
             keys = F.broadcast(spark.createDataFrame(found, sizes.schema).drop("count"))
             n_rows = sum(found["count"].to_pylist())
-        return _Large(keys, max(math.ceil(n_rows / limit), n_tasks(spark)))
+        return _Large(keys, _SLICES_PER_TASK * max(math.ceil(n_rows / limit), n_tasks(spark)))
 
     def route(
         self,
