@@ -44,7 +44,7 @@ def test_whatever_python_writes_as_csv_is_read_back(spark, tables):
         assert [file["header"], *file["records"]] == tables[int(file["path"])]
 
 
-def test_columns_bind_by_name_and_unknown_ones_come_along(spark):
+def test_columns_bind_by_name_and_unknown_ones_come_along_as_spelt(spark):
     contents = {
         "raw/a/s1_ANT.csv": 'rt,text\n1,"two\nlines"\n\n2\n',
         "raw/a/s2_ANT.csv": "\N{BYTE ORDER MARK}TEXT,Hz,rt\r\n x ,60,NA",
@@ -53,7 +53,7 @@ def test_columns_bind_by_name_and_unknown_ones_come_along(spark):
     assert rows.select("worker_id", "row_idx", "rt", "text", "extra_columns").collect() == [
         ("s1", 0, 1.0, "two\nlines", {}),
         ("s1", 1, 2.0, None, {}),
-        ("s2", 0, None, " x ", {"hz": "60"}),
+        ("s2", 0, None, " x ", {"Hz": "60"}),
     ]
 
 

@@ -2,26 +2,39 @@
 
 from __future__ import annotations
 
+import re
+from urllib.parse import unquote
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from trialmill.folders import Location, escape_glob
 from trialmill.functions.sql import named
 
+_SCHEME_AND_HOST = re.compile(r"^[^/]*(//[^/]*)?")
+
 
 def read_file_tree(spark: SparkSession, root: str, names: str = "*") -> DataFrame:
     """Read the UTF-8 files below ``root`` whose name matches a pattern, as deliveries.
 
-    Paths are relative to ``root``, and a file counts as received when it was last changed.
+    Paths are relative to ``root``, and a file counts as received when it was last changed. A file
+    without a single byte has a null for its content and its time.
     """
     prefix = Location(spark, root).qualified().rstrip("/") + "/"
     reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=names)
-    return reader.load(escape_glob(root)).select(
+    files = reader.load(escape_glob(root))
+    filled = files.select(
         *named(
             path=f"substring(path, {len(prefix) + 1})",
             received_at="modificationTime",
             content="make_valid_utf8(string(content))",
         )
     )
+    # A scan passes over empty files, so they are taken from the listing that it was planned with.
+    start = len(_SCHEME_AND_HOST.sub("", prefix))
+    paths = [unquote(_SCHEME_AND_HOST.sub("", uri))[start:] for uri in files.inputFiles()]
+    listed = spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
+    return filled.unionByName(listed.join(filled, "path", "left_anti"), allowMissingColumns=True)
 
 
 def current_versions(deliveries: DataFrame) -> DataFrame:
