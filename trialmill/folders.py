@@ -55,3 +55,9 @@ class Location:
             raise FileExistsError(self.uri)
         system.mkdirs(path)
         system.deleteOnExit(path)
+
+    def remove_temporary(self) -> None:
+        """Remove a folder that this application's ``make_temporary`` made. Any other stays."""
+        system, path = self._resolve()
+        if system.cancelDeleteOnExit(path):
+            system.delete(path, True)

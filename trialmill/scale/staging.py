@@ -10,6 +10,8 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from functools import partial
 from pathlib import Path
 from typing import TypeVar
 
@@ -23,6 +25,8 @@ MAX_CONCURRENT_ACTIONS = 12
 
 T = TypeVar("T")
 
+_short_lived: ContextVar[list[Location] | None] = ContextVar("short_lived", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's shared folder. Only a session on one machine may leave it unset."""
@@ -32,21 +36,41 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER} to a folder that every executor can reach")
-        folder = _new_folder(spark, Path(tempfile.gettempdir()).as_uri())
+        folder = _new_folder(spark, Path(tempfile.gettempdir()).as_uri()).uri
     if not (in_use and in_use.startswith(Location(spark, folder).qualified())):
         context.setCheckpointDir(folder)
     return folder
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new folder within the shared one, kept until the application ends."""
-    return _new_folder(spark, shared_folder(spark))
+    """A new folder within the shared one, kept until its ``workspace`` or the application ends."""
+    folder = _new_folder(spark, shared_folder(spark))
+    if (made := _short_lived.get()) is not None:
+        made.append(folder)
+    return folder.uri
 
 
-def _new_folder(spark: SparkSession, parent: str) -> str:
+@contextmanager
+def workspace() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the scratch folders and staged tables that a block makes, when the block ends.
+
+    The block is given a ``stage`` for results, whose tables outlive it.
+    """
+    made: list[Location] = []
+    outside = copy_context()
+    token = _short_lived.set(made)
+    try:
+        yield partial(outside.run, stage)
+    finally:
+        _short_lived.reset(token)
+        for folder in made:
+            folder.remove_temporary()
+
+
+def _new_folder(spark: SparkSession, parent: str) -> Location:
     folder = Location(spark, parent) / f"trialmill-{uuid.uuid4().hex}"
     folder.make_temporary()
-    return folder.uri
+    return folder
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
