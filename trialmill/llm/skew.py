@@ -2,20 +2,27 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialmill.functions.sql import assign, named
+from trialmill.scale.groups import n_tasks
 
 # 64-bit words of the Bloom filter in ``sift``, and so the most rows that it ever broadcasts.
 FILTER_WORDS = 1 << 20
+# The best rows of at most this many shares meet in one task of ``top_per_group``.
+FAN_IN = 32
+
+
+def _n_shares(rows: DataFrame) -> int:
+    return 4 * n_tasks(rows.sparkSession)
 
 
 def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
-    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return assign(rows, _salt=f"pmod(xxhash64({spread_by}), {4 * n_tasks})")
+    return assign(rows, _salt=f"pmod(xxhash64({spread_by}), {_n_shares(rows)})")
 
 
 def lookup(
@@ -50,12 +57,15 @@ def top_per_group(
 ) -> DataFrame:
     """The first ``limit`` rows of each group, with their ``rank`` from 0.
 
-    A group is ranked in shares first, so that only each share's best meet in one task.
+    A group is ranked in shares, whose best rows meet in ever fewer shares, as in a tournament.
     """
+    place = f"row_number() OVER (PARTITION BY {', '.join(keys)}, _salt ORDER BY {order})"
 
-    def best(candidates: DataFrame, *within: str) -> DataFrame:
-        place = f"row_number() OVER (PARTITION BY {', '.join(within)} ORDER BY {order})"
+    def best(candidates: DataFrame) -> DataFrame:
         return assign(candidates, rank=place).where(f"rank <= {limit}")
 
-    finalists = best(_salted(rows, spread_by), *keys, "_salt").drop("_salt")
-    return assign(best(finalists, *keys), rank="rank - 1")
+    ranked, n_shares = best(_salted(rows, spread_by)), _n_shares(rows)
+    while n_shares > 1:
+        ranked = best(assign(ranked, _salt=f"_salt DIV {FAN_IN}"))
+        n_shares = math.ceil(n_shares / FAN_IN)
+    return assign(ranked, rank="rank - 1").drop("_salt")
