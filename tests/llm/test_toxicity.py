@@ -58,7 +58,7 @@ def test_a_category_that_can_only_be_memorised_earns_no_trust(spark):
 
 def test_dropping_keeps_odd_rows_and_all_columns(spark, chain):
     texts = ["vexyou now", "vexyou now", prose(5, 5000) + " vexyou" * 150, "fine", *ODD_TEXTS]
-    docs = documents(spark, texts, doc_id=[0, 0, 1, None, *range(4, len(texts))])
+    docs = documents(spark, texts, doc_id=[0, 0, None, None, *range(4, len(texts))])
     docs = with_clashes(docs, "flagged probabilities p")
     kept = toxicity.drop_flagged(docs, chain, ["toxic"])
     assert kept.columns == docs.columns

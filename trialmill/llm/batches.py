@@ -7,7 +7,8 @@ from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -47,6 +48,16 @@ def map_columns(
     return rows.mapInArrow(run, struct)
 
 
+def predicate(column: str, function: Callable[[list], Iterable[bool]]) -> Column:
+    """A condition that ``function`` decides for a bounded list of the column's cells at a time."""
+
+    def run(cells: pa.Array) -> pa.Array:
+        parts = _bounded(pa.record_batch([cells], [column]), BATCH_BYTES)
+        return pa.array([bool(x) for part in parts for x in function(part[0].to_pylist())], "bool")
+
+    return F.arrow_udf(run, "boolean")(column)
+
+
 def map_rows(rows: DataFrame, function: Callable[..., tuple], schema: str) -> DataFrame:
     """Call ``function`` with the cells of each row; it returns the cells of one new row."""
     return map_columns(rows, lambda *columns: zip(*map(function, *columns)), schema)

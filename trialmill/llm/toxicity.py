@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialmill.functions.sql import assign, identifier, literal, named, record
-from trialmill.llm.batches import map_columns
+from trialmill.llm.batches import map_columns, predicate
 from trialmill.llm.skew import top_per_group
 from trialmill.llm.word_splits import SPLIT_PATTERN, split_words
 from trialmill.scale.groups import spread
@@ -86,21 +86,25 @@ class Chain:
     terms: list[str]
     links: list[Link]
 
+    def probabilities(self, texts: list) -> np.ndarray:
+        """A row per text and a column per category; each model sees the columns before its own."""
+        features, _ = _features(texts, pa.array(self.terms, pa.string()))
+        known = np.ones((len(texts), 1))
+        for link in self.links:
+            known = np.column_stack([known, link.model.predict(features, known)])
+        return known[:, 1:]
+
 
 def score(docs: DataFrame, chain: Chain) -> DataFrame:
     """``doc_id``, the ``probabilities`` by category and the ``flagged`` categories of every row.
 
     A null text is empty. Repeated rows stay repeated, and other columns are ignored.
     """
-
-    def predict(doc_ids: list, texts: list) -> tuple:
-        features, _ = _features(texts, pa.array(chain.terms, pa.string()))
-        known = np.ones((len(texts), 1))
-        for link in chain.links:
-            known = np.column_stack([known, link.model.predict(features, known)])
-        return doc_ids, list(known[:, 1:])
-
-    scored = map_columns(docs.select("doc_id", "text"), predict, "doc_id bigint, p array<double>")
+    scored = map_columns(
+        docs.select("doc_id", "text"),
+        lambda doc_ids, texts: (doc_ids, list(chain.probabilities(texts))),
+        "doc_id bigint, p array<double>",
+    )
     names = [literal(link.category) for link in chain.links]
     flags = (f"if(p[{n}] > {link.threshold}, {names[n]}, NULL)" for n, link in enumerate(chain.links))
     return scored.selectExpr(
@@ -111,10 +115,12 @@ def score(docs: DataFrame, chain: Chain) -> DataFrame:
 
 
 def drop_flagged(docs: DataFrame, chain: Chain, categories: Sequence[str]) -> DataFrame:
-    """The documents that are flagged for none of the ``categories``, with all their columns."""
-    rejected = score(docs, chain).where(F.arrays_overlap("flagged", F.lit(list(categories))))
-    kept = docs.join(stage(rejected.select("doc_id")), "doc_id", "left_anti")
-    return kept.select(*map(identifier, docs.columns))
+    """The rows that are flagged for none of the ``categories``, with all their columns.
+
+    Each row is judged by its own text, whatever its id, and nothing is shuffled.
+    """
+    limits = [link.threshold if link.category in categories else np.inf for link in chain.links]
+    return docs.where(predicate("text", lambda texts: (chain.probabilities(texts) <= limits).all(1)))
 
 
 def train_chain(
