@@ -57,6 +57,15 @@ def test_dropping_keeps_one_row_per_text_with_all_its_columns(spark):
     assert sorted(found, key=str) == [(2, None, "clash"), (7, "a", "clash"), (None, "b", "clash")]
 
 
+@pytest.mark.parametrize("left_out, in_place", [(None, True), (1, False)])
+def test_only_an_unchanged_scan_is_indexed_where_it_lies(spark, tmp_path, left_out, in_place):
+    deliver(tmp_path / "50% of the crawl", "delivered.parquet", {1: "a b", 2: "a\tb", 3: "c"})
+    docs = spark.read.parquet(str(tmp_path / "50% of the crawl"))
+    kept = drop_exact_copies(docs.where(f"doc_id != {left_out}") if left_out else docs)
+    assert set(by_id(kept)) == ({2, 3} if left_out else {1, 3})
+    assert any(file.endswith("delivered.parquet") for file in kept.inputFiles()) == in_place
+
+
 def test_empty_table(spark):
     assert rows_of(drop_exact_copies(documents(spark, []))) == []
 

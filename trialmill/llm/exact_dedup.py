@@ -11,6 +11,8 @@ null text is empty.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from trialmill.folders import escape_glob
 from trialmill.functions.sql import assign, identifier, literals, named
 from trialmill.llm.skew import lookup, sift
 from trialmill.llm.text import collapse_space
-from trialmill.scale.staging import scratch_folder, stage
+from trialmill.scale.staging import scratch_folder, stage, workspace
 from trialmill.sinks.outputs import Output
 from trialmill.sources.study import DEFAULT_BATCH_BYTES
 from trialmill.streaming.base import StreamJob
@@ -65,8 +67,11 @@ class DuplicateIndex(StreamJob):
         return arrivals.unionByName(state, allowMissingColumns=True)
 
     def store(self, batch: DataFrame) -> None:
-        """Enter each document under the first of its digest, or as a ``variant`` if they differ."""
-        batch = stage(batch)
+        with workspace(), self._entries.publish() as version:
+            version.write_table("rows", self._entered(stage(batch)))
+
+    def _entered(self, batch: DataFrame) -> DataFrame:
+        """Each document under the first of its digest, or as a ``variant`` if they differ."""
         state = batch.where("first IS NOT NULL").selectExpr(
             "digest", "first.doc_id AS first_id", "first.file AS first_file", "first.row AS first_row"
         )
@@ -75,8 +80,7 @@ class DuplicateIndex(StreamJob):
         is_hit = "file != first_file OR row != first_row"
         entries = assign(entered.where(f"NOT ({is_hit})"), variant="string(NULL)")
         entries = entries.unionByName(self._compare(entered.where(is_hit)))
-        with self._entries.publish() as version:
-            version.write_table("rows", entries.drop("first_file", "first_row"))
+        return entries.drop("first_file", "first_row")
 
     def _compare(self, hits: DataFrame) -> DataFrame:
         """Add ``variant``: null if a hit has the bytes of its digest's first text, else its own."""
@@ -128,16 +132,34 @@ class DuplicateIndex(StreamJob):
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """The rows that a new index of ``docs`` keeps, with all their columns."""
+    """The rows that a new index of ``docs`` keeps, with all their columns.
+
+    A plain Parquet folder is indexed where it lies. Other rows have no locators, and are stored
+    first.
+    """
     spark = docs.sparkSession
-    folder = scratch_folder(spark)
     # The other columns travel as one, so that their names cannot clash with those of the index.
-    packed = F.struct(*map(identifier, docs.drop("text").columns))
-    landed = docs.select(F.col("doc_id").cast("bigint"), "text", packed.alias("others"))
-    landed.write.parquet(f"{folder}/documents")
-    verdicts = DuplicateIndex(spark, f"{folder}/documents", f"{folder}/index").refresh()
-    stored = spark.read.schema(landed.schema).parquet(escape_glob(f"{folder}/documents"))
-    kept = stored.select("text", "others", *named(**_LOCATED)).join(
-        verdicts.where("NOT kept"), _LOCATOR, "left_anti"
-    )
+    others = F.struct(*map(identifier, docs.drop("text").columns)).alias("others")
+    packed = docs.select(F.col("doc_id").cast("bigint"), "text", others)
+    source = _parquet_folder_of(docs)
+    if source is None:
+        source = f"{scratch_folder(spark)}/documents"
+        packed.write.parquet(source)
+        packed = spark.read.schema(packed.schema).parquet(escape_glob(source))
+    with workspace() as keep:
+        verdicts = DuplicateIndex(spark, source, scratch_folder(spark)).refresh()
+        dropped = keep(verdicts.where("NOT kept").select(*_LOCATOR))
+    kept = packed.select("text", "others", *named(**_LOCATED)).join(dropped, _LOCATOR, "left_anti")
     return kept.select("text", "others.*").select(*map(identifier, docs.columns))
+
+
+def _parquet_folder_of(docs: DataFrame) -> str | None:
+    """The folder of which ``docs`` are an unchanged scan that an index can read, if there is one."""
+    plan, files = docs._jdf.queryExecution().analyzed(), sorted(docs.inputFiles())
+    is_scan = plan.nodeName() == "LogicalRelation" and str(plan.relation()) == "parquet"
+    kinds = {name.lower(): kind for name, kind in docs.dtypes}
+    if not (is_scan and files) or "_metadata" in kinds or kinds["doc_id"] != "bigint":
+        return None
+    folder = unquote(files[0]).rpartition("/")[0]
+    whole = docs.sparkSession.read.schema(docs.schema).parquet(escape_glob(folder))
+    return folder if sorted(whole.inputFiles()) == files else None

@@ -26,7 +26,7 @@ from trialmill.llm.components import connected_components
 from trialmill.llm.shingles import MinMaxHasher, Similarity, linked_sets, shingle_set
 from trialmill.llm.skew import lookup, sift
 from trialmill.scale.groups import spread
-from trialmill.scale.staging import stage
+from trialmill.scale.staging import stage, workspace
 
 # A side of a tile holds about this many shingles, where every document counts a few more.
 TILE_SHINGLES = 200_000
@@ -47,6 +47,22 @@ def near_duplicates(
     they stay repeated. Other columns are ignored.
     """
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "binary(text) AS text")
+    with workspace() as keep:
+        labelled = keep(_components(texts, similarity, tile_shingles))
+    return assign(labelled, kept="doc_id <=> component_id")
+
+
+def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """The first document of each group, with all its columns. Its repeated rows go too."""
+    verdicts = near_duplicates(docs, similarity)
+    # The columns travel as one, so that their names cannot clash with the helper's.
+    rows = docs.selectExpr("doc_id", f"struct({', '.join(map(identifier, docs.columns))}) AS whole")
+    kept = rows.join(verdicts.where("NOT kept").select("doc_id"), "doc_id", "left_anti")
+    numbered = assign(kept, copy="row_number() OVER (PARTITION BY doc_id ORDER BY doc_id)")
+    return numbered.where("copy = 1 OR doc_id IS NULL").select("whole.*")
+
+
+def _components(texts: DataFrame, similarity: Similarity, tile_shingles: int) -> DataFrame:
     hasher = MinMaxHasher(similarity)
     described = stage(
         map_rows(
@@ -59,7 +75,11 @@ def near_duplicates(
     buckets = described.where("doc_id IS NOT NULL").selectExpr("doc_id", "explode(bands) AS bucket")
     shared = stage(_shared_keys(buckets, "bucket", "doc_id"))
     members = stage(_having(sift(buckets, shared, ["bucket"]), shared, "bucket"))
-    candidates = stage(sift(texts, members, ["doc_id"]).distinct())
+    candidates = stage(
+        sift(texts, members, ["doc_id"])
+        .join(members.select("doc_id").distinct(), "doc_id", "left_semi")
+        .dropDuplicates(["doc_id"])
+    )
 
     groups = connected_components(_links_to_first(members, described, candidates, similarity))
     grouped = stage(_labelled(members.drop("first_id"), groups, "group_id"))
@@ -69,18 +89,7 @@ def near_duplicates(
         further = stage(_links_in_tiles(unsettled, suspects, similarity, tile_shingles))
         if not further.isEmpty():
             groups = connected_components(groups.union(further))
-    labelled = _labelled(described.select("doc_id", "n_shingles"), groups, "component_id")
-    return assign(labelled, kept="doc_id <=> component_id")
-
-
-def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The first document of each group, with all its columns. Its repeated rows go too."""
-    verdicts = near_duplicates(docs, similarity)
-    # The columns travel as one, so that their names cannot clash with the helper's.
-    rows = docs.selectExpr("doc_id", f"struct({', '.join(map(identifier, docs.columns))}) AS whole")
-    kept = rows.join(verdicts.where("NOT kept").select("doc_id"), "doc_id", "left_anti")
-    numbered = assign(kept, copy="row_number() OVER (PARTITION BY doc_id ORDER BY doc_id)")
-    return numbered.where("copy = 1 OR doc_id IS NULL").select("whole.*")
+    return _labelled(described.select("doc_id", "n_shingles"), groups, "component_id")
 
 
 def _shared_keys(rows: DataFrame, key: str, owner: str) -> DataFrame:
