@@ -36,7 +36,6 @@ COMMON_WORD_BYTES = 32
 # The fold takes time in the square of a word's length. Longer words are merged with a heap.
 LONG_WORD_BYTES = 256
 
-_BLOCK_BYTES = 8 << 20
 _BUCKETS = 1 << 15
 
 
@@ -109,7 +108,6 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, common_words: int = COMMON_W
         block,
         "doc_ids array<bigint>, places array<array<int>>, ready array<array<int>>, "
         "words array<binary>",
-        _BLOCK_BYTES,
     )
     documents = let(
         """zip_with(doc_ids, places, (id, own) -> named_struct(
@@ -139,7 +137,7 @@ def _common_words(docs: DataFrame, vocabulary: Vocabulary, limit: int) -> pa.Tab
         return words.dictionary, np.bincount(words.indices.to_numpy())
 
     repeated = stage(
-        map_columns(docs.select("text"), tally, "word binary, n bigint", _BLOCK_BYTES)
+        map_columns(docs.select("text"), tally, "word binary, n bigint")
         .where(f"length(word) <= {COMMON_WORD_BYTES}")
         .groupBy("word")
         .agg(*named(tier="int(4 * log2(sum(n)))"))
@@ -152,7 +150,6 @@ def _common_words(docs: DataFrame, vocabulary: Vocabulary, limit: int) -> pa.Tab
         .withColumn("vocabulary", vocabulary.rank_map())
         .select("word", *named(tokens=let(_FOLD, rank_map="vocabulary")))
         .toArrow()
-        .combine_chunks()
     )
 
 

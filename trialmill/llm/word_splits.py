@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,19 +15,27 @@ _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 
 _CLASSES = regex.compile(r"(\s)|(\p{L})|(\p{N})|(.)", regex.DOTALL)
 _BORDER, _SPACE = 0, 1
+# Splitting needs some 25 bytes per character, so a batch is split in parts of about this size.
+_CHARS_AT_ONCE = 1 << 19
 
 
 def split_words(texts: Sequence[str], pattern: str) -> tuple[pa.BinaryArray, np.ndarray]:
     """All matches of ``pattern`` in UTF-8, and the offsets at which each text's matches begin."""
-    if pattern == SPLIT_PATTERN:
-        return _split_by_class(texts)
-    found = list(map(regex.compile(pattern).findall, texts))
-    words = pa.array([word for own in found for word in own], pa.binary())
-    return words, np.cumsum([0, *map(len, found)])
+    if pattern != SPLIT_PATTERN:
+        found = list(map(regex.compile(pattern).findall, texts))
+        words = pa.array([word for own in found for word in own], pa.binary())
+        return words, np.cumsum([0, *map(len, found)])
+    part_of = np.cumsum(list(map(len, texts))) // _CHARS_AT_ONCE
+    cuts = [0, *np.flatnonzero(np.diff(part_of)) + 1, len(texts)]
+    words, counts = zip(*(_split_by_class(texts[start:end]) for start, end in pairwise(cuts)))
+    return pa.concat_arrays(words), np.cumsum(np.concatenate([[0], *counts]))
 
 
 def _split_by_class(texts: Sequence[str]) -> tuple[pa.BinaryArray, np.ndarray]:
-    """``SPLIT_PATTERN`` as rules on neighbouring characters, which is several times faster."""
+    """The words, and how many each text has.
+
+    This is ``SPLIT_PATTERN`` as rules on neighbouring characters, which is several times faster.
+    """
     joined = "\0".join(["", *texts, "\0"])
     points = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
     borders = np.cumsum([0, *(len(text) + 1 for text in texts)])
@@ -54,7 +63,7 @@ def _split_by_class(texts: Sequence[str]) -> tuple[pa.BinaryArray, np.ndarray]:
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
     pieces = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
     is_word = classes[starts] != _BORDER
-    return pieces.filter(is_word), np.flatnonzero(~is_word) - np.arange(len(borders))
+    return pieces.filter(is_word), np.diff(np.flatnonzero(~is_word)) - 1
 
 
 def _classes_of(points: np.ndarray) -> np.ndarray:
