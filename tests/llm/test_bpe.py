@@ -47,7 +47,7 @@ def test_ids_are_the_librarys_and_decode_to_the_text(spark, vocabulary, common_w
     ]
     docs = with_clashes(documents(spark, texts), "token_ids words vocabulary")
     encoded = bpe.encode(docs, vocabulary, common_words)
-    result = by_id(encoded.withColumn("decoded", bpe.decode("token_ids", vocabulary)))
+    result = by_id(bpe.decode(with_clashes(encoded, "pieces id"), vocabulary))
     encoder = library(vocabulary)
     for doc_id, text in enumerate(texts):
         assert result[doc_id]["token_ids"] == encoder.encode_ordinary(text or "")
@@ -64,8 +64,8 @@ def test_ties_go_left_and_a_word_in_the_vocabulary_is_taken_whole(spark):
 
 
 def test_odd_ids_and_empty_tables(spark, vocabulary):
-    rows = spark.createDataFrame([(None,), ([None, -1, 10**6],)], "ids array<int>")
-    assert [row[0] for row in rows.select(bpe.decode("ids", vocabulary)).collect()] == [None, b""]
+    rows = spark.createDataFrame([(None,), ([None, -1, 10**6],)], "token_ids array<int>")
+    assert [row.decoded for row in bpe.decode(rows, vocabulary).collect()] == [None, b""]
     assert rows_of(bpe.encode(documents(spark, []), vocabulary)) == []
     with pytest.raises(ValueError, match="256 bytes"):
         bpe.Vocabulary({b"a": 0})

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import base64
 import heapq
-import json
 import os
 import zlib
 from collections.abc import Mapping
@@ -20,10 +19,9 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from trialmill.functions.sql import named
+from trialmill.functions.sql import assign, named
 from trialmill.llm.batches import map_columns
 from trialmill.llm.text import let
 from trialmill.llm.word_splits import SPLIT_PATTERN, split_words
@@ -64,17 +62,27 @@ class Vocabulary:
 
         Spark searches a map from its start, so this one is cut into small maps by a checksum.
         """
-        buckets: list[dict[str, int]] = [{} for _ in range(_BUCKETS)]
+        buckets: list[list[tuple[str, int]]] = [[] for _ in range(_BUCKETS)]
         for token, rank in self.ranks.items():
             key = token.decode("latin-1")
-            buckets[zlib.crc32(key.encode()) % _BUCKETS][key] = rank
-        return F.from_json(F.lit(json.dumps(buckets)), "array<map<string,int>>")
+            buckets[zlib.crc32(key.encode()) % _BUCKETS].append((key, rank))
+        return _large_literal(pa.array(buckets, pa.map_(pa.string(), pa.int32())), "map<string,int>")
 
     def pieces(self) -> Column:
-        """The bytes of each id, as a literal array."""
-        tokens = {rank: base64.b64encode(token).decode() for token, rank in self.ranks.items()}
+        """The bytes of each id, as a literal array. They are typed as strings, which Spark can join."""
+        tokens = {rank: token for token, rank in self.ranks.items()}
         listed = [tokens.get(rank) for rank in range(max(tokens) + 1)]
-        return F.from_json(F.lit(json.dumps(listed)), "array<binary>")
+        return _large_literal(pa.array(listed, pa.binary()), "string")
+
+
+def _large_literal(values: pa.Array, element: str) -> Column:
+    """An array that Spark puts into the plan as a literal only when the plan runs.
+
+    An ordinary literal is spelt out in every description of the plan, and reaches each task as a
+    graph of objects. This one stays one block of bytes.
+    """
+    row = SparkSession.active().createDataFrame(pa.table({"value": _as_one_row(values)}))
+    return row.select(row["value"].cast(f"array<{element}>")).scalar()
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, common_words: int = COMMON_WORDS) -> DataFrame:
@@ -118,14 +126,13 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, common_words: int = COMMON_W
     return blocks.withColumn("vocabulary", vocabulary.rank_map()).selectExpr(f"inline({documents})")
 
 
-def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
-    """The bytes that an array of ids stands for. They need not be valid UTF-8.
+def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Add ``decoded``, the bytes that ``token_ids`` stand for. They need not be valid UTF-8.
 
     A null array gives null. Null ids and ids outside the vocabulary stand for nothing.
     """
-    # These casts keep the bytes as they are; Spark can only join strings.
-    pieces = vocabulary.pieces().cast("array<string>")
-    return F.array_join(F.transform(token_ids, lambda id: F.get(pieces, id)), "").cast("binary")
+    joined = let("array_join(transform(token_ids, id -> get(pieces, id)), '')", pieces="decoded")
+    return assign(rows.withColumn("decoded", vocabulary.pieces()), decoded=f"binary({joined})")
 
 
 def _common_words(docs: DataFrame, vocabulary: Vocabulary, limit: int) -> pa.Table:

@@ -62,11 +62,11 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def tokenised(docs: DataFrame) -> DataFrame:
     """The ``token_ids`` of each row, with their count and the digests that prove the round trip."""
     vocabulary = bpe.Vocabulary.from_file(VOCABULARY_FILE)
-    return bpe.encode(docs, vocabulary).select(
+    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("token_ids", vocabulary), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         "token_ids",
     )
 
