@@ -58,9 +58,10 @@ class DuplicateIndex(StreamJob):
 
     def updates(self, stream: DataFrame) -> DataFrame:
         """The arriving documents, and beside them the state of each digest that they touch."""
-        arrivals = stream.select("doc_id", *_LOCATOR, *named(digest=self._digest))
-        # Both branches read this shuffle, so that texts are read and hashed once.
-        arrivals = arrivals.repartition(*_LOCATOR)
+        # Both branches read this shuffle, so that texts are read and hashed once. Spark only sees
+        # that it is the same shuffle if no column passes through under the name it has in the files.
+        hashed = stream.select(*named(id="doc_id"), *_LOCATOR, *named(digest=self._digest))
+        arrivals = hashed.repartition(*_LOCATOR).withColumnRenamed("id", "doc_id")
         # A batch has one time, even when it is replayed, so the first of a digest stays the first.
         timed = assign(arrivals, seen_at="current_timestamp()")
         state = timed.groupBy("digest").agg(*named(first="min(struct(seen_at, doc_id, file, row))"))
