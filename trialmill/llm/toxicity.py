@@ -166,7 +166,7 @@ def _examples(
     )
     merged = ", ".join(f"coalesce(max(label_{n}), -1)" for n in range(len(categories)))
     texts = docs.selectExpr("doc_id", "coalesce(text, '') AS text").join(F.broadcast(sample), "doc_id")
-    examples = spread(texts, "text").groupBy("text").agg(*named(labels=f"array({merged})"))
+    examples = spread(texts.groupBy("text").agg(*named(labels=f"array({merged})")), "text")
     return assign(examples, fold=f"int(pmod(xxhash64(text), {training.folds}))")
 
 
