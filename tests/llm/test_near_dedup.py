@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from itertools import combinations, pairwise
 
 import numpy as np
@@ -6,7 +7,7 @@ import pytest
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashes, words_of
 from tests.support import rows_of, stored_rows
-from trialmill.llm import queries
+from trialmill.llm import near_dedup, queries
 from trialmill.llm.components import connected_components
 from trialmill.llm.near_dedup import drop_near_copies, near_duplicates
 from trialmill.llm.shingles import MinMaxHasher, Similarity
@@ -54,6 +55,26 @@ def test_groups_agree_with_comparing_all_pairs(spark):
     assert by_id(result) == all_pairs_verdicts(dict(enumerate(texts)))
 
 
+def test_passages_templates_and_quoted_copies_make_no_large_tiles(spark, monkeypatch):
+    passage, template, notice = prose(1, 100), prose(2, 100), prose(3, 60)
+    near_misses = [
+        f"{passage} {prose(100 + n, 70)} {prose(200 + 2 * n + side, 32)}"
+        for n in range(30)
+        for side in range(2)
+    ]
+    filled_in = [f"{template} {prose(300 + n, 31 - n % 25)}" for n in range(100)]
+    quoting = [f"{notice} {prose(400 + n, 22)}" for n in range(60)]
+    texts = [*near_misses, *filled_in, *quoting, *[notice] * 40]
+    tiled, in_tiles = [], near_dedup._links_in_tiles
+    monkeypatch.setattr(
+        near_dedup, "_links_in_tiles", lambda rows, *rest: tiled.append(rows_of(rows)) or in_tiles(rows, *rest)
+    )
+    result = near_duplicates(documents(spark, texts))
+    assert by_id(result) == all_pairs_verdicts(dict(enumerate(texts)))
+    groups = {(row["area"], row["group_id"]) for row in tiled[0]}
+    assert max(Counter(area for area, _ in groups).values()) == 1
+
+
 def test_min_max_signatures_are_unbiased_with_half_the_permutations():
     texts = [prose(1, n).encode() for n in (7, 10)]
     estimates = []

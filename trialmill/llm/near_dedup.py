@@ -4,11 +4,15 @@ Documents that share a band lie in one *bucket*. Listing the pairs of a bucket w
 of its size, so groups are found in steps that never do that and still lose no link of a bucket:
 
 1. Each member of a bucket is compared with the bucket's first. That settles most buckets, however
-   large: all their members are then in one group.
+   large: all their members are then in one group. Equal shingle sets always are.
 2. In the other buckets, a member can only have a further link if enough of its shingles occur in
    other groups at all. This exact bound clears documents that merely share a passage.
-3. The few that are left, one per distinct shingle set, are compared in tiles of bounded size, which
-   return spanning trees.
+3. Two of these *suspects* can only be linked if they share one of their rarest shingles (Bayardo and
+   others, "Scaling up all pairs similarity search", 2007). Those connect them into *areas*.
+4. Each suspect is compared with the shortest of its area, and cleared if no text of the area can be
+   near enough. That settles texts that fill in one template.
+5. Areas that still hold several groups are compared in tiles of bounded size, which return spanning
+   trees.
 """
 
 from __future__ import annotations
@@ -23,7 +27,7 @@ from trialmill.functions import bits
 from trialmill.functions.sql import assign, identifier, named
 from trialmill.llm.batches import map_columns, map_rows
 from trialmill.llm.components import connected_components
-from trialmill.llm.shingles import MinMaxHasher, Similarity, linked_sets, shingle_set
+from trialmill.llm.shingles import MinMaxHasher, Similarity, linked_sets, linked_texts, shingle_set
 from trialmill.llm.skew import lookup, sift
 from trialmill.scale.groups import spread
 from trialmill.scale.staging import stage, workspace
@@ -72,7 +76,10 @@ def _components(texts: DataFrame, similarity: Similarity, tile_shingles: int) ->
             "sketch array<bigint>",
         )
     )
-    buckets = described.where("doc_id IS NOT NULL").selectExpr("doc_id", "explode(bands) AS bucket")
+    # Texts that quote a document may come first in all its bands, so its copies get a bucket too.
+    buckets = described.where("doc_id IS NOT NULL").selectExpr(
+        "doc_id", "explode(array_append(bands, xxhash64(digest))) AS bucket"
+    )
     shared = stage(_shared_keys(buckets, "bucket", "doc_id"))
     members = stage(_having(sift(buckets, shared, ["bucket"]), shared, "bucket"))
     candidates = stage(
@@ -86,24 +93,25 @@ def _components(texts: DataFrame, similarity: Similarity, tile_shingles: int) ->
     unsettled = stage(_having(grouped, _shared_keys(grouped, "bucket", "group_id"), "bucket"))
     suspects = stage(_suspects(unsettled, described, candidates, hasher, similarity))
     if not suspects.isEmpty():
-        further = stage(_links_in_tiles(unsettled, suspects, similarity, tile_shingles))
+        placed = stage(_regrouped_by_shortest(stage(_in_areas(suspects)), similarity))
+        regrouped = placed.where("former_id != group_id").select("former_id", "group_id")
+        further = stage(_links_in_tiles(placed, similarity, tile_shingles).union(regrouped))
         if not further.isEmpty():
             groups = connected_components(groups.union(further))
     return _labelled(described.select("doc_id", "n_shingles"), groups, "component_id")
 
 
-def _shared_keys(rows: DataFrame, key: str, owner: str) -> DataFrame:
-    """The keys that have several owners, with the ``first_id`` of these.
+def _shared_keys(rows: DataFrame, key: str, owner: str, **figures: str) -> DataFrame:
+    """The keys that have several owners, with the ``first_id`` of these and any other ``figures``.
 
     The documents of a key are dealt out by a ``salt``, and the key has a row for each that occurs.
     """
     found = rows.groupBy(key).agg(
-        *named(
-            first_id=f"min({owner})", last_id=f"max({owner})", salts=f"bit_or(shiftleft(1L, {_SALT}))"
-        )
+        *named(first_id=f"min({owner})", last_id=f"max({owner})"),
+        *named(salts=f"bit_or(shiftleft(1L, {_SALT}))", **figures),
     )
     salts = f"explode_outer({bits.members('salts')}) AS salt"
-    return found.where("first_id < last_id").selectExpr(key, "first_id", salts)
+    return found.where("first_id < last_id").selectExpr(key, "first_id", *figures, salts)
 
 
 def _having(rows: DataFrame, shared: DataFrame, key: str) -> DataFrame:
@@ -135,12 +143,8 @@ def _links_to_first(
     )
     both = spread(plausible, "doc_id").join(texts, "doc_id")
 
-    def linked(text: bytes, first_text: bytes) -> bool:
-        own, first = (shingle_set(each, similarity.width) for each in (text, first_text))
-        return similarity.linked(len(own & first), len(own), len(first))
-
     def confirm(*columns: list) -> zip:
-        return zip(*((a, b) for a, b, x, y in zip(*columns) if x == y or linked(x, y)))
+        return zip(*((a, b) for a, b, x, y in zip(*columns) if linked_texts(x, y, similarity)))
 
     return map_columns(both.select("doc_id", "first_id", "text", "first_text"), confirm, _LINKS)
 
@@ -152,7 +156,11 @@ def _suspects(
     hasher: MinMaxHasher,
     similarity: Similarity,
 ) -> DataFrame:
-    """Of the members of buckets with several groups, those that may link two of them."""
+    """Of the members of buckets with several groups, those that may link two of them.
+
+    There is one per distinct shingle set. ``n_shared`` of its shingles occur in other groups. Too few
+    of these are left for a link without the ``rarest``.
+    """
     distinct = (
         unsettled.groupBy("doc_id")
         .agg(*named(group_id="min(group_id)"))
@@ -167,23 +175,60 @@ def _suspects(
     )
     hashed = stage(assign(hashed, n_shingles="bigint(size(hashes))"))
     shingles = hashed.selectExpr("doc_id", "group_id", "explode(hashes) AS shingle")
-    shared = _having(shingles, _shared_keys(shingles, "shingle", "group_id"), "shingle")
-    counted = hashed.join(shared.groupBy("doc_id").agg(*named(n_shared="count(*)")), "doc_id")
-    return counted.where(f"100 * n_shared >= {similarity.percent} * n_shingles").drop("hashes")
+    counts = _shared_keys(shingles, "shingle", "group_id", n_sets="count(*)")
+    shared = _having(shingles, counts, "shingle").groupBy("doc_id").agg(
+        *named(n_shared="count(*)", shared="collect_list(struct(n_sets, shingle))")
+    )
+    needed = f"({similarity.percent} * n_shingles + 99) DIV 100"
+    possible = hashed.drop("hashes").join(shared, "doc_id").where(f"n_shared >= {needed}")
+    rarest = f"slice(sort_array(shared).shingle, 1, int(n_shared - {needed} + 1))"
+    return assign(possible, rarest=rarest).drop("shared")
 
 
-def _links_in_tiles(
-    members: DataFrame, suspects: DataFrame, similarity: Similarity, tile_shingles: int
-) -> DataFrame:
-    """Links between the groups of suspects that buckets connect into one ``area``.
+def _in_areas(suspects: DataFrame) -> DataFrame:
+    """Add the ``area``. The rarest shingle that two linked sets share is in the ``rarest`` of both."""
+    rare = suspects.selectExpr("doc_id", "explode(rarest) AS shingle")
+    neighbours = _having(rare, _shared_keys(rare, "shingle", "doc_id"), "shingle")
+    areas = connected_components(neighbours.select("doc_id", "first_id"))
+    return _labelled(suspects.drop("rarest"), areas, "area")
+
+
+def _regrouped_by_shortest(placed: DataFrame, similarity: Similarity) -> DataFrame:
+    """The suspects that may have a link within their area, with their group as ``former_id``.
+
+    Those that are linked with the area's shortest text take its ``group_id``.
+    """
+    extremes = named(
+        doc_id="min(struct(n_shingles, doc_id)).doc_id", least_own="min(n_shingles - n_shared)"
+    )
+    areas = placed.groupBy("area").agg(*extremes).drop("area").join(placed, "doc_id").selectExpr(
+        "area", "least_own", "n_shingles AS least", "group_id AS shortest_id", "text AS shortest"
+    )
+    # A partner adds its group's own shingles to the union, and all that exceed the shared ones.
+    union = "n_shingles + greatest(least_own, least - n_shared)"
+    possible = lookup(placed, areas, ["area"], "doc_id").where(
+        f"100 * n_shared >= {similarity.percent} * ({union})"
+    )
+
+    def regroup(shortest_id: int, shortest: bytes, group_id: int, text: bytes, *others) -> tuple:
+        joins = group_id == shortest_id or linked_texts(text, shortest, similarity)
+        return shortest_id if joins else group_id, group_id, text, *others
+
+    cells = ("shortest_id", "shortest", "group_id", "text", "doc_id", "area", "n_shingles")
+    return map_rows(
+        possible.select(*cells),
+        regroup,
+        "group_id bigint, former_id bigint, text binary, doc_id bigint, area bigint, "
+        "n_shingles bigint",
+    )
+
+
+def _links_in_tiles(placed: DataFrame, similarity: Similarity, tile_shingles: int) -> DataFrame:
+    """Links between the groups of suspects in each ``area``.
 
     The suspects of an area are cut into blocks, and a tile is a pair of blocks. The area's largest
     group gets blocks of its own, which need no tiles with each other.
     """
-    members = stage(members.select("bucket", "doc_id").join(suspects, "doc_id", "left_semi"))
-    neighbours = _having(members, _shared_keys(members, "bucket", "doc_id"), "bucket")
-    areas = connected_components(neighbours.select("doc_id", "first_id"))
-    placed = stage(_labelled(suspects, areas, "area"))
     costs = placed.groupBy("area", "group_id").agg(
         *named(cost=f"sum(n_shingles + {_DOCUMENT_COST}) / {tile_shingles}")
     )

@@ -102,6 +102,14 @@ class MinMaxHasher:
         return len(hashes), xxh3_128_digest(hashes), bands, sketch
 
 
+def linked_texts(text: bytes, other: bytes, similarity: Similarity) -> bool:
+    """Whether two texts that have words are linked."""
+    if text == other:
+        return True
+    own, others = (shingle_set(each, similarity.width) for each in (text, other))
+    return similarity.linked(len(own & others), len(own), len(others))
+
+
 def linked_sets(left: Sequence[set], right: Sequence[set], similarity: Similarity) -> np.ndarray:
     """Which of the ``left`` sets are linked with which of the ``right``, as a boolean matrix."""
     shared = set().union(*left) & set().union(*right)
