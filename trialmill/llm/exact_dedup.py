@@ -27,6 +27,8 @@ from trialmill.streaming.base import StreamJob
 
 SHA_256 = "unhex(sha2(content, 256))"
 
+# Files are picked by a hash of 16 bits, so that the list is bounded however many there are.
+_FILE_SLOT = "(xxhash64(file) & 65535)"
 _LOCATOR = ["file", "row"]
 _LOCATED = {"file": "_metadata.file_path", "row": "_metadata.row_index"}
 _ENTRY = "doc_id bigint, file string, row bigint, digest binary, first_id bigint, variant string"
@@ -100,10 +102,10 @@ class DuplicateIndex(StreamJob):
         return both.select(*hits.columns, *named(variant=f"if(content = {first}, NULL, content)"))
 
     def _fetch(self, locators: DataFrame) -> DataFrame:
-        """The contents at the locators and a few others. Only files with one of them are opened."""
-        files = [row[0] for row in locators.select(F.xxhash64("file")).distinct().collect()]
+        """The contents at the locators and a few others. Only files in their slots are opened."""
+        slots = [row[0] for row in locators.selectExpr(_FILE_SLOT).distinct().collect()]
         stored = self._read(locators.sparkSession.read).drop("doc_id")
-        opened = stored.where(f"xxhash64(file) IN ({literals(files) or 'NULL'})")
+        opened = stored.where(f"{_FILE_SLOT} IN ({literals(slots) or 'NULL'})")
         return sift(opened, locators, _LOCATOR)
 
     def result(self) -> DataFrame:
