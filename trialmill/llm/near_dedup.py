@@ -57,13 +57,20 @@ def near_duplicates(
 
 
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The first document of each group, with all its columns. Its repeated rows go too."""
-    verdicts = near_duplicates(docs, similarity)
+    """The first document of each group, with all its columns.
+
+    Of its repeated rows one stays. Rows with a null id all stay.
+    """
+    verdicts = near_duplicates(docs, similarity).where("doc_id IS NOT NULL")
+    affected = stage(verdicts.groupBy("doc_id", "kept").count().where("NOT kept OR count > 1"))
     # The columns travel as one, so that their names cannot clash with the helper's.
-    rows = docs.selectExpr("doc_id", f"struct({', '.join(map(identifier, docs.columns))}) AS whole")
-    kept = rows.join(verdicts.where("NOT kept").select("doc_id"), "doc_id", "left_anti")
-    numbered = assign(kept, copy="row_number() OVER (PARTITION BY doc_id ORDER BY doc_id)")
-    return numbered.where("copy = 1 OR doc_id IS NULL").select("whole.*")
+    whole = f"struct({', '.join(map(identifier, docs.columns))})"
+    rows = docs.select(*named(doc_id="bigint(doc_id)", whole=whole))
+    kept = rows.join(affected, "doc_id", "left_anti")
+    if not (repeated := affected.where("kept")).isEmpty():
+        once = sift(rows, repeated, ["doc_id"]).dropDuplicates(["doc_id"])
+        kept = kept.union(once.join(repeated, "doc_id", "left_semi"))
+    return kept.select("whole.*")
 
 
 def _components(texts: DataFrame, similarity: Similarity, tile_shingles: int) -> DataFrame:
