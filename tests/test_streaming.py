@@ -60,6 +60,15 @@ def test_late_rows_raise_split_and_withdraw_alerts(spark, tmp_path):
     assert deliver(None, 9) == []
 
 
+def test_streaks_cross_the_slices_of_a_large_run(spark, tmp_path, small_tasks):
+    event = {"run_id": "a", "worker_id": "s1", "task": "ANT"}
+    rows = [event | {"row_idx": n, "key_press": -1 if n % 50 else 71} for n in range(200)]
+    append_file(tmp_path, "task_events", rows)
+    job = OmissionStreakStream(spark, tmp_path / "output", block_rows=2)
+    alerts = job.catch_up(Study(spark, tmp_path).stream("task_events")).collect()
+    assert sorted(alert[1:] for alert in alerts) == [(n + 1, n + 49, 49) for n in range(0, 200, 50)]
+
+
 def test_a_newer_file_replaces_or_removes_a_run_and_an_older_one_does_not(
     spark, odd_study, tmp_path
 ):

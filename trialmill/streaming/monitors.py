@@ -16,6 +16,8 @@ from trialmill.functions.sql import assign, assign_once, named, record
 from trialmill.functions.timing import utc_day
 from trialmill.functions.trials import OMITTED, RESPONSE_DUE
 from trialmill.operators.runs import TRIGGER
+from trialmill.scale.groups import Groups
+from trialmill.scale.windows import RunningSum, Windows
 from trialmill.settings import QcRules
 from trialmill.sinks.keyed import KeyedTable
 from trialmill.streaming.base import StreamJob
@@ -159,10 +161,13 @@ class OmissionStreakStream(_BlockTotals):
         super().store(blocks.select("run_id", "block", "n_responses", *named(pieces=pieces)))
 
     def sum_up(self, blocks: DataFrame) -> DataFrame:
-        earlier = "sum(n_responses) OVER (PARTITION BY run_id ORDER BY block) - n_responses"
+        def count_responses(part: DataFrame, windows: Windows) -> DataFrame:
+            return windows.annotate(part, so_far=RunningSum("n_responses"))
+
         return (
-            assign(blocks, earlier_responses=earlier)
-            .selectExpr("run_id", "earlier_responses", "inline(pieces)")
+            Groups(blocks, ["run_id"], ["block"])
+            .with_windows(blocks, count_responses)
+            .selectExpr("run_id", "so_far - n_responses AS earlier_responses", "inline(pieces)")
             .groupBy("run_id", *named(streak="earlier_responses + responses_before"))
             .agg(*named(**self.per_key))
             .where(f"n_omissions >= {self._streak_length}")
