@@ -127,6 +127,17 @@ def test_join_by_group_is_a_plain_join(spark, skewed, small_tasks, how):
     assert_same_rows(joined, skewed.join(notes, "run_id", how))
 
 
+@pytest.mark.parametrize("how", ["left", "left_semi", "left_anti"])
+def test_a_join_is_salted_if_large_groups_cannot_be_listed(spark, skewed, small_tasks, monkeypatch, how):
+    monkeypatch.setattr("trialmill.scale.groups.fetch_if_small", lambda sizes: None)
+    notes = spark.sql("FROM VALUES ('hot', 1), ('b', 2), ('z', 3) AS notes(run_id, note)")
+    unaided = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, unaided):
+        joined = Groups(skewed, ["run_id"], ["row_idx"]).join(skewed, notes, how)
+        assert_same_rows(joined, skewed.join(notes, "run_id", how))
+        assert max(Counter(joined.select(F.spark_partition_id()).collect()).values()) < 250
+
+
 def test_a_flood_of_copies_counts_once(skewed):
     copies = skewed.limit(1).withColumn("copy", F.expr("explode(sequence(1, 5000))")).drop("copy")
     flooded = skewed.union(copies).repartition(5)

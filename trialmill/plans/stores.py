@@ -38,7 +38,8 @@ class EventStore:
         added = self.logs.add(assign(delivery.drop(*unused), file_name=file_name))
         touched = stage(added.select("file_name").distinct())
         nearby = self.logs.read(among=touched)
-        logs = Groups(nearby, ["file_name"]).join(nearby, touched, "left_semi").drop("file_name")
+        files = Groups(nearby, ["file_name"], ["run_id", "row_idx"])
+        logs = files.join(nearby, touched, "left_semi").drop("file_name")
         built = stage(assign(build_events(logs, rules), file_name=file_name))
         latest = built.groupBy("file_name").agg(*named(run_id="max(run_id)"))
         self.events.replace(built.join(latest.select("run_id"), "run_id", "left_semi"), touched)

@@ -11,7 +11,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialmill.functions.sql import assign, literals
+from trialmill.functions.sql import assign, identifier, literals
 from trialmill.scale.lookups import fetch_if_small
 from trialmill.scale.staging import checkpoint, stage
 from trialmill.scale.windows import SlicedGroups, WholeGroups, Windows, without_slices
@@ -103,16 +103,22 @@ class Groups:
         """Left-join, in any form, a table with at most one row per group.
 
         The table is stored first, so that Spark picks the kind of join by its true size. The rows
-        of large groups stay where they are in any case.
+        of large groups stay where they are, or are salted if the groups are too many to list.
         """
         per_group = stage(per_group)
 
         def ordinary(part: DataFrame) -> DataFrame:
             return part.join(per_group, self.keys, how)
 
+        def salted(part: DataFrame) -> DataFrame:
+            place = ", ".join(map(identifier, self.order or part.columns))
+            dealt = assign(part, _salt=f"pmod(xxhash64({place}), {self._large.n_slices})")
+            shares = dealt.select(*self.keys, "_salt").distinct().join(per_group, self.keys)
+            return dealt.join(shares, [*self.keys, "_salt"], how).drop("_salt")
+
         def large(part: DataFrame) -> DataFrame:
             if self._large.keys is None:
-                return ordinary(part)
+                return salted(part)
             few = per_group.join(self._large.keys, self.keys, "left_semi")
             return part.join(F.broadcast(few), self.keys, how)
 
