@@ -159,6 +159,12 @@ def test_a_large_lookup_is_not_broadcast(skewed, monkeypatch):
     assert lookups.broadcast_if_small(skewed) is skewed
 
 
+def test_an_empty_lookup_keeps_its_nested_columns(spark):
+    empty = spark.range(3).where("id < 0").selectExpr("id", "struct(id AS mean) AS pool")
+    lookup = lookups.broadcast_if_small(empty)
+    assert (lookup.schema, lookup.collect()) == (empty.schema, [])
+
+
 def test_a_lookup_is_measured_before_it_is_fetched(spark, monkeypatch):
     wide = spark.range(3).selectExpr("id", "array(repeat('x', 20000000 + int(id))) AS texts")
     fetched, to_arrow = [], type(wide).toArrow

@@ -47,4 +47,6 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     rows = fetch_if_small(table)
     if rows is None:
         return table
+    if rows.num_rows == 0:
+        return table.limit(0)
     return F.broadcast(table.sparkSession.createDataFrame(rows, table.schema))
