@@ -18,13 +18,14 @@ BATCH_BYTES = 4 << 20
 cloudpickle.register_pickle_by_value(sys.modules[__package__])
 
 
-def _bounded(batch: pa.RecordBatch, max_bytes: int) -> Iterator[pa.RecordBatch]:
-    if batch.num_rows > 1 and batch.nbytes > max_bytes:
-        half = batch.num_rows // 2
-        yield from _bounded(batch.slice(0, half), max_bytes)
-        yield from _bounded(batch.slice(half), max_bytes)
-    elif batch.num_rows:
-        yield batch
+def bounded(batches: Iterable[pa.RecordBatch], max_bytes: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that are not empty, and larger than ``max_bytes`` only as one row."""
+    for batch in batches:
+        if batch.num_rows > 1 and batch.nbytes > max_bytes:
+            half = batch.num_rows // 2
+            yield from bounded([batch.slice(0, half), batch.slice(half)], max_bytes)
+        elif batch.num_rows:
+            yield batch
 
 
 def map_columns(
@@ -38,12 +39,11 @@ def map_columns(
     arrow = to_arrow_schema(struct)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in _bounded(batch, max_bytes):
-                columns = function(*(column.to_pylist() for column in part.columns))
-                arrays = [pa.array(values, field.type) for values, field in zip(columns, arrow)]
-                if arrays:
-                    yield pa.record_batch(arrays, schema=arrow)
+        for part in bounded(batches, max_bytes):
+            columns = function(*(column.to_pylist() for column in part.columns))
+            arrays = [pa.array(values, field.type) for values, field in zip(columns, arrow)]
+            if arrays:
+                yield pa.record_batch(arrays, schema=arrow)
 
     return rows.mapInArrow(run, struct)
 
@@ -52,7 +52,7 @@ def predicate(column: str, function: Callable[[list], Iterable[bool]]) -> Column
     """A condition that ``function`` decides for a bounded list of the column's cells at a time."""
 
     def run(cells: pa.Array) -> pa.Array:
-        parts = _bounded(pa.record_batch([cells], [column]), BATCH_BYTES)
+        parts = bounded([pa.record_batch([cells], [column])])
         return pa.array([bool(x) for part in parts for x in function(part[0].to_pylist())], "bool")
 
     return F.arrow_udf(run, "boolean")(column)

@@ -17,9 +17,12 @@ from trialmill.functions.sql import named
 from trialmill.llm import bpe, chats, language, mixing, pii, quality, site_templates, toxicity
 from trialmill.llm.exact_dedup import DuplicateIndex
 from trialmill.llm.near_dedup import near_duplicates
+from trialmill.llm.token_counts import TokenCountCache, Tokenizer
 from trialmill.scale.staging import scratch_folder
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
+COUNTING_TOKENIZER_FILE = "piece_bpe_32k.model"
+CONTEXT_TOKENS = 4096
 # Mean weights of 5, 2 and 1. The heavy sources fade, and the light ones gain towards the end.
 SCHEDULES = ((7.5, 5, 2.5), (2, 2), (0.5, 0.5, 2.5))
 HELD_OUT = "crc32(binary(string(doc_id))) % 4 = 2"
@@ -71,6 +74,13 @@ def tokenised(docs: DataFrame) -> DataFrame:
     )
 
 
+def token_counts(spark: SparkSession, folder: str, cache: str | None = None) -> DataFrame:
+    """Each document's bytes and tokens. With a ``cache`` folder, only new texts are encoded."""
+    tokenizer = Tokenizer.from_file(COUNTING_TOKENIZER_FILE)
+    counted = TokenCountCache(spark, cache or scratch_folder(spark), tokenizer).count(table(spark, folder))
+    return counted.select("*", *named(over_limit=f"n_tokens > {CONTEXT_TOKENS}"))
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality measures, and whether it and its source are good enough to keep."""
     return quality.judge(table(spark, folder), host="source").select(
