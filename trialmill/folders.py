@@ -1,8 +1,9 @@
-"""Marker files and listings on any file system that Spark can reach."""
+"""Small files and listings on any file system that Spark can reach."""
 
 from __future__ import annotations
 
 import re
+from contextlib import closing
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -48,6 +49,17 @@ class Location:
         system, path = self._resolve()
         system.create(path, False).close()
 
+    def write_bytes(self, content: bytes) -> None:
+        """Create a small file; fail if there is one already."""
+        system, path = self._resolve()
+        with closing(system.create(path, False)) as stream:
+            stream.write(content)
+
+    def read_bytes(self) -> bytes:
+        system, path = self._resolve()
+        with closing(system.open(path)) as stream:
+            return bytes(stream.readAllBytes())
+
     def make_temporary(self) -> None:
         """Create a new folder that goes away when the Spark application ends."""
         system, path = self._resolve()

@@ -14,7 +14,7 @@ from trialmill.plans.behavior_qc import QualityControl
 from trialmill.plans.screening import Screening
 from trialmill.scale.staging import stage
 from trialmill.settings import QcRules
-from trialmill.sinks.buckets import Archive
+from trialmill.sinks.archive import Archive
 from trialmill.sinks.keyed import KeyedTable
 from trialmill.sinks.outputs import Output, Version
 from trialmill.sources.study import Study
@@ -52,7 +52,8 @@ class LedgerStore:
         self._profiles.replace(pair_profiles(changed, self._rules, with_cuts=True))
 
         study, profiles = self._study, stage(self._profiles.read())
-        screening = Screening(Cohort.of(self._events.read()), self._rules, profiles)
+        # Decisions follow from the profiles alone, so the other events are not even listed.
+        screening = Screening(changed, self._rules, profiles)
         control = QualityControl(
             screening, study["manual_flags"], study["scan_reviews"], study.catalog.behavior_tasks
         )

@@ -12,7 +12,7 @@ from trialmill.operators.events import build_events
 from trialmill.scale.groups import Groups
 from trialmill.scale.repeats import distinct_rows
 from trialmill.scale.staging import concurrently, stage
-from trialmill.sinks.buckets import Archive
+from trialmill.sinks.archive import Archive
 from trialmill.sinks.keyed import KeyedTable
 from trialmill.sources.deliveries import unreadable
 from trialmill.sources.event_files import event_rows, parse_event_files

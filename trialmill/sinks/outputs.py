@@ -34,7 +34,8 @@ class Version:
 
     def __init__(self, root: Location, number: int):
         self.number = number
-        self.folder = root / f"version-{number:06d}"
+        self.name = f"version-{number:06d}"
+        self.folder = root / self.name
         self.spark = root.spark
 
     def path(self, name: str) -> str:
