@@ -135,7 +135,7 @@ def test_a_study_that_stops_between_its_stages_resumes(spark, odd_folder, tmp_pa
     assert_same_rows(verdicts, sql_rows(odd_folder, "study_end_to_end"))
     for entry in Study(spark, odd_folder).catalog:
         if entry.task != "rest":
-            columns = etl.table(f"events/{entry.task}").columns
+            columns = etl.table(f"events/task={entry.task}").columns
             assert columns[:2] == ["onset", "duration"]
             assert not set(columns) & set(entry.event_drop_columns)
 

@@ -24,6 +24,8 @@ from trialmill.session import start_session
 from trialmill.settings import EtlOptions, QcRules, ScanRules
 from trialmill.sinks.outputs import Output
 from trialmill.sources.deliveries import read_file_tree
+from trialmill.sources.event_files import EVENT_TSV
+from trialmill.sources.raw_logs import RAW_CSV
 from trialmill.sources.review_sheet import read_review_sheets
 from trialmill.sources.schemas import TABLES
 from trialmill.sources.study import Study, empty_table
@@ -36,6 +38,8 @@ FILE_NAMES = {
     "model_files": "excluded_subject.csv",
     "scan_reviews": "*.csv",
 }
+# The tables whose files can be so long that several tasks must read one.
+DIALECTS = {"raw_files": RAW_CSV, "event_files": EVENT_TSV, "scan_reviews": RAW_CSV}
 
 Settings = TypeVar("Settings", EtlOptions, QcRules, ScanRules)
 
@@ -91,7 +95,7 @@ def whole_study(study: Study, args: argparse.Namespace) -> None:
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
     overrides: dict[str, DataFrame] = {name: empty_table(spark, name) for name in args.without}
     for name, folder in args.files:
-        files = read_file_tree(spark, folder, FILE_NAMES[name])
+        files = read_file_tree(spark, folder, FILE_NAMES[name], DIALECTS.get(name))
         overrides[name] = read_review_sheets(files) if name == "scan_reviews" else files
     args.job(Study(spark, args.study, overrides), args)
 

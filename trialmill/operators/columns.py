@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
-from trialmill.functions.sql import assign, identifier, is_one_of, named, text_array
+from trialmill.functions.sql import assign, identifier, is_one_of, literal, named, text_array
 from trialmill.scale.repeats import tally
 from trialmill.sources.schemas import EXTRA_COLUMNS, LOG_IDENTITY
 
@@ -75,9 +75,24 @@ def null_column_profile(logs: DataFrame) -> DataFrame:
     )
 
 
-def filled_columns_by_task(rows: DataFrame) -> dict[str, list[str]]:
-    """For each task, the columns in which any of its rows has a value, in name order."""
-    columns = sorted(rows.columns)
-    sets = _presence(columns)
-    per_task = rows.groupBy("task").agg(*named(**{k: f"bit_or({v})" for k, v in sets.items()}))
-    return dict(per_task.selectExpr("task", _filled(columns, sets)).collect())
+class FilledColumns:
+    """Notes in which columns each of some ``tasks`` has a value, while ``rows`` are being written.
+
+    That takes no pass of its own. The notes are bit sets, to which a repeated task adds nothing.
+    """
+
+    def __init__(self, rows: DataFrame, tasks: Sequence[str]):
+        self._columns, self._tasks, self._observation = rows.columns, list(tasks), Observation()
+        sets = _presence(self._columns)
+
+        def seen(task: str) -> str:
+            words = (f"bit_or(IF(task = {literal(task)}, {name}, 0L))" for name in sets)
+            return f"array({', '.join(words)})"
+
+        notes = named(n_rows="count(*)", sets=f"array({', '.join(map(seen, tasks))})")
+        self.rows = assign(rows, **sets).observe(self._observation, *notes).drop(*sets)
+
+    def of(self, task: str) -> list[str]:
+        """The filled columns of a task that has rows. Waits for the first action on ``rows``."""
+        words = self._observation.get["sets"][self._tasks.index(task)]
+        return [name for n, name in enumerate(self._columns) if words[n // _BITS] >> n % _BITS & 1]

@@ -6,26 +6,25 @@ its reason and does not stop the job.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import replace
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from trialmill.functions import paths
-from trialmill.functions.sql import identifier, literal
 from trialmill.operators import cleaning, events, runs
 from trialmill.operators.cleaning import EtlRules
-from trialmill.operators.columns import filled_columns_by_task
-from trialmill.scale.groups import per_parsed_file, run_groups
+from trialmill.scale.groups import Steps, per_parsed_file, run_groups
 from trialmill.scale.staging import cached, checkpoint, concurrently
 from trialmill.sinks.outputs import Output, Version
 from trialmill.sinks.run_files import FileLayout, read_run_files, render_run_files, write_run_files
-from trialmill.sources.delimited import Dialect, Quoting
+from trialmill.sinks.task_tables import write_task_tables
+from trialmill.sources.delimited import Dialect, Quoting, in_blocks
 from trialmill.sources.deliveries import unreadable
 from trialmill.sources.raw_logs import RAW_CSV, log_rows, parse_raw_files
-from trialmill.sources.schemas import EVENT_FILE, Columns
+from trialmill.sources.schemas import EVENT_FILE
 from trialmill.sources.study import without_rows
 
 # Only a cell with a tab, a line break or a leading quote is quoted. All others read the same
@@ -41,10 +40,9 @@ EXPORTED_FILES = FileLayout(_TSV, ".tsv", ".tsv", leading=tuple(EVENT_FILE))
 _EVENT_TABLE = {"run_id": "string", "event_idx": "bigint", "task": "string", **EVENT_FILE}
 
 
-def _unite(spark: SparkSession, tables: list[DataFrame], expected: Columns) -> DataFrame:
-    """Per-task tables as one, with all their columns and the ``expected`` ones."""
-    union = partial(DataFrame.unionByName, allowMissingColumns=True)
-    return reduce(union, tables, without_rows(spark, expected))
+def with_event_columns(rows: DataFrame) -> DataFrame:
+    """Add as nulls the columns that only tasks would have given which were not processed."""
+    return rows.unionByName(without_rows(rows.sparkSession, _EVENT_TABLE), allowMissingColumns=True)
 
 
 def report_runs(version: Version, verdicts: DataFrame, with_events: DataFrame) -> None:
@@ -54,26 +52,8 @@ def report_runs(version: Version, verdicts: DataFrame, with_events: DataFrame) -
     version.write_table("rejected_runs", events.quarantined_runs(silent))
 
 
-def _write_by_task(
-    version: Version, name: str, rows: DataFrame, leading: Sequence[str] = ()
-) -> list[DataFrame]:
-    """Write ``<name>/<task>`` with the ``leading`` columns and those in which it has any value.
-
-    Tasks differ in their columns, so each needs a write of its own. All take cached rows.
-    """
-
-    def write(task: str, filled: list[str]) -> DataFrame:
-        own = rows.where(f"task = {literal(task)}")
-        columns = map(identifier, dict.fromkeys([*leading, *filled]))
-        return version.write_table(f"{name}/{task}", own.selectExpr(*columns))
-
-    with cached(rows):
-        writes = (partial(write, *each) for each in filled_columns_by_task(rows).items())
-        return concurrently(version.spark, *writes)
-
-
 def write_cleaned_tables(logs: DataFrame, rules: EtlRules, output: Output) -> DataFrame:
-    """Write ``cleaned/<task>`` and ``rejected_runs``, and return the stored rows of all tasks.
+    """Write ``cleaned/task=<task>`` and ``rejected_runs``, and return the stored rows of all tasks.
 
     A task's table has the columns in which it has any value, in name order.
     """
@@ -82,16 +62,16 @@ def write_cleaned_tables(logs: DataFrame, rules: EtlRules, output: Output) -> Da
     cleaned = runs_of_logs.in_order(rules.candidates(logs), partial(cleaning.clean, rules=rules))
     rejected = runs.rejected_runs(rules.verdicts_of(logs, runs_of_logs.with_windows))
     with output.publish() as version:
-        tables, _ = concurrently(
+        stored, _ = concurrently(
             spark,
-            lambda: _write_by_task(version, "cleaned", cleaned),
+            lambda: write_task_tables(version, "cleaned", cleaned, rules.options.tasks),
             lambda: version.write_table("rejected_runs", rejected),
         )
-    return _unite(spark, tables, dict(cleaned.dtypes))
+    return stored
 
 
 def write_event_tables(logs: DataFrame, rules: EtlRules, output: Output) -> DataFrame:
-    """Write ``events/<task>`` and the run reports, and return the stored events of all tasks.
+    """Write ``events/task=<task>`` and the run reports, and return the stored events of all tasks.
 
     A task's table starts with onset and duration. It lacks the catalog's ``event_drop_columns``
     and any other column that is null throughout.
@@ -105,32 +85,34 @@ def store_event_tables(version: Version, logs: DataFrame, rules: EtlRules) -> Da
     spark = logs.sparkSession
     runs_of_logs = run_groups(logs)
     built = runs_of_logs.in_order(rules.candidates(logs), partial(events.raw_to_events, rules=rules))
-    tables, verdicts = concurrently(
+    stored, verdicts = concurrently(
         spark,
-        lambda: _write_by_task(version, "events", built, events.LEADING_COLUMNS),
+        lambda: write_task_tables(version, "events", built, rules.options.tasks, events.LEADING_COLUMNS),
         lambda: checkpoint(rules.verdicts_of(logs, runs_of_logs.with_windows)),
     )
-    stored = _unite(spark, tables, _EVENT_TABLE)
     report_runs(version, verdicts, stored)
-    return stored
+    return with_event_columns(stored)
 
 
 def read_event_tables(version: Version) -> DataFrame:
     """The events of all tasks that ``write_event_tables`` stored."""
-    tables = [version.table(f"events/{task}") for task in (version.folder / "events").names()]
-    return _unite(version.spark, tables, _EVENT_TABLE)
+    return with_event_columns(version.table("events"))
 
 
 @contextmanager
-def parsed_logs(version: Version, raw_files: DataFrame, rules: EtlRules) -> Iterator[DataFrame]:
-    """Write ``unreadable_files``, and hold the rows of all other logs for the steps of a job.
+def parsed_logs(
+    version: Version, raw_files: DataFrame, rules: EtlRules
+) -> Iterator[tuple[DataFrame, Callable[[DataFrame, Steps], DataFrame]]]:
+    """Write ``unreadable_files``, and hold the rows of all other logs and a way to run steps on them.
 
-    Files are shuffled once, as one row each. Their rows then stay where they were parsed.
+    Whole files are shuffled once, as one row each, and their rows then stay where they were parsed.
+    The rows of blocks are brought together by run, or sliced if a run is too long for that.
     """
     repairs = runs.repair_list(rules.repairs).withColumnRenamed("run_id", "path")
-    with cached(parse_raw_files(raw_files, repairs)) as parsed:
+    with cached(parse_raw_files(raw_files, None if in_blocks(raw_files) else repairs)) as parsed:
         version.write_table("unreadable_files", unreadable(parsed))
-        yield log_rows(parsed).drop("received_at")
+        logs = log_rows(parsed).drop("received_at")
+        yield logs, run_groups(logs).with_windows if in_blocks(raw_files) else per_parsed_file
 
 
 def run_event_etl(raw_files: DataFrame, rules: EtlRules, output: Output) -> DataFrame:
@@ -140,7 +122,7 @@ def run_event_etl(raw_files: DataFrame, rules: EtlRules, output: Output) -> Data
     lays them out for quality control. The job also writes ``unreadable_files`` and the run reports,
     and returns what the event files hold.
     """
-    with output.publish() as version, parsed_logs(version, raw_files, rules) as logs:
+    with output.publish() as version, parsed_logs(version, raw_files, rules) as (logs, per_run):
 
         def write(name: str, rows: DataFrame, layout: FileLayout, position: str) -> DataFrame:
             layout = replace(layout, spelt_for_analysis=rules.options.analysis_spelling)
@@ -148,18 +130,18 @@ def run_event_etl(raw_files: DataFrame, rules: EtlRules, output: Output) -> Data
             return write_run_files(version, name, pieces)
 
         def write_events() -> DataFrame:
-            built = per_parsed_file(logs, partial(events.raw_to_events, rules=rules))
+            built = per_run(logs, partial(events.raw_to_events, rules=rules))
             return write("events", built.drop("row_idx", "part"), EVENT_FILES, "event_idx")
 
         def write_cleaned() -> DataFrame:
-            cleaned = per_parsed_file(logs, partial(cleaning.clean, rules=rules))
+            cleaned = per_run(logs, partial(cleaning.clean, rules=rules))
             return write("cleaned", cleaned, CLEANED_FILES, "row_idx")
 
         written, _, verdicts = concurrently(
             version.spark,
             write_events,
             write_cleaned,
-            lambda: checkpoint(rules.verdicts_of(logs, per_parsed_file)),
+            lambda: checkpoint(rules.verdicts_of(logs, per_run)),
         )
         report_runs(version, verdicts, written)
     return read_run_files(version, "events", EVENT_FILES.dialect, EVENT_FILE, "event_idx")

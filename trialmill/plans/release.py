@@ -11,7 +11,7 @@ from trialmill.functions.sql import assign, literal, named, record
 from trialmill.operators import events, sessions
 from trialmill.operators.cleaning import EtlRules
 from trialmill.plans.event_etl import parsed_logs, report_runs
-from trialmill.scale.groups import per_parsed_file, spread
+from trialmill.scale.groups import spread
 from trialmill.scale.lookups import broadcast_if_small
 from trialmill.scale.staging import checkpoint, concurrently, stage
 from trialmill.sinks.outputs import Output, Version
@@ -43,13 +43,13 @@ def release_events(
     ``held_back_runs``, ``unreadable_files`` and the run reports.
     """
     with output.publish() as version:
-        with parsed_logs(version, raw_files, rules) as logs:
-            built = per_parsed_file(logs, partial(events.raw_to_events, rules=rules))
+        with parsed_logs(version, raw_files, rules) as (logs, per_run):
+            built = per_run(logs, partial(events.raw_to_events, rules=rules))
             built = built.drop(*_UNRELEASED)
             pieces, verdicts = concurrently(
                 version.spark,
                 lambda: stage(render_run_files(built, RELEASED_FILES, ["run_id", "task"], "event_idx")),
-                lambda: checkpoint(rules.verdicts_of(logs, per_parsed_file)),
+                lambda: checkpoint(rules.verdicts_of(logs, per_run)),
             )
         with_events = pieces.where("first_row = 0").select("run_id", "task")
         placed = stage(sessions.place_runs(with_events, session_book, rules.catalog))

@@ -32,7 +32,7 @@ def event_etl_job(spark: SparkSession, folder: str, output: str | None = None) -
 
 
 def build_events(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """The events of all ten tasks from parsed logs. Writes ``events/<task>`` and run reports."""
+    """The events of all ten tasks from parsed logs. Writes a table per task and run reports."""
     stored = event_etl.write_event_tables(*logs_in(spark, folder), output_at(spark, output))
     return stored.select(*COMMON_COLUMNS)
 

@@ -65,7 +65,7 @@ def key_swap_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_logs(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """The trials of all accepted runs. Writes ``cleaned/<task>`` and ``rejected_runs``."""
+    """The trials of all accepted runs. Writes a ``cleaned`` table per task and ``rejected_runs``."""
     return write_cleaned_tables(*logs_in(spark, folder), output_at(spark, output)).select(
         *_ROW,
         *("worker_id", "task", "experiment_exp_id", "trial_id"),

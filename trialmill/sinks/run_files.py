@@ -166,6 +166,6 @@ def read_run_files(
     """Read stored files back: the run's keys, ``path``, each line's ``position`` and ``columns``."""
     pieces = load_pieces(version, name)
     keys = pieces.drop("content", *_PLACE_COLUMNS).columns
-    rows = read_records(pieces, dialect, columns, [*keys, "first_row"])
-    place = "coalesce(first_row + row_idx, raise_error(concat('damaged file: ', path)))"
+    rows = read_records(pieces, dialect, columns, keys)
+    place = "coalesce(row_idx, raise_error(concat('damaged file: ', path)))"
     return rows.selectExpr(*keys, f"{place} AS {position}", *columns)

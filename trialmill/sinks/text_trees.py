@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructField, StructType
 
 from trialmill.folders import Location, escape_glob
-from trialmill.functions.sql import assign
-from trialmill.scale.groups import spread
+from trialmill.scale.groups import Groups, spread
 from trialmill.scale.staging import stage
+from trialmill.sources.chunks import chunks_of, cut_ranges, with_offsets
 
 # Hadoop's names for the stores that Arrow knows by another.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -103,11 +103,16 @@ class PartFiles:
         return pieces.drop("content")
 
     def load(self, listed: DataFrame) -> DataFrame:
-        reader = listed.sparkSession.read.schema("content string, path string")
-        files = reader.text(escape_glob(self.root), wholetext=True)
-        piece = """substr(binary(content), 1, IF(offset = 0, 0, header_bytes))
-                   || substr(binary(content), int(offset) + 1, n_bytes)"""
-        return assign(files.join(listed, "path", "full"), content=f"string({piece})")
+        """As ``NamedFiles.load``. Each file is read once, by as many tasks as its length calls for."""
+        reader = listed.sparkSession.read.schema("value string, path string")
+        lines = reader.text(escape_glob(self.root), lineSep="\n")
+        placed = with_offsets(stage(chunks_of(lines, path="path")))
+        place = ["path", "offset", "n_bytes"]
+        headers = listed.where("offset > 0").selectExpr("path", "0L", "header_bytes").toDF(*place)
+        headers = cut_ranges(placed, headers.distinct()).selectExpr("path", "text AS header")
+        headed = Groups(listed, ["path"], ["offset"]).join(listed, headers, "left")
+        pieces = headed.join(cut_ranges(placed, listed.select(*place)), place, "left")
+        return pieces.selectExpr(*listed.columns, "IF(offset = 0, text, header || text) AS content")
 
 
 def _arrow_uri(folder: Location) -> str:

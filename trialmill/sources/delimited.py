@@ -3,7 +3,7 @@
 Spark's CSV reader binds columns by position, so files whose headers differ in order would swap
 values unnoticed, and it does not promise to keep row order. Here a file is one row, which string
 functions split. Columns bind by name, a record's place comes from its file, and one plan serves
-any number of layouts.
+any number of layouts. A long file may come as several rows, each with the header.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from trialmill.functions.sql import assign, assign_once, is_one_of, literal, nam
 from trialmill.functions.text import to_type
 from trialmill.sources.schemas import EXTRA_COLUMNS, Columns
 
-_BYTE_ORDER_MARK = literal("\N{BYTE ORDER MARK}")
+BYTE_ORDER_MARK = literal("\N{BYTE ORDER MARK}")
 
 
 class Quoting(Enum):
@@ -37,15 +37,33 @@ class Dialect:
     quoting: Quoting
     null_texts: tuple[str, ...]
 
-    def lines(self, text: str) -> str:
-        """The non-empty records of a text. A carriage return inside a line is plain text."""
+    @property
+    def _record(self) -> str:
         piece = {
             Quoting.NOWHERE: r"[^\r\n]++",
             Quoting.ANYWHERE: r'[^"\r\n]++|"[^"]*+"',
             Quoting.AT_FIELD_START: rf'"[^"]*+"|[^{self.separator}\r\n]++|{self.separator}',
         }[self.quoting]
-        pattern = rf"(?:{piece}|\r(?!\n|\z))++"
-        return f"regexp_extract_all({text}, {literal(pattern)}, 0)"
+        return literal(rf"(?:{piece}|\r(?!\n|\z))++")
+
+    def lines(self, text: str) -> str:
+        """The non-empty records of a text. A carriage return inside a line is plain text."""
+        return f"regexp_extract_all({text}, {self._record}, 0)"
+
+    def without_records(self, content: str, places: str) -> str:
+        """A readable file less the records at an array of ``places`` and their line ends."""
+        text, line_end = _unmarked(content), literal(r"\A\r?\n?")
+        # Each record goes with the gap after it, and the gap before the header with an empty one.
+        pieces = f"arrays_zip(array('') || {self.lines(text)}, split({text}, {self._record}))"
+        kept = f"""IF(array_contains({places}, n - 2),
+                      regexp_replace(piece['1'], {line_end}, ''), piece['0'] || piece['1'])"""
+        mark = f"IF(startswith({content}, {BYTE_ORDER_MARK}), {BYTE_ORDER_MARK}, '')"
+        return f"{mark} || array_join(transform({pieces}, (piece, n) -> {kept}), '')"
+
+    def has_open_quote(self, text: str) -> str:
+        """Whether a text breaks off within quotes, as far as counting them can tell."""
+        n_quotes = f"""octet_length({text}) - octet_length(replace({text}, '"'))"""
+        return f"({n_quotes}) % 2 = 1" if self.quoting is Quoting.ANYWHERE else "false"
 
     def fields(self, line: str) -> str:
         separator = literal(self.separator)
@@ -74,18 +92,25 @@ class Dialect:
         return f"IF({is_one_of(cell, self.null_texts)}, NULL, {cell})"
 
 
+def _unmarked(content: str) -> str:
+    return f"IF(startswith({content}, {BYTE_ORDER_MARK}), substring({content}, 2), {content})"
+
+
+def in_blocks(files: DataFrame) -> bool:
+    """Whether a file may be several rows; see ``trialmill.sources.blocks``."""
+    return "first_row" in files.columns
+
+
 def split_files(files: DataFrame, dialect: Dialect) -> DataFrame:
     """Replace each file's ``content`` by its ``status``, ``header`` and ``records``.
 
     The status is ``empty`` without a header, ``open_quote`` if the file breaks off within quotes,
     ``ragged`` if a record has more fields than the header, and else ``ok``.
     """
-    text = f"IF(startswith(content, {_BYTE_ORDER_MARK}), substring(content, 2), content)"
-    n_quotes = """octet_length(content) - octet_length(replace(content, '"'))"""
     split = assign_once(
         files,
-        lines=f"transform({dialect.lines(text)}, line -> {dialect.fields('line')})",
-        open_quote=f"({n_quotes}) % 2 = 1" if dialect.quoting is Quoting.ANYWHERE else "false",
+        lines=f"transform({dialect.lines(_unmarked('content'))}, line -> {dialect.fields('line')})",
+        open_quote=dialect.has_open_quote("content"),
     )
     return assign_once(
         split,
@@ -106,22 +131,23 @@ def read_records(
     Columns bind by lower-cased name. Absent columns, the end of a short record and cells that do
     not fit their type are null. Undeclared columns come along as a map, spelt as in the header. A
     file that gives no records leaves one row with a null ``row_idx``, so that a single pass yields
-    both the data and the quarantine list.
+    both the data and the quarantine list. The records of a block count from its ``first_row``.
     """
     split = assign(split_files(files, dialect), names="transform(header, name -> lower(name))")
     places = ", ".join(f"int(array_position(names, {literal(name)})) - 1" for name in columns)
     extra = f"""filter(transform(header, (name, place) -> struct(name, place)),
                        (extra, place) -> NOT {is_one_of("names[place]", columns)}
                                          AND array_position(names, names[place]) = place + 1)"""
-    located = assign(split, places=f"array({places})", extra=extra)
+    located = assign(split, places=f"array({places})", extra=f"IF(status = 'ok', {extra}, NULL)")
     rows = located.selectExpr(
         *carry,
         "status",
         "places",
         "extra",
+        f"{'first_row' if in_blocks(files) else '0L'} AS n_earlier",
         "posexplode_outer(IF(status = 'ok', records, NULL)) AS (row_idx, cells)",
     )
-    values = {"row_idx": "bigint(row_idx)"}
+    values = {"row_idx": "n_earlier + row_idx"}
     for n, (name, kind) in enumerate(columns.items()):
         cell = f"get(cells, get(places, {n}))"
         values[name] = dialect.text(cell) if kind == "string" else to_type(cell, kind)

@@ -9,36 +9,58 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from trialmill.folders import Location, escape_glob
-from trialmill.functions.sql import named
+from trialmill.functions.sql import assign, named
+from trialmill.sources.blocks import record_blocks
+from trialmill.sources.chunks import chunks_of
+from trialmill.sources.delimited import Dialect, in_blocks
+
+MAX_FILE_BYTES = "spark.trialmill.maxFileBytes"
+DEFAULT_MAX_FILE_BYTES = 16 << 20
 
 _SCHEME_AND_HOST = re.compile(r"^[^/]*(//[^/]*)?")
 
 
-def read_file_tree(spark: SparkSession, root: str, names: str = "*") -> DataFrame:
+def read_file_tree(
+    spark: SparkSession, root: str, names: str = "*", dialect: Dialect | None = None
+) -> DataFrame:
     """Read the UTF-8 files below ``root`` whose name matches a pattern, as deliveries.
 
     Paths are relative to ``root``, and a file counts as received when it was last changed. A file
-    without a single byte has a null for its content and its time.
+    without a single byte has a null for its content and its time. Given their ``dialect``, files
+    above ``spark.trialmill.maxFileBytes`` are read by many tasks and come as blocks.
     """
-    prefix = Location(spark, root).qualified().rstrip("/") + "/"
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=names)
-    files = reader.load(escape_glob(root))
-    filled = files.select(
-        *named(
-            path=f"substring(path, {len(prefix) + 1})",
-            received_at="modificationTime",
-            content="make_valid_utf8(string(content))",
-        )
-    )
+    start = len(_SCHEME_AND_HOST.sub("", Location(spark, root).qualified().rstrip("/") + "/"))
+    of_file = {"path": "_metadata.file_path", "received_at": "_metadata.file_modification_time"}
+
+    def relative(rows: DataFrame) -> DataFrame:
+        encoded = f"replace(regexp_replace(path, '{_SCHEME_AND_HOST.pattern}', ''), '+', '%2B')"
+        return assign(rows, path=f"substring(url_decode({encoded}), {start + 1})")
+
+    def scan(kind: str) -> DataFrame:
+        reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=names, lineSep="\n")
+        return reader.load(escape_glob(root), kind)
+
+    limit = int(spark.conf.get(MAX_FILE_BYTES, str(DEFAULT_MAX_FILE_BYTES)))
+    files, is_long = scan("binaryFile"), f"_metadata.file_size > {limit}" if dialect else "false"
+    whole = files.where(f"NOT {is_long}").select(*named(**of_file, content="make_valid_utf8(string(content))"))
     # A scan passes over empty files, so they are taken from the listing that it was planned with.
-    start = len(_SCHEME_AND_HOST.sub("", prefix))
     paths = [unquote(_SCHEME_AND_HOST.sub("", uri))[start:] for uri in files.inputFiles()]
     listed = spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
-    return filled.unionByName(listed.join(filled, "path", "left_anti"), allowMissingColumns=True)
+    empty = listed.join(relative(files.select(*named(**of_file))), "path", "left_anti")
+    deliveries = relative(whole).unionByName(empty, allowMissingColumns=True)
+    if files.where(is_long).isEmpty():
+        return deliveries
+    blocks = record_blocks(relative(chunks_of(scan("text").where(is_long), **of_file)), dialect)
+    return assign(deliveries, first_row="0L").unionByName(blocks)
 
 
 def current_versions(deliveries: DataFrame) -> DataFrame:
-    """The latest delivery of each path. Earlier ones and copies thin out before the shuffle."""
+    """The latest delivery of each path. Earlier ones and copies thin out before the shuffle.
+
+    Blocks come from a tree, which has one version of each file.
+    """
+    if in_blocks(deliveries):
+        return deliveries
     others = (name for name in deliveries.columns if name != "path")
     latest = {name: f"max_by({name}, received_at)" for name in others}
     return deliveries.groupBy("path").agg(*named(**latest))

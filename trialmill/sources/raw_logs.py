@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from trialmill.functions import paths
 from trialmill.functions.sql import named, text_array
-from trialmill.sources.delimited import Dialect, Quoting, read_records, split_files
+from trialmill.sources.delimited import Dialect, Quoting, in_blocks, read_records, split_files
 from trialmill.sources.deliveries import current_versions
 from trialmill.sources.schemas import DELIVERY, LOG_PAYLOAD
 
@@ -31,10 +31,10 @@ def parse_raw_files(deliveries: DataFrame, notes: DataFrame | None = None) -> Da
 
     ``notes`` has further columns by ``path``. They are joined while a file is still one row.
     """
-    files = current_versions(deliveries.select(*DELIVERY))
+    files = deliveries if in_blocks(deliveries) else current_versions(deliveries.select(*DELIVERY))
     if notes is not None:
         files = files.join(notes, "path", "left")
-    return read_records(files, RAW_CSV, LOG_PAYLOAD, files.drop("content").columns)
+    return read_records(files, RAW_CSV, LOG_PAYLOAD, files.drop("content", "first_row").columns)
 
 
 def log_rows(parsed: DataFrame) -> DataFrame:
