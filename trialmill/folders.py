@@ -73,3 +73,16 @@ class Location:
         system, path = self._resolve()
         if system.cancelDeleteOnExit(path):
             system.delete(path, True)
+
+
+class NewFolder:
+    """Creates a folder where there was none, which gives the right to remove it again."""
+
+    def __init__(self, location: Location):
+        self._system, self._path = location._resolve()
+        if self._system.exists(self._path):
+            raise FileExistsError(location.uri)
+        self._system.mkdirs(self._path)
+
+    def remove(self) -> None:
+        self._system.delete(self._path, True)

@@ -23,11 +23,9 @@ SUMMARY_ROWS = ("overall_mean", "overall_std")
 
 # The response-time sheet's short names for the tower's levels.
 SHORT_LEVELS = {"PA_with_intermediate": "PA_with", "PA_without_intermediate": "PA_without"}
-
-
-def short_heading(heading: str) -> str:
-    tower = f"{tasks.TOWER}_{{}}_rt".format
-    return {tower(full): tower(short) for full, short in SHORT_LEVELS.items()}.get(heading, heading)
+SHORT_HEADINGS = {
+    f"{tasks.TOWER}_{full}_rt": f"{tasks.TOWER}_{short}_rt" for full, short in SHORT_LEVELS.items()
+}
 
 
 @dataclass(frozen=True)
@@ -43,20 +41,6 @@ class Sheet:
         cells = (f"coalesce(cells[{literal(heading)}], {self.empty_cell})" for heading in names)
         return self.lines.selectExpr(*self.keys, *cells).toDF(*self.keys, *names.values())
 
-    def with_all_columns(self) -> DataFrame:
-        """A column for every heading that occurs."""
-        seen = self.lines.selectExpr("explode(map_keys(cells))").distinct()
-        headings = sorted(heading for (heading,) in seen.collect())
-        # Spark takes names that differ only in case for the same, so later ones get a suffix.
-        names, used = {}, {key.lower() for key in self.keys}
-        for heading in headings:
-            name = short_heading(heading)
-            while not name or name.lower() in used:
-                name += "_"
-            used.add(name.lower())
-            names[heading] = name
-        return self.with_columns(names)
-
 
 def _gather(cells: DataFrame, *by: str) -> DataFrame:
     """One row per line of the sheet, whose map ``cells`` has each ``heading``'s ``value``."""

@@ -8,16 +8,19 @@ from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
 
+from trialmill.functions.sql import translate
 from trialmill.operators import exclusions, retention, sheets
 from trialmill.operators.cohort import Cohort, replace_runs
 from trialmill.operators.exclusions import BEHAVIOR, FLAG, SCAN_REVIEW
 from trialmill.operators.scores import unpaired_plans
 from trialmill.operators.truncation import apply_cuts
 from trialmill.plans.screening import Screening
+from trialmill.scale.groups import number_rows
 from trialmill.scale.repeats import distinct_rows
 from trialmill.scale.staging import checkpoint, concurrently, stage
 from trialmill.settings import QcRules
 from trialmill.sinks.outputs import Output, Version
+from trialmill.sinks.wide_csv import write_wide_csv
 from trialmill.sources.deliveries import unreadable
 from trialmill.sources.event_files import event_rows, parse_event_files, passed_over
 from trialmill.sources.review_sheet import failed_scan_flags, unidentified_failures
@@ -91,15 +94,17 @@ class QualityControl:
 def write_sheet(version: Version, name: str, scores: DataFrame) -> sheets.Sheet:
     """Write long scores as a CSV sheet with a column for every metric."""
     sheet = sheets.metric_sheet(scores)
-    version.write_report(name, sheet.with_all_columns().sortWithinPartitions("row_order"))
+    title = translate("heading", sheets.SHORT_HEADINGS, "heading")
+    write_wide_csv(sheet.lines, version.path(name), sheet.keys, "row_order", title=title)
     return sheet
 
 
 def write_exclusion_matrix(version: Version, ledger: DataFrame) -> sheets.Sheet:
     """Write the final matrix as CSV, and return the matrices of both stages."""
     matrix = sheets.exclusion_matrix(ledger)
-    final = matrix.with_all_columns().where(f"stage = '{SCAN_REVIEW}'").drop("stage")
-    version.write_report("exclusion_matrix", final, order=PAIR)
+    final = number_rows(matrix.lines.where(f"stage = '{SCAN_REVIEW}'"), PAIR, "row_order")
+    keys = [key for key in matrix.keys if key != "stage"]
+    write_wide_csv(final, version.path("exclusion_matrix"), keys, "row_order", matrix.empty_cell)
     return matrix
 
 

@@ -103,7 +103,7 @@ def score_tasks(spark: SparkSession, folder: str) -> DataFrame:
 
 def _fixed_columns(metrics: Mapping[str, Iterable[str]]) -> dict[str, str]:
     headings = (f"{task}_{name}" for task in tasks.BEHAVIOR_TASKS for name in metrics.get(task, ()))
-    return {heading: sheets.short_heading(heading).lower() for heading in headings}
+    return {heading: sheets.SHORT_HEADINGS.get(heading, heading).lower() for heading in headings}
 
 
 def rt_matrix(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trialmill.folders import Location, escape_glob
+from trialmill.folders import Location, NewFolder, escape_glob
 from trialmill.scale.staging import concurrently
 
 _VERSION = re.compile(r"version-(\d+)")
@@ -24,6 +24,7 @@ _STARTED, _COMPLETE = "_STARTED", "_COMPLETE"
 _CSV_OPTIONS = {
     "header": True,
     "escape": '"',
+    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -81,6 +82,7 @@ class Output:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._root = Location(spark, str(folder))
+        self._own: dict[int, NewFolder] = {}
 
     def _numbers(self) -> list[int]:
         matches = map(_VERSION.fullmatch, self._root.names())
@@ -104,6 +106,19 @@ class Output:
     def publish(self) -> Iterator[Version]:
         """Open a new version, which becomes current if the block ends without an error."""
         version = Version(self._root, max(self._numbers(), default=0) + 1)
+        folder = NewFolder(version.folder)
         version.mark(_STARTED)
+        self._own[version.number] = folder
         yield version
         version.mark(_COMPLETE)
+
+    def superseded(self) -> list[Version]:
+        """The versions before the current one, complete or not."""
+        current = self.current().number
+        return [Version(self._root, number) for number in self._numbers() if number < current]
+
+    def withdraw_own_superseded(self) -> None:
+        """Remove the superseded versions that this very object began. All others stay."""
+        for version in self.superseded():
+            if version.number in self._own:
+                self._own.pop(version.number).remove()
