@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -45,10 +46,11 @@ def _number(variant: str) -> str:
 
 def _latest(reports: DataFrame, kind: str, /, **values: str) -> DataFrame:
     # Spark ignores whatever follows the first object. So the report goes into an array, before a
-    # seal that it cannot imitate. The seal comes second only if the report is one whole object.
-    sealed = f"""concat('[', content, ',{{"{_SEAL}":"', md5(content), '"}}]')"""
+    # seal that it cannot have known. The seal comes second only if the report is one whole object.
+    seal = uuid.uuid4().hex
+    sealed = f"""concat('[', content, ',{{"{_SEAL}":"{seal}"}}]')"""
     parsed = f"from_json({sealed}, {literal(f'array<{kind}>')}, map('allowSingleQuotes', 'false'))"
-    report = f"IF(string(get(parsed, 1)['{_SEAL}']) = md5(content), parsed[0], NULL)"
+    report = f"IF(string(get(parsed, 1)['{_SEAL}']) = '{seal}', parsed[0], NULL)"
     readable = "CASE WHEN report IS NOT NULL THEN true WHEN content != '' THEN false END"
     versions = assign_once(assign_once(reports, parsed=parsed), report=report).select(
         "path", "received_at", *named(readable=readable, **values)
