@@ -12,16 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trialmill.operators.cleaning import EtlRules
 from trialmill.operators.design import REPETITION_TIME
-from trialmill.plans.behavior_qc import run_behavior_qc
+from trialmill.plans.behavior_qc import QualityControl, run_behavior_qc
 from trialmill.plans.design import write_design_matrices
+from trialmill.plans.effects import report_effects
+from trialmill.plans.erasure import StudyStore
 from trialmill.plans.event_etl import run_event_etl
 from trialmill.plans.ledger_store import LedgerStore
-from trialmill.plans.release import release_events
-from trialmill.plans.scan_quality import run_scan_quality
+from trialmill.plans.lineage import trace_rows
+from trialmill.plans.release import release_events, write_change_log
+from trialmill.plans.scan_quality import report_drift, run_scan_quality
 from trialmill.plans.whole_study import run_study
 from trialmill.queries.index import all_queries
 from trialmill.session import start_session
-from trialmill.settings import EtlOptions, QcRules, ScanRules
+from trialmill.settings import DriftRules, EtlOptions, QcRules, ScanRules
 from trialmill.sinks.outputs import Output
 from trialmill.sources.deliveries import read_file_tree
 from trialmill.sources.event_files import EVENT_TSV
@@ -41,7 +44,7 @@ FILE_NAMES = {
 # The tables whose files can be so long that several tasks must read one.
 DIALECTS = {"raw_files": RAW_CSV, "event_files": EVENT_TSV, "scan_reviews": RAW_CSV}
 
-Settings = TypeVar("Settings", EtlOptions, QcRules, ScanRules)
+Settings = TypeVar("Settings", DriftRules, EtlOptions, QcRules, ScanRules)
 
 
 def _settings(kind: type[Settings], args: argparse.Namespace) -> Settings:
@@ -92,6 +95,39 @@ def whole_study(study: Study, args: argparse.Namespace) -> None:
     run_study(study, args.output, options, rules, args.run_key)
 
 
+def lineage(study: Study, args: argparse.Namespace) -> None:
+    """Account for every logged row that does or does not reach the analysis."""
+    output = Output(study.spark, args.output)
+    trace_rows(study, output, _settings(EtlOptions, args), _settings(QcRules, args))
+
+
+def change_log(study: Study, args: argparse.Namespace) -> None:
+    """List what the delivered event files would change in the stored events."""
+    write_change_log(study, Output(study.spark, args.output))
+
+
+def task_effects(study: Study, args: argparse.Namespace) -> None:
+    """Report each response-time effect in the cohort, before and after quality control."""
+    control = QualityControl.of(study, _settings(QcRules, args))
+    report_effects(control, Output(study.spark, args.output), args.confidence)
+
+
+def scanner_drift(study: Study, args: argparse.Namespace) -> None:
+    """Find the days and scans whose image quality departs from that of the weeks before."""
+    output = Output(study.spark, args.output)
+    report_drift(study["scan_reports"], study.catalog, output, _settings(DriftRules, args))
+
+
+def erase(study: Study, args: argparse.Namespace) -> None:
+    """Erase subjects from the store in the output folder, which starts as a copy of the study."""
+    store = StudyStore(study.spark, args.output)
+    if not store.versions.exists():
+        store.fill(study)
+    store.erase(study.spark.createDataFrame([(name,) for name in args.subjects], "worker_id string"))
+    if folders := store.left_to_clear():
+        raise SystemExit("\n".join(["To complete the erasure, remove these earlier versions:", *folders]))
+
+
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
     overrides: dict[str, DataFrame] = {name: empty_table(spark, name) for name in args.without}
     for name, folder in args.files:
@@ -173,6 +209,12 @@ def build_parser() -> argparse.ArgumentParser:
     _add_job(commands, scan_quality, ScanRules)
     both = _add_job(commands, whole_study, EtlOptions, QcRules)
     both.add_argument("--run-key", help="a restart with the same key reuses the finished events")
+    _add_job(commands, lineage, EtlOptions, QcRules)
+    _add_job(commands, change_log)
+    effects = _add_job(commands, task_effects, QcRules)
+    effects.add_argument("--confidence", type=float, default=0.95, help="of the intervals")
+    _add_job(commands, scanner_drift, DriftRules)
+    _add_job(commands, erase).add_argument("--subjects", nargs="+", required=True, metavar="WORKER_ID")
 
     query = commands.add_parser("query", help="Run a ready-made query and store its result.")
     query.set_defaults(run=_run_query)

@@ -7,11 +7,18 @@ fall on either side of it by chance. Each function takes and returns SQL express
 
 from __future__ import annotations
 
-from trialmill.functions.sql import literal
+import math
+from functools import cache
+from statistics import NormalDist
+
+from trialmill.functions.sql import literal, literals
 
 SPREAD_MARGIN = 1e-13
 LIMIT_MARGIN = 1e-10
 
+# Beyond so many degrees of freedom, a series gives Student's quantiles to about ten decimals.
+_MAX_SOLVED_DEGREES = 120
+
 
 def varies(value: str) -> str:
     """Aggregate: whether the values differ by more than floating-point noise."""
@@ -34,3 +41,37 @@ def pearson(x: str, y: str) -> str:
 def strict_limit(limit: str) -> str:
     """A limit for z-scores that a value lying exactly on it does not exceed."""
     return f"({limit} + {literal(LIMIT_MARGIN)})"
+
+
+def t_critical(degrees: str, confidence: float = 0.95) -> str:
+    """The bound that Student's t keeps within with the given ``confidence``; null without degrees.
+
+    The series around the normal bound is 26.7.5 in Abramowitz and Stegun's handbook.
+    """
+    z = NormalDist().inv_cdf((1 + confidence) / 2)
+    terms = (
+        z,
+        (z**3 + z) / 4,
+        (5 * z**5 + 16 * z**3 + 3 * z) / 96,
+        (3 * z**7 + 19 * z**5 + 17 * z**3 - 15 * z) / 384,
+        (79 * z**9 + 776 * z**7 + 1482 * z**5 - 1920 * z**3 - 945 * z) / 92160,
+    )
+    series = " + ".join(f"{literal(term)} / pow({degrees}, {power})" for power, term in enumerate(terms))
+    solved = literals(_solve_t(n, confidence) for n in range(1, _MAX_SOLVED_DEGREES + 1))
+    return f"IF({degrees} > {_MAX_SOLVED_DEGREES}, {series}, get(array({solved}), int({degrees}) - 1))"
+
+
+@cache
+def _solve_t(degrees: int, confidence: float) -> float:
+    """With ``t = sqrt(degrees) * tan(angle)``, the density of the angle is a power of its cosine."""
+
+    def integral(angle: float) -> float:
+        total = angle if degrees % 2 else math.sin(angle)
+        for power in range(3 - degrees % 2, degrees, 2):
+            total = (math.cos(angle) ** (power - 1) * math.sin(angle) + (power - 1) * total) / power
+        return total
+
+    low, high, wanted = 0.0, math.pi / 2, confidence * integral(math.pi / 2)
+    while low < (middle := (low + high) / 2) < high:
+        low, high = (middle, high) if integral(middle) < wanted else (low, middle)
+    return math.sqrt(degrees) * math.tan(middle)

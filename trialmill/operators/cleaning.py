@@ -31,6 +31,7 @@ SCANNER_SCREENS = (
     "scanner_rest",
     "end",
 )
+_MAY_BE_TRIAL = f"NOT trial_type <=> 'text' AND NOT {is_one_of('trial_id', SCANNER_SCREENS)}"
 
 # The card game logs the id of its desktop version.
 SCANNER_EXP_IDS = {"columbia_card_task_hot": "columbia_card_task_fmri"}
@@ -130,11 +131,19 @@ def _accepted_screens(rows: DataFrame, windows: Windows, rules: EtlRules) -> Dat
 
 def pick_trials(rows: DataFrame, windows: Windows, rules: EtlRules) -> DataFrame:
     """The part of cleaning that needs whole runs. ``finish_columns`` completes its rows."""
-    rows = _accepted_screens(rows, windows, rules)
-    rows = rows.where(f"NOT trial_type <=> 'text' AND NOT {is_one_of('trial_id', SCANNER_SCREENS)}")
+    rows = _accepted_screens(rows, windows, rules).where(_MAY_BE_TRIAL)
     return _drop_screens(rows, rules.dropped_screens)
 
 
+def mark_trials(rows: DataFrame, windows: Windows, rules: EtlRules) -> DataFrame:
+    """Every row with its repaired time, its run's ``task`` and ``status``, and whether it ``is_trial``."""
+    rows = runs.examine(runs.attach_repairs(rows, windows, rules.repairs), windows)
+    rows = assign(runs.repair_clock(runs.validate(rows, rules.catalog)), experiment_exp_id=_SCANNER_ID)
+    listed = assign(_screen_lookup(rules.drop_rules.distinct()), _listed="true")
+    marked = rows.join(listed, ["experiment_exp_id", "trial_id"], "left")
+    return assign(marked, is_trial=f"{_MAY_BE_TRIAL} AND _listed IS NULL").drop("_listed", *runs.WORKING_COLUMNS)
+
+
 def finish_columns(rows: DataFrame, rules: EtlRules) -> DataFrame:
     """The part of cleaning that needs one row. It comes last, to keep windows narrow."""
     return drop_columns(rules.features.derive(rows), BOOKKEEPING_COLUMNS)

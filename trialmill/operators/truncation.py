@@ -31,6 +31,7 @@ PLAN = ("decision", "streak_start", "n_rows", "n_kept", "truncation", "edge")
 SHORTENED = "n_kept < n_rows"
 
 _PLACE = "struct(run_id, row_idx)"
+_KEPT = f"(_from_edge IS NULL OR IF(_from_edge, {_PLACE} < edge, {_PLACE} >= edge))"
 
 
 def _find_streak(stretches: DataFrame, windows: Windows, length: str) -> DataFrame:
@@ -128,20 +129,31 @@ def plan_cuts(
     return cohort.in_stretches(steps, RESPONSE_MARKS, RESPONSE_SETS)
 
 
+def _edges(plans: DataFrame) -> DataFrame:
+    return plans.where(SHORTENED).selectExpr(*PAIR, "edge", "decision = 'cut_tail' AS _from_edge")
+
+
 def apply_cuts(cohort: Cohort, plans: DataFrame, dropped: DataFrame | None = None) -> Cohort:
     """The cohort without the rows that ``plan_cuts`` or ``triage`` removes.
 
     The same join removes all rows of the ``dropped`` pairs: no row lies before a null edge.
     """
-    edges = plans.where(SHORTENED).selectExpr(*PAIR, "edge", "decision = 'cut_tail' AS _from_edge")
+    edges = _edges(plans)
     if dropped is not None:
         whole = assign(dropped.select(*PAIR).distinct(), _from_edge="true")
         edges = edges.join(whole, PAIR, "left_anti").unionByName(whole, allowMissingColumns=True)
-    kept = f"_from_edge IS NULL OR IF(_from_edge, {_PLACE} < edge, {_PLACE} >= edge)"
-    events = cohort.pairs.join(cohort.events, edges, "left").where(kept)
+    events = cohort.pairs.join(cohort.events, edges, "left").where(_KEPT)
     return cohort.with_events(events.drop("edge", "_from_edge"))
 
 
+def mark_losses(cohort: Cohort, plans: DataFrame, dropped: DataFrame) -> DataFrame:
+    """All events, with ``is_cut`` and ``is_dropped`` where ``apply_cuts`` would remove them."""
+    whole = assign(dropped.select(*PAIR).distinct(), is_dropped="true")
+    events = cohort.pairs.join(cohort.events, _edges(plans).join(whole, PAIR, "full"), "left")
+    marked = assign(events, is_cut=f"NOT {_KEPT} <=> true", is_dropped="is_dropped <=> true")
+    return marked.drop("edge", "_from_edge")
+
+
 def worth_checking(rules: QcRules) -> str:
     """SQL that tells from its ``omission_rate`` whether truncation might save an outlying pair."""
     responsive = f"omission_rate < {literal(rules.max_omission_rate)}"

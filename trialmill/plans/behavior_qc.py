@@ -85,10 +85,13 @@ class QualityControl:
     def subject_states(self) -> DataFrame:
         return retention.subject_states(self.screening.subjects, self.ledger, self.tasks)
 
+    def retained_cohort(self) -> Cohort:
+        """What is ready for analysis: truncated, and not excluded."""
+        return apply_cuts(self.screening.cohort, self.screening.triage, dropped=self.ledger)
+
     def retained_events(self) -> DataFrame:
-        """The distinct events that are ready for analysis: truncated, and not excluded."""
-        kept = apply_cuts(self.screening.cohort, self.screening.triage, dropped=self.ledger)
-        return distinct_rows(kept.events)
+        """The distinct events of the ``retained_cohort``."""
+        return distinct_rows(self.retained_cohort().events)
 
 
 def write_sheet(version: Version, name: str, scores: DataFrame) -> sheets.Sheet:

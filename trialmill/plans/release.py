@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from trialmill.functions import paths
 from trialmill.functions.sql import assign, literal, named, record
-from trialmill.operators import events, sessions
+from trialmill.operators import changes, events, sessions
 from trialmill.operators.cleaning import EtlRules
 from trialmill.plans.event_etl import parsed_logs, report_runs
 from trialmill.scale.groups import spread
@@ -23,7 +23,14 @@ from trialmill.sinks.run_files import (
     write_run_files,
 )
 from trialmill.sources.delimited import split_files
-from trialmill.sources.event_files import EVENT_TSV, audit_event_files, restore_columns
+from trialmill.sources.deliveries import unreadable
+from trialmill.sources.event_files import (
+    EVENT_TSV,
+    audit_event_files,
+    parse_event_files,
+    records_as_written,
+    restore_columns,
+)
 from trialmill.sources.schemas import EVENT_FILE
 from trialmill.sources.study import Study
 
@@ -90,6 +97,24 @@ def _data_dictionary(version: Version) -> DataFrame:
     )
 
 
+def write_change_log(study: Study, output: Output) -> DataFrame:
+    """Write and return the ``changed_events`` that the delivered event files would cause.
+
+    Beside them go ``changed_cells``, ``changes_by_run`` and ``unreadable_files``. The stored events
+    stay as they are.
+    """
+    parsed = stage(parse_event_files(study["event_files"], study.catalog))
+    pairs = stage(changes.compare_events(study["task_events"], records_as_written(parsed, study.catalog)))
+    findings = {
+        "changes_by_run": changes.changes_by_run(pairs),
+        "changed_cells": changes.changed_cells(pairs),
+        "unreadable_files": unreadable(parsed).distinct(),
+    }
+    with output.publish() as version:
+        by_run = version.write_tables(findings)["changes_by_run"]
+        return version.write_table("changed_events", changes.changed_events(pairs, by_run))
+
+
 def take_inventory(study: Study, output: Output) -> DataFrame:
     """Write and return the ``inventory`` of a study's sessions, and write ``uncounted_paths``."""
     catalog = study.catalog

@@ -1,13 +1,14 @@
-"""The scan-quality summary: from per-scan JSON reports to statistics and motion exclusions."""
+"""From per-scan JSON reports to statistics, motion exclusions and the scanner's drift."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 from trialmill.functions.sql import is_one_of
+from trialmill.operators import drift
 from trialmill.operators import scan_quality as quality
 from trialmill.scale.staging import concurrently, stage
-from trialmill.settings import ScanRules
+from trialmill.settings import DriftRules, ScanRules
 from trialmill.sinks.outputs import Output
 from trialmill.sources.deliveries import unreadable
 from trialmill.sources.scan_reports import read_scans
@@ -48,3 +49,16 @@ def run_scan_quality(
             reports.sparkSession, write_task_means, write_statistics, write_histograms, write_lists
         )
     return task_means
+
+
+def report_drift(
+    reports: DataFrame, catalog: Catalog, output: Output, rules: DriftRules = DriftRules()
+) -> DataFrame:
+    """Write and return the ``daily_figures``, and write ``outlying_scans`` and ``unreadable_reports``."""
+    scans = stage(read_scans(reports))
+    values = stage(drift.with_scan_days(quality.quality_values(scans, catalog), reports))
+    days = drift.baselines(values, rules)
+    lists = {"outlying_scans": drift.outlying_scans(values, days, rules), "unreadable_reports": unreadable(scans)}
+    with output.publish() as version:
+        outliers = version.write_tables(lists)["outlying_scans"]
+        return version.write_table("daily_figures", drift.daily_figures(days, outliers, rules))

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trialmill.models import classifiers
-from trialmill.models.discounting import fit_choice_models
+from trialmill.models import classifiers, components
 from trialmill.models.clusters import cluster_subjects
+from trialmill.models.diffusion import fit_diffusion_models
+from trialmill.models.discounting import fit_choice_models
 from trialmill.operators import behavior, estimates
+from trialmill.plans.behavior_qc import QualityControl
+from trialmill.plans.effects import report_effects
 from trialmill.plans.training import train_and_score
 from trialmill.queries.common import cohort_in, output_at
 from trialmill.sources.scan_reports import read_scans
@@ -20,6 +23,11 @@ def condition_contrasts(spark: SparkSession, folder: str) -> DataFrame:
     return behavior.condition_contrasts(cohort_in(spark, folder))
 
 
+def task_effect_report(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Size and certainty of each effect in the cohort, before and after quality control."""
+    return report_effects(QualityControl.of(Study(spark, folder)), output_at(spark, output))
+
+
 def survey_scale_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each subject's mean answer on each scale of the questionnaire."""
     return behavior.scale_scores(cohort_in(spark, folder), Study(spark, folder)["survey_codebook"])
@@ -60,6 +68,25 @@ def discount_choice_model(spark: SparkSession, folder: str) -> DataFrame:
     return fit_choice_models(cohort_in(spark, folder))
 
 
+def diffusion_model_fit(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Each subject's processing speed, caution and non-decision time per task. Writes ``parameters``."""
+    with output_at(spark, output).publish() as version:
+        return version.write_table("parameters", fit_diffusion_models(cohort_in(spark, folder)))
+
+
+def behavior_components(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    n_components: int = components.N_COMPONENTS,
+) -> DataFrame:
+    """Each subject's scores on the principal components of all retained measures. Writes ``measures``."""
+    retained = QualityControl.of(Study(spark, folder)).retained_cohort()
+    found = components.principal_components(components.all_measures(retained), n_components)
+    with output_at(spark, output).publish() as version:
+        return version.write_tables({"scores": found.scores, "measures": found.measures})["scores"]
+
+
 def scan_failure_classifier(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:

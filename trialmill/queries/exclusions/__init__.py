@@ -8,7 +8,9 @@ from trialmill.functions.sql import assign, named
 from trialmill.operators import exclusions, retention, scan_quality
 from trialmill.plans import behavior_qc
 from trialmill.plans.behavior_qc import QualityControl
+from trialmill.plans.erasure import StudyStore
 from trialmill.plans.ledger_store import LedgerStore, compare
+from trialmill.plans.lineage import trace_rows
 from trialmill.plans.whole_study import run_study
 from trialmill.queries.common import folder_for, output_at
 from trialmill.scale.staging import concurrently
@@ -35,6 +37,11 @@ def study_end_to_end(spark: SparkSession, folder: str, output: str | None = None
     return run_study(Study(spark, folder), folder_for(spark, output))
 
 
+def trial_lineage(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """What becomes of every logged row on its way to the analysis. Writes counts per task and fate."""
+    return trace_rows(Study(spark, folder), output_at(spark, output))
+
+
 def scan_review_sheet(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Exclusion flags from the visual scan checks. Writes ``unidentified_reviews``."""
     reviews = Study(spark, folder)["scan_reviews"]
@@ -62,6 +69,14 @@ def cascade_exclusions(spark: SparkSession, folder: str) -> DataFrame:
     return exclusions.cascade_exclusions(flags, study.catalog.behavior_tasks)
 
 
+def erase_subjects(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Store a copy of the study, erase the subjects whom raters drop in full, and count what is left."""
+    store = StudyStore(spark, folder_for(spark, output))
+    if not store.versions.exists():
+        store.fill(Study(spark, folder))
+    return store.erase(cascade_exclusions(spark, folder).where(f"reason = '{exclusions.MOST_TASKS_MISSING}'"))
+
+
 def exclusion_ledger(
     spark: SparkSession, folder: str, output: str | None = None, rules: QcRules = QcRules()
 ) -> DataFrame:

@@ -1,3 +1,3 @@
--- uses: truncated_events, exclusion_ledger
+-- uses: retained_cohort
 SELECT run_id, row_idx, worker_id, task, onset, duration, response_time, trial_type, key_press
-FROM truncated_events ANTI JOIN exclusion_ledger USING (worker_id, task)
+FROM retained_cohort

@@ -39,6 +39,11 @@ def session_inventory(spark: SparkSession, folder: str, output: str | None = Non
     return release.take_inventory(Study(spark, folder), output_at(spark, output))
 
 
+def event_release_diff(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The events that the delivered files would add, remove or alter, and in which columns."""
+    return release.write_change_log(Study(spark, folder), output_at(spark, output))
+
+
 def build_design_matrices(
     spark: SparkSession,
     folder: str,

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from trialmill.models.motion_effects import fit_motion_effects
 from trialmill.operators import scan_quality as quality
 from trialmill.operators.estimates import approx_percentiles
-from trialmill.plans.scan_quality import run_scan_quality
+from trialmill.plans.scan_quality import report_drift, run_scan_quality
 from trialmill.queries.common import cohort_in, output_at
 from trialmill.scale.staging import checkpoint, stage
+from trialmill.settings import DriftRules
 from trialmill.sources.deliveries import unreadable
 from trialmill.sources.scan_reports import ALL_METRICS, MOTION_METRICS, read_all_metrics, read_scans
 from trialmill.sources.study import Study
@@ -81,6 +82,14 @@ def scan_metric_profile(
     return quality.metric_profile(scans, scan_types, metrics)
 
 
+def scanner_drift_report(
+    spark: SparkSession, folder: str, output: str | None = None, rules: DriftRules = DriftRules()
+) -> DataFrame:
+    """The days whose image quality departs from that of the four weeks before. Writes outlying scans."""
+    study = Study(spark, folder)
+    return report_drift(study["scan_reports"], study.catalog, output_at(spark, output), rules)
+
+
 def motion_exclusions(spark: SparkSession, folder: str) -> DataFrame:
     """The functional scans with too much head motion."""
     moving = quality.moving_scans(*_scans(spark, folder, MOTION_METRICS))

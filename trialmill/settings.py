@@ -70,3 +70,16 @@ class ScanRules:
     max_fd_mean: float = 0.5
     max_dvars_std: float = 1.2
     n_bins: int = 30
+
+
+@dataclass(frozen=True)
+class DriftRules:
+    """How a day's scans are compared with earlier ones.
+
+    baseline_days: the number of calendar days before a day that make up its baseline.
+    drift_limit: a scan is outlying beyond so many of the baseline's spreads, and a day's median
+        has drifted beyond so many standard errors.
+    """
+
+    baseline_days: int = 28
+    drift_limit: float = 3.0

@@ -73,6 +73,12 @@ def event_rows(parsed: DataFrame) -> DataFrame:
     return restore_columns(rows)
 
 
+def records_as_written(parsed: DataFrame, catalog: Catalog) -> DataFrame:
+    """The records that name a subject, each once and with no column restored."""
+    once = parsed.where(f"worker_id IS NOT NULL AND task = {_named_tasks(catalog)}[0]")
+    return once.selectExpr("path AS run_id", "row_idx", *EVENT_FILE)
+
+
 def restore_columns(rows: DataFrame) -> DataFrame:
     """Work out again what event files leave out: stop tasks' outcome, and attention conditions."""
     restored = {task: {"correct": KEY_IS_CORRECT} for task in STOP_TASKS}

@@ -26,7 +26,8 @@ class Study:
     ):
         self.spark = spark
         self._folder = escape_glob(str(folder).rstrip("/"))
-        self._tables = dict(overrides or {})
+        self._overrides = overrides or {}
+        self._tables = dict(self._overrides)
 
     def __getitem__(self, name: str) -> DataFrame:
         """A table. Its files are listed once, so all steps of a job see the same rows."""
@@ -35,6 +36,12 @@ class Study:
             self._tables[name] = reader.parquet(f"{self._folder}/{name}.parquet")
         return self._tables[name]
 
+    def with_all_columns(self, name: str) -> DataFrame:
+        """A table with the columns that no job reads as well, for copying it."""
+        if name in self._overrides:
+            return self._overrides[name]
+        return self.spark.read.option("mergeSchema", True).parquet(f"{self._folder}/{name}.parquet")
+
     def stream(self, name: str, batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataFrame:
         """A table as a stream of the files that it has and gains."""
         reader = self.spark.readStream.schema(ddl(TABLES[name]))
