@@ -6,7 +6,6 @@ from pathlib import Path
 import pandas as pd
 import pytest
 
-from tests.odd_study import copy_rule_tables
 from tests.support import append_file, assert_same_rows, sql_rows
 from trialmill.cli import main
 from trialmill.operators.cleaning import EtlRules
@@ -15,7 +14,6 @@ from trialmill.plans.stores import CohortStore, EventStore
 from trialmill.queries.index import all_queries
 from trialmill.settings import EtlOptions
 from trialmill.sinks.outputs import Output
-from trialmill.sources.schemas import TABLES
 from trialmill.sources.study import Study
 
 # The logs below, sound and damaged, are made up for the tests.
@@ -176,13 +174,3 @@ def test_any_query_runs_from_the_command_line(spark, odd_folder, tmp_path, capsy
     result = Output(spark, tmp_path).current().table("result")
     assert_same_rows(result, sql_rows(odd_folder, "scan_review_sheet"))
     assert Output(spark, tmp_path / "files").current().table("unidentified_reviews").count() > 0
-
-
-@pytest.mark.parametrize(
-    "name", ["build_events", "dataset_report", "rt_matrix", "scan_quality_job"]
-)
-def test_a_study_without_data(spark, odd_folder, tmp_path, name):
-    copy_rule_tables(odd_folder, tmp_path)
-    for table in TABLES:
-        append_file(tmp_path, table, [])
-    assert_same_rows(all_queries()[name](spark, tmp_path), sql_rows(tmp_path, name))

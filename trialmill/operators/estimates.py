@@ -56,13 +56,17 @@ def approx_cohort_counts(cohort: Cohort) -> DataFrame:
         for name, column in counted.items()
     }
     estimates = {name: f"hll_sketch_estimate(hll_union_agg({name}))" for name in counted}
+    cell = ["task", "recording_month"]
+    # The blank cell gives a cohort without events its grand total too, and counts in no other row.
+    blank = cohort.events.sparkSession.range(1, numPartitions=1).drop("id")
     counts = (
         cohort.events.groupBy("task", *named(recording_month=utc_month("recorded_at")))
         .agg(*named(**sketches))
-        .cube("task", "recording_month")
-        .agg(*named(**estimates))
+        .unionByName(blank, allowMissingColumns=True)
+        .cube(*cell)
+        .agg(*named(**estimates, shown="count(n_runs) > 0 OR grouping_id() = 3"))
     )
-    return counts.fillna("all", ["task", "recording_month"])
+    return counts.where("shown").drop("shown").fillna("all", cell)
 
 
 def _poisson_weight(uniform: str) -> str:
