@@ -6,7 +6,7 @@
 import pytest
 
 from tests.odd_study import lines, run_rows, write_study
-from tests.support import worked_out
+from tests.support import day, worked_out
 from trialmill.tasks import BEHAVIOR_TASKS
 
 MOTOR = "motorSelectiveStop"
@@ -75,6 +75,8 @@ def look(spark, data_dir, tmp_path_factory):
         for task, rows in tasks.items()
         for event in run_rows(name, task, [usual | row for row in rows])
     ]
+    late = {("most/stroop/1", 3), ("most/stroop/1", 4), ("s1/DPX/1", 0)}
+    events = [e | {"received_at": day(60 if (e["run_id"], e["row_idx"]) in late else 59.9)} for e in events]
     rated = [("s7", task, RATED) for task in ("ANT", "DPX", "stroop", "WATT")] + [("s999", "ANT", RATED)]
     folder = write_study(
         tmp_path_factory.mktemp("cohort"),
@@ -90,7 +92,8 @@ def look(spark, data_dir, tmp_path_factory):
     )
     names = """triage_outliers truncation_audit flag_missing exclusion_ledger cell_status
         exclusion_matrix retained_tasks dataset_completeness task_retention dataset_report
-        write_qc_state combined_exclusions"""
+        write_qc_state combined_exclusions refresh_exclusion_ledger retained_events
+        rescore_after_truncation triage_threshold_sweep exclusion_ledger_corrected"""
     return worked_out(spark, folder, names)
 
 
@@ -204,3 +207,55 @@ def test_three_sources_of_exclusions_are_combined(look):
         ("s999", True, True, True, 3),
         ("unknown", True, False, False, 1),
     ]
+
+
+def test_events_that_come_after_the_freeze_add_and_lift_flags(look):
+    columns = "worker_id task reason stage_before stage_after n_new_events"
+    assert look("refresh_exclusion_ledger", columns, change="added") == [
+        ("most", "stroop", NONRESPONSE, None, "behavior", 2)
+    ]
+    assert look("refresh_exclusion_ledger", columns, change="lifted") == [
+        ("s1", "DPX", "missing_beh_data", "behavior", None, 1)
+    ]
+    assert look("refresh_exclusion_ledger", "n_new_events", change="standing") == [(0,)] * 22
+
+
+def test_retained_events_lack_cut_tails_and_excluded_pairs(look):
+    def kept(worker_id, task):
+        return [n for (n,) in look("retained_events", "row_idx", worker_id=worker_id, task=task)]
+
+    assert kept("cut_half", "stroop") == kept("cards", "CCTHot") == [0, 1, 2, 3]
+    assert kept("half", "stroop") == [0, 1, 2, 3, 4, 5]
+    assert kept("unknown", "WATT") == [0, 1, 2]
+    assert kept("cut_more", "stroop") == kept("unknown", "ANT") == kept("s7", "CCTHot") == []
+
+
+def test_only_cut_pairs_change_their_scores(look):
+    columns = "worker_id value value_before"
+    assert look("rescore_after_truncation", columns, metric="omission_rate", was_cut=True) == [
+        ("cards", 0, 0.4),
+        ("cut_half", 0, 0.375),
+        ("cut_more", 0, 0.4),
+        ("money", 0, 0.4),
+    ]
+    assert ("most", 0.6, 0.6) in look("rescore_after_truncation", columns, task="stroop")
+    assert not look("rescore_after_truncation", columns, worker_id="all_cut", task=MOTOR)
+
+
+def test_longer_streaks_cut_less(look):
+    columns = "streak_length n_outlier_pairs n_unusable n_cut rows_removed"
+    assert look("triage_threshold_sweep", columns, task="stroop", outlier_threshold=4) == [
+        (2, 4, 1, 2, 10),
+        (3, 4, 1, 2, 10),
+        (5, 4, 1, 0, 0),
+    ]
+    assert look("triage_threshold_sweep", "n_outlier_pairs", task="twoByTwo") == [(0,)] * 9
+
+
+def test_corrected_rules_change_four_flags(look):
+    assert look("exclusion_ledger_corrected", "worker_id reason", in_corrected=False) == [("all_cut", NONRESPONSE)]
+    assert look("exclusion_ledger_corrected", "worker_id reason", in_original=False) == [
+        ("all_cut", "less_than_25_percent_stop_sucess_rate"),
+        ("cards", "truncated_more_than_half_data"),
+        ("money", "truncated_more_than_half_data"),
+    ]

@@ -98,7 +98,7 @@ def look(spark, data_dir, tmp_path_factory):
         later_choice_rate response_distribution score_tasks cohort_summary rt_matrix
         condition_contrasts split_half_reliability survey_scale_scores event_timing_audit
         scan_event_files merge_event_files scan_model_exclusions quality_stats quality_across_tasks
-        scan_metric_profile"""
+        scan_metric_profile distinct_conditions accuracy_matrix"""
     return worked_out(spark, folder, names)
 
 
@@ -170,6 +170,25 @@ def test_the_sheet_has_the_cohorts_summary_above_its_subjects(look):
     ]
 
 
+def test_levels_are_fixed_or_found_in_the_cohort(look):
+    assert look("distinct_conditions", "level", task="stopSignal") == [("go",), ("stop_failure",)]
+    assert look("distinct_conditions", "level", task="WATT") == [("PA_with_intermediate",)]
+    assert len(look("distinct_conditions", "level", task="ANT")) == 4
+    assert not look("distinct_conditions", "level", task="DPX")
+
+
+def test_the_accuracy_sheet_has_a_line_for_each_subject(look):
+    columns = "row_order row_label stroop_congruent_acc discountfix_largerlaterpercentage"
+    assert look("accuracy_matrix", columns) == [
+        (0, "overall_mean", 0.833333, 0.25),
+        (1, "overall_std", 0.288675, None),
+        (2, "s1", 0.5, 0.25),
+        (3, "s10", 1, None),
+        (4, "s2", 1, None),
+        (5, "s4", None, None),
+    ]
+
+
 def test_contrasts_are_differences_of_means(look):
     assert look("condition_contrasts", "contrast mean_first mean_second effect", worker_id="s1") == [
         ("ant_conflict", 0.8, 0.2, 0.6),
