@@ -1,5 +1,7 @@
 # All sites and pages here are made up for the tests.
+import random
 import re
+from collections import Counter
 from html import unescape
 
 import pytest
@@ -35,6 +37,15 @@ def unmarked(html):
         ("<h1>T</h1><article><p>text</article><div id=comments><article>x</article></div>", ["T", "text"]),
         ("<form class='has-sidebar'><h1>T</h1><p>text</p><div class=sidebar>x</div></form>", ["T", "text"]),
         ("<div><a href=/>Home</a></div><div><h1>T</h1><p>long text</div><div>x</div>", ["T", "long text"]),
+        ('<div class="content-sidebar-wrap"><article><p>text</article><aside>x</aside></div>', ["text"]),
+        ("<form><nav>x</nav><div class=sidebar-wrap><article><p>text</article></div></form>", ["text"]),
+        ('<h1>A title</h1><article class="post tag-social-media social"><p>a</article>', ["A title", "a"]),
+        ('<article><section id="related-work">a</section><h2 id="baking-cookies">b</h2>', ["a", "b"]),
+        ("<article><section id=cookies>a</section><h2 id=ads>b</h2><ol id=comments>x</ol>", ["a", "b"]),
+        ("<div><p>a longer text</div><aside><article>teaser</article></aside>", ["a longer text"]),
+        ("<article>a</article><div class=comment-list><article>a long comment</article></div>", ["a"]),
+        ("<nav data-u=/x/>x</nav><p>a<svg/>b<svg k='/>'/>c<svg k=v />d", ["abcd"]),
+        pytest.param(f"a&#{'9' * 5000};&#{'0' * 5000}66;&#x{'f' * 5000};", ["a\ufffdB\ufffd"], id="references"),
     ],
 )
 def test_blocks_of_one_page(html, expected):
@@ -67,6 +78,22 @@ def test_what_recurs_on_a_host_is_deleted_there_and_only_there(spark):
     assert {result[n]["text"] for n in (20, 21, 30, 37)} == {whole}
 
 
+def test_deleted_subtrees_are_those_that_a_plain_count_finds(spark):
+    rng = random.Random(1)
+    hosts = ["large"] * 200 + ["small"] * 12 + ["tiny"] * 2
+    boxes = [sorted({int(rng.paretovariate(0.4)) for _ in range(4)}) for _ in hosts]
+    n_pages = Counter((host, box) for host, own in zip(hosts, boxes) for box in own)
+
+    def page(n):
+        return "".join(f"<div><p>box {box}<p>of {box}</div>" for box in boxes[n]) + f"<section>{prose(n, 60)}"
+
+    rows = [(n, f"https://{host}.example/{n}", page(n)) for n, host in enumerate(hosts)]
+    for n, row in by_id(extract_text(pages_of(spark, rows)), "page_id").items():
+        rare = [box for box in boxes[n] if n_pages[hosts[n], box] < max(3, 0.02 * hosts.count(hosts[n]))]
+        assert row["text"] == "\n".join([*(f"box {box}\nof {box}" for box in rare), prose(n, 60)])
+        assert (row["n_template_blocks"], row["n_marked_blocks"]) == (2 * (len(boxes[n]) - len(rare)), 0)
+
+
 def test_odd_pages(spark):
     deep = "<div>a" * 20_000
     rows = [(1, None, None), (2, "", ""), (3, "no url", deep), (None, "x", "b"), (None, "x", "b")]

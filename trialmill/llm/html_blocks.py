@@ -36,6 +36,9 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# A slash at the end of an unquoted value belongs to the value.
+_SELF_CLOSING = re.compile(r"""(?:[^=]|=\s*+(?>"[^"]*+"|'[^']*+'|\S*+))*/""")
+_LONG_REFERENCE = re.compile(r"&#([0-9]{8,})")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -43,12 +46,13 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 class Element:
     """An element that holds the blocks from ``first`` up to ``end``.
 
-    ``names`` are its class, id and role, and ``path`` stands for the tags and classes that lead to
+    ``names`` are its classes and roles, and ``path`` stands for the tags and classes that lead to
     it. ``digest`` covers the tags and texts of its subtree, but no attributes.
     """
 
     tag: str
     names: str = ""
+    id: str = ""
     path: int = 0
     hidden: bool = False
     first: int = 0
@@ -95,7 +99,7 @@ class Page:
 
     def _add_text(self, text: str) -> None:
         if not self._open[-1].hidden:
-            self._texts.append(unescape(text))
+            self._texts.append(_decode(text))
             self._link_chars += self._in_link and len(self._texts[-1].strip())
 
     def _start_tag(self, tag: str, attributes: str) -> None:
@@ -111,10 +115,10 @@ class Page:
         hidden = bool(hidden or parent.hidden)
         if not hidden:
             self._end_block()
-        if tag not in _EMPTY and not attributes.endswith("/"):
-            names = " ".join(values[name] for name in ("class", "id", "role", "itemprop") if name in values)
+        if tag not in _EMPTY and not (attributes.endswith("/") and _SELF_CLOSING.fullmatch(attributes)):
+            names = " ".join(values[name] for name in ("class", "role", "itemprop") if name in values)
             path = hash((parent.path, tag, values.get("class")))
-            self._open.append(Element(tag, names, path, hidden, len(self.blocks)))
+            self._open.append(Element(tag, names, values.get("id", ""), path, hidden, len(self.blocks)))
             self._open_tags[tag] += 1
 
     def _end_tag(self, tag: str) -> None:
@@ -145,6 +149,13 @@ class Page:
         return element.tag
 
 
+def _decode(text: str) -> str:
+    """Decode character references. Eight digits lie beyond Unicode, and Python refuses very many."""
+    if "&" not in text:
+        return text
+    return unescape(_LONG_REFERENCE.sub(lambda found: f"&#0{found[1].lstrip('0')[:8]}", text))
+
+
 def digest_of(text: str) -> int:
     """A hash that fits a signed 64-bit column."""
     return xxh3_64_intdigest(text.encode()) - (1 << 63)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Callable, Iterable
+from functools import lru_cache
 from itertools import accumulate
 
 from trialmill.llm.html_blocks import Element, Page
@@ -14,15 +15,21 @@ FURNITURE, ARTICLE, UNCLEAR = range(3)
 
 # Tags, and words in class names, ids and roles, by which pages mark what is not their article.
 _FURNITURE_TAGS = {"aside", "dialog", "footer", "form", "menu", "nav"}
-_FURNITURE_NAMES = re.compile(
-    r"""(?<![a-z])(?<!has-)(?<!with-)(?<!no-)
-    (?: ads? | advert[a-z]* | banner | breadcrumbs? | comments? | complementary | consent
-      | contentinfo | cookies? | footer | masthead | menu | modal | nav | navbar | navigation
-      | newsletter | notice | pagination | popup | promo | related | replies | share | sidebar
-      | social | sponsor[a-z]* | subscribe | widget )(?![a-z])""",
-    re.VERBOSE,
+_INTRUDING_WORDS = frozenset("ad ads advert adverts advertisement advertising comment comments replies".split())
+_FURNITURE_WORDS = _INTRUDING_WORDS | frozenset(
+    """banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies footer masthead
+    menu modal nav navbar navigation newsletter notice pagination popup promo related share sidebar
+    social sponsor sponsored subscribe widget""".split()
 )
-_HEADER_NAME = re.compile(r"(?<![a-z])(?<!entry-)(?<!post-)(?<!article-)header(?![a-z])")
+_HEADER_WORDS = frozenset(["header"])
+# Words that may stand beside those in a name. Any other shows that the name is about something else.
+_LAYOUT_WORDS = frozenset(
+    """area articles bar block body bottom box button buttons container form global icons inline inner
+    item items left links list main page panel posts primary respond right secondary section side signup
+    site slot stories text thread top unit wrap wrapper""".split()
+)
+_NAME_WORD = re.compile("[a-z]+")
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 
 Total = Callable[[Element], int]
 
@@ -67,24 +74,49 @@ def _is(element: Element, *kinds: str) -> bool:
     return element.tag in kinds or not set(kinds).isdisjoint(element.names.split())
 
 
+@lru_cache(4096)
+def _says(names: str, words: frozenset[str]) -> bool:
+    """Whether a name has one of the ``words``, and none that makes it a slug like ``related-work``."""
+    for name in names.split():
+        own = set(_NAME_WORD.findall(name))
+        if own & words and own <= words | _FURNITURE_WORDS | _LAYOUT_WORDS:
+            return True
+    return False
+
+
 def _furniture(page: Page) -> list[bool]:
-    """Whether each block is in a marked element, unless that wraps the page's whole content."""
-    size = _total(len(block.text) for block in page.blocks)
+    """Whether each block is in a marked element, unless that is the article or lies around it."""
+    n_blocks = len(page.blocks)
+    size = _total(len(block.text) - block.link_chars for block in page.blocks)
     titles = _total(block.parent.tag == "h1" for block in page.blocks)
-    content = [each for each in page.elements if each.tag in ("article", "main")]
-    in_content = _covered(content, len(page.blocks))
+    content = [each for each in page.elements if _is(each, "article", "articlebody", "main")]
+    in_content = _covered(content, n_blocks)
+    in_article = _covered((each for each in content if not _is(each, "main")), n_blocks)
+
+    def intrudes(element: Element) -> bool:
+        return _says(f"{element.names} {element.id}", _INTRUDING_WORDS)
 
     def marked(element: Element) -> bool:
-        if element.tag in _FURNITURE_TAGS or _FURNITURE_NAMES.search(element.names):
-            return element.tag not in ("html", "body", "main")
-        is_header = element.tag == "header" or _HEADER_NAME.search(element.names)
-        return bool(is_header) and not in_content[element.first]
+        if element.tag in _HEADINGS or element.tag in ("html", "body", "main"):
+            return False
+        # Within an article, ids are anchors that are made from its own headings.
+        names = element.names if in_article[element.first] else f"{element.names} {element.id}"
+        if element.tag in _FURNITURE_TAGS or _says(names, _FURNITURE_WORDS) or intrudes(element):
+            return True
+        return (element.tag == "header" or _says(names, _HEADER_WORDS)) and not in_content[element.first]
 
     def wraps(element: Element) -> bool:
         return titles(element) > 0 and 2 * size(element) > size(page.elements[-1])
 
-    found = (each for each in page.elements if marked(each) and not wraps(each))
-    return _covered(found, len(page.blocks))
+    found = [each for each in page.elements if marked(each) and not wraps(each)]
+    # Comments and teasers are articles too. The page's own outweighs all prose outside the marks.
+    outside = zip(page.blocks, _covered(found, n_blocks))
+    unmarked = sum(len(block.text) - block.link_chars for block, out in outside if not out and block.parent.tag != "h1")
+    intruding = _covered(filter(intrudes, found), n_blocks)
+    article = max((each for each in content if not intruding[each.first]), key=size, default=None)
+    if article and size(article) > unmarked:
+        found = [each for each in found if not each.first <= article.first < article.end <= each.end]
+    return _covered(found, n_blocks)
 
 
 def _marked_articles(page: Page, size: Total, title: int) -> list[Element]:

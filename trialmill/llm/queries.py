@@ -94,13 +94,14 @@ def training_chats(spark: SparkSession, folder: str) -> DataFrame:
     """The conversations that are no snapshot of another, in ChatML, with their trained spans."""
     spans = "array_join(transform(trained_spans, s -> concat(s.start, ':', s.end)), ',')"
     rendered = chats.render_maximal(table(spark, folder, "conversations"))
-    return rendered.withColumn("trained_spans", F.expr(spans))
+    return rendered.withColumn("trained_spans", F.expr(spans)).drop("part")
 
 
 def main_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The article of each web page, and how many of its blocks were its site's template."""
     return site_templates.extract_text(table(spark, folder, "pages")).selectExpr(
-        "page_id", "url", "text", "bigint(length(text)) AS n_chars", "n_blocks", "n_template_blocks"
+        *("page_id", "url", "text", "bigint(length(text)) AS n_chars"),
+        *("n_blocks", "n_template_blocks", "n_marked_blocks"),
     )
 
 

@@ -40,12 +40,13 @@ WITHIN_ARTICLE = Recurrence(pages=5, share=0.5)
 def extract_text(
     pages: DataFrame, around: Recurrence = AROUND_ARTICLE, within: Recurrence = WITHIN_ARTICLE
 ) -> DataFrame:
-    """``page_id``, ``url``, ``text``, ``n_blocks`` and ``n_template_blocks`` of every row.
+    """``page_id``, ``url``, ``text``, ``n_blocks``, and how many of these each step removed.
 
+    ``n_template_blocks`` recur on the host. ``n_marked_blocks`` do not, and went by their markup.
     The text has one line per remaining block, with character references decoded and one blank for
     each run of white space. Null ``html`` gives an empty text. A page without a host has no
     template. Repeated rows stay repeated, and copies of a page count as one page of their host.
-    Other columns are ignored.
+    Other columns are ignored, a page of any length is read whole, and an empty table gives no rows.
     """
     # This tells apart rows whose ids are null or equal, but whose pages differ.
     version = "concat_ws(':', page_id, xxhash64(url, html))"
@@ -71,6 +72,7 @@ def extract_text(
         "text",
         "size(blocks) AS n_blocks",
         "coalesce(array_size(deleted), 0) AS n_template_blocks",
+        f"size(filter({remaining}, n -> get(blocks, n) IS NULL)) - 1 AS n_marked_blocks",
     )
 
 
