@@ -21,9 +21,6 @@ from trialmill.scale.groups import Groups
 from trialmill.scale.staging import stage
 from trialmill.scale.windows import RunningSum, Total, Windows
 
-# A conversation with more turns is rendered as several rows, so that no row grows without limit.
-TURNS_PER_PART = 4096
-
 _LAST_NUMBER = (1 << 63) - 1
 # The hash of a prefix is four sums of 32 bits per turn, each keyed by the place of the turn.
 _LANES = {f"lane_{n}": f"shiftright(xxhash64({n}, n_turns, digest), 32)" for n in range(4)}
@@ -31,28 +28,42 @@ _LANES = {f"lane_{n}": f"shiftright(xxhash64({n}, n_turns, digest), 32)" for n i
 
 @dataclass(frozen=True)
 class Template:
-    """What stands around each turn, by default ChatML, and whose turns a model is trained on."""
+    """What stands around each turn, by default ChatML, and whose turns a model is trained on.
+
+    No role or text can forge a turn. Each of the ``markers`` in them gets a backslash after its
+    first character, and ``after_role`` within a role becomes a blank.
+    """
 
     before_role: str = "<|im_start|>"
     after_role: str = "\n"
     after_text: str = "<|im_end|>\n"
     trained_roles: tuple[str, ...] = ("assistant",)
+    markers: tuple[str, ...] = ("<|im_start|>", "<|im_end|>")
+
+    def escaped(self, text: str) -> str:
+        for marker in self.markers:
+            broken = marker[:1] + "\\" + marker[1:]
+            text = f"replace({text}, {literal(marker)}, {literal(broken)})"
+        return text
 
 
 def render_maximal(
-    turns: DataFrame, template: Template = Template(), turns_per_part: int = TURNS_PER_PART
+    turns: DataFrame, template: Template = Template(), turns_per_part: int | None = None
 ) -> DataFrame:
     """Render the conversations that ``maximal_conversations`` retains.
 
-    A row has ``conv_id``, ``part`` (from 0), ``n_turns``, ``text`` and ``trained_spans``: where the
-    trained turns start and end, in code points, each with its closing marker.
+    A row has ``conv_id``, ``part``, ``n_turns``, ``text`` and ``trained_spans``: where the trained
+    turns start and end, in code points, each with its closing marker. A conversation of any length
+    is one row with part 0, unless ``turns_per_part`` is given. An empty table gives no rows.
     """
     turns, groups = _prepared(turns)
+    role = template.escaped(f"replace(role, {literal(template.after_role)}, ' ')")
+    said = record(place="place", role=role, text=template.escaped("text"))
 
     def gather(rows: DataFrame, windows: Windows) -> DataFrame:
         numbered = windows.annotate(rows, place=RunningSum("1"))
-        parts = numbered.groupBy("conv_id", *named(part=f"(place - 1) DIV {turns_per_part}"))
-        return parts.agg(*named(turns="sort_array(collect_list(struct(place, role, text)))"))
+        parts = numbered.groupBy("conv_id", *named(part=f"(place - 1) DIV {turns_per_part or _LAST_NUMBER}"))
+        return parts.agg(*named(turns=f"sort_array(collect_list({said}))"))
 
     retained = groups.join(turns, _maximal(turns, groups).select("conv_id"), "left_semi")
     closed = f"concat(said.text, {literal(template.after_text)})"
