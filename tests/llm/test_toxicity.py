@@ -1,11 +1,16 @@
 # The insults and threats here are nonsense words, made up for the tests.
+import math
 import random
+from collections import Counter
 
+import numpy as np
 import pytest
+import regex
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashes
 from tests.support import rows_of, stored_rows
 from trialmill.llm import queries, toxicity
+from trialmill.llm.word_splits import SPLIT_PATTERN
 
 CATEGORIES = ["insult", "threat", "toxic"]
 
@@ -56,6 +61,53 @@ def test_a_category_that_can_only_be_memorised_earns_no_trust(spark):
     assert not never.model.term_weights.any()
 
 
+def plain_windows(text, terms):
+    """The features of each window of a text."""
+    words, half = regex.findall(SPLIT_PATTERN, (text or "").lower()), toxicity.WINDOW_WORDS // 2
+    for start in range(0, max(len(words) - half, 1), half):
+        own = [word.strip() for word in words[start : start + 2 * half]]
+        counts = Counter(own + [f"{word[:n]}*" for word in own for n in toxicity.STEM_LENGTHS if len(word) > n])
+        yield np.sqrt([counts[term] for term in terms])
+
+
+def plain_probability(model, text, terms, earlier):
+    evidence = max(window @ model.term_weights for window in plain_windows(text, terms))
+    return 1 / (1 + math.exp(-evidence - model.chain_weights @ [1, *earlier]))
+
+
+def test_scores_are_those_of_a_plain_chain_wherever_the_abuse_lies(spark, chain):
+    filler = prose(0, 700).split()
+    texts = [" ".join([*filler[:n], "vexyou", "zorblyx", *filler[n:]]) for n in (0, 127, 255, 383, 640, 700)]
+    texts += [" ".join(filler[:n]) + " vexyou" for n in (127, 128, 255, 256, 384)]
+    result = by_id(toxicity.score(documents(spark, texts + ODD_TEXTS[:-1]), chain))
+    for n, text in enumerate(texts + ODD_TEXTS[:-1]):
+        expected = []
+        for link in chain.links:
+            expected.append(plain_probability(link.model, text, chain.terms, expected))
+        assert [p for _, p in result[n]["probabilities"]] == pytest.approx(expected)
+        assert ("toxic" in result[n]["flagged"]) == (n < len(texts))
+
+
+def test_later_models_learn_from_models_that_never_saw_the_example(spark, monkeypatch):
+    texts, labels = zip(*made_up(5, 120))
+    docs, fits, fit = documents(spark, texts), [], toxicity._fit_to_worst_windows
+
+    def recording_fit(*arguments):
+        fits.append((fit(*arguments), *arguments[3:6]))
+        return fits[-1][0]
+
+    monkeypatch.setattr(toxicity, "_fit_to_worst_windows", recording_fit)
+    monkeypatch.setattr(toxicity, "_MAX_SWEEPS", 2)
+    with pytest.warns(RuntimeWarning, match="did not converge"):
+        chain = toxicity.train_chain(docs, labels_of(spark, labels), ["threat", "toxic"], toxicity.Training(folds=3))
+    examples = sorted(docs.selectExpr("xxhash64(text)", "text").collect())
+    inputs = fits[-1][1]
+    for n, (key, text) in enumerate(examples):
+        model, _, _, seen = fits[key % 3]
+        assert not seen[n]
+        assert inputs[n, 1] == pytest.approx(plain_probability(model, text, chain.terms, []))
+
+
 def test_dropping_keeps_odd_rows_and_all_columns(spark, chain):
     texts = ["vexyou now", "vexyou now", prose(5, 5000) + " vexyou" * 150, "fine", *ODD_TEXTS]
     docs = documents(spark, texts, doc_id=[0, 0, None, None, *range(4, len(texts))])
@@ -76,9 +128,17 @@ def test_held_out_accuracy_on_the_stored_labels(spark, data_dir):
     folder = data_dir / "sf0.1"
     docs = queries.table(spark, folder)
     labels = queries.table(spark, folder, "labels").where("doc_id % 4 != 0")
-    result = by_id(toxicity.score(docs, toxicity.train_chain(docs, labels, ["toxic"])))
-    flagged = {0: [], 1: []}
+    chain = toxicity.train_chain(docs, labels, ["toxic"])
+    texts, held_out = {doc["doc_id"]: doc["text"] for doc in stored_rows(folder, "documents")}, {0: [], 1: []}
     for row in stored_rows(folder, "labels"):
         if row["doc_id"] % 4 == 0:
-            flagged[row["toxic"]].append(bool(result[row["doc_id"]]["flagged"]))
-    assert sum(flagged[1]) > 0.85 * len(flagged[1]) and sum(flagged[0]) < 0.01 * len(flagged[0])
+            held_out[row["toxic"]].append(texts[row["doc_id"]])
+    clean, rng = " ".join(held_out[0]).split(), random.Random(0)
+
+    def share_flagged(label, n_added):
+        starts = (rng.randrange(len(clean) - n_added) for _ in held_out[label])
+        longer = [" ".join([text, *clean[n : n + n_added]]) for text, n in zip(held_out[label], starts)]
+        return np.mean([bool(row["flagged"]) for row in rows_of(toxicity.score(documents(spark, longer), chain))])
+
+    for n_added in (0, 5000):
+        assert share_flagged(1, n_added) > 0.85 and share_flagged(0, n_added) < 0.01

@@ -7,10 +7,15 @@ example nor its copies, so that a later model learns how far to trust them on ne
 
 Terms are lower-case words and their first four and six letters. Spark selects the terms that point
 to each category and scores the corpus. The weights are fitted on a bounded sample.
+
+A text is scored by the worst of its windows, which overlap by half and cover all of it. No amount of
+harmless text can therefore hide abuse. In training, all windows of a harmless example are harmless,
+and a positive example is represented by its worst.
 """
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -29,9 +34,9 @@ from trialmill.scale.groups import spread
 from trialmill.scale.staging import stage
 
 STEM_LENGTHS = (4, 6)
+# A feature is the root of a term's count within a window of so many words and punctuation marks.
+WINDOW_WORDS = 256
 
-# A feature is the root of a term's count per so many words. The padding steadies short texts.
-_PER_WORDS, _PADDING_WORDS = 200, 20
 _MAX_SWEEPS = 100
 
 
@@ -52,11 +57,18 @@ class Training:
 
 
 class _Features(NamedTuple):
-    """The non-zero cells of a matrix of documents by terms."""
+    """The non-zero cells of a matrix of windows by terms, and the text that ``owns`` each window."""
 
     rows: np.ndarray
     columns: np.ndarray
     values: np.ndarray
+    owns: np.ndarray
+
+    def worst(self, term_weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's window with the most evidence, and that evidence."""
+        evidence = np.bincount(self.rows, self.values * term_weights[self.columns], len(self.owns))
+        windows = np.lexsort((evidence, self.owns))[np.cumsum(np.bincount(self.owns)) - 1]
+        return windows, evidence[windows]
 
 
 @dataclass(frozen=True)
@@ -67,8 +79,7 @@ class Model:
     chain_weights: np.ndarray
 
     def predict(self, features: _Features, earlier: np.ndarray) -> np.ndarray:
-        evidence = features.values * self.term_weights[features.columns]
-        return _sigmoid(earlier @ self.chain_weights + np.bincount(features.rows, evidence, len(earlier)))
+        return _sigmoid(earlier @ self.chain_weights + features.worst(self.term_weights)[1])
 
 
 @dataclass(frozen=True)
@@ -98,7 +109,8 @@ class Chain:
 def score(docs: DataFrame, chain: Chain) -> DataFrame:
     """``doc_id``, the ``probabilities`` by category and the ``flagged`` categories of every row.
 
-    A null text is empty. Repeated rows stay repeated, and other columns are ignored.
+    A null text is empty, and a long one counts as its worst window. Repeated rows stay repeated,
+    other columns are ignored, and an empty table gives no rows.
     """
     scored = map_columns(
         docs.select("doc_id", "text"),
@@ -129,7 +141,8 @@ def train_chain(
     """Fit a chain over ``categories``, which are 0/1 columns of ``labels`` beside ``doc_id``.
 
     A null label leaves the row out of that category only. Equal texts are one example, positive if
-    any of them is. A category without positive examples flags nothing.
+    any of them is. A category without positive examples flags nothing. A fit that does not converge
+    gives a ``RuntimeWarning``.
     """
     examples = stage(_examples(docs, labels, categories, training))
     selected = _select_terms(examples, len(categories), training).collect()
@@ -145,7 +158,7 @@ def train_chain(
         for fold in range(training.folds + 1):
             own = [column_of[r.term] for r in selected if (r.category, r.held_out) == (number, fold)]
             seen = labelled & (folds != fold)
-            model = _fit(features, sorted(own), len(terms), known, target, seen, training)
+            model = _fit_to_worst_windows(features, sorted(own), len(terms), known, target, seen, training)
             out_of_fold[folds == fold] = model.predict(features, known)[folds == fold]
         links.append(Link(category, model, *_threshold(out_of_fold[labelled], target[labelled])))
         known = np.column_stack([known, out_of_fold])
@@ -171,7 +184,7 @@ def _examples(
 
 
 def _features(texts: list, terms: pa.Array | None = None) -> tuple[_Features, pa.Array]:
-    """The texts as a matrix over ``terms``, by default over all that they have, and those terms."""
+    """The texts' windows as a matrix over ``terms``, by default over all that they have, and those terms."""
     words, offsets = split_words([(text or "").lower() for text in texts], SPLIT_PATTERN)
     words = words.dictionary_encode()
     whole = pc.utf8_trim_whitespace(words.dictionary.cast(pa.string()))
@@ -184,11 +197,16 @@ def _features(texts: list, terms: pa.Array | None = None) -> tuple[_Features, pa
         terms = listed.drop_null().unique()
     columns = pc.index_in(listed, terms).fill_null(-1).to_numpy().reshape(len(forms), -1)
     columns, sizes = columns[:, words.indices], np.diff(offsets)
-    cells = np.repeat(np.arange(len(texts)) << 32, sizes) + columns
-    cells, counts = np.unique(cells[columns >= 0], return_counts=True)
-    rows, columns = np.divmod(cells, 1 << 32)
-    values = np.sqrt(counts * _PER_WORDS / (sizes[rows] + _PADDING_WORDS))
-    return _Features(rows, columns, values), terms
+    half = WINDOW_WORDS // 2
+    n_windows = np.maximum((sizes - 1) // half, 1)
+    _, places = found = np.nonzero(columns >= 0)
+    text = np.searchsorted(offsets, places, "right") - 1
+    # A word lies in the window that begins with its half, and in the one before.
+    windows = (places - offsets[text]) // half - np.array([[0], [1]])
+    cells = ((np.cumsum(n_windows) - n_windows)[text] + windows << 32) + columns[found]
+    cells, counts = np.unique(cells[(windows >= 0) & (windows < n_windows[text])], return_counts=True)
+    owns = np.repeat(np.arange(len(texts)), n_windows)
+    return _Features(*np.divmod(cells, 1 << 32), np.sqrt(counts), owns), terms
 
 
 def _select_terms(examples: DataFrame, n_categories: int, training: Training) -> DataFrame:
@@ -197,7 +215,8 @@ def _select_terms(examples: DataFrame, n_categories: int, training: Training) ->
     def tally(texts: list, labels: list, folds: list) -> tuple:
         features, terms = _features(texts)
         kinds, kind_of = np.unique(np.column_stack([labels, folds]), axis=0, return_inverse=True)
-        cells = features.columns * len(kinds) + kind_of.ravel()[features.rows]
+        columns, rows = np.divmod(np.unique(features.columns * len(texts) + features.owns[features.rows]), len(texts))
+        cells = columns * len(kinds) + kind_of.ravel()[rows]
         cells, counts = np.unique(cells, return_counts=True)
         columns, kind = np.divmod(cells, len(kinds))
         return terms.take(columns), pa.array(kinds[:, :-1].tolist()).take(kind), kinds[kind, -1], counts
@@ -241,19 +260,23 @@ def _fetch(
 
     def describe(keys: list, folds: list, labels: list, texts: list) -> tuple:
         features, _ = _features(texts, pa.array(terms, pa.string()))
-        offsets = np.searchsorted(features.rows, np.arange(len(texts) + 1))
-        cells = (features.columns.astype(np.int32), features.values.astype(np.float32))
-        return keys, folds, labels, *(pa.ListArray.from_arrays(offsets, each) for each in cells)
-
-    schema = "key bigint, fold int, labels array<int>, columns array<int>, values array<float>"
+        rows, columns, values, owns = features
+        starts = np.searchsorted(owns, np.arange(len(texts) + 1))
+        cells = (np.int32(rows - starts[owns[rows]]), np.int32(columns), np.float32(values))
+        listed = (pa.ListArray.from_arrays(np.searchsorted(rows, starts), each) for each in cells)
+        return keys, folds, labels, np.diff(starts), *listed
+
+    schema = """key bigint, fold int, labels array<int>, n_windows int,
+        windows array<int>, columns array<int>, values array<float>"""
     keyed = examples.select(F.xxhash64("text"), "fold", "labels", "text")
     table = map_columns(keyed, describe, schema).toArrow().sort_by("key")
-    columns, values, labels = (
-        pc.list_flatten(table[name]).to_numpy() for name in ("columns", "values", "labels")
+    windows, columns, values, labels = (
+        pc.list_flatten(table[name]).to_numpy() for name in ("windows", "columns", "values", "labels")
     )
-    by_term = np.argsort(columns, kind="stable")
-    rows = pc.list_parent_indices(table["columns"]).to_numpy()
-    features = _Features(rows[by_term], columns[by_term], values[by_term])
+    by_term, n_windows = np.argsort(columns, kind="stable"), table["n_windows"].to_numpy()
+    rows = (np.cumsum(n_windows) - n_windows)[pc.list_parent_indices(table["columns"]).to_numpy()] + windows
+    owns = np.repeat(np.arange(len(n_windows)), n_windows)
+    features = _Features(rows[by_term], columns[by_term], values[by_term], owns)
     return features, table["fold"].to_numpy(), labels.reshape(-1, n_categories)
 
 
@@ -261,6 +284,25 @@ def _sigmoid(scores: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(scores / 2)
 
 
+def _fit_to_worst_windows(
+    features: _Features,
+    own_terms: list[int],
+    n_terms: int,
+    earlier: np.ndarray,
+    target: np.ndarray,
+    seen: np.ndarray,
+    training: Training,
+) -> Model:
+    """Fit the ``seen`` texts twice. At first a text's worst window is the one with the most terms."""
+    owns, weights = features.owns, np.bincount(own_terms, minlength=n_terms)
+    for _ in range(2):
+        counts = target[owns] == 0
+        counts[features.worst(weights)[0]] = True
+        model = _fit(features, own_terms, n_terms, earlier[owns], target[owns], counts & seen[owns], training)
+        weights = model.term_weights
+    return model
+
+
 def _fit(
     features: _Features,
     own_terms: list[int],
@@ -270,7 +312,7 @@ def _fit(
     seen: np.ndarray,
     training: Training,
 ) -> Model:
-    """Penalised logistic regression on the ``seen`` rows, by Newton steps in one weight at a time.
+    """Penalised logistic regression on the ``seen`` windows, by Newton steps in one weight at a time.
 
     Term weights cannot be negative, so that harmless words cannot offset abusive ones.
     """
@@ -302,17 +344,24 @@ def _fit(
         # Most weights stay at zero, so the others get further turns before the next full sweep.
         for n in np.tile(np.flatnonzero(weights), 4):
             step(n)
+    else:
+        warnings.warn(f"a model of the chain did not converge in {_MAX_SWEEPS} sweeps", RuntimeWarning)
     term_weights = np.zeros(n_terms)
     term_weights[own_terms] = weights[n_free:]
     return Model(term_weights, weights[:n_free])
 
 
 def _threshold(probabilities: np.ndarray, target: np.ndarray) -> tuple[float, float]:
-    """The threshold with the best F1 score, and that score. Of equal ones, the nearest to 0.5."""
+    """Of the thresholds within a standard error of the best F1 score the nearest to 0.5, and its score.
+
+    A threshold that is low by chance would add false alarms with every window of a long text.
+    """
 
     def f1(threshold: float) -> float:
         flagged = probabilities > threshold
         return float(2 * target[flagged].sum() / max(flagged.sum() + target.sum(), 1))
 
-    best = max((n / 20 for n in range(4, 19)), key=lambda each: (f1(each), -abs(each - 0.5)))
-    return best, f1(best)
+    scores = {n / 20: f1(n / 20) for n in range(4, 19)}
+    best = max(scores.values())
+    error = np.sqrt(best * (1 - best) / max(target.sum(), 1))
+    return min((each for each in scores.items() if each[1] >= best - error), key=lambda each: abs(each[0] - 0.5))
