@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, with_clashes
-from tests.support import assert_same_rows, database, rows_of
+from tests.support import assert_same_rows, database, rows_of, settings
 from trialmill.llm import queries
 from trialmill.llm.exact_dedup import SHA_256, DuplicateIndex, drop_exact_copies
 
@@ -48,6 +48,28 @@ def test_a_batch_that_fails_after_its_write_is_replayed_without_doubles(spark, t
     assert_verdicts(DuplicateIndex(spark, tmp_path / "in", tmp_path / "index").refresh(), FIRST)
 
 
+def test_texts_are_fetched_once_however_many_batches_hit_them(spark, tmp_path):
+    class Counting(DuplicateIndex):
+        n_batches, fetched = 0, []
+
+        def store(self, batch):
+            self.n_batches += 1
+            super().store(batch)
+
+        def _fetch(self, locators):
+            self.fetched.append(super()._fetch(locators).count())
+            return super()._fetch(locators)
+
+    texts = {n: f"text {n * n % 37}" for n in range(200)}
+    for start in range(0, 200, 10):
+        deliver(tmp_path / "in", f"{start}.parquet", {n: texts[n] for n in range(start, start + 10)})
+    index = Counting(spark, tmp_path / "in", tmp_path / "index")
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        assert_verdicts(index.refresh(batch_bytes=1), texts)
+    assert_verdicts(index.result(), texts)
+    assert (index.n_batches, index.fetched) == (20, [200])
+
+
 def test_dropping_keeps_one_row_per_text_with_all_its_columns(spark):
     docs = documents(spark, ["a", "a", "a", "b", None, ""], doc_id=[None, 7, 7, None, 2, 3])
     docs = with_clashes(docs, "file row kept digest others _metadata")

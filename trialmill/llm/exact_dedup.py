@@ -2,15 +2,17 @@
 
 For each digest that it has ever seen, the stream keeps the id of the first document and a locator
 of its text: a file and a row in it. The state lies in RocksDB and never expires. When a digest
-comes again, both texts are fetched through their locators and compared byte by byte, so that a
-collision of digests cannot merge different texts.
+comes again, the stream records the hit. Before any verdict is given, both texts of every new hit
+are fetched through their locators and compared byte by byte, so that a collision of digests cannot
+merge different texts. That is one more read of the files, however many batches the stream took.
 
 Texts are equal if they are the same after each run of ASCII white space has become one blank. A
-null text is empty.
+null text is empty, and an empty table gives no rows.
 """
 
 from __future__ import annotations
 
+from itertools import takewhile
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +23,7 @@ from trialmill.functions.sql import assign, identifier, literals, named
 from trialmill.llm.skew import lookup, sift
 from trialmill.llm.text import collapse_space
 from trialmill.scale.staging import scratch_folder, stage, workspace
+from trialmill.sinks.keyed import KeyedTable
 from trialmill.sinks.outputs import Output
 from trialmill.sources.study import DEFAULT_BATCH_BYTES
 from trialmill.streaming.base import StreamJob
@@ -32,6 +35,8 @@ _FILE_SLOT = "(xxhash64(file) & 65535)"
 _LOCATOR = ["file", "row"]
 _LOCATED = {"file": "_metadata.file_path", "row": "_metadata.row_index"}
 _ENTRY = "doc_id bigint, file string, row bigint, digest binary, first_id bigint, variant string"
+# Marks the stored batch up to which all hits have been compared.
+_COMPARED = "_COMPARED"
 
 
 class DuplicateIndex(StreamJob):
@@ -47,7 +52,8 @@ class DuplicateIndex(StreamJob):
         # Given as a pattern, the path may name a single file as well as a folder.
         self._source = f"{parent}{slash}{{{name}}}"
         self._digest = digest
-        self._entries = Output(spark, f"{self.folder}/entries")
+        self._batches = Output(spark, f"{self.folder}/batches")
+        self._entries = KeyedTable(spark, f"{self.folder}/entries", _LOCATOR)
 
     def refresh(self, batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataFrame:
         """Index the files that are new, and return the ``result``."""
@@ -70,20 +76,30 @@ class DuplicateIndex(StreamJob):
         return arrivals.unionByName(state, allowMissingColumns=True)
 
     def store(self, batch: DataFrame) -> None:
-        with workspace(), self._entries.publish() as version:
-            version.write_table("rows", self._entered(stage(batch)))
-
-    def _entered(self, batch: DataFrame) -> DataFrame:
-        """Each document under the first of its digest, or as a ``variant`` if they differ."""
-        state = batch.where("first IS NOT NULL").selectExpr(
-            "digest", "first.doc_id AS first_id", "first.file AS first_file", "first.row AS first_row"
-        )
-        arrivals = batch.where("first IS NULL").drop("first")
-        entered = stage(lookup(arrivals, state, ["digest"], "file, row"))
+        """Record each document with the first of its digest. No text is read for that."""
+        with workspace(), self._batches.publish() as version:
+            batch = stage(batch)
+            state = batch.where("first IS NOT NULL").selectExpr(
+                "digest", "first.doc_id AS first_id", "first.file AS first_file", "first.row AS first_row"
+            )
+            arrivals = batch.where("first IS NULL").drop("first")
+            version.write_table("rows", lookup(arrivals, state, ["digest"], "file, row"))
+
+    def _enter_new_batches(self) -> None:
+        """Enter each document under the first of its digest, or as a ``variant`` if they differ."""
+        new = list(takewhile(lambda version: not version.has(_COMPARED), self._batches.history()))
+        if not new:
+            return
+        recorded = self.spark.read.parquet(*(escape_glob(version.path("rows")) for version in new))
         is_hit = "file != first_file OR row != first_row"
-        entries = assign(entered.where(f"NOT ({is_hit})"), variant="string(NULL)")
-        entries = entries.unionByName(self._compare(entered.where(is_hit)))
-        return entries.drop("first_file", "first_row")
+        with workspace():
+            if len(new) > 1:
+                # A batch that was replayed after a failure may have been stored twice.
+                recorded = stage(recorded.distinct())
+            entries = assign(recorded.where(f"NOT ({is_hit})"), variant="string(NULL)")
+            entries = entries.unionByName(self._compare(recorded.where(is_hit)))
+            self._entries.replace(entries.drop("first_file", "first_row"))
+        new[0].mark(_COMPARED)
 
     def _compare(self, hits: DataFrame) -> DataFrame:
         """Add ``variant``: null if a hit has the bytes of its digest's first text, else its own."""
@@ -115,11 +131,8 @@ class DuplicateIndex(StreamJob):
         that id as ``keep_id``, and their number as ``group_size``. Null ids come last, and of
         repeated rows only the first in the files is kept.
         """
-        paths = [escape_glob(version.path("rows")) for version in self._entries.history()]
-        entries = self.spark.read.schema(_ENTRY).parquet(*paths)
-        if len(paths) > 1:
-            # A batch that was replayed after a failure may have been stored twice.
-            entries = entries.distinct()
+        self._enter_new_batches()
+        entries = self._entries.read() if self._entries.exists() else self.spark.createDataFrame([], _ENTRY)
         entries = assign(entries, text_class="struct(digest, first_id, variant)")
         classes = entries.groupBy("text_class").agg(
             *named(keeper="min(struct(doc_id IS NULL, doc_id, file, row))", group_size="count(*)")
