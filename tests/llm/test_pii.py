@@ -3,12 +3,13 @@ import hashlib
 import math
 import random
 import re
+from collections import Counter, defaultdict
 
 import pytest
 
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, with_clashes
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashes
 from tests.support import rows_of, stored_rows
-from trialmill.llm import pii, queries
+from trialmill.llm import pii, queries, skew
 
 
 def digits(found):
@@ -85,6 +86,59 @@ def test_disclosing_terms_are_generalised_or_removed_wherever_they_stand(spark):
     assert all(result[n]["spans"] == [] and result[n]["text"] == CLINIC[n] for n in range(4, 100))
 
 
+def plain_term_spans(texts, policy):
+    """The spans of disclosing terms, for texts of ASCII words whose entities are e-mail addresses."""
+
+    def general(term):
+        return term[: min(3, len(term) // 2)] + "*"
+
+    terms = [list(re.finditer("[a-z0-9]+", text.lower())) for text in texts]
+    n_term = Counter(form for own in terms for form in {f for t in own for f in (t[0], general(t[0]))})
+    mentioning, together, contexts = defaultdict(set), defaultdict(set), defaultdict(set)
+    for n, text in enumerate(texts):
+        for _, start, end in plain_spans(text):
+            entity = text[start:end].lower()
+            near = tuple(t[0] for t in terms[n] if t.start() >= start - policy.window and t.end() <= end + policy.window)
+            mentioning[entity].add(n)
+            for form in {*near, *map(general, near)}:
+                together[entity, form].add(n)
+                contexts[entity, form].add(near)
+    risky = set()
+    for (entity, term), both in together.items():
+        information = math.log(len(texts) / len(mentioning[entity]))
+        disclosure = (information + math.log(len(both) / n_term[term])) / information
+        proven = len(contexts[entity, term]) >= policy.min_contexts
+        if len(both) >= n_term[term] or (disclosure >= policy.max_disclosure and proven):
+            risky.add(term)
+    return [
+        [
+            (*t.span(), pii.REMOVED if general(t[0]) in risky else general(t[0]))
+            for t in own
+            if t[0] in risky and not any(start <= t.start() < end for _, start, end in plain_spans(text))
+        ]
+        for text, own in zip(texts, terms)
+    ]
+
+
+@pytest.mark.parametrize("filter_words", [skew.FILTER_WORDS, 1], ids=["sparse filter", "full filter"])
+def test_term_spans_agree_with_plain_counts(spark, monkeypatch, filter_words):
+    monkeypatch.setattr(skew, "FILTER_WORDS", filter_words)
+    rng, common, names = random.Random(3), prose(1, 300).split(), prose(2, 12).title().split()
+    texts = []
+    for _ in range(150):
+        own = rng.randrange(len(names))
+        words = rng.choices(common, k=12) + [names[own]] * (rng.random() < 0.7) + [f"p{own}@x.example"] * (rng.random() < 0.7)
+        texts.append(" ".join(rng.sample(words, len(words))))
+    policy = pii.Policy(max_disclosure=0.8)
+    result = by_id(pii.sanitise(documents(spark, texts), policy))
+    found = [
+        [(s["start"], s["end"], s["replacement"]) for s in result[n]["spans"] if s["kind"] == "term"]
+        for n in range(len(texts))
+    ]
+    assert found == plain_term_spans(texts, policy)
+    assert 20 < sum(map(bool, found)) < 130
+
+
 def test_long_runs_repeated_rows_and_null_ids(spark):
     texts = ["1" * 100_000 + " " + "a" * 100_000, "a@b.co " * 3000, "é x@y.org", "é x@y.org", "é"]
     rows = rows_of(pii.sanitise(documents(spark, texts, doc_id=[0, 1, 2, 2, None])))

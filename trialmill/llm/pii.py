@@ -101,20 +101,14 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
     A span has its ``start`` and exclusive ``end`` in code points, its ``kind`` (an entity's, or
     ``term``) and its ``replacement``. Spans are ordered by start and then by kind, and may overlap.
-    A null text counts as empty, repeated rows stay repeated, and other columns are ignored.
+    A null text counts as empty, repeated rows stay repeated, other columns are ignored, and an empty
+    table gives no rows.
     """
     texts = _texts(docs)
-    risky = stage(risky_terms(docs, policy))
-    terms = texts.selectExpr(
-        "doc_id", "version", f"posexplode(regexp_extract_all(text, {_TERM}, 0)) AS (place, term)"
-    )
-    hits = (
-        sift(assign(terms, term="lower(term)"), risky, ["term"])
-        .join(risky, "term")
-        .groupBy("doc_id", "version")
-        .agg(*named(hits="collect_set(struct(place, replacement))"))
-        .drop("doc_id")
-    )
+    risks = _risks_by_text(texts, stage(risky_terms(docs, policy)))
+    # Most texts have no risky term, and need not be shuffled to learn that.
+    suspect, clear = (sift(texts, risks, ["version"], how) for how in ("left_semi", "left_anti"))
+    texts = suspect.join(risks, "version", "left").unionByName(clear, allowMissingColumns=True)
     found = f"concat({_entity_spans(policy)}, {_term_spans(len(policy.kinds))})"
     spans = let(
         """transform(
@@ -126,7 +120,7 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
         sorted=f"sort_array({found})",
         reach=running("sorted.end", "greatest({}, {})"),
     )
-    marked = assign_once(texts.join(hits, "version", "left"), spans=spans)
+    marked = assign_once(texts, spans=spans)
     return marked.select("doc_id", "spans", *named(text=f"if(size(spans) = 0, text, {_rewrite()})"))
 
 
@@ -167,6 +161,14 @@ def risky_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     return judged.select("term", *named(replacement=replacement))
 
 
+def _risks_by_text(texts: DataFrame, risky: DataFrame) -> DataFrame:
+    """For each ``version`` with risky terms, the map ``risks`` from these to their replacements."""
+    distinct = f"array_distinct(transform(array_distinct(regexp_extract_all(text, {_TERM}, 0)), term -> lower(term)))"
+    terms = stage(sift(texts.selectExpr("version", f"explode({distinct}) AS term"), risky, ["term"]))
+    found = lookup(terms, risky, ["term"], "version").groupBy("version")
+    return stage(found.agg(*named(risks="map_from_entries(collect_set(struct(term, replacement)))")))
+
+
 def _texts(docs: DataFrame) -> DataFrame:
     """``version`` tells apart rows whose ids are null or equal, but whose texts differ."""
     version = "concat_ws(':', doc_id, xxhash64(text))"
@@ -225,19 +227,19 @@ def _entity_spans(policy: Policy) -> str:
 
 def _term_spans(turn: int) -> str:
     span = record(
-        start="ends[hit.place] - length(terms[hit.place])",
+        start="ends[place] - length(term)",
         turn=str(turn),
-        end="ends[hit.place]",
+        end="ends[place]",
         kind="'term'",
-        replacement="hit.replacement",
+        replacement="risks[lower(term)]",
         entity="string(NULL)",
     )
     spans = let(
-        f"transform(hits, hit -> {span})",
+        f"filter(transform(terms, (term, place) -> {span}), span -> span.replacement IS NOT NULL)",
         terms=f"regexp_extract_all(text, {_TERM}, 0)",
         ends=_ends_of("terms", _TERM),
     )
-    return f"if(hits IS NULL, array(), {spans})"
+    return f"if(risks IS NULL, array(), {spans})"
 
 
 def _rewrite() -> str:

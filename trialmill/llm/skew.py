@@ -38,18 +38,19 @@ def lookup(
     return salted.join(shares, [*keys, "_salt"], how).drop("_salt")
 
 
-def sift(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+def sift(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], how: str = "left_semi") -> DataFrame:
     """Drop, without a shuffle, most of the ``rows`` whose keys are not among the ``wanted``.
 
     This is a Bloom filter of fixed size. It never loses a wanted row and lets more others through
     as it fills up, so an exact join has to follow. The keys need the same types on both sides.
+    With ``left_anti`` it gives the rows that it would have dropped.
     """
     hashed = f"xxhash64({', '.join(keys)})"
     word = f"({hashed} & {FILTER_WORDS - 1})"
     bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {n}) & 63))" for n in (32, 40, 48))
     bloom = wanted.groupBy(*named(_word=word)).agg(*named(_bits=f"bit_or({bits})"))
     present = F.expr(f"_word = {word} AND (_bits | {bits}) = _bits")
-    return rows.join(F.broadcast(bloom), present, "left_semi")
+    return rows.join(F.broadcast(bloom), present, how)
 
 
 def top_per_group(
