@@ -75,6 +75,31 @@ def test_passages_templates_and_quoted_copies_make_no_large_tiles(spark, monkeyp
     assert max(Counter(area for area, _ in groups).values()) == 1
 
 
+def forms(n_forms):
+    """One template with eight slots, each of whose fillings recurs about ten times."""
+    rng, template = random.Random(n_forms), prose(9, 200).split()
+    slots = {12 + 24 * n for n in range(8)}
+    return [
+        " ".join(f"{place}-{rng.randrange(n_forms // 10)}" if place in slots else word for place, word in enumerate(template))
+        for _ in range(n_forms)
+    ]
+
+
+def test_forms_meet_only_those_with_which_they_share_a_filling(spark, monkeypatch):
+    texts, tiled, spread = forms(500), [], near_dedup.spread
+
+    def counting_spread(rows, *keys):
+        tiled.extend([rows.count()] if "low" in keys else [])
+        return spread(rows, *keys)
+
+    monkeypatch.setattr(near_dedup, "spread", counting_spread)
+    result = by_id(near_duplicates(documents(spark, texts), tile_shingles=10_000))
+    assert result == all_pairs_verdicts(dict(enumerate(texts)))
+    assert sum(not row["kept"] for row in result.values()) > 20
+    # As one area, each text would be in twenty tiles, and in more the more texts there are.
+    assert tiled[0] <= 16 * len(texts)
+
+
 def test_min_max_signatures_are_unbiased_with_half_the_permutations():
     texts = [prose(1, n).encode() for n in (7, 10)]
     estimates = []

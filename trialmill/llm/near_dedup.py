@@ -11,7 +11,9 @@ of its size, so groups are found in steps that never do that and still lose no l
    others, "Scaling up all pairs similarity search", 2007). Those connect them into *areas*.
 4. Each suspect is compared with the shortest of its area, and cleared if no text of the area can be
    near enough. That settles texts that fill in one template.
-5. Areas that still hold several groups are compared in tiles of bounded size, which return spanning
+5. A large area in which each suspect shares rare shingles with only a few others is split into
+   the lists of suspects that have one such shingle.
+6. Areas that still hold several groups are compared in tiles of bounded size, which return spanning
    trees.
 """
 
@@ -35,6 +37,8 @@ from trialmill.scale.staging import stage, workspace
 # A side of a tile holds about this many shingles, where every document counts a few more.
 TILE_SHINGLES = 200_000
 _DOCUMENT_COST = 200
+# Splitting an area is considered once its tiles would hold each text more often than this.
+_MAX_TILES_PER_TEXT = 2
 
 _LINKS = "doc_id bigint, other_id bigint"
 _SALT = "int(xxhash64(doc_id) & 63)"
@@ -48,7 +52,7 @@ def near_duplicates(
     Words are cut at ASCII white space, with A to Z in lower case. ``component_id`` is the smallest
     id that links lead to, and the document with that id is kept. A null or blank text has no
     shingles and no links, and a row with a null id has no links. Rows with one id must be copies;
-    they stay repeated. Other columns are ignored.
+    they stay repeated. Other columns are ignored, and an empty table gives no rows.
     """
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "binary(text) AS text")
     with workspace() as keep:
@@ -102,6 +106,7 @@ def _components(texts: DataFrame, similarity: Similarity, tile_shingles: int) ->
     if not suspects.isEmpty():
         placed = stage(_regrouped_by_shortest(stage(_in_areas(suspects)), similarity))
         regrouped = placed.where("former_id != group_id").select("former_id", "group_id")
+        placed = _split_sparse_areas(placed, suspects, similarity, tile_shingles)
         further = stage(_links_in_tiles(placed, similarity, tile_shingles).union(regrouped))
         if not further.isEmpty():
             groups = connected_components(groups.union(further))
@@ -230,22 +235,70 @@ def _regrouped_by_shortest(placed: DataFrame, similarity: Similarity) -> DataFra
     )
 
 
-def _links_in_tiles(placed: DataFrame, similarity: Similarity, tile_shingles: int) -> DataFrame:
-    """Links between the groups of suspects in each ``area``.
+def _split_sparse_areas(
+    placed: DataFrame, suspects: DataFrame, similarity: Similarity, tile_shingles: int
+) -> DataFrame:
+    """Where that saves work, replace an area by one for each of its rare shingles.
 
-    The suspects of an area are cut into blocks, and a tile is a pair of blocks. The area's largest
-    group gets blocks of its own, which need no tiles with each other.
+    Two linked suspects both have their rarest common shingle among their ``rarest``. In the smaller
+    one it comes sooner, since a link with a set at least as large takes more common shingles (Xiao
+    and others, "Efficient similarity joins for near duplicate detection", 2008). A shingle that comes
+    that soon in no suspect, such as one of a template, therefore needs no area.
+    """
+    costly = stage(_layouts(placed, tile_shingles).where(f"work > {_MAX_TILES_PER_TEXT} * cost"))
+    if costly.isEmpty():
+        return placed
+    members = lookup(placed.drop("text"), costly.select("area"), ["area"], "doc_id").join(
+        suspects.select("doc_id", "n_shared", "rarest"), "doc_id"
+    )
+    postings = stage(
+        members.withColumnRenamed("area", "whole").selectExpr("* EXCEPT (rarest)", "posexplode(rarest) AS (place, area)")
+    )
+    soon = f"{100 + similarity.percent} * (n_shared - place) >= {2 * similarity.percent} * n_shingles"
+    # The shingles of one phrase have the same suspects, who need to meet only once.
+    lists = stage(
+        postings.groupBy("whole", "area")
+        .agg(*named(soon=f"any({soon})", members="struct(count(*), bit_xor(xxhash64(doc_id)))"))
+        .where("soon")
+        .groupBy("whole", "members")
+        .agg(*named(area="min(area)"))
+        .join(_layouts(postings, tile_shingles), "area")
+    )
+    alternatives = lists.groupBy(*named(area="whole")).agg(*named(split_work="sum(work)"))
+    split = stage(costly.join(alternatives, "area", "left").where("coalesce(split_work, 0) < work").select("area"))
+    chosen = lookup(lists.where("work > 0"), split.toDF("whole"), ["whole"], "area").select("area")
+    listed = lookup(postings.select("doc_id", "area"), chosen, ["area"], "doc_id")
+    unsplit = lookup(placed, split, ["area"], "doc_id", "left_anti")
+    return stage(unsplit.unionByName(listed.join(placed.drop("area"), "doc_id")))
+
+
+def _layouts(placed: DataFrame, tile_shingles: int) -> DataFrame:
+    """Per ``area``: its ``largest`` group, and ``n_large`` blocks for that and ``n_small`` for the rest.
+
+    Measured in blocks, ``cost`` is the size of its texts and ``work`` that of all its tiles.
     """
     costs = placed.groupBy("area", "group_id").agg(
-        *named(cost=f"sum(n_shingles + {_DOCUMENT_COST}) / {tile_shingles}")
+        *named(size=f"sum(n_shingles + {_DOCUMENT_COST}) / {tile_shingles}")
     )
     layouts = costs.groupBy("area").agg(
         *named(
-            largest="max(struct(cost, group_id)).group_id",
-            n_large="ceil(max(cost))",
-            n_small="if(count(*) = 1, 0, greatest(ceil(sum(cost) - max(cost)), 1))",
+            largest="max(struct(size, group_id)).group_id",
+            n_large="ceil(max(size))",
+            n_small="if(count(*) = 1, 0, greatest(ceil(sum(size) - max(size)), 1))",
+            cost="sum(size)",
+            small_cost="sum(size) - max(size)",
         )
     )
+    return assign(layouts, work="cost * n_small + small_cost * n_large").drop("small_cost")
+
+
+def _links_in_tiles(placed: DataFrame, similarity: Similarity, tile_shingles: int) -> DataFrame:
+    """Links between the groups of suspects in each ``area``.
+
+    The suspects of an area are cut into blocks, and a tile is a pair of blocks. The area's largest
+    group gets blocks of its own, which need no tiles with each other.
+    """
+    layouts = _layouts(placed, tile_shingles)
     blocked = assign(
         lookup(placed, layouts.where("n_small > 0"), ["area"], "doc_id"),
         block="""if(group_id = largest,
