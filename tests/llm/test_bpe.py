@@ -47,7 +47,7 @@ def test_ids_are_the_librarys_and_decode_to_the_text(spark, vocabulary, common_w
     ]
     docs = with_clashes(documents(spark, texts), "token_ids words vocabulary")
     encoded = bpe.encode(docs, vocabulary, common_words)
-    result = by_id(bpe.decode(with_clashes(encoded, "pieces id"), vocabulary))
+    result = by_id(bpe.decode(with_clashes(encoded, "pieces id decoded"), vocabulary))
     encoder = library(vocabulary)
     for doc_id, text in enumerate(texts):
         assert result[doc_id]["token_ids"] == encoder.encode_ordinary(text or "")

@@ -1,4 +1,8 @@
+import zlib
+from collections import Counter
+
 import pytest
+import regex
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashes
 from tests.support import rows_of, stored_rows
@@ -16,6 +20,42 @@ def test_the_distance_sums_how_far_each_gram_is_out_of_place(spark):
     assert profiles.nearest("c c d") == ("y", 1)
 
 
+def plain_profile(texts, size):
+    """The commonest runs of one to four characters of blank-padded words, with their ranks."""
+    words = (f" {word} " for text in texts for word in regex.findall(r"[\p{L}\p{M}]+", text.lower()))
+    counts = Counter(word[n : n + k] for word in words for k in range(1, 5) for n in range(len(word) - k + 1))
+    del counts[" "]
+
+    def code(gram):
+        number = sum(ord(letter) * 0x110001**n for n, letter in enumerate(reversed(gram)))
+        return (number + 2**63) % 2**64
+
+    return {gram: rank for rank, gram in enumerate(sorted(counts, key=lambda x: (-counts[x], code(x)))[:size])}
+
+
+def test_query_agrees_with_plain_profiles_that_never_see_held_out_rows(spark, tmp_path):
+    letters = {"one": "abcdefgh", "two": "cdefghié", "three": "aeiouñçß"}
+    held_out = [zlib.crc32(str(n).encode()) % 4 == 2 for n in range(60)]
+    truth = [list(letters)[n % 3] for n in range(60)]
+    texts = [prose(n, 5 + 3 * n, letters[own]).title().replace(" ", ", 7 ", 2) for n, own in enumerate(truth)]
+    labels = ["leaked" if out else own for own, out in zip(truth, held_out)]
+    documents(spark, texts, lang=labels).write.parquet(str(tmp_path / "documents.parquet"))
+
+    profiles = {name: plain_profile((t for t, own in zip(texts, labels) if own == name), 3000) for name in letters}
+    for n, row in by_id(queries.languages(spark, tmp_path)).items():
+        own = plain_profile([texts[n]], 400)
+        distance, nearest = min(
+            (sum(abs(ranks[gram] - rank) if gram in ranks else 3000 for gram, rank in own.items()), name)
+            for name, ranks in profiles.items()
+        )
+        assert tuple(row.values())[1:] == (held_out[n], nearest, pytest.approx(1 - distance / 3000 / len(own)))
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first(spark):
+    profiles = language.learn_profiles(documents(spark, ["same text"] * 3, lang=["nn", "nb", "no"]))
+    assert profiles.nearest("same text") == ("nb", 1)
+
+
 def test_odd_rows_and_the_end_of_a_long_text_count(spark):
     known = documents(spark, [prose(1, 300, "abcd"), prose(2, 300, "éèêç")], lang=["one", "two"])
     profiles = language.learn_profiles(with_clashes(known, "gram n rank"))

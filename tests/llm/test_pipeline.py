@@ -1,6 +1,8 @@
 import hashlib
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from tests.llm.corpus import documents, prose, with_clashes
 from tests.support import rows_of, stored_rows
@@ -23,6 +25,14 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, sample_folder):
     assert ids[4] == ids[3]
 
 
+@pytest.mark.parametrize("texts", [[], [prose(1, 100_000)]], ids=["no rows", "a very long text"])
+def test_every_stage_takes(spark, data_dir, texts):
+    docs = documents(spark, texts, source=[None] * len(texts))
+    for _, function in corpus_pipeline.STAGES:
+        docs = stage(function(spark, docs, str(data_dir / "sf0.001")))
+    assert {row["decoded_sha256"] for row in rows_of(docs)} == {hashlib.sha256(x.encode()).hexdigest() for x in texts}
+
+
 def test_the_run_ends_in_tokens_of_distinct_whole_texts(spark, data_dir):
     texts = {doc["doc_id"]: doc["text"] for doc in stored_rows(data_dir / "sf0.001", "documents")}
     rows = rows_of(corpus_pipeline.run(spark, str(data_dir / "sf0.001")))

@@ -88,8 +88,8 @@ def _large_literal(values: pa.Array, element: str) -> Column:
 def encode(docs: DataFrame, vocabulary: Vocabulary, common_words: int = COMMON_WORDS) -> DataFrame:
     """``doc_id`` and ``token_ids`` of every row. No text is special, and a null has no tokens.
 
-    Repeated rows stay repeated and other columns are ignored. ``common_words`` trades memory for
-    time and has no effect on the result.
+    Repeated rows stay repeated, other columns are ignored, and an empty table gives no rows.
+    ``common_words`` trades memory for time and has no effect on the result.
     """
     common = _common_words(docs, vocabulary, common_words)
     shared = docs.sparkSession.sparkContext.broadcast((dict(vocabulary.ranks), common))
@@ -129,7 +129,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, common_words: int = COMMON_W
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``decoded``, the bytes that ``token_ids`` stand for. They need not be valid UTF-8.
 
-    A null array gives null. Null ids and ids outside the vocabulary stand for nothing.
+    A null array gives null. Null ids and ids outside the vocabulary stand for nothing. A column that
+    is named ``decoded`` already is replaced, and all others stay.
     """
     joined = let("array_join(transform(token_ids, id -> get(pieces, id)), '')", pieces="decoded")
     return assign(rows.withColumn("decoded", vocabulary.pieces()), decoded=f"binary({joined})")

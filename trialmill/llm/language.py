@@ -113,7 +113,7 @@ def identify(docs: DataFrame, profiles: Profiles) -> DataFrame:
 
     The score is 1 less the distance, from 0 to 1. A tie goes to the language that sorts first. A
     text that is null or has no letter is ``und`` with score 0, as is every text if no language was
-    learned. Repeated rows stay repeated, and other columns are ignored.
+    learned. Repeated rows stay repeated, other columns are ignored, and an empty table gives no rows.
     """
     return map_rows(
         docs.select("doc_id", "text"),

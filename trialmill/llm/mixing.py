@@ -60,7 +60,8 @@ class Curriculum:
     again, up to the boundary between documents that is nearest to its target.
 
     The null source is a source like any other. A null text has no words, and a document without
-    words is never drawn. A repeated row is a document of its own.
+    words is never drawn. A repeated row is a document of its own. An empty table has no sources, no
+    plan and no draws.
     """
 
     docs: DataFrame

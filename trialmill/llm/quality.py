@@ -61,7 +61,7 @@ def judge(docs: DataFrame, host: str = "source", rules: Rules = Rules()) -> Data
 
     ``host`` is SQL over the documents, such as ``text.host_of("url")``. A row with a null host is
     judged on its own. A null text has no words. Repeated rows stay repeated and each counts for its
-    host. Other columns are ignored.
+    host. Other columns are ignored, and an empty table gives no rows.
     """
     tests = {**rules.base, **rules.host}
     names = ", ".join(f"if({sql}, {literal(name)}, NULL)" for name, sql in tests.items())
