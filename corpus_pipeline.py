@@ -1,7 +1,8 @@
 """From raw documents to the token ids of a training mix.
 
 Each stage takes the session, the documents that the stage before it kept, and the corpus folder.
-All but the last return rows with the columns that they were given.
+All but the last return rows with the columns that they were given. Every stage reads whole texts of
+any length, takes a null text as empty, and gives no rows for an empty table.
 """
 
 from __future__ import annotations
@@ -16,7 +17,10 @@ from trialmill.scale.staging import stage
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier chain, trained on the folder's labelled documents, flags as toxic."""
+    """Drop what a classifier chain, trained on the folder's labelled documents, flags as toxic.
+
+    Each row is judged by the worst passage of its own text, so repeated rows stay or go together.
+    """
     return drop_flagged(docs, queries.toxicity_chain(spark, sf_dir), ["toxic"])
 
 
@@ -31,12 +35,18 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the curriculum draws it (0 to 2 times), in training order."""
+    """Each document as often as the curriculum draws it (0 to 2 times), in training order.
+
+    A text without words is never drawn, a null source is a source, and ties go by ``doc_id``.
+    """
     return queries.curriculum_of(docs).draws().select("document.*")
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of each row, with their count and the digests of the ids and their decoding."""
+    """The token ids of each row, with their count and the digests of the ids and their decoding.
+
+    A null text has no tokens, repeated rows stay repeated, and other columns are dropped.
+    """
     return queries.tokenised(docs)
 
 
@@ -50,7 +60,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each reads its input from Parquet."""
+    """Apply all stages to the folder's documents. Each reads its input from Parquet.
+
+    If the table is empty, or a stage keeps nothing, the result has its columns but no rows.
+    """
     docs = queries.table(spark, sf_dir)
     *preparing, (_, last) = STAGES
     for _, function in preparing:
