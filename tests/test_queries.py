@@ -19,6 +19,7 @@ ORDER_DEPENDENT = [
     "split_half_reliability",
     "truncate_runs_corrected",
     "rescore_after_truncation",
+    "scanner_drift_report",
 ]
 
 

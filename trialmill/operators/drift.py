@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from trialmill.functions.sql import assign, literal, named
+from trialmill.functions.sql import assign, assign_once, literal, named
 from trialmill.functions.timing import utc_day
+from trialmill.scale.groups import Groups, spread
 from trialmill.scale.lookups import broadcast_if_small
-from trialmill.scale.medians import exact_medians
+from trialmill.scale.medians import exact_medians, median_of_sorted
 from trialmill.scale.staging import checkpoint
 from trialmill.settings import DriftRules
 
@@ -19,7 +20,11 @@ from trialmill.settings import DriftRules
 # is than a mean.
 SD_PER_MAD, MEDIAN_ERROR = 1.4826, 1.2533
 
-DAY = ["label", "metric", "scan_day"]
+SERIES = ["label", "metric"]
+DAY = [*SERIES, "scan_day"]
+
+# Halves cannot overflow, however far apart two values lie.
+_HALF_DISTANCE = "abs(value / 2 - baseline_median / 2)"
 
 
 def with_scan_days(values: DataFrame, reports: DataFrame) -> DataFrame:
@@ -29,26 +34,52 @@ def with_scan_days(values: DataFrame, reports: DataFrame) -> DataFrame:
 
 
 def baselines(values: DataFrame, rules: DriftRules = DriftRules()) -> DataFrame:
-    """Per series and day of stored ``values``: its median, and the median and spread of its baseline.
+    """Per series and day of stored ``values``: its median, and its baseline's median and spread."""
+    days = Groups(values, SERIES).route(
+        values.select(*DAY, "value"),
+        lambda series: _within_tasks(series, rules.baseline_days),
+        lambda series: _across_tasks(series, rules.baseline_days),
+    )
+    spreads = assign(days, baseline_spread=f"{literal(SD_PER_MAD)} * (2 * half_distance)")
+    return checkpoint(spreads.drop("half_distance"))
+
+
+def _within_tasks(values: DataFrame, n_days: int) -> DataFrame:
+    """A series that fits into a task takes one shuffle, after which each baseline is an array."""
+    before = f"""PARTITION BY {", ".join(SERIES)} ORDER BY unix_date(scan_day)
+        RANGE BETWEEN {n_days} PRECEDING AND 1 PRECEDING"""
+    days = spread(values, *SERIES).groupBy(*DAY).agg(*named(own="sort_array(collect_list(value))"))
+    days = assign(days, earlier=f"sort_array(flatten(collect_list(own) OVER ({before})))")
+    days = assign_once(days, baseline_median=median_of_sorted("earlier"))
+    days = assign_once(days, distances=f"sort_array(transform(earlier, value -> {_HALF_DISTANCE}))")
+    return days.select(
+        *DAY,
+        *named(
+            n_scans="bigint(size(own))",
+            median_value=median_of_sorted("own"),
+            n_baseline="bigint(size(earlier))",
+            baseline_median="baseline_median",
+            half_distance=median_of_sorted("distances"),
+        ),
+    )
 
-    A value counts in the baseline of each of the following days, but is never shuffled for that.
-    """
-    lags = assign(values.select(*DAY, "value"), lag=f"explode(sequence(0, {rules.baseline_days}))")
+
+def _across_tasks(values: DataFrame, n_days: int) -> DataFrame:
+    """A value counts in the baseline of each of the following days, but is not shuffled for that."""
+    lags = assign(values, lag=f"explode(sequence(0, {n_days}))")
     counted = assign(lags, scan_day="date_add(scan_day, lag)", is_earlier="lag > 0")
-    medians = exact_medians(counted, [*DAY, "is_earlier"]).groupBy(*DAY).agg(
-        *named(
-            n_scans="sum(IF(is_earlier, 0, n))",
-            median_value="max(IF(is_earlier, NULL, median))",
-            n_baseline="sum(IF(is_earlier, n, 0))",
-            baseline_median="max(IF(is_earlier, median, NULL))",
-        )
+    sides = named(
+        n_scans="sum(IF(is_earlier, 0, n))",
+        median_value="max(IF(is_earlier, NULL, median))",
+        n_baseline="sum(IF(is_earlier, n, 0))",
+        baseline_median="max(IF(is_earlier, median, NULL))",
     )
-    days = checkpoint(medians.where("n_scans > 0"))
-    earlier = counted.where("is_earlier").join(broadcast_if_small(days.select(*DAY, "baseline_median")), DAY)
-    # Halves cannot overflow, however far apart two values lie.
-    distances = exact_medians(assign(earlier, value="abs(value / 2 - baseline_median / 2)"), DAY)
-    spreads = distances.select(*DAY, *named(baseline_spread=f"{literal(SD_PER_MAD)} * (2 * median)"))
-    return checkpoint(days.join(spreads, DAY, "left"))
+    medians = exact_medians(counted, [*DAY, "is_earlier"])
+    days = checkpoint(medians.groupBy(*DAY).agg(*sides).where("n_scans > 0"))
+    centres = broadcast_if_small(days.select(*DAY, "baseline_median"))
+    distances = assign(counted.where("is_earlier").join(centres, DAY), value=_HALF_DISTANCE)
+    typical = exact_medians(distances, DAY).selectExpr(*DAY, "median AS half_distance")
+    return days.join(typical, DAY, "left")
 
 
 def outlying_scans(values: DataFrame, days: DataFrame, rules: DriftRules = DriftRules()) -> DataFrame:

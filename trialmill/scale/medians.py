@@ -21,6 +21,12 @@ from trialmill.scale.windows import RunningSum, Total, Windows
 ACCURACY = 2000
 
 
+def median_of_sorted(values: str) -> str:
+    """SQL for the median of a sorted array; null if it is empty."""
+    lower, upper = (f"get({values}, shiftright(size({values}) - {n}, 1))" for n in (1, 0))
+    return f"({lower} / 2 + {upper} / 2)"
+
+
 def exact_medians(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``n`` and ``median`` of the finite doubles ``value`` by non-null ``keys``. Reads ``rows`` twice.
 

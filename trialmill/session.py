@@ -15,6 +15,8 @@ SETTINGS = {
     # The JVM never compiles a longer method, so Spark should split it instead.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Headers and flags need no more than Java's own lower case, and ICU's tables take seconds to load.
+    "spark.sql.icu.caseMappings.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
