@@ -18,7 +18,9 @@ BATCH_BYTES = 4 << 20
 cloudpickle.register_pickle_by_value(sys.modules[__package__])
 
 
-def bounded(batches: Iterable[pa.RecordBatch], max_bytes: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+def bounded(
+    batches: Iterable[pa.RecordBatch], max_bytes: int = BATCH_BYTES
+) -> Iterator[pa.RecordBatch]:
     """The same rows in batches that are not empty, and larger than ``max_bytes`` only as one row."""
     for batch in batches:
         if batch.num_rows > 1 and batch.nbytes > max_bytes:

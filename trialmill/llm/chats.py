@@ -59,10 +59,11 @@ def render_maximal(
     turns, groups = _prepared(turns)
     role = template.escaped(f"replace(role, {literal(template.after_role)}, ' ')")
     said = record(place="place", role=role, text=template.escaped("text"))
+    part = f"(place - 1) DIV {turns_per_part}" if turns_per_part else "0L"
 
     def gather(rows: DataFrame, windows: Windows) -> DataFrame:
         numbered = windows.annotate(rows, place=RunningSum("1"))
-        parts = numbered.groupBy("conv_id", *named(part=f"(place - 1) DIV {turns_per_part or _LAST_NUMBER}"))
+        parts = numbered.groupBy("conv_id", *named(part=part))
         return parts.agg(*named(turns=f"sort_array(collect_list({said}))"))
 
     retained = groups.join(turns, _maximal(turns, groups).select("conv_id"), "left_semi")

@@ -80,7 +80,10 @@ class DuplicateIndex(StreamJob):
         with workspace(), self._batches.publish() as version:
             batch = stage(batch)
             state = batch.where("first IS NOT NULL").selectExpr(
-                "digest", "first.doc_id AS first_id", "first.file AS first_file", "first.row AS first_row"
+                "digest",
+                "first.doc_id AS first_id",
+                "first.file AS first_file",
+                "first.row AS first_row",
             )
             arrivals = batch.where("first IS NULL").drop("first")
             version.write_table("rows", lookup(arrivals, state, ["digest"], "file, row"))
@@ -132,7 +135,8 @@ class DuplicateIndex(StreamJob):
         repeated rows only the first in the files is kept.
         """
         self._enter_new_batches()
-        entries = self._entries.read() if self._entries.exists() else self.spark.createDataFrame([], _ENTRY)
+        nothing = self.spark.createDataFrame([], _ENTRY)
+        entries = self._entries.read() if self._entries.exists() else nothing
         entries = assign(entries, text_class="struct(digest, first_id, variant)")
         classes = entries.groupBy("text_class").agg(
             *named(keeper="min(struct(doc_id IS NULL, doc_id, file, row))", group_size="count(*)")

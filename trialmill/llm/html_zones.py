@@ -15,7 +15,9 @@ FURNITURE, ARTICLE, UNCLEAR = range(3)
 
 # Tags, and words in class names, ids and roles, by which pages mark what is not their article.
 _FURNITURE_TAGS = {"aside", "dialog", "footer", "form", "menu", "nav"}
-_INTRUDING_WORDS = frozenset("ad ads advert adverts advertisement advertising comment comments replies".split())
+_INTRUDING_WORDS = frozenset(
+    "ad ads advert adverts advertisement advertising comment comments replies".split()
+)
 _FURNITURE_WORDS = _INTRUDING_WORDS | frozenset(
     """banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies footer masthead
     menu modal nav navbar navigation newsletter notice pagination popup promo related share sidebar
@@ -103,15 +105,16 @@ def _furniture(page: Page) -> list[bool]:
         names = element.names if in_article[element.first] else f"{element.names} {element.id}"
         if element.tag in _FURNITURE_TAGS or _says(names, _FURNITURE_WORDS) or intrudes(element):
             return True
-        return (element.tag == "header" or _says(names, _HEADER_WORDS)) and not in_content[element.first]
+        is_header = element.tag == "header" or _says(names, _HEADER_WORDS)
+        return is_header and not in_content[element.first]
 
     def wraps(element: Element) -> bool:
         return titles(element) > 0 and 2 * size(element) > size(page.elements[-1])
 
     found = [each for each in page.elements if marked(each) and not wraps(each)]
     # Comments and teasers are articles too. The page's own outweighs all prose outside the marks.
-    outside = zip(page.blocks, _covered(found, n_blocks))
-    unmarked = sum(len(block.text) - block.link_chars for block, out in outside if not out and block.parent.tag != "h1")
+    outside = (block for block, out in zip(page.blocks, _covered(found, n_blocks)) if not out)
+    unmarked = sum(len(each.text) - each.link_chars for each in outside if each.parent.tag != "h1")
     intruding = _covered(filter(intrudes, found), n_blocks)
     article = max((each for each in content if not intruding[each.first]), key=size, default=None)
     if article and size(article) > unmarked:

@@ -251,9 +251,8 @@ def _split_sparse_areas(
     members = lookup(placed.drop("text"), costly.select("area"), ["area"], "doc_id").join(
         suspects.select("doc_id", "n_shared", "rarest"), "doc_id"
     )
-    postings = stage(
-        members.withColumnRenamed("area", "whole").selectExpr("* EXCEPT (rarest)", "posexplode(rarest) AS (place, area)")
-    )
+    shingles = "posexplode(rarest) AS (place, area)"
+    postings = stage(members.selectExpr("* EXCEPT (area, rarest)", "area AS whole", shingles))
     soon = f"{100 + similarity.percent} * (n_shared - place) >= {2 * similarity.percent} * n_shingles"
     # The shingles of one phrase have the same suspects, who need to meet only once.
     lists = stage(
@@ -265,7 +264,8 @@ def _split_sparse_areas(
         .join(_layouts(postings, tile_shingles), "area")
     )
     alternatives = lists.groupBy(*named(area="whole")).agg(*named(split_work="sum(work)"))
-    split = stage(costly.join(alternatives, "area", "left").where("coalesce(split_work, 0) < work").select("area"))
+    cheaper = costly.join(alternatives, "area", "left").where("coalesce(split_work, 0) < work")
+    split = stage(cheaper.select("area"))
     chosen = lookup(lists.where("work > 0"), split.toDF("whole"), ["whole"], "area").select("area")
     listed = lookup(postings.select("doc_id", "area"), chosen, ["area"], "doc_id")
     unsplit = lookup(placed, split, ["area"], "doc_id", "left_anti")
@@ -273,7 +273,7 @@ def _split_sparse_areas(
 
 
 def _layouts(placed: DataFrame, tile_shingles: int) -> DataFrame:
-    """Per ``area``: its ``largest`` group, and ``n_large`` blocks for that and ``n_small`` for the rest.
+    """Per ``area``: its ``largest`` group, ``n_large`` blocks for that, ``n_small`` for the rest.
 
     Measured in blocks, ``cost`` is the size of its texts and ``work`` that of all its tiles.
     """

@@ -163,7 +163,8 @@ def risky_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
 def _risks_by_text(texts: DataFrame, risky: DataFrame) -> DataFrame:
     """For each ``version`` with risky terms, the map ``risks`` from these to their replacements."""
-    distinct = f"array_distinct(transform(array_distinct(regexp_extract_all(text, {_TERM}, 0)), term -> lower(term)))"
+    spelt = f"array_distinct(regexp_extract_all(text, {_TERM}, 0))"
+    distinct = f"array_distinct(transform({spelt}, term -> lower(term)))"
     terms = stage(sift(texts.selectExpr("version", f"explode({distinct}) AS term"), risky, ["term"]))
     found = lookup(terms, risky, ["term"], "version").groupBy("version")
     return stage(found.agg(*named(risks="map_from_entries(collect_set(struct(term, replacement)))")))

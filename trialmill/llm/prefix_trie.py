@@ -17,26 +17,21 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import batched, groupby
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from trialmill.functions.sql import assign, named
 from trialmill.llm.batches import bounded, map_columns
-from trialmill.llm.double_array import DoubleArray
+from trialmill.llm.trie_shards import KEY_BYTES, SHARD_NODE, shard_nodes
 from trialmill.scale.groups import Groups
 from trialmill.scale.staging import stage
 from trialmill.scale.windows import RunningSum, Total, Windows
 
-_KEY_BYTES = 16
 # The hash of whole segments is four sums of 32 bits per segment, each keyed by the segment's place.
 _LANES = {f"lane_{n}": f"shiftright(xxhash64({n}, segment, digests), 32)" for n in range(4)}
-_SHARD_NODE = """shard bigint, node binary, parent binary, depth bigint, size bigint, conv_id bigint,
-    parent_conv_id bigint, n_convs bigint, n_children bigint, n_leaves bigint, saved_tokens bigint,
-    spines array<bigint>, ends array<bigint>"""
-_NODE = ["conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens", "node"]
+_NODE = "conv_id depth parent_conv_id n_convs n_children n_leaves saved_tokens node".split()
 
 
 @dataclass(frozen=True)
@@ -73,17 +68,9 @@ class PrefixTrie:
 
         def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pieces = (row for part in bounded(batches) for row in part.to_pylist())
-            done = []
-            for node, own in groupby(pieces, key=lambda piece: piece["node"]):
-                state = hashlib.sha256(next(own)["listed"])
-                for piece in own:
-                    state.update(b"," + piece["listed"])
-                done.append({"node": node, "ends_sha256": state.hexdigest()})
-                if len(done) == 10_000:
-                    yield pa.RecordBatch.from_pylist(done)
-                    done = []
-            if done:
-                yield pa.RecordBatch.from_pylist(done)
+            nodes = groupby(pieces, key=lambda piece: piece["node"])
+            digests = ({"node": node, "ends_sha256": _digest_of(own)} for node, own in nodes)
+            return map(pa.RecordBatch.from_pylist, batched(digests, 10_000))
 
         listed = "binary(array_join(CAST(conv_ids AS array<string>), ','))"
         pieces = self.ends.select("node", *named(least="conv_ids[0]", listed=listed))
@@ -114,7 +101,7 @@ def build_trie(
     )
     digest = "sha2(concat(length(role), ':', role, text), 256)"
     digested = turns.select(
-        "conv_id", "turn", *named(digest=f"unhex(left({digest}, {2 * _KEY_BYTES}))", size=f"int({size})")
+        "conv_id", "turn", *named(digest=f"unhex(left({digest}, {2 * KEY_BYTES}))", size=f"int({size})")
     )
     paths = _segments(digested, sharding.segment_turns)
     if conv_ids is not None:
@@ -126,11 +113,18 @@ def build_trie(
         )
     # Sorting into ranges samples its input first, which need not be computed twice for that.
     ranges = stage(paths).repartitionByRange("path", "conv_id").sortWithinPartitions("path", "conv_id")
-    found = stage(map_columns(ranges, _shard_nodes, _SHARD_NODE, sharding.shard_bytes))
+    found = stage(map_columns(ranges, shard_nodes, SHARD_NODE, sharding.shard_bytes))
     ends = found.where("size(ends) > 0").selectExpr("node", "ends AS conv_ids")
     return PrefixTrie(_merge_shards(found), ends)
 
 
+def _digest_of(pieces: Iterator[dict]) -> str:
+    state = hashlib.sha256(next(pieces)["listed"])
+    for piece in pieces:
+        state.update(b"," + piece["listed"])
+    return state.hexdigest()
+
+
 def _key(lanes: list[str]) -> str:
     return f"unhex(md5(concat_ws(',', {', '.join(lanes)})))"
 
@@ -158,72 +152,8 @@ def _segments(turns: DataFrame, length: int) -> DataFrame:
     return Groups(turns, ["conv_id"], ["turn", "digest"], cost=10).with_windows(turns, steps)
 
 
-def _shard_nodes(conv_ids: list, paths: list, sizes: list, depths: list, last_nodes: list, goes_on: list):
-    """The columns of ``_SHARD_NODE`` for a sorted run of segments.
-
-    An upper node has the ``spines`` that pass it. Its children, leaves and savings cover only the
-    complete nodes below it, and its children lack their ``parent_conv_id``.
-    """
-    conv_ids, lengths = np.array(conv_ids), np.array([len(own) + 1 for own in sizes])
-    offsets = np.append(0, np.cumsum(lengths))
-    steps = pa.FixedSizeBinaryArray.from_buffers(
-        pa.binary(_KEY_BYTES), offsets[-1], [None, pa.py_buffer(b"".join(paths))]
-    )
-    symbols = steps.dictionary_encode().indices.to_numpy().astype(np.int64)
-    trie = DoubleArray(symbols, offsets)
-
-    # From here on, nodes are numbered densely, and ``visits`` is the node after each step.
-    states, first_steps, visits = np.unique(trie.walk(symbols, offsets), return_index=True, return_inverse=True)
-    parents = np.searchsorted(states, trie.check[states])
-    walkers = np.repeat(np.arange(len(paths)), lengths)
-    finders = walkers[first_steps]
-    level, n_nodes = first_steps - offsets[finders], len(states)
-    size = np.array([each for own in sizes for each in (0, *own)])[first_steps]
-    n_convs = np.bincount(visits)
-    least = np.full(n_nodes, conv_ids.max())
-    np.minimum.at(least, visits, conv_ids[walkers])
-    depths, goes_on = np.array(depths), np.array(goes_on)
-    is_spine = goes_on | (depths > 0)
-    is_spine[[0, -1]] = True
-    on_spine = is_spine[walkers]
-    complete = np.bincount(visits[on_spine], minlength=n_nodes) == 0
-
-    by_level = np.argsort(level, kind="stable")
-    n_children = np.bincount(parents[complete], minlength=n_nodes)
-    n_leaves, saved = complete * (n_children == 0) * 1, complete * (n_convs - 1) * size
-    for nodes in reversed(np.split(by_level, np.cumsum(np.bincount(level)))):
-        nodes = nodes[complete[nodes]]
-        np.add.at(n_leaves, parents[nodes], n_leaves[nodes])
-        np.add.at(saved, parents[nodes], saved[nodes])
-
-    keys = steps.take(first_steps).to_pylist()
-    last_visits = visits[offsets[1:] - 1]
-    for node in by_level[level[by_level] > 0].tolist():
-        keys[node] = hashlib.blake2b(keys[parents[node]] + keys[node], digest_size=_KEY_BYTES).digest()
-    for node, key in zip(last_visits, last_nodes):
-        keys[node] = key or keys[node]
-    keys = pa.array(keys, pa.binary())
-
-    depth = depths[finders] + level
-    columns = (
-        np.full(n_nodes, int.from_bytes(hashlib.md5(b"%d" % conv_ids[0] + paths[0]).digest()[:7])),
-        keys,
-        keys.take(pa.array(parents, mask=level == 0)),
-        *(depth, size, least, pa.array(least[parents], mask=~complete[parents] | (level == 0))),
-        *(n_convs, n_children, n_leaves, saved),
-        _listed(conv_ids[walkers[on_spine]], visits[on_spine], n_nodes),
-        _listed(conv_ids[~goes_on], last_visits[~goes_on], n_nodes),
-    )
-    # The node from which a later segment starts is reported by the segment that leads to it.
-    return [pa.array(column).filter((level > 0) | (depth == 0)) for column in columns]
-
-
-def _listed(values: np.ndarray, nodes: np.ndarray, n_nodes: int) -> pa.ListArray:
-    offsets = np.append(0, np.cumsum(np.bincount(nodes, minlength=n_nodes)))
-    return pa.ListArray.from_arrays(offsets, values[np.lexsort((values, nodes))])
-
-
 def _merge_shards(found: DataFrame) -> DataFrame:
+    """Unite the parts of each upper node, and tell its children its smallest member."""
     parts = stage(found.where("size(spines) > 0").drop("ends"))
     fixed = {name: f"min({name})" for name in ("parent", "depth", "size", "conv_id")}
     added = {name: f"sum({name})" for name in ("n_convs", "n_children", "n_leaves", "saved_tokens")}

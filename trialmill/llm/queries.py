@@ -77,7 +77,8 @@ def tokenised(docs: DataFrame) -> DataFrame:
 def token_counts(spark: SparkSession, folder: str, cache: str | None = None) -> DataFrame:
     """Each document's bytes and tokens. With a ``cache`` folder, only new texts are encoded."""
     tokenizer = Tokenizer.from_file(COUNTING_TOKENIZER_FILE)
-    counted = TokenCountCache(spark, cache or scratch_folder(spark), tokenizer).count(table(spark, folder))
+    counts = TokenCountCache(spark, cache or scratch_folder(spark), tokenizer)
+    counted = counts.count(table(spark, folder))
     return counted.select("*", *named(over_limit=f"n_tokens > {CONTEXT_TOKENS}"))
 
 

@@ -98,7 +98,8 @@ class TokenCountCache:
                 self._encode(texts, misses).write.mode("append").parquet(self._folder.uri)
         counts = self.entries().groupBy("digest").agg(*named(n_tokens="min(n_tokens)"))
         placed = assign(keys, place="_metadata.row_index")
-        return lookup(placed, counts, ["digest"], "doc_id, place").select("doc_id", "n_bytes", "n_tokens")
+        counted = lookup(placed, counts, ["digest"], "doc_id, place")
+        return counted.select("doc_id", "n_bytes", "n_tokens")
 
     def entries(self) -> DataFrame:
         """The stored ``digest`` and ``n_tokens`` of each text that was ever encoded."""
@@ -116,7 +117,8 @@ class TokenCountCache:
                 n_tokens = pa.array(count(part["content"].to_pylist()), pa.int64())
                 yield pa.record_batch({"digest": part["digest"], "n_tokens": n_tokens})
 
+        candidates = sift(texts.select("digest", "content"), misses, ["digest"])
         # Copies merge before the shuffle, so a text that is very common loads no task.
-        distinct = sift(texts.select("digest", "content"), misses, ["digest"]).dropDuplicates(["digest"])
+        distinct = candidates.dropDuplicates(["digest"])
         # With one side spread out, Spark does not merge the partitions of the join by their size.
         return distinct.join(spread(misses, "digest"), "digest", "left_semi").mapInArrow(encode, _ENTRY)

@@ -158,7 +158,9 @@ def train_chain(
         for fold in range(training.folds + 1):
             own = [column_of[r.term] for r in selected if (r.category, r.held_out) == (number, fold)]
             seen = labelled & (folds != fold)
-            model = _fit_to_worst_windows(features, sorted(own), len(terms), known, target, seen, training)
+            model = _fit_to_worst_windows(
+                features, sorted(own), len(terms), known, target, seen, training
+            )
             out_of_fold[folds == fold] = model.predict(features, known)[folds == fold]
         links.append(Link(category, model, *_threshold(out_of_fold[labelled], target[labelled])))
         known = np.column_stack([known, out_of_fold])
@@ -184,7 +186,7 @@ def _examples(
 
 
 def _features(texts: list, terms: pa.Array | None = None) -> tuple[_Features, pa.Array]:
-    """The texts' windows as a matrix over ``terms``, by default over all that they have, and those terms."""
+    """The texts' windows as a matrix over ``terms``, by default all they have, and those terms."""
     words, offsets = split_words([(text or "").lower() for text in texts], SPLIT_PATTERN)
     words = words.dictionary_encode()
     whole = pc.utf8_trim_whitespace(words.dictionary.cast(pa.string()))
@@ -215,7 +217,8 @@ def _select_terms(examples: DataFrame, n_categories: int, training: Training) ->
     def tally(texts: list, labels: list, folds: list) -> tuple:
         features, terms = _features(texts)
         kinds, kind_of = np.unique(np.column_stack([labels, folds]), axis=0, return_inverse=True)
-        columns, rows = np.divmod(np.unique(features.columns * len(texts) + features.owns[features.rows]), len(texts))
+        present = np.unique(features.columns * len(texts) + features.owns[features.rows])
+        columns, rows = np.divmod(present, len(texts))
         cells = columns * len(kinds) + kind_of.ravel()[rows]
         cells, counts = np.unique(cells, return_counts=True)
         columns, kind = np.divmod(cells, len(kinds))
@@ -274,7 +277,8 @@ def _fetch(
         pc.list_flatten(table[name]).to_numpy() for name in ("windows", "columns", "values", "labels")
     )
     by_term, n_windows = np.argsort(columns, kind="stable"), table["n_windows"].to_numpy()
-    rows = (np.cumsum(n_windows) - n_windows)[pc.list_parent_indices(table["columns"]).to_numpy()] + windows
+    starts = np.cumsum(n_windows) - n_windows
+    rows = starts[pc.list_parent_indices(table["columns"]).to_numpy()] + windows
     owns = np.repeat(np.arange(len(n_windows)), n_windows)
     features = _Features(rows[by_term], columns[by_term], values[by_term], owns)
     return features, table["fold"].to_numpy(), labels.reshape(-1, n_categories)
@@ -298,7 +302,8 @@ def _fit_to_worst_windows(
     for _ in range(2):
         counts = target[owns] == 0
         counts[features.worst(weights)[0]] = True
-        model = _fit(features, own_terms, n_terms, earlier[owns], target[owns], counts & seen[owns], training)
+        counts &= seen[owns]
+        model = _fit(features, own_terms, n_terms, earlier[owns], target[owns], counts, training)
         weights = model.term_weights
     return model
 
@@ -364,4 +369,6 @@ def _threshold(probabilities: np.ndarray, target: np.ndarray) -> tuple[float, fl
     scores = {n / 20: f1(n / 20) for n in range(4, 19)}
     best = max(scores.values())
     error = np.sqrt(best * (1 - best) / max(target.sum(), 1))
-    return min((each for each in scores.items() if each[1] >= best - error), key=lambda each: abs(each[0] - 0.5))
+    good = (threshold for threshold, own in scores.items() if own >= best - error)
+    chosen = min(good, key=lambda threshold: abs(threshold - 0.5))
+    return chosen, scores[chosen]

@@ -81,7 +81,9 @@ def is_finite(vector: str) -> str:
     return f"(forall({vector}, entry -> abs(double(entry)) < double('Infinity')) <=> true)"
 
 
-def fit_whitening(rows: DataFrame, column: str = "embedding", n_components: int | None = None) -> Whitening:
+def fit_whitening(
+    rows: DataFrame, column: str = "embedding", n_components: int | None = None
+) -> Whitening:
     """Fit all vectors of a numeric array ``column``, and keep at most ``n_components`` axes.
 
     Vectors that are null, empty or hold a null or non-finite entry take no part, nor do those of
@@ -113,7 +115,7 @@ def fit_whitening(rows: DataFrame, column: str = "embedding", n_components: int
 def moments(
     rows: DataFrame, column: str, centre: np.ndarray, basis: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Mean and covariance of ``(vector - centre) @ basis`` over the non-null vectors; there must be one."""
+    """Mean and covariance of ``(vector - centre) @ basis`` over one or more non-null vectors."""
     width = basis.shape[1] + 1
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
