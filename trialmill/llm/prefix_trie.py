@@ -99,14 +99,13 @@ def build_trie(
     turns = turns.where("conv_id IS NOT NULL").selectExpr(
         "bigint(conv_id) AS conv_id", "turn", "coalesce(role, '') AS role", "coalesce(text, '') AS text"
     )
-    digest = "sha2(concat(length(role), ':', role, text), 256)"
-    digested = turns.select(
-        "conv_id", "turn", *named(digest=f"unhex(left({digest}, {2 * KEY_BYTES}))", size=f"int({size})")
-    )
+    digest = f"unhex(left(sha2(concat(length(role), ':', role, text), 256), {2 * KEY_BYTES}))"
+    measures = named(digest=digest, size=f"coalesce(int({size}), 0)")
+    digested = stage(turns.select("conv_id", "turn", *measures))
     paths = _segments(digested, sharding.segment_turns)
     if conv_ids is not None:
         listed = conv_ids.selectExpr("bigint(conv_id) AS conv_id").dropna().distinct()
-        turnless = listed.join(turns.select("conv_id").distinct(), "conv_id", "left_anti")
+        turnless = listed.join(digested.select("conv_id").distinct(), "conv_id", "left_anti")
         root = _key(["0L"] * len(_LANES))
         paths = paths.unionByName(
             assign(turnless, path=root, sizes="array()", depth="0L", last_node="NULL", goes_on="false")
