@@ -78,7 +78,9 @@ class Whitening:
 
 def is_finite(vector: str) -> str:
     """SQL that tells whether a vector is not null and holds finite numbers only."""
-    return f"(forall({vector}, entry -> abs(double(entry)) < double('Infinity')) <=> true)"
+    # A search that finds nothing gives null if the array holds one.
+    searches = (f"array_contains({vector}, double('{odd}'))" for odd in ("NaN", "inf", "-inf"))
+    return f"(({' OR '.join(searches)}) <=> false)"
 
 
 def fit_whitening(
