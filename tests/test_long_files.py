@@ -11,11 +11,12 @@ from tests.support import assert_same_rows, column, settings, sql_rows, table
 from trialmill.operators.cleaning import EtlRules
 from trialmill.plans.event_etl import export_event_files, run_event_etl
 from trialmill.queries.events import COMMON_COLUMNS
+from trialmill.queries.index import all_queries
 from trialmill.settings import EtlOptions
 from trialmill.sinks import run_files
 from trialmill.sinks.outputs import Output
 from trialmill.sources import chunks
-from trialmill.sources.deliveries import MAX_FILE_BYTES, read_file_tree, unreadable
+from trialmill.sources.deliveries import MAX_FILE_BYTES, current_files, read_file_tree, unreadable
 from trialmill.sources.event_files import EVENT_TSV, parse_event_files
 from trialmill.sources.raw_logs import RAW_CSV, parse_raw_files
 
@@ -110,6 +111,20 @@ def test_the_etl_builds_the_same_events_from_blocks(spark, odd_folder, odd_study
     assert_same_rows(built, [row for row in sql_rows(odd_folder, "event_etl_job") if is_chosen(row["run_id"])])
 
 
+@pytest.mark.parametrize("name", ["scan_raw_logs", "raw_file_manifest", "scan_event_files", "event_file_audit"])
+def test_long_files_in_a_table_are_parsed_in_blocks_too(spark, odd_folder, monkeypatch, name):
+    monkeypatch.setattr(chunks, "CHUNK_LINES", 4)
+    with settings(spark, {MAX_FILE_BYTES: "3000"}):
+        assert_same_rows(all_queries()[name](spark, odd_folder), sql_rows(odd_folder, name))
+
+
+def test_a_long_file_in_a_table_is_dealt_out(spark, short_splits):
+    files = table(spark, "raw_files", [{"path": "a", "content": "rt\n" + "1\n" * 299}])
+    blocks = current_files(files, RAW_CSV).selectExpr("first_row", "spark_partition_id()").collect()
+    assert sorted(first_row for first_row, _ in blocks) == [0, *range(2, 299, 3)]
+    assert len({task for _, task in blocks}) > 1
+
+
 def test_ranges_are_cut_across_chunks_and_pages_beyond_four_gigabytes(spark):
     text, start = "".join(f"{n} 星\n" for n in range(30_000)).encode(), 5 << 30
     cuts = [0, *(text.index(b"\n", place) + 1 for place in (10, 70_000, 70_100, 200_000)), len(text)]

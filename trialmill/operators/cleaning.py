@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
 from trialmill import tasks
-from trialmill.functions.sql import assign, is_one_of, literal, translate
+from trialmill.functions.sql import assign, identifier, is_one_of, literal, translate
 from trialmill.functions.text import to_score
 from trialmill.operators import runs
 from trialmill.operators.columns import any_value, drop_columns, payload_columns
@@ -71,6 +71,15 @@ GENERIC_DROP_COLUMNS = (
     "exp_id",
 )
 
+# What the steps that need whole runs read of a row. All other columns only pass through them.
+_RUN_COLUMNS = (
+    *runs.EXAMINED_COLUMNS,
+    *("trial_type", "stim_duration", "key_press", "correct_response", "correct", "condition"),
+    *("num_cards", "num_loss_cards", "num_click_in_round", "gain_amount", "loss_amount"),
+    *("problem_id", "_repair"),
+)
+_PACKED = "_packed"
+
 
 @dataclass(frozen=True)
 class EtlRules:
@@ -136,16 +145,29 @@ def pick_trials(rows: DataFrame, windows: Windows, rules: EtlRules) -> DataFrame
 
 
 def mark_trials(rows: DataFrame, windows: Windows, rules: EtlRules) -> DataFrame:
-    """Every row with its repaired time, its run's ``task`` and ``status``, and whether it ``is_trial``."""
+    """Every row with its repaired time, its run's ``task`` and ``status``, and ``is_trial``."""
     rows = runs.examine(runs.attach_repairs(rows, windows, rules.repairs), windows)
     rows = assign(runs.repair_clock(runs.validate(rows, rules.catalog)), experiment_exp_id=_SCANNER_ID)
     listed = assign(_screen_lookup(rules.drop_rules.distinct()), _listed="true")
     marked = rows.join(listed, ["experiment_exp_id", "trial_id"], "left")
-    return assign(marked, is_trial=f"{_MAY_BE_TRIAL} AND _listed IS NULL").drop("_listed", *runs.WORKING_COLUMNS)
+    marked = assign(marked, is_trial=f"{_MAY_BE_TRIAL} AND _listed IS NULL")
+    return marked.drop("_listed", *runs.WORKING_COLUMNS)
+
+
+def pack_columns(logs: DataFrame, unused: Iterable[str] = ()) -> DataFrame:
+    """Make one value of the columns that no window reads, for a job that writes all but ``unused``.
+
+    Every sort and window then copies one block of bytes in place of dozens of mostly empty cells.
+    """
+    packed = logs.drop(*_RUN_COLUMNS, *BOOKKEEPING_COLUMNS, *unused).columns
+    cells = ", ".join(map(identifier, packed))
+    return assign(logs, **{_PACKED: f"array(struct({cells}))"}).drop(*packed)
 
 
 def finish_columns(rows: DataFrame, rules: EtlRules) -> DataFrame:
     """The part of cleaning that needs one row. It comes last, to keep windows narrow."""
+    if _PACKED in rows.columns:
+        rows = rows.selectExpr(f"* EXCEPT ({_PACKED})", f"inline_outer({_PACKED})")
     return drop_columns(rules.features.derive(rows), BOOKKEEPING_COLUMNS)
 
 

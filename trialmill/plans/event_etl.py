@@ -11,7 +11,7 @@ from contextlib import contextmanager
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from trialmill.functions import paths
 from trialmill.operators import cleaning, events, runs
@@ -22,8 +22,8 @@ from trialmill.sinks.outputs import Output, Version
 from trialmill.sinks.run_files import FileLayout, read_run_files, render_run_files, write_run_files
 from trialmill.sinks.task_tables import write_task_tables
 from trialmill.sources.delimited import Dialect, Quoting, in_blocks
-from trialmill.sources.deliveries import unreadable
-from trialmill.sources.raw_logs import RAW_CSV, log_rows, parse_raw_files
+from trialmill.sources.deliveries import current_files, unreadable
+from trialmill.sources.raw_logs import RAW_CSV, log_rows, parse_current_logs
 from trialmill.sources.schemas import EVENT_FILE
 from trialmill.sources.study import without_rows
 
@@ -59,7 +59,8 @@ def write_cleaned_tables(logs: DataFrame, rules: EtlRules, output: Output) -> Da
     """
     spark = logs.sparkSession
     runs_of_logs = run_groups(logs)
-    cleaned = runs_of_logs.in_order(rules.candidates(logs), partial(cleaning.clean, rules=rules))
+    packed = cleaning.pack_columns(rules.candidates(logs))
+    cleaned = runs_of_logs.in_order(packed, partial(cleaning.clean, rules=rules))
     rejected = runs.rejected_runs(rules.verdicts_of(logs, runs_of_logs.with_windows))
     with output.publish() as version:
         stored, _ = concurrently(
@@ -82,12 +83,13 @@ def write_event_tables(logs: DataFrame, rules: EtlRules, output: Output) -> Data
 
 def store_event_tables(version: Version, logs: DataFrame, rules: EtlRules) -> DataFrame:
     """``write_event_tables`` into a version that is open already."""
-    spark = logs.sparkSession
+    spark, tasks = logs.sparkSession, rules.options.tasks
     runs_of_logs = run_groups(logs)
-    built = runs_of_logs.in_order(rules.candidates(logs), partial(events.raw_to_events, rules=rules))
+    packed = cleaning.pack_columns(rules.candidates(logs), rules.catalog.never_released)
+    built = runs_of_logs.in_order(packed, partial(events.raw_to_events, rules=rules))
     stored, verdicts = concurrently(
         spark,
-        lambda: write_task_tables(version, "events", built, rules.options.tasks, events.LEADING_COLUMNS),
+        lambda: write_task_tables(version, "events", built, tasks, events.LEADING_COLUMNS),
         lambda: checkpoint(rules.verdicts_of(logs, runs_of_logs.with_windows)),
     )
     report_runs(version, verdicts, stored)
@@ -108,11 +110,14 @@ def parsed_logs(
     Whole files are shuffled once, as one row each, and their rows then stay where they were parsed.
     The rows of blocks are brought together by run, or sliced if a run is too long for that.
     """
-    repairs = runs.repair_list(rules.repairs).withColumnRenamed("run_id", "path")
-    with cached(parse_raw_files(raw_files, None if in_blocks(raw_files) else repairs)) as parsed:
+    files = current_files(raw_files, RAW_CSV)
+    if not in_blocks(files):
+        repairs = runs.repair_list(rules.repairs).withColumnRenamed("run_id", "path")
+        files = files.join(repairs, "path", "left")
+    with cached(parse_current_logs(files)) as parsed:
         version.write_table("unreadable_files", unreadable(parsed))
         logs = log_rows(parsed).drop("received_at")
-        yield logs, run_groups(logs).with_windows if in_blocks(raw_files) else per_parsed_file
+        yield logs, run_groups(logs).with_windows if in_blocks(files) else per_parsed_file
 
 
 def run_event_etl(raw_files: DataFrame, rules: EtlRules, output: Output) -> DataFrame:
@@ -130,11 +135,12 @@ def run_event_etl(raw_files: DataFrame, rules: EtlRules, output: Output) -> Data
             return write_run_files(version, name, pieces)
 
         def write_events() -> DataFrame:
-            built = per_run(logs, partial(events.raw_to_events, rules=rules))
+            packed = cleaning.pack_columns(logs, rules.catalog.never_released)
+            built = per_run(packed, partial(events.raw_to_events, rules=rules))
             return write("events", built.drop("row_idx", "part"), EVENT_FILES, "event_idx")
 
         def write_cleaned() -> DataFrame:
-            cleaned = per_run(logs, partial(cleaning.clean, rules=rules))
+            cleaned = per_run(cleaning.pack_columns(logs), partial(cleaning.clean, rules=rules))
             return write("cleaned", cleaned, CLEANED_FILES, "row_idx")
 
         written, _, verdicts = concurrently(

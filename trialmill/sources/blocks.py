@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from trialmill.functions.sql import assign, assign_once, literal, named, record
+from trialmill.scale.groups import spread
 from trialmill.scale.staging import stage
 from trialmill.scale.windows import EarlierMax, RunningSum, Total, Windows
 from trialmill.sources.chunks import CHUNK, files_of, in_order
@@ -54,7 +55,8 @@ def record_blocks(chunks: DataFrame, dialect: Dialect) -> DataFrame:
 def _cut_between_records(chunks: DataFrame, dialect: Dialect) -> DataFrame:
     """Move the ``head`` of each chunk that begins within quotes to the chunk where its record began.
 
-    A file whose last quote stays open would become one record. One chunk that shows this is kept.
+    A chunk with an odd number of quotes ``turns`` the state for all later ones. A file whose last
+    quote stays open would become one record, so only its last turning chunk is kept.
     """
 
     def carry(rows: DataFrame, windows: Windows) -> DataFrame:
@@ -69,13 +71,14 @@ def _cut_between_records(chunks: DataFrame, dialect: Dialect) -> DataFrame:
         return rows.where("all_turns % 2 = 0 OR chunk = last_turn").select(*CHUNK, "head", "begun_in")
 
     head = f"""length(regexp_extract('"' || text, {_FIRST_RECORD}, 0)) - 1"""
-    notes = chunks.select(*CHUNK, *named(turns=dialect.has_open_quote("text"), head=head, size="length(text)"))
-    pieces = (record(to="begun_in", piece="left(text, head)"), record(to="chunk", piece="substr(text, head + 1)"))
-    return (
+    turns = dialect.has_open_quote("text")
+    notes = chunks.select(*CHUNK, *named(turns=turns, head=head, size="length(text)"))
+    moved = record(to="begun_in", piece="left(text, head)")
+    staying = record(to="chunk", piece="substr(text, head + 1)")
+    pieces = (
         chunks.join(files_of(chunks).with_windows(notes, carry), CHUNK)
-        .selectExpr(*CHUNK, "received_at", f"inline(array({', '.join(pieces)}))")
+        .selectExpr(*CHUNK, "received_at", f"inline(array({moved}, {staying}))")
         .where("piece != ''")
-        .groupBy("path", "received_at", "to")
-        .agg(*named(text=in_order("piece", "chunk")))
-        .withColumnRenamed("to", "chunk")
     )
+    blocks = spread(pieces, "path", "to").groupBy("path", "received_at", "to")
+    return blocks.agg(*named(text=in_order("piece", "chunk"))).withColumnRenamed("to", "chunk")

@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from trialmill.functions.sql import assign, named
-from trialmill.scale.groups import Groups
+from trialmill.functions.sql import assign, literal, named
+from trialmill.scale.groups import Groups, spread
 from trialmill.scale.windows import RunningSum, Windows
 
 CHUNK_LINES = 4096
@@ -31,14 +31,20 @@ def chunks_of(lines: DataFrame, /, **of_file: str) -> DataFrame:
     last line of a file gets a line feed if it has none.
     """
     # A task reads its part of a file in order, and numbers its rows without gaps.
-    numbered = lines.select(
-        "value", *named(**of_file, start="_metadata.file_block_start", line="monotonically_increasing_id()")
-    )
+    place = named(start="_metadata.file_block_start", line="monotonically_increasing_id()")
+    numbered = lines.select("value", *named(**of_file), *place)
     chunks = numbered.groupBy(*of_file, "start", *named(part=f"line DIV {CHUNK_LINES}"))
     gathered = chunks.agg(*named(text=in_order(r"value || '\n'", "line")))
     return gathered.selectExpr(*of_file, "struct(start, part) AS chunk", "text")
 
 
+def chunks_of_texts(files: DataFrame) -> DataFrame:
+    """Cut the whole ``text`` of each file, and deal its chunks out to many tasks."""
+    lines = literal(rf"(?:[^\n]*+\n){{1,{CHUNK_LINES}}}+")
+    cut = rf"posexplode(regexp_extract_all(text || '\n', {lines}, 0)) AS (chunk, text)"
+    return spread(files.selectExpr("* EXCEPT (text)", cut), *CHUNK)
+
+
 def files_of(chunks: DataFrame) -> Groups:
     return Groups(chunks, ["path"], ["chunk"])
 

@@ -52,7 +52,7 @@ class Dialect:
 
     def without_records(self, content: str, places: str) -> str:
         """A readable file less the records at an array of ``places`` and their line ends."""
-        text, line_end = _unmarked(content), literal(r"\A\r?\n?")
+        text, line_end = unmarked(content), literal(r"\A\r?\n?")
         # Each record goes with the gap after it, and the gap before the header with an empty one.
         pieces = f"arrays_zip(array('') || {self.lines(text)}, split({text}, {self._record}))"
         kept = f"""IF(array_contains({places}, n - 2),
@@ -92,7 +92,8 @@ class Dialect:
         return f"IF({is_one_of(cell, self.null_texts)}, NULL, {cell})"
 
 
-def _unmarked(content: str) -> str:
+def unmarked(content: str) -> str:
+    """A file's text without its byte-order mark."""
     return f"IF(startswith({content}, {BYTE_ORDER_MARK}), substring({content}, 2), {content})"
 
 
@@ -109,7 +110,7 @@ def split_files(files: DataFrame, dialect: Dialect) -> DataFrame:
     """
     split = assign_once(
         files,
-        lines=f"transform({dialect.lines(_unmarked('content'))}, line -> {dialect.fields('line')})",
+        lines=f"transform({dialect.lines(unmarked('content'))}, line -> {dialect.fields('line')})",
         open_quote=dialect.has_open_quote("content"),
     )
     return assign_once(

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from trialmill.folders import Location, escape_glob
 from trialmill.functions.sql import assign, named
 from trialmill.sources.blocks import record_blocks
-from trialmill.sources.chunks import chunks_of
-from trialmill.sources.delimited import Dialect, in_blocks
+from trialmill.sources.chunks import chunks_of, chunks_of_texts
+from trialmill.sources.delimited import Dialect, in_blocks, unmarked
+from trialmill.sources.schemas import DELIVERY
 
 MAX_FILE_BYTES = "spark.trialmill.maxFileBytes"
 DEFAULT_MAX_FILE_BYTES = 16 << 20
@@ -40,9 +41,10 @@ def read_file_tree(
         reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=names, lineSep="\n")
         return reader.load(escape_glob(root), kind)
 
-    limit = int(spark.conf.get(MAX_FILE_BYTES, str(DEFAULT_MAX_FILE_BYTES)))
-    files, is_long = scan("binaryFile"), f"_metadata.file_size > {limit}" if dialect else "false"
-    whole = files.where(f"NOT {is_long}").select(*named(**of_file, content="make_valid_utf8(string(content))"))
+    files = scan("binaryFile")
+    is_long = f"_metadata.file_size > {_max_file_bytes(spark)}" if dialect else "false"
+    content = "make_valid_utf8(string(content))"
+    whole = files.where(f"NOT {is_long}").select(*named(**of_file, content=content))
     # A scan passes over empty files, so they are taken from the listing that it was planned with.
     paths = [unquote(_SCHEME_AND_HOST.sub("", uri))[start:] for uri in files.inputFiles()]
     listed = spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
@@ -54,13 +56,25 @@ def read_file_tree(
     return assign(deliveries, first_row="0L").unionByName(blocks)
 
 
-def current_versions(deliveries: DataFrame) -> DataFrame:
-    """The latest delivery of each path. Earlier ones and copies thin out before the shuffle.
+def _max_file_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(MAX_FILE_BYTES, str(DEFAULT_MAX_FILE_BYTES)))
 
-    Blocks come from a tree, which has one version of each file.
-    """
+
+def current_files(deliveries: DataFrame, dialect: Dialect) -> DataFrame:
+    """The ``current_versions`` of CSV or TSV files, as blocks if any is too long for one task to parse."""
     if in_blocks(deliveries):
         return deliveries
+    is_long = f"(octet_length(content) > {_max_file_bytes(deliveries.sparkSession)})"
+    files = current_versions(deliveries.select(*DELIVERY))
+    if deliveries.where(is_long).count() == 0:
+        return files
+    texts = files.where(is_long).select("path", "received_at", *named(text=unmarked("content")))
+    whole = assign(files.where(f"{is_long} IS NOT TRUE"), first_row="0L")
+    return whole.unionByName(record_blocks(chunks_of_texts(texts), dialect))
+
+
+def current_versions(deliveries: DataFrame) -> DataFrame:
+    """The latest delivery of each path. Earlier ones and copies thin out before the shuffle."""
     others = (name for name in deliveries.columns if name != "path")
     latest = {name: f"max_by({name}, received_at)" for name in others}
     return deliveries.groupBy("path").agg(*named(**latest))

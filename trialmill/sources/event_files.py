@@ -8,7 +8,7 @@ from trialmill.functions import paths
 from trialmill.functions.sql import assign_by_task, assign_once, literal, named, text_array
 from trialmill.functions.trials import KEY_IS_CORRECT
 from trialmill.sources.delimited import Dialect, Quoting, read_records, split_files
-from trialmill.sources.deliveries import current_versions
+from trialmill.sources.deliveries import current_files
 from trialmill.sources.schemas import EVENT_FILE, EVENT_PAYLOAD
 from trialmill.tasks import ATTENTION, STOP_TASKS, Catalog
 
@@ -33,7 +33,7 @@ def parse_event_files(deliveries: DataFrame, catalog: Catalog) -> DataFrame:
 
     Other files are ``passed_over``. Feed the result to ``event_rows`` and ``unreadable``.
     """
-    files = current_versions(deliveries.where(f"{_why_passed_over(catalog)} IS NULL"))
+    files = current_files(deliveries.where(f"{_why_passed_over(catalog)} IS NULL"), EVENT_TSV)
     files = files.selectExpr("*", f"explode({_named_tasks(catalog)}) AS task")
     return read_records(files, EVENT_TSV, EVENT_FILE, ["path", "received_at", "task"])
 
@@ -51,15 +51,16 @@ def audit_event_files(deliveries: DataFrame, catalog: Catalog) -> DataFrame:
     ``empty``, ``ragged``, ``no_rows`` with a subject, and ``loaded``.
     """
     files = assign_once(
-        split_files(current_versions(deliveries), EVENT_TSV),
+        split_files(current_files(deliveries, EVENT_TSV), EVENT_TSV),
         owner="int(array_position(transform(header, name -> lower(name)), 'worker_id')) - 1",
     )
     owned = f"filter(records, cells -> {EVENT_TSV.text('get(cells, owner)')} IS NOT NULL)"
-    counted = assign_once(
-        files,
-        n_records="IF(status = 'ok', bigint(size(records)), NULL)",
-        n_owned=f"IF(status = 'ok', bigint(size({owned})), NULL)",
+    findings = named(
+        status="max(status)",
+        n_records="sum(IF(status = 'ok', size(records), NULL))",
+        n_owned=f"sum(IF(status = 'ok', size({owned}), NULL))",
     )
+    counted = files.groupBy("path").agg(*findings)
     outcome = "IF(n_owned = 0, 'no_rows', 'loaded')"
     status = named(status=f"coalesce({_why_passed_over(catalog)}, nullif(status, 'ok'), {outcome})")
     return counted.select("path", *status, "n_records", "n_owned")

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 
 from trialmill.functions import paths
 from trialmill.functions.sql import named, text_array
-from trialmill.sources.delimited import Dialect, Quoting, in_blocks, read_records, split_files
-from trialmill.sources.deliveries import current_versions
-from trialmill.sources.schemas import DELIVERY, LOG_PAYLOAD
+from trialmill.sources.delimited import Dialect, Quoting, read_records, split_files
+from trialmill.sources.deliveries import current_files
+from trialmill.sources.schemas import LOG_PAYLOAD
 
 RAW_CSV = Dialect(
     ",", Quoting.ANYWHERE, null_texts=("", "NA", "N/A", "n/a", "null", "NULL", "nan", "NaN")
@@ -26,14 +26,13 @@ ESSENTIAL_COLUMNS = (
 )
 
 
-def parse_raw_files(deliveries: DataFrame, notes: DataFrame | None = None) -> DataFrame:
-    """Parse the current version of each log. Feed the result to ``log_rows`` and ``unreadable``.
+def parse_raw_files(deliveries: DataFrame) -> DataFrame:
+    """Parse the current version of each log. Feed the result to ``log_rows`` and ``unreadable``."""
+    return parse_current_logs(current_files(deliveries, RAW_CSV))
 
-    ``notes`` has further columns by ``path``. They are joined while a file is still one row.
-    """
-    files = deliveries if in_blocks(deliveries) else current_versions(deliveries.select(*DELIVERY))
-    if notes is not None:
-        files = files.join(notes, "path", "left")
+
+def parse_current_logs(files: DataFrame) -> DataFrame:
+    """``parse_raw_files`` for ``current_files``, whose other columns come along with each row."""
     return read_records(files, RAW_CSV, LOG_PAYLOAD, files.drop("content", "first_row").columns)
 
 
@@ -52,14 +51,12 @@ def file_manifest(deliveries: DataFrame) -> DataFrame:
     versions = deliveries.groupBy("path").agg(*named(n_versions="count(DISTINCT received_at)"))
     header = "transform(header, name -> lower(name))"
     missing = f"array_except({text_array(ESSENTIAL_COLUMNS)}, {header})"
-    files = split_files(current_versions(deliveries), RAW_CSV).select(
-        "path",
-        "status",
-        *named(
-            n_records="IF(status = 'ok', bigint(size(records)), NULL)",
-            missing_columns=f"IF(status = 'ok', {missing}, NULL)",
-        ),
+    findings = named(
+        status="max(status)",
+        n_records="sum(IF(status = 'ok', size(records), NULL))",
+        missing_columns=f"max(IF(status = 'ok', {missing}, NULL))",
     )
+    files = split_files(current_files(deliveries, RAW_CSV), RAW_CSV).groupBy("path").agg(*findings)
     return files.join(versions, "path", "left").select(
         "path",
         "n_versions",

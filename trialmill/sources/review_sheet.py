@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from trialmill.functions.sql import literal, named, translate
 from trialmill.sources.delimited import read_records
-from trialmill.sources.deliveries import current_versions
+from trialmill.sources.deliveries import current_files
 from trialmill.sources.raw_logs import RAW_CSV
 from trialmill.sources.schemas import TABLES
 from trialmill.tasks import TOWER
@@ -23,7 +23,7 @@ def read_review_sheets(deliveries: DataFrame) -> DataFrame:
     An unreadable sheet fails the job, since skipping it would let failed scans through.
     """
     columns = TABLES["scan_reviews"]
-    parsed = read_records(current_versions(deliveries), RAW_CSV, columns, ["path"])
+    parsed = read_records(current_files(deliveries, RAW_CSV), RAW_CSV, columns, ["path"])
     return parsed.where(
         """IF(status = 'ok', row_idx IS NOT NULL,
               raise_error(concat('unreadable review sheet ', path, ': ', status)))"""

@@ -73,6 +73,12 @@ class Catalog:
     def labels(self) -> list[str]:
         return [entry.label for entry in self]
 
+    @property
+    def never_released(self) -> list[str]:
+        """The logged columns that every task leaves out of its events."""
+        lists = [set(entry.event_drop_columns) for entry in self if entry.task != REST]
+        return sorted(set.intersection(*lists)) if lists else []
+
     @property
     def behavior_tasks(self) -> list[str]:
         """All tasks but rest, in byte order."""
