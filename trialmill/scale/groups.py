@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialmill.functions.sql import assign, identifier, literals
-from trialmill.scale.lookups import fetch_if_small
+from trialmill.scale.lookups import broadcast_if_small, fetch_if_small
 from trialmill.scale.staging import checkpoint, stage
 from trialmill.scale.windows import SlicedGroups, WholeGroups, Windows, without_slices
 
@@ -103,7 +103,7 @@ class Groups:
         """Left-join, in any form, a table with at most one row per group.
 
         The table is stored first, so that Spark picks the kind of join by its true size. The rows
-        of large groups stay where they are, or are salted if the groups are too many to list.
+        of large groups stay where they are, or are salted if too much would be broadcast to them.
         """
         per_group = stage(per_group)
 
@@ -120,7 +120,8 @@ class Groups:
             if self._large.keys is None:
                 return salted(part)
             few = per_group.join(self._large.keys, self.keys, "left_semi")
-            return part.join(F.broadcast(few), self.keys, how)
+            lookup = broadcast_if_small(few)
+            return salted(part) if lookup is few else part.join(lookup, self.keys, how)
 
         return self.route(rows, ordinary, large)
 
