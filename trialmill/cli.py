@@ -125,7 +125,8 @@ def erase(study: Study, args: argparse.Namespace) -> None:
         store.fill(study)
     store.erase(study.spark.createDataFrame([(name,) for name in args.subjects], "worker_id string"))
     if folders := store.left_to_clear():
-        raise SystemExit("\n".join(["To complete the erasure, remove these earlier versions:", *folders]))
+        advice = "To complete the erasure, remove these earlier versions:"
+        raise SystemExit("\n".join([advice, *folders]))
 
 
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -56,7 +56,7 @@ def t_critical(degrees: str, confidence: float = 0.95) -> str:
         (3 * z**7 + 19 * z**5 + 17 * z**3 - 15 * z) / 384,
         (79 * z**9 + 776 * z**7 + 1482 * z**5 - 1920 * z**3 - 945 * z) / 92160,
     )
-    series = " + ".join(f"{literal(term)} / pow({degrees}, {power})" for power, term in enumerate(terms))
+    series = " + ".join(f"{literal(term)} / pow({degrees}, {n})" for n, term in enumerate(terms))
     solved = literals(_solve_t(n, confidence) for n in range(1, _MAX_SOLVED_DEGREES + 1))
     return f"IF({degrees} > {_MAX_SOLVED_DEGREES}, {series}, get(array({solved}), int({degrees}) - 1))"
 

@@ -9,7 +9,7 @@ from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 
-from trialmill.functions.sql import literal, literals, named
+from trialmill.functions.sql import assign, literal, literals, named
 from trialmill.operators.cohort import Cohort
 from trialmill.operators.outliers import METRIC
 from trialmill.operators.profiles import pair_profiles, score_rows
@@ -28,7 +28,7 @@ MAX_MEASURES = 4096
 
 @dataclass(frozen=True)
 class Components:
-    """Each subject's ``scores``, and the ``measures`` with their mean, sd and ``weights`` by component."""
+    """Each subject's ``scores``, and the ``measures`` with their mean, sd and ``weights``."""
 
     scores: DataFrame
     measures: DataFrame
@@ -51,39 +51,49 @@ def principal_components(scores: DataFrame, n_components: int = N_COMPONENTS) ->
     positive. ``n_measures`` is the number of scores that a subject has among the measures in use.
     """
     scores = checkpoint(scores)
-    norms = scores.groupBy(*METRIC).agg(*named(n="count(value)", mean="avg(value)", sd="stddev_pop(value)"))
-    norms = number_rows(norms.where(f"sd > {literal(NEGLIGIBLE)}"), METRIC, "place")
+    figures = named(n="count(value)", mean="avg(value)", sd="stddev_pop(value)")
+    varying = scores.groupBy(*METRIC).agg(*figures).where(f"sd > {literal(NEGLIGIBLE)}")
+    norms = number_rows(varying, METRIC, "place")
     width, n_values = norms.selectExpr("count(*)", "sum(n)").first()
     if width > MAX_MEASURES:
-        raise ValueError(f"{width} measures vary, which points to free text among the condition labels")
+        raise ValueError(f"{width} measures vary, which points to free text in condition labels")
+    subjects = checkpoint(_profiles(scores, norms, width))
+    axes, shares = _principal_axes(subjects, min(n_components, width), n_values)
 
+    listed = f"CAST(array({', '.join(map(_numbers, axes))}) AS array<array<double>>)"
+    terms = "zip_with(profile, axis, (z, weight) -> z * weight)"
+    columns = named(
+        component="rank + 1",
+        score=f"aggregate({terms}, 0D, (sum, term) -> sum + term)",
+        explained_share=f"{_numbers(shares)}[rank]",
+    )
+    projected = subjects.selectExpr("*", f"posexplode({listed}) AS (rank, axis)")
+    weighted = assign(norms, weights=f"transform({listed}, axis -> axis[int(place)])")
+    return Components(projected.select("worker_id", *columns, "n_measures"), weighted.drop("place"))
+
+
+def _profiles(scores: DataFrame, norms: DataFrame, width: int) -> DataFrame:
     entry = "IF(value IS NULL OR place IS NULL, NULL, struct(int(place), (value - mean) / sd))"
-    subjects = (
+    profile = f"transform(array_repeat(0D, {width}), (zero, place) -> coalesce(known[place], zero))"
+    return (
         scores.join(broadcast_if_small(norms), METRIC, "left")
         .groupBy("worker_id")
         .agg(*named(known=f"map_from_entries(collect_list({entry}))"))
+        .select("worker_id", *named(n_measures="bigint(size(known))", profile=profile))
     )
-    profile = f"transform(array_repeat(0D, {width}), (zero, place) -> coalesce(known[place], zero))"
-    subjects = checkpoint(subjects.select("worker_id", *named(n_measures="bigint(size(known))", profile=profile)))
 
-    axes, shares = np.zeros((0, 0)), np.zeros(0)
-    if k := min(n_components, width):
-        model = PCA(k=k, inputCol="x", outputCol="y").fit(subjects.select(array_to_vector("profile").alias("x")))
-        axes, shares = model.pc.toArray().T, model.explainedVariance.toArray()
-        # The standardised scores of a measure have a mean square of 1.
-        counts = shares * n_values / subjects.count() > NEGLIGIBLE
-        axes, shares = axes[counts], shares[counts]
-        axes *= np.sign(np.take_along_axis(axes, np.abs(axes).argmax(axis=1, keepdims=True), axis=1))
 
-    listed = f"CAST(array({', '.join(map(_numbers, axes))}) AS array<array<double>>)"
-    product = "aggregate(zip_with(profile, axis, (z, weight) -> z * weight), 0D, (sum, term) -> sum + term)"
-    projected = subjects.selectExpr("*", f"posexplode({listed}) AS (rank, axis)").select(
-        "worker_id",
-        *named(component="rank + 1", score=product, explained_share=f"{_numbers(shares)}[rank]"),
-        "n_measures",
-    )
-    weights = named(weights=f"transform({listed}, axis -> axis[int(place)])")
-    return Components(projected, norms.select(*METRIC, "n", "mean", "sd", *weights))
+def _principal_axes(subjects: DataFrame, k: int, n_values: int) -> tuple[np.ndarray, np.ndarray]:
+    """Of the first ``k`` axes, those with variance as rows, and their shares of the total."""
+    if k == 0:
+        return np.zeros((0, 0)), np.zeros(0)
+    vectors = subjects.select(array_to_vector("profile").alias("profile"))
+    model = PCA(k=k, inputCol="profile", outputCol="scores").fit(vectors)
+    axes, shares = model.pc.toArray().T, model.explainedVariance.toArray()
+    # The standardised scores of a measure have a mean square of 1.
+    varies = shares * n_values / subjects.count() > NEGLIGIBLE
+    signs = np.sign(axes[np.arange(k), np.abs(axes).argmax(axis=1)])
+    return (axes * signs[:, None])[varies], shares[varies]
 
 
 def _numbers(values: np.ndarray) -> str:

@@ -43,6 +43,7 @@ _MIN_DECISION_TIME = 1e-6
 # and so fast that three terms reach double precision (Navarro and Fuss, 2009).
 _LONG = 1 / (2 * math.pi)
 _ZOOMS, _ZOOM_POINTS = 4, 9
+_PARAMETERS = ("boundary", "non_decision_time")
 
 # Tasks carry this module's functions with them, so that executors need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -83,23 +84,26 @@ def _evaluate(trials: DataFrame) -> DataFrame:
     trials = assign(trials, u="time / (boundary * boundary)")
     is_short = f"u < {literal(_LONG)}"
     trials = assign(trials, q=f"exp(-IF({is_short}, 1 / u, 4 * pi() * pi() * u))")
-    leading = f"IF({is_short}, -log(8 * pi() * u * u * u) / 2 - 1 / (8 * u), log(pi()) - pi() * pi() * u / 2)"
-    driftless = f"sum({leading} + log1p(5 * q * q * q - 3 * q) - 2 * log(boundary))"
-    levels = trials.groupBy(*PAIR, "level", "boundary", "non_decision_time").agg(
-        *named(n_trials="count(*)", distance="sum(side) * boundary / 2", time="sum(time)", driftless=driftless)
+    short, long = "-log(8 * pi() * u * u * u) / 2 - 1 / (8 * u)", "log(pi()) - pi() * pi() * u / 2"
+    density = f"IF({is_short}, {short}, {long}) + log1p(5 * q * q * q - 3 * q) - 2 * log(boundary)"
+    sums = named(
+        n_trials="count(*)",
+        distance="sum(side) * boundary / 2",
+        time="sum(time)",
+        driftless=f"sum({density})",
     )
+    levels = trials.groupBy(*PAIR, "level", *_PARAMETERS).agg(*sums)
     levels = assign(levels, drift=f"greatest(least(distance / time, {MAX_DRIFT}), -{MAX_DRIFT})")
-    likelihood = f"sum(driftless + drift * (distance - drift * time / 2)) OVER (PARTITION BY {', '.join(PAIR)})"
-    return levels.select(
-        *PAIR, "level", "n_trials", "drift", "boundary", "non_decision_time", *named(log_likelihood=likelihood)
-    )
+    own = "driftless + drift * (distance - drift * time / 2)"
+    total = named(log_likelihood=f"sum({own}) OVER (PARTITION BY {', '.join(PAIR)})")
+    return levels.select(*PAIR, "level", "n_trials", "drift", *_PARAMETERS, *total)
 
 
 def _fit_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         summaries = zip(batch["fastest"], batch["bins"], batch["levels"])
         fitted = np.array([best_parameters(*(cell.as_py() for cell in row)) for row in summaries])
-        columns = dict(zip(("boundary", "non_decision_time"), fitted.reshape(-1, 2).T))
+        columns = dict(zip(_PARAMETERS, fitted.reshape(-1, 2).T))
         yield pa.record_batch({name: batch[name] for name in PAIR} | columns)
 
 
@@ -119,7 +123,8 @@ def best_parameters(fastest: float, bins: list, levels: list) -> tuple[float, fl
         density = np.where(u < _LONG, short, math.log(math.pi) - math.pi**2 * u / 2) - 3 * q
         distance, time = sides * boundary / 2, quickest + lags
         drift = np.clip(distance / time, -MAX_DRIFT, MAX_DRIFT)
-        return (density - 2 * np.log(boundary)) @ n_binned + drift * (distance - drift * time / 2) @ n_trials
+        driftless = (density - 2 * np.log(boundary)) @ n_binned
+        return driftless + (drift * (distance - drift * time / 2)) @ n_trials
 
     def best_boundary(quickest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         grid = np.broadcast_to(np.geomspace(*BOUNDARIES, 13), (*quickest.shape, 13))
@@ -129,13 +134,16 @@ def best_parameters(fastest: float, bins: list, levels: list) -> tuple[float, fl
     grid = np.geomspace(_MIN_DECISION_TIME, fastest, 33)
     heights = np.pad(best_boundary(grid)[1], 1, constant_values=-np.inf)
     peaks = np.flatnonzero((heights[1:-1] >= heights[:-2]) & (heights[1:-1] >= heights[2:]))
-    found, heights = _maximise(lambda x: best_boundary(x)[1], grid.take(peaks[:, None] + [-1, 0, 1], mode="clip"))
+    around_peaks = grid.take(peaks[:, None] + [-1, 0, 1], mode="clip")
+    found, heights = _maximise(lambda quickest: best_boundary(quickest)[1], around_peaks)
     quickest = found[[heights.argmax()]]
     boundary = np.clip(best_boundary(quickest)[0], *BOUNDARIES)
     return boundary.item(), np.clip(fastest - quickest, 0, np.nextafter(fastest, 0)).item()
 
 
-def _maximise(function: Callable[[np.ndarray], np.ndarray], grids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _maximise(
+    function: Callable[[np.ndarray], np.ndarray], grids: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """The best point, and its height, on ever finer grids around the best of each row of ``grids``."""
 
     def beside(places: np.ndarray, step: int) -> np.ndarray:

@@ -42,7 +42,8 @@ def compare_events(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     compared = assign(pairs, cells=f"IF(old IS NULL OR new IS NULL, array(), {differing})")
     change = """CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed'
                      WHEN size(cells) > 0 THEN 'changed' ELSE 'unchanged' END"""
-    return compared.select(*_EVENT, *named(change=change, onset_before="old.onset", onset_after="new.onset"), "cells")
+    outcome = named(change=change, onset_before="old.onset", onset_after="new.onset")
+    return compared.select(*_EVENT, *outcome, "cells")
 
 
 def changes_by_run(pairs: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from trialmill.functions import paths
-from trialmill.functions.sql import assign, assign_once, identifier, literal, named
+from trialmill.functions.sql import assign, identifier, literal, named
 from trialmill.scale.groups import Groups
 from trialmill.scale.lookups import broadcast_if_small
 from trialmill.sources.delimited import split_files
@@ -32,19 +32,21 @@ OWNERS = {
 def owned_rows(name: str, table: DataFrame) -> DataFrame:
     """A table's rows, or the records of its readable model files, each with its ``_owner``."""
     if name == MODEL_FILES:
+        files = split_files(table.select("path", "content"), MODEL_CSV)
         records = "posexplode(IF(status = 'ok', records, NULL)) AS (row_idx, cells)"
-        table = split_files(table.select("path", "content"), MODEL_CSV).selectExpr("path", "header", records)
+        table = files.selectExpr("path", "header", records)
     return assign(table, _owner=f"coalesce({OWNERS[name]}, {literal(NOBODY)})")
 
 
 class Subjects:
-    """A stored list of ``worker_id``, of any length. A row is theirs if they own it or it names them."""
+    """Any number of stored ``worker_id``. A row is theirs if they own it or it names them."""
 
     def __init__(self, listed: DataFrame):
         self._listed = listed.select("worker_id").dropna().distinct()
         self._lookup = broadcast_if_small(self._listed)
 
     def _others(self, rows: DataFrame, subject: str) -> DataFrame:
+        # Rows without a subject can be a large group too, so they get a key that no subject has.
         rows = assign(rows, _subject=f"coalesce('=' || {subject}, '')")
         listed = self._lookup.selectExpr("'=' || worker_id AS _subject")
         if self._lookup is self._listed:
@@ -64,6 +66,7 @@ class Subjects:
             return self.not_theirs(owned).drop("_owner")
         record = ["path", "row_idx"]
         theirs = owned.select(*record).join(self.not_theirs(owned), record, "left_anti")
-        files = table.join(theirs.groupBy("path").agg(*named(_gone="collect_list(row_idx)")), "path", "left")
-        rest = assign_once(files, _rest=f"IF(_gone IS NULL, content, {MODEL_CSV.without_records('content', '_gone')})")
-        return assign(rest, content="_rest").select(*map(identifier, table.columns))
+        gone = theirs.groupBy("path").agg(*named(_gone="collect_list(row_idx)"))
+        rest = f"IF(_gone IS NULL, content, {MODEL_CSV.without_records('content', '_gone')})"
+        files = assign(table.join(gone, "path", "left"), content=rest)
+        return files.select(*map(identifier, table.columns))

@@ -24,12 +24,18 @@ def summarise_effects(effects: DataFrame, confidence: float = 0.95) -> DataFrame
     """
     cohorts = effects.sparkSession.sql(f"SELECT explode({text_array(COHORTS)}) AS cohort")
     expected = assign(cohorts, contrast=f"explode({text_array(CONTRASTS)})")
-    means = named(mean_first="avg(mean_first)", mean_second="avg(mean_second)", mean_effect="avg(effect)")
+    figures = named(
+        n_subjects="count(effect)",
+        mean_first="avg(mean_first)",
+        mean_second="avg(mean_second)",
+        mean_effect="avg(effect)",
+        sd_effect="stddev_samp(effect)",
+    )
     summary = (
         effects.where("effect IS NOT NULL")
         .unionByName(expected, allowMissingColumns=True)
         .groupBy(*_EFFECT)
-        .agg(*named(n_subjects="count(effect)"), *means, *named(sd_effect="stddev_samp(effect)"))
+        .agg(*figures)
     )
     spread = f"IF(sd_effect > {literal(MIN_SPREAD)}, sd_effect, NULL)"
     reach = f"{t_critical('n_subjects - 1', confidence)} * {spread} / sqrt(nullif(n_subjects, 0))"
@@ -43,9 +49,11 @@ def summarise_effects(effects: DataFrame, confidence: float = 0.95) -> DataFrame
 
 
 def report_effects(control: QualityControl, output: Output, confidence: float = 0.95) -> DataFrame:
-    """Write the ``subject_effects`` of all and of the retained events, and write and return the ``report``."""
-    cohorts = zip(COHORTS, (control.screening.cohort, control.retained_cohort()))
-    before, after = (condition_contrasts(rows).selectExpr(f"'{name}' AS cohort", "*") for name, rows in cohorts)
+    """Write and return the ``report``, and write the ``subject_effects`` behind it."""
+    before, after = (
+        condition_contrasts(cohort).select(*named(cohort=literal(name)), "*")
+        for name, cohort in zip(COHORTS, (control.screening.cohort, control.retained_cohort()))
+    )
     with output.publish() as version:
         effects = version.write_table("subject_effects", before.union(after))
         return version.write_report("report", summarise_effects(effects, confidence), _EFFECT)

@@ -9,13 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trialmill.functions.sql import literal, named
 from trialmill.operators.owners import MODEL_FILES, OWNERS, Subjects, owned_rows
-from trialmill.scale.staging import concurrently, stage, workspace
+from trialmill.scale.staging import stage, workspace
 from trialmill.sinks.outputs import Output, Version
 from trialmill.sources.delimited import split_files
 from trialmill.sources.deliveries import unreadable
 from trialmill.sources.model_files import MODEL_CSV
 from trialmill.sources.study import Study
 
+Tables = Mapping[str, DataFrame]
+
 
 class ErasureFailed(Exception):
     """The tables that were read back are not the earlier ones less the subjects' rows."""
@@ -37,7 +39,7 @@ class StudyStore:
         with self.versions.publish() as version:
             _write(version, {name: study.with_all_columns(name) for name in OWNERS})
 
-    def tables(self) -> dict[str, DataFrame]:
+    def tables(self) -> Tables:
         version = self.versions.current()
         return {name: version.table(f"{name}.parquet") for name in OWNERS}
 
@@ -51,14 +53,13 @@ class StudyStore:
         before = self.tables()
         with workspace(), self.versions.publish() as version:
             listed = Subjects(stage(subjects))
-            after = _write(version, {name: listed.removed_from(name, rows) for name, rows in before.items()})
+            remaining = {name: listed.removed_from(name, rows) for name, rows in before.items()}
+            after = _write(version, remaining)
             findings = {
-                "erasure_report": _count_by_owner(before, after),
+                "erasure_report": _verified_counts(_owned(before), _owned(after), listed),
                 "unreadable_model_files": unreadable(split_files(after[MODEL_FILES], MODEL_CSV)),
             }
-            written, _ = concurrently(
-                self._spark, lambda: version.write_tables(findings), lambda: _verify(before, after, listed)
-            )
+            written = version.write_tables(findings)
         self.versions.withdraw_own_superseded()
         return written["erasure_report"]
 
@@ -67,30 +68,36 @@ class StudyStore:
         return [version.folder.uri for version in self.versions.superseded()]
 
 
-def _write(version: Version, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+def _write(version: Version, tables: Tables) -> Tables:
     stored = version.write_tables({f"{name}.parquet": rows for name, rows in tables.items()})
     return dict(zip(tables, stored.values()))
 
 
-def _marked(name: str, owned: DataFrame, mark: str) -> DataFrame:
-    return owned.select(*named(table_name=literal(name), owner="_owner", mark=literal(mark)))
+def _owned(tables: Tables) -> Tables:
+    return {name: owned_rows(name, rows) for name, rows in tables.items()}
+
+
+def _count_by_owner(**sides: Tables) -> DataFrame:
+    """Per ``table_name`` and ``owner``, the number of owned rows on each of the named sides."""
+    marked = (
+        rows.select(*named(table_name=literal(name), owner="_owner", side=literal(side)))
+        for side, tables in sides.items()
+        for name, rows in tables.items()
+    )
+    counts = {side: f"count_if(side = {literal(side)})" for side in sides}
+    return reduce(DataFrame.union, marked).groupBy("table_name", "owner").agg(*named(**counts))
 
 
-def _count_by_owner(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame]) -> DataFrame:
-    sides = {"before": before, "after": after}
-    rows = (_marked(name, owned_rows(name, tables[name]), side) for side, tables in sides.items() for name in OWNERS)
-    counts = {f"n_{side}": f"count_if(mark = '{side}')" for side in sides}
-    return reduce(DataFrame.union, rows).groupBy("table_name", "owner").agg(*named(**counts))
+def _verified_counts(before: Tables, after: Tables, listed: Subjects) -> DataFrame:
+    """Each owner must be left with as many rows as were not the subjects', and with none that is."""
 
+    def others(tables: Tables) -> Tables:
+        return {name: listed.not_theirs(rows) for name, rows in tables.items()}
 
-def _verify(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame], listed: Subjects) -> None:
-    """Each owner must have as many rows as were not the subjects', and none that is."""
-    rows = []
-    for name in OWNERS:
-        stored = owned_rows(name, after[name])
-        kinds = {"due": listed.not_theirs(owned_rows(name, before[name])), "stored": stored, "clean": listed.not_theirs(stored)}
-        rows += [_marked(name, owned, kind) for kind, owned in kinds.items()]
-    counts = named(**{kind: f"count_if(mark = '{kind}')" for kind in kinds})
-    owners = reduce(DataFrame.union, rows).groupBy("table_name", "owner").agg(*counts)
-    if faulty := owners.where("stored != due OR stored != clean").select("table_name").distinct().collect():
-        raise ErasureFailed(", ".join(sorted(name for (name,) in faulty)))
+    counts = stage(
+        _count_by_owner(n_before=before, n_after=after, n_due=others(before), n_clean=others(after))
+    )
+    faulty = counts.where("n_after != n_due OR n_after != n_clean").select("table_name").distinct()
+    if names := sorted(name for (name,) in faulty.collect()):
+        raise ErasureFailed(", ".join(names))
+    return counts.drop("n_due", "n_clean")

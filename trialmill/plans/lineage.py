@@ -38,39 +38,55 @@ def trace_rows(
     logs, etl = study["trial_logs"], EtlRules.of(study, options)
     by_run = run_groups(logs)
     built = by_run.in_order(etl.candidates(logs), partial(events.raw_to_events, rules=etl))
-    numbered = ("run_id", "event_idx AS row_idx", "row_idx AS log_row", "task")
-    control = QualityControl.of(study, rules, stage(with_event_columns(built).selectExpr(*numbered, *EVENT_FILE)))
-    outcomes = (
-        mark_losses(control.screening.cohort, control.screening.triage, control.ledger)
-        .groupBy("run_id", "log_row")
-        .agg(
-            *named(
-                event_idxs="sort_array(collect_list(row_idx))",
-                n_cut="count_if(is_cut)",
-                n_retained="count_if(NOT is_cut AND NOT is_dropped)",
-            )
-        )
-        .withColumnRenamed("log_row", "row_idx")
+    cohort = with_event_columns(built).selectExpr(
+        "run_id", "event_idx AS row_idx", "row_idx AS log_row", "task", *EVENT_FILE
     )
+    outcomes = _outcomes(QualityControl.of(study, rules, stage(cohort)))
     examined = logs.select("worker_id", "trial_type", *runs.EXAMINED_COLUMNS)
     screens = by_run.in_order(examined, partial(cleaning.mark_trials, rules=etl))
-    fate = f"""CASE WHEN status != 'ok' THEN status
-                    WHEN NOT {is_one_of("task", options.tasks)} THEN 'task_not_processed'
-                    WHEN NOT is_trial THEN 'not_a_trial'
-                    WHEN n_cut = size(event_idxs) THEN 'truncated'
-                    WHEN n_retained = 0 THEN 'excluded'
-                    WHEN n_retained > 0 THEN 'retained'
-                    WHEN task != '{TOWER}' AND time_elapsed IS NULL THEN 'untimed'
-                    WHEN task != '{TOWER}' AND NOT {DURING_SCAN} THEN 'before_scan'
-                    WHEN task = '{SWITCHING}' THEN 'block_marker'
-                    ELSE 'no_stop_or_ignore' END"""
-    traced = screens.join(outcomes, _ROW, "left").select(
-        *(*_ROW, "worker_id", "task"),
-        *named(fate=fate, event_idxs="coalesce(event_idxs, array())"),
-        *named(n_cut="coalesce(n_cut, 0)", n_retained="coalesce(n_retained, 0)"),
+    findings = named(
+        fate=_fate(options),
+        event_idxs="coalesce(event_idxs, array())",
+        n_cut="coalesce(n_cut, 0)",
+        n_retained="coalesce(n_retained, 0)",
     )
-    totals = named(n_rows="count(*)", n_events="sum(size(event_idxs))", n_cut="sum(n_cut)", n_retained="sum(n_retained)")
+    traced = screens.join(outcomes, _ROW, "left").select(*_ROW, "worker_id", "task", *findings)
     with output.publish() as version:
         fates = version.write_table("row_fates", traced)
-        version.write_report("fate_counts", fates.groupBy("task", "fate").agg(*totals), ["task", "fate"])
+        version.write_report("fate_counts", count_fates(fates), ["task", "fate"])
     return fates
+
+
+def count_fates(fates: DataFrame) -> DataFrame:
+    """The numbers of rows and of their events per task and fate."""
+    totals = named(
+        n_rows="count(*)",
+        n_events="sum(size(event_idxs))",
+        n_cut="sum(n_cut)",
+        n_retained="sum(n_retained)",
+    )
+    return fates.groupBy("task", "fate").agg(*totals)
+
+
+def _outcomes(control: QualityControl) -> DataFrame:
+    """What quality control does with the one or two events of each ``log_row``."""
+    marked = mark_losses(control.screening.cohort, control.screening.triage, control.ledger)
+    figures = named(
+        event_idxs="sort_array(collect_list(row_idx))",
+        n_cut="count_if(is_cut)",
+        n_retained="count_if(NOT is_cut AND NOT is_dropped)",
+    )
+    return marked.groupBy("run_id", "log_row").agg(*figures).withColumnRenamed("log_row", "row_idx")
+
+
+def _fate(options: EtlOptions) -> str:
+    return f"""CASE WHEN status != 'ok' THEN status
+                    WHEN NOT {is_one_of("task", options.tasks)} THEN 'task_not_processed'
+                    WHEN NOT is_trial THEN 'not_a_trial'
+                    WHEN task != '{TOWER}' AND time_elapsed IS NULL THEN 'untimed'
+                    WHEN task != '{TOWER}' AND NOT {DURING_SCAN} THEN 'before_scan'
+                    WHEN event_idxs IS NULL AND task = '{SWITCHING}' THEN 'block_marker'
+                    WHEN event_idxs IS NULL THEN 'no_stop_or_ignore'
+                    WHEN n_cut = size(event_idxs) THEN 'truncated'
+                    WHEN n_retained = 0 THEN 'excluded'
+                    ELSE 'retained' END"""

@@ -104,7 +104,8 @@ def write_change_log(study: Study, output: Output) -> DataFrame:
     stay as they are.
     """
     parsed = stage(parse_event_files(study["event_files"], study.catalog))
-    pairs = stage(changes.compare_events(study["task_events"], records_as_written(parsed, study.catalog)))
+    delivered = records_as_written(parsed, study.catalog)
+    pairs = stage(changes.compare_events(study["task_events"], delivered))
     findings = {
         "changes_by_run": changes.changes_by_run(pairs),
         "changed_cells": changes.changed_cells(pairs),

@@ -54,11 +54,14 @@ def run_scan_quality(
 def report_drift(
     reports: DataFrame, catalog: Catalog, output: Output, rules: DriftRules = DriftRules()
 ) -> DataFrame:
-    """Write and return the ``daily_figures``, and write ``outlying_scans`` and ``unreadable_reports``."""
+    """Write and return the ``daily_figures``; also ``outlying_scans`` and ``unreadable_reports``."""
     scans = stage(read_scans(reports))
     values = stage(drift.with_scan_days(quality.quality_values(scans, catalog), reports))
     days = drift.baselines(values, rules)
-    lists = {"outlying_scans": drift.outlying_scans(values, days, rules), "unreadable_reports": unreadable(scans)}
+    lists = {
+        "outlying_scans": drift.outlying_scans(values, days, rules),
+        "unreadable_reports": unreadable(scans),
+    }
     with output.publish() as version:
         outliers = version.write_tables(lists)["outlying_scans"]
         return version.write_table("daily_figures", drift.daily_figures(days, outliers, rules))

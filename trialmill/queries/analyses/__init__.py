@@ -69,7 +69,7 @@ def discount_choice_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def diffusion_model_fit(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Each subject's processing speed, caution and non-decision time per task. Writes ``parameters``."""
+    """Each subject's speed, caution and non-decision time per task. Writes ``parameters``."""
     with output_at(spark, output).publish() as version:
         return version.write_table("parameters", fit_diffusion_models(cohort_in(spark, folder)))
 
@@ -80,7 +80,7 @@ def behavior_components(
     output: str | None = None,
     n_components: int = components.N_COMPONENTS,
 ) -> DataFrame:
-    """Each subject's scores on the principal components of all retained measures. Writes ``measures``."""
+    """Subjects' scores on the principal components of the retained measures. Writes the weights."""
     retained = QualityControl.of(Study(spark, folder)).retained_cohort()
     found = components.principal_components(components.all_measures(retained), n_components)
     with output_at(spark, output).publish() as version:

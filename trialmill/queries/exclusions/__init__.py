@@ -70,11 +70,12 @@ def cascade_exclusions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def erase_subjects(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Store a copy of the study, erase the subjects whom raters drop in full, and count what is left."""
+    """Copy the study, erase the subjects whom raters drop in full, and count what is left."""
     store = StudyStore(spark, folder_for(spark, output))
     if not store.versions.exists():
         store.fill(Study(spark, folder))
-    return store.erase(cascade_exclusions(spark, folder).where(f"reason = '{exclusions.MOST_TASKS_MISSING}'"))
+    flags = cascade_exclusions(spark, folder)
+    return store.erase(flags.where(f"reason = '{exclusions.MOST_TASKS_MISSING}'"))
 
 
 def exclusion_ledger(

@@ -85,7 +85,7 @@ def scan_metric_profile(
 def scanner_drift_report(
     spark: SparkSession, folder: str, output: str | None = None, rules: DriftRules = DriftRules()
 ) -> DataFrame:
-    """The days whose image quality departs from that of the four weeks before. Writes outlying scans."""
+    """Each day's image quality against that of the four weeks before. Writes ``outlying_scans``."""
     study = Study(spark, folder)
     return report_drift(study["scan_reports"], study.catalog, output_at(spark, output), rules)
 

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from trialmill.functions.sql import literals, named
+from trialmill.functions.text import finite
 from trialmill.scale.groups import Groups
 from trialmill.scale.lookups import broadcast_if_small
 from trialmill.scale.staging import checkpoint
@@ -41,7 +42,7 @@ def exact_medians(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     def middle(rank: str) -> str:
         found = f"min(IF(n_so_far >= {rank}, value, NULL))"
-        return f"IF(abs({found}) < double('Infinity'), {found}, raise_error('a median left its bracket'))"
+        return f"coalesce({finite(found)}, raise_error('a median left its bracket'))"
 
     def pick(counted: DataFrame, windows: Windows) -> DataFrame:
         ranked = windows.annotate(counted, n_so_far=RunningSum("count"), n=Total("sum(count)"))

@@ -56,7 +56,7 @@ class Archive:
         Deliveries may differ in their columns, which unite by name.
         """
         schema, parts = self._contents() if self._output.exists() else (StructType(), [])
-        schema = StructType([*schema, *(field for field in rows.schema if field.name not in schema.names)])
+        schema = StructType([*schema, *rows.drop(*schema.names).schema])
         with self._output.publish() as version:
             added = self._write(version, "delivered", rows)
             parts = [part for part in (*parts, added) if part.n_rows]

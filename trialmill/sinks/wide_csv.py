@@ -8,7 +8,7 @@ header is one more such line, so no task ever holds more than a line.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -39,12 +39,14 @@ def write_wide_csv(
     absent or null value, and ``title`` is SQL for what the header calls a ``heading``.
     """
     header = checkpoint(_header(lines, keys, title))
-    width, n_lines = header.select(*named(n="size(columns)"), lines.selectExpr("count(*)").scalar()).first()
+    width, n_lines = header.selectExpr("size(columns)").first()[0], lines.count()
     part_lines = max(PART_CELLS // (len(keys) + width), MIN_PART_LINES)
     n_parts = max(math.ceil(n_lines / part_lines), 1)
 
     cells = lines.selectExpr(
-        f"{position} AS line", f"{_joined(map(identifier, keys))} AS lead", "explode_outer(cells) AS (heading, value)"
+        f"{position} AS line",
+        f"{_joined(map(identifier, keys))} AS lead",
+        "explode_outer(cells) AS (heading, value)",
     )
     filled = f"IF(value IS NULL, NULL, {record(place='place', text=_field('value'))})"
     body = (
@@ -52,10 +54,13 @@ def write_wide_csv(
         .groupBy("line", "lead")
         .agg(*named(cells=f"sort_array(collect_list({filled}))", part=f"int(line DIV {part_lines})"))
     )
-    titles = f"transform(columns, (column, place) -> {record(place='place', text=_field('column.title'))})"
-    headers = header.select(
-        *named(line="-1L", lead=_joined(map(literal, keys)), cells=titles),
-    ).selectExpr("*", f"explode(sequence(0, {n_parts - 1})) AS part")
+    titled = record(place="place", text=_field("column.title"))
+    headers = header.selectExpr(
+        "-1L AS line",
+        f"{_joined(map(literal, keys))} AS lead",
+        f"transform(columns, (column, place) -> {titled}) AS cells",
+        f"explode(sequence(0, {n_parts - 1})) AS part",
+    )
     parts = body.union(headers).repartitionById(n_parts, "part").sortWithinPartitions("line")
     parts.selectExpr(_rendered(width, empty_cell)).write.text(folder)
 
@@ -89,7 +94,7 @@ def _field(value: str) -> str:
     return f"""IF({text} = '', '""', coalesce({_CSV.field(text)}, ''))"""
 
 
-def _joined(values) -> str:
+def _joined(values: Iterable[str]) -> str:
     return f"concat_ws(',', {', '.join(map(_field, values))})"
 
 
