@@ -170,7 +170,8 @@ def test_a_lookup_is_measured_before_it_is_fetched(spark, monkeypatch):
     fetched, to_arrow = [], type(wide).toArrow
     monkeypatch.setattr(type(wide), "toArrow", lambda rows: fetched.append(to_arrow(rows)) or fetched[-1])
     assert lookups.fetch_if_small(wide) is None
-    assert sum(each.nbytes for each in fetched) < 1000
+    # Arrow's nbytes can crash on the empty nested lists that Spark sends.
+    assert sum(each.get_total_buffer_size() for each in fetched) < 1000
 
 
 def test_intermediate_results_lie_in_the_shared_folder(spark):
