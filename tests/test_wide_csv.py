@@ -12,7 +12,7 @@ from trialmill.sinks.outputs import Output
 
 
 def parts_of(folder) -> list[list[list[str]]]:
-    return [list(csv.reader(part.open(newline=""))) for part in sorted(Path(folder).glob("part-*"))]
+    return [list(csv.reader(part.open(newline=""))) for part in sorted(Path(folder).glob("*.csv"))]
 
 
 def test_a_sheet_with_twenty_thousand_headings(spark, tmp_path):

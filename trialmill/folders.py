@@ -60,6 +60,13 @@ class Location:
         with closing(system.open(path)) as stream:
             return bytes(stream.readAllBytes())
 
+    def rename(self, name: str) -> None:
+        """Give a file another name within its folder; fail if that is taken."""
+        system, path = self._resolve()
+        _, target = (Location(self.spark, self.uri.rpartition("/")[0]) / name)._resolve()
+        if system.exists(target) or not system.rename(path, target):
+            raise OSError(f"cannot rename {self.uri} to {name}")
+
     def make_temporary(self) -> None:
         """Create a new folder that goes away when the Spark application ends."""
         system, path = self._resolve()

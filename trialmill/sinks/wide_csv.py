@@ -12,6 +12,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
+from trialmill.folders import Location
 from trialmill.functions.sql import assign, identifier, is_one_of, literal, named, record
 from trialmill.scale.groups import Groups
 from trialmill.scale.lookups import broadcast_if_small
@@ -63,6 +64,11 @@ def write_wide_csv(
     )
     parts = body.union(headers).repartitionById(n_parts, "part").sortWithinPartitions("line")
     parts.selectExpr(_rendered(width, empty_cell)).write.text(folder)
+    # Spark's CSV writer would quote a rendered line, and its text writer picks its own ending.
+    written = Location(lines.sparkSession, folder)
+    for name in written.names():
+        if name.endswith(".txt"):
+            (written / name).rename(name.removesuffix(".txt") + ".csv")
 
 
 def _header(lines: DataFrame, keys: Sequence[str], title: str) -> DataFrame:
