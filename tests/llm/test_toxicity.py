@@ -90,13 +90,13 @@ def test_scores_are_those_of_a_plain_chain_wherever_the_abuse_lies(spark, chain)
 
 def test_later_models_learn_from_models_that_never_saw_the_example(spark, monkeypatch):
     texts, labels = zip(*made_up(5, 120))
-    docs, fits, fit = documents(spark, texts), [], toxicity._fit_to_worst_windows
+    docs, fits, fit = documents(spark, texts), [], toxicity._fit_to_windows
 
     def recording_fit(*arguments):
-        fits.append((fit(*arguments), *arguments[3:6]))
+        fits.append((fit(*arguments), *arguments[2:5]))
         return fits[-1][0]
 
-    monkeypatch.setattr(toxicity, "_fit_to_worst_windows", recording_fit)
+    monkeypatch.setattr(toxicity, "_fit_to_windows", recording_fit)
     monkeypatch.setattr(toxicity, "_MAX_SWEEPS", 2)
     with pytest.warns(RuntimeWarning, match="did not converge"):
         chain = toxicity.train_chain(docs, labels_of(spark, labels), ["threat", "toxic"], toxicity.Training(folds=3))

@@ -9,8 +9,8 @@ Terms are lower-case words and their first four and six letters. Spark selects t
 to each category and scores the corpus. The weights are fitted on a bounded sample.
 
 A text is scored by the worst of its windows, which overlap by half and cover all of it. No amount of
-harmless text can therefore hide abuse. In training, all windows of a harmless example are harmless,
-and a positive example is represented by its worst.
+harmless text can therefore hide abuse. In training, an example is represented by the windows in which
+the selected terms weigh most, so that a long text takes no more room in the sample than a short one.
 """
 
 from __future__ import annotations
@@ -70,6 +70,12 @@ class _Features(NamedTuple):
         windows = np.lexsort((evidence, self.owns))[np.cumsum(np.bincount(self.owns)) - 1]
         return windows, evidence[windows]
 
+    def only(self, windows: np.ndarray) -> _Features:
+        """The matrix of some windows, which must be sorted."""
+        kept = np.isin(self.rows, windows)
+        rows = np.searchsorted(windows, self.rows[kept])
+        return _Features(rows, self.columns[kept], self.values[kept], self.owns[windows])
+
 
 @dataclass(frozen=True)
 class Model:
@@ -148,7 +154,10 @@ def train_chain(
     selected = _select_terms(examples, len(categories), training).collect()
     terms = sorted({row.term for row in selected})
     column_of = {term: n for n, term in enumerate(terms)}
-    features, folds, truth = _fetch(examples, terms, len(categories))
+    guides = np.zeros((len(categories), training.folds + 1, len(terms)))
+    for row in selected:
+        guides[row.category, row.held_out, column_of[row.term]] = np.log(row.hits / (row.n * row.rate))
+    features, folds, truth = _fetch(examples, terms, guides)
 
     links, known = [], np.ones((len(folds), 1))
     for number, category in enumerate(categories):
@@ -156,11 +165,8 @@ def train_chain(
         labelled, out_of_fold = target >= 0, np.zeros(len(folds))
         # No example is in the last fold, so the last model is the one that saw them all.
         for fold in range(training.folds + 1):
-            own = [column_of[r.term] for r in selected if (r.category, r.held_out) == (number, fold)]
             seen = labelled & (folds != fold)
-            model = _fit_to_worst_windows(
-                features, sorted(own), len(terms), known, target, seen, training
-            )
+            model = _fit_to_windows(features, guides[number, fold], known, target, seen, training)
             out_of_fold[folds == fold] = model.predict(features, known)[folds == fold]
         links.append(Link(category, model, *_threshold(out_of_fold[labelled], target[labelled])))
         known = np.column_stack([known, out_of_fold])
@@ -257,13 +263,17 @@ def _select_terms(examples: DataFrame, n_categories: int, training: Training) ->
 
 
 def _fetch(
-    examples: DataFrame, terms: list[str], n_categories: int
+    examples: DataFrame, terms: list[str], guides: np.ndarray
 ) -> tuple[_Features, np.ndarray, np.ndarray]:
-    """The sample's features ordered by term, its folds and its labels."""
+    """The sample's features ordered by term, its folds and its labels.
+
+    ``guides`` weigh the terms per category and fold. Of each text, the worst window under each is kept.
+    """
 
     def describe(keys: list, folds: list, labels: list, texts: list) -> tuple:
         features, _ = _features(texts, pa.array(terms, pa.string()))
-        rows, columns, values, owns = features
+        worst = [features.worst(guide)[0] for of_category in guides for guide in of_category]
+        rows, columns, values, owns = features.only(np.unique(worst))
         starts = np.searchsorted(owns, np.arange(len(texts) + 1))
         cells = (np.int32(rows - starts[owns[rows]]), np.int32(columns), np.float32(values))
         listed = (pa.ListArray.from_arrays(np.searchsorted(rows, starts), each) for each in cells)
@@ -281,31 +291,28 @@ def _fetch(
     rows = starts[pc.list_parent_indices(table["columns"]).to_numpy()] + windows
     owns = np.repeat(np.arange(len(n_windows)), n_windows)
     features = _Features(rows[by_term], columns[by_term], values[by_term], owns)
-    return features, table["fold"].to_numpy(), labels.reshape(-1, n_categories)
+    return features, table["fold"].to_numpy(), labels.reshape(-1, len(guides))
 
 
 def _sigmoid(scores: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(scores / 2)
 
 
-def _fit_to_worst_windows(
+def _fit_to_windows(
     features: _Features,
-    own_terms: list[int],
-    n_terms: int,
+    guide: np.ndarray,
     earlier: np.ndarray,
     target: np.ndarray,
     seen: np.ndarray,
     training: Training,
 ) -> Model:
-    """Fit the ``seen`` texts twice. At first a text's worst window is the one with the most terms."""
-    owns, weights = features.owns, np.bincount(own_terms, minlength=n_terms)
-    for _ in range(2):
-        counts = target[owns] == 0
-        counts[features.worst(weights)[0]] = True
-        counts &= seen[owns]
-        model = _fit(features, own_terms, n_terms, earlier[owns], target[owns], counts, training)
-        weights = model.term_weights
-    return model
+    """Fit the ``guide``'s terms to the ``seen`` texts. Of a positive one, only the worst window counts."""
+    owns = features.owns
+    counts = target[owns] == 0
+    counts[features.worst(guide)[0]] = True
+    counts &= seen[owns]
+    own_terms = np.flatnonzero(guide).tolist()
+    return _fit(features, own_terms, len(guide), earlier[owns], target[owns], counts, training)
 
 
 def _fit(
