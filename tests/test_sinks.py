@@ -8,7 +8,7 @@ from tests.support import column, table
 from trialmill.folders import Location
 from trialmill.plans.event_etl import CLEANED_FILES, export_event_files
 from trialmill.plans.stores import CohortStore
-from trialmill.sinks import keyed, run_files, text_trees
+from trialmill.sinks import archive, run_files, text_trees
 from trialmill.sinks.keyed import KeyedTable
 from trialmill.sinks.outputs import Output
 from trialmill.sources.deliveries import read_file_tree
@@ -57,12 +57,11 @@ def test_a_change_replaces_whole_keys(spark, tmp_path):
     assert len({Path(file).parent for file in stored.read().inputFiles()}) == 1
 
 
-def test_a_long_series_of_changes_is_compacted(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(keyed, "COMPACT_EVERY", 3)
+def test_a_long_series_of_changes_is_compacted(spark, tmp_path):
     stored = KeyedTable(spark, tmp_path, ["key"])
-    for number, key in enumerate("abca"):
+    for number, key in enumerate("abcab"):
         stored.replace(values(spark, (key, number, "x")))
-    assert sorted(stored.read().collect()) == [("a", 3, "x"), ("b", 1, "x"), ("c", 2, "x")]
+    assert sorted(stored.read().collect()) == [("a", 3, "x"), ("b", 4, "x"), ("c", 2, "x")]
     assert len({Path(file).parent for file in stored.read().inputFiles()}) == 2
 
 
@@ -156,11 +155,13 @@ def test_a_store_that_fails_for_a_moment_does_not_change_the_layout(spark, tmp_p
         text_trees.new_tree(Location(spark, str(tmp_path)), "events")
 
 
-def test_finding_one_key_opens_one_bucket_of_each_version(spark, tmp_path):
+def test_finding_one_key_opens_one_file_of_each_part(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(archive, "FILE_ROWS", 10)
     stored = KeyedTable(spark, tmp_path, ["key"], found_by=["key"])
     stored.reset(values(spark, ("a", 0, "x")).limit(0))
     for number in (1, 2):
         stored.replace(values(spark, *((f"k{n}", number, "x") for n in range(50))))
     found = stored.read(among=values(spark, ("k7", 0, "")).select("key"))
     assert found.collect() == [("k7", 2, "x")]
-    assert (len(found.inputFiles()), len(stored.read().inputFiles())) == (1 + 2, 1 + 2 * 4)
+    assert (len(found.inputFiles()), len(stored.read().inputFiles())) == (2, 2 * 5)
+    assert stored.read(among=spark.range(50_000).selectExpr("'new' || id AS key")).inputFiles() == []

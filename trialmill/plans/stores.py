@@ -60,7 +60,7 @@ class CohortStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self.events = KeyedTable(spark, f"{folder}/events", ["run_id"])
+        self.events = KeyedTable(spark, f"{folder}/events", ["run_id"], found_by=["run_id"])
         self.quarantine = KeyedTable(spark, f"{folder}/unreadable_files", ["path"], "received_at")
 
     def start(self, events: DataFrame) -> None:
@@ -69,9 +69,12 @@ class CohortStore:
         self.events.reset(assign(rows, source="'stored'"))
 
     def merge(self, deliveries: DataFrame, catalog: Catalog) -> None:
-        """Let each file that has events replace the run of its path. It is safe to repeat."""
+        """Let each file that has events replace the run of its path. It is safe to repeat.
+
+        Of the stored files, only those that hold a delivered run are opened.
+        """
         parsed = stage(parse_event_files(deliveries, catalog))
-        stored = self.events.read()
+        stored = self.events.read(among=parsed.selectExpr("path AS run_id").distinct())
         known = assign(stored.select("run_id").distinct(), source="'replaced'")
         rows = event_rows(parsed).join(known, "run_id", "left").fillna({"source": "added"})
         rows = stored.limit(0).unionByName(rows, allowMissingColumns=True)

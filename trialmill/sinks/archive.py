@@ -11,15 +11,15 @@ The newest complete version lists the parts in use, so a stopped delivery or mer
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from trialmill.folders import Location, escape_glob
-from trialmill.functions.sql import literal, named
-from trialmill.sinks.outputs import Output, Version
+from trialmill.functions.sql import assign, literal, named
+from trialmill.sinks.outputs import Output, Version, version_number
 
 FILE_ROWS = 2_000_000
 # A part is merged with all newer ones once these hold so many times its rows.
@@ -36,6 +36,15 @@ class Part(NamedTuple):
     folder: str
     n_rows: int
 
+    @property
+    def version(self) -> int:
+        """The number of the version that wrote the part. None of its rows came later."""
+        return version_number(self.folder.partition("/")[0])
+
+
+# Given the rows of the parts that merge and whether older parts remain, the rows to keep.
+Thinning = Callable[[DataFrame, bool], DataFrame]
+
 
 def first_to_merge(sizes: Sequence[int]) -> int | None:
     """The oldest of some parts, given from old to new, that the newer ones outweigh."""
@@ -43,41 +52,67 @@ def first_to_merge(sizes: Sequence[int]) -> int | None:
 
 
 class Archive:
-    """The deliveries in ``folder``, to be found again by the non-null columns ``key``."""
-
-    def __init__(self, spark: SparkSession, folder: str, key: Sequence[str]):
+    """The deliveries in ``folder``, to be found again by the non-null columns ``key``.
+
+    Without a key, rows are stored as they are partitioned and every search reads them all. A merge
+    keeps the rows that ``thin`` returns. ``stamp`` names a column to add to each delivery, which
+    holds the number of its version.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        key: Sequence[str],
+        thin: Thinning = lambda rows, has_older: rows,
+        stamp: str | None = None,
+    ):
         self._root = Location(spark, str(folder))
         self._output = Output(spark, folder)
         self._key = list(key)
+        self._thin = thin
+        self._stamp = stamp
+
+    def exists(self) -> bool:
+        return self._output.exists()
 
-    def add(self, rows: DataFrame) -> DataFrame:
+    def add(self, rows: DataFrame, anew: bool = False) -> DataFrame:
         """Store a delivery and return it as stored. A repeated one is stored again.
 
-        Deliveries may differ in their columns, which unite by name.
+        Deliveries may differ in their columns, which unite by name. One that begins ``anew`` takes
+        the place of all earlier ones.
         """
-        schema, parts = self._contents() if self._output.exists() else (StructType(), [])
-        schema = StructType([*schema, *rows.drop(*schema.names).schema])
+        schema, parts = self._contents() if self.exists() and not anew else (StructType(), [])
         with self._output.publish() as version:
+            if self._stamp:
+                rows = assign(rows, **{self._stamp: f"bigint({version.number})"})
+            schema = StructType([*schema, *rows.drop(*schema.names).schema])
             added = self._write(version, "delivered", rows)
             parts = [part for part in (*parts, added) if part.n_rows]
-            start = first_to_merge([part.n_rows for part in parts])
-            if start is not None:
-                parts[start:] = [self._write(version, "merged", self._rows(schema, parts[start:]))]
-            contents = {"schema": schema.jsonValue(), "parts": parts}
-            (version.folder / _CONTENTS).write_bytes(json.dumps(contents).encode())
+            self._settle(version, schema, parts, first_to_merge([part.n_rows for part in parts]))
         return self._rows(schema, [added])
 
+    def compact(self) -> None:
+        """Merge all parts into one."""
+        schema, parts = self._contents()
+        with self._output.publish() as version:
+            self._settle(version, schema, parts, 0)
+
     def read(self, among: DataFrame | None = None) -> DataFrame:
         """All rows, or those of the files that hold a key of ``among``. Other keys may come along."""
+        return self.read_with_parts(among)[0]
+
+    def read_with_parts(self, among: DataFrame | None = None) -> tuple[DataFrame, list[Part]]:
+        """``read`` and ``parts`` as of one version, even while a delivery is being added."""
         schema, parts = self._contents()
-        if among is not None:
+        if among is not None and self._key:
             entry = StructType([schema[name] for name in self._key]).add("_file", "string")
             index = self._scan(entry, (f"{part.folder}/index" for part in parts))
             found = index.join(among, self._key, "left_semi").select("_file").distinct()
             files = [file for (file,) in found.take(MAX_LISTED_FILES + 1)]
             if len(files) <= MAX_LISTED_FILES:
-                return self._scan(schema, files)
-        return self._rows(schema, parts)
+                return self._scan(schema, files), parts
+        return self._rows(schema, parts), parts
 
     def parts(self) -> list[Part]:
         """The parts in use, from old to new. No other is ever read again."""
@@ -87,14 +122,24 @@ class Archive:
         contents = json.loads((self._output.current().folder / _CONTENTS).read_bytes())
         return StructType.fromJson(contents["schema"]), [Part(*part) for part in contents["parts"]]
 
+    def _settle(self, version: Version, schema: StructType, parts: list[Part], start: int | None) -> None:
+        """Merge the parts from ``start`` on, if any, and list those that are then in use."""
+        if start is not None:
+            kept = self._thin(self._rows(schema, parts[start:]), start > 0)
+            parts = [*parts[:start], self._write(version, "merged", kept)]
+        contents = {"schema": schema.jsonValue(), "parts": [part for part in parts if part.n_rows]}
+        (version.folder / _CONTENTS).write_bytes(json.dumps(contents).encode())
+
     def _write(self, version: Version, name: str, rows: DataFrame) -> Part:
         folder = f"{version.name}/{name}"
-        # Rebalancing splits a very large key over several tasks.
-        ordered = rows.hint("rebalance", *self._key).sortWithinPartitions(*self._key)
-        ordered.write.option("maxRecordsPerFile", FILE_ROWS).parquet(version.path(f"{name}/rows"))
+        if self._key:
+            # Rebalancing splits a very large key over several tasks.
+            rows = rows.hint("rebalance", *self._key).sortWithinPartitions(*self._key)
+        rows.write.option("maxRecordsPerFile", FILE_ROWS).parquet(version.path(f"{name}/rows"))
         stored = self._scan(rows.schema, [f"{folder}/rows"])
-        file = named(_file=f"concat({literal(f'{folder}/rows/')}, _metadata.file_name)")
-        stored.select(*self._key, *file).distinct().write.parquet(version.path(f"{name}/index"))
+        if self._key:
+            file = named(_file=f"concat({literal(f'{folder}/rows/')}, _metadata.file_name)")
+            stored.select(*self._key, *file).distinct().write.parquet(version.path(f"{name}/index"))
         return Part(folder, stored.count())
 
     def _rows(self, schema: StructType, parts: Iterable[Part]) -> DataFrame:

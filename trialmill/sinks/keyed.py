@@ -3,6 +3,9 @@
 A change appends the new rows of the keys that it touches, so it costs what the change holds and
 not what the table holds. Reading keeps each key's newest rows. Making a change twice leaves the
 same table, which is what lets a stopped merge or a replayed micro-batch simply run again.
+
+The changes lie in an ``Archive``, whose merges leave out the rows that were replaced. Small changes
+thus merge among themselves, and a large table is rewritten only once they outweigh it.
 """
 
 from __future__ import annotations
@@ -11,15 +14,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trialmill.folders import escape_glob
 from trialmill.functions.sql import assign, named
-from trialmill.sinks.buckets import Buckets
-from trialmill.sinks.outputs import Output, Version
-
-# A table is compacted after this many versions, so that reading never opens more of them.
-COMPACT_EVERY = 100
-
-_SNAPSHOT = "_SNAPSHOT"
+from trialmill.sinks.archive import Archive, Part
 
 
 class KeyedTable:
@@ -27,7 +23,7 @@ class KeyedTable:
 
     The later change wins, unless ``newest_by`` names a column: then the change with its greatest
     value wins, whenever it came. ``found_by`` names the key columns by which ``read`` picks rows.
-    The table is then stored in buckets of them.
+    The table's files are then sorted and indexed by them.
     """
 
     def __init__(
@@ -38,18 +34,16 @@ class KeyedTable:
         newest_by: str | None = None,
         found_by: Sequence[str] = (),
     ):
-        self._spark = spark
-        self._output = Output(spark, folder)
         self._keys = list(keys)
         self._newest_by = [newest_by] if newest_by else []
-        self._buckets = Buckets(found_by) if found_by else None
+        self._changes = Archive(spark, folder, found_by, thin=self._still_needed, stamp="_change")
 
     def exists(self) -> bool:
-        return self._output.exists()
+        return self._changes.exists()
 
     def reset(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._append(assign(rows, _is_row="true"), snapshot=True)
+        self._changes.add(assign(rows, _is_row="true"), anew=True)
 
     def replace(self, rows: DataFrame, touched: DataFrame | None = None) -> DataFrame:
         """Replace the keys that occur in ``rows``, and return those rows as stored.
@@ -60,52 +54,38 @@ class KeyedTable:
         if touched is not None:
             claims = assign(touched.select(*self._keys, *self._newest_by), _is_row="false")
             entries = entries.unionByName(claims, allowMissingColumns=True)
-        stored = self._append(entries, snapshot=False)
-        if self._output.current().number % COMPACT_EVERY == 0:
-            self.compact()
-        return _rows(stored)
+        return _rows(self._changes.add(entries))
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
         """The table as it is now. Later changes do not affect the returned rows.
 
-        ``among`` has some of the key columns and picks rows before any are ranked or shuffled.
+        ``among`` has some of the key columns, including all that the table is ``found_by``. It picks
+        rows before any are ranked or shuffled.
         """
-        return _rows(self._entries(among))
+        entries, parts = self._changes.read_with_parts(among)
+        if among is not None:
+            entries = entries.join(among, among.columns, "left_semi").select(*entries.columns)
+        if len(parts) <= 1:
+            return _rows(entries)
+        # Where the later change wins, the oldest and usually largest part need not compete.
+        rivals = entries if self._newest_by else entries.where(f"_change > {parts[0].version}")
+        return _rows(self._winners(entries, rivals))
 
     def compact(self) -> None:
-        """Fold all changes into one snapshot, after which no earlier version is read again."""
-        self._append(self._entries(), snapshot=True)
-
-    def _append(self, entries: DataFrame, snapshot: bool) -> DataFrame:
-        with self._output.publish() as version:
-            if snapshot:
-                version.mark(_SNAPSHOT)
-            entries = assign(entries, _change=f"bigint({version.number})")
-            if self._buckets:
-                return self._buckets.write(version, entries)
-            return version.write_table("rows", entries)
-
-    def _live_versions(self) -> list[Version]:
-        versions = []
-        for version in self._output.history():
-            versions.append(version)
-            if version.has(_SNAPSHOT):
-                break
-        return versions or [self._output.current()]
-
-    def _entries(self, among: DataFrame | None = None) -> DataFrame:
-        versions = self._live_versions()
-        if self._buckets:
-            entries = self._buckets.read(versions, among)
-        else:
-            entries = self._spark.read.parquet(*(escape_glob(v.path("rows")) for v in versions))
-        if among is not None:
-            wanted = entries.join(among, among.columns, "left_semi")
-            entries = wanted.select(*entries.columns)
-        if len(versions) == 1:
-            return entries
-        # Where the later change wins, the oldest and usually largest one need not compete.
-        rivals = entries if self._newest_by else entries.where(f"_change > {versions[-1].number}")
+        """Fold all changes into one part, after which no earlier version is read again."""
+        self._changes.compact()
+
+    def parts(self) -> list[Part]:
+        """The folders in use, from old to new. No other is ever read again."""
+        return self._changes.parts()
+
+    def _still_needed(self, entries: DataFrame, has_older: bool) -> DataFrame:
+        """An emptied key is forgotten once neither a stored row nor a late one could fill it again."""
+        winners = self._winners(entries, entries)
+        return winners if has_older or self._newest_by else winners.where("_is_row")
+
+    def _winners(self, entries: DataFrame, rivals: DataFrame) -> DataFrame:
+        """The ``entries`` that no other change among the ``rivals`` has replaced."""
         rank = ", ".join([*self._newest_by, "_change"])
         winners = rivals.groupBy(*self._keys).agg(*named(_winner=f"max(struct({rank}))._change"))
         return (

@@ -30,6 +30,11 @@ _CSV_OPTIONS = {
 }
 
 
+def version_number(name: str) -> int:
+    """The number in the name of a version's folder."""
+    return int(_VERSION.fullmatch(name)[1])
+
+
 class Version:
     """The outputs of one run, each under its own name."""
 
@@ -85,8 +90,7 @@ class Output:
         self._own: dict[int, NewFolder] = {}
 
     def _numbers(self) -> list[int]:
-        matches = map(_VERSION.fullmatch, self._root.names())
-        return sorted(int(match[1]) for match in matches if match)
+        return sorted(map(version_number, filter(_VERSION.fullmatch, self._root.names())))
 
     def history(self) -> Iterator[Version]:
         """The complete versions, newest first."""
