@@ -40,8 +40,10 @@ def test_ids_are_the_librarys_and_decode_to_the_text(spark, vocabulary, common_w
     texts = [
         *ODD_TEXTS,
         *("".join(rng.choices(TRICKY, k=80)) for _ in range(40)),
-        *("a" * n for n in (1, 2, 3, 7, 255, 256, 257, 5000)),
+        *("a" * n for n in (1, 2, 3, 7, 127, 128, 129, 255, 256, 257, 5000)),
         prose(1, 300).replace(" ", ""),
+        "".join(rng.choices("abcdefghijklmnopqrstuvwxyzé中", k=20_000)),
+        "x" + "-" * 1001 + " " * 777 + "1234567890" * 99,
         prose(2, 500),
         "<|endoftext|> we'll say it's 1,234.5",
     ]
@@ -60,7 +62,21 @@ def test_ties_go_left_and_a_word_in_the_vocabulary_is_taken_whole(spark):
     docs = documents(spark, ["aaab xyz xyzx"] * 2, doc_id=[None, None])
     ids = [256, 257, 32, 258, 32, *b"xyzx"]
     assert rows_of(bpe.encode(docs, small)) == [{"doc_id": None, "token_ids": ids}] * 2
-    assert bpe.merge_with_heap(b"aaab", ranks) == [256, 257]
+
+
+@pytest.mark.parametrize("window", [4, 16])
+def test_narrow_windows_give_the_tokens_of_the_whole_word(spark, monkeypatch, window):
+    monkeypatch.setattr(bpe, "WINDOW_BYTES", window)
+    rng, alphabet = random.Random(window), "cdefghijklmnopqrstuvwxyz"
+    # Ranks in no order, so that a merge can open one of a lower rank.
+    tokens = list(dict.fromkeys("".join(rng.choices("ab", k=rng.randrange(2, 7))) for _ in range(60)))
+    # Pairs that merge from the right, so that a word's last letter decides its first token.
+    tokens += [alphabet[n : n + 2] for n in reversed(range(len(alphabet) - 1))]
+    ranks = {bytes([n]): n for n in range(256)} | {x.encode(): n for n, x in enumerate(tokens, 256)}
+    small = bpe.Vocabulary(ranks)
+    texts = ["".join(rng.choices("ab", k=n)) for n in range(1, 150)] + [alphabet, alphabet[:-1]]
+    result, encoder = by_id(bpe.encode(documents(spark, texts), small)), library(small)
+    assert [result[n]["token_ids"] for n in range(len(texts))] == list(map(encoder.encode_ordinary, texts))
 
 
 def test_odd_ids_and_empty_tables(spark, vocabulary):

@@ -4,12 +4,17 @@ The fold runs on the bytes of distinct words, with the vocabulary as a literal m
 words of the corpus are folded once and their tokens broadcast. All others are folded once per
 block of documents that holds them. Only word counts are shuffled, never texts or tokens, so common
 words and copied documents cannot skew the job.
+
+A fold takes time in the square of its length, so it runs on *windows* of a word; most words are one.
+Each further window begins at a token of the one before, and must arrive at that token again. Any two
+neighbouring tokens then come from one fold, and a merge of the whole word could only cross between
+them if it had done so there. The tokens are thus exactly those of the whole word. If two windows
+disagree, the word is folded again in windows twice as wide.
 """
 
 from __future__ import annotations
 
 import base64
-import heapq
 import os
 import zlib
 from collections.abc import Mapping
@@ -21,7 +26,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from trialmill.functions.sql import assign, named
+from trialmill.functions.sql import assign, named, record
 from trialmill.llm.batches import map_columns
 from trialmill.llm.text import let
 from trialmill.llm.word_splits import SPLIT_PATTERN, split_words
@@ -31,8 +36,8 @@ from trialmill.scale.staging import stage
 # The broadcast holds at most this many words of at most this length, and their tokens.
 COMMON_WORDS = 1 << 20
 COMMON_WORD_BYTES = 32
-# The fold takes time in the square of a word's length. Longer words are merged with a heap.
-LONG_WORD_BYTES = 256
+# The width of the windows that are tried first. It has no effect on the tokens.
+WINDOW_BYTES = 128
 
 _BUCKETS = 1 << 15
 
@@ -91,21 +96,17 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, common_words: int = COMMON_W
     Repeated rows stay repeated, other columns are ignored, and an empty table gives no rows.
     ``common_words`` trades memory for time and has no effect on the result.
     """
-    common = _common_words(docs, vocabulary, common_words)
-    shared = docs.sparkSession.sparkContext.broadcast((dict(vocabulary.ranks), common))
+    shared = docs.sparkSession.sparkContext.broadcast(_common_words(docs, vocabulary, common_words))
     pattern = vocabulary.pattern
 
     def block(doc_ids: list, texts: list) -> tuple:
         """One row with a batch's distinct words, and each document as places among them."""
-        ranks, common = shared.value
+        common = shared.value
         words, offsets = _distinct_words(texts, pattern)
         distinct = words.dictionary
         found = pc.index_in(common["word"], distinct)
         ready = common["tokens"].filter(found.is_valid()).combine_chunks()
-        long = np.flatnonzero(pc.binary_length(distinct).to_numpy() > LONG_WORD_BYTES)
-        merged = [merge_with_heap(distinct[n].as_py(), ranks) for n in long]
-        ready = pa.concat_arrays([ready, pa.array(merged, ready.type)])
-        done = np.concatenate([found.drop_null().to_numpy(), long])
+        done = found.drop_null().to_numpy()
         rest = np.delete(np.arange(len(distinct)), done)
         places = np.argsort(np.concatenate([done, rest])).astype(np.int32)[words.indices]
         by_document = pa.ListArray.from_arrays(offsets, places)
@@ -121,7 +122,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, common_words: int = COMMON_W
         """zip_with(doc_ids, places, (id, own) -> named_struct(
             'doc_id', id, 'token_ids', flatten(transform(own, place -> tokens[place]))))""",
         rank_map="vocabulary",
-        tokens=f"concat(ready, transform(words, word -> {_FOLD}))",
+        tokens=f"concat(ready, transform(words, word -> {_tokens(WINDOW_BYTES)}))",
     )
     return blocks.withColumn("vocabulary", vocabulary.rank_map()).selectExpr(f"inline({documents})")
 
@@ -156,7 +157,7 @@ def _common_words(docs: DataFrame, vocabulary: Vocabulary, limit: int) -> pa.Tab
     return (
         spread(repeated.where(f"tier > {max(left_out, default=0)}"), "word")
         .withColumn("vocabulary", vocabulary.rank_map())
-        .select("word", *named(tokens=let(_FOLD, rank_map="vocabulary")))
+        .select("word", *named(tokens=let(_tokens(WINDOW_BYTES), rank_map="vocabulary")))
         .toArrow()
     )
 
@@ -188,46 +189,68 @@ _MERGE = let(
         'ranks', concat(
             slice(state.ranks, 1, best - 2),
             {_ranks_of(_NEW_PAIRS)},
-            slice(state.ranks, best + 2, {LONG_WORD_BYTES})))""",
+            slice(state.ranks, best + 2, size(state.ranks))))""",
     best="int(array_position(state.ranks, array_min(state.ranks)))",
 )
 _PARTS = f"transform(sequence(1, size(state.cuts) - 3), n -> {_between('n', 'n + 1')})"
-# A word that is itself a token is taken whole, whether or not merges would arrive at it.
-_FOLD = let(
-    f"""if(whole[0] IS NOT NULL, whole, aggregate(
-        pairs,
+
+
+def _fold(finish: str) -> str:
+    """Merge two or more ``bytes``, lowest rank and then leftmost first, and ``finish`` the state."""
+    pairs = "transform(sequence(1, length(bytes) - 1), n -> substr(bytes, n, 2))"
+    return f"""aggregate(
+        sequence(2, length(bytes)),
         named_struct(
-            'cuts', concat(array(NULL), sequence(1, size(pairs) + 2), array(NULL)),
-            'ranks', concat(array(NULL), {_ranks_of("pairs")}, array(NULL))),
-        (state, pair) -> if(array_min(state.ranks) IS NULL, state, {_MERGE}),
-        state -> {_ranks_of(_PARTS)}))""",
-    bytes="decode(word, 'ISO-8859-1')",
-    whole=_ranks_of("array(bytes)"),
-    pairs="transform(sequence(1, length(word) - 1), n -> substr(bytes, n, 2))",
-)
+            'cuts', concat(array(NULL), sequence(1, length(bytes) + 1), array(NULL)),
+            'ranks', concat(array(NULL), {_ranks_of(pairs)}, array(NULL))),
+        (state, turn) -> if(array_min(state.ranks) IS NULL, state, {_MERGE}),
+        state -> {finish})"""
+
+
+def _sweep() -> str:
+    """The tokens of ``word`` from windows of ``width`` bytes, or null if these are too narrow.
+
+    Its state has the settled ``ids``, the ``start`` of the next window and the token ``expected``
+    there. Windows are taken in stretches, so that not each of them copies all earlier ids.
+    """
+    no_ids = "CAST(array() AS array<int>)"
+    agrees = "coalesce(done.expected = folded.ids[0], true)"
+    next_window = let(
+        record(
+            ids="concat(done.ids, slice(folded.ids, 1, n_settled))",
+            start=f"if({agrees}, done.start + folded.cuts[n_settled + 1] - 1, NULL)",
+            expected="get(folded.ids, n_settled)",
+        ),
+        bytes="decode(substr(word, done.start, width), 'ISO-8859-1')",
+        folded=_fold(record(ids=_ranks_of(_PARTS), cuts="state.cuts")),
+        # What follows a window may still change the tokens of its last quarter.
+        n_settled="""if(done.start > length(word) - width, size(folded.ids),
+                        size(filter(folded.cuts, cut -> cut <= 0.75D * width)) - 1)""",
+    )
+    next_stretch = let(
+        record(ids="concat(swept.ids, stretch.ids)", start="stretch.start", expected="stretch.expected"),
+        stretch=f"""aggregate(
+            turns, {record(ids=no_ids, start="swept.start", expected="swept.expected")},
+            (done, turn) -> if(done.start <= length(word), {next_window}, done))""",
+    )
+    return let(
+        f"""aggregate(
+            turns, {record(ids=no_ids, start="1", expected="int(NULL)")},
+            (swept, turn) -> if(swept.start <= length(word), {next_stretch}, swept),
+            swept -> if(swept.start > length(word), swept.ids, NULL))""",
+        turns="sequence(0, int(sqrt(4 * (length(word) / width))))",
+    )
 
 
-def merge_with_heap(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
-    """The merges of the fold, lowest rank and then leftmost first, in n log n time."""
-    if word in ranks:
-        return [ranks[word]]
-    size = len(word)
-    following, preceding = list(range(1, size + 2)), list(range(-1, size))
-    waiting: list[tuple[int, int, int, int]] = []
-
-    def offer(start: int) -> None:
-        middle = following[start]
-        end = following[middle]
-        if end <= size and (rank := ranks.get(word[start:end])) is not None:
-            heapq.heappush(waiting, (rank, start, middle, end))
-
-    for start in range(size):
-        offer(start)
-    while waiting:
-        _, start, middle, end = heapq.heappop(waiting)
-        if following[start] == middle and following[middle] == end:
-            following[start], following[middle], preceding[end] = end, 0, start
-            offer(start)
-            if start:
-                offer(preceding[start])
-    return [ranks[word[start:end]] for start, end in enumerate(following[:size]) if end]
+def _tokens(window: int) -> str:
+    """The ids of ``word``. One that is itself a token is taken whole, even if no merges lead to it."""
+    widening = f"""aggregate(
+        sequence(0, int(log2(length(word) / {window})) + 1), CAST(NULL AS array<int>),
+        (found, doublings) -> coalesce(found, {let(_sweep(), width=f"shiftleft({window}, doublings)")}))"""
+    return let(
+        f"""CASE WHEN whole[0] IS NOT NULL THEN whole
+                 WHEN length(word) <= {window} THEN {_fold(_ranks_of(_PARTS))}
+                 ELSE {widening} END""",
+        bytes="decode(word, 'ISO-8859-1')",
+        whole=_ranks_of("array(bytes)"),
+    )
