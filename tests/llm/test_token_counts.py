@@ -52,6 +52,18 @@ def test_a_hit_is_taken_from_the_cache_even_if_it_is_stored_twice(spark, tmp_pat
     assert counts(cache, documents(spark, ["known", " KNOWN", "a"])) == [99, 99, 1]
 
 
+def test_a_small_run_adds_one_file_to_a_large_cache_and_does_not_read_it_again(spark, tmp_path):
+    tokenizer = Tokenizer.from_file(PIECES)
+    planted = spark.range(0, 50_000, 1, 2).selectExpr("unhex(sha2('t' || id, 256)) AS digest", "id AS n_tokens")
+    planted.write.parquet(f"{tmp_path}/tokenizer={tokenizer.version}")
+    cache, new = TokenCountCache(spark, tmp_path, tokenizer), [prose(n, 9) for n in range(40)]
+    counted = cache.count(documents(spark, ["t7", "t49999", *new]))
+    expected = [7, 49_999, *map(library_count(PIECES), new)]
+    assert [row["n_tokens"] for _, row in sorted(by_id(counted).items())] == expected
+    assert (cache.entries().count(), len(cache.entries().inputFiles())) == (50_040, 3)
+    assert not set(counted.inputFiles()) & set(cache.entries().inputFiles())
+
+
 def test_a_model_that_truncates_and_pads_still_counts_whole_texts(tmp_path):
     loaded = tokenizers.Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], BYTES)))
     loaded.enable_truncation(8)

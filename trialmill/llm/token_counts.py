@@ -3,6 +3,7 @@
 The cache is a Parquet table of a text's ``digest``, the ``tokenizer``'s version and ``n_tokens``. A
 run joins the digests of its texts to it, encodes one text for each digest that is missing, and
 appends these counts. Only missing texts are shuffled, and a run without any reads the texts once.
+The cache is read once, through a Bloom filter, so a small run shuffles little of a large cache.
 
 A count follows from its key. A stopped or concurrent run can therefore only add equal rows, and
 these count as one.
@@ -27,7 +28,7 @@ from trialmill.functions.sql import assign, named
 from trialmill.llm.batches import bounded
 from trialmill.llm.skew import lookup, sift
 from trialmill.scale.groups import spread
-from trialmill.scale.staging import stage, workspace
+from trialmill.scale.staging import stage
 
 _ENTRY = "digest binary, n_tokens bigint"
 # Tokenizers hold a hundred bytes and more per token, so they are given little text at a time.
@@ -92,11 +93,7 @@ class TokenCountCache:
         )
         texts = assign(texts, digest="unhex(sha2(content, 256))")
         keys = stage(texts.drop("content"))
-        with workspace():
-            misses = stage(keys.select("digest").distinct().join(self.entries(), "digest", "left_anti"))
-            if not misses.isEmpty():
-                self._encode(texts, misses).write.mode("append").parquet(self._folder.uri)
-        counts = self.entries().groupBy("digest").agg(*named(n_tokens="min(n_tokens)"))
+        counts = self._counts_of(texts, keys)
         placed = assign(keys, place="_metadata.row_index")
         counted = lookup(placed, counts, ["digest"], "doc_id, place")
         return counted.select("doc_id", "n_bytes", "n_tokens")
@@ -106,6 +103,19 @@ class TokenCountCache:
         folders = [escape_glob(self._folder.uri)] if self._folder.exists() else []
         return self._folder.spark.read.schema(_ENTRY).parquet(*folders)
 
+    def _counts_of(self, texts: DataFrame, keys: DataFrame) -> DataFrame:
+        """One count for each digest of the ``keys``. Those that the cache lacks are added to it."""
+        stored = sift(self.entries(), keys, ["digest"])
+        stored = stored.groupBy("digest").agg(*named(n_tokens="min(n_tokens)"))
+        found = stage(keys.select("digest").distinct().join(stored, "digest", "left"))
+        misses = found.where("n_tokens IS NULL").select("digest")
+        if misses.isEmpty():
+            return found
+        encoded = stage(self._encode(texts, misses))
+        # Many tasks encode, but their few bytes of counts should not become as many files.
+        encoded.hint("rebalance").write.mode("append").parquet(self._folder.uri)
+        return found.where("n_tokens IS NOT NULL").unionByName(encoded)
+
     def _encode(self, texts: DataFrame, misses: DataFrame) -> DataFrame:
         shared = texts.sparkSession.sparkContext.broadcast(self._tokenizer.model)
         library = self._tokenizer.library
