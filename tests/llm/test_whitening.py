@@ -6,7 +6,7 @@ from tests.llm.corpus import by_id, with_clashes
 from tests.support import settings
 from trialmill.llm import whitening
 from trialmill.llm.spectra import Spectrum, rank_one_update
-from trialmill.llm.whitening import fit_whitening, identity_error
+from trialmill.llm.whitening import Whitening, fit_whitening, identity_error
 
 
 def embeddings(spark, vectors):
@@ -74,6 +74,21 @@ def test_whitening_far_from_the_origin_matches_a_direct_decomposition(spark, mon
     assert whitened.columns == table.columns
 
 
+def test_a_saved_fit_goes_on_with_new_vectors_alone(spark, tmp_path):
+    rng = np.random.default_rng(3)
+    rows = rng.normal(size=(200, 9)) @ rng.normal(size=(9, 9)) + np.linspace(1e5, 1e5 + 20, 200)[:, None]
+    Whitening.of(Spectrum.empty(0)).save(spark, tmp_path)
+    # The first has fewer vectors than dimensions, and the second has none of their length.
+    for delivery in (list(rows[:4]), [[1.0, 2.0]] * 9, list(rows[4:])):
+        table = embeddings(spark, delivery).coalesce(1)
+        fit_whitening(table, n_components=5, earlier=Whitening.load(spark, tmp_path)).save(spark, tmp_path)
+    model, covariance = Whitening.load(spark, tmp_path), np.cov(rows.T, bias=True)
+    assert (model.n, model.mean) == (200, pytest.approx(rows.mean(axis=0), abs=1e-9))
+    assert_decomposes(model.spectrum.values, model.spectrum.vectors, 200 * covariance, 1e-11)
+    assert model.variances == pytest.approx(np.linalg.eigvalsh(covariance)[:3:-1], rel=1e-10)
+    assert model.axes.T @ covariance @ model.axes == pytest.approx(np.diag(model.variances), abs=1e-8)
+
+
 def test_unusable_vectors_take_no_part_and_flat_or_tied_axes_do_no_harm(spark):
     square = [[1, 0, 5], [-1, 0, 5], [0, 1, 5], [0, -1, 5]]
     odd = [None, [], [1, None, 5], [np.nan, 0, 5], [0, -np.inf, 5], [1, 2], [1.0] * 5000]

@@ -47,6 +47,12 @@ class Spectrum:
         """Take in the vectors of another spectrum, as one update for each of its eigenpairs."""
         return self._joined(other.n, other.mean, (other.vectors * np.sqrt(other.values)).T)
 
+    def products(self, centre: np.ndarray, basis: np.ndarray) -> np.ndarray:
+        """The sum over all vectors of the outer product of ``[1, *(vector - centre) @ basis]``."""
+        at_mean = np.append(1, (self.mean - centre) @ basis)
+        around = basis.T @ (self.vectors * np.sqrt(self.values))
+        return self.n * np.outer(at_mean, at_mean) + np.pad(around @ around.T, (1, 0))
+
     def _joined(self, n: int, mean: np.ndarray, updates: np.ndarray) -> Spectrum:
         total, shift = self.n + n, mean - self.mean
         values, vectors = self.values, self.vectors

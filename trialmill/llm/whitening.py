@@ -6,7 +6,8 @@
    eigenvectors of that small, nearly diagonal matrix turn the axes so that the rounding errors of
    all earlier updates are gone (Rayleigh-Ritz).
 
-Vectors are never shuffled, and none is multiplied before it is centred.
+Vectors are never shuffled, and none is multiplied before it is centred. A fit keeps its whole
+spectrum, so a later one can go on from it without reading the earlier vectors again.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialmill.functions.sql import assign, identifier, named
@@ -27,6 +28,7 @@ from trialmill.llm.batches import bounded
 from trialmill.llm.spectra import Spectrum
 from trialmill.scale.groups import spread
 from trialmill.scale.staging import stage, workspace
+from trialmill.sinks.outputs import Output
 
 # So many spectra meet in one task.
 FAN_IN = 8
@@ -40,23 +42,48 @@ _SPECTRUM = "n bigint, mean array<double>, values array<double>, vectors array<d
 
 @dataclass(frozen=True)
 class Whitening:
-    """The ``mean`` of ``n`` vectors, and the principal ``axes`` of their covariance as columns.
+    """The ``spectrum`` of some vectors, and those of its principal ``axes`` that are kept, as columns.
 
-    ``variances`` along the axes fall, have the divisor ``n``, and are part of ``total_variance``.
-    ``correction`` is the largest covariance between two axes that the last pass had to remove, as a
-    share of that total.
+    ``variances`` along the axes fall and have the divisor ``n``. ``correction`` is the largest
+    covariance between two axes that the last pass had to remove, as a share of all variance.
     """
 
-    n: int
-    mean: np.ndarray
+    spectrum: Spectrum
     axes: np.ndarray
     variances: np.ndarray
-    total_variance: float
     correction: float
 
+    @classmethod
+    def of(cls, spectrum: Spectrum, n_components: int | None = None, correction: float = 0.0) -> Whitening:
+        """Keep the first axes that have any variance."""
+        kept = np.flatnonzero(spectrum.values > MIN_SHARE * spectrum.values.sum())[::-1][:n_components]
+        axes = spectrum.vectors[:, kept]
+        signs = np.sign([axis[np.abs(axis).argmax()] for axis in axes.T])
+        return cls(spectrum, axes * signs, spectrum.values[kept] / spectrum.n, correction)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Whitening:
+        """The fit that was last saved in ``folder``."""
+        stored = Output(spark, folder).current().table("spectrum").toArrow()
+        return cls.of(_unpacked(stored, 0), stored["n_components"][0].as_py(), stored["correction"][0].as_py())
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Publish the fit as a new version of ``folder``."""
+        row = {**_packed(self.spectrum), "n_components": [len(self.variances)], "correction": [self.correction]}
+        with Output(spark, folder).publish() as version:
+            version.write_table("spectrum", spark.createDataFrame(pa.table(row)))
+
+    @property
+    def n(self) -> int:
+        return self.spectrum.n
+
+    @property
+    def mean(self) -> np.ndarray:
+        return self.spectrum.mean
+
     @property
     def explained(self) -> np.ndarray:
-        return self.variances / self.total_variance
+        return self.variances * self.n / self.spectrum.values.sum()
 
     def apply(self, rows: DataFrame, column: str = "embedding", output: str = "whitened") -> DataFrame:
         """Add, or replace, the column ``output``: a vector's coordinates with unit variance.
@@ -84,7 +111,10 @@ def is_finite(vector: str) -> str:
 
 
 def fit_whitening(
-    rows: DataFrame, column: str = "embedding", n_components: int | None = None
+    rows: DataFrame,
+    column: str = "embedding",
+    n_components: int | None = None,
+    earlier: Whitening | None = None,
 ) -> Whitening:
     """Fit all vectors of a numeric array ``column``, and keep at most ``n_components`` axes.
 
@@ -93,31 +123,34 @@ def fit_whitening(
     other columns are ignored. Axes without variance are left out, so an empty table or copies of
     one vector give none. Each axis is signed so that its largest entry is positive; where variances
     tie, the axes are some orthogonal basis of their space.
+
+    With an ``earlier`` fit, the result covers its vectors as well, and theirs is the length that counts.
     """
     vectors = rows.selectExpr(f"{identifier(column)} AS vector").where(is_finite("vector"))
-    lengths = vectors.groupBy(*named(length="size(vector)")).count().where("length > 0")
-    dimension = lengths.selectExpr("max(struct(count, length)).length").first()[0]
-    if dimension is None:
-        return Whitening(0, np.zeros(0), np.zeros((0, 0)), np.zeros(0), 0.0, 0.0)
+    before = earlier.spectrum if earlier and earlier.n else Spectrum.empty(_commonest_length(vectors))
+    dimension = len(before.mean)
     vectors = vectors.where(f"size(vector) = {dimension}")
     with workspace():
-        spectrum = _merge(stage(_partition_spectra(vectors, dimension)))
+        added = _merge(stage(_partition_spectra(vectors, dimension))) if dimension else None
+    if added is None:
+        return Whitening.of(before, n_components)
 
-    offset, projected = moments(vectors, "vector", spectrum.mean, spectrum.vectors)
+    rough = before.merged(added) if before.n else added
+    frame = rough.mean, rough.vectors
+    offset, projected = _moments(before.products(*frame) + _products(vectors, "vector", *frame))
     variances, turn = np.linalg.eigh(projected)
-    total = float(projected.trace())
-    kept = np.flatnonzero(variances > MIN_SHARE * total)[::-1][:n_components]
-    axes = spectrum.vectors @ turn[:, kept]
-    axes *= np.sign(axes[np.abs(axes).argmax(axis=0), np.arange(len(kept))])
-    correction = np.abs(projected - np.diag(projected.diagonal())).max() / (total or 1)
-    mean = spectrum.mean + spectrum.vectors @ offset
-    return Whitening(spectrum.n, mean, axes, variances[kept], total, float(correction))
-
-
-def moments(
-    rows: DataFrame, column: str, centre: np.ndarray, basis: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Mean and covariance of ``(vector - centre) @ basis`` over one or more non-null vectors."""
+    mean, values = rough.mean + rough.vectors @ offset, rough.n * variances.clip(min=0)
+    correction = np.abs(projected - np.diag(projected.diagonal())).max() / (projected.trace() or 1)
+    return Whitening.of(Spectrum(rough.n, mean, values, rough.vectors @ turn), n_components, float(correction))
+
+
+def _commonest_length(vectors: DataFrame) -> int:
+    lengths = vectors.groupBy(*named(length="size(vector)")).count().where("length > 0")
+    return lengths.selectExpr("max(struct(count, length)).length").first()[0] or 0
+
+
+def _products(rows: DataFrame, column: str, centre: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """``Spectrum.products`` of one or more non-null vectors, summed over their partitions."""
     width = basis.shape[1] + 1
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,7 +164,11 @@ def moments(
 
     vectors = rows.select(identifier(column)).dropna()
     cells = vectors.mapInArrow(multiply, "cell bigint, product double").groupBy("cell").sum("product")
-    sums = cells.toArrow().sort_by("cell")[1].to_numpy().reshape(width, width)
+    return cells.toArrow().sort_by("cell")[1].to_numpy().reshape(width, width)
+
+
+def _moments(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The mean and covariance that follow from summed products."""
     mean = sums[0, 1:] / sums[0, 0]
     return mean, sums[1:, 1:] / sums[0, 0] - np.outer(mean, mean)
 
@@ -140,7 +177,7 @@ def identity_error(rows: DataFrame, width: int, column: str = "whitened") -> flo
     """The largest entry by which the covariance of whitened vectors differs from the identity."""
     if width == 0:
         return 0.0
-    _, covariance = moments(rows, column, np.zeros(width), np.eye(width))
+    _, covariance = _moments(_products(rows, column, np.zeros(width), np.eye(width)))
     return float(np.abs(covariance - np.eye(width)).max())
 
 
@@ -153,15 +190,15 @@ def _packed(spectrum: Spectrum) -> dict[str, list]:
     return {name: [value] for name, value in {"n": spectrum.n, **arrays}.items()}
 
 
+def _unpacked(table: pa.Table, row: int) -> Spectrum:
+    mean, values, vectors = (table[x][row].values.to_numpy() for x in ("mean", "values", "vectors"))
+    return Spectrum(table["n"][row].as_py(), mean, values, vectors.reshape(len(mean), len(mean)))
+
+
 def _combined(table: pa.Table) -> Spectrum:
     """Spectra merge in the order of their parts, so that a rerun rounds alike."""
     table = table.sort_by("part")
-
-    def unpacked(row: int) -> Spectrum:
-        mean, values, vectors = (table[x][row].values.to_numpy() for x in ("mean", "values", "vectors"))
-        return Spectrum(table["n"][row].as_py(), mean, values, vectors.reshape(len(mean), -1))
-
-    return reduce(Spectrum.merged, map(unpacked, range(table.num_rows)))
+    return reduce(Spectrum.merged, (_unpacked(table, row) for row in range(table.num_rows)))
 
 
 def _partition_spectra(vectors: DataFrame, dimension: int) -> DataFrame:
@@ -181,11 +218,15 @@ def _partition_spectra(vectors: DataFrame, dimension: int) -> DataFrame:
     return assign(vectors.mapInArrow(update, _SPECTRUM), part="bigint(spark_partition_id())")
 
 
-def _merge(spectra: DataFrame) -> Spectrum:
+def _merge(spectra: DataFrame) -> Spectrum | None:
+    """One spectrum of all, if there is any."""
+
     def combine(group: pa.Table) -> pa.Table:
         return pa.table({**_packed(_combined(group)), "part": group["branch"][:1]})
 
     n_parts = spectra.selectExpr("max(part) + 1").first()[0]
+    if n_parts is None:
+        return None
     while n_parts > 1:
         branches = spread(assign(spectra, branch=f"part DIV {FAN_IN}"), "branch")
         spectra = branches.groupBy("branch").applyInArrow(combine, f"{_SPECTRUM}, part bigint")
