@@ -4,14 +4,17 @@ import csv
 import io
 import random
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
-from tests.support import assert_same_rows, column, settings, sql_rows, table
+from tests.support import assert_same_rows, column, settings, sql_rows, stored_rows, table
 from trialmill.operators.cleaning import EtlRules
 from trialmill.plans.event_etl import export_event_files, run_event_etl
 from trialmill.queries.events import COMMON_COLUMNS
 from trialmill.queries.index import all_queries
+from trialmill.scale.groups import MAX_GROUP_ROWS
+from trialmill.scale.windows import SlicedGroups
 from trialmill.settings import EtlOptions
 from trialmill.sinks import run_files
 from trialmill.sinks.outputs import Output
@@ -19,6 +22,7 @@ from trialmill.sources import chunks
 from trialmill.sources.deliveries import MAX_FILE_BYTES, current_files, read_file_tree, unreadable
 from trialmill.sources.event_files import EVENT_TSV, parse_event_files
 from trialmill.sources.raw_logs import RAW_CSV, parse_raw_files
+from trialmill.streaming.deliveries import EventEtlStream
 
 MARK = "\N{BYTE ORDER MARK}"
 
@@ -111,6 +115,19 @@ def test_the_etl_builds_the_same_events_from_blocks(spark, odd_folder, odd_study
     assert_same_rows(built, [row for row in sql_rows(odd_folder, "event_etl_job") if is_chosen(row["run_id"])])
 
 
+def test_the_stream_slices_a_long_log_too(spark, odd_folder, odd_study, tmp_path):
+    batch = table(spark, "raw_files", [row for row in stored_rows(odd_folder, "raw_files") if "stroop" in row["path"]])
+    job = EventEtlStream(spark, tmp_path, EtlRules.of(odd_study, EtlOptions(tasks=("stroop",))))
+    with (
+        settings(spark, {MAX_FILE_BYTES: "4000", MAX_GROUP_ROWS: "20"}),
+        mock.patch("trialmill.scale.groups.SlicedGroups", wraps=SlicedGroups) as slicing,
+    ):
+        job.store(batch)
+    assert slicing.called
+    expected = [row for row in sql_rows(odd_folder, "event_etl_job") if "stroop" in row["run_id"]]
+    assert_same_rows(job.result().select(*COMMON_COLUMNS), expected)
+
+
 @pytest.mark.parametrize("name", ["scan_raw_logs", "raw_file_manifest", "scan_event_files", "event_file_audit"])
 def test_long_files_in_a_table_are_parsed_in_blocks_too(spark, odd_folder, monkeypatch, name):
     monkeypatch.setattr(chunks, "CHUNK_LINES", 4)

@@ -117,7 +117,12 @@ def parsed_logs(
     with cached(parse_current_logs(files)) as parsed:
         version.write_table("unreadable_files", unreadable(parsed))
         logs = log_rows(parsed).drop("received_at")
-        yield logs, run_groups(logs).with_windows if in_blocks(files) else per_parsed_file
+        yield logs, run_by_run(files, logs)
+
+
+def run_by_run(files: DataFrame, logs: DataFrame) -> Callable[[DataFrame, Steps], DataFrame]:
+    """A way to run steps on the ``logs`` of some ``files``. Only blocks can hold a run that needs slices."""
+    return run_groups(logs).with_windows if in_blocks(files) else per_parsed_file
 
 
 def run_event_etl(raw_files: DataFrame, rules: EtlRules, output: Output) -> DataFrame:

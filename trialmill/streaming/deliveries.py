@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from trialmill.operators.cleaning import EtlRules
 from trialmill.operators.events import quarantined_runs, raw_to_events, runs_without_events
 from trialmill.operators.scan_quality import motion_summary
-from trialmill.scale.groups import per_parsed_file
+from trialmill.plans.event_etl import run_by_run
 from trialmill.scale.staging import cached
 from trialmill.settings import ScanRules
 from trialmill.sinks.keyed import KeyedTable
-from trialmill.sources.deliveries import unreadable
-from trialmill.sources.raw_logs import log_rows, parse_raw_files
+from trialmill.sources.deliveries import current_files, unreadable
+from trialmill.sources.raw_logs import RAW_CSV, log_rows, parse_current_logs
 from trialmill.sources.scan_reports import read_scans
 from trialmill.streaming.base import StreamJob
 from trialmill.tasks import Catalog
@@ -34,14 +34,16 @@ class EventEtlStream(StreamJob):
         self.quarantine = KeyedTable(spark, f"{folder}/quarantine", ["run_id"], "received_at")
 
     def store(self, batch: DataFrame) -> None:
-        with cached(parse_raw_files(batch)) as parsed:
+        current = current_files(batch, RAW_CSV)
+        with cached(parse_current_logs(current)) as parsed:
             files = parsed.where("coalesce(row_idx, 0) = 0")
             versions = files.selectExpr("path AS run_id", "received_at")
             logs = log_rows(parsed)
-            built = per_parsed_file(logs, partial(raw_to_events, rules=self._rules))
+            per_run = run_by_run(current, logs)
+            built = per_run(logs, partial(raw_to_events, rules=self._rules))
             stored = self.events.replace(built, touched=versions)
 
-            silent = runs_without_events(self._rules.verdicts_of(logs, per_parsed_file), stored)
+            silent = runs_without_events(self._rules.verdicts_of(logs, per_run), stored)
             rejected = quarantined_runs(silent).select("run_id", "reason").join(versions, "run_id")
             faulty = unreadable(files).withColumnRenamed("path", "run_id").unionByName(rejected)
             self.quarantine.replace(faulty, touched=versions)
