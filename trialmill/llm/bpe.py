@@ -28,7 +28,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from trialmill.functions.sql import assign, named, record
 from trialmill.llm.batches import map_columns
-from trialmill.llm.text import let
 from trialmill.llm.word_splits import SPLIT_PATTERN, split_words
 from trialmill.scale.groups import spread
 from trialmill.scale.staging import stage
@@ -40,6 +39,7 @@ COMMON_WORD_BYTES = 32
 WINDOW_BYTES = 128
 
 _BUCKETS = 1 << 15
+_NO_RANK = (1 << 31) - 1
 
 
 @dataclass(frozen=True)
@@ -100,7 +100,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, common_words: int = COMMON_W
     pattern = vocabulary.pattern
 
     def block(doc_ids: list, texts: list) -> tuple:
-        """One row with a batch's distinct words, and each document as places among them."""
+        """One row with a batch's known tokens and other words, and each document as places among them."""
         common = shared.value
         words, offsets = _distinct_words(texts, pattern)
         distinct = words.dictionary
@@ -109,8 +109,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, common_words: int = COMMON_W
         done = found.drop_null().to_numpy()
         rest = np.delete(np.arange(len(distinct)), done)
         places = np.argsort(np.concatenate([done, rest])).astype(np.int32)[words.indices]
-        by_document = pa.ListArray.from_arrays(offsets, places)
-        return [doc_ids], *map(_as_one_row, (by_document, ready, distinct.take(rest)))
+        return [doc_ids], *map(_as_one_row, (*_in_runs(places, offsets, ready), distinct.take(rest)))
 
     blocks = map_columns(
         docs.select("doc_id", "text"),
@@ -118,13 +117,18 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, common_words: int = COMMON_W
         "doc_ids array<bigint>, places array<array<int>>, ready array<array<int>>, "
         "words array<binary>",
     )
-    documents = let(
+    documents = _bind(
         """zip_with(doc_ids, places, (id, own) -> named_struct(
-            'doc_id', id, 'token_ids', flatten(transform(own, place -> tokens[place]))))""",
+            'doc_id', id, 'runs', transform(own, place -> tokens[place])))""",
         rank_map="vocabulary",
         tokens=f"concat(ready, transform(words, word -> {_tokens(WINDOW_BYTES)}))",
     )
-    return blocks.withColumn("vocabulary", vocabulary.rank_map()).selectExpr(f"inline({documents})")
+    return (
+        blocks.withColumn("vocabulary", vocabulary.rank_map())
+        .selectExpr(f"inline({documents})")
+        # Outside a lambda, Spark compiles this step and boxes no id.
+        .selectExpr("doc_id", "flatten(runs) AS token_ids")
+    )
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -133,7 +137,7 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A null array gives null. Null ids and ids outside the vocabulary stand for nothing. A column that
     is named ``decoded`` already is replaced, and all others stay.
     """
-    joined = let("array_join(transform(token_ids, id -> get(pieces, id)), '')", pieces="decoded")
+    joined = _bind("array_join(transform(token_ids, id -> get(pieces, id)), '')", pieces="decoded")
     return assign(rows.withColumn("decoded", vocabulary.pieces()), decoded=f"binary({joined})")
 
 
@@ -157,7 +161,7 @@ def _common_words(docs: DataFrame, vocabulary: Vocabulary, limit: int) -> pa.Tab
     return (
         spread(repeated.where(f"tier > {max(left_out, default=0)}"), "word")
         .withColumn("vocabulary", vocabulary.rank_map())
-        .select("word", *named(tokens=let(_tokens(WINDOW_BYTES), rank_map="vocabulary")))
+        .select("word", *named(tokens=_bind(_tokens(WINDOW_BYTES), rank_map="vocabulary")))
         .toArrow()
     )
 
@@ -167,44 +171,81 @@ def _distinct_words(texts: list, pattern: str) -> tuple[pa.DictionaryArray, np.n
     return words.dictionary_encode(), offsets
 
 
+def _in_runs(
+    places: np.ndarray, offsets: np.ndarray, ready: pa.ListArray
+) -> tuple[pa.ListArray, pa.ListArray]:
+    """Join the ``ready`` tokens of a text's neighbouring words, so that Spark handles few arrays.
+
+    Returns each text's new places, and the runs. The other words' places follow those of the runs.
+    """
+    is_ready = places < len(ready)
+    opens = ~(is_ready & np.roll(is_ready, 1))
+    opens[offsets[offsets < len(places)]] = True
+    tokens = ready.take(places[is_ready])
+    bounds = tokens.offsets.filter(np.append(opens[is_ready], True))
+    runs = pa.ListArray.from_arrays(bounds, tokens.values)
+
+    firsts = np.flatnonzero(opens)
+    is_run = is_ready[firsts]
+    moved = np.where(is_run, np.cumsum(is_run) - 1, places[firsts] - len(ready) + len(runs))
+    return pa.ListArray.from_arrays(np.searchsorted(firsts, offsets), moved.astype(np.int32)), runs
+
+
 def _as_one_row(values: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays([0, len(values)], values)
 
 
-def _ranks_of(pieces: str) -> str:
-    bucket = f"int(crc32(binary(piece)) & {_BUCKETS - 1})"
-    return f"transform({pieces}, piece -> rank_map[{bucket}][piece])"
+def _bind(body: str, /, **values: str) -> str:
+    """Name each value for ``body`` and the values after it. Unlike ``text.let``, this copies nothing."""
+    for name, value in reversed(values.items()):
+        body = f"aggregate(array(), {value}, (held, unused) -> held, {name} -> {body})"
+    return body
+
+
+def _rank(piece: str) -> str:
+    return _bind(f"rank_map[int(crc32(binary(piece)) & {_BUCKETS - 1})][piece]", piece=piece)
+
+
+def _part(start: str, with_next: str) -> str:
+    """A part of a word as one number: the rank of its merge with the next part, and then its start.
+
+    The least of a word's parts is thus the one to merge. An empty last part marks the word's end.
+    """
+    return f"shiftleft(bigint(coalesce({_rank(with_next)}, {_NO_RANK})), 32) | {start}"
+
+
+def _start(part: str) -> str:
+    return f"int({part} & {(1 << 32) - 1})"
 
 
 def _between(first: str, last: str) -> str:
-    return f"substr(bytes, state.cuts[{first}], state.cuts[{last}] - state.cuts[{first}])"
+    return f"substr(bytes, {first}, {last} - {first})"
+
+
+def _merge() -> str:
+    """The ``parts`` after the least has taken in the next. Only it and the one before change rank."""
+    ranked_again = _bind(
+        _part("first", _between("first", _start("get(merged, n + 2)"))), first=_start("part")
+    )
+    changed = _bind(
+        f"transform(merged, (part, n) -> if(n < taken AND n >= taken - 2, {ranked_again}, part))",
+        taken="int(array_position(parts, best))",
+        merged="array_remove(parts, parts[taken])",
+    )
+    return _bind(f"if(best < {_NO_RANK << 32}, {changed}, parts)", best="array_min(parts)")
 
 
-# The state of the fold is where the word is cut, and the rank of each two neighbouring parts
-# together. Both arrays have a null at each end, so that the outer parts need no special case.
-_NEW_PAIRS = f"array({_between('best - 2', 'best + 1')}, {_between('best - 1', 'best + 2')})"
-_MERGE = let(
-    f"""named_struct(
-        'cuts', array_remove(state.cuts, state.cuts[best]),
-        'ranks', concat(
-            slice(state.ranks, 1, best - 2),
-            {_ranks_of(_NEW_PAIRS)},
-            slice(state.ranks, best + 2, size(state.ranks))))""",
-    best="int(array_position(state.ranks, array_min(state.ranks)))",
-)
-_PARTS = f"transform(sequence(1, size(state.cuts) - 3), n -> {_between('n', 'n + 1')})"
+_IDS = f"transform(sequence(1, size(cuts) - 1), n -> {_rank(_between('cuts[n - 1]', 'cuts[n]'))})"
 
 
 def _fold(finish: str) -> str:
-    """Merge two or more ``bytes``, lowest rank and then leftmost first, and ``finish`` the state."""
-    pairs = "transform(sequence(1, length(bytes) - 1), n -> substr(bytes, n, 2))"
+    """Merge ``bytes``, lowest rank and then leftmost first, and ``finish`` with the ``cuts`` left."""
+    single = _part("n", "if(n < length(bytes), substr(bytes, n, 2), NULL)")
     return f"""aggregate(
         sequence(2, length(bytes)),
-        named_struct(
-            'cuts', concat(array(NULL), sequence(1, length(bytes) + 1), array(NULL)),
-            'ranks', concat(array(NULL), {_ranks_of(pairs)}, array(NULL))),
-        (state, turn) -> if(array_min(state.ranks) IS NULL, state, {_MERGE}),
-        state -> {finish})"""
+        transform(sequence(1, length(bytes) + 1), n -> {single}),
+        (parts, turn) -> {_merge()},
+        parts -> {_bind(finish, cuts=f"transform(parts, part -> {_start('part')})")})"""
 
 
 def _sweep() -> str:
@@ -215,25 +256,25 @@ def _sweep() -> str:
     """
     no_ids = "CAST(array() AS array<int>)"
     agrees = "coalesce(done.expected = folded.ids[0], true)"
-    next_window = let(
+    next_window = _bind(
         record(
             ids="concat(done.ids, slice(folded.ids, 1, n_settled))",
-            start=f"if({agrees}, done.start + folded.cuts[n_settled + 1] - 1, NULL)",
+            start=f"if({agrees}, done.start + folded.cuts[n_settled] - 1, NULL)",
             expected="get(folded.ids, n_settled)",
         ),
         bytes="decode(substr(word, done.start, width), 'ISO-8859-1')",
-        folded=_fold(record(ids=_ranks_of(_PARTS), cuts="state.cuts")),
+        folded=_fold(record(ids=_IDS, cuts="cuts")),
         # What follows a window may still change the tokens of its last quarter.
         n_settled="""if(done.start > length(word) - width, size(folded.ids),
                         size(filter(folded.cuts, cut -> cut <= 0.75D * width)) - 1)""",
     )
-    next_stretch = let(
+    next_stretch = _bind(
         record(ids="concat(swept.ids, stretch.ids)", start="stretch.start", expected="stretch.expected"),
         stretch=f"""aggregate(
             turns, {record(ids=no_ids, start="swept.start", expected="swept.expected")},
             (done, turn) -> if(done.start <= length(word), {next_window}, done))""",
     )
-    return let(
+    return _bind(
         f"""aggregate(
             turns, {record(ids=no_ids, start="1", expected="int(NULL)")},
             (swept, turn) -> if(swept.start <= length(word), {next_stretch}, swept),
@@ -246,11 +287,11 @@ def _tokens(window: int) -> str:
     """The ids of ``word``. One that is itself a token is taken whole, even if no merges lead to it."""
     widening = f"""aggregate(
         sequence(0, int(log2(length(word) / {window})) + 1), CAST(NULL AS array<int>),
-        (found, doublings) -> coalesce(found, {let(_sweep(), width=f"shiftleft({window}, doublings)")}))"""
-    return let(
-        f"""CASE WHEN whole[0] IS NOT NULL THEN whole
-                 WHEN length(word) <= {window} THEN {_fold(_ranks_of(_PARTS))}
+        (found, doublings) -> coalesce(found, {_bind(_sweep(), width=f"shiftleft({window}, doublings)")}))"""
+    return _bind(
+        f"""CASE WHEN whole IS NOT NULL THEN array(whole)
+                 WHEN length(word) <= {window} THEN {_fold(_IDS)}
                  ELSE {widening} END""",
         bytes="decode(word, 'ISO-8859-1')",
-        whole=_ranks_of("array(bytes)"),
+        whole=_rank("bytes"),
     )

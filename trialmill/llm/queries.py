@@ -17,6 +17,7 @@ from trialmill.functions.sql import named
 from trialmill.llm import bpe, chats, language, mixing, pii, quality, site_templates, toxicity
 from trialmill.llm.exact_dedup import DuplicateIndex
 from trialmill.llm.near_dedup import near_duplicates
+from trialmill.llm.text import let
 from trialmill.llm.token_counts import TokenCountCache, Tokenizer
 from trialmill.scale.staging import scratch_folder
 
@@ -65,10 +66,12 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def tokenised(docs: DataFrame) -> DataFrame:
     """The ``token_ids`` of each row, with their count and the digests that prove the round trip."""
     vocabulary = bpe.Vocabulary.from_file(VOCABULARY_FILE)
+    # The ids joined by commas. JSON writes them without making a string of each.
+    listed = F.expr(let("substr(json, 2, length(json) - 2)", json="binary(to_json(token_ids))"))
     return bpe.decode(bpe.encode(docs, vocabulary), vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2(listed, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
         "token_ids",
     )
