@@ -52,6 +52,44 @@ def test_after_many_deliveries_a_key_is_found_in_a_few_files(spark, tmp_path, mo
     assert search("always") == (6, list(range(21)))
 
 
+def test_a_search_reads_no_more_of_the_index_in_a_larger_archive(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(archive, "SHARD_KEYS", 50)
+    indexes, scan = [], Archive._scan
+
+    def note_index(self, schema, names):
+        rows = scan(self, schema, names)
+        indexes.extend([rows] if "_file" in schema.names else [])
+        return rows
+
+    def search(*wanted):
+        found = stored.read(among=keys(spark, *wanted)).collect()
+        return sorted(row.key for row in found if row.key in wanted), indexes[-1].count()
+
+    monkeypatch.setattr(Archive, "_scan", note_index)
+    for n_keys in (200, 3000):
+        stored = Archive(spark, tmp_path / f"archive [{n_keys}]", ["key"])
+        stored.add(spark.range(n_keys).toDF("key"))
+        found, n_entries = search(7)
+        assert found == [7] and n_entries < 80
+
+    stored.add(spark.range(2990, 3100).toDF("key"))
+    stored.add(spark.range(7, 8).toDF("key"))
+    assert [part.n_shards > 1 for part in stored.parts()] == [True, True, False]
+    found, n_entries = search(7, 2995, 3099, -1)
+    assert found == [7, 7, 2995, 2995, 3099] and n_entries < 400
+    monkeypatch.setattr(archive, "MAX_LISTED_FILES", 3)
+    assert search(7, 2995, 3099, -1) == (found, 3111)
+
+
+def test_a_key_whose_shard_is_empty_is_not_found(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(archive, "SHARD_KEYS", 1)
+    stored = Archive(spark, tmp_path, ["key", "number"])
+    stored.add(delivery(spark, 1, *"abcdefghijkl"))
+    assert len(list(tmp_path.glob("*/delivered/index/_shard=*"))) < stored.parts()[0].n_shards
+    assert stored.read(among=delivery(spark, 2, *map(str, range(200)))).collect() == []
+    assert ("c", 1) in stored.read(among=delivery(spark, 1, "c")).collect()
+
+
 def test_a_merge_that_stops_loses_and_doubles_nothing(spark, tmp_path, monkeypatch):
     stored = Archive(spark, tmp_path, ["key"])
     stored.add(delivery(spark, 0, "a").limit(0))

@@ -5,12 +5,16 @@ with an index of the keys in each file. A delivery becomes a new part, and the n
 whenever they outweigh an older one. The number of parts, and how often a row is written, thus grow
 with the logarithm of the archive's size and not with the number of deliveries.
 
+A large index is cut into *shards* by a hash of the key. Their number grows with the part, so a search
+reads one shard of about the same size per key and part, however large the archive is.
+
 The newest complete version lists the parts in use, so a stopped delivery or merge changes nothing.
 """
 
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
@@ -18,23 +22,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from trialmill.folders import Location, escape_glob
-from trialmill.functions.sql import assign, literal, named
+from trialmill.functions.sql import assign, identifier, literal, named
 from trialmill.sinks.outputs import Output, Version, version_number
 
 FILE_ROWS = 2_000_000
+# A shard of an index holds about so many keys.
+SHARD_KEYS = 200_000
 # A part is merged with all newer ones once these hold so many times its rows.
 MERGE_RATIO = 3
-# A search that needs more files than this reads the whole archive instead of listing them.
+# A search that needs more files or shards than this reads them all instead of listing them.
 MAX_LISTED_FILES = 10_000
 
 _CONTENTS = "_contents.json"
 
 
 class Part(NamedTuple):
-    """A folder within the archive's, which holds ``rows`` and ``index``."""
+    """A folder within the archive's, which holds ``rows`` and an ``index`` of ``n_shards``."""
 
     folder: str
     n_rows: int
+    n_shards: int = 1
 
     @property
     def version(self) -> int:
@@ -107,7 +114,7 @@ class Archive:
         schema, parts = self._contents()
         if among is not None and self._key:
             entry = StructType([schema[name] for name in self._key]).add("_file", "string")
-            index = self._scan(entry, (f"{part.folder}/index" for part in parts))
+            index = self._scan(entry, self._index_folders(parts, among))
             found = index.join(among, self._key, "left_semi").select("_file").distinct()
             files = [file for (file,) in found.take(MAX_LISTED_FILES + 1)]
             if len(files) <= MAX_LISTED_FILES:
@@ -118,6 +125,26 @@ class Archive:
         """The parts in use, from old to new. No other is ever read again."""
         return self._contents()[1]
 
+    def _index_folders(self, parts: list[Part], among: DataFrame) -> list[str]:
+        """The indexes in one piece, and the shards of the others in which a key of ``among`` could lie."""
+        shards = [
+            f"concat({literal(f'{part.folder}/index/_shard=')}, {self._shard(part.n_shards)})"
+            for part in parts
+            if part.n_shards > 1
+        ]
+        if shards:
+            wanted = among.selectExpr(f"explode(array({', '.join(shards)}))").distinct()
+            folders = [folder for (folder,) in wanted.take(MAX_LISTED_FILES + 1)]
+            if len(folders) <= MAX_LISTED_FILES:
+                whole = [f"{part.folder}/index" for part in parts if part.n_shards == 1]
+                return [*whole, *(folder for folder in folders if (self._root / folder).exists())]
+        return [f"{part.folder}/index" for part in parts]
+
+    def _shard(self, n_shards: int) -> str:
+        """Keys are hashed as text, so that integers of any width find each other."""
+        texts = ", ".join(f"string({identifier(name)})" for name in self._key)
+        return f"pmod(xxhash64({texts}), {n_shards})"
+
     def _contents(self) -> tuple[StructType, list[Part]]:
         contents = json.loads((self._output.current().folder / _CONTENTS).read_bytes())
         return StructType.fromJson(contents["schema"]), [Part(*part) for part in contents["parts"]]
@@ -137,14 +164,25 @@ class Archive:
             rows = rows.hint("rebalance", *self._key).sortWithinPartitions(*self._key)
         rows.write.option("maxRecordsPerFile", FILE_ROWS).parquet(version.path(f"{name}/rows"))
         stored = self._scan(rows.schema, [f"{folder}/rows"])
-        if self._key:
-            file = named(_file=f"concat({literal(f'{folder}/rows/')}, _metadata.file_name)")
-            stored.select(*self._key, *file).distinct().write.parquet(version.path(f"{name}/index"))
-        return Part(folder, stored.count())
+        return self._index(folder, stored) if self._key else Part(folder, stored.count())
+
+    def _index(self, folder: str, stored: DataFrame) -> Part:
+        """Write which of the ``stored`` files holds which key."""
+        key = f"xxhash64({', '.join(map(identifier, self._key))})"
+        n_rows, n_keys = stored.selectExpr("count(*)", f"approx_count_distinct({key})").first()
+        n_shards = max(1, math.ceil(n_keys / SHARD_KEYS))
+        file = named(_file=f"concat({literal(f'{folder}/rows/')}, _metadata.file_name)")
+        entries = stored.select(*self._key, *file).distinct()
+        writer = entries.write
+        if n_shards > 1:
+            sharded = assign(entries, _shard=self._shard(n_shards)).hint("rebalance", "_shard")
+            writer = sharded.write.partitionBy("_shard")
+        writer.parquet((self._root / f"{folder}/index").uri)
+        return Part(folder, n_rows, n_shards)
 
     def _rows(self, schema: StructType, parts: Iterable[Part]) -> DataFrame:
         return self._scan(schema, (f"{part.folder}/rows" for part in parts))
 
     def _scan(self, schema: StructType, names: Iterable[str]) -> DataFrame:
         paths = (escape_glob((self._root / name).uri) for name in names)
-        return self._root.spark.read.schema(schema).parquet(*paths)
+        return self._root.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
