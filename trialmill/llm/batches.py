@@ -40,21 +40,33 @@ def map_columns(
     struct = StructType.fromDDL(schema)
     arrow = to_arrow_schema(struct)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def results(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in bounded(batches, max_bytes):
             columns = function(*(column.to_pylist() for column in part.columns))
             arrays = [pa.array(values, field.type) for values, field in zip(columns, arrow)]
             if arrays:
                 yield pa.record_batch(arrays, schema=arrow)
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from results(batches)
+        _release_memory()
+
     return rows.mapInArrow(run, struct)
 
 
-def predicate(column: str, function: Callable[[list], Iterable[bool]]) -> Column:
+def _release_memory() -> None:
+    """Give freed memory back to the system. Spark keeps idle workers, which would hold on to it."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def predicate(
+    column: str, function: Callable[[list], Iterable[bool]], max_bytes: int = BATCH_BYTES
+) -> Column:
     """A condition that ``function`` decides for a bounded list of the column's cells at a time."""
 
     def run(cells: pa.Array) -> pa.Array:
-        parts = bounded([pa.record_batch([cells], [column])])
+        parts = bounded([pa.record_batch([cells], [column])], max_bytes)
         return pa.array([bool(x) for part in parts for x in function(part[0].to_pylist())], "bool")
 
     return F.arrow_udf(run, "boolean")(column)

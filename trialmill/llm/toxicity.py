@@ -38,6 +38,8 @@ STEM_LENGTHS = (4, 6)
 WINDOW_WORDS = 256
 
 _MAX_SWEEPS = 100
+# Finding the features of a batch takes up to 60 times the memory of its texts.
+_BATCH_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -122,6 +124,7 @@ def score(docs: DataFrame, chain: Chain) -> DataFrame:
         docs.select("doc_id", "text"),
         lambda doc_ids, texts: (doc_ids, list(chain.probabilities(texts))),
         "doc_id bigint, p array<double>",
+        _BATCH_BYTES,
     )
     names = [literal(link.category) for link in chain.links]
     flags = (f"if(p[{n}] > {link.threshold}, {names[n]}, NULL)" for n, link in enumerate(chain.links))
@@ -138,7 +141,8 @@ def drop_flagged(docs: DataFrame, chain: Chain, categories: Sequence[str]) -> Da
     Each row is judged by its own text, whatever its id, and nothing is shuffled.
     """
     limits = [link.threshold if link.category in categories else np.inf for link in chain.links]
-    return docs.where(predicate("text", lambda texts: (chain.probabilities(texts) <= limits).all(1)))
+    is_clean = predicate("text", lambda texts: (chain.probabilities(texts) <= limits).all(1), _BATCH_BYTES)
+    return docs.where(is_clean)
 
 
 def train_chain(
@@ -244,6 +248,7 @@ def _select_terms(examples: DataFrame, n_categories: int, training: Training) ->
         examples.select("text", "labels", "fold"),
         tally,
         "term string, labels array<bigint>, fold bigint, n bigint",
+        _BATCH_BYTES,
     )
     associated = (
         tallies.groupBy("term")
@@ -282,7 +287,7 @@ def _fetch(
     schema = """key bigint, fold int, labels array<int>, n_windows int,
         windows array<int>, columns array<int>, values array<float>"""
     keyed = examples.select(F.xxhash64("text"), "fold", "labels", "text")
-    table = map_columns(keyed, describe, schema).toArrow().sort_by("key")
+    table = map_columns(keyed, describe, schema, _BATCH_BYTES).toArrow().sort_by("key")
     windows, columns, values, labels = (
         pc.list_flatten(table[name]).to_numpy() for name in ("windows", "columns", "values", "labels")
     )
