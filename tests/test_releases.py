@@ -8,12 +8,13 @@ import numpy as np
 import pytest
 
 from tests.odd_study import lines, run_rows, write_study
-from tests.support import assert_same_rows, day, rows_of, sql_rows, table
+from tests.support import assert_same_rows, day, rows_of, settings, sql_rows, table
 from trialmill.cli import main
 from trialmill.operators import design
 from trialmill.plans.design import write_design_matrices
 from trialmill.plans.ledger_store import LedgerStore
 from trialmill.queries import exclusions, releases, scans
+from trialmill.scale.groups import MAX_GROUP_ROWS
 from trialmill.settings import QcRules
 from trialmill.sinks.outputs import Output
 from trialmill.sources.study import Study
@@ -94,6 +95,27 @@ def convolved(events, n_volumes, step):
     return sum(begun) - sum(ended)
 
 
+@pytest.mark.parametrize("max_group_rows", ["1000", "20"])
+def test_regressors_are_described_without_reading_their_values(spark, tmp_path, monkeypatch, capsys, max_group_rows):
+    monkeypatch.setattr(design, "SPAN_VOLUMES", 64)
+    onsets = {"go": range(0, 120, 3), "stop": range(1, 40, 7), "late": [110]}
+    modelled = {name: lines("trial_type onset duration", *((name, x, 2) for x in own)) for name, own in onsets.items()}
+    events = [e | {"run_id": "a_events.tsv"} for e in run_rows("s1", "DPX", sum(modelled.values(), []))]
+    reports = table(spark, "scan_reports", lines("path content", ("a_bold.json", '{"size_t": 300}')))
+    output = Output(spark, tmp_path)
+    with settings(spark, {MAX_GROUP_ROWS: max_group_rows, "spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        described = write_design_matrices(table(spark, "task_events", events), reports, output, 1)
+
+    values = np.array([convolved(own, 300, 1) for own in modelled.values()])
+    closest = np.abs(np.corrcoef(values) - np.eye(3)).max(axis=1)
+    columns = "regressor mean_value sd_value max_correlation"
+    expected = lines(columns, *zip(modelled, values.mean(axis=1), values.std(axis=1), closest))
+    assert_same_rows(described.select(columns.split()), expected, 1e-7)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "5000"}):
+        design.describe_regressors(output.current().table("design_matrices")).explain()
+    assert "values#" not in capsys.readouterr().out
+
+
 def test_regressors_are_the_convolved_events(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(design, "SPAN_VOLUMES", 16)
     columns = "trial_type trial_id onset duration"

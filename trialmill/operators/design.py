@@ -1,14 +1,28 @@
-"""Regressors for brain models: events convolved with the canonical double-gamma response."""
+"""Regressors for brain models: events convolved with the canonical double-gamma response.
+
+A run is cut into *spans* of volumes. Spark brings the events that reach a span together, and NumPy
+adds up their responses. The values far outweigh the events, so they are never shuffled: each span
+comes with its moments, and these alone describe the regressors.
+"""
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import batched, groupby
 from math import factorial
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from trialmill.functions import paths
-from trialmill.functions.sql import assign, assign_once, literal, named
-from trialmill.scale.groups import run_groups
+from trialmill.functions.sql import assign, literal, named
+from trialmill.scale.groups import run_groups, spread
 from trialmill.scale.repeats import distinct_rows
 from trialmill.tasks import QUESTIONNAIRE
 
@@ -20,19 +34,29 @@ SPAN_VOLUMES = 1024
 MIN_SD = 1e-6
 
 _REGRESSOR = ["run_id", "regressor"]
+_SPAN = ["run_id", "first_volume"]
+_MATRICES = """run_id string, regressor string, first_volume bigint, values array<double>, width int,
+    span_mean double, moments array<struct<partner string, mean double, squares double, products double>>"""
+_WEIGHTS = [((n < 6) - 1 / 6) / factorial(n) for n in range(16)]
+# So few events are evaluated at a time that their responses stay in the processor's cache.
+_BATCH_ROWS = 512
+
+# Tasks carry this module's functions with them, so that executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def response_so_far(seconds: str) -> str:
+def response_so_far(seconds: np.ndarray) -> np.ndarray:
     """The integral of the response: a gamma distribution of shape 6, less a sixth of one of 16.
 
     For a whole shape k, the distribution function is 1 - exp(-x) times the first k terms of the
-    series of exp(x). ``seconds`` must lie between 0 and ``RESPONSE_SECONDS``.
+    series of exp(x). The response lasts from 0 to ``RESPONSE_SECONDS``; NaN counts as its end.
     """
-    weights = [((n < 6) - 1 / 6) / factorial(n) for n in range(16)]
-    series = "0D"
-    for weight in reversed(weights):
-        series = f"({literal(weight)} + {seconds} * {series})"
-    return f"({literal(weights[0])} - exp(-{seconds}) * {series})"
+    seconds = np.fmin(np.maximum(seconds, 0), RESPONSE_SECONDS)
+    series = np.zeros_like(seconds)
+    for weight in reversed(_WEIGHTS):
+        series *= seconds
+        series += weight
+    return _WEIGHTS[0] - np.exp(-seconds) * series
 
 
 def modelled_events(events: DataFrame) -> DataFrame:
@@ -69,60 +93,114 @@ def design_matrices(
 
     An event is sent only to the spans that its response reaches, and evaluated only at those
     volumes. The work thus grows with the events and the volumes, not with their product.
+
+    A row also has the ``width`` and ``span_mean`` of its values, and ``moments`` for each ``partner`` among
+    the run's regressors: that one's ``mean`` in the span, its centred ``squares``, and the ``products`` of both.
     """
-    step = literal(float(repetition_time))
+    step, runs = float(repetition_time), run_groups(events)
     lengths = regressors.select("run_id", "n_volumes").distinct()
-    reaches = run_groups(events).join(events, lengths, "left").where("n_volumes IS NOT NULL")
-    reaches = reaches.select(
-        *_REGRESSOR,
-        "onset",
-        "duration",
-        *named(
-            low=f"floor(greatest(least(onset / {step}, n_volumes), 0))",
-            high=f"""ceil(least(
-                greatest((onset + duration + {RESPONSE_SECONDS}) / {step}, -1), n_volumes - 1))""",
-        ),
-    )
+    schema = StructType.fromDDL(_MATRICES)
+
+    def convolved(reaches: DataFrame) -> DataFrame:
+        convolve = partial(_convolve, step=step, schema=to_arrow_schema(schema))
+        return reaches.sortWithinPartitions(*_SPAN, "regressor").mapInArrow(convolve, schema)
+
+    def by_run(rows: DataFrame) -> DataFrame:
+        return convolved(_reaches(runs.together(rows).join(lengths, "run_id"), step))
+
+    def by_span(rows: DataFrame) -> DataFrame:
+        scanned = runs.join(rows, lengths, "left").where("n_volumes IS NOT NULL")
+        return convolved(spread(_reaches(scanned, step), *_SPAN))
+
     # An event without length adds nothing, and gives every volume a value.
-    blanks = regressors.select(*_REGRESSOR, *named(onset="0D", duration="0D", low="0L", high="n_volumes - 1"))
+    blanks = regressors.select(*_REGRESSOR, *named(row_idx="0L", onset="0D", duration="0D"))
+    return runs.route(events.select(*blanks.columns).union(blanks), by_run, by_span)
+
+
+def _reaches(events: DataFrame, repetition_time: float) -> DataFrame:
+    """One row per event and span of ``width`` volumes, of which it reaches ``n`` from ``start`` on."""
+    step = literal(repetition_time)
+    end = f"greatest((onset + duration + {RESPONSE_SECONDS}) / {step}, -1)"
+    bounded = assign(
+        events,
+        low=f"floor(greatest(least(onset / {step}, n_volumes), 0))",
+        high=f"IF(duration = 0, n_volumes - 1, ceil(least({end}, n_volumes - 1)))",
+    )
     spans = f"sequence(low - low % {SPAN_VOLUMES}, high, {SPAN_VOLUMES})"
-    volumes = f"sequence(greatest(low, first_volume), least(high, first_volume + {SPAN_VOLUMES - 1}))"
-    reached = assign(reaches.where("low <= high").union(blanks), first_volume=f"explode({spans})")
-    cells = assign(reached.repartition(*_REGRESSOR, "first_volume"), volume=f"explode({volumes})")
-    since = f"least(greatest(volume * {step} - {{}}, 0), {RESPONSE_SECONDS})".format
-    value = f"sum({response_so_far('begun')} - {response_so_far('ended')})"
-    return (
-        assign(cells, begun=since("onset"), ended=since("onset - duration"))
-        .groupBy(*_REGRESSOR, "first_volume", "volume")
-        .agg(*named(value=value))
-        .groupBy(*_REGRESSOR, "first_volume")
-        .agg(*named(values="sort_array(collect_list(struct(volume, value))).value"))
+    first, last = "greatest(low, first_volume)", f"least(high, first_volume + {SPAN_VOLUMES - 1})"
+    places = named(
+        width=f"least(n_volumes - first_volume, {SPAN_VOLUMES})",
+        start=f"{first} - first_volume",
+        n=f"IF(duration = 0, 0, {last} - {first} + 1)",
+    )
+    reached = assign(bounded.where("low <= high"), first_volume=f"explode({spans})")
+    return reached.select(*_SPAN, "regressor", "onset", "duration", *places)
+
+
+def _convolve(batches: Iterable[pa.RecordBatch], step: float, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """From sorted ``_reaches`` to the rows of ``design_matrices``. Events are not held, only their sums."""
+    sums = (
+        each
+        for batch in batches
+        for start in range(0, batch.num_rows, _BATCH_ROWS)
+        for each in _sum_responses(batch.slice(start, _BATCH_ROWS), step)
     )
+    rows = (row for span, own in groupby(sums, lambda each: each[:2]) for row in _span_rows(*span, own))
+    for some in batched(rows, _BATCH_ROWS):
+        yield pa.record_batch([pa.array(cells, kind) for cells, kind in zip(zip(*some), schema.types)], schema=schema)
+
+
+def _sum_responses(events: pa.RecordBatch, step: float) -> Iterator[tuple]:
+    """``run_id``, ``first_volume``, ``regressor`` and the values that these events add to it."""
+    keys = events.select([*_SPAN, "regressor"])
+    codes = np.array([column.dictionary_encode(null_encoding="encode").indices.to_numpy() for column in keys.columns])
+    opens = np.append(True, np.diff(codes).any(axis=0))
+    first_volume, onset, duration, width, start, n = (
+        events[name].to_numpy() for name in ("first_volume", "onset", "duration", "width", "start", "n")
+    )
+    ends = np.cumsum(width * opens)
+    places = np.arange(n.sum()) + np.repeat(start + n - np.cumsum(n), n)
+    begun = (places + np.repeat(first_volume, n)) * step - np.repeat(onset, n)
+    responses = response_so_far(begun) - response_so_far(begun - np.repeat(duration, n))
+    values = np.bincount(places + np.repeat(ends - width, n), responses, ends[-1]).astype(float, copy=False)
+    return zip(*keys.filter(opens).to_pydict().values(), np.split(values, ends[opens][:-1]))
+
+
+def _span_rows(run_id: str, first_volume: int, sums: Iterable[tuple]) -> Iterator[tuple]:
+    """The rows of one span, from all its ``_sum_responses``."""
+    totals: dict[str, np.ndarray] = {}
+    for *_, regressor, values in sums:
+        totals[regressor] = totals.get(regressor, 0) + values
+    matrix = np.array(list(totals.values()))
+    means = matrix.mean(axis=1)
+    centred = matrix - means[:, None]
+    partners = list(totals), means.tolist(), np.einsum("ij,ij->i", centred, centred).tolist()
+    for n, regressor in enumerate(totals):
+        products = np.einsum("ij,j->i", centred, centred[n]).tolist()
+        yield run_id, regressor, first_volume, matrix[n], matrix.shape[1], means[n], list(zip(*partners, products))
 
 
 def describe_regressors(matrices: DataFrame) -> DataFrame:
     """Each regressor's mean, spread, and greatest absolute correlation with another of its run."""
 
-    def total(numbers: str) -> str:
-        return f"aggregate({numbers}, 0D, (sum, x) -> sum + x)"
-
-    def mean(numbers: str) -> str:
-        whole = f"OVER (PARTITION BY {', '.join(_REGRESSOR)})"
-        return f"sum({total(numbers)}) {whole} / sum(size(values)) {whole}"
+    def overall(mean: str) -> str:
+        whole = f"OVER (PARTITION BY {', '.join(_REGRESSOR)}, partner)"
+        return f"sum(width * {mean}) {whole} / sum(width) {whole}"
 
-    spans = assign(matrices, mean_value=mean("values"))
-    spans = assign_once(spans, centred="transform(values, x -> x - mean_value)")
-    spans = assign(spans, sd_value=f"sqrt({mean('transform(centred, x -> x * x)')})")
-    others = spans.where(f"sd_value > {literal(MIN_SD)}").selectExpr(
-        "run_id", "first_volume", "struct(regressor, sd_value, centred) AS other"
+    spans = matrices.drop("values").repartition(*_REGRESSOR).selectExpr("* EXCEPT (moments)", "inline(moments)")
+    spans = assign(spans, mean_value=overall("span_mean"), partner_mean=overall("mean"))
+    pooled = named(
+        mean_value="max(mean_value)",
+        partner_sd="sqrt(sum(squares + width * pow(mean - partner_mean, 2)) / sum(width))",
+        covariance="sum(products + width * (span_mean - mean_value) * (mean - partner_mean)) / sum(width)",
     )
-    covariance = f"sum({total('zip_with(centred, other.centred, (x, y) -> x * y)')}) / sum(size(centred))"
-    comparable = f"partner != regressor AND sd_value > {literal(MIN_SD)}"
-    correlation = "least(abs(covariance) / (sd_value * partner_sd), 1)"
-    return (
-        spans.join(others, ["run_id", "first_volume"], "left")
-        .groupBy(*_REGRESSOR, "mean_value", "sd_value", *named(partner="other.regressor"))
-        .agg(*named(covariance=covariance, partner_sd="max(other.sd_value)"))
-        .groupBy(*_REGRESSOR, "mean_value", "sd_value")
-        .agg(*named(max_correlation=f"max(IF({comparable}, {correlation}, NULL))"))
+    comparable = f"partner != regressor AND partner_sd > {literal(MIN_SD)}"
+    figures = named(
+        mean_value="max(mean_value)",
+        sd_value="max(IF(partner = regressor, partner_sd, NULL))",
+        shared_sd=f"max(IF({comparable}, abs(covariance) / partner_sd, NULL))",
     )
+    described = spans.groupBy(*_REGRESSOR, "partner").agg(*pooled).groupBy(*_REGRESSOR).agg(*figures)
+    has_partner = f"shared_sd IS NOT NULL AND sd_value > {literal(MIN_SD)}"
+    correlation = f"IF({has_partner}, least(shared_sd / sd_value, 1), NULL)"
+    return assign(described, max_correlation=correlation).drop("shared_sd")
