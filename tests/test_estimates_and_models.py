@@ -9,6 +9,9 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.linalg import Vectors
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, column, rows_of, settings, sql_rows, stored_rows, table
 from trialmill.models import classifiers, clusters
@@ -204,6 +207,25 @@ def test_performance_classifier_beats_distance_from_the_mean(spark, data_dir):
     assert area > area_under_roc(unseen.flagged, unseen.distance)
 
 
+def assert_scored_after_an_observation(spark, examples):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    model = classifiers.train(examples)
+    expected = rows_of(examples.rows)
+    for row in expected:
+        row["probability"] = float(model.predictProbability(Vectors.dense(row.pop("features")))[1])
+    assert len({row["probability"] for row in expected}) > 1
+    assert_same_rows(classifiers.predict(model, examples), expected, 1e-12)
+
+
+def test_scans_are_scored_in_a_session_that_has_observed_metrics(spark, catalog):
+    reports = [
+        {"path": f"sub-s{n}/ses-1/func/sub-s{n}_task-ANT_bold.json", "content": json.dumps({"fd_mean": n / 10})}
+        for n in range(1, 6)
+    ]
+    found = read_scans(table(spark, "scan_reports", reports))
+    assert_scored_after_an_observation(spark, classifiers.scan_examples(found, table(spark, "scan_reviews"), catalog))
+
+
 def test_held_out_flags_teach_the_model_nothing(spark):
     cohort = cohort_of(spark, {f"s{n}": [0.4 + n / 50, None] for n in range(12)} | {"s20": [None]})
     held_out_flag = {"worker_id": "s11", "task": "ANT", "reason": "rated"}
