@@ -226,6 +226,12 @@ def test_scans_are_scored_in_a_session_that_has_observed_metrics(spark, catalog)
     assert_scored_after_an_observation(spark, classifiers.scan_examples(found, table(spark, "scan_reviews"), catalog))
 
 
+def test_pairs_are_scored_in_a_session_that_has_observed_metrics(spark):
+    cohort = cohort_of(spark, {f"s{n}": [0.4 + n / 50, None] for n in range(5)})
+    flags = table(spark, "manual_flags", [{"worker_id": "s0", "task": "ANT", "reason": "rated"}])
+    assert_scored_after_an_observation(spark, classifiers.performance_examples(cohort, flags))
+
+
 def test_held_out_flags_teach_the_model_nothing(spark):
     cohort = cohort_of(spark, {f"s{n}": [0.4 + n / 50, None] for n in range(12)} | {"s20": [None]})
     held_out_flag = {"worker_id": "s11", "task": "ANT", "reason": "rated"}
