@@ -12,7 +12,7 @@ from trialmill.functions.sql import assign, assign_once, literal, named
 from trialmill.functions.timing import utc_day
 from trialmill.scale.groups import Groups, spread
 from trialmill.scale.lookups import broadcast_if_small
-from trialmill.scale.medians import exact_medians, median_of_sorted
+from trialmill.scale.medians import exact_medians, median_bracket, median_of_sorted, outlines
 from trialmill.scale.staging import checkpoint
 from trialmill.settings import DriftRules
 
@@ -44,12 +44,16 @@ def baselines(values: DataFrame, rules: DriftRules = DriftRules()) -> DataFrame:
     return checkpoint(spreads.drop("half_distance"))
 
 
+def _of_baseline(column: str, n_days: int) -> str:
+    """SQL that lists a column over the days of a baseline, given one row per series and day."""
+    return f"""collect_list({column}) OVER (PARTITION BY {", ".join(SERIES)} ORDER BY unix_date(scan_day)
+        RANGE BETWEEN {n_days} PRECEDING AND 1 PRECEDING)"""
+
+
 def _within_tasks(values: DataFrame, n_days: int) -> DataFrame:
     """A series that fits into a task takes one shuffle, after which each baseline is an array."""
-    before = f"""PARTITION BY {", ".join(SERIES)} ORDER BY unix_date(scan_day)
-        RANGE BETWEEN {n_days} PRECEDING AND 1 PRECEDING"""
     days = spread(values, *SERIES).groupBy(*DAY).agg(*named(own="sort_array(collect_list(value))"))
-    days = assign(days, earlier=f"sort_array(flatten(collect_list(own) OVER ({before})))")
+    days = assign(days, earlier=f"sort_array(flatten({_of_baseline('own', n_days)}))")
     days = assign_once(days, baseline_median=median_of_sorted("earlier"))
     days = assign_once(days, distances=f"sort_array(transform(earlier, value -> {_HALF_DISTANCE}))")
     return days.select(
@@ -65,7 +69,14 @@ def _within_tasks(values: DataFrame, n_days: int) -> DataFrame:
 
 
 def _across_tasks(values: DataFrame, n_days: int) -> DataFrame:
-    """A value counts in the baseline of each of the following days, but is not shuffled for that."""
+    """A value counts in the baseline of each of the following days, but is not shuffled for that.
+
+    It is sketched only for its own day, because Spark sorts and spills the rows behind many sketches.
+    """
+    daily = spread(checkpoint(outlines(values, DAY)), *SERIES)
+    daily = assign(daily, earlier=_of_baseline("outline", n_days))
+    both = assign(daily, is_earlier="explode(array(false, true))")
+    brackets = assign(both, bracket=median_bracket("IF(is_earlier, earlier, array(outline))"))
     lags = assign(values, lag=f"explode(sequence(0, {n_days}))")
     counted = assign(lags, scan_day="date_add(scan_day, lag)", is_earlier="lag > 0")
     sides = named(
@@ -74,11 +85,12 @@ def _across_tasks(values: DataFrame, n_days: int) -> DataFrame:
         n_baseline="sum(IF(is_earlier, n, 0))",
         baseline_median="max(IF(is_earlier, median, NULL))",
     )
-    medians = exact_medians(counted, [*DAY, "is_earlier"])
-    days = checkpoint(medians.groupBy(*DAY).agg(*sides).where("n_scans > 0"))
+    medians = exact_medians(counted, [*DAY, "is_earlier"], brackets)
+    days = checkpoint(medians.groupBy(*DAY).agg(*sides))
     centres = broadcast_if_small(days.select(*DAY, "baseline_median"))
     distances = assign(counted.where("is_earlier").join(centres, DAY), value=_HALF_DISTANCE)
-    typical = exact_medians(distances, DAY).selectExpr(*DAY, "median AS half_distance")
+    brackets = assign(daily.join(centres, DAY), bracket=median_bracket("earlier", _HALF_DISTANCE))
+    typical = exact_medians(distances, DAY, brackets).selectExpr(*DAY, "median AS half_distance")
     return days.join(typical, DAY, "left")
 
 

@@ -56,7 +56,7 @@ def report_drift(
 ) -> DataFrame:
     """Write and return the ``daily_figures``; also ``outlying_scans`` and ``unreadable_reports``."""
     scans = stage(read_scans(reports))
-    values = stage(drift.with_scan_days(quality.quality_values(scans, catalog), reports))
+    values = stage(quality.quality_values(drift.with_scan_days(scans, reports), catalog, "scan_day"))
     days = drift.baselines(values, rules)
     lists = {
         "outlying_scans": drift.outlying_scans(values, days, rules),

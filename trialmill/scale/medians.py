@@ -3,6 +3,10 @@
 Spark's exact ``percentile`` holds a group's values in one task, and sorting would shuffle them all.
 Here a sketch first brackets each median. A second pass only counts the values on either side of the
 bracket, and ranks the few that lie within it.
+
+A sketch is kept as an *outline*: evenly spaced quantiles, each of which stands for the same number of
+values. The outlines of some parts bracket the median of their union, so groups that overlap need only
+one sketch of each value.
 """
 
 from __future__ import annotations
@@ -11,7 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from trialmill.functions.sql import literals, named
+from trialmill.functions.sql import assign, literal, literals, named, record
 from trialmill.functions.text import finite
 from trialmill.scale.groups import Groups
 from trialmill.scale.lookups import broadcast_if_small
@@ -20,6 +24,8 @@ from trialmill.scale.windows import RunningSum, Total, Windows
 
 # The sketch misplaces a rank by at most one part in so many.
 ACCURACY = 2000
+# An outline has at most so many quantiles. Fewer make brackets wider, but no median less exact.
+OUTLINE_POINTS = 500
 
 
 def median_of_sorted(values: str) -> str:
@@ -28,14 +34,45 @@ def median_of_sorted(values: str) -> str:
     return f"({lower} / 2 + {upper} / 2)"
 
 
-def exact_medians(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``n`` and ``median`` of the finite doubles ``value`` by non-null ``keys``. Reads ``rows`` twice.
+def outlines(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``outline`` of the finite doubles ``value`` by ``keys``."""
+    shares = literals([(n + 0.5) / OUTLINE_POINTS for n in range(OUTLINE_POINTS)])
+    sketch = named(n="count(*)", grid=f"approx_percentile(value, array({shares}), {ACCURACY})")
+    size = f"least(n, {OUTLINE_POINTS})"
+    points = f"transform(sequence(1, {size}), place -> grid[int((place - 0.5D) * {OUTLINE_POINTS} / {size})])"
+    return rows.groupBy(*keys).agg(*sketch).select(*keys, *named(outline=record(n="n", points=points)))
+
+
+def median_bracket(parts: str, measure: str = "value") -> str:
+    """SQL for two bounds on the median ``measure`` of all values behind the array of outlines ``parts``.
+
+    The measure is ``value`` or its distance from some point. Either way the values up to a bound form
+    one range, and an outline errs only at the two ends of that.
+    """
+    margin = 2 * (0.5 / OUTLINE_POINTS + 3 / ACCURACY)
+    point = record(value=measure, weight="part.n / size(part.points)")
+    points = f"sort_array(flatten(transform({parts}, part -> transform(part.points, value -> {point}))))"
+    total = f"aggregate({parts}, 0D, (sum, part) -> sum + part.n)"
+    start = record(total=total, seen="0D", low="double('-Infinity')", high="double('Infinity')")
+    step = record(
+        total="so.total",
+        seen="so.seen + point.weight",
+        low=f"IF(so.seen < {literal(0.5 - margin)} * so.total, point.value, so.low)",
+        high=f"least(so.high, IF(so.seen + point.weight >= {literal(0.5 + margin)} * so.total, point.value, NULL))",
+    )
+    return f"aggregate({points}, {start}, (so, point) -> {step}, so -> array(so.low, so.high))"
+
+
+def exact_medians(rows: DataFrame, keys: Sequence[str], brackets: DataFrame | None = None) -> DataFrame:
+    """``n`` and ``median`` of the finite doubles ``value`` by non-null ``keys``.
 
-    The median of an even number of values is the mean of the middle two.
+    The median of an even number of values is the mean of the middle two. ``rows`` are read twice,
+    unless ``brackets`` lists the wanted groups, each with its ``median_bracket`` as ``bracket``.
     """
-    keys, margin = list(keys), min(3 / ACCURACY, 0.5)
-    bracket = f"approx_percentile(value, array({literals([0.5 - margin, 0.5 + margin])}), {ACCURACY})"
-    brackets = broadcast_if_small(rows.groupBy(*keys).agg(*named(bracket=bracket)))
+    keys = list(keys)
+    if brackets is None:
+        brackets = assign(outlines(rows, keys), bracket=median_bracket("array(outline)"))
+    brackets = broadcast_if_small(checkpoint(brackets.select(*keys, "bracket")))
     clamped = """CASE WHEN value < bracket[0] THEN double('-Infinity')
                       WHEN value > bracket[1] THEN double('Infinity') ELSE value END"""
     tallies = checkpoint(rows.join(brackets, keys).groupBy(*keys, *named(value=clamped)).count())
