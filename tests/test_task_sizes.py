@@ -5,13 +5,14 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import settings
+from tests.support import assert_same_rows, settings, sql_rows
 from trialmill.queries.index import all_queries
 from trialmill.scale.groups import TASK_BYTES, n_tasks, per_run, run_groups
 from trialmill.scale.windows import WholeGroups
 
 SORTING_QUERIES = [
     "build_events",
+    "refresh_event_store",
 ]
 
 
@@ -38,3 +39,11 @@ def test_tasks_do_not_grow_with_the_table(spark, n_rows):
         for result in (per_run(rows, lambda part, windows: part), joined):
             tasks = Counter(result.select(F.spark_partition_id()).collect())
             assert tasks.total() == n_rows and max(tasks.values()) < 1500
+
+
+def test_an_event_store_is_the_same_from_many_small_tasks(spark, odd_folder, tmp_path):
+    with settings(spark, {TASK_BYTES: "500000"}):
+        stored = all_queries()["refresh_event_store"](spark, odd_folder, tmp_path)
+    assert_same_rows(stored, sql_rows(odd_folder, "refresh_event_store"))
+    files = Counter(path.parent for path in tmp_path.glob("logs/*/delivered/rows/*.parquet"))
+    assert max(files.values()) > n_tasks(spark)

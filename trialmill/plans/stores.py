@@ -9,7 +9,7 @@ from trialmill.functions.sql import assign, named
 from trialmill.functions.trials import OMITTED
 from trialmill.operators.cleaning import BOOKKEEPING_COLUMNS, EtlRules
 from trialmill.operators.events import build_events
-from trialmill.scale.groups import Groups
+from trialmill.scale.groups import Groups, run_groups
 from trialmill.scale.repeats import distinct_rows
 from trialmill.scale.staging import concurrently, stage
 from trialmill.sinks.archive import Archive
@@ -28,7 +28,7 @@ class EventStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.logs = Archive(spark, f"{folder}/logs", ["file_name"])
+        self.logs = Archive(spark, f"{folder}/logs", ["file_name"], sparse=True)
         self.events = KeyedTable(spark, f"{folder}/events", ["file_name"])
 
     def load(self, delivery: DataFrame, rules: EtlRules) -> None:
@@ -38,11 +38,11 @@ class EventStore:
         added = self.logs.add(assign(delivery.drop(*unused), file_name=file_name))
         touched = stage(added.select("file_name").distinct())
         nearby = self.logs.read(among=touched)
-        files = Groups(nearby, ["file_name"], ["run_id", "row_idx"])
+        files = Groups(nearby, ["file_name"], ["run_id", "row_idx"], sparse=True)
         logs = files.join(nearby, touched, "left_semi").drop("file_name")
         built = stage(assign(build_events(logs, rules), file_name=file_name))
         latest = built.groupBy("file_name").agg(*named(run_id="max(run_id)"))
-        self.events.replace(built.join(latest.select("run_id"), "run_id", "left_semi"), touched)
+        self.events.replace(run_groups(built).join(built, latest.select("run_id"), "left_semi"), touched)
 
     def summary(self) -> DataFrame:
         """One row per file name, with the run behind it and the extent of its events."""

@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from trialmill.folders import Location, escape_glob
 from trialmill.functions.sql import assign, identifier, literal, named
+from trialmill.scale.groups import Groups
 from trialmill.sinks.outputs import Output, Version, version_number
 
 FILE_ROWS = 2_000_000
@@ -63,7 +64,7 @@ class Archive:
 
     Without a key, rows are stored as they are partitioned and every search reads them all. A merge
     keeps the rows that ``thin`` returns. ``stamp`` names a column to add to each delivery, which
-    holds the number of its version.
+    holds the number of its version. ``sparse`` rows are counted before they are sorted; see ``Groups``.
     """
 
     def __init__(
@@ -73,12 +74,14 @@ class Archive:
         key: Sequence[str],
         thin: Thinning = lambda rows, has_older: rows,
         stamp: str | None = None,
+        sparse: bool = False,
     ):
         self._root = Location(spark, str(folder))
         self._output = Output(spark, folder)
         self._key = list(key)
         self._thin = thin
         self._stamp = stamp
+        self._sparse = sparse
 
     def exists(self) -> bool:
         return self._output.exists()
@@ -160,12 +163,22 @@ class Archive:
     def _write(self, version: Version, name: str, rows: DataFrame) -> Part:
         folder = f"{version.name}/{name}"
         if self._key:
-            # Rebalancing splits a very large key over several tasks.
-            rows = rows.hint("rebalance", *self._key).sortWithinPartitions(*self._key)
+            rows = self._by_key(rows).sortWithinPartitions(*self._key)
         rows.write.option("maxRecordsPerFile", FILE_ROWS).parquet(version.path(f"{name}/rows"))
         stored = self._scan(rows.schema, [f"{folder}/rows"])
         return self._index(folder, stored) if self._key else Part(folder, stored.count())
 
+    def _by_key(self, rows: DataFrame) -> DataFrame:
+        """Partition rows by key. Rebalancing splits a very large key over several tasks."""
+
+        def rebalanced(part: DataFrame) -> DataFrame:
+            return part.hint("rebalance", *self._key)
+
+        if not self._sparse:
+            return rebalanced(rows)
+        keys = Groups(rows, self._key, sparse=True)
+        return keys.route(rows, keys.together, rebalanced)
+
     def _index(self, folder: str, stored: DataFrame) -> Part:
         """Write which of the ``stored`` files holds which key."""
         key = f"xxhash64({', '.join(map(identifier, self._key))})"
