@@ -12,6 +12,7 @@ from trialmill.scale.windows import WholeGroups
 
 SORTING_QUERIES = [
     "build_events",
+    "study_end_to_end",
     "refresh_event_store",
 ]
 
