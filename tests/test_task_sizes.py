@@ -13,6 +13,7 @@ from trialmill.scale.windows import WholeGroups
 SORTING_QUERIES = [
     "build_events",
     "study_end_to_end",
+    "trial_lineage",
     "refresh_event_store",
 ]
 
