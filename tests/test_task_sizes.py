@@ -14,6 +14,7 @@ SORTING_QUERIES = [
     "build_events",
     "study_end_to_end",
     "trial_lineage",
+    "clean_logs",
     "refresh_event_store",
 ]
 
