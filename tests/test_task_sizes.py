@@ -16,6 +16,7 @@ SORTING_QUERIES = [
     "trial_lineage",
     "clean_logs",
     "build_events_corrected",
+    "derive_task_columns",
     "refresh_event_store",
 ]
 
