@@ -17,6 +17,7 @@ SORTING_QUERIES = [
     "clean_logs",
     "build_events_corrected",
     "derive_task_columns",
+    "behavior_components",
     "refresh_event_store",
 ]
 

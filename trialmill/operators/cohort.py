@@ -32,7 +32,7 @@ class Cohort:
     @classmethod
     def of(cls, events: DataFrame) -> Cohort:
         events = events.where("worker_id IS NOT NULL")
-        return cls(events, Groups(events, PAIR, ["run_id", "row_idx"]))
+        return cls(events, Groups(events, PAIR, ["run_id", "row_idx"], sparse=True))
 
     def with_events(self, events: DataFrame) -> Cohort:
         """A part of this cohort. What is known about large pairs still holds for it."""
