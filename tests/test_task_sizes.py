@@ -18,6 +18,7 @@ SORTING_QUERIES = [
     "build_events_corrected",
     "derive_task_columns",
     "behavior_components",
+    "cell_status",
     "refresh_event_store",
 ]
 
