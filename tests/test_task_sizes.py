@@ -19,6 +19,7 @@ SORTING_QUERIES = [
     "derive_task_columns",
     "behavior_components",
     "cell_status",
+    "combined_exclusions",
     "refresh_event_store",
 ]
 
