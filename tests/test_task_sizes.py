@@ -20,6 +20,7 @@ SORTING_QUERIES = [
     "behavior_components",
     "cell_status",
     "combined_exclusions",
+    "dataset_completeness",
     "refresh_event_store",
 ]
 
