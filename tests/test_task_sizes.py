@@ -21,6 +21,7 @@ SORTING_QUERIES = [
     "cell_status",
     "combined_exclusions",
     "dataset_completeness",
+    "dataset_report",
     "refresh_event_store",
 ]
 
