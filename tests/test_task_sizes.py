@@ -22,6 +22,7 @@ SORTING_QUERIES = [
     "combined_exclusions",
     "dataset_completeness",
     "dataset_report",
+    "write_qc_state",
     "refresh_event_store",
 ]
 
