@@ -23,6 +23,7 @@ SORTING_QUERIES = [
     "dataset_completeness",
     "dataset_report",
     "write_qc_state",
+    "exclusion_ledger",
     "refresh_event_store",
 ]
 
