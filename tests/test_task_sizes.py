@@ -24,6 +24,7 @@ SORTING_QUERIES = [
     "dataset_report",
     "write_qc_state",
     "exclusion_ledger",
+    "exclusion_ledger_corrected",
     "refresh_event_store",
 ]
 
