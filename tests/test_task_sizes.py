@@ -25,6 +25,7 @@ SORTING_QUERIES = [
     "write_qc_state",
     "exclusion_ledger",
     "exclusion_ledger_corrected",
+    "exclusion_matrix",
     "refresh_event_store",
 ]
 
