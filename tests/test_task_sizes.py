@@ -26,6 +26,7 @@ SORTING_QUERIES = [
     "exclusion_ledger",
     "exclusion_ledger_corrected",
     "exclusion_matrix",
+    "flag_missing",
     "refresh_event_store",
 ]
 
