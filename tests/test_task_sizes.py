@@ -27,6 +27,7 @@ SORTING_QUERIES = [
     "exclusion_ledger_corrected",
     "exclusion_matrix",
     "flag_missing",
+    "retained_tasks",
     "refresh_event_store",
 ]
 
