@@ -28,6 +28,7 @@ SORTING_QUERIES = [
     "exclusion_matrix",
     "flag_missing",
     "retained_tasks",
+    "qc_until_stable",
     "refresh_event_store",
 ]
 
