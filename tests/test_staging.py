@@ -1,6 +1,7 @@
 import pytest
 
 from trialmill.folders import Location
+from trialmill.scale import memory, staging
 from trialmill.scale.staging import shared_folder, stage, workspace
 
 
@@ -31,3 +32,20 @@ def test_a_workspace_is_cleared_after_a_failure(spark):
 def test_a_folder_that_the_application_did_not_make_is_never_removed(spark, tmp_path):
     Location(spark, str(tmp_path)).remove_temporary()
     assert tmp_path.exists()
+
+
+def test_the_driver_gives_back_freed_memory_after_each_stored_step(spark, monkeypatch):
+    released = []
+
+    def release(session):
+        released.append(memory.release_driver_memory(session))
+
+    monkeypatch.setattr(staging, "release_driver_memory", release)
+    assert stage(stage(spark.range(5))).count() == 5
+    assert released == [True, True]
+
+
+def test_steps_are_stored_on_a_jvm_that_cannot_give_back_memory(spark, monkeypatch):
+    monkeypatch.setattr(memory, "_TRIM", "unknownCommand")
+    assert not memory.release_driver_memory(spark)
+    assert stage(spark.range(5)).count() == 5
