@@ -2,13 +2,16 @@
 
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, settings, sql_rows
+from tests.support import arrow_table, assert_same_rows, settings, sql_rows
 from trialmill.queries.index import all_queries
-from trialmill.scale.groups import TASK_BYTES, n_tasks, per_run, run_groups
+from trialmill.scale.groups import TASK_BYTES, Groups, n_tasks, per_run, run_groups
+from trialmill.scale.splits import SPLIT_BYTES
 from trialmill.scale.windows import WholeGroups
+from trialmill.sources.study import Study
 
 SORTING_QUERIES = [
     "build_events",
@@ -31,6 +34,9 @@ SORTING_QUERIES = [
     "qc_until_stable",
     "refresh_event_store",
 ]
+LOG_QUERIES = [
+    "clean_logs",
+]
 
 
 class WindowReached(Exception):
@@ -64,3 +70,28 @@ def test_an_event_store_is_the_same_from_many_small_tasks(spark, odd_folder, tmp
     assert_same_rows(stored, sql_rows(odd_folder, "refresh_event_store"))
     files = Counter(path.parent for path in tmp_path.glob("logs/*/delivered/rows/*.parquet"))
     assert max(files.values()) > n_tasks(spark)
+
+
+@pytest.mark.parametrize("name", ["trial_logs", "task_events"])
+def test_a_large_table_is_read_whole_in_small_splits(spark, tmp_path, name):
+    rows = ({"run_id": f"run {n // 100}", "row_idx": n} for n in range(10_000))
+    (folder := tmp_path / "wave [1]").mkdir()
+    pq.write_table(arrow_table(name, rows), folder / f"{name}.parquet", row_group_size=100)
+    with settings(spark, {SPLIT_BYTES: "20000"}):
+        before = spark.conf.getAll
+        read = Study(spark, folder)[name]
+        assert read.sparkSession is spark and spark.conf.getAll == before
+    found = read.select("row_idx", F.spark_partition_id()).collect()
+    assert sorted(row_idx for row_idx, _ in found) == list(range(10_000))
+    assert max(Counter(task for _, task in found).values()) <= 2000
+
+
+@pytest.mark.parametrize("name", LOG_QUERIES)
+def test_logs_are_shuffled_from_small_splits(spark, odd_folder, monkeypatch, name):
+    def stop(groups, rows):
+        raise WindowReached(rows)
+
+    monkeypatch.setattr(Groups, "together", stop)
+    with settings(spark, {SPLIT_BYTES: "5000"}), pytest.raises(WindowReached) as reached:
+        all_queries()[name](spark, odd_folder)
+    assert reached.value.args[0].rdd.getNumPartitions() > n_tasks(spark)
