@@ -72,6 +72,13 @@ def test_an_event_store_is_the_same_from_many_small_tasks(spark, odd_folder, tmp
     assert max(files.values()) > n_tasks(spark)
 
 
+def test_log_rows_meet_their_events_in_as_many_tasks_as_they_need(spark, odd_folder, tmp_path):
+    with settings(spark, {TASK_BYTES: "500000", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        fates = all_queries()["trial_lineage"](spark, odd_folder, tmp_path)
+    assert len(fates.inputFiles()) > n_tasks(spark)
+    assert_same_rows(fates, sql_rows(odd_folder, "trial_lineage"))
+
+
 @pytest.mark.parametrize("name", ["trial_logs", "task_events"])
 def test_a_large_table_is_read_whole_in_small_splits(spark, tmp_path, name):
     rows = ({"run_id": f"run {n // 100}", "row_idx": n} for n in range(10_000))

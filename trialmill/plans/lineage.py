@@ -41,7 +41,7 @@ def trace_rows(
     cohort = with_event_columns(built).selectExpr(
         "run_id", "event_idx AS row_idx", "row_idx AS log_row", "task", *EVENT_FILE
     )
-    outcomes = _outcomes(QualityControl.of(study, rules, stage(cohort)))
+    losses = _losses(QualityControl.of(study, rules, stage(cohort)))
     examined = logs.select("worker_id", "trial_type", *runs.EXAMINED_COLUMNS)
     screens = by_run.in_order(examined, partial(cleaning.mark_trials, rules=etl))
     findings = named(
@@ -50,7 +50,8 @@ def trace_rows(
         n_cut="coalesce(n_cut, 0)",
         n_retained="coalesce(n_retained, 0)",
     )
-    traced = screens.join(outcomes, _ROW, "left").select(*_ROW, "worker_id", "task", *findings)
+    screens, losses = by_run.row_by_row(screens, losses)
+    traced = screens.join(_outcomes(losses), _ROW, "left").select(*_ROW, "worker_id", "task", *findings)
     with output.publish() as version:
         fates = version.write_table("row_fates", traced)
         version.write_report("fate_counts", count_fates(fates), ["task", "fate"])
@@ -68,15 +69,20 @@ def count_fates(fates: DataFrame) -> DataFrame:
     return fates.groupBy("task", "fate").agg(*totals)
 
 
-def _outcomes(control: QualityControl) -> DataFrame:
-    """What quality control does with the one or two events of each ``log_row``."""
+def _losses(control: QualityControl) -> DataFrame:
+    """What quality control does with each event. ``row_idx`` is the log row that it was made from."""
     marked = mark_losses(control.screening.cohort, control.screening.triage, control.ledger)
+    return marked.selectExpr("run_id", "log_row AS row_idx", "row_idx AS event_idx", "is_cut", "is_dropped")
+
+
+def _outcomes(losses: DataFrame) -> DataFrame:
+    """The one or two events of each log row, and how many of them are cut and retained."""
     figures = named(
-        event_idxs="sort_array(collect_list(row_idx))",
+        event_idxs="sort_array(collect_list(event_idx))",
         n_cut="count_if(is_cut)",
         n_retained="count_if(NOT is_cut AND NOT is_dropped)",
     )
-    return marked.groupBy("run_id", "log_row").agg(*figures).withColumnRenamed("log_row", "row_idx")
+    return losses.groupBy(*_ROW).agg(*figures)
 
 
 def _fate(options: EtlOptions) -> str:
