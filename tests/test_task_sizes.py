@@ -34,6 +34,9 @@ SORTING_QUERIES = [
     "qc_until_stable",
     "refresh_event_store",
 ]
+SCORING_QUERIES = [
+    "flag_missing",
+]
 LOG_QUERIES = [
     "clean_logs",
     "build_events_corrected",
@@ -74,6 +77,23 @@ def test_an_event_store_is_the_same_from_many_small_tasks(spark, odd_folder, tmp
     assert max(files.values()) > n_tasks(spark)
 
 
+@pytest.mark.parametrize("name", SCORING_QUERIES)
+def test_events_are_counted_only_in_tasks_sized_by_their_rows(spark, odd_folder, monkeypatch, capsys, name):
+    annotate = WholeGroups.annotate
+
+    def stop_at_stretches(windows, rows, /, **measures):
+        if "entries" in rows.columns:
+            raise WindowReached(rows)
+        return annotate(windows, rows, **measures)
+
+    monkeypatch.setattr(WholeGroups, "annotate", stop_at_stretches)
+    with settings(spark, {TASK_BYTES: "500000"}), pytest.raises(WindowReached) as reached:
+        all_queries()[name](spark, odd_folder)
+    reached.value.args[0].explain()
+    shuffles = [line for line in capsys.readouterr().out.splitlines() if "Exchange" in line]
+    assert len(shuffles) == 1 and "REPARTITION_BY_NUM" in shuffles[0]
+
+
 def test_log_rows_meet_their_events_in_as_many_tasks_as_they_need(spark, odd_folder, tmp_path):
     with settings(spark, {TASK_BYTES: "500000", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         fates = all_queries()["trial_lineage"](spark, odd_folder, tmp_path)

@@ -75,14 +75,16 @@ class Cohort:
         summary = {name: f"bit_or(IF({sql}, rows, 0))" for name, sql in conditions.items()}
         summary["entries"] = "collect_list(entry)"
 
-        def gathered(counted: DataFrame, windows: Windows) -> DataFrame:
+        def gathered(marked: DataFrame, windows: Windows) -> DataFrame:
+            # Counted before the pairs meet, the tally would be held by tasks that grow with the cohort.
+            counted = tally(marked, *PAIR, *marks)
             entries = assign(counted, entry=f"struct({', '.join(marks)}, rows)")
             stretches = entries.groupBy(*PAIR, "run_id", "stretch").agg(*named(**summary))
             return steps(stretches, windows.ordered_by("run_id", "stretch"))
 
-        return self.pairs.with_windows(self.tally(**marks), gathered)
+        return self.pairs.with_windows(self._marked(marks), gathered)
 
-    def _marked(self, marks: dict[str, str]) -> DataFrame:
+    def _marked(self, marks: Mapping[str, str]) -> DataFrame:
         return self.events.select(*PAIR, "run_id", "row_idx", *named(**marks))
 
 
