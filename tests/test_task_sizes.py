@@ -35,6 +35,7 @@ SORTING_QUERIES = [
     "refresh_event_store",
 ]
 SCORING_QUERIES = [
+    "cell_status",
     "flag_missing",
 ]
 LOG_QUERIES = [
