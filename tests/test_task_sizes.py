@@ -38,6 +38,7 @@ SCORING_QUERIES = [
     "cell_status",
     "combined_exclusions",
     "dataset_completeness",
+    "dataset_report",
     "flag_missing",
 ]
 LOG_QUERIES = [
