@@ -39,6 +39,7 @@ SCORING_QUERIES = [
     "combined_exclusions",
     "dataset_completeness",
     "dataset_report",
+    "write_qc_state",
     "flag_missing",
 ]
 LOG_QUERIES = [
