@@ -40,6 +40,7 @@ SCORING_QUERIES = [
     "dataset_completeness",
     "dataset_report",
     "write_qc_state",
+    "exclusion_ledger",
     "flag_missing",
 ]
 LOG_QUERIES = [
