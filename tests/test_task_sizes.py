@@ -42,6 +42,7 @@ SCORING_QUERIES = [
     "write_qc_state",
     "exclusion_ledger",
     "exclusion_ledger_corrected",
+    "exclusion_matrix",
     "flag_missing",
 ]
 LOG_QUERIES = [
