@@ -44,6 +44,7 @@ SCORING_QUERIES = [
     "exclusion_ledger_corrected",
     "exclusion_matrix",
     "flag_missing",
+    "retained_tasks",
 ]
 LOG_QUERIES = [
     "clean_logs",
