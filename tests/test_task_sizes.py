@@ -45,6 +45,7 @@ SCORING_QUERIES = [
     "exclusion_matrix",
     "flag_missing",
     "retained_tasks",
+    "qc_until_stable",
 ]
 LOG_QUERIES = [
     "clean_logs",
