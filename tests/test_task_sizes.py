@@ -35,6 +35,7 @@ SORTING_QUERIES = [
     "refresh_event_store",
 ]
 SCORING_QUERIES = [
+    "study_end_to_end",
     "cell_status",
     "combined_exclusions",
     "dataset_completeness",
@@ -97,7 +98,9 @@ def test_events_are_counted_only_in_tasks_sized_by_their_rows(spark, odd_folder,
         return annotate(windows, rows, **measures)
 
     monkeypatch.setattr(WholeGroups, "annotate", stop_at_stretches)
-    with settings(spark, {TASK_BYTES: "500000"}), pytest.raises(WindowReached) as reached:
+    # The logs give fewer events than the study has stored, so it takes smaller tasks to divide them.
+    task_bytes = "100000" if name == "study_end_to_end" else "500000"
+    with settings(spark, {TASK_BYTES: task_bytes}), pytest.raises(WindowReached) as reached:
         all_queries()[name](spark, odd_folder)
     reached.value.args[0].explain()
     shuffles = [line for line in capsys.readouterr().out.splitlines() if "Exchange" in line]
