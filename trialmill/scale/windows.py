@@ -133,6 +133,10 @@ class Windows(ABC):
         """The windows of finer groups. Rows with a null key get no meaningful values."""
         return replace(self, keys=[*self.keys, *keys])
 
+    @abstractmethod
+    def gather(self, rows: DataFrame, *by: str) -> DataFrame:
+        """Bring a group's rows that agree in the SQL expressions ``by`` into one task."""
+
     @abstractmethod
     def distinct(self, rows: DataFrame) -> DataFrame:
         """Keep one of the rows that share a group and a place in its order. They must be copies."""
@@ -150,6 +154,9 @@ class Windows(ABC):
 class WholeGroups(Windows):
     """Plain windows. Any number of calls share one shuffle."""
 
+    def gather(self, rows: DataFrame, *by: str) -> DataFrame:
+        return rows
+
     def distinct(self, rows: DataFrame) -> DataFrame:
         before = {f"_previous_{name}": Previous(name) for name in self.order}
         repeated = " AND ".join(f"{name} <=> _previous_{name}" for name in self.order)
@@ -168,10 +175,16 @@ class SlicedGroups(Windows):
     """Windows over consecutive slices of each group, joined up through one row per slice.
 
     Rows are sliced once per order and keep their slice in a column, so that all later calls with
-    that order share one shuffle. ``without_slices`` drops these columns at the end.
+    that order share one shuffle. ``without_slices`` drops these columns at the end. Rows are
+    shuffled to ``n_partitions`` tasks, by default to as many as Spark chooses.
     """
 
     n_slices: int
+    n_partitions: int | None = None
+
+    def gather(self, rows: DataFrame, *by: str) -> DataFrame:
+        key = [*self.keys, *map(F.expr, by)]
+        return rows.repartition(self.n_partitions, *key) if self.n_partitions else rows.repartition(*key)
 
     def distinct(self, rows: DataFrame) -> DataFrame:
         # Grouping by all columns hashes them, where keeping the first of each would sort.
@@ -188,8 +201,9 @@ class SlicedGroups(Windows):
             carried = F.col(f"_carried.{name}")
             return carried if isinstance(measure, Total) else measure.resume(window, carried)
 
+        joined = sliced.join(broadcast_if_small(self._carried(sliced, measures)), key, "left")
         return (
-            sliced.join(broadcast_if_small(self._carried(sliced, measures)), key, "left")
+            self.gather(joined, self._slice)
             .withColumns({name: value(name, each) for name, each in measures.items()})
             .drop("_carried")
         )
