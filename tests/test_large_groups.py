@@ -79,3 +79,31 @@ def test_slices_are_sorted_in_as_many_tasks_as_they_need(spark, volunteer_folder
     verdicts = all_queries()["study_end_to_end"](spark, volunteer_folder)
     assert_same_rows(verdicts, sql_rows(volunteer_folder, "study_end_to_end"))
     assert calls and all(result.rdd.getNumPartitions() > n_tasks(spark) for _, result in calls)
+
+
+@pytest.fixture(scope="module")
+def long_run_folder(data_dir, tmp_path_factory):
+    """A made-up study with a run of 6,000 cues and their stimuli, and one of 10."""
+    logs = []
+    for subject, n_cues in (("s1", 6000), ("s2", 10)):
+        screens = [
+            {"trial_id": kind, "block_duration": 100 + n % 800}
+            for n in range(n_cues)
+            for kind in ("cue", "stim")
+        ]
+        logs += logged(f"raw/0/{subject}_twoByTwo.csv", subject, "twobytwo", screens)
+    folder = tmp_path_factory.mktemp("long-run")
+    return str(write_study(folder, data_dir / "sf0.001", trial_logs=logs + logs[::50]))
+
+
+def test_a_long_run_loses_its_copies_in_as_many_tasks_as_it_needs(spark, long_run_folder, monkeypatch):
+    calls = watch(monkeypatch, SlicedGroups, "distinct")
+    events = all_queries()["build_events_corrected"](spark, long_run_folder)
+    assert_same_rows(events, sql_rows(long_run_folder, "build_events_corrected"))
+    assert calls and all(result.rdd.getNumPartitions() > n_tasks(spark) for _, result in calls)
+
+
+def test_a_flood_of_copies_is_thinned_split_by_split(spark):
+    flood = spark.range(8000, numPartitions=8).selectExpr("'run' AS run_id", "0L AS row_idx")
+    windows = SlicedGroups(["run_id"], ["row_idx"], n_slices=16, n_partitions=16)
+    assert (windows.thin(flood).count(), windows.distinct(flood).count()) == (8, 1)

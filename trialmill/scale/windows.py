@@ -137,6 +137,10 @@ class Windows(ABC):
     def gather(self, rows: DataFrame, *by: str) -> DataFrame:
         """Bring a group's rows that agree in the SQL expressions ``by`` into one task."""
 
+    @abstractmethod
+    def thin(self, rows: DataFrame) -> DataFrame:
+        """Leave at least one copy of each row, and no more than one task can gather."""
+
     @abstractmethod
     def distinct(self, rows: DataFrame) -> DataFrame:
         """Keep one of the rows that share a group and a place in its order. They must be copies."""
@@ -157,6 +161,9 @@ class WholeGroups(Windows):
     def gather(self, rows: DataFrame, *by: str) -> DataFrame:
         return rows
 
+    def thin(self, rows: DataFrame) -> DataFrame:
+        return rows
+
     def distinct(self, rows: DataFrame) -> DataFrame:
         before = {f"_previous_{name}": Previous(name) for name in self.order}
         repeated = " AND ".join(f"{name} <=> _previous_{name}" for name in self.order)
@@ -186,10 +193,13 @@ class SlicedGroups(Windows):
         key = [*self.keys, *map(F.expr, by)]
         return rows.repartition(self.n_partitions, *key) if self.n_partitions else rows.repartition(*key)
 
+    def thin(self, rows: DataFrame) -> DataFrame:
+        # A row meets only the copies from its own split, so a flood of them is spread as it was read.
+        marked = rows.withColumn("_split", F.spark_partition_id())
+        return _one_of_each(self.gather(marked, *self.order, "_split")).drop("_split")
+
     def distinct(self, rows: DataFrame) -> DataFrame:
-        # Grouping by all columns hashes them, where keeping the first of each would sort.
-        copies = rows.groupBy(*map(identifier, rows.columns)).agg(*named(_copies="count(*)"))
-        return copies.drop("_copies")
+        return _one_of_each(self.gather(self.thin(rows), *self.order))
 
     def annotate(self, rows: DataFrame, /, **measures: Measure) -> DataFrame:
         if not measures:
@@ -243,5 +253,11 @@ class SlicedGroups(Windows):
         return notes.withColumns(of_slices).select(*key, carried.alias("_carried"))
 
 
+def _one_of_each(rows: DataFrame) -> DataFrame:
+    # Grouping by all columns hashes them, where keeping the first of each would sort.
+    copies = rows.groupBy(*map(identifier, rows.columns)).agg(*named(_copies="count(*)"))
+    return copies.drop("_copies")
+
+
 def without_slices(rows: DataFrame) -> DataFrame:
     return rows.drop(*(name for name in rows.columns if name.startswith(_SLICE)))
