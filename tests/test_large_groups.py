@@ -4,6 +4,7 @@ import pytest
 
 from tests.odd_study import run_rows, write_study
 from tests.support import assert_same_rows, settings, sql_rows
+from trialmill.operators.features import TaskFeatures
 from trialmill.queries.index import all_queries
 from trialmill.scale.groups import TASK_BYTES, Groups, n_tasks
 from trialmill.scale.windows import SlicedGroups
@@ -107,3 +108,12 @@ def test_a_flood_of_copies_is_thinned_split_by_split(spark):
     flood = spark.range(8000, numPartitions=8).selectExpr("'run' AS run_id", "0L AS row_idx")
     windows = SlicedGroups(["run_id"], ["row_idx"], n_slices=16, n_partitions=16)
     assert (windows.thin(flood).count(), windows.distinct(flood).count()) == (8, 1)
+
+
+def test_cues_of_a_long_run_are_paired_in_as_many_tasks_as_they_need(spark, long_run_folder, monkeypatch):
+    calls = watch(monkeypatch, TaskFeatures, "pair_cues")
+    derived = all_queries()["derive_task_columns"](spark, long_run_folder)
+    assert_same_rows(derived, sql_rows(long_run_folder, "derive_task_columns"))
+    _, paired = calls[-1]
+    tasks = paired.where("worker_id = 's1'").select("_cue_duration").rdd.glom().map(len).collect()
+    assert sum(tasks) == 12_001 and max(tasks) < 1000

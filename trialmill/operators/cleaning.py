@@ -135,7 +135,7 @@ def _accepted_screens(rows: DataFrame, windows: Windows, rules: EtlRules) -> Dat
     rows = runs.repair_clock(runs.validate(rows, rules.catalog))
     rows = rows.where(f"status = 'ok' AND {is_one_of('task', rules.options.tasks)}")
     rows = assign(rows, experiment_exp_id=_SCANNER_ID).drop("status", *runs.WORKING_COLUMNS)
-    return rules.features.pair_cues(rows)
+    return rules.features.pair_cues(rows, windows)
 
 
 def pick_trials(rows: DataFrame, windows: Windows, rules: EtlRules) -> DataFrame:
@@ -206,7 +206,8 @@ def clean_any_logs(
             return runs.read_exp_id(rows, windows)
         rows = runs.read_exp_id(rows, windows, features.context, features.later_context)
         rows = assign(rows, experiment_exp_id=_SCANNER_ID, correct=to_score("correct"))
-        rows = assign(features.pair_cues(rows), task=translate("experiment_exp_id", DERIVING_TASKS))
+        rows = features.pair_cues(rows, windows)
+        rows = assign(rows, task=translate("experiment_exp_id", DERIVING_TASKS))
         return features.derive(rows).drop("task")
 
     # Decided before the shuffle, so that only the columns that a caller reads go through it.

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from trialmill import tasks
 from trialmill.functions.sql import assign, assign_by_task, is_one_of, translate
 from trialmill.functions.trials import KEY_IS_CORRECT, OMITTED, expected_value
-from trialmill.scale.windows import Following, Measure, Previous, RunningSum, Total
+from trialmill.scale.windows import Following, Measure, Previous, RunningSum, Total, Windows
 from trialmill.settings import EtlOptions
 
 # What the two keys of the card game do.
@@ -121,14 +121,14 @@ class TaskFeatures:
         """The columns that any of the tasks sets."""
         return {name for own in self._columns.values() for name in own}
 
-    def pair_cues(self, rows: DataFrame) -> DataFrame:
+    def pair_cues(self, rows: DataFrame, windows: Windows) -> DataFrame:
         """Pair a run's k-th stimulus with its k-th cue, which need not be the latest one."""
         if tasks.SWITCHING not in self._columns:
             return rows
         # Other screens get a number of their own, so the window never holds more than two rows.
         k = "CASE trial_id WHEN 'cue' THEN _n_cues WHEN 'stim' THEN _n_stims ELSE -1 - row_idx END"
         cue = f"max(IF(trial_id = 'cue', block_duration, NULL)) OVER (PARTITION BY run_id, {k})"
-        return assign(rows, _cue_duration=cue)
+        return assign(windows.gather(rows, k), _cue_duration=cue)
 
     def derive(self, rows: DataFrame) -> DataFrame:
         """Replace the gathered context by the derived columns."""
