@@ -12,6 +12,7 @@ from trialmill.tasks import PAIR
 
 SCORING_QUERIES = [
     "study_end_to_end",
+    "cell_status",
 ]
 N_TRIALS = 100
 
@@ -117,3 +118,10 @@ def test_cues_of_a_long_run_are_paired_in_as_many_tasks_as_they_need(spark, long
     _, paired = calls[-1]
     tasks = paired.where("worker_id = 's1'").select("_cue_duration").rdd.glom().map(len).collect()
     assert sum(tasks) == 12_001 and max(tasks) < 1000
+
+
+def test_a_large_pair_is_counted_in_as_many_tasks_as_it_needs(spark, volunteer_folder, monkeypatch):
+    calls = watch(monkeypatch, SlicedGroups, "annotate")
+    cells = all_queries()["cell_status"](spark, volunteer_folder)
+    assert_same_rows(cells, sql_rows(volunteer_folder, "cell_status"))
+    assert calls and calls[0][0].rdd.getNumPartitions() > n_tasks(spark)

@@ -11,7 +11,7 @@ from trialmill.functions.bits import ALL_ROWS
 from trialmill.functions.sql import assign, literals, named
 from trialmill.scale.groups import Groups, Steps
 from trialmill.scale.lookups import broadcast_if_small
-from trialmill.scale.repeats import distinct_rows, tally
+from trialmill.scale.repeats import STRETCH, distinct_rows, tally
 from trialmill.scale.staging import stage
 from trialmill.scale.windows import Windows
 from trialmill.tasks import PAIR
@@ -77,7 +77,7 @@ class Cohort:
 
         def gathered(marked: DataFrame, windows: Windows) -> DataFrame:
             # Counted before the pairs meet, the tally would be held by tasks that grow with the cohort.
-            counted = tally(marked, *PAIR, *marks)
+            counted = tally(windows.gather(windows.thin(marked), "run_id", STRETCH), *PAIR, *marks)
             entries = assign(counted, entry=f"struct({', '.join(marks)}, rows)")
             stretches = entries.groupBy(*PAIR, "run_id", "stretch").agg(*named(**summary))
             return steps(stretches, windows.ordered_by("run_id", "stretch"))

@@ -15,7 +15,7 @@ from trialmill.functions.sql import assign, identifier, named
 from trialmill.scale.windows import RunningSum, Windows
 
 STRETCH_ROWS = 64
-_STRETCH = f"row_idx div {STRETCH_ROWS}"
+STRETCH = f"row_idx div {STRETCH_ROWS}"
 _BIT = f"shiftleft(1L, int(row_idx % {STRETCH_ROWS}))"
 _ROWS_PER_BUNDLE = 1024
 _USUALLY_CONSTANT = ("run_id", "worker_id", "task")
@@ -47,7 +47,7 @@ def tally(rows: DataFrame, /, *columns: str, **marks: str) -> DataFrame:
     places = f"bit_or({_BIT})"
     keys = list(dict.fromkeys(["run_id", *columns]))
     return (
-        rows.select(*keys, "row_idx", *named(stretch=_STRETCH, **marks))
+        rows.select(*keys, "row_idx", *named(stretch=STRETCH, **marks))
         .groupBy(*keys, "stretch", *marks)
         .agg(*named(rows=places, n=f"bigint(bit_count({places}))", first_row_idx="min(row_idx)"))
     )
@@ -56,7 +56,7 @@ def tally(rows: DataFrame, /, *columns: str, **marks: str) -> DataFrame:
 def mark_rows(rows: DataFrame, /, *columns: str, **conditions: str) -> DataFrame:
     """Per stretch and value of ``columns``, the bit set of all ``rows`` and one per condition."""
     sets = {name: f"bit_or(IF({sql}, {_BIT}, 0L))" for name, sql in conditions.items()}
-    stretches = rows.groupBy("run_id", *columns, *named(stretch=_STRETCH))
+    stretches = rows.groupBy("run_id", *columns, *named(stretch=STRETCH))
     return stretches.agg(*named(rows=f"bit_or({_BIT})", **sets))
 
 
