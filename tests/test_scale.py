@@ -236,7 +236,7 @@ def test_one_score_reads_only_its_tasks_and_columns(spark, sample_folder, capsys
 def test_scoring_and_truncation_share_one_scan(odd_study, capsys):
     plan = plan_of(pair_profiles(Cohort.of(odd_study["task_events"]), with_cuts=True), capsys)
     assert plan.count("FileScan") == 1
-    assert plan.count("Exchange") == 2
+    assert plan.count("Exchange") == 1
     assert not re.search("Python|SinglePartition|Join", plan)
 
 
