@@ -15,6 +15,7 @@ SCORING_QUERIES = [
     "cell_status",
     "combined_exclusions",
     "dataset_completeness",
+    "dataset_report",
 ]
 N_TRIALS = 100
 
