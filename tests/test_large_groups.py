@@ -16,6 +16,7 @@ SCORING_QUERIES = [
     "combined_exclusions",
     "dataset_completeness",
     "dataset_report",
+    "write_qc_state",
 ]
 N_TRIALS = 100
 
