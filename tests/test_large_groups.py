@@ -17,6 +17,7 @@ SCORING_QUERIES = [
     "dataset_completeness",
     "dataset_report",
     "write_qc_state",
+    "exclusion_ledger",
 ]
 N_TRIALS = 100
 
