@@ -19,6 +19,7 @@ SCORING_QUERIES = [
     "write_qc_state",
     "exclusion_ledger",
     "exclusion_ledger_corrected",
+    "exclusion_matrix",
 ]
 N_TRIALS = 100
 
