@@ -20,6 +20,7 @@ SCORING_QUERIES = [
     "exclusion_ledger",
     "exclusion_ledger_corrected",
     "exclusion_matrix",
+    "retained_tasks",
 ]
 N_TRIALS = 100
 
