@@ -5,6 +5,7 @@ import pytest
 from tests.odd_study import run_rows, write_study
 from tests.support import assert_same_rows, settings, sql_rows
 from trialmill.operators.features import TaskFeatures
+from trialmill.plans import screening
 from trialmill.queries.index import all_queries
 from trialmill.scale.groups import TASK_BYTES, Groups, n_tasks
 from trialmill.scale.windows import SlicedGroups
@@ -21,6 +22,7 @@ SCORING_QUERIES = [
     "exclusion_ledger_corrected",
     "exclusion_matrix",
     "retained_tasks",
+    "qc_until_stable",
 ]
 N_TRIALS = 100
 
@@ -133,3 +135,22 @@ def test_a_large_pair_is_counted_in_as_many_tasks_as_it_needs(spark, volunteer_f
     cells = all_queries()["cell_status"](spark, volunteer_folder)
     assert_same_rows(cells, sql_rows(volunteer_folder, "cell_status"))
     assert calls and calls[0][0].rdd.getNumPartitions() > n_tasks(spark)
+
+
+def test_trimmed_pairs_are_scored_again_without_the_other_events(spark, data_dir, tmp_path, monkeypatch):
+    def trials(keys):
+        return [{"trial_type": "congruent", "key_press": key, "correct_response": 71} for key in keys]
+
+    events = [row for n in range(1, 200) for row in run_rows(f"s{n}", "stroop", trials([71] * 10))]
+    events += run_rows("s0", "stroop", trials([-1] * 3 + [71] * 7))
+    write_study(tmp_path, data_dir / "sf0.001", task_events=events)
+    pair_profiles, reads_study = screening.pair_profiles, []
+
+    def noted(cohort, rules, with_cuts):
+        reads_study.append(any("task_events" in path for path in cohort.events.inputFiles()))
+        return pair_profiles(cohort, rules, with_cuts)
+
+    monkeypatch.setattr(screening, "pair_profiles", noted)
+    cut = all_queries()["qc_until_stable"](spark, str(tmp_path)).collect()
+    assert cut == [("s0", "stroop", 10, 7, 1, 1)]
+    assert reads_study == [True, False]

@@ -176,7 +176,9 @@ def _profiles_after_trims(cohort: Cohort, profiles: DataFrame, rules: QcRules) -
     """
     later = profiles.where("false")
     while not (trims := profiles.where(f"{_TRIMS} AND {SHORTENED}")).isEmpty():
-        cohort = truncation.apply_cuts(cohort.of_pairs(trims), trims)
+        # Stored, or every turn would read all events again, and twice as often for each earlier join.
+        trimmed = Cohort.of(stage(cohort.of_pairs(trims).events))
+        cohort = truncation.apply_cuts(trimmed, trims)
         profiles = checkpoint(pair_profiles(cohort, rules, with_cuts=True))
         later = later.unionByName(profiles)
     return later
