@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialmill.functions.sql import assign, identifier, literal, named, record
-from trialmill.llm.batches import map_columns, predicate
+from trialmill.llm.batches import map_columns, predicate, send_small_batches
 from trialmill.llm.skew import top_per_group
 from trialmill.llm.word_splits import SPLIT_PATTERN, split_words
 from trialmill.scale.groups import spread
@@ -140,6 +140,7 @@ def drop_flagged(docs: DataFrame, chain: Chain, categories: Sequence[str]) -> Da
 
     Each row is judged by its own text, whatever its id, and nothing is shuffled.
     """
+    send_small_batches(docs.sparkSession)
     limits = [link.threshold if link.category in categories else np.inf for link in chain.links]
     is_clean = predicate("text", lambda texts: (chain.probabilities(texts) <= limits).all(1), _BATCH_BYTES)
     return docs.where(is_clean)
